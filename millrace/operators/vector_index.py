@@ -49,10 +49,11 @@ def _filed(vectors: DataFrame, centres: DataFrame, max_broadcast: int) -> DataFr
 def _centres(entries: DataFrame, max_broadcast: int) -> DataFrame:
     """Random entries, each moved to the mean of the sampled entries nearest to it.
 
-    Entries are drawn by a hash of their vector, so copies of one vector count once.
+    Entries are drawn by a hash of their vector, so copies of one vector count once. The table's
+    size seeds the draw, which makes an index of centres independent of the draw that chose them.
     """
     lots = entries.selectExpr(f"{random_bits('cell', 'embedding')} AS id", "embedding")
-    lots = lots.selectExpr("*", f"{uniform('cell', 'id')} AS lot")
+    lots = lots.selectExpr("*", f"{uniform(entries.count(), 'id')} AS lot")
     n_vectors, lowest = lots.selectExpr("approx_count_distinct(id)", "coalesce(min(lot), 0D)").first()
     share = max(min(2 / math.sqrt(max(n_vectors, 1)), 0.25), 1 / _MAX_MEAN_CELL_SIZE, lowest)
     sample = lots.where(f"lot <= {literal(share * _SAMPLES_PER_CELL)}").dropDuplicates(["id"])

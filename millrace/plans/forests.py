@@ -15,7 +15,7 @@ from millrace.models.shapley import attributions, rank_features
 from millrace.models.tuning import HoldOut, Search, Setting, fit_forest, hold_out, repeat_setting, search_settings
 from millrace.operators.metrics import accuracy, accuracy_gates, classification_report
 from millrace.operators.sampling import train_test_split
-from millrace.operators.validation import require, split_checks
+from millrace.operators.validation import CheckFailed, require, split_checks
 from millrace.plans.ingest import load_wine_files, stored_files
 from millrace.runtime import materialize, scratch_folder, spread
 from millrace.sources.delimited import file_lines
@@ -39,14 +39,14 @@ def wine_hold_out(samples: DataFrame, folder: str) -> AbstractContextManager[Hol
     return hold_out(samples, wine.KEY, wine.FEATURES, wine.LABEL, folder)
 
 
-def lab_file_samples(lines: DataFrame, folder: str, strict: bool = True) -> DataFrame:
-    """Load the line table of lab files as samples, each named by its file and line.
+def lab_file_samples(lines: DataFrame, folder: str) -> DataFrame:
+    """Load the line table of lab files into ``folder``, as samples named by their file and line.
 
-    With ``strict``, a file without the expected header, such as one that lacks the label, is an error.
+    Files with a wrong header are listed there and left out. It is an error if none remains.
     """
     loads = load_wine_files(lines, folder)
-    if strict:
-        require(loads.read(FileLoads.FILES), "accepted")
+    if loads.read(FileLoads.FILES).where("accepted").isEmpty():
+        raise CheckFailed(f"No lab file has the eleven features followed by the column {wine.LABEL!r}")
     return loads.read("samples").selectExpr(f"file_path || ':' || string(line_no) AS {wine.KEY}", *wine.VALUE_TYPES)
 
 
@@ -148,7 +148,7 @@ def wine_lab_file_feature_ranking(spark: SparkSession, data_dir: str) -> DataFra
     """From raw lab files to an explained model: what moves a new forest's grades on its test side."""
     folder = scratch_folder(spark, "lab-forest")
     lines = file_lines(stored_files(spark, data_dir, "wine", ".csv"), wine.SEPARATOR)
-    with wine_hold_out(lab_file_samples(lines, f"{folder}/loads", strict=False), folder) as data:
+    with wine_hold_out(lab_file_samples(lines, f"{folder}/loads"), folder) as data:
         forest = fit_forest(data, Setting(n_trees=50, max_depth=10), f"{folder}/model")
     test = spread(data.samples.where("split_name = 'test'"))
     return rank_features(attributions(test, forest, wine.KEY, wine.FEATURES), wine.FEATURES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import press
 from millrace.functions.rendering import row_text
 from millrace.functions.sql import literal
-from millrace.models import stand_ins
+from millrace.models import pretrained, stand_ins
 from millrace.operators.collection import DIMENSIONS, VectorCollection, current_entries
 from millrace.operators.inference import Encoder, embed
 from millrace.operators.nearest import nearest
@@ -25,6 +25,12 @@ def _token_counts() -> Encoder:
     return stand_ins.count_tokens
 
 
+def configured_encoder(spark: SparkSession) -> tuple[str, Callable[[], Encoder]]:
+    """The name and maker of the pretrained encoder in the session's settings, or else of the stand-in."""
+    folder = spark.conf.get(pretrained.PATH_SETTING, None)
+    return (folder, pretrained.sentence_encoder(spark, folder)) if folder else ("stand-in", _token_counts)
+
+
 def reading_texts(readings: DataFrame) -> DataFrame:
     """Each reading's id and ``doc_text``: all its values but the time, joined by spaces."""
     return readings.selectExpr("reading_id", f"{row_text(_TEXT_TYPES, ' ')} AS doc_text")
@@ -77,6 +83,15 @@ def press_search_job(spark: SparkSession, data_dir: str, make_encoder: Callable[
     return search_readings(readings, queries, make_encoder, scratch_folder(spark, "collection")).drop("rank_no")
 
 
+def press_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading nearest to each search query under the session's pretrained sentence encoder.
+
+    A session that names no encoder gets a dry run with the stand-in; ``model`` says which.
+    """
+    name, make_encoder = configured_encoder(spark)
+    return press_search_job(spark, data_dir, make_encoder).selectExpr("*", f"{literal(name)} AS model")
+
+
 def vector_collection_upsert(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
     """The stored collection after all vector updates have been merged into it."""
     collection = VectorCollection(spark, scratch_folder(spark, "collection"))

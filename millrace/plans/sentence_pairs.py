@@ -40,7 +40,8 @@ _SIMILARITIES = {
 }
 
 
-def _hashed_words() -> Tokenizer:
+def hashed_words() -> Tokenizer:
+    """Make the stand-in tokenizer."""
     return stand_ins.hash_words
 
 
@@ -78,14 +79,14 @@ def train_pair_classifier(
     return predictions
 
 
-def pair_tokenize(spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = _hashed_words) -> DataFrame:
+def pair_tokenize(spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = hashed_words) -> DataFrame:
     """Every sentence pair as the three fixed-length arrays that a text encoder takes."""
     encoded = encoder_inputs(spread(read_table(spark, data_dir, "sentence_pairs")), make_tokenizer)
     return encoded.selectExpr("pair_id", "split_name", "input_ids", "token_type_ids", "attention_mask", "pair_label AS labels")
 
 
 def pair_classifier_job(
-    spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = _hashed_words
+    spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = hashed_words
 ) -> DataFrame:
     """The pair classifier's scores and class for every labelled validation pair."""
     return train_pair_classifier(read_table(spark, data_dir, "sentence_pairs"), make_tokenizer, scratch_folder(spark, "pairs"))
