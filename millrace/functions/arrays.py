@@ -1,6 +1,6 @@
 """Arrow batches and NumPy matrices, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1) * width, pa.int32()), matrix.ravel())
 
 
-def regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+def regroup(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """The same rows in tables of exactly ``n_rows``, but for the last, however Spark had cut them."""
     held, n_held = [], 0
     for batch in batches:

@@ -4,10 +4,11 @@ from millrace.functions.sql import literal
 
 # The characters with the Unicode White_Space property. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
 )
-WORD_PATTERN = f"[^{WHITE_SPACE}]+"
+# The same set in Spark's regular expressions, where it is much faster than a list of characters.
+SPACE_CLASS = r"\p{IsWhite_Space}"
 
 # What a value of each type looks like in a data file. Spark's casts accept more, such as "1d".
 TYPE_PATTERNS = {
@@ -24,7 +25,7 @@ def strip(text: str) -> str:
 
 def word_count(text: str) -> str:
     """The number of runs without white space."""
-    return f"regexp_count({text}, {literal(WORD_PATTERN)})"
+    return f"regexp_count({text}, {literal(f'[^{SPACE_CLASS}]+')})"
 
 
 def matches(text: str, pattern: str) -> str:

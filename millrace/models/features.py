@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.numeric import finite_or_null, is_finite
 from millrace.functions.sql import all_of, array, literal, quoted
 from millrace.operators.validation import require_columns
-from millrace.runtime import small_table
-from millrace.sources.store import load_table, save_table
+from millrace.sources.store import load_table, save_rows
 
 
 def feature_vector(features: Sequence[str]) -> str:
@@ -67,7 +66,7 @@ class Scaler:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the statistics for later scoring."""
         schema = "features array<string>, means array<double>, scales array<double>"
-        save_table(small_table(spark, [(self.features, self.means, self.scales)], schema), folder)
+        save_rows(spark, [(self.features, self.means, self.scales)], schema, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaler":

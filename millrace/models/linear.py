@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arrays import regroup
 from millrace.functions.keyed_random import random_bits
 from millrace.functions.sql import array, literal, quoted
-from millrace.runtime import small_table
-from millrace.sources.store import load_table, save_table
+from millrace.sources.store import load_table, save_rows
 
 LEARNING_RATE = 0.01
 N_EPOCHS = 3
@@ -67,7 +66,7 @@ class LinearModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the feature names and both classes' weights."""
         row = (self.features, self.weights)
-        save_table(small_table(spark, [row], "features array<string>, weights array<double>"), folder)
+        save_rows(spark, [row], "features array<string>, weights array<double>", folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LinearModel":
@@ -128,10 +127,22 @@ def _design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([*features, np.ones(len(batch))]), labels.to_numpy()
 
 
-def _chance(margins: np.ndarray) -> np.ndarray:
+def chance_of_one(margins: np.ndarray) -> np.ndarray:
+    """The probability of class 1, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def shuffled_for_workers(points: DataFrame, key: str, seed: str, n_rows: int) -> DataFrame:
+    """Deal rows out at random, in random order, to one partition per worker.
+
+    The number of workers follows from the number of rows, so results do not depend on the cluster.
+    It grows with their square root at first, which lengthens each worker's descent as well.
+    """
+    n_workers = max(2, math.isqrt(n_rows) // 32, n_rows // 1_000_000)
+    with_lots = points.withColumn("_lot", F.expr(random_bits(seed, quoted(key))))
+    return with_lots.repartition(n_workers, "_lot").sortWithinPartitions("_lot", key).drop("_lot")
+
+
 class Epoch(NamedTuple):
     """The model after one pass, with the workers' summed batch count and batch time."""
 
@@ -152,13 +163,11 @@ def sgd_epoch(
 
     Rows are dealt out to workers at random. Each descends from ``model`` through its own small
     batches, and their models are averaged by their rows (McDonald, Hall and Mann, 2010). Agreeing
-    after every batch of ten instead would take one Spark job per batch. The number of workers
-    follows from the number of rows, so the result does not depend on the cluster.
+    after every batch of ten instead would take one Spark job per batch.
     """
     n_rows, start = points.count(), model.coefficients
     if not n_rows:
         return Epoch(model, 0, 0.0)
-    n_workers = max(2, math.isqrt(n_rows) // 32, n_rows // 1_000_000)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coefficients, n_seen, n_batches, seconds = start.copy(), 0, 0, 0.0
@@ -167,17 +176,12 @@ def sgd_epoch(
             began = time.perf_counter()
             for first in range(0, len(labels), batch_size):
                 x, y = inputs[first : first + batch_size], labels[first : first + batch_size]
-                coefficients -= 2 * learning_rate / len(y) * ((_chance(x @ coefficients) - y) @ x)
+                coefficients -= 2 * learning_rate / len(y) * ((chance_of_one(x @ coefficients) - y) @ x)
                 n_batches += 1
             n_seen, seconds = n_seen + len(labels), seconds + time.perf_counter() - began
         yield pa.record_batch({"step": [(coefficients - start) * n_seen / n_rows], "n": [n_batches], "seconds": [seconds]})
 
-    shuffled = (
-        points.withColumn("_lot", F.expr(random_bits(seed, quoted(key))))
-        .repartition(n_workers, "_lot")
-        .sortWithinPartitions("_lot", key)
-        .select("class_id", *map(quoted, model.features))
-    )
+    shuffled = shuffled_for_workers(points, key, seed, n_rows).select("class_id", *map(quoted, model.features))
     workers = shuffled.mapInArrow(descend, "step array<double>, n bigint, seconds double")
     step, n_batches, seconds = workers.selectExpr(
         array(f"sum(step[{position}])" for position in range(len(start))), "sum(n)", "sum(seconds)"
@@ -193,7 +197,7 @@ def _curvature(points: DataFrame, model: LinearModel) -> tuple[float, np.ndarray
         for batch in batches:
             inputs, labels = _design(batch)
             margins = inputs @ coefficients
-            chance = _chance(margins)
+            chance = chance_of_one(margins)
             loss = np.logaddexp(0, np.where(labels == 1, -margins, margins)).sum()
             hessian = (inputs.T * (chance * (1 - chance))) @ inputs
             terms = np.concatenate([[len(labels), loss], (chance - labels) @ inputs, hessian.ravel()])

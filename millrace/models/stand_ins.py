@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from millrace.functions.text import WORD_PATTERN
+from millrace.functions.text import WHITE_SPACE
 
-_WORD = re.compile(WORD_PATTERN)
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
 
 
 def _token_hashes(tokens: pa.ListArray) -> np.ndarray:
@@ -27,8 +27,9 @@ def count_tokens(texts: list[str], n_slots: int = 384) -> np.ndarray:
     """Encoder: counts each text's space-separated tokens in hashed slots."""
     tokens = pc.split_pattern(pa.array(texts, pa.string()), " ")
     slots = pc.list_parent_indices(tokens).to_numpy() * n_slots + _token_hashes(tokens) % n_slots
-    slots = slots[pc.binary_length(tokens.flatten()).to_numpy() > 0]
-    return np.bincount(slots, minlength=len(texts) * n_slots).reshape(len(texts), n_slots)
+    counts = np.zeros((len(texts), n_slots), np.float32)
+    np.add.at(counts.ravel(), slots[pc.binary_length(tokens.flatten()).to_numpy() > 0], np.float32(1))
+    return counts
 
 
 def hash_words(texts: list[str]) -> list[np.ndarray]:

@@ -15,11 +15,11 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from millrace.runtime import arrow_schema, materialize, struct_type
+from millrace.sources.codecs import encode_parquet
 from millrace.sources.files import for_each_partition
 from millrace.sources.filesystem import task_output
 
@@ -100,9 +100,7 @@ def complete(
             for group in batched(_as_dicts(batches), policy.requests_per_file):
                 name = hashlib.sha256(repr([request[key] for request in group]).encode()).hexdigest() + ".parquet"
                 if not writer.exists(name):
-                    content = pa.BufferOutputStream()
-                    pq.write_table(pa.Table.from_pylist(_send(client, group, policy), layout), content)
-                    writer.write(name, content.getvalue())
+                    writer.write(name, encode_parquet(pa.Table.from_pylist(_send(client, group, policy), layout)))
 
         pending = materialize(requests.join(stored(), key, "left_anti"), "requests")
         n_files = math.ceil(pending.count() / policy.requests_per_file)

@@ -11,12 +11,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from millrace.functions.arrays import to_matrix
-from millrace.functions.sql import columns, quoted
+from millrace.functions.sql import columns, literal, quoted
+from millrace.runtime import materialize
 
 # 25 MB at 384 floats each.
 MAX_BROADCAST_VECTORS = 16_384
@@ -57,15 +57,15 @@ def _best_matches(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     tie_order = pc.rank(entries.column(0)).to_numpy()
     found, distances = closest_rows(to_matrix(queries["embedding"]), to_matrix(entries["embedding"]), k, tie_order)
     asked = queries.column(0).take(np.repeat(np.arange(len(queries)), found.shape[1]))
-    matches = entries.drop_columns("embedding").take(found.ravel())
+    matches = entries.drop_columns(["embedding", "cell"]).take(found.ravel())
     return matches.add_column(0, queries.field(0), asked).append_column("distance", [distances.ravel()])
 
 
-def _keep_best(matches: pa.Table, n_queries: int, k: int) -> pa.Table:
-    """Cut down matches, of which every query has equally many, to the best ``k`` per query."""
+def _keep_best(matches: pa.Table, k: int) -> pa.Table:
     query_key, entry_key = matches.column_names[:2]
-    order = pc.sort_indices(matches, [(name, "ascending") for name in (query_key, "distance", entry_key)])
-    return matches.take(order.to_numpy().reshape(n_queries, -1)[:, :k].ravel())
+    ordered = matches.sort_by([(name, "ascending") for name in (query_key, "distance", entry_key)])
+    first_of_query = pc.rank(ordered[query_key], tiebreaker="min").to_numpy() - 1
+    return ordered.filter(np.arange(len(ordered)) < first_of_query + k)
 
 
 def _match_schema(queries: DataFrame, entries: DataFrame) -> StructType:
@@ -73,65 +73,76 @@ def _match_schema(queries: DataFrame, entries: DataFrame) -> StructType:
     return StructType([queries.schema[0], *carried, StructField("distance", DoubleType())]).toNullable()
 
 
-def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    query_key, entry_key, *carried, _ = map(quoted, matches.columns)
-    rank = f"row_number() OVER (PARTITION BY {query_key} ORDER BY distance, {entry_key})"
-    return matches.selectExpr(query_key, f"{rank} AS rank_no", entry_key, "distance", *carried).where(f"rank_no <= {k}")
+def _matches_by_broadcast(entries: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Send the queries to the entries, which are read only in the probed cells and not shuffled."""
+    asked = queries.toArrow().combine_chunks()
+    shared = entries.sparkSession.sparkContext.broadcast(asked)
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes, probers = pc.list_flatten(shared.value["cells"]), pc.list_parent_indices(shared.value["cells"])
+        best = []
+        for batch in filter(len, batches):
+            for cell in batch["cell"].unique():
+                members = pa.table(batch).filter(pc.equal(batch["cell"], cell))
+                best.append(_best_matches(shared.value.take(probers.filter(pc.equal(probes, cell))), members, k))
+            best = [_keep_best(pa.concat_tables(best), k)]
+        for table in best:
+            yield from table.to_batches()
 
-def nearest_in_cells(entries: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Like ``nearest``, but a query meets only the entries that share its ``cell`` column.
+    probed = ", ".join(map(literal, pc.list_flatten(asked["cells"]).unique().to_pylist()))
+    return entries.where(f"cell IN ({probed or 'NULL'})").mapInArrow(scan, _match_schema(queries, entries))
 
-    A query may have rows in several cells. A crowded cell is cut into a grid of tiles, with about
-    ``tile_rows`` entries and queries each, so that no task holds more whatever the skew.
-    """
+
+def _matches_by_tiles(entries: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """Shuffle both sides by cell, cutting a crowded cell into a grid of about ``tile_rows`` a side."""
+    probes = queries.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
 
     def n_slices(side: DataFrame, name: str) -> DataFrame:
         return side.groupBy("cell").agg(*columns(**{name: f"int(ceil(count(*) / {tile_rows}))"}))
 
-    slices = n_slices(entries, "entry_slices").join(n_slices(queries, "query_slices"), "cell")
-    crowded = slices.where("entry_slices > 1 OR query_slices > 1")
-
-    def tiled(side: DataFrame, own: str, other: str):
-        return (
-            side.join(crowded, "cell", "left")
-            .selectExpr(
-                *map(quoted, side.columns),
-                f"int(pmod(xxhash64({quoted(side.columns[0])}), coalesce({own}_slices, 1))) AS {own}_slice",
-                f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
-            )
-            .groupBy(*tile)
+    slices = n_slices(entries, "entry_slices").join(n_slices(probes, "query_slices"), "cell")
+    # Once stored, this table has a known size, so Spark need not shuffle vectors to join with it.
+    crowded = materialize(slices.where("entry_slices > 1 OR query_slices > 1"), "crowded-cells")
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = side.join(crowded, "cell", "left").selectExpr(
+            *map(quoted, side.columns),
+            f"int(pmod(xxhash64({quoted(side.columns[0])}), coalesce({own}_slices, 1))) AS {own}_slice",
+            f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
         )
+        # Renaming gives fresh column identities, which a cogroup of a table with itself needs.
+        return placed.toDF(*placed.columns).groupBy("cell", "entry_slice", "query_slice")
 
     def search(tile_queries: pa.Table, tile_entries: pa.Table) -> pa.Table:
         if not (len(tile_queries) and len(tile_entries)):
             return pa.table({})
-        return _best_matches(tile_queries, tile_entries.drop_columns(tile), k)
+        return _best_matches(tile_queries, tile_entries.drop_columns(["entry_slice", "query_slice"]), k)
 
-    tile = ["cell", "entry_slice", "query_slice"]
-    tiles = tiled(queries, "query", "entry").cogroup(tiled(entries, "entry", "query"))
-    return _ranked(tiles.applyInArrow(search, _match_schema(queries, entries)), k)
+    tiles = tiled(probes, "query", "entry").cogroup(tiled(entries, "entry", "query"))
+    return tiles.applyInArrow(search, _match_schema(queries, entries))
 
 
-def nearest(entries: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_VECTORS) -> DataFrame:
+def nearest_in_cells(
+    entries: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_VECTORS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Like ``nearest``, but a query meets only the entries whose ``cell`` is in its array ``cells``."""
+    if max_broadcast and queries.count() <= max_broadcast:
+        matches = _matches_by_broadcast(entries, queries, k)
+    else:
+        matches = _matches_by_tiles(entries, queries, k, tile_rows)
+    query_key, entry_key, *carried, _ = map(quoted, matches.columns)
+    rank = f"row_number() OVER (PARTITION BY {query_key} ORDER BY distance, {entry_key})"
+    ranked = matches.selectExpr(query_key, f"{rank} AS rank_no", entry_key, "distance", *carried)
+    return ranked.where(f"rank_no <= {k}")
+
+
+def nearest(
+    entries: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_VECTORS, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Each query's ``k`` nearest entries, with ties going to the lower key.
 
     Gives the query's key, ``rank_no``, the entry's key, ``distance`` and the entry's other columns.
-    Up to ``max_broadcast`` queries are sent to the entries, which are then scanned once and not
-    shuffled. With more queries both sides are shuffled into tiles.
+    Up to ``max_broadcast`` queries are sent to the entries; more are shuffled with them into tiles.
     """
-    queries = queries.selectExpr(quoted(queries.columns[0]), "embedding")
-    n_queries = queries.count()
-    if not 0 < n_queries <= max_broadcast:
-        return nearest_in_cells(entries.withColumn("cell", F.lit(0)), queries.withColumn("cell", F.lit(0)), k)
-    shared = entries.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = []
-        for batch in filter(len, batches):
-            matches = _best_matches(shared.value, pa.Table.from_batches([batch]), k)
-            best = [_keep_best(pa.concat_tables([*best, matches]), n_queries, k)]
-        for table in best:
-            yield from table.to_batches()
-
-    return _ranked(entries.mapInArrow(scan, _match_schema(queries, entries)), k)
+    everywhere = queries.selectExpr(quoted(queries.columns[0]), "embedding", "array(0) AS cells")
+    return nearest_in_cells(entries.selectExpr("*", "0 AS cell"), everywhere, k, max_broadcast, tile_rows)

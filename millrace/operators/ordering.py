@@ -98,21 +98,22 @@ def _counted(rows: DataFrame, sort_keys: Sequence[str], bounds: Sequence) -> Ord
     return Ordering(rows, sort_keys, bounds, list(starts))
 
 
-def by_key(rows: DataFrame, key: str) -> Ordering:
+def by_key(rows: DataFrame, key: str, n_rows: int | None = None) -> Ordering:
     """Order by a unique, non-null integer or text column; text is compared as UTF-8 bytes.
 
     Bucket bounds are quantiles of a sample, so gaps and clumps in the keys cause no skew.
+    ``n_rows`` only sizes the buckets; passing it, even roughly, saves a count.
     """
-    n_rows = rows.count()
+    n_rows = rows.count() if n_rows is None else n_rows
     share = _SAMPLES_PER_BUCKET * _bucket_count(rows, n_rows) / max(n_rows, 1)
     sample = rows.selectExpr(quoted(key)).where(f"{uniform('bounds', quoted(key))} < {literal(share)}")
     keys = sorted(value for (value,) in sample.collect())
     return _counted(rows, [quoted(key)], keys[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET])
 
 
-def at_random(rows: DataFrame, key: str, seed: Seed) -> Ordering:
+def at_random(rows: DataFrame, key: str, seed: Seed, n_rows: int | None = None) -> Ordering:
     """Order at random, by a hash of ``seed`` and a unique, non-null integer or text column."""
-    n_buckets = _bucket_count(rows, rows.count())
+    n_buckets = _bucket_count(rows, rows.count() if n_rows is None else n_rows)
     bounds = [bucket * 2**64 // n_buckets - 2**63 for bucket in range(1, n_buckets)]
     return _counted(rows, [random_bits(seed, quoted(key)), quoted(key)], bounds)
 

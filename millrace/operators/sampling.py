@@ -88,9 +88,10 @@ def sample_rows(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFram
 
 def epoch_batches(rows: DataFrame, key: str, n_epochs: int = 3, batch_size: int = 10, seed: int = SEED) -> DataFrame:
     """Every row once per ``epoch_no``, with its ``row_no`` and ``batch_no`` in that epoch's shuffle."""
+    n_rows = rows.count()
 
     def epoch(epoch_no: int) -> DataFrame:
-        shuffled = at_random(rows, key, f"{seed}/epoch {epoch_no}").numbered()
+        shuffled = at_random(rows, key, f"{seed}/epoch {epoch_no}", n_rows).numbered()
         return shuffled.selectExpr(f"{epoch_no} AS epoch_no", "*", f"row_no div {batch_size} AS batch_no")
 
     epochs = concurrently(rows.sparkSession, [partial(epoch, epoch_no) for epoch_no in range(n_epochs)])

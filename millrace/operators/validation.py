@@ -1,6 +1,7 @@
 """Checks on data. Each gives a report with a ``success`` column; ``require`` turns one into a gate."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from millrace.functions.text import TYPE_PATTERNS, matches
 from millrace.operators.sampling import SPLIT_WEIGHTS, split_at_position
 from millrace.sources.delimited import fields
 
+_BITS_PER_WORD = 63
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3600 * _MICROS_PER_SECOND
 
@@ -58,23 +60,29 @@ def split_checks(table: DataFrame, has_label: str, expected: Iterable[str]) -> D
     )
 
 
-def missing_flags(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the named columns by whether they are null or NaN, which is all a null check needs."""
+def missing_bits(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace the named columns by one bit each, set for null or NaN: all that a null check needs."""
+    kinds = dict(table.dtypes)
 
-    def flag(name: str, kind: str) -> str:
-        is_nan = f"isnan({quoted(name)})" if kind in ("double", "float") else "FALSE"
-        return f"{quoted(name)} IS NULL OR {is_nan} AS {quoted(name)}"
+    def bit(position: int, name: str) -> str:
+        is_nan = f"isnan({quoted(name)})" if kinds[name] in ("double", "float") else "FALSE"
+        return f"if({quoted(name)} IS NULL OR {is_nan}, {1 << position}L, 0L)"
 
-    return table.selectExpr(*(flag(name, kind) if name in names else quoted(name) for name, kind in table.dtypes))
+    words = (" + ".join(starmap(bit, enumerate(group))) for group in batched(names, _BITS_PER_WORD))
+    return table.selectExpr("*", *(f"{word} AS _missing{no}" for no, word in enumerate(words))).drop(*names)
 
 
-def not_null_checks(flags: DataFrame, names: Sequence[str], expected: Iterable[str]) -> DataFrame:
-    """Check in one pass, per split and column, that ``missing_flags`` flagged nothing."""
+def not_null_checks(bits: DataFrame, names: Sequence[str], expected: Iterable[str]) -> DataFrame:
+    """Check in one pass, per split and column, that ``missing_bits`` found nothing."""
     per_column = rows(
-        {"column_name": literal(name), "n_rows": "count(_is_row)", "n_missing": f"count_if({quoted(name)})"}
-        for name in names
+        {
+            "column_name": literal(name),
+            "n_rows": "count(_is_row)",
+            "n_missing": f"count_if(getbit(_missing{no // _BITS_PER_WORD}, {no % _BITS_PER_WORD}) = 1)",
+        }
+        for no, name in enumerate(names)
     )
-    counts = _with_empty_splits(flags, expected).groupBy("split_name").agg(F.expr(per_column))
+    counts = _with_empty_splits(bits, expected).groupBy("split_name").agg(F.expr(per_column))
     return counts.selectExpr("*", "n_missing = 0 AS success")
 
 

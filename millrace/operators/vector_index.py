@@ -1,12 +1,14 @@
 """Approximate nearest neighbours through an inverted file.
 
-Entries are filed in cells around k-means centres, and a query is compared only with the entries
-in the few cells nearest to it. The number of cells grows with the collection, so cells stay small.
-Once there are too many centres to broadcast, they are searched through an index of their own.
+Randomly drawn entries serve as the centres of cells, so dense regions get more cells. Every entry
+is filed under its nearest centre, and a query is compared only with the entries of the cells
+nearest to it. The number of cells grows with the collection. Once there are too many centres to
+broadcast, they are searched through an index of their own.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,114 +19,114 @@ from millrace.functions.arrays import to_lists, to_matrix
 from millrace.functions.keyed_random import random_bits, uniform
 from millrace.functions.sql import columns, literal, quoted
 from millrace.operators.nearest import MAX_BROADCAST_VECTORS, closest_rows, nearest_in_cells
-from millrace.runtime import materialize, scratch_folder, spread
-from millrace.sources.store import current_version, publish
+from millrace.runtime import materialize, scratch_folder
+from millrace.sources.store import current_version, publish, table_writer
 
 _MAX_MEAN_CELL_SIZE = 4096
-_SAMPLES_PER_CELL = 16
-
-
-def _nearest_cells(vectors: DataFrame, centres: DataFrame, n: int, max_broadcast: int) -> DataFrame:
-    """Add ``cells``, the ids of the ``n`` nearest centres."""
-    spark, key = vectors.sparkSession, vectors.columns[0]
-    if centres.count() > max_broadcast:
-        upper = VectorIndex.build(centres.toDF("centre", "embedding"), scratch_folder(spark, "centres"), max_broadcast)
-        found = upper.search(vectors.selectExpr(f"{quoted(key)} AS vector", "embedding"), n)
-        return vectors.join(found.groupBy("vector").agg(F.collect_list("centre")).toDF(key, "cells"), key)
-    shared = spark.sparkContext.broadcast(centres.toArrow())
-
-    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cells, positions = shared.value["cell"].to_numpy(), to_matrix(shared.value["embedding"]).astype(np.float64)
-        for batch in batches:
-            found = closest_rows(to_matrix(batch), positions, n, cells)[0] if len(cells) else np.empty((len(batch), 0), int)
-            yield to_lists(cells[found])
-
-    return vectors.withColumn("cells", F.arrow_udf(route, "array<bigint>")("embedding"))
-
-
-def _filed(vectors: DataFrame, centres: DataFrame, max_broadcast: int) -> DataFrame:
-    return _nearest_cells(vectors, centres, 1, max_broadcast).selectExpr("* EXCEPT (cells)", "cells[0] AS cell")
-
-
-def _centres(entries: DataFrame, max_broadcast: int) -> DataFrame:
-    """Random entries, each moved to the mean of the sampled entries nearest to it.
-
-    Entries are drawn by a hash of their vector, so copies of one vector count once. The table's
-    size seeds the draw, which makes an index of centres independent of the draw that chose them.
-    """
-    lots = entries.selectExpr(f"{random_bits('cell', 'embedding')} AS id", "embedding")
-    lots = lots.selectExpr("*", f"{uniform(entries.count(), 'id')} AS lot")
-    n_vectors, lowest = lots.selectExpr("approx_count_distinct(id)", "coalesce(min(lot), 0D)").first()
+# Enough for vectors that lie among the entries. Arbitrary queries may lie far from all of them.
+_PROBES_FROM_INSIDE = 12
+
+
+class _Router:
+    """Finds the cells nearest to vectors, given a stored table of ``cell`` and ``embedding``."""
+
+    def __init__(self, centres: DataFrame, max_broadcast: int, level: int) -> None:
+        spark = centres.sparkSession
+        self.n_cells = centres.count()
+        self._shared, self._upper = None, None
+        if self.n_cells <= max_broadcast:
+            self._shared = spark.sparkContext.broadcast(centres.toArrow())
+        else:
+            as_entries = centres.toDF("centre", "embedding")
+            self._upper = VectorIndex.build(as_entries, scratch_folder(spark, "centres"), max_broadcast, level + 1)
+
+    def route(self, vectors: DataFrame, n: int) -> DataFrame:
+        """Add ``cells``, the ``n`` nearest ones in order."""
+        key, shared = vectors.columns[0], self._shared
+        if self._upper:
+            asked = vectors.selectExpr(f"{quoted(key)} AS vector", "embedding")
+            found = self._upper.search(asked, n, _PROBES_FROM_INSIDE).groupBy("vector")
+            cells = found.agg(F.expr("sort_array(collect_list(struct(rank_no, centre))).centre")).toDF(key, "cells")
+            return vectors.join(cells, key)
+        if not self.n_cells:
+            return vectors.selectExpr("*", "cast(array() AS array<bigint>) AS cells")
+
+        def nearest_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            cells, centres = shared.value["cell"].to_numpy(), to_matrix(shared.value["embedding"]).astype(np.float64)
+            for batch in batches:
+                yield to_lists(cells[closest_rows(to_matrix(batch), centres, n, cells)[0]])
+
+        return vectors.withColumn("cells", F.arrow_udf(nearest_cells, "array<bigint>").asNondeterministic()("embedding"))
+
+
+def _draw_centres(entries: DataFrame, level: int) -> DataFrame:
+    """Draw by a hash of the vector, so that its copies count once, and anew on each level."""
+    lots = entries.selectExpr(f"{random_bits('cell', 'embedding')} AS cell", "embedding", f"{uniform(level, 'cell')} AS lot")
+    n_vectors, lowest = lots.selectExpr("approx_count_distinct(cell, 0.2)", "coalesce(min(lot), 0D)").first()
     share = max(min(2 / math.sqrt(max(n_vectors, 1)), 0.25), 1 / _MAX_MEAN_CELL_SIZE, lowest)
-    sample = lots.where(f"lot <= {literal(share * _SAMPLES_PER_CELL)}").dropDuplicates(["id"])
-    sample = materialize(sample, "vector-sample")
-    seeds = sample.where(f"lot <= {literal(share)}").selectExpr("id AS cell", "embedding")
-    means = (
-        _filed(sample, seeds, max_broadcast)
-        .selectExpr("cell", "posexplode(embedding) AS (axis, value)")
-        .groupBy("cell", "axis")
-        .agg(*columns(value="float(avg(value))"))
-        .groupBy("cell")
-        .agg(*columns(embedding="sort_array(collect_list(struct(axis, value))).value"))
-    )
-    return materialize(means, "centres")
+    return lots.where(f"lot <= {literal(share)}").drop("lot").dropDuplicates(["cell"])
 
 
+@dataclass(frozen=True)
 class VectorIndex:
-    """A stored index: ``centres`` of the cells that have entries, and ``entries`` sorted by cell."""
+    """Entries stored in the order of their ``cell``; made by ``build`` or ``load``."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_broadcast: int = MAX_BROADCAST_VECTORS) -> None:
-        root = current_version(spark, folder)
-        self.centres = spark.read.parquet(f"{root}/centres")
-        self.entries = spark.read.parquet(f"{root}/entries")
-        self._max_broadcast = max_broadcast
+    entries: DataFrame
+    router: _Router
 
     @classmethod
-    def build(cls, entries: DataFrame, folder: str, max_broadcast: int = MAX_BROADCAST_VECTORS) -> "VectorIndex":
+    def build(
+        cls, entries: DataFrame, folder: str, max_broadcast: int = MAX_BROADCAST_VECTORS, level: int = 0
+    ) -> "VectorIndex":
         """Index a table whose first column is a unique key, replacing an earlier index in ``folder``."""
         spark = entries.sparkSession
-        centres = _centres(entries, max_broadcast)
-
-        def write(path: str) -> None:
-            filed = _filed(spread(entries), centres, max_broadcast)
-            filed.hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(f"{path}/entries")
-            in_use = spark.read.schema("cell bigint").parquet(f"{path}/entries").distinct()
-            centres.join(in_use, "cell").write.parquet(f"{path}/centres")
+        centres = materialize(_draw_centres(entries, level), "centres")
+        router = _Router(centres, max_broadcast, level)
+        filed = router.route(entries, 1).selectExpr("* EXCEPT (cells)", "cells[0] AS cell")
+        tables = {"centres": centres, "entries": filed.hint("rebalance", "cell").sortWithinPartitions("cell")}
+        path = publish(spark, folder, table_writer(tables))
+        return cls(spark.read.schema(filed.schema).parquet(f"{path}/entries"), router)
 
-        return cls(spark, publish(spark, folder, write), max_broadcast)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, max_broadcast: int = MAX_BROADCAST_VECTORS) -> "VectorIndex":
+        """Open the index that was last built in ``folder``."""
+        path = current_version(spark, folder)
+        return cls(spark.read.parquet(f"{path}/entries"), _Router(spark.read.parquet(f"{path}/centres"), max_broadcast, 0))
 
-    def search(self, queries: DataFrame, k: int, n_probes: int = 16) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
         """The ``k`` nearest entries within each query's ``n_probes`` nearest cells, as ``nearest`` gives them.
 
-        Distances are true ones. At least ``k`` cells are probed and none is empty, so a query
-        comes up short only if the whole index does.
+        By default the probes grow with the square root of the cells, which keeps recall up while
+        the share of entries read falls. At least ``k`` cells are probed and each holds its own
+        centre, so a query comes up short only if the whole index does. Distances are true ones.
         """
-        asked = spread(queries.selectExpr(quoted(queries.columns[0]), "embedding"))
-        routed = materialize(_nearest_cells(asked, self.centres, max(k, n_probes), self._max_broadcast), "probes")
-        probes = routed.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
-        probed = self.entries.join(probes.select("cell").distinct(), "cell", "left_semi")
-        return nearest_in_cells(probed.select(*map(quoted, self.entries.columns)), probes, k)
+        n_probes = max(k, n_probes or math.ceil(3 * math.sqrt(self.router.n_cells)))
+        asked = queries.selectExpr(quoted(queries.columns[0]), "embedding")
+        return nearest_in_cells(self.entries, self.router.route(asked, n_probes), k)
 
 
-def all_neighbours(entries: DataFrame, n_probes: int = 8) -> DataFrame:
+def all_neighbours(entries: DataFrame, n_probes: int = _PROBES_FROM_INSIDE) -> DataFrame:
     """For every entry, ``neighbour_key`` and ``distance`` of an approximately nearest other entry.
 
-    Copies of one vector are paired off among themselves first and enter the search as one entry,
-    so even a huge group of copies costs only linear work.
+    Copies of one vector are paired off among themselves and enter the search as one entry, so even
+    a huge group of copies costs only linear work.
     """
-    spark, key = entries.sparkSession, entries.columns[0]
+    key = entries.columns[0]
     fingerprint = f"struct({random_bits(0, 'embedding')} AS high, {random_bits(1, 'embedding')} AS low)"
     members = entries.selectExpr(f"{quoted(key)} AS member", "embedding", f"{fingerprint} AS fingerprint")
     members = materialize(members, "vectors")
+    router = _Router(materialize(_draw_centres(members, 0), "centres"), MAX_BROADCAST_VECTORS, 0)
     groups = members.groupBy("fingerprint").agg(
         *columns(lowest="min(member)", highest="max(member)", embedding="first(embedding)")
     )
-    groups = materialize(groups, "distinct-vectors")
-    index = VectorIndex.build(groups.selectExpr("lowest AS found", "embedding"), scratch_folder(spark, "index"))
-    singles = groups.where("lowest = highest").selectExpr("lowest AS member", "embedding")
+    groups = materialize(router.route(groups.selectExpr("lowest", "* EXCEPT (lowest)"), max(2, n_probes)), "routed")
+    targets = groups.selectExpr("lowest AS found", "embedding", "cells[0] AS cell")
+    singles = groups.where("lowest = highest").selectExpr("lowest AS member", "embedding", "cells")
     other = "min(if(found = member, NULL, struct(distance, found)))"
-    searched = index.search(singles, 2, n_probes).groupBy("member").agg(
-        *columns(neighbour_key=f"{other}.found", distance=f"{other}.distance")
+    searched = (
+        nearest_in_cells(targets, singles, 2, max_broadcast=0)
+        .groupBy("member")
+        .agg(*columns(neighbour_key=f"{other}.found", distance=f"{other}.distance"))
     )
     copies = members.drop("embedding").join(groups.where("lowest != highest"), "fingerprint")
     paired = copies.selectExpr("member", "if(member = lowest, highest, lowest) AS neighbour_key", "0D AS distance")

@@ -27,8 +27,8 @@ def wine_data_checks_job(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def press_not_null_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The missing values of each column in each positional split of the distinct readings."""
-    flags = validation.missing_flags(read_table(spark, data_dir, "press_readings"), press.VALUES)
-    split = positional_split(by_key(materialize(flags.distinct(), "missing-flags"), "reading_id"))
+    gaps = validation.missing_bits(read_table(spark, data_dir, "press_readings"), press.VALUES)
+    split = positional_split(by_key(materialize(gaps.distinct(), "gaps"), "reading_id"))
     report = validation.not_null_checks(split, press.VALUES, list(SPLIT_WEIGHTS))
     return validation.require(report) if strict else report
 

@@ -114,7 +114,7 @@ def train_fault_classifier(reviewed: DataFrame, folder: str) -> DataFrame:
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "wine_samples")
+    return read_table(spark, data_dir, "wine_samples", as_stored=True)
 
 
 def wine_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:

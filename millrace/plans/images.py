@@ -34,9 +34,9 @@ def checked_pairs(files: DataFrame, strict: bool = False) -> DataFrame:
     return require(pairs, _IS_SAMPLE) if strict else pairs
 
 
-def _numbered_samples(files: DataFrame, pairs: DataFrame) -> DataFrame:
+def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int | None = None) -> DataFrame:
     """Samples are numbered by their names alone, and only then joined to the image bytes."""
-    numbers = by_key(pairs.where(_IS_SAMPLE).select("stem", "class_id"), "stem").numbered("sample_no")
+    numbers = by_key(pairs.where(_IS_SAMPLE).select("stem", "class_id"), "stem", n_samples).numbered("sample_no")
     images = image_pairs.image_files(files).selectExpr("stem", "payload AS image")
     return images.join(numbers, "stem").select("sample_no", "stem", "class_id", "image")
 
@@ -59,10 +59,15 @@ def export_images(files: DataFrame, folder: str, strict: bool = False) -> DataFr
 def pack_images(files: DataFrame, folder: str, samples_per_shard: int | None = None, strict: bool = False) -> ShardedDataset:
     """Pack the samples into shards in ``folder``, and list unlabelled images in ``folder/errors``."""
     pairs = materialize(checked_pairs(files, strict), "pairs")
-    save_table(pairs.where(f"NOT {_IS_SAMPLE}").select("stem", "pair_status"), f"{folder}/errors")
-    if samples_per_shard is None:
-        samples_per_shard = shard_size(*pairs.where(_IS_SAMPLE).selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first())
-    return ShardedDataset.write(_numbered_samples(files, pairs), folder, samples_per_shard)
+    errors = pairs.where(f"NOT {_IS_SAMPLE}").select("stem", "pair_status")
+
+    def pack() -> ShardedDataset:
+        n_samples, n_bytes = pairs.where(_IS_SAMPLE).selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+        samples = _numbered_samples(files, pairs, n_samples)
+        return ShardedDataset.write(samples, folder, samples_per_shard or shard_size(n_samples, n_bytes))
+
+    dataset, _ = concurrently(files.sparkSession, [pack, partial(save_table, errors, f"{folder}/errors")])
+    return dataset
 
 
 def serve_shuffled(
@@ -80,13 +85,13 @@ def serve_shuffled(
     served again, which is how a pass resumes after a stop or after ``max_steps``.
     """
     dataset, steps = ShardedDataset(spark, shard_folder), Parts(spark, f"{folder}/seed-{seed}-by-{shards_per_step}")
-    for step_no, (n_before, shards) in enumerate(islice(dataset.shuffled_groups(seed, shards_per_step), max_steps)):
-        steps.add(serial_name(step_no), partial(_write_step, dataset, shards, seed, n_before))
+    for step_no, (shards, places) in enumerate(islice(dataset.shuffled_groups(seed, shards_per_step), max_steps)):
+        steps.add(serial_name(step_no), partial(_write_step, dataset, shards, places, seed))
     return steps.read(StructType([*dataset.schema, StructField("read_no", LongType())]))
 
 
-def _write_step(dataset: ShardedDataset, shards: list[int], seed: int, n_before: int, path: str) -> None:
-    at_random(dataset.read(shards), "sample_no", seed).numbered("read_no", n_before).write.parquet(path)
+def _write_step(dataset: ShardedDataset, shards: list[int], places: range, seed: int, path: str) -> None:
+    at_random(dataset.read(shards), "sample_no", seed, len(places)).numbered("read_no", places.start).write.parquet(path)
 
 
 def _stored_shards(spark: SparkSession, data_dir: str, folder: str) -> ShardedDataset:

@@ -10,7 +10,7 @@ from millrace.models.features import Scaler, is_usable
 from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, fit_to_convergence, gradient_step, sgd_epoch
 from millrace.operators.sampling import SEED
 from millrace.runtime import cached, scratch_folder, small_table
-from millrace.sources.store import save_table
+from millrace.sources.store import save_rows
 from millrace.sources.tables import read_table
 
 GOOD_QUALITY = 6
@@ -48,7 +48,8 @@ def train_by_epochs(
         "epoch_no int, weights array<double>, n_samples bigint, mean_loss double, accuracy double,"
         " epoch_seconds double, total_seconds double, mean_batch_seconds double"
     )
-    return save_table(small_table(spark, report, schema), f"{folder}/epochs")
+    save_rows(spark, report, schema, f"{folder}/epochs")
+    return small_table(spark, report, schema)
 
 
 def train_by_steps(
@@ -77,13 +78,13 @@ def train_to_convergence(points: DataFrame, features: Sequence[str], folder: str
     with cached(points):
         model, losses = fit_to_convergence(points, features)
     model.save(spark, f"{folder}/model")
-    save_table(small_table(spark, enumerate(losses), "iteration_no int, loss double"), f"{folder}/losses")
+    save_rows(spark, enumerate(losses), "iteration_no int, loss double", f"{folder}/losses")
     return points.selectExpr("*", f"{model.probability} AS probability")
 
 
 def _points_and_folder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     folder = scratch_folder(spark, "linear")
-    return wine_points(read_table(spark, data_dir, "wine_samples"), folder), folder
+    return wine_points(read_table(spark, data_dir, "wine_samples", as_stored=True), folder), folder
 
 
 def linear_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:

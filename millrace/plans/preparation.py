@@ -20,7 +20,7 @@ def scale_splits(split: DataFrame, features: tuple[str, ...], folder: str) -> Da
 
 def wine_features_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wine sample as a feature vector and a class."""
-    return features_and_label(read_table(spark, data_dir, "wine_samples"), wine.KEY, wine.LABEL)
+    return features_and_label(read_table(spark, data_dir, "wine_samples", as_stored=True), wine.KEY, wine.LABEL)
 
 
 def press_row_index(spark: SparkSession, data_dir: str) -> DataFrame:

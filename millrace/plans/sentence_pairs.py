@@ -1,6 +1,6 @@
 """Tokenizing sentence pairs and learning whether two sentences say the same."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +9,12 @@ from millrace.functions.sql import columns
 from millrace.models import stand_ins
 from millrace.models.features import Scaler
 from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, sgd_epoch
+from millrace.models.pair_encoder import PairEncoder, compare, fine_tune_epoch, pretrain_vectors
 from millrace.operators.inference import Tokenizer, encoder_inputs, pair_tokens
 from millrace.operators.metrics import binary_metrics, class_from_logits
 from millrace.operators.sampling import SEED
-from millrace.runtime import materialize, scratch_folder, small_table, spread
-from millrace.sources.store import save_table
+from millrace.runtime import materialize, scratch_folder, spread
+from millrace.sources.store import save_rows, save_table
 from millrace.sources.tables import read_table
 
 _LEARNING_RATE = 0.05
@@ -45,6 +46,30 @@ def hashed_words() -> Tokenizer:
     return stand_ins.hash_words
 
 
+def _labelled_tokens(pairs: DataFrame, make_tokenizer: Callable[[], Tokenizer]) -> DataFrame:
+    labelled = spread(pairs.where("pair_label IN (0, 1) AND split_name IN ('train', 'validation')"))
+    tokens = pair_tokens(labelled, make_tokenizer)
+    return tokens.selectExpr("pair_id", "split_name", "pair_label AS class_id", "tokens1", "tokens2")
+
+
+def _sides(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return pairs.where("split_name = 'train'"), pairs.where("split_name = 'validation'")
+
+
+def _predict_with_best(epochs: Iterable[tuple[DataFrame, LinearModel]], folder: str) -> DataFrame:
+    """Evaluate each epoch's classifier on its validation points, and predict with the lowest loss."""
+    judged = [(evaluate(points, model), points, model) for points, model in epochs]
+    _, validation, best = min(judged, key=lambda epoch: epoch[0].mean_loss or 0)
+    history = [(epoch_no, *figures) for epoch_no, (figures, _, _) in enumerate(judged)]
+    schema = "epoch_no int, n_pairs bigint, loss double, accuracy double"
+    save_rows(validation.sparkSession, history, schema, f"{folder}/epochs")
+    predictions = validation.selectExpr(
+        "pair_id", "class_id AS pair_label", f"array(-{best.margin} / 2, {best.margin} / 2) AS logits"
+    ).selectExpr("*", f"{class_from_logits('logits')} AS prediction")
+    save_table(binary_metrics(predictions, "pair_label", "prediction"), f"{folder}/metrics")
+    return predictions
+
+
 def train_pair_classifier(
     pairs: DataFrame, make_tokenizer: Callable[[], Tokenizer], folder: str, n_epochs: int = N_EPOCHS
 ) -> DataFrame:
@@ -54,29 +79,43 @@ def train_pair_classifier(
     ``epochs``, and the ``metrics`` of the epoch with the lowest validation loss, which predicts.
     """
     spark, features = pairs.sparkSession, list(_SIMILARITIES)
-    labelled = spread(pairs.where("pair_label IN (0, 1) AND split_name IN ('train', 'validation')"))
-    measured = pair_tokens(labelled, make_tokenizer).select("pair_id", "split_name", *columns(class_id="pair_label", **_SIMILARITIES))
-    measured = materialize(measured, "pair-features")
+    measured = _labelled_tokens(pairs, make_tokenizer).select("*", *columns(**_SIMILARITIES))
+    measured = materialize(measured.drop("tokens1", "tokens2"), "pair-features")
     scaler = Scaler.fit(measured.where("split_name = 'train'"), features)
     scaler.save(spark, f"{folder}/scaler")
-    points = scaler.transform(measured).fillna(0.0, features)
-    train, validation = points.where("split_name = 'train'"), points.where("split_name = 'validation'")
-
-    model, models, figures = LinearModel.zero(features), [], []
-    for epoch_no in range(n_epochs):
-        model = sgd_epoch(train, "pair_id", model, f"{SEED}/epoch {epoch_no}", _LEARNING_RATE).model
-        model.save(spark, f"{folder}/models/{epoch_no}")
-        models.append(model)
-        figures.append(evaluate(validation, model))
-    history = [(epoch_no, *evaluation) for epoch_no, evaluation in enumerate(figures)]
-    save_table(small_table(spark, history, "epoch_no int, n_pairs bigint, loss double, accuracy double"), f"{folder}/epochs")
-
-    best = models[min(range(n_epochs), key=lambda epoch_no: figures[epoch_no].mean_loss or 0)]
-    predictions = validation.selectExpr(
-        "pair_id", "class_id AS pair_label", f"array(-{best.margin} / 2, {best.margin} / 2) AS logits"
-    ).selectExpr("*", f"{class_from_logits('logits')} AS prediction")
-    save_table(binary_metrics(predictions, "pair_label", "prediction"), f"{folder}/metrics")
-    return predictions
+    train, validation = _sides(scaler.transform(measured).fillna(0.0, features))
+
+    def epochs(model: LinearModel) -> Iterator[tuple[DataFrame, LinearModel]]:
+        for epoch_no in range(n_epochs):
+            model = sgd_epoch(train, "pair_id", model, f"{SEED}/epoch {epoch_no}", _LEARNING_RATE).model
+            model.save(spark, f"{folder}/models/{epoch_no}")
+            yield validation, model
+
+    return _predict_with_best(epochs(LinearModel.zero(features)), folder)
+
+
+def fine_tune_encoder(
+    pairs: DataFrame,
+    make_tokenizer: Callable[[], Tokenizer],
+    folder: str,
+    pretrained: DataFrame | None = None,
+    n_epochs: int = N_EPOCHS,
+) -> DataFrame:
+    """Like ``train_pair_classifier``, but training all weights of a static text encoder as well.
+
+    ``pretrained`` holds a ``vector`` for each ``token_id`` of the tokenizer. Without it, vectors are
+    first pretrained on the training sentences.
+    """
+    train, validation = _sides(materialize(_labelled_tokens(pairs, make_tokenizer), "pair-tokens"))
+
+    def epochs(model: PairEncoder) -> Iterator[tuple[DataFrame, LinearModel]]:
+        for epoch_no in range(n_epochs):
+            model = fine_tune_epoch(train, model, f"{SEED}/epoch {epoch_no}")
+            model.save(pairs.sparkSession, f"{folder}/models/{epoch_no}")
+            yield compare(validation, model), model.head
+
+    start = PairEncoder.from_table(pretrain_vectors(train) if pretrained is None else pretrained)
+    return _predict_with_best(epochs(start.whitened()), folder)
 
 
 def pair_tokenize(spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = hashed_words) -> DataFrame:
@@ -90,3 +129,9 @@ def pair_classifier_job(
 ) -> DataFrame:
     """The pair classifier's scores and class for every labelled validation pair."""
     return train_pair_classifier(read_table(spark, data_dir, "sentence_pairs"), make_tokenizer, scratch_folder(spark, "pairs"))
+
+
+def pair_encoder_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores and class that a pretrained, then fine-tuned encoder gives every labelled validation pair."""
+    pairs = read_table(spark, data_dir, "sentence_pairs")
+    return fine_tune_encoder(pairs, hashed_words, scratch_folder(spark, "encoder"))

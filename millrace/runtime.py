@@ -70,6 +70,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows evenly over all cores, for rows that are far more work than their size suggests.
+
+    The partition count is fixed because adaptive execution would merge such partitions by size.
+    """
+    spark = rows.sparkSession
+    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_partitions, *keys)
+
+
 def concurrently[T](
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = 8
 ) -> list[T]:
@@ -98,8 +108,13 @@ def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(struct_type(schema))
 
 
+def arrow_table(rows: Iterable[Sequence], schema: StructType | str) -> pa.Table:
+    """A few in-memory rows in the layout of ``schema``."""
+    layout = arrow_schema(schema)
+    return pa.Table.from_pylist([dict(zip(layout.names, row, strict=True)) for row in rows], layout)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few in-memory rows, such as settings or fitted parameters."""
     declared = struct_type(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(declared)), declared)
+    return spark.createDataFrame(arrow_table(rows, declared), declared)

@@ -6,18 +6,26 @@ Decoders raise ``ValueError`` for anything but a complete file of the expected s
 import io
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from tokenize import TokenError
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from numpy.lib import format as npy_format
 
 _ROW_INDEX = re.compile("-?[0-9]+")
 _JSON_CELL_TYPES = {int, float, type(None)}
 
 
+def encode_parquet(table: pa.Table) -> bytes:
+    """A Parquet file, for the cases where Spark's writer cannot be used."""
+    sink = io.BytesIO()
+    pq.write_table(table, sink)
+    return sink.getvalue()
+
+
 def encode_feather(table: pa.Table) -> bytes:
     """A Feather (Arrow IPC) file that carries its own names and types."""
     sink = io.BytesIO()
@@ -89,15 +97,17 @@ def parse_json(text: str | bytes) -> object:
         raise ValueError("is nested too deeply") from problem
 
 
-def _numbers_by_index(cells: object) -> tuple[np.ndarray, np.ndarray]:
-    if not isinstance(cells, dict) or not set(map(type, cells.values())) <= _JSON_CELL_TYPES:
-        raise ValueError("a column is not an object of numbers")
-    if not all(map(_ROW_INDEX.fullmatch, cells)):
-        raise ValueError("a row index is not an integer")
-    try:
-        return np.fromiter(map(int, cells), np.int64), np.array(list(cells.values()), np.float64)
-    except OverflowError as problem:
-        raise ValueError("a number is out of range") from problem
+def _indexed_columns(document: dict) -> Iterator[tuple[str, tuple[np.ndarray, np.ndarray]]]:
+    """Each column's row indexes and numbers. Columns mostly share their keys, which are then read once."""
+    keys, indexes = None, None
+    for name, cells in document.items():
+        if not isinstance(cells, dict) or not set(map(type, cells.values())) <= _JSON_CELL_TYPES:
+            raise ValueError("a column is not an object of numbers")
+        if keys != (keys := list(cells)):
+            if not all(map(_ROW_INDEX.fullmatch, keys)):
+                raise ValueError("a row index is not an integer")
+            indexes = np.fromiter(map(int, keys), np.int64)
+        yield name, (indexes, np.array(list(cells.values()), np.float64))
 
 
 def decode_column_json(payload: bytes, names: Sequence[str]) -> pa.Table:
@@ -105,8 +115,11 @@ def decode_column_json(payload: bytes, names: Sequence[str]) -> pa.Table:
     document = parse_json(payload)
     if not isinstance(document, dict):
         raise ValueError("is not an object of columns")
-    found = {name: _numbers_by_index(cells) for name, cells in (dict.fromkeys(names, {}) | document).items()}
-    row_index = np.unique(np.concatenate([found[name][0] for name in names]))
+    try:
+        found = dict(_indexed_columns({name: {} for name in names} | document))
+    except OverflowError as problem:
+        raise ValueError("a number is out of range") from problem
+    row_index = pa.array(np.concatenate([found[name][0] for name in names])).unique().sort()
     aligned = []
     for name in names:
         indexes, numbers = found[name]

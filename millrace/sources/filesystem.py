@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyarrow.fs import FileSystem, FileType
@@ -24,10 +24,11 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parent folders."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and its parent folders, without a Spark job."""
     filesystem, location = _hadoop(spark, path)
-    filesystem.createNewFile(location)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

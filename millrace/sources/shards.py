@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.keyed_random import random_bits
 from millrace.functions.sql import columns, literal
 from millrace.runtime import small_table
-from millrace.sources.store import current_version, publish
+from millrace.sources.store import current_version, publish, write_rows
 
 SHARD_BYTES = 128 << 20
 _MIN_SHARDS = 8
@@ -41,7 +41,7 @@ class ShardedDataset:
         def write(path: str) -> None:
             packed = placed.repartition("shard_no").sortWithinPartitions("shard_no", "sample_no")
             packed.write.partitionBy("shard_no").parquet(f"{path}/shards", compression="zstd")
-            placed.limit(0).write.parquet(f"{path}/schema")
+            write_rows(spark, [], placed.schema, f"{path}/schema")
             written = spark.read.schema(placed.schema).parquet(f"{path}/shards")
             ranges = columns(first_sample_no="min(sample_no)", last_sample_no="max(sample_no)", n_samples="count(*)")
             written.groupBy("shard_no").agg(*ranges).write.parquet(f"{path}/index")
@@ -72,10 +72,10 @@ class ShardedDataset:
         requested = small_table(self.spark, [(number,) for number in numbers], "sample_no bigint")
         return requested.join(found, "sample_no", "left").fillna({"is_found": False})
 
-    def shuffled_groups(self, seed: int, shards_per_group: int) -> Iterator[tuple[int, list[int]]]:
-        """Deal the shards out at random; gives each group's samples before it, and its shards."""
+    def shuffled_groups(self, seed: int, shards_per_group: int) -> Iterator[tuple[list[int], range]]:
+        """Deal the shards out at random; gives each group's shards and its samples' places in the pass."""
         order = self.index.orderBy(F.expr(random_bits(seed, "shard_no")), "shard_no")
-        n_before = 0
+        places = range(0)
         for group in batched(order.toLocalIterator(), shards_per_group):
-            yield n_before, [shard.shard_no for shard in group]
-            n_before += sum(shard.n_samples for shard in group)
+            places = range(places.stop, places.stop + sum(shard.n_samples for shard in group))
+            yield [shard.shard_no for shard in group], places

@@ -7,14 +7,15 @@ retention rules. A folder takes one writing application at a time.
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millrace.runtime import concurrently, small_table
-from millrace.sources.filesystem import find_paths, touch
+from millrace.runtime import arrow_table, concurrently, small_table
+from millrace.sources.codecs import encode_parquet
+from millrace.sources.filesystem import find_paths, write_bytes
 
 Writer = Callable[[str], object]
 
@@ -46,7 +47,7 @@ class Parts:
         if path is None:
             path = f"{self.folder}/{name}.{uuid.uuid4().hex[:8]}"
             write(path)
-            touch(self.spark, f"{path}/{_MARKER}")
+            write_bytes(self.spark, f"{path}/{_MARKER}", b"")
         return path
 
     def append(self, write: Writer) -> str:
@@ -78,6 +79,26 @@ def save_table(frame: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(publish(spark, folder, frame.write.parquet))
 
 
+def table_writer(tables: Mapping[str, DataFrame]) -> Writer:
+    """A writer of several Parquet tables, side by side, into subfolders of one part."""
+
+    def write(path: str) -> None:
+        spark = next(iter(tables.values())).sparkSession
+        concurrently(spark, [partial(frame.write.parquet, f"{path}/{name}") for name, frame in tables.items()])
+
+    return write
+
+
+def write_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str, path: str) -> None:
+    """Fill a new Parquet folder with a few in-memory rows, which need no Spark job."""
+    write_bytes(spark, f"{path}/part-00000.parquet", encode_parquet(arrow_table(rows, schema)))
+
+
+def save_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str, folder: str) -> None:
+    """Publish a few in-memory rows, such as fitted parameters, as a Parquet table."""
+    publish(spark, folder, partial(write_rows, spark, rows, schema))
+
+
 def load_table(spark: SparkSession, folder: str) -> DataFrame:
     """Read the current version of a Parquet table."""
     return spark.read.parquet(current_version(spark, folder))
@@ -159,13 +180,7 @@ class FileLoads:
 
     def load(self, files: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         """Store one row per loaded file in ``files``, and what those files gave in ``tables``."""
-        frames = {self.FILES: files, **tables}
-
-        def write(path: str) -> None:
-            writes = [partial(frame.write.parquet, f"{path}/{name}") for name, frame in frames.items()]
-            concurrently(self._spark, writes)
-
-        self._loads.append(write)
+        self._loads.append(table_writer({self.FILES: files, **tables}))
 
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` from each file's latest load."""

@@ -21,6 +21,10 @@ SCHEMAS = {
     "search_queries": "query_id bigint, query_text string, embedding array<float>",
     "wine_samples": "sample_id bigint, "
     + ", ".join(f"{name} {kind}" for name, kind in wine.VALUE_TYPES.items()),
+    "forest_trees": (
+        "tree_id bigint, scaler_mean array<double>, scaler_scale array<double>, nodes array<struct<"
+        "feature_no: int, threshold: double, left_no: int, right_no: int, class_counts: array<bigint>>>"
+    ),
     "sentence_pairs": "pair_id bigint, split_name string, sentence1 string, sentence2 string, pair_label int",
     "training_log": (
         "log_id bigint, run_id bigint, phase string, epoch_no int, step_no int, loss double,"
@@ -39,9 +43,13 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, a file or a folder, with the columns that it really has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """Read ``NAME.parquet``, a file or a folder, with its declared schema.
+
+    That turns an absent column into nulls. A job that must notice one reads the table ``as_stored``.
+    """
+    reader = spark.read if as_stored else spark.read.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_folder(

@@ -42,7 +42,7 @@ TREES = [
 
 @pytest.fixture
 def tiny_table(spark):
-    return small_table(spark, [(no, [1.0] * 3, [2.0] * 3, [4, 9], nodes) for no, nodes in enumerate(TREES)], FOREST_SCHEMA)
+    return small_table(spark, [(no, [1.0] * 3, [2.0] * 3, nodes, [4, 9]) for no, nodes in enumerate(TREES)], FOREST_SCHEMA)
 
 
 def shapley_by_definition(trees, scaled):

@@ -4,11 +4,10 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.models import stand_ins
 from millrace.operators.collection import VectorCollection
-from millrace.operators.nearest import nearest, nearest_in_cells
+from millrace.operators.nearest import nearest
 from millrace.operators.vector_index import VectorIndex, all_neighbours
 from millrace.plans import retrieval, retrieval_sql
 from millrace.runtime import small_table
@@ -44,7 +43,7 @@ def test_exact_search_is_the_same_by_every_route(spark, n_entries):
     wanted = brute_force(queries, entries, 5)
     assert_rows(nearest(stored, asked, 5), wanted)
     assert_rows(nearest(stored, asked, 5, max_broadcast=10), wanted)
-    assert_rows(nearest_in_cells(stored.withColumn("cell", F.lit(1)), asked.withColumn("cell", F.lit(1)), 5, 10), wanted)
+    assert_rows(nearest(stored, asked, 5, max_broadcast=10, tile_rows=10), wanted)
     assert_rows(nearest(stored, asked.limit(0), 5), [])
 
 
@@ -59,9 +58,10 @@ def test_exact_search_keeps_the_best_across_batches(spark):
 @pytest.mark.parametrize("max_broadcast", [1000, 40], ids=["one level", "two levels"])
 def test_the_index_finds_most_neighbours(spark, tmp_path, max_broadcast):
     entries, queries = clustered(2000, 1), clustered(40, 2)
-    index = VectorIndex.build(vectors(spark, entries), str(tmp_path), max_broadcast)
+    VectorIndex.build(vectors(spark, entries), str(tmp_path), max_broadcast)
+    index = VectorIndex.load(spark, str(tmp_path), max_broadcast)
     found, true = index.search(vectors(spark, queries, "query"), 10).collect(), distances(queries, entries)
-    assert index.centres.count() > 40 and len({(row.query, row.key) for row in found}) == 400
+    assert index.router.n_cells > 40 and len({(row.query, row.key) for row in found}) == 400
     assert all(row.distance == pytest.approx(true[row.query, row.key]) for row in found)
     assert np.mean([row.distance <= np.sort(true[row.query])[9] + 1e-9 for row in found]) >= 0.9
 
