@@ -151,21 +151,30 @@ def search(spark: SparkSession, readings: str, queries: str, target: str, k: int
 
 
 @command
-def baseline(spark: SparkSession, source: str, target: str, csv: bool = False, batch_size: int = BATCH_SIZE) -> DataFrame:
+def baseline(
+    spark: SparkSession, source: str, target: str, csv: bool = False, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Fit the most-frequent-class model on wine samples and score them with it."""
     samples = _wine_samples(spark, source, target, csv)
     return save_table(scoring.score_with_baseline(samples, wine.FEATURES, wine.LABEL, batch_size), target)
 
 
 @command
-def experiment(spark: SparkSession, source: str, target: str, csv: bool = False, runs: int = forests.N_RUNS) -> DataFrame:
+def experiment(
+    spark: SparkSession, source: str, target: str, csv: bool = False, runs: int = forests.N_RUNS
+) -> DataFrame:
     """Train and evaluate the wine forest several times over."""
     return forests.run_experiment(_wine_samples(spark, source, target, csv), target, runs)
 
 
 @command
 def tune(
-    spark: SparkSession, source: str, target: str, csv: bool = False, config: Path | None = None, max_trials: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    csv: bool = False,
+    config: Path | None = None,
+    max_trials: int | None = None,
 ) -> DataFrame:
     """Try wine forest settings: the default grid, or the grid and limits of a JSON file."""
     grid = Search.from_json(config.read_text()) if config else forests.GRID
@@ -220,7 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
-            kind, flag = (*get_args(parameter.annotation), parameter.annotation)[0], f"--{parameter.name.replace('_', '-')}"
+            kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+            flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name, type=kind)
             elif kind is bool:

@@ -3,7 +3,9 @@
 Unlike ``rand(seed)`` they are the same on any partitioning and after any task retry.
 """
 
-from millrace.functions.sql import literal
+from collections.abc import Iterable
+
+from millrace.functions.sql import literal, quoted
 
 Seed = int | str
 
@@ -22,3 +24,8 @@ def standard_normal(seed: Seed, key: str) -> str:
     """A standard normal double, by the Box-Muller transform."""
     radius, angle = uniform(f"{seed}/radius", key), uniform(f"{seed}/angle", key)
     return f"(sqrt(-2 * ln(1 - {radius})) * cos(2 * pi() * {angle}))"
+
+
+def content_hash(names: Iterable[str]) -> str:
+    """An aggregate that tells one set of distinct rows from another, whatever their order."""
+    return f"coalesce(bit_xor(xxhash64({', '.join(map(quoted, names))})), 0L)"

@@ -55,6 +55,17 @@ class Scaler:
         ).first()
         return cls(list(features), means, [scale or 1.0 for scale in scales])
 
+    @classmethod
+    def centring_on_medians(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
+        """Only shifts each feature, by its approximate median, which sensor glitches cannot drag away."""
+        values = (finite_or_null(f"double({quoted(name)})") for name in features)
+        medians = train.selectExpr(array(f"coalesce(approx_percentile({value}, 0.5, 100), 0D)" for value in values))
+        return cls(list(features), medians.first()[0], [1.0] * len(features))
+
+    def fill_gaps(self, samples: DataFrame) -> DataFrame:
+        """Replace null and NaN in raw features by the value that scales to 0."""
+        return samples.fillna({name: mean or 0.0 for name, mean in zip(self.features, self.means, strict=True)})
+
     def transform(self, samples: DataFrame) -> DataFrame:
         """Scale the feature columns in place. Gaps, and features never seen in training, give null."""
         scaled = {

@@ -112,7 +112,10 @@ class Forest:
         highest = probabilities.max(axis=1)
         winners = np.take(self.classes, (probabilities >= highest[:, None] - _TIE).argmax(axis=1))
         incomplete = ~np.isfinite(features).all(axis=1)
-        return {"prediction": np.ma.array(winners, mask=incomplete), "probability": np.ma.array(highest, mask=incomplete)}
+        return {
+            "prediction": np.ma.array(winners, mask=incomplete),
+            "probability": np.ma.array(highest, mask=incomplete),
+        }
 
 
 def score(samples: DataFrame, forest: Forest, features: Sequence[str]) -> DataFrame:

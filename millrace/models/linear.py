@@ -118,7 +118,8 @@ def gradient_step(batch: DataFrame, model: LinearModel, learning_rate: float = L
 
     The result is the same, up to rounding, for any number of workers.
     """
-    n_samples, loss, gradient = _with_margin(batch, model).selectExpr("count(*)", _MEAN_LOSS, _mean_gradient(model)).first()
+    means = _with_margin(batch, model).selectExpr("count(*)", _MEAN_LOSS, _mean_gradient(model))
+    n_samples, loss, gradient = means.first()
     return Step(n_samples, loss, model.moved(-2 * learning_rate * np.array(gradient)) if n_samples else model)
 
 
@@ -179,7 +180,8 @@ def sgd_epoch(
                 coefficients -= 2 * learning_rate / len(y) * ((chance_of_one(x @ coefficients) - y) @ x)
                 n_batches += 1
             n_seen, seconds = n_seen + len(labels), seconds + time.perf_counter() - began
-        yield pa.record_batch({"step": [(coefficients - start) * n_seen / n_rows], "n": [n_batches], "seconds": [seconds]})
+        weighted_step = (coefficients - start) * n_seen / n_rows
+        yield pa.record_batch({"step": [weighted_step], "n": [n_batches], "seconds": [seconds]})
 
     shuffled = shuffled_for_workers(points, key, seed, n_rows).select("class_id", *map(quoted, model.features))
     workers = shuffled.mapInArrow(descend, "step array<double>, n bigint, seconds double")

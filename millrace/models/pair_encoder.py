@@ -23,6 +23,8 @@ from millrace.sources.store import load_table, save_rows
 
 # The size of an encoder follows its vocabulary, not the data. This is 200 MB of floats.
 MAX_WEIGHTS = 50_000_000
+# The head's move travels among the tokens' under an id that sorts first.
+_HEAD_ID = -1
 # Before training, a cosine above one half counts as saying the same.
 _FIRST_HEAD = LinearModel(["similarity"], np.array([8.0, -4.0]))
 
@@ -140,10 +142,11 @@ def fine_tune_epoch(
             n_seen += len(batch)
         moved, weight = np.flatnonzero((vectors != start).any(axis=1)), np.float64(n_seen / n_rows)
         yield pa.record_batch({"token_id": moved, "move": to_lists((vectors[moved] - start[moved]) * weight)})
-        yield pa.record_batch({"token_id": [-1], "move": to_lists((head - first_head)[None] * weight)})
+        yield pa.record_batch({"token_id": [_HEAD_ID], "move": to_lists((head - first_head)[None] * weight)})
 
     width = model.vectors.shape[1]
-    moves = shuffled_for_workers(pairs, "pair_id", seed, n_rows).mapInArrow(descend, "token_id bigint, move array<double>")
+    shuffled = shuffled_for_workers(pairs, "pair_id", seed, n_rows)
+    moves = shuffled.mapInArrow(descend, "token_id bigint, move array<double>")
     total = array(f"sum(get(move, {axis}))" for axis in range(max(width, 2)))
     totals = moves.groupBy("token_id").agg(*columns(move=total)).toArrow().sort_by("token_id")
     steps, vectors = to_matrix(totals["move"]), model.vectors.copy()

@@ -41,7 +41,8 @@ class SentenceEncoder:
 
         options, task = onnxruntime.SessionOptions(), TaskContext.get()
         options.intra_op_num_threads = task.cpus() if task else 1
-        return cls(Tokenizer.from_buffer(read("tokenizer.json")), onnxruntime.InferenceSession(read("model.onnx"), options))
+        session = onnxruntime.InferenceSession(read("model.onnx"), options)
+        return cls(Tokenizer.from_buffer(read("tokenizer.json")), session)
 
     def _summed_states(self, windows: list[list[int]]) -> np.ndarray:
         lengths = np.array([len(ids) for ids in windows])
@@ -49,7 +50,8 @@ class SentenceEncoder:
         ids = np.zeros(mask.shape, np.int64)
         ids[mask] = np.concatenate(windows)
         offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        states = self._session.run(None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()})[0]
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        states = self._session.run(None, inputs)[0]
         return (states * mask[:, :, None]).sum(axis=1)
 
     def __call__(self, texts: list[str]) -> np.ndarray:

@@ -112,7 +112,11 @@ def attributions(samples: DataFrame, forest: Forest, key: str, features: Sequenc
     Rows are explained where they lie; nothing is shuffled.
     """
     schema = StructType(
-        [samples.schema[key], StructField("class_id", IntegerType()), *(StructField(name, DoubleType()) for name in features)]
+        [
+            samples.schema[key],
+            StructField("class_id", IntegerType()),
+            *(StructField(name, DoubleType()) for name in features),
+        ]
     )
     layout, make_forest = arrow_schema(schema), broadcast_model(samples.sparkSession, forest)
 
@@ -125,7 +129,8 @@ def attributions(samples: DataFrame, forest: Forest, key: str, features: Sequenc
             for leaves in blocks:
                 _add_leaves(totals, leaves, by_feature)
             for class_no, class_id in enumerate(model.classes):
-                yield pa.record_batch([batch[key], pa.repeat(class_id, len(batch)), *totals[:, class_no]], schema=layout)
+                values = [batch[key], pa.repeat(class_id, len(batch)), *totals[:, class_no]]
+                yield pa.record_batch(values, schema=layout)
 
     complete = samples.where(has_all_features(features) if forest.trees else "FALSE")
     return complete.select(*map(quoted, [key, *features])).mapInArrow(explain, schema)

@@ -49,8 +49,8 @@ class Search:
         return cls(**json.loads(text))
 
     def settings(self) -> list[Setting]:
-        """The grid by size, then depth, as far as the trial limit reaches."""
-        return list(itertools.starmap(Setting, itertools.product(self.n_trees, self.max_depth)))[: self.max_trials]
+        """The whole grid, by size and then depth."""
+        return list(itertools.starmap(Setting, itertools.product(self.n_trees, self.max_depth)))
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def hold_out(samples: DataFrame, key: str, features: Sequence[str], label: str,
     """Set unusable samples aside, split the rest 70/30 and fit the scaler on the training side.
 
     All three are stored in ``folder`` and taken from there on a restart, so that every trial of
-    a study sees the same split. New data therefore needs a new folder.
+    a study sees the same split. A folder that was begun with other samples is refused.
     """
     spark, usable = samples.sparkSession, is_usable(samples, features, label)
 
@@ -99,7 +99,8 @@ def hold_out(samples: DataFrame, key: str, features: Sequence[str], label: str,
             ],
         )
 
-    prepared = Parts(spark, folder).add("split", prepare)
+    fingerprint = samples.selectExpr(content_hash([key, label, *features])).first()[0]
+    prepared = Parts.for_work(spark, folder, fingerprint).add("split", prepare)
     split = spark.read.parquet(f"{prepared}/samples")
     sizes = split.selectExpr("count_if(split_name = 'train')", "count_if(split_name = 'test')").first()
     scaler = Scaler.load(spark, f"{prepared}/scaler")
@@ -111,10 +112,7 @@ def _run_trials(
     data: HoldOut, settings: Sequence[Setting], forest_for: Callable[[int], Forest], folder: str, limits: Search
 ) -> DataFrame:
     """Record the trials that ``folder`` lacks, largest forest first, and return all its records."""
-    records = Parts(data.samples.sparkSession, folder)
-    for done in records.read(TRIAL_SCHEMA).select("trial_no", *Setting._fields).collect():
-        if done.trial_no < len(settings) and settings[done.trial_no] != done[1:]:
-            raise ValueError(f"{folder} holds the trials of other settings; use a new folder")
+    records = Parts.for_work(data.samples.sparkSession, folder, list(dict.fromkeys(settings)))
     began = time.monotonic()
 
     def run(trial_no: int) -> None:
@@ -124,7 +122,7 @@ def _run_trials(
         if limits.max_seconds is None or time.monotonic() - began < limits.max_seconds:
             records.add(serial_name(trial_no), write)
 
-    order = sorted(range(len(settings)), key=lambda trial_no: -settings[trial_no].n_trees)
+    order = sorted(range(len(settings))[: limits.max_trials], key=lambda trial_no: -settings[trial_no].n_trees)
     concurrently(records.spark, [partial(run, trial_no) for trial_no in order], limits.concurrency)
     return records.read(TRIAL_SCHEMA)
 

@@ -73,9 +73,10 @@ class VectorCollection:
             if changed.isEmpty():
                 return
         updates = changed.selectExpr("doc_key", f"{literal((newest_id or 0) + 1)} AS update_id", "doc_text")
-        refusal = literal(f"The encoder must give {self._dimensions} finite values for each text, and each text needs a key")
+        refusal = literal(f"Every document needs a key and an embedding of {self._dimensions} finite values")
         checked = f"if({self._is_valid}, embedding, raise_error({refusal}))"
-        self._entries.merge(embed(updates, make_encoder, "doc_text").withColumn("embedding", F.expr(checked)), is_combined=True)
+        embedded = embed(updates, make_encoder, "doc_text").withColumn("embedding", F.expr(checked))
+        self._entries.merge(embedded, is_combined=True)
 
     def compact(self) -> None:
         """Rewrite the collection in one piece, which makes searching it a plain scan."""

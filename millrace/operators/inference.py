@@ -41,7 +41,11 @@ def _in_batches(make_step: Callable[[], Callable[[pa.Array], pa.Array]], return_
 
 
 def predict(
-    rows: DataFrame, make_model: Callable[[], Model], outputs: str, features: str = "features", batch_size: int = BATCH_SIZE
+    rows: DataFrame,
+    make_model: Callable[[], Model],
+    outputs: str,
+    features: str = "features",
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Add the columns declared in ``outputs``, computed from the array expression ``features``.
 

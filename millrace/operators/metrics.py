@@ -60,7 +60,10 @@ def classification_report(predictions: DataFrame, label: str, prediction: str, b
     over classes, accuracy being recall weighted by support, so one more aggregation gives them all.
     """
     truth, guess, groups = quoted(label), quoted(prediction), [quoted(name) for name in by]
-    sides = [{"class_name": f"string({truth})", "is_true": "TRUE"}, {"class_name": f"string({guess})", "is_true": "FALSE"}]
+    sides = [
+        {"class_name": f"string({truth})", "is_true": "TRUE"},
+        {"class_name": f"string({guess})", "is_true": "FALSE"},
+    ]
     per_class = (
         predictions.where(f"{truth} IS NOT NULL AND {guess} IS NOT NULL")
         .selectExpr(*groups, f"{truth} = {guess} AS is_hit", rows(sides))
@@ -75,7 +78,13 @@ def classification_report(predictions: DataFrame, label: str, prediction: str, b
         {"row_name": "class_name", "is_class": "TRUE", "weight": "1L", **own},
         {"row_name": "'macro avg'", "is_class": "FALSE", "weight": "1L", **own},
         {"row_name": "'weighted avg'", "is_class": "FALSE", "weight": "support", **own},
-        {"row_name": "'accuracy'", "is_class": "FALSE", "weight": "support", **dict.fromkeys(own, "NULL"), "f1": "recall"},
+        {
+            "row_name": "'accuracy'",
+            "is_class": "FALSE",
+            "weight": "support",
+            **dict.fromkeys(own, "NULL"),
+            "f1": "recall",
+        },
     ]
     return (
         per_class.selectExpr(*groups, "support", rows(lines))

@@ -37,7 +37,8 @@ def closest_rows(
     k, entries = min(k, len(entries)), entries.astype(np.float64, copy=False)
     norms = np.einsum("ij,ij->i", entries, entries)
     found, distances = [], []
-    for block in np.array_split(queries.astype(np.float64), math.ceil(len(queries) * len(entries) / _DISTANCES_AT_ONCE)):
+    n_blocks = math.ceil(len(queries) * len(entries) / _DISTANCES_AT_ONCE)
+    for block in np.array_split(queries.astype(np.float64), n_blocks):
         rough = (-2 * block) @ entries.T
         rough += norms
         slack = 1e-10 * (norms.max() + np.einsum("ij,ij->i", block, block))
@@ -123,7 +124,11 @@ def _matches_by_tiles(entries: DataFrame, queries: DataFrame, k: int, tile_rows:
 
 
 def nearest_in_cells(
-    entries: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_VECTORS, tile_rows: int = TILE_ROWS
+    entries: DataFrame,
+    queries: DataFrame,
+    k: int,
+    max_broadcast: int = MAX_BROADCAST_VECTORS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Like ``nearest``, but a query meets only the entries whose ``cell`` is in its array ``cells``."""
     if max_broadcast and queries.count() <= max_broadcast:
@@ -137,7 +142,11 @@ def nearest_in_cells(
 
 
 def nearest(
-    entries: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_VECTORS, tile_rows: int = TILE_ROWS
+    entries: DataFrame,
+    queries: DataFrame,
+    k: int,
+    max_broadcast: int = MAX_BROADCAST_VECTORS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest entries, with ties going to the lower key.
 

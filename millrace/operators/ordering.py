@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.functions.keyed_random import Seed, random_bits, uniform
-from millrace.functions.sql import all_of, any_of, literal, quoted
+from millrace.functions.sql import all_of, any_of, array, literal, quoted
 
 _ROWS_PER_BUCKET = 2_000_000
 # These two bound all that is ever collected: one count and a few sampled keys per bucket.
@@ -26,13 +25,12 @@ _SAMPLES_PER_BUCKET = 32
 
 
 def _with_bucket(rows: DataFrame, value: str, bounds: Sequence) -> DataFrame:
-    """Add ``_bucket``, the number of ``bounds`` at or below ``value``, by an unrolled binary search."""
-    rows = rows.selectExpr("*", "0 AS _bucket")
-    for bit in reversed(range(len(bounds).bit_length())):
-        step = 1 << bit
-        reached = f"{value} >= get({literal(bounds)}, _bucket + {step - 1})"
-        rows = rows.withColumn("_bucket", F.expr(f"_bucket + if({reached}, {step}, 0)"))
-    return rows
+    """Add ``_bucket``, the number of ``bounds`` at or below ``value``, by binary search."""
+    if not bounds:
+        return rows.selectExpr("*", "0 AS _bucket")
+    steps = array(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
+    advance = f"_passed + if({value} >= get({literal(bounds)}, _passed + _stride - 1), _stride, 0)"
+    return rows.selectExpr("*", f"aggregate({steps}, 0, (_passed, _stride) -> {advance}) AS _bucket")
 
 
 @dataclass(frozen=True)

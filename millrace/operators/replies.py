@@ -35,7 +35,8 @@ def parse_status(replies: DataFrame) -> DataFrame:
 def first_usable(replies: DataFrame, max_tries: int = MAX_TRIES) -> DataFrame:
     """One row per request, with the ``reply_text`` of its first usable try, or null if none was."""
     is_usable = f"attempt_no BETWEEN 1 AND {max_tries} AND {_STATUS} = 'ok'"
-    ranked = replies.selectExpr("request_id", f"if({is_usable}, struct(attempt_no, reply_id, reply_text), NULL) AS usable")
+    candidate = f"if({is_usable}, struct(attempt_no, reply_id, reply_text), NULL)"
+    ranked = replies.selectExpr("request_id", f"{candidate} AS usable")
     return ranked.groupBy("request_id").agg(*columns(reply_text="min(usable).reply_text"))
 
 

@@ -32,8 +32,8 @@ def _first_that_holds(conditions: Mapping[str, str]) -> str:
 
 def split_at_position(row_no: str, n_rows: str, weights: Mapping[str, int] = SPLIT_WEIGHTS) -> str:
     """SQL for the split of the row at ``row_no`` (from 0) of ``n_rows``; cuts are rounded down."""
-    ends = _split_ends(weights).items()
-    return _first_that_holds({name: f"{row_no} < {n_rows} * {end.numerator} div {end.denominator}" for name, end in ends})
+    cuts = {name: f"{n_rows} * {end.numerator} div {end.denominator}" for name, end in _split_ends(weights).items()}
+    return _first_that_holds({name: f"{row_no} < {cut}" for name, cut in cuts.items()})
 
 
 def positional_split(ordering: Ordering, weights: Mapping[str, int] = SPLIT_WEIGHTS) -> DataFrame:
@@ -83,7 +83,8 @@ def sample_rows(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFram
             break
         share *= 16
     numbered = drawn.add_column(0, "draw_no", pa.array(range(len(drawn)), pa.int32()))
-    return rows.sparkSession.createDataFrame(numbered, StructType([StructField("draw_no", IntegerType()), *rows.schema]))
+    schema = StructType([StructField("draw_no", IntegerType()), *rows.schema])
+    return rows.sparkSession.createDataFrame(numbered, schema)
 
 
 def epoch_batches(rows: DataFrame, key: str, n_epochs: int = 3, batch_size: int = 10, seed: int = SEED) -> DataFrame:
@@ -98,7 +99,9 @@ def epoch_batches(rows: DataFrame, key: str, n_epochs: int = 3, batch_size: int
     return reduce(DataFrame.union, epochs)
 
 
-def random_table(spark: SparkSession, n_rows: int, n_columns: int = 10, n_features: int = 10, seed: int = 0) -> DataFrame:
+def random_table(
+    spark: SparkSession, n_rows: int, n_columns: int = 10, n_features: int = 10, seed: int = 0
+) -> DataFrame:
     """Rows of uniform ``col_N`` values, standard normal ``features`` and a fair 0/1 ``class_id``."""
     normals = (f"float({standard_normal(f'{seed}/feature {no}', 'id')})" for no in range(n_features))
     return spark.range(n_rows).selectExpr(

@@ -12,12 +12,13 @@ PATIENCE = 3
 
 def epoch_summaries(log: DataFrame) -> DataFrame:
     """Each epoch's accuracy in percent, last loss and time, beside its run's total and mean batch time."""
+    step = ["run_id", "epoch_no", "step_no"]
     entries = log.where("phase = 'train'").selectExpr(
-        "run_id", "epoch_no", "step_no", "log_id", "loss", "n_correct", "n_samples",
-        f"{finite_or_null('batch_seconds')} AS seconds",
+        *step, "log_id", "loss", "n_correct", "n_samples", f"{finite_or_null('batch_seconds')} AS seconds"
     )
+    batches = latest(entries, step, "log_id")
     complete = "FILTER (WHERE n_correct IS NOT NULL AND n_samples IS NOT NULL)"
-    epochs = latest(entries, ["run_id", "epoch_no", "step_no"], "log_id").groupBy("run_id", "epoch_no").agg(
+    epochs = batches.groupBy("run_id", "epoch_no").agg(
         *columns(
             n_batches="count(*)",
             accuracy_pct=f"try_divide(100D * sum(n_correct) {complete}, sum(n_samples) {complete})",
@@ -85,7 +86,9 @@ def early_stopping(losses: DataFrame, patience: int = PATIENCE, epochs_per_block
         f"lag(epoch_no, {patience}) {in_block} IS NULL AS opens_block",
         f"lead(epoch_no, {patience}) {in_block} IS NULL AS closes_block",
     )
-    inner = blocks.selectExpr("run_id", "finite", f"if(opens_block, NULL, {_stall('run_id, block', patience)}) AS stall")
+    inner = blocks.selectExpr(
+        "run_id", "finite", f"if(opens_block, NULL, {_stall('run_id, block', patience)}) AS stall"
+    )
     edges = blocks.where("opens_block OR closes_block").selectExpr(
         "run_id", "finite", f"if(opens_block, {_stall('run_id', patience)}, NULL) AS stall"
     )

@@ -10,6 +10,7 @@ from millrace.functions.numeric import epoch_micros
 from millrace.functions.sql import columns, literal, quoted, rows
 from millrace.functions.text import TYPE_PATTERNS, matches
 from millrace.operators.sampling import SPLIT_WEIGHTS, split_at_position
+from millrace.runtime import small_table
 from millrace.sources.delimited import fields
 
 _BITS_PER_WORD = 63
@@ -37,11 +38,16 @@ def require_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table
 
 
-def require_schema(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Return ``table`` if it has exactly these columns, in this order and of these types; else raise."""
-    if table.dtypes != list(types.items()):
-        raise CheckFailed(f"Expected the columns {list(types.items())}, found {table.dtypes}")
-    return table
+def schema_checks(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Compare a table's columns with the expected ``types``, which also give their order.
+
+    One row per expected or present column: its ``found_type``, ``is_of_type`` and ``is_in_place``.
+    """
+    found, places = dict(table.dtypes), set(enumerate(types)) & set(enumerate(table.columns))
+    in_place = {name for _, name in places}
+    findings = [(name, found.get(name), found.get(name) == types.get(name), name in in_place) for name in types | found]
+    schema = "column_name string, found_type string, is_of_type boolean, is_in_place boolean"
+    return small_table(table.sparkSession, findings, schema)
 
 
 def _with_empty_splits(table: DataFrame, expected: Iterable[str]) -> DataFrame:

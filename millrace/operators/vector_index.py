@@ -56,12 +56,15 @@ class _Router:
             for batch in batches:
                 yield to_lists(cells[closest_rows(to_matrix(batch), centres, n, cells)[0]])
 
-        return vectors.withColumn("cells", F.arrow_udf(nearest_cells, "array<bigint>").asNondeterministic()("embedding"))
+        find_cells = F.arrow_udf(nearest_cells, "array<bigint>").asNondeterministic()
+        return vectors.withColumn("cells", find_cells("embedding"))
 
 
 def _draw_centres(entries: DataFrame, level: int) -> DataFrame:
     """Draw by a hash of the vector, so that its copies count once, and anew on each level."""
-    lots = entries.selectExpr(f"{random_bits('cell', 'embedding')} AS cell", "embedding", f"{uniform(level, 'cell')} AS lot")
+    lots = entries.selectExpr(
+        f"{random_bits('cell', 'embedding')} AS cell", "embedding", f"{uniform(level, 'cell')} AS lot"
+    )
     n_vectors, lowest = lots.selectExpr("approx_count_distinct(cell, 0.2)", "coalesce(min(lot), 0D)").first()
     share = max(min(2 / math.sqrt(max(n_vectors, 1)), 0.25), 1 / _MAX_MEAN_CELL_SIZE, lowest)
     return lots.where(f"lot <= {literal(share)}").drop("lot").dropDuplicates(["cell"])
@@ -91,7 +94,8 @@ class VectorIndex:
     def load(cls, spark: SparkSession, folder: str, max_broadcast: int = MAX_BROADCAST_VECTORS) -> "VectorIndex":
         """Open the index that was last built in ``folder``."""
         path = current_version(spark, folder)
-        return cls(spark.read.parquet(f"{path}/entries"), _Router(spark.read.parquet(f"{path}/centres"), max_broadcast, 0))
+        router = _Router(spark.read.parquet(f"{path}/centres"), max_broadcast, 0)
+        return cls(spark.read.parquet(f"{path}/entries"), router)
 
     def search(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
         """The ``k`` nearest entries within each query's ``n_probes`` nearest cells, as ``nearest`` gives them.

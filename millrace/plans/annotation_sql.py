@@ -41,7 +41,8 @@ COMPARED = f"""compared AS (
             string_split(coalesce(context, ''), ';'), lambda part: nullif({stripped("part")}, '')))) AS found
     FROM reviewed_readings)"""
 
-PRESS_ANNOTATION = f"WITH {PRESS_ROWS} SELECT {', '.join(press.VALUES)}, {CONTEXT} AS context FROM press_rows WHERE good"
+PRESS_ANNOTATION = f"""
+WITH {PRESS_ROWS} SELECT {", ".join(press.VALUES)}, {CONTEXT} AS context FROM press_rows WHERE good"""
 
 ANNOTATION_AUDIT = f"""
 WITH {COMPARED}
@@ -64,7 +65,8 @@ FROM press_readings WHERE n_labels > 0"""
 
 PRESS_REVIEW_RECORDS = f"""
 SELECT reading_id,
-    concat_ws(', ', {", ".join(f"'{title}: ' || {printed(name)}" for name, title in press.TITLES.items())}) AS query_text,
+    concat_ws(', ', {", ".join(f"'{title}: ' || {printed(name)}" for name, title in press.TITLES.items())})
+        AS query_text,
     {CONTEXT} AS context
 FROM press_readings"""
 

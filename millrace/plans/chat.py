@@ -22,7 +22,9 @@ def answer_calls(
     calls: DataFrame, make_client: Callable[[], Client], folder: str, policy: CallPolicy = CallPolicy()
 ) -> DataFrame:
     """Send each call's messages with its own token limit and temperature, once, keeping outcomes in ``folder``."""
-    requests = calls.selectExpr("call_id", "messages", f"coalesce(max_tokens, {MAX_TOKENS}) AS max_tokens", "temperature")
+    requests = calls.selectExpr(
+        "call_id", "messages", f"coalesce(max_tokens, {MAX_TOKENS}) AS max_tokens", "temperature"
+    )
     return complete(requests, "call_id", make_client, folder, policy)
 
 
@@ -34,7 +36,9 @@ def judge_behaviour(calls: DataFrame, folder: str, strict: bool = False) -> Data
     """
     verdicts = save_table(behaviour.judge_cases(calls), f"{folder}/verdicts")
     failures = calls.join(verdicts.where("NOT passed"), list(behaviour.CASE), "left_semi")
-    summary = verdicts.selectExpr("count(*) AS n_cases", "count_if(NOT passed) AS n_failed", "n_failed = 0 AS all_passed")
+    summary = verdicts.selectExpr(
+        "count(*) AS n_cases", "count_if(NOT passed) AS n_failed", "n_failed = 0 AS all_passed"
+    )
     concurrently(
         calls.sparkSession,
         [
@@ -45,21 +49,25 @@ def judge_behaviour(calls: DataFrame, folder: str, strict: bool = False) -> Data
     return require(verdicts, "passed") if strict else verdicts
 
 
+def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "chat_calls")
+
+
 def chat_behaviour_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The verdict on every recorded behaviour test."""
-    return judge_behaviour(read_table(spark, data_dir, "chat_calls"), scratch_folder(spark, "behaviour"), strict)
+    return judge_behaviour(_calls(spark, data_dir), scratch_folder(spark, "behaviour"), strict)
 
 
 def prompt_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test template filled with every recorded topic."""
-    return behaviour.expand_prompts(read_table(spark, data_dir, "chat_calls"))
+    return behaviour.expand_prompts(_calls(spark, data_dir))
 
 
 def prompt_batch_complete(
     spark: SparkSession, data_dir: str, make_client: Callable[[], Client] = lambda: stand_ins.reverse_prompt
 ) -> DataFrame:
     """A stripped, lower-cased completion for every recorded call's prompt."""
-    outcomes = answer_calls(read_table(spark, data_dir, "chat_calls"), make_client, scratch_folder(spark, "completions"))
+    outcomes = answer_calls(_calls(spark, data_dir), make_client, scratch_folder(spark, "completions"))
     return outcomes.selectExpr("call_id", f"lower({strip('reply_text')}) AS completion", "error IS NOT NULL AS failed")
 
 
@@ -76,8 +84,11 @@ def hosted_chat_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A session that names no hosted model gets a dry run with the stand-in; ``model`` says which.
     """
-    hosted, calls = HostedChat.configured(spark), read_table(spark, data_dir, "chat_calls")
-    client, name, policy = (hosted, hosted.model, HOSTED_POLICY) if hosted else (stand_ins.reverse_prompt, "stand-in", CallPolicy())
+    hosted, calls = HostedChat.configured(spark), _calls(spark, data_dir)
+    if hosted:
+        client, name, policy = hosted, hosted.model, HOSTED_POLICY
+    else:
+        client, name, policy = stand_ins.reverse_prompt, "stand-in", CallPolicy()
     outcomes = answer_calls(calls, lambda: client, scratch_folder(spark, "completions"), policy)
     return calls.join(outcomes, "call_id").selectExpr(
         "call_id", *behaviour.CASE, "max_tokens", f"{literal(name)} AS model", "reply_text AS response", "error"
@@ -91,4 +102,4 @@ def response_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded response keeps to its own limit on words."""
-    return behaviour.length_checks(read_table(spark, data_dir, "chat_calls")).select("call_id", "max_tokens", "n_words", "success")
+    return behaviour.length_checks(_calls(spark, data_dir)).select("call_id", "max_tokens", "n_words", "success")

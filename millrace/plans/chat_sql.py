@@ -13,7 +13,8 @@ COMPARABLE = stripped("if(check_kind = 'directional', lower(response), response)
 CHAT_BEHAVIOUR = f"""
 SELECT case_id, check_kind, count(*) AS n_calls, count(response) AS n_answered,
     CASE WHEN n_answered < n_calls THEN false
-        WHEN check_kind IN ('directional', 'context', 'style') THEN n_calls > 1 AND count(DISTINCT {COMPARABLE}) = n_calls
+        WHEN check_kind IN ('directional', 'context', 'style')
+            THEN n_calls > 1 AND count(DISTINCT {COMPARABLE}) = n_calls
         WHEN check_kind = 'length' THEN bool_and(max_tokens IS NULL OR len({words("response")}) <= max_tokens)
         ELSE true END AS passed
 FROM chat_calls GROUP BY case_id, check_kind"""
@@ -21,13 +22,15 @@ FROM chat_calls GROUP BY case_id, check_kind"""
 PROMPT_EXPAND = """
 SELECT 'directional' AS template_name, topic, 'ML applied to ' || topic || '.' AS prompt
 FROM chat_calls WHERE topic != ''
-UNION SELECT 'coverage', topic, topic || ' is the next big wave in machine learning.' FROM chat_calls WHERE topic != ''"""
+UNION SELECT 'coverage', topic, topic || ' is the next big wave in machine learning.'
+FROM chat_calls WHERE topic != ''"""
 
 PROMPT_BATCH_COMPLETE = f"""
 WITH answers AS (
     SELECT call_id, list_reverse({words("messages[-1].content")})[:greatest(coalesce(max_tokens, 50), 0)] AS answer
     FROM chat_calls)
-SELECT call_id, if(len(answer) > 0, lower(array_to_string(answer, ' ')), NULL) AS completion, completion IS NULL AS failed
+SELECT call_id, if(len(answer) > 0, lower(array_to_string(answer, ' ')), NULL) AS completion,
+    completion IS NULL AS failed
 FROM answers"""
 
 CONVERSATION_COMPLETE = f"""
@@ -35,7 +38,8 @@ WITH turns AS (
     SELECT DISTINCT *, {words("text")}[1] AS word FROM conversations
     WHERE turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL)
 SELECT conv_id, count(*) AS n_messages,
-    coalesce(array_to_string((list(word ORDER BY turn, role, text) FILTER (word IS NOT NULL))[:50], ' '), '') AS completion
+    coalesce(array_to_string((list(word ORDER BY turn, role, text) FILTER (word IS NOT NULL))[:50], ' '), '')
+        AS completion
 FROM turns GROUP BY conv_id"""
 
 RESPONSE_COVERAGE = """

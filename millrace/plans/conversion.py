@@ -22,7 +22,9 @@ def round_trip(table: DataFrame, format_name: str, folder: str) -> DataFrame:
 
 def numeric_profile(table: DataFrame) -> DataFrame:
     """Per column, the rows, the null or non-finite values, and the range and sum of the rest."""
-    finite = table.selectExpr(*(f"{finite_or_null(f'double({name})')} AS {name}" for name in map(quoted, table.columns)))
+    finite = table.selectExpr(
+        *(f"{finite_or_null(f'double({name})')} AS {name}" for name in map(quoted, table.columns))
+    )
     return finite.selectExpr(
         rows(
             {

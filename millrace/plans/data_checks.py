@@ -1,5 +1,7 @@
 """Checks on datasets before training. With ``strict``, a failed check raises ``CheckFailed``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import press, wine
@@ -19,6 +21,23 @@ def check_wine_files(lines: DataFrame, folder: str, strict: bool = False) -> Dat
     return validation.require(report) if strict else report
 
 
+def check_table(table: DataFrame, key: str, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+    """Check every column beside the unique ``key`` for its place, its type and, split by split, for gaps."""
+    values = table.drop(key)
+    split = positional_split(by_key(validation.missing_bits(table, values.columns), key))
+    report = (
+        validation.not_null_checks(split, values.columns, list(SPLIT_WEIGHTS))
+        .join(validation.schema_checks(values, types), "column_name", "right")
+        .selectExpr("* EXCEPT (success)", "success AND is_of_type AND is_in_place AS success")
+    )
+    return validation.require(report) if strict else report
+
+
+def wine_table_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Whether the typed wine table has the expected columns, and no gaps, in each positional split."""
+    return check_table(read_table(spark, data_dir, "wine_samples", as_stored=True), wine.KEY, wine.VALUE_TYPES, strict)
+
+
 def wine_data_checks_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The validation report of the stored lab files."""
     lines = file_lines(stored_files(spark, data_dir, "wine", ".csv"), wine.SEPARATOR)

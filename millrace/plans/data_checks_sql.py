@@ -21,15 +21,28 @@ SELECT file_path, split_name, count(whole) AS n_rows, count(*) FILTER (NOT whole
     columns_in_order, columns_in_order AND n_ragged = 0 AND n_missing = 0 AND n_not_numeric = 0 AS success
 FROM slices LEFT JOIN findings USING (file_path, split_name) GROUP BY file_path, split_name, columns_in_order"""
 
-_MISSING = ", ".join(f"count(reading_id) FILTER ({name} IS NULL OR {name}::VARCHAR LIKE '%nan')" for name in press.VALUES)
+
+def _gaps(table: str, key: str, names: list[str]) -> str:
+    missing = ", ".join(f"count({key}) FILTER ({name} IS NULL OR {name}::VARCHAR LIKE '%nan')" for name in names)
+    return f"""
+    SELECT split_name, unnest({names}) AS column_name, n_rows, unnest(missing) AS n_missing FROM (
+        SELECT split_name, count({key}) AS n_rows, [{missing}] AS missing
+        FROM (SELECT {_SPLITS}) LEFT JOIN ({split_by(table, key)}) USING (split_name) GROUP BY split_name)"""
+
 
 PRESS_NOT_NULL_CHECKS = f"""
-WITH readings AS ({split_by("(SELECT DISTINCT * FROM press_readings)", "reading_id")}),
-counts AS (
-    SELECT split_name, count(reading_id) AS n_rows, [{_MISSING}] AS missing
-    FROM (SELECT {_SPLITS}) LEFT JOIN readings USING (split_name) GROUP BY split_name)
 SELECT *, n_missing = 0 AS success
-FROM (SELECT split_name, unnest({list(press.VALUES)}) AS column_name, n_rows, unnest(missing) AS n_missing FROM counts)"""
+FROM ({_gaps("(SELECT DISTINCT * FROM press_readings)", "reading_id", list(press.VALUES))})"""
+
+WINE_TABLE_CHECKS = f"""
+WITH layout AS (
+    SELECT column_name, lower(column_type) AS found_type, row_number() OVER () AS place
+    FROM (DESCRIBE SELECT * EXCLUDE (sample_id) FROM wine_samples))
+SELECT column_name, split_name, n_rows, n_missing, found_type,
+    found_type = if(column_name = 'quality', 'bigint', 'double') AS is_of_type,
+    {list(wine.VALUE_TYPES)}[place] = column_name AS is_in_place,
+    n_missing = 0 AND is_of_type AND is_in_place AS success
+FROM ({_gaps("wine_samples", "sample_id", list(wine.VALUE_TYPES))}) JOIN layout USING (column_name)"""
 
 PRESS_STEP_CHECK = """
 WITH times AS (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import press, wine
 from millrace.functions.numeric import finite_or_null
 from millrace.functions.rules import label_set
-from millrace.functions.sql import array, columns, literal
+from millrace.functions.sql import columns, literal
 from millrace.models.features import Scaler
 from millrace.models.forest import score
 from millrace.models.forest_training import GrowingForest, Growth, training_set
@@ -78,7 +78,8 @@ def check_model(samples: DataFrame, folder: str, setting: Setting = Setting(), s
     with wine_hold_out(samples, folder) as data:
         predictions = materialize(data.predictions(fit_forest(data, setting, f"{folder}/model")), "predictions")
     save_table(classification_report(predictions, wine.LABEL, "prediction"), f"{folder}/report")
-    splits_ok = split_checks(data.samples, f"{wine.LABEL} IS NOT NULL", ["train", "test"]).where("NOT success").isEmpty()
+    sides = split_checks(data.samples, f"{wine.LABEL} IS NOT NULL", ["train", "test"])
+    splits_ok = sides.where("NOT success").isEmpty()
     verdict = predictions.agg(
         *columns(
             n_train=literal(data.n_train),
@@ -98,18 +99,22 @@ def train_fault_classifier(reviewed: DataFrame, folder: str) -> DataFrame:
     medians are saved with the forest in ``folder/model``, as its scaler's means, and the test
     side's accuracy and per-class scores are published in ``folder/report``.
     """
-    measures = (f"{finite_or_null(f'double({name})')} AS {name}" for name in press.MEASURES)
-    split = train_test_split(reviewed.selectExpr("review_id", f"size({label_set('context')}) > 0 AS faulty", *measures), "review_id")
-    medians = split.where("split_name = 'train'").selectExpr(
-        array(f"coalesce(approx_percentile({name}, 0.5, 1000), 0D)" for name in press.MEASURES)
-    ).first()[0]
-    filled = split.fillna(dict(zip(press.MEASURES, medians, strict=True)))
+    examples = reviewed.selectExpr(
+        "review_id",
+        f"size({label_set('context')}) > 0 AS faulty",
+        *(f"{finite_or_null(f'double({name})')} AS {name}" for name in press.MEASURES),
+    )
+    split = train_test_split(examples, "review_id")
+    scaler = Scaler.centring_on_medians(split.where("split_name = 'train'"), press.MEASURES)
+    filled = scaler.fill_gaps(split)
     train = filled.where("split_name = 'train'").selectExpr("*", "int(faulty) AS label")
-    with training_set(train, "review_id", "label", Scaler(press.MEASURES, medians, [1.0] * len(medians))) as data:
+    with training_set(train, "review_id", "label", scaler) as data:
         forest = GrowingForest(data, f"{folder}/model", _FAULT_TREES, _FAULT_GROWTH).first(_FAULT_TREES)
+
     scored = score(filled, forest, press.MEASURES)
-    predictions = materialize(scored.selectExpr("review_id", "faulty", "split_name", "prediction <=> 1 AS prediction"), "faults")
-    save_table(classification_report(predictions.where("split_name = 'test'"), "faulty", "prediction"), f"{folder}/report")
+    predictions = scored.selectExpr("review_id", "faulty", "split_name", "prediction <=> 1 AS prediction")
+    report = classification_report(predictions.where("split_name = 'test'"), "faulty", "prediction")
+    save_table(report, f"{folder}/report")
     return predictions
 
 

@@ -6,7 +6,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from millrace.functions.sql import literal, rows
+from millrace.functions.sql import rows
 from millrace.operators import image_pairs
 from millrace.operators.image_pairs import IMAGE_FOLDER, IMAGE_SUFFIX, LABEL_FOLDER, LABEL_SUFFIX
 from millrace.operators.ordering import at_random, by_key
@@ -37,7 +37,7 @@ def checked_pairs(files: DataFrame, strict: bool = False) -> DataFrame:
 def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int | None = None) -> DataFrame:
     """Samples are numbered by their names alone, and only then joined to the image bytes."""
     numbers = by_key(pairs.where(_IS_SAMPLE).select("stem", "class_id"), "stem", n_samples).numbered("sample_no")
-    images = image_pairs.image_files(files).selectExpr("stem", "payload AS image")
+    images = spread(image_pairs.image_files(files).selectExpr("stem", "payload AS image"))
     return images.join(numbers, "stem").select("sample_no", "stem", "class_id", "image")
 
 
@@ -47,16 +47,17 @@ def export_images(files: DataFrame, folder: str, strict: bool = False) -> DataFr
     N follows from the stems, so a rerun writes the same bytes under the same names.
     """
     samples = _numbered_samples(files, materialize(checked_pairs(files, strict), "pairs"))
-
-    def numbered_file(subfolder: str, suffix: str, payload: str) -> dict[str, str]:
-        return {"file_path": f"{literal(f'{subfolder}/')} || string(sample_no) || {literal(suffix)}", "payload": payload}
-
-    both = [numbered_file(IMAGE_FOLDER, IMAGE_SUFFIX, "image"), numbered_file(LABEL_FOLDER, LABEL_SUFFIX, "binary(string(class_id))")]
-    write_files(samples.hint("rebalance", "sample_no").selectExpr(rows(both)), folder, _FOLDERS)
+    image = {"file_path": f"printf('{IMAGE_FOLDER}/%d{IMAGE_SUFFIX}', sample_no)", "payload": "image"}
+    label = {
+        "file_path": f"printf('{LABEL_FOLDER}/%d{LABEL_SUFFIX}', sample_no)", "payload": "binary(string(class_id))"
+    }
+    write_files(samples.selectExpr(rows([image, label])), folder, _FOLDERS)
     return folder_checksums(files.sparkSession, folder, _FOLDERS)
 
 
-def pack_images(files: DataFrame, folder: str, samples_per_shard: int | None = None, strict: bool = False) -> ShardedDataset:
+def pack_images(
+    files: DataFrame, folder: str, samples_per_shard: int | None = None, strict: bool = False
+) -> ShardedDataset:
     """Pack the samples into shards in ``folder``, and list unlabelled images in ``folder/errors``."""
     pairs = materialize(checked_pairs(files, strict), "pairs")
     errors = pairs.where(f"NOT {_IS_SAMPLE}").select("stem", "pair_status")
@@ -84,14 +85,16 @@ def serve_shuffled(
     and training can start on the first step while later ones are made. A finished step is never
     served again, which is how a pass resumes after a stop or after ``max_steps``.
     """
-    dataset, steps = ShardedDataset(spark, shard_folder), Parts(spark, f"{folder}/seed-{seed}-by-{shards_per_step}")
+    dataset = ShardedDataset(spark, shard_folder)
+    steps = Parts.for_work(spark, f"{folder}/seed-{seed}", (dataset.shard_folder, shards_per_step))
     for step_no, (shards, places) in enumerate(islice(dataset.shuffled_groups(seed, shards_per_step), max_steps)):
         steps.add(serial_name(step_no), partial(_write_step, dataset, shards, places, seed))
     return steps.read(StructType([*dataset.schema, StructField("read_no", LongType())]))
 
 
 def _write_step(dataset: ShardedDataset, shards: list[int], places: range, seed: int, path: str) -> None:
-    at_random(dataset.read(shards), "sample_no", seed, len(places)).numbered("read_no", places.start).write.parquet(path)
+    ordering = at_random(dataset.read(shards), "sample_no", seed, len(places))
+    ordering.numbered("read_no", places.start).write.parquet(path)
 
 
 def _stored_shards(spark: SparkSession, data_dir: str, folder: str) -> ShardedDataset:

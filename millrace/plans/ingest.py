@@ -20,7 +20,8 @@ def load_press_files(lines: DataFrame, folder: str) -> FileLoads:
     loads = FileLoads(lines.sparkSession, folder)
     with cached(parse_lines(lines, press.VALUE_TYPES, ",").drop("header")) as parsed:
         readings = parsed.where("is_good").select("file_path", "line_no", *press.VALUES)
-        loads.load(parsed.where("line_no = 0").select("file_path"), {"readings": readings, "quarantine": bad_lines(parsed)})
+        files = parsed.where("line_no = 0").select("file_path")
+        loads.load(files, {"readings": readings, "quarantine": bad_lines(parsed)})
     return loads
 
 

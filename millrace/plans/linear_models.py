@@ -21,7 +21,8 @@ def wine_points(samples: DataFrame, folder: str) -> DataFrame:
     usable = samples.where(is_usable(samples, wine.FEATURES, wine.LABEL))
     scaler = Scaler.fit(usable, wine.FEATURES)
     scaler.save(samples.sparkSession, f"{folder}/scaler")
-    return scaler.transform(usable).selectExpr(wine.KEY, f"int({wine.LABEL} >= {GOOD_QUALITY}) AS class_id", *wine.FEATURES)
+    is_good = f"int({wine.LABEL} >= {GOOD_QUALITY})"
+    return scaler.transform(usable).selectExpr(wine.KEY, f"{is_good} AS class_id", *wine.FEATURES)
 
 
 def train_by_epochs(
@@ -60,7 +61,8 @@ def train_by_steps(
     The integer ``key`` decides a row's batch. Batches are stored apart, so an epoch reads each row once.
     """
     spark, model, curve = points.sparkSession, LinearModel.zero(features), []
-    batched, path = points.selectExpr("*", f"int(pmod({key}, {n_batches})) AS batch_no"), scratch_folder(spark, "batches")
+    batched = points.selectExpr("*", f"int(pmod({key}, {n_batches})) AS batch_no")
+    path = scratch_folder(spark, "batches")
     batched.write.partitionBy("batch_no").parquet(path)
     batches = spark.read.schema(batched.schema).parquet(path)
     for epoch_no in range(n_epochs):

@@ -32,7 +32,8 @@ def press_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def wine_positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wine sample's position in id order, and the split that this position falls in."""
     ordering = by_key(read_table(spark, data_dir, "wine_samples").select(wine.KEY), wine.KEY)
-    return ordering.numbered().selectExpr("*", f"{sampling.split_at_position('row_no', literal(ordering.n_rows))} AS split_name")
+    split_name = sampling.split_at_position("row_no", literal(ordering.n_rows))
+    return ordering.numbered().selectExpr("*", f"{split_name} AS split_name")
 
 
 def wine_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def wine_epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def wine_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wine features of the positional splits, z-scored by the training split."""
     split = sampling.positional_split(by_key(read_table(spark, data_dir, "wine_samples"), wine.KEY))
-    return scale_splits(split.select(wine.KEY, "split_name", *wine.FEATURES), wine.FEATURES, scratch_folder(spark, "scaler"))
+    scaled = scale_splits(split, wine.FEATURES, scratch_folder(spark, "scaler"))
+    return scaled.select(wine.KEY, "split_name", *wine.FEATURES)
 
 
 def random_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

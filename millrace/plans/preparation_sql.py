@@ -32,4 +32,5 @@ FROM press_readings"""
 WINE_POSITIONAL_SPLIT = f"SELECT sample_id, row_no, split_name FROM ({split_by('wine_samples', 'sample_id')})"
 
 WINE_STANDARD_SCALE = f"""
-SELECT sample_id, split_name, {", ".join(map(_z_score, wine.FEATURES))} FROM ({split_by("wine_samples", "sample_id")})"""
+SELECT sample_id, split_name, {", ".join(map(_z_score, wine.FEATURES))}
+FROM ({split_by("wine_samples", "sample_id")})"""

@@ -46,7 +46,8 @@ def search_readings(
 ) -> DataFrame:
     """Bring the collection in ``folder`` up to date with the readings and search it for each ``query_text``."""
     collection = VectorCollection(readings.sparkSession, folder, dimensions)
-    collection.upsert_documents(reading_texts(readings).selectExpr("string(reading_id) AS doc_key", "doc_text"), make_encoder)
+    documents = reading_texts(readings).selectExpr("string(reading_id) AS doc_key", "doc_text")
+    collection.upsert_documents(documents, make_encoder)
     entries = collection.entries().selectExpr("bigint(doc_key) AS reading_id", "doc_text", "embedding")
     return nearest(entries, embed(queries.select("query_id", "query_text"), make_encoder, "query_text"), k)
 
@@ -77,9 +78,12 @@ def press_text_embeddings(
     return embed(press_row_text(spark, data_dir), make_encoder, "doc_text").drop("doc_text")
 
 
-def press_search_job(spark: SparkSession, data_dir: str, make_encoder: Callable[[], Encoder] = _token_counts) -> DataFrame:
+def press_search_job(
+    spark: SparkSession, data_dir: str, make_encoder: Callable[[], Encoder] = _token_counts
+) -> DataFrame:
     """The reading nearest to each search query's text."""
-    readings, queries = spread(read_table(spark, data_dir, "press_readings")), read_table(spark, data_dir, "search_queries")
+    readings = spread(read_table(spark, data_dir, "press_readings"))
+    queries = read_table(spark, data_dir, "search_queries")
     return search_readings(readings, queries, make_encoder, scratch_folder(spark, "collection")).drop("rank_no")
 
 

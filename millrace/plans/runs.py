@@ -35,13 +35,15 @@ def gate_runs(predictions: DataFrame, strict: bool = False) -> DataFrame:
 
 def logit_metrics(predictions: DataFrame) -> DataFrame:
     """Each run's accuracy and F1 from two-class logits, which become classes before any shuffle."""
-    classes = predictions.selectExpr(*_EXAMPLE, "prediction_id", "true_class", f"{metrics.class_from_logits('logits')} AS guess")
+    guess = metrics.class_from_logits("logits")
+    classes = predictions.selectExpr(*_EXAMPLE, "prediction_id", "true_class", f"{guess} AS guess")
     return metrics.binary_metrics(latest(classes, _EXAMPLE, "prediction_id"), "true_class", "guess", ["run_id"])
 
 
 def leaderboard(predictions: DataFrame, log: DataFrame) -> DataFrame:
     """The runs that have scored logits, ranked by accuracy, with what their training logs say."""
-    scores = materialize(logit_metrics(predictions).where("n_scored > 0").select("run_id", "n_scored", "accuracy"), "scores")
+    scored = logit_metrics(predictions).where("n_scored > 0")
+    scores = materialize(scored.select("run_id", "n_scored", "accuracy"), "scores")
     return rank_shares(scores, "accuracy").join(training_runs.run_summaries(log), "run_id", "left")
 
 

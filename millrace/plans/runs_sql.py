@@ -18,7 +18,8 @@ def report(outcomes: str) -> str:
     UNION ALL SELECT run_id, 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM scores GROUP BY run_id
     UNION ALL SELECT run_id, 'weighted avg', weighted_avg(p, support), weighted_avg(r, support),
         weighted_avg(f, support), sum(support)::BIGINT FROM scores GROUP BY run_id
-    UNION ALL SELECT run_id, 'accuracy', NULL, NULL, avg((truth = guess)::INT), count(*) FROM outcomes GROUP BY run_id"""
+    UNION ALL SELECT run_id, 'accuracy', NULL, NULL, avg((truth = guess)::INT), count(*)
+    FROM outcomes GROUP BY run_id"""
 
 
 def _current(task_name: str) -> str:

@@ -20,7 +20,9 @@ from millrace.sources.store import save_table
 from millrace.sources.tables import read_table
 
 
-def score_with_baseline(samples: DataFrame, features: Sequence[str], label: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+def score_with_baseline(
+    samples: DataFrame, features: Sequence[str], label: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Fit the most-frequent-class model and add its ``prediction``, through the same batches as any model."""
     model = MajorityModel.fit(samples, label)
     return predict(samples, lambda: model, MajorityModel.OUTPUTS, feature_vector(features), batch_size)
@@ -77,7 +79,8 @@ def saved_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the saved forest does on the labelled wine samples, class by class."""
     samples = _samples(spark, data_dir)
     usable = spread(samples.where(is_usable(samples, wine.FEATURES, wine.LABEL)))
-    return classification_report(score(usable, saved_wine_forest(spark, data_dir), wine.FEATURES), wine.LABEL, "prediction")
+    scored = score(usable, saved_wine_forest(spark, data_dir), wine.FEATURES)
+    return classification_report(scored, wine.LABEL, "prediction")
 
 
 def saved_forest_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +95,5 @@ def saved_forest_feature_ranking(spark: SparkSession, data_dir: str) -> DataFram
 
 def wine_explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest explained on 100 random wine samples."""
-    return explain_sample(_samples(spark, data_dir), saved_wine_forest(spark, data_dir), scratch_folder(spark, "ranking"))
+    forest = saved_wine_forest(spark, data_dir)
+    return explain_sample(_samples(spark, data_dir), forest, scratch_folder(spark, "ranking"))

@@ -11,7 +11,8 @@ SELECT sample_id, (
 SAVED_FOREST_SCORE = f"""
 WITH RECURSIVE
 tree_nodes AS (
-    SELECT tree_id, node_no, unnest(node), scaler_mean[node.feature_no + 1] AS mean, scaler_scale[node.feature_no + 1] AS scale
+    SELECT tree_id, node_no, unnest(node),
+        scaler_mean[node.feature_no + 1] AS mean, scaler_scale[node.feature_no + 1] AS scale
     FROM (SELECT *, unnest(range(len(nodes)))::INT AS node_no, unnest(nodes) AS node FROM forest_trees)),
 complete AS (
     SELECT sample_id, [{", ".join(wine.FEATURES)}] AS features FROM wine_samples
@@ -30,7 +31,8 @@ winners AS (
 SELECT sample_id, prediction, probability FROM wine_samples LEFT JOIN winners USING (sample_id)"""
 
 _OUTCOMES = f"""
-SELECT 0 AS run_id, quality AS truth, prediction AS guess FROM ({SAVED_FOREST_SCORE}) JOIN wine_samples USING (sample_id)
+SELECT 0 AS run_id, quality AS truth, prediction AS guess
+FROM ({SAVED_FOREST_SCORE}) JOIN wine_samples USING (sample_id)
 WHERE truth IS NOT NULL AND guess IS NOT NULL"""
 
 SAVED_FOREST_REPORT = f"SELECT * EXCLUDE (run_id) FROM ({report(_OUTCOMES)})"

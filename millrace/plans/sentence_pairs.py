@@ -118,17 +118,22 @@ def fine_tune_encoder(
     return _predict_with_best(epochs(start.whitened()), folder)
 
 
-def pair_tokenize(spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = hashed_words) -> DataFrame:
+def pair_tokenize(
+    spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = hashed_words
+) -> DataFrame:
     """Every sentence pair as the three fixed-length arrays that a text encoder takes."""
     encoded = encoder_inputs(spread(read_table(spark, data_dir, "sentence_pairs")), make_tokenizer)
-    return encoded.selectExpr("pair_id", "split_name", "input_ids", "token_type_ids", "attention_mask", "pair_label AS labels")
+    return encoded.selectExpr(
+        "pair_id", "split_name", "input_ids", "token_type_ids", "attention_mask", "pair_label AS labels"
+    )
 
 
 def pair_classifier_job(
     spark: SparkSession, data_dir: str, make_tokenizer: Callable[[], Tokenizer] = hashed_words
 ) -> DataFrame:
     """The pair classifier's scores and class for every labelled validation pair."""
-    return train_pair_classifier(read_table(spark, data_dir, "sentence_pairs"), make_tokenizer, scratch_folder(spark, "pairs"))
+    pairs = read_table(spark, data_dir, "sentence_pairs")
+    return train_pair_classifier(pairs, make_tokenizer, scratch_folder(spark, "pairs"))
 
 
 def pair_encoder_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:

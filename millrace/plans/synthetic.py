@@ -51,7 +51,8 @@ def request_readings(
 ) -> DataFrame:
     """Ask for readings once per ``request_id`` until a reply is usable, keeping outcomes in ``folder``."""
     messages = array(struct({"role": literal(role), "content": literal(text)}) for role, text in PROMPT.items())
-    return complete(requests.selectExpr("*", f"{messages} AS messages", "1D AS temperature"), "request_id", make_client, folder, policy)
+    prompted = requests.selectExpr("*", f"{messages} AS messages", "1D AS temperature")
+    return complete(prompted, "request_id", make_client, folder, policy)
 
 
 def replay_requests(replies: DataFrame, folder: str) -> DataFrame:
@@ -113,7 +114,8 @@ def hosted_record_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     hosted, folder = HostedChat.configured(spark), scratch_folder(spark, "outcomes")
     replies = read_table(spark, data_dir, "model_replies")
     if hosted:
-        outcomes = request_readings(replies.select("request_id").distinct(), lambda: hosted, folder, replace(POLICY, concurrency=8))
+        requests = replies.select("request_id").distinct()
+        outcomes = request_readings(requests, lambda: hosted, folder, replace(POLICY, concurrency=8))
     else:
         outcomes = replay_requests(replies, folder)
     return typed_records(outcomes).selectExpr("*", f"{literal(hosted.model if hosted else 'replay')} AS model")

@@ -46,7 +46,8 @@ SYNTHETIC_RULE_COVERAGE = f"""
 WITH labelled AS (SELECT {RULE_LABELS} AS faults FROM ({SYNTHETIC_DATASET})),
 uses AS (SELECT unnest(if(faults = [], ['none'], faults)) AS fault_label, true AS used FROM labelled)
 SELECT fault_label, count(used) AS n_records, count(used) / (SELECT greatest(count(*), 1) FROM labelled) AS share
-FROM (SELECT unnest({[*FAULT_LABELS, "none"]}) AS fault_label) LEFT JOIN uses USING (fault_label) GROUP BY fault_label"""
+FROM (SELECT unnest({[*FAULT_LABELS, "none"]}) AS fault_label)
+LEFT JOIN uses USING (fault_label) GROUP BY fault_label"""
 
 GENERATION_REQUEST_RETRIES = f"""
 WITH {_PARSED},

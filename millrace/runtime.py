@@ -75,9 +75,8 @@ def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     The partition count is fixed because adaptive execution would merge such partitions by size.
     """
-    spark = rows.sparkSession
-    n_partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_partitions, *keys)
+    n_files = 0 if rows.isStreaming else len(rows.inputFiles())
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_files), *keys)
 
 
 def concurrently[T](

@@ -6,6 +6,7 @@ marked complete. Nothing is ever deleted: expiring old subfolders is left to the
 retention rules. A folder takes one writing application at a time.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
@@ -35,6 +36,20 @@ class Parts:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    @classmethod
+    def for_work(cls, spark: SparkSession, folder: str, work: object) -> "Parts":
+        """The parts of the piece of work that ``repr(work)`` describes.
+
+        A folder that was begun for anything else is refused, since resuming it would mix results.
+        """
+        claim = f"_WORK-{hashlib.sha256(repr(work).encode()).hexdigest()[:16]}"
+        earlier = [path.rpartition("/")[2] for path in find_paths(spark, f"{folder}/_WORK-*")]
+        if not earlier:
+            write_bytes(spark, f"{folder}/{claim}", repr(work).encode())
+        elif earlier != [claim]:
+            raise ValueError(f"{folder} was begun with other data or other settings; use a new folder")
+        return cls(spark, folder)
+
     def paths(self, pattern: str = "*") -> dict[str, str]:
         """The path of each complete part, by ascending name."""
         markers = find_paths(self.spark, f"{self.folder}/{pattern}.*/{_MARKER}")

@@ -24,7 +24,8 @@ def pair_arrivals(files: DataFrame, folder: str) -> StreamJob:
     """
     images = image_files(files).selectExpr("stem", "modified_at", "md5(payload) AS image_md5")
     labels = label_files(files).select("stem", "modified_at", "class_id")
-    stems = images.unionByName(labels, allowMissingColumns=True).groupBy("stem").agg(
+    halves = images.unionByName(labels, allowMissingColumns=True)
+    stems = halves.groupBy("stem").agg(
         *columns(class_id="max(class_id)", image_md5="max(image_md5)", ready_at="max(modified_at)")
     )
     return upserting(stems.where("class_id IS NOT NULL AND image_md5 IS NOT NULL"), ["stem"], folder)
@@ -54,4 +55,5 @@ def stream_image_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector collection, from its updates as a stream."""
-    return follow_updates(stream_table(spark, data_dir, "vector_updates"), scratch_folder(spark, "collection")).catch_up()
+    updates = stream_table(spark, data_dir, "vector_updates")
+    return follow_updates(updates, scratch_folder(spark, "collection")).catch_up()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -70,7 +71,8 @@ def upserting(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJ
             changes.write.format("noop").mode("append").save()
 
     spark = aggregate.sparkSession
-    table = MergedTable(spark, f"{folder}/rows", stamped(aggregate, 0).schema, lambda rows: latest(rows, keys, "_batch_no"))
+    newest = partial(latest, keys=keys, version="_batch_no")
+    table = MergedTable(spark, f"{folder}/rows", stamped(aggregate, 0).schema, newest)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
     return StreamJob(spark, folder, writer, lambda: table.read().drop("_batch_no"))
 

@@ -21,7 +21,8 @@ _STATUS_SCHEMA = "run_id bigint, stop_epoch int, best_epoch int, best_loss doubl
 
 def score_arrivals(samples: DataFrame, forest: Forest, features: Sequence[str], folder: str) -> StreamJob:
     """Append arriving samples with their prediction, by ``status``: ``scored`` or ``quarantined``."""
-    scored = score(samples, forest, features).selectExpr("*", "if(prediction IS NULL, 'quarantined', 'scored') AS status")
+    status = "if(prediction IS NULL, 'quarantined', 'scored')"
+    scored = score(samples, forest, features).selectExpr("*", f"{status} AS status")
     return appending(scored, folder, ["status"])
 
 

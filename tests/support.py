@@ -116,7 +116,11 @@ def data_folder(folder: Path, **tables: list[dict]) -> str:
 def file_rows(files: dict[str, bytes | str]) -> list[dict]:
     """Rows of ``stored_files`` from paths and contents."""
     return [
-        {"file_path": path, "modified_at": datetime(2025, 3, 1), "payload": body.encode() if isinstance(body, str) else body}
+        {
+            "file_path": path,
+            "modified_at": datetime(2025, 3, 1),
+            "payload": body.encode() if isinstance(body, str) else body,
+        }
         for path, body in files.items()
     ]
 

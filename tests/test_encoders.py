@@ -21,7 +21,9 @@ def _varint(number: int) -> bytes:
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
     """A protocol buffer of numbered integer and byte fields."""
     return b"".join(
-        _varint(no << 3) + _varint(value) if isinstance(value, int) else _varint(no << 3 | 2) + _varint(len(value)) + value
+        _varint(no << 3) + _varint(value) if isinstance(value, int) else _varint(no << 3 | 2) + _varint(
+            len(value)
+        ) + value
         for no, value in fields
     )
 
@@ -60,7 +62,9 @@ def test_semantic_search_uses_the_configured_encoder(spark, encoder_folder, tmp_
     configured.conf.set(pretrained.PATH_SETTING, encoder_folder)
     for session, model, is_unit_length in ((configured, encoder_folder, True), (spark, "stand-in", False)):
         found = retrieval.press_semantic_search(session, folder)
-        assert_rows(found.selectExpr("query_id", "reading_id", "model", "distance <= 4"), [(5, 2, model, is_unit_length)])
+        assert_rows(
+            found.selectExpr("query_id", "reading_id", "model", "distance <= 4"), [(5, 2, model, is_unit_length)]
+        )
 
 
 def test_a_fine_tuning_step_follows_the_numerical_gradient(spark, tmp_path):
@@ -81,7 +85,9 @@ def test_a_fine_tuning_step_follows_the_numerical_gradient(spark, tmp_path):
     fine_tune_epoch(frame, start, "seed", learning_rate=0.1).save(spark, str(tmp_path))
     tuned, before = PairEncoder.load(spark, str(tmp_path)), np.append(vectors, start.head.coefficients)
     gradient = [(loss(before + nudge) - loss(before - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(before))]
-    np.testing.assert_allclose(np.append(tuned.vectors, tuned.head.coefficients), before - 0.1 * np.array(gradient), atol=1e-5)
+    np.testing.assert_allclose(
+        np.append(tuned.vectors, tuned.head.coefficients), before - 0.1 * np.array(gradient), atol=1e-5
+    )
 
 
 def test_the_fine_tuned_encoder_beats_the_baseline(spark, data_dir, tmp_path):

@@ -12,7 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from millrace import wine
 from millrace.models.features import Scaler
 from millrace.models.forest import Forest, score
-from millrace.models.forest_training import FOREST_SCHEMA, GrowingForest, Growth, grove_estimator, load_forest, training_set
+from millrace.models.forest_training import (
+    FOREST_SCHEMA,
+    GrowingForest,
+    Growth,
+    grove_estimator,
+    load_forest,
+    training_set,
+)
 from millrace.models.shapley import attributions
 from millrace.models.tuning import Search, Setting
 from millrace.operators.validation import CheckFailed
@@ -35,14 +42,24 @@ def fork(feature, threshold, left, right, *counts):
 
 # One tree that tests a feature twice on a path, and one that is a single leaf.
 TREES = [
-    [fork(0, 0.0, 1, 2, 6, 6), leaf(3, 1), fork(1, 1.0, 3, 4, 3, 5), fork(0, 2.0, 5, 6, 3, 2), leaf(0, 3), leaf(2, 2), leaf(1, 0)],
+    [
+        fork(0, 0.0, 1, 2, 6, 6),
+        leaf(3, 1),
+        fork(1, 1.0, 3, 4, 3, 5),
+        fork(0, 2.0, 5, 6, 3, 2),
+        leaf(0, 3),
+        leaf(2, 2),
+        leaf(1, 0),
+    ],
     [leaf(1, 1)],
 ]
 
 
 @pytest.fixture
 def tiny_table(spark):
-    return small_table(spark, [(no, [1.0] * 3, [2.0] * 3, nodes, [4, 9]) for no, nodes in enumerate(TREES)], FOREST_SCHEMA)
+    return small_table(
+        spark, [(no, [1.0] * 3, [2.0] * 3, nodes, [4, 9]) for no, nodes in enumerate(TREES)], FOREST_SCHEMA
+    )
 
 
 def shapley_by_definition(trees, scaled):
@@ -55,7 +72,9 @@ def shapley_by_definition(trees, scaled):
         if node.get("left_no") is None:
             return np.tile(counts / counts.sum(), (len(present), 1))
         left, right, feature = nodes[node["left_no"]], nodes[node["right_no"]], node["feature_no"]
-        goes_left = np.where(present[:, feature], scaled[feature] <= node["threshold"], sum(left["class_counts"]) / counts.sum())
+        goes_left = np.where(
+            present[:, feature], scaled[feature] <= node["threshold"], sum(left["class_counts"]) / counts.sum()
+        )
         return goes_left[:, None] * worth(nodes, left) + (1 - goes_left[:, None]) * worth(nodes, right)
 
     worths = np.mean([worth(nodes, nodes[0]) for nodes in trees], axis=0)
@@ -64,7 +83,14 @@ def shapley_by_definition(trees, scaled):
 
 
 def test_scoring_minds_thresholds_ties_and_gaps(spark, tiny_table):
-    rows = [(0, 1.0, 0.0, 0.0), (1, 5.0, 3.0, 0.0), (2, 5.0, 3.1, 0.0), (3, 1.0, 0.0, None), (4, NAN, 0.0, 0.0), (5, INF, 0.0, 0.0)]
+    rows = [
+        (0, 1.0, 0.0, 0.0),
+        (1, 5.0, 3.0, 0.0),
+        (2, 5.0, 3.1, 0.0),
+        (3, 1.0, 0.0, None),
+        (4, NAN, 0.0, 0.0),
+        (5, INF, 0.0, 0.0),
+    ]
     scored = score(small_table(spark, rows, "no int, a double, b double, c double"), Forest.load(tiny_table), "abc")
     wanted = [(0, 4, 0.625), (1, 4, 0.5), (2, 9, 0.75), *((no, None, None) for no in (3, 4, 5))]
     assert_rows(scored.select("no", "prediction", "probability"), wanted)
@@ -90,20 +116,30 @@ def test_attributions_are_shapley_values(spark, tiny_table, n_partitions):
 
 def test_the_saved_forest_is_explained_exactly(spark, data_dir):
     trees = stored_rows(data_dir, "forest_trees")
-    raw = {row["sample_id"]: np.array([row[name] for name in wine.FEATURES], float) for row in stored_rows(data_dir, "wine_samples")}
+    raw = {
+        row["sample_id"]: np.array([row[name] for name in wine.FEATURES], float)
+        for row in stored_rows(data_dir, "wine_samples")
+    }
     ids = sorted(key for key, values in raw.items() if np.isfinite(values).all())
     rows = sorted(scoring.saved_forest_attributions(spark, data_dir).collect())
     assert [row[:2] for row in rows] == list(product(ids, wine.CLASSES))
     values = np.array([row[2:] for row in rows]).reshape(len(ids), 6, 11)
     for no in (0, 700, -1):
         scaled = (raw[ids[no]] - trees[0]["scaler_mean"]) / trees[0]["scaler_scale"]
-        np.testing.assert_allclose(values[no], shapley_by_definition([tree["nodes"] for tree in trees], scaled), atol=1e-12)
+        np.testing.assert_allclose(
+            values[no], shapley_by_definition([tree["nodes"] for tree in trees], scaled), atol=1e-12
+        )
     roots = np.array([tree["nodes"][0]["class_counts"] for tree in trees])
     probabilities = scoring.saved_wine_forest(spark, data_dir).probabilities(np.array([raw[key] for key in ids]))
-    np.testing.assert_allclose(values.sum(axis=2), probabilities - (roots.T / roots.sum(axis=1)).mean(axis=1), atol=1e-12)
+    np.testing.assert_allclose(
+        values.sum(axis=2), probabilities - (roots.T / roots.sum(axis=1)).mean(axis=1), atol=1e-12
+    )
 
     sizes = np.abs(values).mean(axis=0)
-    ranking = [(c + 3, wine.FEATURES[f], len(ids), sizes[c, f], 1 + (sizes[c] > sizes[c, f]).sum()) for c, f in np.ndindex(6, 11)]
+    ranking = [
+        (c + 3, wine.FEATURES[f], len(ids), sizes[c, f], 1 + (sizes[c] > sizes[c, f]).sum())
+        for c, f in np.ndindex(6, 11)
+    ]
     assert_rows(scoring.saved_forest_feature_ranking(spark, data_dir), ranking)
 
     drawn = scoring.wine_explain_job(spark, data_dir).collect()
@@ -122,7 +158,9 @@ def test_a_saved_forest_predicts_as_it_did_before_saving(spark, tmp_path):
     with training_set(train, "no", "y", Scaler.fit(train, "ab")) as data:
         GrowingForest(data, str(tmp_path), 6).first(6)
         fitted = grove_estimator(Growth(), 0, 6).fit(data.points).transform(data.points)
-        scaled, before = map(np.array, zip(*fitted.select(vector_to_array("features"), vector_to_array("probability")).collect()))
+        scaled, before = map(
+            np.array, zip(*fitted.select(vector_to_array("features"), vector_to_array("probability")).collect())
+        )
     forest = load_forest(spark, str(tmp_path))
     assert forest.classes == [-7, 40, 41]
     np.testing.assert_allclose(forest.probabilities(scaled * forest.scale + forest.mean), before, atol=1e-12)
@@ -134,7 +172,9 @@ def test_the_wine_forest_beats_the_baseline(spark, data_dir):
     test, train = ([row for row in rows if row.split_name == side] for side in ("test", "train"))
     majority = Counter(row.quality for row in train).most_common(1)[0][0]
     accuracy = np.mean([row.quality == row.prediction for row in test])
-    assert len(test) == -(-3 * len(rows) // 10) and accuracy > max(0.6, np.mean([row.quality == majority for row in test]))
+    assert len(test) == -(-3 * len(rows) // 10) and accuracy > max(
+        0.6, np.mean([row.quality == majority for row in test])
+    )
 
 
 def test_runs_repeat_and_a_restart_keeps_them(spark, data_dir, tmp_path):
@@ -145,8 +185,13 @@ def test_runs_repeat_and_a_restart_keeps_them(spark, data_dir, tmp_path):
     assert first.accuracy > 0.6 and {run.accuracy for run in runs} == {first.accuracy}
     assert {"5", "macro avg"} < {line.row_name for line in first.report}
     assert len(load_forest(spark, f"{tmp_path}/a/models/2").trees) == 5
-    assert first.n_train + first.n_test + spark.read.parquet(f"{tmp_path}/a/split.*/unusable").count() == samples.count()
+    assert first.n_train + first.n_test + spark.read.parquet(
+        f"{tmp_path}/a/split.*/unusable"
+    ).count() == samples.count()
     assert forests.run_experiment(samples.repartition(5), f"{tmp_path}/b", 1, QUICK).first().accuracy == first.accuracy
+    for other_samples, other_setting in ((samples.where("quality != 3"), QUICK), (samples, Setting(6, 4))):
+        with pytest.raises(ValueError, match="new folder"):
+            forests.run_experiment(other_samples, f"{tmp_path}/b", 1, other_setting)
 
 
 def test_a_search_keeps_to_its_limits_and_resumes(spark, data_dir, tmp_path):
@@ -178,7 +223,9 @@ def test_model_checks_on_next_to_no_samples(spark, tmp_path, n_samples, n_train,
 def test_model_checks_pass_a_good_forest_and_need_the_label(spark, data_dir, tmp_path):
     samples = read_table(spark, data_dir, "wine_samples")
     verdict = forests.check_model(samples, str(tmp_path), QUICK, strict=True).first()
-    assert load_table(spark, f"{tmp_path}/report").where("row_name = 'accuracy'").first().f1 == pytest.approx(verdict.accuracy)
+    assert load_table(
+        spark, f"{tmp_path}/report"
+    ).where("row_name = 'accuracy'").first().f1 == pytest.approx(verdict.accuracy)
     for job in (forests.check_model, forests.run_experiment, forests.run_search):
         with pytest.raises(CheckFailed, match="quality"):
             job(samples.drop("quality"), str(tmp_path))
@@ -186,7 +233,10 @@ def test_model_checks_pass_a_good_forest_and_need_the_label(spark, data_dir, tmp
 
 def test_the_fault_classifier_beats_the_baseline(spark, data_dir):
     rows = forests.press_fault_classifier(spark, data_dir).collect()
-    truth = {row["review_id"]: bool((row["context"] or "").replace(";", "").strip()) for row in stored_rows(data_dir, "reviewed_readings")}
+    truth = {
+        row["review_id"]: bool((row["context"] or "").replace(";", "").strip())
+        for row in stored_rows(data_dir, "reviewed_readings")
+    }
     test = [row for row in rows if row.split_name == "test"]
     assert sorted(row[:2] for row in rows) == sorted(truth.items()) and len(test) == -(-3 * len(rows) // 10)
     assert all(row.prediction is not None for row in rows)

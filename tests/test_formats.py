@@ -77,7 +77,9 @@ def _npy(matrix: np.ndarray) -> bytes:
 
 def test_matrix_files_are_checked(spark):
     matrix = np.array([[0.5, NAN, 2], [3, 4, 5]])
-    good = {"rows": matrix, "columns": np.asfortranarray(matrix), "big-endian": matrix.astype(">f4"), "none": matrix[:0]}
+    good = {
+        "rows": matrix, "columns": np.asfortranarray(matrix), "big-endian": matrix.astype(">f4"), "none": matrix[:0]
+    }
     # Files damaged on purpose.
     bad = {"narrow": _npy(matrix[:, :2]), "flat": _npy(matrix[0]), "ints": _npy(np.ones((1, 3), int)), "empty": b""}
     bad |= {"objects": _npy(matrix.astype(object)), "cut": _npy(matrix)[:-1], "headless": _npy(matrix)[:30]}
@@ -99,7 +101,9 @@ def test_stored_matrices_are_read_and_scored_as_numpy_does(spark, data_dir):
             rows += [(file["file_path"], no, row) for no, row in enumerate(matrix.tolist()) if len(row) == 100]
     assert_rows(ingest.npy_matrix_scan(spark, data_dir), rows, tolerance=0)
     scores = [(path, no, sum(row[::2]) - sum(row[1::2])) for path, no, row in rows]
-    wanted = [(path, no, *((score, int(score > 0)) if np.isfinite(score) else (None, None))) for path, no, score in scores]
+    wanted = [
+        (path, no, *((score, int(score > 0)) if np.isfinite(score) else (None, None))) for path, no, score in scores
+    ]
     assert_rows(scoring.matrix_batch_inference(spark, data_dir), wanted)
 
 

@@ -23,7 +23,9 @@ from tests.support import INF, NAN, assert_rows
 def test_literals_and_names_come_back_unchanged(spark):
     values = ["", "it's", "back\\slash\\", "${spark.app.name}", "line\nbreak", "%_\\%", "--", -(2**63), 2**63 - 1]
     values += [-0.1, 5e-324, INF, NAN, True, ["a", "b"]]
-    frame = spark.range(1).selectExpr(*(f"{literal(value)} AS {quoted(f'a `b`.{no}')}" for no, value in enumerate(values)))
+    frame = spark.range(1).selectExpr(
+        *(f"{literal(value)} AS {quoted(f'a `b`.{no}')}" for no, value in enumerate(values))
+    )
     assert frame.columns[0] == "a `b`.0"
     assert_rows(frame, [tuple(values)], tolerance=0)
 
@@ -39,7 +41,10 @@ def test_words_and_labels_follow_python(spark, texts):
     frame = small_table(spark, enumerate(texts), "no int, t string")
     assert_rows(
         frame.selectExpr("no", text.strip("t"), text.word_count("t"), label_set("t")),
-        [(no, t.strip(), len(t.split()), sorted({part.strip() for part in t.split(";")} - {""})) for no, t in enumerate(texts)],
+        [
+            (no, t.strip(), len(t.split()), sorted({part.strip() for part in t.split(";")} - {""}))
+            for no, t in enumerate(texts)
+        ],
     )
 
 
@@ -85,9 +90,15 @@ def _python_verdict(reply: str) -> tuple[bool, bool]:
 def test_json_is_judged_as_python_judges_it(spark):
     # Made-up replies, most of them broken on purpose.
     whole = ' [{"a": 1.5e3, "b": "x\\"y\\u00e9", "c": [null, {"d": true}]}, {}]\n'
-    replies = [whole[:end] for end in range(len(whole) + 1)] + [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
-    replies += [None, "null", "3", '"ok"', "[]", "[1]", "[{}, null]", '[{}, ""]', "[[{}]]", '{"a":1,"a":2}', "{} {}", "{},{}"]
-    replies += ['{"a":1,}', "[{},]", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', "{} thanks", "{}] [", "{},1]", "\xa0{}"]
+    replies = [whole[:end] for end in range(len(whole) + 1)] + [
+        whole[:at] + whole[at + 1 :] for at in range(len(whole))
+    ]
+    replies += [
+        None, "null", "3", '"ok"', "[]", "[1]", "[{}, null]", '[{}, ""]', "[[{}]]", '{"a":1,"a":2}', "{} {}", "{},{}"
+    ]
+    replies += [
+        '{"a":1,}', "[{},]", "{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":"\t"}', "{} thanks", "{}] [", "{},1]", "\xa0{}"
+    ]
     replies += ["```json\n{}\n```", "{} // done", '{"a":Infinity}', "{a:1}"]
     frame = small_table(spark, enumerate(replies), "no int, t string")
     assert_rows(
@@ -96,7 +107,9 @@ def test_json_is_judged_as_python_judges_it(spark):
     )
 
 
-@pytest.mark.parametrize("label, names, limit", [("a;b", ["x"], 1), (" a", ["x"], 1), ("a", "x", 1), ("a", ["x"], None)])
+@pytest.mark.parametrize(
+    "label, names, limit", [("a;b", ["x"], 1), (" a", ["x"], 1), ("a", "x", 1), ("a", ["x"], None)]
+)
 def test_unusable_rules_are_refused(label, names, limit):
     with pytest.raises(ValueError):
         Rule(label, names, above=limit)

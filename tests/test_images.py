@@ -15,11 +15,15 @@ from millrace.sources.store import load_table
 from tests.support import assert_matches_sql, assert_rows, file_rows, png, png_guess, stored_rows, table_of
 
 # Made-up files; image bytes are passed on unchecked, so any will do.
-FILES = {f"images/{no}.png": f"image {no}" for no in range(30)} | {f"labels/{no}.txt": f" 0{no % 7}\r\n" for no in range(30)}
+FILES = {f"images/{no}.png": f"image {no}" for no in range(30)} | {
+    f"labels/{no}.txt": f" 0{no % 7}\r\n" for no in range(30)
+}
 FILES |= {"images/a b.v2.png": "", "labels/a b.v2.txt": "3", "images/alone.png": "x", "labels/orphan.txt": "1"}
 FILES |= {"images/bad.png": "x", "labels/bad.txt": "1.0", "images/old/1.png": "x", "images/2.PNG": "x"}
 STEMS = sorted([*map(str, range(30)), "a b.v2"])
-SAMPLES = [(no, stem, int(FILES[f"labels/{stem}.txt"]), FILES[f"images/{stem}.png"].encode()) for no, stem in enumerate(STEMS)]
+SAMPLES = [
+    (no, stem, int(FILES[f"labels/{stem}.txt"]), FILES[f"images/{stem}.png"].encode()) for no, stem in enumerate(STEMS)
+]
 
 
 @pytest.fixture
@@ -47,14 +51,18 @@ def test_damaged_images_keep_their_row(spark):
     damaged = [None, b"", b"GIF89a", whole[:8], whole[:-12], whole[:-1], whole.replace(b"test", b"tent")]
     damaged += [png(picture, colour_type=6), png(picture, rows=bytes(13)), png(picture, rows=bytes([9] * 14))]
     payloads = small_table(spark, enumerate([whole, *damaged]), "no int, payload binary").coalesce(1)
-    wanted = [(0, True, 2, 2, _channel_first(picture))] + [(no + 1, False, None, None, None) for no in range(len(damaged))]
+    wanted = [(0, True, 2, 2, _channel_first(picture))] + [
+        (no + 1, False, None, None, None) for no in range(len(damaged))
+    ]
     assert_rows(decode_images(payloads), wanted)
 
 
 def test_stored_images_decode_as_they_do_pixel_by_pixel(spark, small_dir):
     payloads = {file["file_path"]: file["payload"] for file in stored_rows(small_dir, "stored_files")}
     decoded = images.image_pixel_arrays(spark, small_dir).collect()
-    assert len(decoded) == sum(path.startswith("images/") and path.endswith(".png") and "old/" not in path for path in payloads)
+    assert len(decoded) == sum(
+        path.startswith("images/") and path.endswith(".png") and "old/" not in path for path in payloads
+    )
     for row in decoded:
         payload = payloads[f"images/{row.stem}.png"]
         assert row.decoded == (payload[-8:-4] == b"IEND")
@@ -95,13 +103,17 @@ def test_shards_hold_each_sample_once_and_are_fetched_alone(spark, files, tmp_pa
     shard = next(tmp_path.glob("*/shards/*/*.parquet"))
     assert pq.read_metadata(shard).row_group(0).column(0).compression == "ZSTD"
     found = dataset.lookup([12, 12, -1, 31])
-    assert_rows(found.drop("shard_no"), [(12, True, *SAMPLES[12][1:]), *((no, False, None, None, None) for no in (-1, 31))])
+    assert_rows(
+        found.drop("shard_no"), [(12, True, *SAMPLES[12][1:]), *((no, False, None, None, None) for no in (-1, 31))]
+    )
     assert len(found.inputFiles()) == 1
 
 
 def test_a_stopped_pass_resumes_in_the_same_order(spark, files, tmp_path):
     def serve(folder, **options):
-        served = images.serve_shuffled(spark, f"{tmp_path}/shards", f"{tmp_path}/{folder}", shards_per_step=3, **options)
+        served = images.serve_shuffled(
+            spark, f"{tmp_path}/shards", f"{tmp_path}/{folder}", shards_per_step=3, **options
+        )
         return sorted(served.select("read_no", "stem").collect())
 
     images.pack_images(files, f"{tmp_path}/shards", samples_per_shard=4)

@@ -52,7 +52,9 @@ def reviewed(spark):
     contexts += ["Overheating, Low Oil Level", "overheating; Low Oil Level"]
     faulty = SOUND_READING | {"temperature": 120, "oil_level": 1}
     rows = [faulty | {"review_id": no, "context": context} for no, context in enumerate(contexts)]
-    rows += [SOUND_READING | {"review_id": 5 + no, "context": context} for no, context in enumerate([None, " ; ", "Belt"])]
+    rows += [
+        SOUND_READING | {"review_id": 5 + no, "context": context} for no, context in enumerate([None, " ; ", "Belt"])
+    ]
     return table_of(spark, "reviewed_readings", rows)
 
 
@@ -61,7 +63,12 @@ def test_the_audit_compares_sets_and_lists_wrong_rows(spark, tmp_path, reviewed)
     both = ["Low Oil Level", "Overheating"]
     assert_rows(
         load_table(spark, str(tmp_path)).select("review_id", "missing_labels", "extra_labels"),
-        [(2, both, []), (3, both, ["Overheating, Low Oil Level"]), (4, ["Overheating"], ["overheating"]), (7, [], ["Belt"])],
+        [
+            (2, both, []),
+            (3, both, ["Overheating, Low Oil Level"]),
+            (4, ["Overheating"], ["overheating"]),
+            (7, [], ["Belt"]),
+        ],
     )
 
 
@@ -78,8 +85,13 @@ def test_a_repair_touches_only_wrong_labels_and_only_once(spark, tmp_path, revie
 
 def test_steps_are_measured_across_days_and_clock_changes(spark, tmp_path):
     hours = {1: [0, 6, 12, 18, 24, 30], 2: [0, 6, 6, 11.5, 100], 3: [5], None: [0]}
-    times = [(press_id, datetime(2025, 3, 8, 18) + timedelta(hours=hour)) for press_id in hours for hour in hours[press_id]]
-    rows = [{"reading_id": no, "press_id": press_id, "reading_ts": at} for no, (press_id, at) in enumerate([*times, (1, None)])]
+    times = [
+        (press_id, datetime(2025, 3, 8, 18) + timedelta(hours=hour)) for press_id in hours for hour in hours[press_id]
+    ]
+    rows = [
+        {"reading_id": no, "press_id": press_id, "reading_ts": at}
+        for no, (press_id, at) in enumerate([*times, (1, None)])
+    ]
     assert_rows(
         data_checks.press_step_check(spark, data_folder(tmp_path, press_readings=rows[::-1] + rows[:3])),
         [(1, 6, 6, 5, 0, 0, 21_600, True), (2, 5, 4, 1, 1, 1, 318_600, False), (3, 1, 1, 0, 0, 0, None, True)],
@@ -87,7 +99,9 @@ def test_steps_are_measured_across_days_and_clock_changes(spark, tmp_path):
 
 
 def test_checks_can_be_made_binding(spark, tmp_path, small_dir):
-    pairs = [{"pair_id": no, "split_name": name, "pair_label": 1} for no, name in enumerate(["train", "validation", "test"])]
+    pairs = [
+        {"pair_id": no, "split_name": name, "pair_label": 1} for no, name in enumerate(["train", "validation", "test"])
+    ]
     sound = data_folder(tmp_path, press_readings=[SOUND_READING | {"reading_id": 1}], sentence_pairs=pairs)
     for check in (data_checks.press_not_null_checks, data_checks.pair_split_checks):
         check(spark, sound, strict=True)
@@ -95,9 +109,15 @@ def test_checks_can_be_made_binding(spark, tmp_path, small_dir):
             check(spark, small_dir, strict=True)
 
 
-def test_a_schema_check_minds_order_and_type(spark):
-    table = spark.range(1).selectExpr("id", "1D AS x")
-    validation.require_schema(table, {"id": "bigint", "x": "double"})
-    for wrong in ({"x": "double", "id": "bigint"}, {"id": "bigint", "x": "float"}, {"id": "bigint"}):
+def test_a_table_check_minds_order_type_and_presence(spark):
+    table, right = spark.range(20).selectExpr("id", "id AS n", "1D AS x"), {"n": "bigint", "x": "double"}
+    data_checks.check_table(table, "id", right, strict=True)
+    for wrong in (dict(reversed(right.items())), right | {"x": "float"}, {"n": "bigint"}, right | {"y": "double"}):
         with pytest.raises(validation.CheckFailed):
-            validation.require_schema(table, wrong)
+            data_checks.check_table(table, "id", wrong, strict=True)
+
+
+def test_gaps_are_found_in_any_number_of_columns(spark):
+    table = spark.range(15).selectExpr("id", *(f"nullif(id, {no - 62}) AS c{no}" for no in range(65)))
+    report = data_checks.check_table(table, "id", dict(table.drop("id").dtypes))
+    assert_rows(report.where("NOT success").select("column_name", "n_missing"), [("c62", 1), ("c63", 1), ("c64", 1)])

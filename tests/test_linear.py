@@ -96,7 +96,9 @@ def test_trainers_accept_a_table_without_usable_samples(spark, tmp_path):
 
 @pytest.mark.parametrize("qualities, majority", [([3, 3, 1, 1, 2, None, None, None], 1), ([None], None), ([], None)])
 def test_the_baseline_prefers_the_smallest_most_frequent_class(spark, qualities, majority):
-    samples = table_of(spark, "wine_samples", [{"sample_id": no, "quality": quality} for no, quality in enumerate(qualities)])
+    samples = table_of(
+        spark, "wine_samples", [{"sample_id": no, "quality": quality} for no, quality in enumerate(qualities)]
+    )
     scored = scoring.score_with_baseline(samples.repartition(16), wine.FEATURES, wine.LABEL)
     assert_rows(scored.select("sample_id", "prediction"), [(no, majority) for no in range(len(qualities))])
 

@@ -46,16 +46,22 @@ def test_early_stopping_matches_a_plain_loop(spark, patience, epochs_per_block):
     for run_id in range(1, 400):
         numbers = sorted(draw.sample(range(60), draw.randint(1, 50)))
         falling = [float(draw.randint(0, run_id % 9) - no) for no in numbers]
-        logs[run_id] = [(no, draw.choice([loss] * 12 + [None, NAN, INF, -INF])) for no, loss in zip(numbers, falling, strict=True)]
+        logs[run_id] = [
+            (no, draw.choice([loss] * 12 + [None, NAN, INF, -INF])) for no, loss in zip(numbers, falling, strict=True)
+        ]
     rows = [(run_id, *epoch) for run_id, epochs in logs.items() for epoch in epochs]
-    found = early_stopping(small_table(spark, rows, "run_id bigint, epoch_no int, loss double"), patience, epochs_per_block)
+    found = early_stopping(
+        small_table(spark, rows, "run_id bigint, epoch_no int, loss double"), patience, epochs_per_block
+    )
     assert stop_one_by_one(logs[0], 3) == (4, 1, 4.0)
     assert_rows(found, [(run_id, *stop_one_by_one(epochs, patience)) for run_id, epochs in logs.items()])
 
 
 def test_a_relogged_batch_replaces_the_old_one_even_with_gaps(spark, tmp_path):
     names = ("log_id", "epoch_no", "step_no", "loss", "n_correct", "n_samples", "batch_seconds")
-    entries = [(1, 0, 0, 0.9, 1, 4, 1.0), (2, 0, 1, 0.8, 4, 4, 9.0), (3, 0, 1, NAN, None, 4, INF), (4, 1, 0, 0.5, 0, 0, 2.0)]
+    entries = [
+        (1, 0, 0, 0.9, 1, 4, 1.0), (2, 0, 1, 0.8, 4, 4, 9.0), (3, 0, 1, NAN, None, 4, INF), (4, 1, 0, 0.5, 0, 0, 2.0)
+    ]
     log = [dict(zip(names, entry, strict=True), run_id=1, phase="train") for entry in entries * 2]
     assert_rows(
         runs.epoch_metrics(spark, data_folder(tmp_path, training_log=log)),
@@ -64,7 +70,10 @@ def test_a_relogged_batch_replaces_the_old_one_even_with_gaps(spark, tmp_path):
 
 
 def test_gates_are_strict_and_can_be_binding(spark):
-    rows = [{"prediction_id": no, "run_id": 1, "example_no": no, "true_class": 1, "predicted_class": int(no < 3)} for no in range(5)]
+    rows = [
+        {"prediction_id": no, "run_id": 1, "example_no": no, "true_class": 1, "predicted_class": int(no < 3)}
+        for no in range(5)
+    ]
     assert_rows(runs.gate_runs(table_of(spark, "prediction_log", rows * 2)), [(1, 5, 5, 0.6, True, True, False)])
     runs.gate_runs(table_of(spark, "prediction_log", rows[:4]), strict=True)
     with pytest.raises(CheckFailed):

@@ -26,6 +26,13 @@ def test_clumped_keys_are_numbered_and_cut_exactly(spark, n_rows):
     assert max(np.diff(ordering.starts)) <= max(n_rows / 4, 32)
 
 
+def test_numbering_with_the_bucket_count_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("millrace.operators.ordering._ROWS_PER_BUCKET", 40)
+    ordering = by_key(spark.range(0, 120_000, 3), "id")
+    assert len(ordering.bounds) > 900
+    assert ordering.numbered().where("id = 3 * row_no").count() == 40_000
+
+
 def test_text_keys_are_ordered_by_their_bytes(spark):
     keys = [f"{lead}{number}" for lead in ("", "Z", "a", "é", "￮", "😀", "'\\") for number in range(90)]
     wanted = [(key, no) for no, key in enumerate(sorted(keys, key=str.encode))]
@@ -81,7 +88,9 @@ def test_copies_have_one_chance_between_them(spark):
 
 def test_sampled_readings_are_real_and_spread(spark, data_dir):
     drawn = preparation.press_sample_rows(spark, data_dir).collect()
-    readings = {row["reading_id"]: (row["press_id"], row["reading_ts"]) for row in stored_rows(data_dir, "press_readings")}
+    readings = {
+        row["reading_id"]: (row["press_id"], row["reading_ts"]) for row in stored_rows(data_dir, "press_readings")
+    }
     assert sorted(row.draw_no for row in drawn) == list(range(100)) and len({row.reading_id for row in drawn}) == 100
     assert all(readings[row.reading_id] == row[2:] for row in drawn)
     assert 25 <= sum(row.reading_id < np.median(list(readings)) for row in drawn) <= 75

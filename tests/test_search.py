@@ -85,7 +85,10 @@ def test_approximate_searches_of_the_stored_vectors(spark, request, size):
     folder = request.getfixturevalue(size)
     entries = run_sql(retrieval_sql.VECTOR_COLLECTION_UPSERT, folder).to_pydict()
     position = {key: no for no, key in enumerate(entries["doc_key"])}
-    true = {row["query_id"]: distances([row["embedding"]], entries["embedding"])[0] for row in stored_rows(folder, "search_queries")}
+    true = {
+        row["query_id"]: distances([row["embedding"]], entries["embedding"])[0]
+        for row in stored_rows(folder, "search_queries")
+    }
     found = retrieval.vector_nearest_approx(spark, folder).collect()
     assert sorted(row[:2] for row in found) == [(query, rank) for query in sorted(true) for rank in range(1, 11)]
     assert all(row.distance == pytest.approx(true[row.query_id][position[row.doc_key]]) for row in found)
@@ -95,7 +98,9 @@ def test_approximate_searches_of_the_stored_vectors(spark, request, size):
     between = distances(entries["embedding"], entries["embedding"]) + np.diag([np.inf] * len(position))
     pairs = retrieval.vector_all_neighbours_approx(spark, folder).collect()
     assert sorted(row.doc_key for row in pairs) == sorted(position)
-    assert all(row.distance == pytest.approx(between[position[row.doc_key], position[row.neighbour_key]]) for row in pairs)
+    assert all(
+        row.distance == pytest.approx(between[position[row.doc_key], position[row.neighbour_key]]) for row in pairs
+    )
     assert np.mean([row.distance <= 1.1 * between[position[row.doc_key]].min() for row in pairs]) >= 0.9
 
 
@@ -120,7 +125,9 @@ def test_a_second_search_embeds_only_what_changed(spark, tmp_path):
     def search(rows):
         queries = small_table(spark, [(1, "7 80.0 160.5")], "query_id bigint, query_text string")
         readings = table_of(spark, "press_readings", rows)
-        return retrieval.search_readings(readings, queries, lambda: stand_ins.count_tokens, str(tmp_path)).first().reading_id
+        return retrieval.search_readings(
+            readings, queries, lambda: stand_ins.count_tokens, str(tmp_path)
+        ).first().reading_id
 
     twins = [SOUND_READING | {"reading_id": 10}, SOUND_READING | {"reading_id": 9, "reading_ts": datetime(2025, 4, 1)}]
     assert search(twins * 2) == 9

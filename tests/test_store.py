@@ -43,7 +43,9 @@ def test_a_part_is_written_once(spark, tmp_path):
 
 def test_merged_batches_count_once_through_replays_and_folds(spark, tmp_path):
     def table():
-        return MergedTable(spark, str(tmp_path), "k int, n bigint", lambda rows: rows.groupBy("k").sum("n").toDF("k", "n"))
+        return MergedTable(
+            spark, str(tmp_path), "k int, n bigint", lambda rows: rows.groupBy("k").sum("n").toDF("k", "n")
+        )
 
     for batch_no in range(18):
         batch = small_table(spark, [(0, 1), (1 + batch_no % 2, 10)], "k int, n bigint").coalesce(1)
@@ -60,7 +62,10 @@ def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     loads = FileLoads(spark, str(tmp_path))
 
     def load(names, rows):
-        loads.load(small_table(spark, zip(names), "file_path string"), {"t": small_table(spark, rows, "file_path string, v int")})
+        loads.load(
+            small_table(spark, zip(names), "file_path string"),
+            {"t": small_table(spark, rows, "file_path string, v int")},
+        )
 
     load("abc", [("a", 1), ("a", 1), ("b", 2), ("c", 3)])
     load("bcd", [("b", 20), ("d", 40)])

@@ -78,7 +78,9 @@ def test_live_scoring_quarantines_incomplete_samples(spark, tmp_path, data_dir):
 
 def test_a_late_epoch_lifts_a_stop_while_the_job_runs(spark, tmp_path):
     def log(name, losses):
-        rows = [{"log_id": no, "run_id": 1, "phase": "eval", "epoch_no": no, "loss": loss} for no, loss in losses.items()]
+        rows = [
+            {"log_id": no, "run_id": 1, "phase": "eval", "epoch_no": no, "loss": loss} for no, loss in losses.items()
+        ]
         write_rows(tmp_path / "in" / f"_{name}", "training_log", rows)
         (tmp_path / "in" / f"_{name}").rename(tmp_path / "in" / name)
 

@@ -46,7 +46,9 @@ def test_neither_a_lost_worker_nor_a_restart_repeats_finished_calls(spark, tmp_p
         return "fine"
 
     for n_requests in (40, 40, 50):
-        outcomes = complete(spark.range(n_requests), "id", lambda: client, f"{tmp_path}/out", CallPolicy(requests_per_file=1))
+        outcomes = complete(
+            spark.range(n_requests), "id", lambda: client, f"{tmp_path}/out", CallPolicy(requests_per_file=1)
+        )
         assert_rows(outcomes, [(no, 1, "fine", None) for no in range(n_requests)])
     assert Path(crashed).exists() and Counter(map(int, Path(log).read_text().split())) == Counter(range(50))
 
@@ -62,8 +64,12 @@ def test_a_conversation_longer_than_a_batch_arrives_whole_and_ordered(spark):
         return ",".join(message["content"] for message in request["messages"])
 
     turns = spark.range(25_000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
-    others = [(2, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "assistant", "z"), (2, None, "user", "x"), (3, 0, "user", None)]
-    outcomes = complete_conversations(turns.union(small_table(spark, others, turns.schema.toNullable())), lambda: client)
+    others = [
+        (2, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "assistant", "z"), (2, None, "user", "x"), (3, 0, "user", None)
+    ]
+    outcomes = complete_conversations(
+        turns.union(small_table(spark, others, turns.schema.toNullable())), lambda: client
+    )
     assert_rows(outcomes, [(1, 25_000, ",".join(map(str, range(25_000))), None), (2, 2, "z,b", None)])
 
 
@@ -85,23 +91,41 @@ def test_behaviour_verdicts(spark, tmp_path):
     ]
     with pytest.raises(CheckFailed):
         chat.judge_behaviour(table_of(spark, "chat_calls", rows), str(tmp_path), strict=True)
-    assert_rows(load_table(spark, f"{tmp_path}/verdicts").select("case_id", "passed"), enumerate(case[2] for case in cases))
+    assert_rows(
+        load_table(spark, f"{tmp_path}/verdicts").select("case_id", "passed"), enumerate(case[2] for case in cases)
+    )
     assert_rows(load_table(spark, f"{tmp_path}/failures").select("call_id"), zip([0, 1, 20, 50, 70, 71]))
     assert_rows(load_table(spark, f"{tmp_path}/summary"), [(8, 4, False)])
 
 
 def test_an_unfit_value_spoils_only_itself(spark, tmp_path):
-    records = """ [{"timestamp": "2025-03-09 02:30:00", "press_id": 9007199254740993, "temperature": 85, "pressure": 1e-2},
-        {"timestamp": "2025-02-30 00:00:00", "press_id": 3.0, "temperature": "85.5", "Pressure": 2, "x": {"y": 1, "y": 2}},
-        {"timestamp": 20250301, "press_id": 99999999999999999999, "temperature": true, "pressure": 0.30000000000000004}] """
-    tries = [(1, 1, 500, "{}"), (1, 3, 200, "{}"), (1, 2, 200, records), (1, 2, 200, "{}"), (2, 1, 200, "{,}"), (2, 4, 200, "{}")]
+    records = """ [{"timestamp": "2025-03-09 02:30:00", "press_id": 9007199254740993,
+         "temperature": 85, "pressure": 1e-2},
+        {"timestamp": "2025-02-30 00:00:00", "press_id": 3.0,
+         "temperature": "85.5", "Pressure": 2, "x": {"y": 1, "y": 2}},
+        {"timestamp": 20250301, "press_id": 99999999999999999999,
+         "temperature": true, "pressure": 0.30000000000000004}] """
+    tries = [
+        (1, 1, 500, "{}"),
+        (1, 3, 200, "{}"),
+        (1, 2, 200, records),
+        (1, 2, 200, "{}"),
+        (2, 1, 200, "{,}"),
+        (2, 4, 200, "{}"),
+    ]
     names = ("request_id", "attempt_no", "http_status", "reply_text")
-    replies = table_of(spark, "model_replies", [dict(zip(names, row, strict=True), reply_id=no) for no, row in enumerate(tries)] * 2)
+    replies = table_of(
+        spark, "model_replies", [dict(zip(names, row, strict=True), reply_id=no) for no, row in enumerate(tries)] * 2
+    )
     for _ in range(2):
         dataset = synthetic.build_dataset(replies, str(tmp_path))
     assert_rows(
         dataset.select(dataset.columns[1:6]),
-        [(0, datetime(2025, 3, 9, 2, 30), 2**53 + 1, 85.0, 0.01), (1, None, None, None, None), (2, None, None, None, 0.1 + 0.2)],
+        [
+            (0, datetime(2025, 3, 9, 2, 30), 2**53 + 1, 85.0, 0.01),
+            (1, None, None, None, None),
+            (2, None, None, None, 0.1 + 0.2),
+        ],
         tolerance=0,
     )
     assert_rows(load_table(spark, f"{tmp_path}/unanswered"), [(2,)])
