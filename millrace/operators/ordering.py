@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from millrace.functions.keyed_random import Seed, random_bits, uniform
-from millrace.functions.sql import all_of, any_of, array, literal, quoted
+from millrace.functions.sql import all_of, any_of, array, columns, literal, quoted
 
 _ROWS_PER_BUCKET = 2_000_000
 # These two bound all that is ever collected: one count and a few sampled keys per bucket.
@@ -135,9 +135,5 @@ def latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
     It is an aggregate rather than a window, so a hot key shrinks before the shuffle.
     """
-    newest = [
-        F.expr(f"max_by({quoted(name)}, {quoted(version)}) AS {quoted(name)}")
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*newest)
+    newest = {name: f"max_by({quoted(name)}, {quoted(version)})" for name in rows.columns if name not in keys}
+    return rows.groupBy(*map(quoted, keys)).agg(*columns(**newest))
