@@ -181,7 +181,7 @@ def test_runs_repeat_and_a_restart_keeps_them(spark, data_dir, tmp_path):
     samples = read_table(spark, data_dir, "wine_samples")
     [first] = forests.run_experiment(samples, f"{tmp_path}/a", 1, QUICK).collect()
     runs = sorted(forests.run_experiment(samples, f"{tmp_path}/a", 3, QUICK).collect())
-    assert [run.run_no for run in runs] == [0, 1, 2] and len(list(tmp_path.glob("a/runs/*"))) == 3
+    assert [run.run_no for run in runs] == [0, 1, 2] and len(list(tmp_path.glob("a/runs/*/"))) == 3
     assert first.accuracy > 0.6 and {run.accuracy for run in runs} == {first.accuracy}
     assert {"5", "macro avg"} < {line.row_name for line in first.report}
     assert len(load_forest(spark, f"{tmp_path}/a/models/2").trees) == 5
