@@ -42,8 +42,8 @@ class VectorCollection:
         self._spark = spark
         self._dimensions = dimensions
         self._is_valid = _is_valid(dimensions)
-        self._entries = MergedTable(spark, f"{folder}/entries", _SCHEMA, _newest)
-        self._quarantine = MergedTable(spark, f"{folder}/quarantine", _SCHEMA, DataFrame.distinct)
+        self._entries = MergedTable(spark, f"{folder}/entries", _SCHEMA, ["doc_key"], _newest)
+        self._quarantine = MergedTable(spark, f"{folder}/quarantine", _SCHEMA, ["update_id"], DataFrame.distinct)
 
     def upsert(self, updates: DataFrame, batch_no: int | None = None) -> None:
         """Merge the valid updates; quarantine those without a key or a whole, finite vector.

@@ -12,8 +12,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.sql import quoted
 from millrace.runtime import arrow_table, concurrently, small_table
 from millrace.sources.codecs import encode_parquet
 from millrace.sources.filesystem import find_paths, write_bytes
@@ -22,6 +24,8 @@ Writer = Callable[[str], object]
 
 _MARKER = "_COMPLETE"
 _FOLD_WIDTH = 16
+# Keys are broadcast as 8-byte hashes.
+_MAX_BROADCAST_KEYS = 2_000_000
 
 
 def serial_name(number: int) -> str:
@@ -122,10 +126,10 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
 class MergedTable:
     """A keyed table that takes batches of changes at a cost that follows the batch, not the table.
 
-    ``combine`` reduces rows to one per key, for instance the newest or a sum, and must give the
-    same result however the rows were combined before. Each batch is stored combined and readers
-    combine the batches. Sixteen parts of one size are folded into one, so both the parts to read
-    and the rewrites of a row grow only with the logarithm of the number of batches.
+    ``combine`` reduces the rows that are equal in ``keys`` to one, for instance the newest or their
+    sum, and must give the same result however they were combined before. Each batch is stored
+    combined and readers combine the batches. Sixteen parts of one size are folded into one, so the
+    parts to read and the rewrites of a row grow only with the logarithm of the number of batches.
     """
 
     def __init__(
@@ -133,8 +137,10 @@ class MergedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
+        self._key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
         self._parts = Parts(spark, folder)
         self._read = partial(_read_paths, spark, schema=schema)
         self._combine = combine
@@ -176,9 +182,20 @@ class MergedTable:
             self._add(first.start, last.stop, self._combine(self._read(list(due.values()))))
 
     def read(self) -> DataFrame:
-        """The table with all complete batches applied."""
+        """The table with all complete batches applied.
+
+        While the changes since the oldest part are few, only the keys they touch are shuffled.
+        """
         paths = list(self._live().values())
-        return self._combine(self._read(paths)) if len(paths) > 1 else self._read(paths)
+        if len(paths) <= 1:
+            return self._read(paths)
+        oldest, changes = self._read(paths[:1]), self._read(paths[1:])
+        if changes.count() > _MAX_BROADCAST_KEYS:
+            return self._combine(oldest.union(changes))
+        touched = F.broadcast(changes.selectExpr(f"{self._key_hash} AS _touched"))
+        is_touched = F.expr(f"{self._key_hash} = _touched")
+        revised = self._combine(oldest.join(touched, is_touched, "left_semi").union(changes))
+        return oldest.join(touched, is_touched, "left_anti").unionByName(revised)
 
 
 class FileLoads:

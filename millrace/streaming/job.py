@@ -72,7 +72,7 @@ def upserting(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJ
 
     spark = aggregate.sparkSession
     newest = partial(latest, keys=keys, version="_batch_no")
-    table = MergedTable(spark, f"{folder}/rows", stamped(aggregate, 0).schema, newest)
+    table = MergedTable(spark, f"{folder}/rows", stamped(aggregate, 0).schema, keys, newest)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
     return StreamJob(spark, folder, writer, lambda: table.read().drop("_batch_no"))
 

@@ -1,6 +1,7 @@
 """Scoring with models and watching them live."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,9 @@ def watch_runs(log: DataFrame, folder: str, patience: int = PATIENCE) -> StreamJ
         status.merge(judged, batch_no, is_combined=True)
 
     spark, entries = log.sparkSession, evaluations(log)
-    history = MergedTable(spark, f"{folder}/history", entries.schema, current_evaluations)
-    status = MergedTable(spark, f"{folder}/status", _STATUS_SCHEMA, lambda rows: latest(rows, ["run_id"], "batch_no"))
+    history = MergedTable(spark, f"{folder}/history", entries.schema, ["run_id", "epoch_no"], current_evaluations)
+    newest = partial(latest, keys=["run_id"], version="batch_no")
+    status = MergedTable(spark, f"{folder}/status", _STATUS_SCHEMA, ["run_id"], newest)
     return per_batch(entries, folder, store, lambda: status.read().drop("batch_no"))
 
 

@@ -41,20 +41,25 @@ def test_a_part_is_written_once(spark, tmp_path):
     assert_rows(parts.read("id bigint"), [(1,), (2,)])
 
 
-def test_merged_batches_count_once_through_replays_and_folds(spark, tmp_path):
+def test_merged_batches_count_once_through_replays_and_folds(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("k").sum("n").toDF("k", "n")
+
     def table():
-        return MergedTable(
-            spark, str(tmp_path), "k int, n bigint", lambda rows: rows.groupBy("k").sum("n").toDF("k", "n")
-        )
+        return MergedTable(spark, str(tmp_path), "k int, n bigint", ["k"], add_up)
 
     for batch_no in range(18):
-        batch = small_table(spark, [(0, 1), (1 + batch_no % 2, 10)], "k int, n bigint").coalesce(1)
+        rows = [(None, 1), (1 + batch_no % 2, 10)] + [(9, 9)] * (batch_no == 0)
+        batch = small_table(spark, rows, "k int, n bigint").coalesce(1)
         assert table().merge(batch, batch_no, is_combined=True)
         assert not table().merge(batch, batch_no)
         if batch_no == 4:
             table().compact()
     assert not table().merge(batch, 3)
-    assert_rows(table().read(), [(0, 18), (1, 90), (2, 90)])
+    wanted = [(None, 18), (1, 90), (2, 90), (9, 9)]
+    assert_rows(table().read(), wanted)
+    monkeypatch.setattr("millrace.sources.store._MAX_BROADCAST_KEYS", 1)
+    assert_rows(table().read(), wanted)
     assert len({path.rpartition("/")[0] for path in table().read().inputFiles()}) == 3
 
 
