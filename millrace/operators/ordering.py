@@ -63,8 +63,12 @@ class Ordering:
 
     def _bucket_holding(self, position: int) -> str:
         bucket = bisect_right(self.starts, position) - 1
-        limits = {">=": self.bounds[max(bucket - 1, 0) : bucket], "<": self.bounds[bucket : bucket + 1]}
-        return all_of(f"{self.sort_keys[0]} {sign} {literal(limit[0])}" for sign, limit in limits.items() if limit)
+        limits = []
+        if bucket > 0:
+            limits.append(f"{self.sort_keys[0]} >= {literal(self.bounds[bucket - 1])}")
+        if bucket < len(self.bounds):
+            limits.append(f"{self.sort_keys[0]} < {literal(self.bounds[bucket])}")
+        return all_of(limits)
 
     def _sorts_before(self, values: Sequence) -> str:
         condition = "FALSE"

@@ -27,10 +27,10 @@ class ShardedDataset:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._root = current_version(spark, folder)
-        self.shard_folder = f"{self._root}/shards"
-        self.schema = spark.read.parquet(f"{self._root}/schema").schema
-        self.index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{self._root}/index")
+        root = current_version(spark, folder)
+        self.shard_folder = f"{root}/shards"
+        self.schema = spark.read.parquet(f"{root}/schema").schema
+        self.index = spark.read.schema(_INDEX_SCHEMA).parquet(f"{root}/index")
 
     @classmethod
     def write(cls, samples: DataFrame, folder: str, samples_per_shard: int) -> "ShardedDataset":

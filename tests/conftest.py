@@ -1,6 +1,7 @@
 """One local Spark session and the sample data folders, shared by all tests."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -14,19 +15,24 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone has daylight saving within the data's span, so a zone shift would show."""
-    session = (
+    """A session that makes mistakes show.
+
+    Its time zone changes its clocks within the data's span, and its workers start in a folder from
+    which they cannot import the package, just like those of a cluster.
+    """
+    builder = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.default.parallelism", "8")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
-        .getOrCreate()
     )
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -20,12 +20,13 @@ def _varint(number: int) -> bytes:
 
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
     """A protocol buffer of numbered integer and byte fields."""
-    return b"".join(
-        _varint(no << 3) + _varint(value) if isinstance(value, int) else _varint(no << 3 | 2) + _varint(
-            len(value)
-        ) + value
-        for no, value in fields
-    )
+    encoded = b""
+    for no, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(no << 3) + _varint(value)
+        else:
+            encoded += _varint(no << 3 | 2) + _varint(len(value)) + value
+    return encoded
 
 
 @pytest.fixture(scope="module")

@@ -185,9 +185,8 @@ def test_runs_repeat_and_a_restart_keeps_them(spark, data_dir, tmp_path):
     assert first.accuracy > 0.6 and {run.accuracy for run in runs} == {first.accuracy}
     assert {"5", "macro avg"} < {line.row_name for line in first.report}
     assert len(load_forest(spark, f"{tmp_path}/a/models/2").trees) == 5
-    assert first.n_train + first.n_test + spark.read.parquet(
-        f"{tmp_path}/a/split.*/unusable"
-    ).count() == samples.count()
+    n_set_aside = spark.read.parquet(f"{tmp_path}/a/split.*/unusable").count()
+    assert first.n_train + first.n_test + n_set_aside == samples.count()
     assert forests.run_experiment(samples.repartition(5), f"{tmp_path}/b", 1, QUICK).first().accuracy == first.accuracy
     for other_samples, other_setting in ((samples.where("quality != 3"), QUICK), (samples, Setting(6, 4))):
         with pytest.raises(ValueError, match="new folder"):
@@ -223,9 +222,8 @@ def test_model_checks_on_next_to_no_samples(spark, tmp_path, n_samples, n_train,
 def test_model_checks_pass_a_good_forest_and_need_the_label(spark, data_dir, tmp_path):
     samples = read_table(spark, data_dir, "wine_samples")
     verdict = forests.check_model(samples, str(tmp_path), QUICK, strict=True).first()
-    assert load_table(
-        spark, f"{tmp_path}/report"
-    ).where("row_name = 'accuracy'").first().f1 == pytest.approx(verdict.accuracy)
+    report = load_table(spark, f"{tmp_path}/report")
+    assert report.where("row_name = 'accuracy'").first().f1 == pytest.approx(verdict.accuracy)
     for job in (forests.check_model, forests.run_experiment, forests.run_search):
         with pytest.raises(CheckFailed, match="quality"):
             job(samples.drop("quality"), str(tmp_path))

@@ -36,7 +36,7 @@ def test_white_space_is_the_unicode_property():
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text("ab; \t\n\xa0 ​,é😀", max_size=12), min_size=50, max_size=100))
+@given(st.lists(st.text("ab; \t\n\xa0\u2003\u200b,é😀", max_size=12), min_size=50, max_size=100))
 def test_words_and_labels_follow_python(spark, texts):
     frame = small_table(spark, enumerate(texts), "no int, t string")
     assert_rows(

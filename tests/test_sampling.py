@@ -34,7 +34,7 @@ def test_numbering_with_the_bucket_count_of_a_large_table(spark, monkeypatch):
 
 
 def test_text_keys_are_ordered_by_their_bytes(spark):
-    keys = [f"{lead}{number}" for lead in ("", "Z", "a", "é", "￮", "😀", "'\\") for number in range(90)]
+    keys = [f"{lead}{number}" for lead in ("", "Z", "a", "é", "\uffee", "😀", "'\\") for number in range(90)]
     wanted = [(key, no) for no, key in enumerate(sorted(keys, key=str.encode))]
     assert_rows(by_key(small_table(spark, zip(keys), "k string"), "k").numbered(), wanted)
 

@@ -125,9 +125,8 @@ def test_a_second_search_embeds_only_what_changed(spark, tmp_path):
     def search(rows):
         queries = small_table(spark, [(1, "7 80.0 160.5")], "query_id bigint, query_text string")
         readings = table_of(spark, "press_readings", rows)
-        return retrieval.search_readings(
-            readings, queries, lambda: stand_ins.count_tokens, str(tmp_path)
-        ).first().reading_id
+        found = retrieval.search_readings(readings, queries, lambda: stand_ins.count_tokens, str(tmp_path))
+        return found.first().reading_id
 
     twins = [SOUND_READING | {"reading_id": 10}, SOUND_READING | {"reading_id": 9, "reading_ts": datetime(2025, 4, 1)}]
     assert search(twins * 2) == 9

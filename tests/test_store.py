@@ -1,10 +1,12 @@
 """Outputs must survive a stop at any point, and a rerun must add nothing twice."""
 
+import threading
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
-from millrace.runtime import scratch_folder, small_table
+from millrace.runtime import concurrently, scratch_folder, small_table
 from millrace.sources.store import FileLoads, MergedTable, Parts, load_table, publish, save_table
 from tests.support import assert_rows
 
@@ -20,6 +22,18 @@ def test_a_cluster_without_shared_scratch_space_is_refused():
         scratch_folder(cluster, "x")
 
 
+def test_actions_overlap_up_to_their_limit(spark):
+    pair, threads = threading.Barrier(2, timeout=30), set()
+
+    def action(no):
+        pair.wait()
+        threads.add(threading.get_ident())
+        return no
+
+    assert concurrently(spark, [partial(action, no) for no in range(6)], at_most=2) == list(range(6))
+    assert len(threads) == 2
+
+
 def test_a_stopped_write_leaves_the_old_version(spark, tmp_path):
     def stop_midway(path):
         spark.range(5, 9).write.parquet(path)

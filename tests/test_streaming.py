@@ -49,6 +49,13 @@ def test_shuffled_arrivals_with_restarts(spark, tmp_path, data_dir, build, table
     assert_matches_sql(deliver_in_three_sittings(spark, tmp_path, data_dir, table, build), sql, data_dir)
 
 
+def test_a_cluster_keeps_its_state_in_rocksdb(spark, tmp_path, data_dir, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.job.is_local", lambda session: False)
+    counts = deliver_in_three_sittings(spark.newSession(), tmp_path, data_dir, "press_readings", presses.count_faults)
+    assert "RocksDB" in (tmp_path / "out" / "checkpoint" / "offsets" / "0").read_text()
+    assert_matches_sql(counts, presses_sql.STREAM_FAULT_WINDOWS, data_dir)
+
+
 def test_the_live_audit_lists_each_wrong_row_once(spark, tmp_path, data_dir):
     totals = deliver_in_three_sittings(spark, tmp_path, data_dir, "reviewed_readings", presses.audit_arrivals)
     assert_matches_sql(totals, presses_sql.STREAM_ANNOTATION_AUDIT, data_dir)

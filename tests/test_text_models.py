@@ -79,7 +79,7 @@ def test_behaviour_verdicts(spark, tmp_path):
         ("style", ["Écho ", "\xa0écho"], True),
         ("context", ["alone"], False),
         ("context", ["", "a b", "a  b"], True),
-        ("length", ["one two", ""], True),
+        ("length", ["one\u2003two", ""], True),
         ("length", ["one\ttwo\nthree"], False),
         ("coverage", ["same", "same"], True),
         ("creativity", ["idea", None], False),
