@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from millrace.functions.arrays import regroup
 from millrace.functions.keyed_random import random_bits
 from millrace.functions.sql import array, literal, quoted
+from millrace.operators.sampling import SEED
 from millrace.sources.store import load_table, save_rows
 
 LEARNING_RATE = 0.01
@@ -152,23 +153,33 @@ class Epoch(NamedTuple):
     batch_seconds: float
 
 
-def sgd_epoch(
+def sgd_epochs(
     points: DataFrame,
     key: str,
-    model: LinearModel,
-    seed: str,
+    features: Sequence[str],
+    n_epochs: int = N_EPOCHS,
     learning_rate: float = LEARNING_RATE,
     batch_size: int = 10,
-) -> Epoch:
-    """One shuffled pass of stochastic gradient descent that uses every row once.
+    seed: int = SEED,
+) -> Iterator[Epoch]:
+    """Shuffled passes of stochastic gradient descent, each of which uses every row once.
 
-    Rows are dealt out to workers at random. Each descends from ``model`` through its own small
-    batches, and their models are averaged by their rows (McDonald, Hall and Mann, 2010). Agreeing
-    after every batch of ten instead would take one Spark job per batch.
+    Rows are dealt out to workers at random. Each descends from the last model through its own
+    small batches, and their models are averaged by their rows (McDonald, Hall and Mann, 2010).
+    Agreeing after every batch of ten instead would take one Spark job per batch.
     """
-    n_rows, start = points.count(), model.coefficients
-    if not n_rows:
-        return Epoch(model, 0, 0.0)
+    n_rows, epoch = points.count(), Epoch(LinearModel.zero(features), 0, 0.0)
+    for epoch_no in range(n_epochs):
+        if n_rows:
+            shuffled = shuffled_for_workers(points, key, f"{seed}/epoch {epoch_no}", n_rows)
+            epoch = _averaged_descent(shuffled, n_rows, epoch.model, learning_rate, batch_size)
+        yield epoch
+
+
+def _averaged_descent(
+    shuffled: DataFrame, n_rows: int, model: LinearModel, learning_rate: float, batch_size: int
+) -> Epoch:
+    start = model.coefficients
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coefficients, n_seen, n_batches, seconds = start.copy(), 0, 0, 0.0
@@ -183,8 +194,8 @@ def sgd_epoch(
         weighted_step = (coefficients - start) * n_seen / n_rows
         yield pa.record_batch({"step": [weighted_step], "n": [n_batches], "seconds": [seconds]})
 
-    shuffled = shuffled_for_workers(points, key, seed, n_rows).select("class_id", *map(quoted, model.features))
-    workers = shuffled.mapInArrow(descend, "step array<double>, n bigint, seconds double")
+    examples = shuffled.select("class_id", *map(quoted, model.features))
+    workers = examples.mapInArrow(descend, "step array<double>, n bigint, seconds double")
     step, n_batches, seconds = workers.selectExpr(
         array(f"sum(step[{position}])" for position in range(len(start))), "sum(n)", "sum(seconds)"
     ).first()

@@ -13,7 +13,7 @@ from millrace.operators.ordering import at_random, by_key
 from millrace.operators.sampling import SEED
 from millrace.operators.validation import require
 from millrace.runtime import concurrently, materialize, scratch_folder, spread
-from millrace.sources.files import folder_checksums, read_files, write_files
+from millrace.sources.files import FILES_PER_TASK, named_checksums, read_files, write_files
 from millrace.sources.images import decode_images
 from millrace.sources.shards import ShardedDataset, shard_size
 from millrace.sources.store import Parts, save_table, serial_name
@@ -34,7 +34,7 @@ def checked_pairs(files: DataFrame, strict: bool = False) -> DataFrame:
     return require(pairs, _IS_SAMPLE) if strict else pairs
 
 
-def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int | None = None) -> DataFrame:
+def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int) -> DataFrame:
     """Samples are numbered by their names alone, and only then joined to the image bytes."""
     numbers = by_key(pairs.where(_IS_SAMPLE).select("stem", "class_id"), "stem", n_samples).numbered("sample_no")
     images = spread(image_pairs.image_files(files).selectExpr("stem", "payload AS image"))
@@ -42,17 +42,23 @@ def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int | None
 
 
 def export_images(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write each sample as ``images/N.png`` and ``labels/N.txt``; return the checksums of what is there.
+    """Write each sample as ``images/N.png`` and ``labels/N.txt``; return their checksums as read back.
 
-    N follows from the stems, so a rerun writes the same bytes under the same names.
+    N follows from the stems, so a rerun writes the same bytes under the same names. The files are
+    read back by name, because listing one flat folder is work for a single task.
     """
-    samples = _numbered_samples(files, materialize(checked_pairs(files, strict), "pairs"))
-    image = {"file_path": f"printf('{IMAGE_FOLDER}/%d{IMAGE_SUFFIX}', sample_no)", "payload": "image"}
-    label = {
-        "file_path": f"printf('{LABEL_FOLDER}/%d{LABEL_SUFFIX}', sample_no)", "payload": "binary(string(class_id))"
+    spark, pairs = files.sparkSession, materialize(checked_pairs(files, strict), "pairs")
+    n_samples = pairs.where(_IS_SAMPLE).count()
+    payloads = {
+        f"'{IMAGE_FOLDER}/' || string(sample_no) || '{IMAGE_SUFFIX}'": "image",
+        f"'{LABEL_FOLDER}/' || string(sample_no) || '{LABEL_SUFFIX}'": "binary(string(class_id))",
     }
-    write_files(samples.selectExpr(rows([image, label])), folder, _FOLDERS)
-    return folder_checksums(files.sparkSession, folder, _FOLDERS)
+    exported = rows({"file_path": path, "payload": payload} for path, payload in payloads.items())
+    write_files(_numbered_samples(files, pairs, n_samples).selectExpr(exported), folder, _FOLDERS)
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_samples // FILES_PER_TASK)
+    numbers = spark.range(n_samples, numPartitions=n_tasks).toDF("sample_no")
+    return named_checksums(numbers.selectExpr(rows({"file_path": path} for path in payloads)), folder)
 
 
 def pack_images(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import wine
 from millrace.models.features import Scaler, is_usable
-from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, fit_to_convergence, gradient_step, sgd_epoch
+from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, fit_to_convergence, gradient_step, sgd_epochs
 from millrace.operators.sampling import SEED
 from millrace.runtime import cached, scratch_folder, small_table
 from millrace.sources.store import save_rows
@@ -32,19 +32,19 @@ def train_by_epochs(
 
     ``total_seconds`` and ``mean_batch_seconds`` cover the training up to that epoch.
     """
-    spark, model, report = points.sparkSession, LinearModel.zero(features), []
+    spark, report = points.sparkSession, []
     total_seconds, batch_seconds, n_batches = 0.0, 0.0, 0
     with cached(points):
-        for epoch_no in range(n_epochs):
-            began = time.monotonic()
-            epoch = sgd_epoch(points, key, model, f"{seed}/epoch {epoch_no}")
-            model, seconds = epoch.model, time.monotonic() - began
+        began = time.monotonic()
+        for epoch_no, epoch in enumerate(sgd_epochs(points, key, features, n_epochs, seed=seed)):
+            seconds = time.monotonic() - began
             total_seconds += seconds
             batch_seconds += epoch.batch_seconds
             n_batches += epoch.n_batches
             times = (seconds, total_seconds, batch_seconds / n_batches if n_batches else None)
-            report.append((epoch_no, model.weights, *evaluate(points, model), *times))
-    model.save(spark, f"{folder}/model")
+            report.append((epoch_no, epoch.model.weights, *evaluate(points, epoch.model), *times))
+            epoch.model.save(spark, f"{folder}/model")
+            began = time.monotonic()
     schema = (
         "epoch_no int, weights array<double>, n_samples bigint, mean_loss double, accuracy double,"
         " epoch_seconds double, total_seconds double, mean_batch_seconds double"

@@ -8,7 +8,7 @@ from millrace.functions.numeric import ratio_or_zero
 from millrace.functions.sql import columns
 from millrace.models import stand_ins
 from millrace.models.features import Scaler
-from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, sgd_epoch
+from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, sgd_epochs
 from millrace.models.pair_encoder import PairEncoder, compare, fine_tune_epoch, pretrain_vectors
 from millrace.operators.inference import Tokenizer, encoder_inputs, pair_tokens
 from millrace.operators.metrics import binary_metrics, class_from_logits
@@ -85,13 +85,12 @@ def train_pair_classifier(
     scaler.save(spark, f"{folder}/scaler")
     train, validation = _sides(scaler.transform(measured).fillna(0.0, features))
 
-    def epochs(model: LinearModel) -> Iterator[tuple[DataFrame, LinearModel]]:
-        for epoch_no in range(n_epochs):
-            model = sgd_epoch(train, "pair_id", model, f"{SEED}/epoch {epoch_no}", _LEARNING_RATE).model
-            model.save(spark, f"{folder}/models/{epoch_no}")
-            yield validation, model
+    def epochs() -> Iterator[tuple[DataFrame, LinearModel]]:
+        for epoch_no, epoch in enumerate(sgd_epochs(train, "pair_id", features, n_epochs, _LEARNING_RATE)):
+            epoch.model.save(spark, f"{folder}/models/{epoch_no}")
+            yield validation, epoch.model
 
-    return _predict_with_best(epochs(LinearModel.zero(features)), folder)
+    return _predict_with_best(epochs(), folder)
 
 
 def fine_tune_encoder(

@@ -22,9 +22,10 @@ from millrace.sources.filesystem import make_folder, task_output, task_uri
 from millrace.sources.tables import FILES_PER_BATCH, SCHEMAS
 
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
-_FILES_PER_TASK = 10_000
+FILES_PER_TASK = 10_000
 _BYTES_PER_TASK = 256 << 20
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_READ = 1 << 20
 
 
 def files_in(files: DataFrame, folder: str, suffix: str) -> DataFrame:
@@ -54,7 +55,7 @@ def list_files(
         for batch in batches:
             for parent in batch["file_path"].to_pylist():
                 found = filesystem.get_file_info(FileSelector(f"{root}/{parent}"))
-                for entries in batched(found, _FILES_PER_TASK):
+                for entries in batched(found, FILES_PER_TASK):
                     values = [
                         [f"{parent}/{entry.base_name}".lstrip("/") for entry in entries],
                         [entry.mtime for entry in entries],
@@ -71,7 +72,7 @@ def list_files(
         levels.append(level.where("size_bytes IS NOT NULL").drop("is_folder"))
         n_entries, n_bytes = n_entries + entries, n_bytes + (size or 0)
         pending = level.where("is_folder").repartition(cores, "file_path") if recursive and folders else None
-    n_tasks = max(cores, n_entries // _FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
+    n_tasks = max(cores, n_entries // FILES_PER_TASK, n_bytes // _BYTES_PER_TASK)
     return reduce(DataFrame.union, levels).repartition(n_tasks, "file_path")
 
 
@@ -152,23 +153,31 @@ def checksums(files: DataFrame) -> DataFrame:
     )
 
 
-def folder_checksums(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
-    """Path, size and MD5 of every file below ``folder``. Files are streamed, so any size will do."""
-    uri = task_uri(spark, folder)
+def named_checksums(names: DataFrame, folder: str) -> DataFrame:
+    """Path, size and MD5 of each ``file_path`` below ``folder``. Files are streamed, so any size will do."""
+    uri, schema = task_uri(names.sparkSession, folder), "file_path string, size_bytes bigint, content_md5 string"
+    layout = arrow_schema(schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
 
-        def md5(name: str) -> str:
+        def checksum(name: str) -> dict:
+            md5, size = hashlib.md5(), 0
             with filesystem.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                return hashlib.file_digest(stream, "md5").hexdigest()
+                while chunk := stream.read(_BYTES_PER_READ):
+                    md5.update(chunk)
+                    size += len(chunk)
+            return {"file_path": name, "size_bytes": size, "content_md5": md5.hexdigest()}
 
         for batch in batches:
-            digests = [md5(name) for name in batch["file_path"].to_pylist()]
-            yield batch.append_column("content_md5", pa.array(digests, pa.string()))
+            yield pa.RecordBatch.from_pylist([checksum(name) for name in batch["file_path"].to_pylist()], layout)
+
+    return names.select("file_path").mapInArrow(digest, schema)
+
 
-    listing = list_files(spark, folder, subfolders).select("file_path", "size_bytes")
-    return listing.mapInArrow(digest, "file_path string, size_bytes bigint, content_md5 string")
+def folder_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, size and MD5 of every file below ``folder``."""
+    return named_checksums(list_files(spark, folder), folder)
 
 
 class Decoded(NamedTuple):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from millrace import wine
-from millrace.models.linear import LinearModel, fit_to_convergence, sgd_epoch
+from millrace.models.linear import LinearModel, fit_to_convergence, sgd_epochs
 from millrace.operators.inference import PairFormat, encoder_inputs, predict
 from millrace.plans import linear_models, scoring, sentence_pairs
 from millrace.runtime import small_table
@@ -65,7 +65,7 @@ def test_epoch_figures_describe_their_weights(spark, data_dir, wines):
 def test_an_epoch_uses_every_row_once(spark):
     one_hot = [f"double(id = {no}) AS x{no}" for no in range(12)]
     points = spark.range(12).selectExpr("id", "1 AS class_id", *one_hot)
-    epoch = sgd_epoch(points, "id", LinearModel.zero(points.columns[2:]), "seed", batch_size=1)
+    [epoch] = sgd_epochs(points, "id", points.columns[2:], n_epochs=1, batch_size=1)
     assert epoch.n_batches == 12 and (epoch.model.coefficients > 0).all()
 
 
