@@ -51,15 +51,27 @@ class Ordering:
         """The number of rows."""
         return self.starts[-1]
 
-    def _number(self, rows: DataFrame, name: str, first: int) -> DataFrame:
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return _with_bucket(rows, self.sort_keys[0], self.bounds).repartitionById(len(self.bounds) + 1, "_bucket")
+
+    def _number(self, dealt: DataFrame, name: str, first: int = 0) -> DataFrame:
         rank = f"row_number() OVER (PARTITION BY _bucket ORDER BY {', '.join(self.sort_keys)})"
         position = f"{literal(self.starts)}[_bucket] + {rank} + {literal(first - 1)}"
-        dealt = _with_bucket(rows, self.sort_keys[0], self.bounds).repartitionById(len(self.bounds) + 1, "_bucket")
         return dealt.selectExpr("* EXCEPT (_bucket)", f"{position} AS {quoted(name)}")
 
     def numbered(self, name: str = "row_no", first: int = 0) -> DataFrame:
-        """The rows with a column that counts up from ``first`` without gaps; one shuffle."""
-        return self._number(self.rows, name, first)
+        """The rows with a column that counts up from ``first`` without gaps.
+
+        This takes one shuffle, after which each partition holds one range of numbers.
+        """
+        return self._number(self._dealt(self.rows), name, first)
+
+    def numbered_with(self, bulky: DataFrame, key: str, name: str = "row_no") -> DataFrame:
+        """``numbered``, left-joined to a table that has the same unique ``key``, in the same one shuffle."""
+        both = self.rows.selectExpr("*", "TRUE AS _is_ordered").unionByName(bulky, allowMissingColumns=True)
+        values = {column: f"first({quoted(column)}) IGNORE NULLS" for column in both.columns if column != key}
+        joined = self._dealt(both).groupBy("_bucket", quoted(key)).agg(*columns(**values))
+        return self._number(joined.where("_is_ordered").drop("_is_ordered"), name)
 
     def _bucket_holding(self, position: int) -> str:
         bucket = bisect_right(self.starts, position) - 1
@@ -83,15 +95,16 @@ class Ordering:
         to exact sizes without being shuffled.
         """
         inside = [position for position in positions if position < self.n_rows]
-        nearby = self._number(self.rows.where(any_of(map(self._bucket_holding, inside))), "_position", 0)
+        candidates = self.rows.where(any_of(map(self._bucket_holding, inside)))
+        nearby = self._number(self._dealt(candidates), "_position")
         at_cuts = nearby.where(any_of(f"_position = {position}" for position in inside))
         keys = {position: values for position, *values in at_cuts.selectExpr("_position", *self.sort_keys).collect()}
         return [self._sorts_before(keys[position]) if position in inside else "TRUE" for position in positions]
 
 
-def _bucket_count(rows: DataFrame, n_rows: int) -> int:
+def _bucket_count(rows: DataFrame, n_rows: int, rows_per_bucket: int = _ROWS_PER_BUCKET) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(cores, math.ceil(n_rows / _ROWS_PER_BUCKET)), _MAX_BUCKETS)
+    return min(max(cores, math.ceil(n_rows / rows_per_bucket)), _MAX_BUCKETS)
 
 
 def _counted(rows: DataFrame, sort_keys: Sequence[str], bounds: Sequence) -> Ordering:
@@ -100,14 +113,14 @@ def _counted(rows: DataFrame, sort_keys: Sequence[str], bounds: Sequence) -> Ord
     return Ordering(rows, sort_keys, bounds, list(starts))
 
 
-def by_key(rows: DataFrame, key: str, n_rows: int | None = None) -> Ordering:
+def by_key(rows: DataFrame, key: str, n_rows: int | None = None, rows_per_bucket: int = _ROWS_PER_BUCKET) -> Ordering:
     """Order by a unique, non-null integer or text column; text is compared as UTF-8 bytes.
 
     Bucket bounds are quantiles of a sample, so gaps and clumps in the keys cause no skew.
     ``n_rows`` only sizes the buckets; passing it, even roughly, saves a count.
     """
     n_rows = rows.count() if n_rows is None else n_rows
-    share = _SAMPLES_PER_BUCKET * _bucket_count(rows, n_rows) / max(n_rows, 1)
+    share = _SAMPLES_PER_BUCKET * _bucket_count(rows, n_rows, rows_per_bucket) / max(n_rows, 1)
     sample = rows.selectExpr(quoted(key)).where(f"{uniform('bounds', quoted(key))} < {literal(share)}")
     keys = sorted(value for (value,) in sample.collect())
     return _counted(rows, [quoted(key)], keys[_SAMPLES_PER_BUCKET::_SAMPLES_PER_BUCKET])

@@ -20,6 +20,7 @@ from millrace.sources.store import Parts, save_table, serial_name
 from millrace.sources.tables import read_table
 
 _IS_SAMPLE = "pair_status = 'ok'"
+_SHARDS_PER_TASK = 4
 _FOLDERS = (IMAGE_FOLDER, LABEL_FOLDER)
 
 
@@ -34,11 +35,16 @@ def checked_pairs(files: DataFrame, strict: bool = False) -> DataFrame:
     return require(pairs, _IS_SAMPLE) if strict else pairs
 
 
-def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int) -> DataFrame:
-    """Samples are numbered by their names alone, and only then joined to the image bytes."""
-    numbers = by_key(pairs.where(_IS_SAMPLE).select("stem", "class_id"), "stem", n_samples).numbered("sample_no")
-    images = spread(image_pairs.image_files(files).selectExpr("stem", "payload AS image"))
-    return images.join(numbers, "stem").select("sample_no", "stem", "class_id", "image")
+def _count_and_bytes(pairs: DataFrame) -> tuple[int, int]:
+    return pairs.where(_IS_SAMPLE).selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
+
+
+def _numbered_samples(files: DataFrame, pairs: DataFrame, n_samples: int, n_bytes: int) -> DataFrame:
+    """The order is worked out from the names alone, so the image bytes are shuffled just once."""
+    per_task = _SHARDS_PER_TASK * shard_size(n_samples, n_bytes)
+    ordering = by_key(pairs.where(_IS_SAMPLE).select("stem", "class_id"), "stem", n_samples, per_task)
+    images = image_pairs.image_files(files).selectExpr("stem", "payload AS image")
+    return ordering.numbered_with(images, "stem", "sample_no").select("sample_no", "stem", "class_id", "image")
 
 
 def export_images(files: DataFrame, folder: str, strict: bool = False) -> DataFrame:
@@ -48,13 +54,13 @@ def export_images(files: DataFrame, folder: str, strict: bool = False) -> DataFr
     read back by name, because listing one flat folder is work for a single task.
     """
     spark, pairs = files.sparkSession, materialize(checked_pairs(files, strict), "pairs")
-    n_samples = pairs.where(_IS_SAMPLE).count()
+    n_samples, n_bytes = _count_and_bytes(pairs)
     payloads = {
         f"'{IMAGE_FOLDER}/' || string(sample_no) || '{IMAGE_SUFFIX}'": "image",
         f"'{LABEL_FOLDER}/' || string(sample_no) || '{LABEL_SUFFIX}'": "binary(string(class_id))",
     }
     exported = rows({"file_path": path, "payload": payload} for path, payload in payloads.items())
-    write_files(_numbered_samples(files, pairs, n_samples).selectExpr(exported), folder, _FOLDERS)
+    write_files(_numbered_samples(files, pairs, n_samples, n_bytes).selectExpr(exported), folder, _FOLDERS)
 
     n_tasks = max(spark.sparkContext.defaultParallelism, n_samples // FILES_PER_TASK)
     numbers = spark.range(n_samples, numPartitions=n_tasks).toDF("sample_no")
@@ -69,8 +75,8 @@ def pack_images(
     errors = pairs.where(f"NOT {_IS_SAMPLE}").select("stem", "pair_status")
 
     def pack() -> ShardedDataset:
-        n_samples, n_bytes = pairs.where(_IS_SAMPLE).selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first()
-        samples = _numbered_samples(files, pairs, n_samples)
+        n_samples, n_bytes = _count_and_bytes(pairs)
+        samples = _numbered_samples(files, pairs, n_samples, n_bytes)
         return ShardedDataset.write(samples, folder, samples_per_shard or shard_size(n_samples, n_bytes))
 
     dataset, _ = concurrently(files.sparkSession, [pack, partial(save_table, errors, f"{folder}/errors")])

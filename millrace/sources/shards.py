@@ -34,12 +34,16 @@ class ShardedDataset:
 
     @classmethod
     def write(cls, samples: DataFrame, folder: str, samples_per_shard: int) -> "ShardedDataset":
-        """Pack rows whose ``sample_no`` runs from 0 without gaps, replacing an earlier version."""
+        """Pack rows whose ``sample_no`` runs from 0 without gaps, replacing an earlier version.
+
+        Rows are written where they lie. Partitions should hold ranges of numbers, as they do after
+        an ``Ordering``, or every shard ends up in many small files.
+        """
         spark = samples.sparkSession
         placed = samples.selectExpr("*", f"int(sample_no div {samples_per_shard}) AS shard_no")
 
         def write(path: str) -> None:
-            packed = placed.repartition("shard_no").sortWithinPartitions("shard_no", "sample_no")
+            packed = placed.sortWithinPartitions("shard_no", "sample_no")
             packed.write.partitionBy("shard_no").parquet(f"{path}/shards", compression="zstd")
             write_rows(spark, [], placed.schema, f"{path}/schema")
             written = spark.read.schema(placed.schema).parquet(f"{path}/shards")

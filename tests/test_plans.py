@@ -8,6 +8,7 @@ from millrace import wine
 from millrace.models.shapley import attributions
 from millrace.operators import labelling
 from millrace.operators.nearest import nearest
+from millrace.operators.ordering import by_key
 from millrace.plans import annotation, chat, data_checks, images, preparation, retrieval, runs, scoring, synthetic
 from millrace.runtime import spread
 from millrace.sources.tables import read_table
@@ -42,6 +43,13 @@ def test_splitting_and_scaling_move_no_rows(spark, small_dir, plan_of, query):
     assert "Exchange" not in plan_of(query(spark, small_dir))
 
 
+def test_bulky_columns_are_joined_and_numbered_in_one_shuffle(spark, plan_of):
+    bulky = spark.range(1000).selectExpr("id", "string(id) AS payload")
+    numbered = by_key(spark.range(0, 1000, 2), "id").numbered_with(bulky, "id")
+    assert plan_of(numbered).count("Exchange") == 1
+    assert sorted(numbered.collect()) == [(key, str(key), key // 2) for key in range(0, 1000, 2)]
+
+
 def test_a_scan_with_enough_splits_is_not_spread(spark):
     wide = spark.range(10_000, numPartitions=4 * spark.sparkContext.defaultParallelism)
     assert spread(wide) is wide

@@ -26,9 +26,8 @@ def test_clumped_keys_are_numbered_and_cut_exactly(spark, n_rows):
     assert max(np.diff(ordering.starts)) <= max(n_rows / 4, 32)
 
 
-def test_numbering_with_the_bucket_count_of_a_large_table(spark, monkeypatch):
-    monkeypatch.setattr("millrace.operators.ordering._ROWS_PER_BUCKET", 40)
-    ordering = by_key(spark.range(0, 120_000, 3), "id")
+def test_numbering_with_the_bucket_count_of_a_large_table(spark):
+    ordering = by_key(spark.range(0, 120_000, 3), "id", rows_per_bucket=40)
     assert len(ordering.bounds) > 900
     assert ordering.numbered().where("id = 3 * row_no").count() == 40_000
 
