@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame
 from millrace.functions.keyed_random import Seed, uniform
 from millrace.functions.sql import columns, literal
 from millrace.llm.frames import broadcast_if_small, settle
-from millrace.llm.text_sql import count_matches
-from millrace.llm.words import UNSPACED
+from millrace.llm.text_sql import UNSPACED, count_matches
 from millrace.operators.ordering import by_key
 
 # Never null, and ordered as the sources are, with the null source last.

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.sql import literal
 from millrace.llm.decontamination import find_contamination
 from millrace.llm.language_model import score_documents
+from millrace.llm.license_rules import STOCK_PHRASES
+from millrace.llm.licenses import scan_licenses
 from millrace.llm.mixing import Mix, cycled_weights, plan_mix
 from millrace.llm.near_duplicates import near_duplicate_components
 from millrace.llm.quality import judge_quality
@@ -98,3 +100,18 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, repetition and compression measures, and whether it is kept."""
     return judge_quality(spread(read_corpus_table(spark, data_dir)))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence labels. The places of the three stock phrases count even where they are suppressed."""
+    scanned = scan_licenses(spread(read_corpus_table(spark, data_dir)))
+    return scanned.selectExpr("*", f"filter(matches, found -> found.rule_no < {len(STOCK_PHRASES)}) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )

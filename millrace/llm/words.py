@@ -9,10 +9,7 @@ import pyarrow as pa
 import xxhash
 
 from millrace.llm.arrays import GOLDEN, bounds_of, covered, list_rows, mix, pack_rows, ranges, row_sums, unpack_rows
-
-# A word ends at ASCII white space, or at any ASCII character other than a letter or digit.
-UNSPACED = r"[^\x20\x09-\x0D]+"
-ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from millrace.llm.text_sql import ALPHANUMERIC, UNSPACED
 
 SPANS = "array<struct<first_word: bigint, n_words: bigint>>"
 
