@@ -11,13 +11,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.arrays import to_matrix
+from millrace.functions.arrays import to_lists, to_matrix
 from millrace.models.features import feature_vector
 from millrace.operators.inference import predict
-from millrace.runtime import broadcast_model
+from millrace.runtime import arrow_schema, broadcast_model
+from millrace.sources.codecs import encode_parquet
+from millrace.sources.filesystem import write_bytes
+from millrace.sources.store import publish
+from millrace.sources.tables import SCHEMAS
 
+FOREST_SCHEMA = f"{SCHEMAS['forest_trees']}, classes array<bigint>"
 # About 100 bytes per node are broadcast.
 MAX_NODES = 5_000_000
 # Probabilities this close are a tie, so that the order of summation cannot pick the class.
@@ -56,6 +61,16 @@ class Tree:
         feature, threshold = (nodes.field(name).fill_null(0).to_numpy() for name in ("feature_no", "threshold"))
         return cls(feature, threshold, children, counts / np.maximum(sizes, 1)[:, None], sizes, levels)
 
+    def to_nodes(self) -> pa.StructArray:
+        """The inverse of ``from_nodes``, without the nodes that lie below the last level."""
+        splitting = np.concatenate([np.zeros(0, int), *self.levels])
+        kept = np.union1d([0], self.children[splitting])
+        is_leaf, (left, right) = ~np.isin(kept, splitting), np.searchsorted(kept, self.children[kept]).T
+        split = {"feature_no": self.feature[kept], "threshold": self.threshold[kept], "left_no": left, "right_no": right}
+        counts = to_lists(np.rint(self.shares[kept] * self.sizes[kept, None]).astype(np.int64))
+        fields = [pa.array(values, mask=is_leaf) for values in split.values()]
+        return pa.StructArray.from_arrays([*fields, counts], [*split, "class_counts"])
+
     def leaves(self, scaled: np.ndarray) -> np.ndarray:
         """The node at which each row's walk ends; all rows descend one level at a time."""
         values, row_starts = scaled.ravel(), np.arange(len(scaled)) * scaled.shape[1]
@@ -92,6 +107,16 @@ class Forest:
             raise ValueError(f"The trees' class counts do not match the ascending classes {classes}")
         return cls(classes, np.array(rows["scaler_mean"][0].as_py()), np.array(rows["scaler_scale"][0].as_py()), trees)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the forest, with its scaler, as a forest table."""
+        nodes = [tree.to_nodes() for tree in self.trees]
+        table = arrow_schema(FOREST_SCHEMA).empty_table()
+        if nodes:
+            means, scales, classes = (to_lists(np.tile(row, (len(nodes), 1))) for row in (self.mean, self.scale, self.classes))
+            by_tree = pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)]), pa.concat_arrays(nodes))
+            table = pa.table([np.arange(len(nodes)), means, scales, by_tree, classes], table.column_names).cast(table.schema)
+        publish(spark, folder, lambda path: write_bytes(spark, f"{path}/part-00000.parquet", encode_parquet(table)))
+
     def pruned(self, n_trees: int, max_depth: int | None) -> "Forest":
         """The first ``n_trees`` trees, with the nodes at ``max_depth`` turned into leaves."""
         return replace(self, trees=[replace(tree, levels=tree.levels[:max_depth]) for tree in self.trees[:n_trees]])

@@ -2,9 +2,10 @@
 
 import itertools
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +16,14 @@ from millrace.functions.keyed_random import content_hash
 from millrace.functions.sql import literal
 from millrace.models.features import Scaler, is_usable
 from millrace.models.forest import Forest, score
-from millrace.models.forest_training import GrowingForest, Growth, TrainingSet, training_set
+from millrace.models.forest_training import (
+    MAX_TRAINING_ROWS,
+    GrowingForest,
+    Growth,
+    OutOfTime,
+    TrainingSet,
+    training_set,
+)
 from millrace.operators.metrics import classification_report
 from millrace.operators.sampling import train_test_split
 from millrace.runtime import concurrently
@@ -36,7 +44,11 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class Search:
-    """A grid of settings and the limits on trying it. Trials under way when time is up may finish."""
+    """A grid of settings and the limits on trying it.
+
+    ``concurrency`` bounds both the trials and the fits at a time. Once ``max_seconds`` are up no further
+    trial or grove begins; groves under way are finished and kept for a restart.
+    """
 
     n_trees: Sequence[int] = (100,)
     max_depth: Sequence[int | None] = (None,)
@@ -49,6 +61,10 @@ class Search:
         """Read a configuration whose keys are this class's fields."""
         return cls(**json.loads(text))
 
+    def deadline(self) -> float:
+        """When time is up, on the monotonic clock, for a search that begins now."""
+        return math.inf if self.max_seconds is None else time.monotonic() + self.max_seconds
+
     def settings(self) -> list[Setting]:
         """The whole grid, by size and then depth."""
         return list(itertools.starmap(Setting, itertools.product(self.n_trees, self.max_depth)))
@@ -81,11 +97,19 @@ class HoldOut:
 
 
 @contextmanager
-def hold_out(samples: DataFrame, key: str, features: Sequence[str], label: str, folder: str) -> Iterator[HoldOut]:
+def hold_out(
+    samples: DataFrame,
+    key: str,
+    features: Sequence[str],
+    label: str,
+    folder: str,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> Iterator[HoldOut]:
     """Set unusable samples aside, split the rest 70/30 and fit the scaler on the training side.
 
     All three are stored in ``folder`` and taken from there on a restart, so that every trial of
     a study sees the same split. A folder that was begun with other samples is refused.
+    Trees learn from at most ``max_training_rows``; the split, scaler, counts and scores cover every row.
     """
     spark, usable = samples.sparkSession, is_usable(samples, features, label)
 
@@ -105,25 +129,26 @@ def hold_out(samples: DataFrame, key: str, features: Sequence[str], label: str,
     split = spark.read.parquet(f"{prepared}/samples")
     sizes = split.selectExpr("count_if(split_name = 'train')", "count_if(split_name = 'test')").first()
     scaler = Scaler.load(spark, f"{prepared}/scaler")
-    with training_set(split.where("split_name = 'train'"), key, label, scaler) as training:
+    with training_set(split.where("split_name = 'train'"), key, label, scaler, max_training_rows) as training:
         yield HoldOut(split, label, training, *sizes)
 
 
 def _run_trials(
     data: HoldOut, settings: Sequence[Setting], forest_for: Callable[[int], Forest], folder: str, limits: Search
 ) -> DataFrame:
-    """Record the trials that ``folder`` lacks, largest forest first, and return all its records."""
+    """Record the trials that ``folder`` lacks, smallest forest first, and return all its records."""
     records = Parts.for_work(data.samples.sparkSession, folder, list(dict.fromkeys(settings)))
-    began = time.monotonic()
+    deadline = limits.deadline()
 
     def run(trial_no: int) -> None:
         def write(path: str) -> None:
             data.trial(trial_no, settings[trial_no], forest_for(trial_no)).write.parquet(path)
 
-        if limits.max_seconds is None or time.monotonic() - began < limits.max_seconds:
-            records.add(serial_name(trial_no), write)
+        if time.monotonic() < deadline:
+            with suppress(OutOfTime):
+                records.add(serial_name(trial_no), write)
 
-    order = sorted(range(len(settings))[: limits.max_trials], key=lambda trial_no: -settings[trial_no].n_trees)
+    order = sorted(range(len(settings))[: limits.max_trials], key=lambda trial_no: settings[trial_no].n_trees)
     concurrently(records.spark, [partial(run, trial_no) for trial_no in order], limits.concurrency)
     return records.read(TRIAL_SCHEMA)
 
@@ -131,12 +156,19 @@ def _run_trials(
 def search_settings(data: HoldOut, search: Search, folder: str, growth: Growth = Growth()) -> DataFrame:
     """Evaluate a grid of settings, at the cost of fitting only its largest forest.
 
-    Every smaller or shallower forest is a part of that one, which is saved in ``folder/forest``.
+    Every smaller or shallower forest is a part of that one, which grows in ``folder/forest``. The first
+    of the most accurate trials ``is_best``, and its model is published in ``folder/best``.
     """
     settings = search.settings()
-    deepest = None if None in search.max_depth else max(search.max_depth)
-    shared = GrowingForest(data.training, f"{folder}/forest", max(search.n_trees), replace(growth, max_depth=deepest))
-    return _run_trials(data, settings, lambda trial_no: shared.first(*settings[trial_no]), f"{folder}/trials", search)
+    growth = replace(growth, max_depth=None if None in search.max_depth else max(search.max_depth))
+    shared = GrowingForest(
+        data.training, f"{folder}/forest", max(search.n_trees), growth, search.concurrency, search.deadline()
+    )
+    trials = _run_trials(data, settings, lambda trial_no: shared.first(*settings[trial_no]), f"{folder}/trials", search)
+    best = trials.selectExpr("max_by(trial_no, struct(accuracy, -trial_no))").first()[0]
+    if best is not None:
+        shared.first(*settings[best]).save(trials.sparkSession, f"{folder}/best")
+    return trials.selectExpr("*", f"trial_no = {literal(best)} AS is_best")
 
 
 def fit_forest(data: HoldOut, setting: Setting, folder: str, growth: Growth = Growth()) -> Forest:

@@ -1,4 +1,7 @@
-"""Training, tuning and releasing random forests."""
+"""Training, tuning and releasing random forests.
+
+Every job takes ``max_training_rows``, the most labelled rows that its trees learn from.
+"""
 
 from contextlib import AbstractContextManager
 
@@ -10,7 +13,7 @@ from millrace.functions.rules import label_set
 from millrace.functions.sql import columns, literal
 from millrace.models.features import Scaler
 from millrace.models.forest import score
-from millrace.models.forest_training import GrowingForest, Growth, training_set
+from millrace.models.forest_training import MAX_TRAINING_ROWS, GrowingForest, Growth, training_set
 from millrace.models.shapley import attributions, rank_features
 from millrace.models.tuning import HoldOut, Search, Setting, fit_forest, hold_out, repeat_setting, search_settings
 from millrace.operators.metrics import accuracy, accuracy_gates, classification_report
@@ -34,9 +37,11 @@ _FAULT_TREES = 10
 _FAULT_GROWTH = Growth(max_depth=14, features_per_split="all", thresholds_per_feature=128)
 
 
-def wine_hold_out(samples: DataFrame, folder: str) -> AbstractContextManager[HoldOut]:
+def wine_hold_out(
+    samples: DataFrame, folder: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> AbstractContextManager[HoldOut]:
     """The stored 70/30 split of wine samples on which the jobs in ``folder`` work."""
-    return hold_out(samples, wine.KEY, wine.FEATURES, wine.LABEL, folder)
+    return hold_out(samples, wine.KEY, wine.FEATURES, wine.LABEL, folder, max_training_rows)
 
 
 def lab_file_samples(lines: DataFrame, folder: str) -> DataFrame:
@@ -50,32 +55,46 @@ def lab_file_samples(lines: DataFrame, folder: str) -> DataFrame:
     return loads.read("samples").selectExpr(f"file_path || ':' || string(line_no) AS {wine.KEY}", *wine.VALUE_TYPES)
 
 
-def run_experiment(samples: DataFrame, folder: str, n_runs: int = N_RUNS, setting: Setting = Setting()) -> DataFrame:
+def run_experiment(
+    samples: DataFrame,
+    folder: str,
+    n_runs: int = N_RUNS,
+    setting: Setting = Setting(),
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Fit and evaluate the wine forest ``n_runs`` times, and return the run table kept in ``folder``."""
-    with wine_hold_out(samples, folder) as data:
+    with wine_hold_out(samples, folder, max_training_rows) as data:
         return repeat_setting(data, setting, n_runs, folder).withColumnRenamed("trial_no", "run_no")
 
 
-def run_search(samples: DataFrame, folder: str, search: Search = GRID) -> DataFrame:
-    """Try wine forest settings within the search's limits; ``is_best`` marks the first most accurate."""
-    with wine_hold_out(samples, folder) as data:
-        trials = search_settings(data, search, folder)
-    best = trials.selectExpr("max_by(trial_no, struct(accuracy, -trial_no))").first()[0]
-    return trials.selectExpr("*", f"trial_no = {literal(best)} AS is_best")
+def run_search(
+    samples: DataFrame, folder: str, search: Search = GRID, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Try wine forest settings within the search's limits, and publish the winner in ``folder/best``."""
+    with wine_hold_out(samples, folder, max_training_rows) as data:
+        return search_settings(data, search, folder)
 
 
-def train_and_predict(samples: DataFrame, folder: str, setting: Setting = Setting()) -> DataFrame:
+def train_and_predict(
+    samples: DataFrame, folder: str, setting: Setting = Setting(), max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Save a wine forest in ``folder/model``, and score both sides' raw rows with the reloaded model."""
-    with wine_hold_out(samples, folder) as data:
+    with wine_hold_out(samples, folder, max_training_rows) as data:
         return score(spread(data.samples), fit_forest(data, setting, f"{folder}/model"), wine.FEATURES)
 
 
-def check_model(samples: DataFrame, folder: str, setting: Setting = Setting(), strict: bool = False) -> DataFrame:
+def check_model(
+    samples: DataFrame,
+    folder: str,
+    setting: Setting = Setting(),
+    strict: bool = False,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Train a wine forest and judge its split sizes, output size and accuracy, in one row.
 
     The per-class report is published in ``folder/report``. With ``strict``, a failed gate raises.
     """
-    with wine_hold_out(samples, folder) as data:
+    with wine_hold_out(samples, folder, max_training_rows) as data:
         predictions = materialize(data.predictions(fit_forest(data, setting, f"{folder}/model")), "predictions")
     save_table(classification_report(predictions, wine.LABEL, "prediction"), f"{folder}/report")
     sides = split_checks(data.samples, f"{wine.LABEL} IS NOT NULL", ["train", "test"])
@@ -92,7 +111,7 @@ def check_model(samples: DataFrame, folder: str, setting: Setting = Setting(), s
     return require(verdict, "splits_ok AND n_predictions = n_test AND above_50 AND above_60") if strict else verdict
 
 
-def train_fault_classifier(reviewed: DataFrame, folder: str) -> DataFrame:
+def train_fault_classifier(reviewed: DataFrame, folder: str, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """Learn from people's labels whether a reading shows a fault, and predict it for every row.
 
     A missing measure is taken to be the training median, a value that signals no fault. The
@@ -108,7 +127,7 @@ def train_fault_classifier(reviewed: DataFrame, folder: str) -> DataFrame:
     scaler = Scaler.centring_on_medians(split.where("split_name = 'train'"), press.MEASURES)
     filled = scaler.fill_gaps(split)
     train = filled.where("split_name = 'train'").selectExpr("*", "int(faulty) AS label")
-    with training_set(train, "review_id", "label", scaler) as data:
+    with training_set(train, "review_id", "label", scaler, max_training_rows) as data:
         forest = GrowingForest(data, f"{folder}/model", _FAULT_TREES, _FAULT_GROWTH).first(_FAULT_TREES)
 
     scored = score(filled, forest, press.MEASURES)

@@ -54,6 +54,10 @@ class Parts:
             raise ValueError(f"{folder} was begun with other data or other settings; use a new folder")
         return cls(spark, folder)
 
+    def is_claimed(self) -> bool:
+        """Whether the parts make up one piece of work, rather than being versions of a table."""
+        return bool(find_paths(self.spark, f"{self.folder}/_WORK-*"))
+
     def paths(self, pattern: str = "*") -> dict[str, str]:
         """The path of each complete part, by ascending name."""
         markers = find_paths(self.spark, f"{self.folder}/{pattern}.*/{_MARKER}")

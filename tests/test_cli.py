@@ -64,7 +64,7 @@ def test_images_from_folders_to_a_training_pass(run):
 def test_a_forest_from_lab_files_to_explanations(spark, run, tmp_path):
     (tmp_path / "search.json").write_text('{"n_trees": [2, 4], "max_depth": [3], "max_seconds": 3600}')
     run("tune {bucket}/wine {out}/study --csv --config {out}/search.json")
-    run("predict {out}/study/forest {tables}/wine_samples.parquet {out}/scored")
+    run("predict {out}/study/best {tables}/wine_samples.parquet {out}/scored")
     run("explain {out}/study/forest {bucket}/wine {out}/own --csv --n 3")
     run("explain {tables}/forest_trees.parquet {tables}/wine_samples.parquet {out}/saved --n 3")
     assert load_table(spark, f"{tmp_path}/scored").where("prediction BETWEEN 3 AND 8").count() > 100

@@ -1,19 +1,22 @@
 """Scoring, explaining, growing and tuning forests."""
 
 import math
+import threading
 from collections import Counter
 from dataclasses import replace
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from millrace import wine
+from millrace.models import forest_training
 from millrace.models.features import Scaler
-from millrace.models.forest import Forest, score
+from millrace.models.forest import FOREST_SCHEMA, MAX_NODES, Forest, score
 from millrace.models.forest_training import (
-    FOREST_SCHEMA,
+    MAX_TRAINING_ROWS,
     GrowingForest,
     Growth,
     grove_estimator,
@@ -167,6 +170,65 @@ def test_a_saved_forest_predicts_as_it_did_before_saving(spark, tmp_path):
     assert len(np.unique(forest.pruned(1, 2).probabilities(points), axis=0)) <= 4
 
 
+def test_a_tiny_class_is_learnt_among_ten_thousand_rows(spark, tmp_path):
+    train = spark.range(10_000).selectExpr("id", "double(id < 2) AS a", "double(id % 2) AS b", "if(id < 2, 9, id % 2) AS y")
+    with training_set(train, "id", "y", Scaler.fit(train, "ab")) as data:
+        forest = GrowingForest(data, str(tmp_path), 25).first(25)
+    assert_rows(score(train.where("id < 4"), forest, "ab").select("id", "prediction"), enumerate([9, 9, 0, 1]))
+
+
+def test_only_the_rows_learnt_from_are_bounded(spark, data_dir, tmp_path):
+    assert 200 * 2 * 0.64 * MAX_TRAINING_ROWS < MAX_NODES
+    samples = read_table(spark, data_dir, "wine_samples")
+    bounded, again, whole = (
+        sorted(forests.train_and_predict(rows, f"{tmp_path}/{no}", QUICK, bound).select(wine.KEY, "split_name", "probability").collect())
+        for no, (rows, bound) in enumerate([(samples, 200), (samples.repartition(5), 200), (samples, MAX_TRAINING_ROWS)])
+    )
+    assert bounded == again != whole and [row[:2] for row in bounded] == [row[:2] for row in whole]
+    assert all(150 < tree.sizes[0] < 250 for tree in load_forest(spark, f"{tmp_path}/0/model").trees)
+    with pytest.raises(ValueError, match="new folder"):
+        forests.train_and_predict(samples, f"{tmp_path}/0", QUICK, 300)
+
+
+def test_the_experiment_records_five_equal_runs(spark, data_dir):
+    runs = sorted(forests.wine_experiment_job(spark, data_dir).collect())
+    assert [run[:3] for run in runs] == [(no, 100, None) for no in range(5)]
+    assert len({run.accuracy for run in runs}) == 1 and runs[0].accuracy > 0.6
+
+
+def test_the_grid_has_twelve_accurate_trials(spark, data_dir):
+    trials = sorted(forests.wine_grid_search_job(spark, data_dir).collect())
+    assert [trial[1:3] for trial in trials] == list(product([50, 100, 200], [None, 10, 20, 30]))
+    assert all(trial.accuracy > 0.6 for trial in trials)
+
+
+def test_the_budget_admits_sixteen_settings_and_one_is_best(spark, data_dir):
+    trials = sorted(forests.wine_budgeted_search_job(spark, data_dir).collect())
+    assert [trial[1:3] for trial in trials] == list(product([50, 100, 150, 200], [None, 10, 20, 30]))
+    (best,) = (trial for trial in trials if trial.is_best)
+    assert best.setting_no == np.argmax([trial.accuracy for trial in trials]) and best.accuracy > 0.6
+
+
+def test_the_full_forest_passes_its_release_gates(spark, data_dir):
+    (verdict,) = forests.wine_model_checks_job(spark, data_dir).collect()
+    assert verdict.splits_ok and verdict.n_predictions == verdict.n_test and verdict.above_50 and verdict.above_60
+
+
+def test_a_search_fits_no_more_at_once_and_no_longer_than_it_may(spark, data_dir, tmp_path, monkeypatch):
+    threads = []
+
+    def estimator(*arguments):
+        threads.append(threading.current_thread())
+        return grove_estimator(*arguments)
+
+    monkeypatch.setattr(forest_training, "grove_estimator", estimator)
+    monkeypatch.setattr(forest_training, "time", SimpleNamespace(monotonic=lambda: math.inf if len(threads) >= 3 else 0))
+    search = Search(n_trees=[200, 50], max_depth=[2], max_seconds=3600, concurrency=1)
+    trials = forests.run_search(read_table(spark, data_dir, "wine_samples"), str(tmp_path), search)
+    assert_rows(trials.select("n_trees", "is_best"), [(50, True)])
+    assert len(list(tmp_path.glob("forest/*/_COMPLETE"))) == 3 and threads[0] is threads[1]
+
+
 def test_the_wine_forest_beats_the_baseline(spark, data_dir):
     rows = forests.wine_forest_predictions(spark, data_dir).collect()
     test, train = ([row for row in rows if row.split_name == side] for side in ("test", "train"))
@@ -205,10 +267,21 @@ def test_a_search_keeps_to_its_limits_and_resumes(spark, data_dir, tmp_path):
     accuracies = [trial.accuracy for trial in trials]
     assert [trial.trial_no for trial in trials if trial.is_best] == [np.argmax(accuracies)]
     assert accuracies[4] == accuracies[5] > accuracies[3]
+    best, winner = trials[np.argmax(accuracies)], load_forest(spark, f"{tmp_path}/best")
+    assert (len(winner.trees), max(len(tree.levels) for tree in winner.trees)) == (best.n_trees, best.max_depth)
     with pytest.raises(ValueError, match="other settings"):
         run(Search(n_trees=[4], max_depth=[5]))
 
 
+def test_the_published_winner_has_the_best_trials_accuracy(spark, data_dir, tmp_path):
+    search = Search(n_trees=[4, 9], max_depth=[2, 8], max_trials=1)
+    (best,) = forests.run_search(read_table(spark, data_dir, "wine_samples"), str(tmp_path), search).collect()
+    winner = load_forest(spark, f"{tmp_path}/best", wine.CLASSES)
+    scored = score(spark.read.parquet(f"{tmp_path}/split.*/samples").where("split_name = 'test'"), winner, wine.FEATURES)
+    assert len(winner.trees) == 4 and all(len(tree.sizes) <= 7 for tree in winner.trees)
+    assert scored.selectExpr("avg(int(prediction = quality))").first()[0] == pytest.approx(best.accuracy)
+
+
 @pytest.mark.parametrize("n_samples, n_train, n_test", [(0, 0, 0), (1, 0, 1), (2, 1, 1)])
 def test_model_checks_on_next_to_no_samples(spark, tmp_path, n_samples, n_train, n_test):
     rows = [dict.fromkeys(wine.FEATURES, 1.0) | {"sample_id": no, "quality": 5 + no} for no in range(n_samples)]
