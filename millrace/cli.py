@@ -11,6 +11,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import wine
+from millrace.functions.keyed_random import content_hash
 from millrace.models.forest import score
 from millrace.models.forest_training import load_forest
 from millrace.models.tuning import Search
@@ -32,13 +33,15 @@ from millrace.plans import (
     synthetic,
 )
 from millrace.sources.delimited import read_lines
-from millrace.sources.files import folder_checksums, stream_files
+from millrace.sources.files import folder_checksums, stream_files, unstreamed_files
 from millrace.sources.shards import ShardedDataset
 from millrace.sources.store import FileLoads, load_table, save_table
 from millrace.streaming.presses import annotate_arrivals
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {}
 
+_SECONDS_BETWEEN_LISTINGS = 900
+
 
 def command(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Offer a function as a command. Parameters with a default become options."""
@@ -60,11 +63,19 @@ def annotate(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 @command
 def watch_press(spark: SparkSession, source: str, target: str, every: str | None = None) -> DataFrame:
-    """Label the press CSV files that are new in a folder; with --every '1 minute', keep watching."""
+    """Label the press CSV files that are new in a folder; with --every '1 minute', keep watching.
+
+    Files that are passed over, being empty or named like uploads under way, are listed in TARGET/passed-over.
+    """
     job = annotate_arrivals(stream_files(spark, source, "*.csv"), target)
-    if every:
-        job.follow(every).awaitTermination()
-    return job.catch_up()
+    query, listed = job.follow(every) if every else None, None
+    while True:
+        passed_over = unstreamed_files(spark, source, ".csv")
+        if listed != (listed := passed_over.selectExpr("count(*)", content_hash(["file_path"])).first()):
+            save_table(passed_over, f"{target}/passed-over")
+            print(f"Files passed over: {listed[0]}; see {target}/passed-over", file=sys.stderr)
+        if query is None or query.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+            return job.catch_up()
 
 
 @command
@@ -156,7 +167,7 @@ def baseline(
 ) -> DataFrame:
     """Fit the most-frequent-class model on wine samples and score them with it."""
     samples = _wine_samples(spark, source, target, csv)
-    return save_table(scoring.score_with_baseline(samples, wine.FEATURES, wine.LABEL, batch_size), target)
+    return save_table(scoring.score_with_baseline(samples, wine.LABEL, batch_size), target)
 
 
 @command

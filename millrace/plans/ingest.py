@@ -70,8 +70,9 @@ def write_manifest(file_checksums: DataFrame, folder: str) -> DataFrame:
 
 def list_rejected(decoded: Decoded, folder: str) -> DataFrame:
     """Publish the list of unreadable files in ``folder`` and return the rows of the others."""
-    save_table(decoded.rejected, folder)
-    return decoded.rows
+    stored = decoded.stored()
+    save_table(stored.rejected, folder)
+    return stored.rows
 
 
 def stored_files(spark: SparkSession, data_dir: str, folder: str, suffix: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Scoring whole tables with finished models, and explaining a forest's predictions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,7 @@ from millrace import wine
 from millrace.functions.sql import literal, rows
 from millrace.models import stand_ins
 from millrace.models.baseline import MajorityModel
-from millrace.models.features import feature_vector, has_all_features, is_usable
+from millrace.models.features import has_all_features, is_usable
 from millrace.models.forest import Forest, score
 from millrace.models.shapley import attributions, rank_features
 from millrace.operators.inference import BATCH_SIZE, Model, predict
@@ -20,12 +20,10 @@ from millrace.sources.store import save_table
 from millrace.sources.tables import read_table
 
 
-def score_with_baseline(
-    samples: DataFrame, features: Sequence[str], label: str, batch_size: int = BATCH_SIZE
-) -> DataFrame:
-    """Fit the most-frequent-class model and add its ``prediction``, through the same batches as any model."""
+def score_with_baseline(samples: DataFrame, label: str, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Fit the most-frequent-class model and add its ``prediction``, in batches that need no features."""
     model = MajorityModel.fit(samples, label)
-    return predict(samples, lambda: model, MajorityModel.OUTPUTS, feature_vector(features), batch_size)
+    return predict(samples, lambda: model, MajorityModel.OUTPUTS, "CAST(array() AS array<double>)", batch_size)
 
 
 def explain_sample(samples: DataFrame, forest: Forest, folder: str, n: int = 100) -> DataFrame:

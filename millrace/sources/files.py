@@ -23,6 +23,7 @@ from millrace.sources.tables import FILES_PER_BATCH, SCHEMAS
 
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 FILES_PER_TASK = 10_000
+IS_HIDDEN = "left(file_path, 1) IN ('_', '.')"
 _BYTES_PER_TASK = 256 << 20
 _BYTES_PER_BATCH = 16 << 20
 _BYTES_PER_READ = 1 << 20
@@ -83,7 +84,16 @@ def read_files(
 
     A file is one cell, so it must be under 2 GB.
     """
-    uri, schema = task_uri(spark, folder), SCHEMAS["stored_files"]
+    return fetch_files(_named(list_files(spark, folder, subfolders, recursive=False), suffix), folder)
+
+
+def _named(listing: DataFrame, suffix: str) -> DataFrame:
+    return listing.where(f"endswith(file_path, {literal(suffix)})")
+
+
+def fetch_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The files of a listing of ``folder``, with their payloads."""
+    uri, schema = task_uri(listing.sparkSession, folder), SCHEMAS["stored_files"]
     layout = arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +109,23 @@ def read_files(
                     held, held_bytes = [], 0
             yield pa.RecordBatch.from_pylist(held, layout)
 
-    listing = list_files(spark, folder, subfolders, recursive=False)
-    return listing.where(f"endswith(file_path, {literal(suffix)})").mapInArrow(fetch, schema)
+    return listing.mapInArrow(fetch, schema)
+
+
+def unstreamed_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The files of ``folder`` that ``stream_files`` passes over, each with the ``reason``."""
+    reason = f"CASE WHEN {IS_HIDDEN} THEN 'name starts with _ or .' WHEN size_bytes = 0 THEN 'empty' END"
+    listing = _named(list_files(spark, folder, recursive=False), suffix)
+    return listing.selectExpr("file_path", "size_bytes", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
 def stream_files(
     spark: SparkSession, folder: str, pattern: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The non-empty files that arrive under ``folder`` and match a glob such as ``press/*.csv``."""
+    """The non-empty files that arrive under ``folder`` and match a glob such as ``press/*.csv``.
+
+    A name that starts with ``_`` or ``.`` marks an upload under way, which is taken once it is renamed.
+    """
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -181,10 +200,23 @@ def folder_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Decoded(NamedTuple):
-    """The rows of the readable files, and ``file_path`` and ``problem`` of the others."""
+    """The rows of the readable files, and one row with a ``problem`` for each of the others."""
+
+    outcomes: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """What the readable files hold."""
+        return self.outcomes.where("_problem IS NULL").drop("_problem")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """``file_path`` and ``problem`` of the unreadable files."""
+        return self.outcomes.where("_problem IS NOT NULL").selectExpr("file_path", "_problem AS problem")
 
-    rows: DataFrame
-    rejected: DataFrame
+    def stored(self) -> "Decoded":
+        """Decode now, so that reading both the rows and the rejected files decodes none twice."""
+        return Decoded(materialize(self.outcomes, "decoded"))
 
 
 def decode_files(
@@ -195,32 +227,31 @@ def decode_files(
     ``decode`` raises ``ValueError`` for a file it cannot read. That rejects the file, or fails the
     job if ``strict`` is set.
     """
-    declared = StructType([StructField("file_path", StringType()), *struct_type(schema)])
-    layout = arrow_schema(declared)
-
-    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table | ValueError]]:
+    declared = StructType([StructField("file_path", StringType()), *struct_type(schema)]).add("_problem", "string")
+    layout = arrow_schema(declared.toNullable())
+
+    def parts_of(path: str, payload: bytes) -> Iterator[pa.RecordBatch]:
+        try:
+            table = decode(payload)
+        except ValueError as problem:
+            if strict:
+                raise ValueError(f"Cannot read {path}: {problem}") from problem
+            yield pa.RecordBatch.from_pylist([{"file_path": path, "_problem": str(problem)}], layout)
+        else:
+            for part in table.to_batches(max_chunksize=10_000):
+                yield pa.record_batch([pa.repeat(path, len(part)), *part.columns, pa.nulls(len(part))], schema=layout)
+
+    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, held_bytes = [], 0
             for path, payload in zip(batch["file_path"].to_pylist(), batch["payload"], strict=True):
-                try:
-                    yield path, decode(payload.as_py())
-                except ValueError as problem:
-                    if strict:
-                        raise ValueError(f"Cannot read {path}: {problem}") from problem
-                    yield path, problem
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, table in outcomes(batches):
-            if isinstance(table, pa.Table):
-                for part in table.to_batches(max_chunksize=10_000):
-                    yield pa.record_batch([pa.repeat(path, len(part)), *part.columns], schema=layout)
-
-    def rejected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, problem in outcomes(batches):
-            if isinstance(problem, ValueError):
-                yield pa.record_batch({"file_path": [path], "problem": [str(problem)]})
-
-    payloads = files.select("file_path", "payload")
-    return Decoded(
-        payloads.mapInArrow(rows, declared),
-        payloads.mapInArrow(rejected, "file_path string, problem string"),
-    )
+                for part in parts_of(path, payload.as_py()):
+                    held.append(part)
+                    held_bytes += part.nbytes
+                    if held_bytes >= _BYTES_PER_BATCH:
+                        yield pa.concat_batches(held)
+                        held, held_bytes = [], 0
+            if held:
+                yield pa.concat_batches(held)
+
+    return Decoded(files.select("file_path", "payload").mapInArrow(outcomes, declared.toNullable()))

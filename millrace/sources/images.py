@@ -25,6 +25,8 @@ _RGB8 = (8, 2, 0, 0)
 _ADAM7 = ((0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1))
 # Spark cannot hold a longer array of floats in one cell.
 _MAX_VALUES = (2**31 - 1) // 4
+# No deflate stream grows by more, so a file that claims more pixels is incomplete.
+_MAX_INFLATION = 1032
 _BYTES_PER_GROUP = 1 << 20
 
 
@@ -58,12 +60,17 @@ def _inflate(payload: bytes | None) -> tuple[_Layout, bytes] | None:
     try:
         (kind, header), *rest = _chunks(payload)
         width, height, *encoding, interlace = struct.unpack(">IIBBBBB", header)
-        if kind != b"IHDR" or tuple(encoding) != _RGB8 or interlace > 1 or not 0 < 3 * width * height <= _MAX_VALUES:
+        if kind != b"IHDR" or tuple(encoding) != _RGB8 or interlace > 1 or not width * height:
             return None
+        compressed = b"".join(data for kind, data in rest if kind == b"IDAT")
+        if 3 * width * height > _MAX_INFLATION * len(compressed):
+            return None
+        if 3 * width * height > _MAX_VALUES:
+            raise OverflowError(f"An image of {width} by {height} pixels has more than a cell's {_MAX_VALUES:,} values")
         layout = _Layout(height, width, bool(interlace))
         n_bytes = sum(len(rows) * (1 + 3 * len(columns)) for rows, columns in layout.passes())
         inflater = zlib.decompressobj()
-        filtered = inflater.decompress(b"".join(data for kind, data in rest if kind == b"IDAT"), n_bytes + 1)
+        filtered = inflater.decompress(compressed, n_bytes + 1)
     except (ValueError, struct.error, zlib.error):
         return None
     return (layout, filtered) if inflater.eof and len(filtered) == n_bytes else None
@@ -119,7 +126,8 @@ def decode_images(images: DataFrame, payload: str = "payload") -> DataFrame:
     """Replace the PNG bytes in ``payload`` by ``decoded``, ``height``, ``width`` and ``pixels``.
 
     Pixels run from 0 to 1: all red values by row, then green, then blue. A file that is not a
-    complete 8-bit RGB PNG keeps its row, with ``decoded`` false and nulls.
+    complete 8-bit RGB PNG keeps its row, with ``decoded`` false and nulls. An image with more values
+    than Spark can hold in one cell fails the job.
     """
     added = struct_type("decoded boolean, height int, width int, pixels array<float>")
     schema = StructType([*images.drop(payload).schema, *added])

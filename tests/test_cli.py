@@ -40,11 +40,14 @@ def test_repaired_labels_pass_the_audit(spark, run, tmp_path):
 
 
 def test_a_watched_folder_gives_each_file_once(spark, run, tmp_path):
+    write_tree(tmp_path / "in", {"_c.csv": PRESS_HEADER, ".d.csv": PRESS_HEADER, "empty.csv": ""})
     for name, temperature in (("a 1.csv", 150), ("b.csv", 50)):
         write_tree(tmp_path / "in", {name: f"{PRESS_HEADER}\n{press_line(temperature=temperature)}"})
         run("watch-press {out}/in {out}/watched")
     rows = spark.read.parquet(f"{tmp_path}/watched/rows").select("file_path", "context")
     assert_rows(rows, [("a 1.csv", "Overheating"), ("b.csv", "")])
+    passed_over = load_table(spark, f"{tmp_path}/watched/passed-over")
+    assert_rows(passed_over.select("file_path"), zip(["_c.csv", ".d.csv", "empty.csv"]))
 
 
 def test_a_manifest_covers_the_whole_tree(spark, run, tmp_path, small_dir):

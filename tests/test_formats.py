@@ -14,7 +14,8 @@ import pytest
 from millrace.plans import conversion, ingest, scoring
 from millrace.runtime import small_table
 from millrace.sources import formats
-from millrace.sources.files import folder_checksums, read_files, write_files
+from millrace.sources.files import decode_files, folder_checksums, read_files, write_files
+from millrace.sources.store import load_table
 from tests.support import INF, NAN, assert_rows, file_rows, stored_rows, table_of, write_tree
 
 MIXED_SCHEMA = "no bigint, at timestamp_ntz, x double, `free text` string"
@@ -85,9 +86,10 @@ def test_matrix_files_are_checked(spark):
     bad |= {"objects": _npy(matrix.astype(object)), "cut": _npy(matrix)[:-1], "headless": _npy(matrix)[:30]}
     bad |= {"garbled": _npy(matrix).replace(b"}", b"(")}
     files = table_of(spark, "stored_files", file_rows({name: _npy(values) for name, values in good.items()} | bad))
-    rows, rejected = formats.scan_matrices(files, 3)
-    assert_rows(rows, [(name, no, row) for name, values in good.items() for no, row in enumerate(values.tolist())])
-    assert_rows(rejected.select("file_path"), zip(bad))
+    decoded = formats.scan_matrices(files, 3)
+    wanted = [(name, no, row) for name, values in good.items() for no, row in enumerate(values.tolist())]
+    assert_rows(decoded.rows, wanted)
+    assert_rows(decoded.rejected.select("file_path"), zip(bad))
 
 
 def test_stored_matrices_are_read_and_scored_as_numpy_does(spark, data_dir):
@@ -113,9 +115,10 @@ def test_column_json_matches_cells_by_index(spark):
     bad = [good[:-1], f"{good} x", "", "[]", '{"a":[1]}', '{"a":{"x":1}}', '{"a":{"0":"1"}}', '{"a":{"0":true}}']
     bad += ['{"a":{"0":NaN}}', '{"a":null}', b"\xff\xfe\xfd"]
     files = {"good": good, "bare": "{}"} | {f"bad{no}": body for no, body in enumerate(bad)}
-    rows, rejected = formats.scan_column_json(table_of(spark, "stored_files", file_rows(files)), "abc")
-    assert_rows(rows, [("good", -2, None, None, None), ("good", 3, 0.25, None, None), ("good", 7, -0.001, 1.0, None)])
-    assert rejected.count() == len(bad)
+    decoded = formats.scan_column_json(table_of(spark, "stored_files", file_rows(files)), "abc")
+    wanted = [("good", -2, None, None, None), ("good", 3, 0.25, None, None), ("good", 7, -0.001, 1.0, None)]
+    assert_rows(decoded.rows, wanted)
+    assert decoded.rejected.count() == len(bad)
 
 
 def test_folders_are_listed_whole(spark, tmp_path):
@@ -131,3 +134,18 @@ def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
     with pytest.raises(Exception, match="leads out"):
         write_files(table_of(spark, "stored_files", file_rows({"../escape": "x"})), str(tmp_path / "out"))
     assert not (tmp_path / "escape").exists()
+
+
+def test_each_file_is_decoded_once(spark, tmp_path):
+    log = tmp_path / "decoded"
+
+    def decode(payload):
+        with open(log, "ab") as seen:
+            seen.write(payload)
+        return pyarrow.table({"n": [int(payload)]})
+
+    files = table_of(spark, "stored_files", file_rows({name: name for name in "12x"}))
+    rows = ingest.list_rejected(decode_files(files, decode, "n bigint"), f"{tmp_path}/rejected")
+    assert_rows(rows, [("1", 1), ("2", 2)])
+    assert_rows(load_table(spark, f"{tmp_path}/rejected").select("file_path"), [("x",)])
+    assert sorted(log.read_text()) == list("12x")

@@ -57,6 +57,12 @@ def test_damaged_images_keep_their_row(spark):
     assert_rows(decode_images(payloads), wanted)
 
 
+def test_a_sound_image_too_large_for_a_cell_fails_the_job(spark, monkeypatch):
+    monkeypatch.setattr("millrace.sources.images._MAX_VALUES", 11)
+    with pytest.raises(Exception, match="2 by 2 pixels has more than a cell's 11 values"):
+        decode_images(small_table(spark, [(png(np.zeros((2, 2, 3))),)], "payload binary")).collect()
+
+
 def test_stored_images_decode_as_they_do_pixel_by_pixel(spark, small_dir):
     payloads = {file["file_path"]: file["payload"] for file in stored_rows(small_dir, "stored_files")}
     decoded = images.image_pixel_arrays(spark, small_dir).collect()
