@@ -5,12 +5,15 @@ retries. They say nothing about the quality of any real model.
 """
 
 import hashlib
+import json
 import re
+from datetime import datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from millrace import press
 from millrace.functions.text import WHITE_SPACE
 
 _WORD = re.compile(f"[^{WHITE_SPACE}]+")
@@ -60,6 +63,32 @@ def reverse_prompt(request: dict) -> str:
     return " ".join(words[::-1][: request["max_tokens"]])
 
 
+def reverse_messages(request: dict) -> str:
+    """Client: answers with the words of all messages, backwards, and overruns its limit by one word."""
+    words = [word for message in request["messages"] or () for word in _WORD.findall((message or {}).get("content") or "")]
+    if not words or request["max_tokens"] < 1:
+        raise ValueError("the messages have no words, or the token limit is below 1")
+    return " ".join(words[::-1][: request["max_tokens"] + 1])
+
+
+def make_up_reading(request: dict) -> str:
+    """Client: computes a press reading from the request's id, after failing some tries as real models do."""
+    number, attempt_no = request["request_id"], request["attempt_no"]
+    if attempt_no == 1 and number % 4 == 0:
+        raise ConnectionError("the model is overloaded")
+    if attempt_no == 3 and number % 5 == 0:
+        return "I would rather describe the press in words."
+    taken_at = datetime(2025, 2, 1) + timedelta(hours=press.STEP_HOURS * (number % 50))
+    reading = {"timestamp": str(taken_at), "press_id": number // 50}
+    for place, name in enumerate(press.MEASURES, start=1):
+        value = number * place % 997
+        reading[name] = value / 8 if name in press.DOUBLE_MEASURES else value
+    reply = json.dumps(reading)
+    if attempt_no == 2 and number % 3 == 0:
+        return reply[: len(reply) // 2]
+    return reply if request.get("response_format") == {"type": "json_object"} else f"```json\n{reply}\n```"
+
+
 def first_words(request: dict) -> str:
     """Client: answers with the first word of each message."""
     found = (_WORD.search(message["content"]) for message in request["messages"])

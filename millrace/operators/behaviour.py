@@ -34,6 +34,19 @@ def expand_prompts(calls: DataFrame, templates: Mapping[str, str] = TEMPLATES) -
     return calls.select("topic").where("topic != ''").distinct().selectExpr(prompts)
 
 
+def with_test_prompts(calls: DataFrame, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
+    """Give the calls whose kind has a template that template, filled with their topic, as their only message.
+
+    Those calls are marked ``is_templated``; their ``messages`` are null if the topic is null or empty.
+    """
+    template = f"map({', '.join(literal(text) for pair in templates.items() for text in pair)})[check_kind]"
+    prompt = f"replace({template}, {literal(PLACEHOLDER)}, topic)"
+    filled = f"if(topic != '', array(named_struct('role', 'user', 'content', {prompt})), NULL)"
+    return calls.selectExpr("*", f"{template} IS NOT NULL AS is_templated").selectExpr(
+        "* EXCEPT (messages)", f"if(is_templated, {filled}, messages) AS messages"
+    )
+
+
 def length_checks(calls: DataFrame) -> DataFrame:
     """Add ``n_words`` and ``success``: there is a response, and it keeps to ``max_tokens`` words."""
     counted = calls.selectExpr("*", f"{word_count('response')} AS n_words")

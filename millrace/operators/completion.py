@@ -3,30 +3,41 @@
 A *client* is a function from a request to the reply text, which raises if the call fails. A
 request is a dictionary of the row's columns, usually ``messages``, ``max_tokens`` and
 ``temperature``. Operators take a function that makes the client, and call it once per task.
+
+Calls cost money and may answer differently each time, so neither Spark's recovery nor a restart may
+repeat them. Tasks therefore store outcomes as they go, under a digest of the whole request and in files
+named after the requests they cover: a retried task skips the files that exist, and a restarted job
+skips their digests. A request that has changed in any way is a new one.
 """
 
 import hashlib
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from millrace.runtime import arrow_schema, materialize, struct_type
+from millrace.functions.sql import columns, literal, quoted
+from millrace.operators.ordering import latest
+from millrace.runtime import arrow_schema, materialize
 from millrace.sources.codecs import encode_parquet
 from millrace.sources.files import for_each_partition
-from millrace.sources.filesystem import task_output
+from millrace.sources.filesystem import make_folder, task_output
 
 Client = Callable[[dict], str]
 
 MAX_TOKENS = 50
 
+_OUTCOME = ("n_tries", "reply_text", "error")
+_STORED = "_digest string, _sitting int, n_tries int, reply_text string, error string"
+# About what a message takes as a Python dictionary, besides its text.
+_MESSAGE_BYTES = 300
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -34,7 +45,8 @@ class CallPolicy:
 
     ``accept`` raises for a reply that is of no use, which then counts as a failed try. A task
     keeps ``concurrency`` calls in flight, so above 1 the client must be thread-safe. Outcomes are
-    stored every ``requests_per_file`` requests, which bounds what a lost executor sends twice.
+    stored every ``requests_per_file`` requests or ``bytes_per_file`` of them, which bounds both a task's
+    memory and what a lost executor sends twice. With ``retry_failed``, stored failures are sent again.
     """
 
     max_tries: int = 1
@@ -42,9 +54,11 @@ class CallPolicy:
     accept: Callable[[str], object] | None = None
     concurrency: int = 1
     requests_per_file: int = 1000
+    bytes_per_file: int = 16 << 20
+    retry_failed: bool = False
 
 
-def _send(client: Client, requests: tuple[dict, ...], policy: CallPolicy) -> list[dict]:
+def _send(client: Client, requests: Sequence[dict], policy: CallPolicy) -> list[dict]:
     """Try all requests, then the failed ones again after one wait for all of them."""
 
     def attempt(request: dict) -> dict:
@@ -68,7 +82,7 @@ def _send(client: Client, requests: tuple[dict, ...], policy: CallPolicy) -> lis
             tries = [requests[position] | {"attempt_no": attempt_no} for position in waiting]
             outcomes.update(zip(waiting, send_all(attempt, tries), strict=True))
             waiting = [position for position in waiting if outcomes[position]["error"]]
-    return [request | outcomes[position] for position, request in enumerate(requests)]
+    return [outcomes[position] for position in range(len(requests))]
 
 
 def _as_dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -76,66 +90,106 @@ def _as_dicts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def complete(
-    requests: DataFrame, key: str, make_client: Callable[[], Client], folder: str, policy: CallPolicy = CallPolicy()
-) -> DataFrame:
-    """Send each request that has no outcome in ``folder`` yet, and return all outcomes stored there.
+def _groups(requests: Iterable[dict], policy: CallPolicy) -> Iterator[dict[str, dict]]:
+    """Requests by digest, a file's worth at a time."""
+    group, n_bytes = {}, 0
+    for request in requests:
+        n_bytes += request.pop("_n_bytes")
+        group[request.pop("_digest")] = request
+        if len(group) >= policy.requests_per_file or n_bytes >= policy.bytes_per_file:
+            yield group
+            group, n_bytes = {}, 0
+    if group:
+        yield group
 
-    An outcome is the unique ``key``, ``n_tries``, and either ``reply_text`` or ``error``. Calls cost
-    money and may answer differently each time, so they must not be repeated by Spark's own
-    recovery. Tasks therefore store outcomes as they go, in files named after the requests they
-    cover: a retried task skips the files that exist, and a restarted job skips their keys.
-    """
-    spark = requests.sparkSession
-    schema = StructType([requests.schema[key], *struct_type("n_tries int, reply_text string, error string")])
-    layout = arrow_schema(schema)
 
-    def stored() -> DataFrame:
-        return spark.read.schema(schema).parquet(folder)
+def _outcomes_of(
+    requests: DataFrame,
+    deal: Callable[[DataFrame, int], DataFrame],
+    assemble: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    make_client: Callable[[], Client],
+    folder: str,
+    policy: CallPolicy,
+) -> DataFrame:
+    """Add an outcome to rows that have a ``_digest`` and ``_n_bytes``, sending those that lack one.
 
+    ``deal`` lays the pending rows out over a number of tasks, where ``assemble`` makes requests of them.
+    """
+    spark, layout = requests.sparkSession, arrow_schema(_STORED)
+    make_folder(spark, folder)
+    earlier = spark.read.schema(_STORED).parquet(folder)
+    sitting = earlier.selectExpr("coalesce(max(_sitting), 0) + 1").first()[0]
+    settled = earlier.where("error IS NULL" if policy.retry_failed else "TRUE").selectExpr("_digest", "TRUE AS _settled")
+    requests = materialize(requests.join(settled.distinct(), "_digest", "left"), "requests")
+    pending = requests.where("_settled IS NULL").drop("_settled")
+    n_files = f"greatest(count(*) / {policy.requests_per_file}, sum(_n_bytes) / {policy.bytes_per_file})"
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pending.selectExpr(n_files).first()[0] / 100))
     with task_output(spark, folder) as output:
 
         def send_and_store(batches: Iterator[pa.RecordBatch]) -> None:
-            writer, client = output.open(), make_client()
-            for group in batched(_as_dicts(batches), policy.requests_per_file):
-                name = hashlib.sha256(repr([request[key] for request in group]).encode()).hexdigest() + ".parquet"
+            writer, client = output.open(), None
+            for group in _groups(assemble(batches), policy):
+                name = f"{sitting}-{hashlib.sha256(''.join(group).encode()).hexdigest()}.parquet"
                 if not writer.exists(name):
-                    writer.write(name, encode_parquet(pa.Table.from_pylist(_send(client, group, policy), layout)))
+                    client = client or make_client()
+                    outcomes = zip(group, _send(client, list(group.values()), policy), strict=True)
+                    rows = [{"_digest": digest, "_sitting": sitting} | outcome for digest, outcome in outcomes]
+                    writer.write(name, encode_parquet(pa.Table.from_pylist(rows, layout)))
 
-        pending = materialize(requests.join(stored(), key, "left_anti"), "requests")
-        n_files = math.ceil(pending.count() / policy.requests_per_file)
-        if n_files:
-            n_tasks = max(spark.sparkContext.defaultParallelism, n_files // 100)
-            for_each_partition(pending.repartition(n_tasks, key).sortWithinPartitions(key), send_and_store)
-    return stored()
+        for_each_partition(deal(pending, n_tasks), send_and_store)
+    return requests.join(latest(spark.read.schema(_STORED).parquet(folder), ["_digest"], "_sitting"), "_digest")
+
+
+def complete(
+    requests: DataFrame, key: str, make_client: Callable[[], Client], folder: str, policy: CallPolicy = CallPolicy()
+) -> DataFrame:
+    """The outcome of each request, sending only those for which ``folder`` has none.
+
+    An outcome is the unique ``key``, ``n_tries``, and either ``reply_text`` or ``error``.
+    """
+
+    def deal(pending: DataFrame, n_tasks: int) -> DataFrame:
+        return pending.repartition(n_tasks, key).sortWithinPartitions(key)
+
+    described = requests.selectExpr("*", "to_json(struct(*)) AS _json").selectExpr(
+        "* EXCEPT (_json)", "sha2(_json, 256) AS _digest", "octet_length(_json) AS _n_bytes"
+    )
+    return _outcomes_of(described, deal, _as_dicts, make_client, folder, policy).select(quoted(key), *_OUTCOME)
 
 
 def complete_conversations(
     turns: DataFrame,
     make_client: Callable[[], Client],
+    folder: str,
     max_tokens: int = MAX_TOKENS,
     temperature: float = 0.0,
     policy: CallPolicy = CallPolicy(),
 ) -> DataFrame:
-    """Send each conversation's distinct, complete turns as one ordered message list.
+    """Like ``complete``, where a request is a conversation's distinct, complete turns as one ordered list.
 
-    Gives ``conv_id``, ``n_messages``, ``reply_text`` and ``error``, stored so that reading them
-    again makes no calls. Turns reach the task as sorted rows, which can spill, and never as one
-    array cell. Only the request itself, which the model needs whole, is assembled in memory.
+    Gives ``conv_id`` and ``n_messages`` with each outcome. Turns reach the task as sorted rows, which can
+    spill, and never as one array cell. A conversation is never cut: the model needs it whole, so a task
+    holds ``bytes_per_file`` of conversations, and the one that exceeds that.
     """
-    schema = StructType([turns.schema["conv_id"], *struct_type("n_messages bigint, reply_text string, error string")])
-    layout, settings = arrow_schema(schema), {"max_tokens": max_tokens, "temperature": temperature}
+    order, settings = ["conv_id", "turn", "role", "text"], {"max_tokens": max_tokens, "temperature": temperature}
+    distinct = materialize(turns.select(order).dropna().distinct(), "turns")
+    content = ", ".join(f"bit_xor(xxhash64({seed}, turn, role, text))" for seed in range(2))
+    conversations = distinct.groupBy("conv_id").agg(
+        *columns(
+            n_messages="count(*)",
+            _digest=f"sha2(concat_ws(' ', conv_id, {content}, {literal(repr(settings))}), 256)",
+            _n_bytes=f"sum({_MESSAGE_BYTES} + octet_length(text))",
+        )
+    )
+
+    def deal(pending: DataFrame, n_tasks: int) -> DataFrame:
+        return distinct.join(pending, "conv_id").repartition(n_tasks, "conv_id").sortWithinPartitions(order)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, members in groupby(_as_dicts(batches), itemgetter("conv_id")):
-            messages = [{"role": turn["role"], "content": turn["text"]} for turn in members]
-            yield {"conv_id": conv_id, "n_messages": len(messages), "messages": messages, **settings}
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = make_client()
-        for group in batched(assemble(batches), policy.requests_per_file):
-            yield pa.RecordBatch.from_pylist(_send(client, group, policy), layout)
-
-    order = ["conv_id", "turn", "role", "text"]
-    ordered = turns.select(order).dropna().distinct().repartition("conv_id").sortWithinPartitions(order)
-    return materialize(ordered.mapInArrow(answer, schema), "completions")
+        for _, members in groupby(_as_dicts(batches), itemgetter("conv_id")):
+            first = next(members)
+            messages = [{"role": turn["role"], "content": turn["text"]} for turn in chain([first], members)]
+            yield {name: first[name] for name in ("conv_id", "_digest", "_n_bytes")} | {"messages": messages} | settings
+
+    outcomes = _outcomes_of(conversations, deal, assemble, make_client, folder, policy)
+    return outcomes.select("conv_id", "n_messages", *_OUTCOME)

@@ -4,15 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.sql import literal
+from millrace.functions.sql import columns
 from millrace.functions.text import strip
 from millrace.models import stand_ins
-from millrace.models.hosted import HostedChat
 from millrace.operators import behaviour
 from millrace.operators.completion import MAX_TOKENS, CallPolicy, Client, complete, complete_conversations
 from millrace.operators.validation import require
 from millrace.runtime import concurrently, scratch_folder
-from millrace.sources.store import save_table
+from millrace.sources.store import load_table, save_table
 from millrace.sources.tables import read_table
 
 HOSTED_POLICY = CallPolicy(max_tries=3, concurrency=8)
@@ -42,13 +41,57 @@ def judge_behaviour(calls: DataFrame, folder: str, strict: bool = False) -> Data
     concurrently(
         calls.sparkSession,
         [
-            lambda: save_table(failures.select(*behaviour.CASE, "call_id", "response"), f"{folder}/failures"),
+            lambda: save_table(failures.select(*behaviour.CASE, "call_id", "messages", "response"), f"{folder}/failures"),
             lambda: save_table(summary, f"{folder}/summary"),
         ],
     )
     return require(verdicts, "passed") if strict else verdicts
 
 
+def run_behaviour_tests(
+    calls: DataFrame,
+    make_client: Callable[[], Client],
+    folder: str,
+    policy: CallPolicy = CallPolicy(),
+    strict: bool = False,
+) -> DataFrame:
+    """Build each test call's prompt, put it to the model and judge the answers; recorded responses are ignored.
+
+    ``folder`` gets every call with its response or error as ``answers``, and all that ``judge_behaviour``
+    publishes. Answers to templated prompts are lower-cased. A restart sends only new and changed calls.
+    """
+    prompted = behaviour.with_test_prompts(calls.drop("response")).fillna({"max_tokens": MAX_TOKENS})
+    has_prompt = "NOT is_templated OR messages IS NOT NULL"
+    outcomes = answer_calls(prompted.where(has_prompt), make_client, f"{folder}/outcomes", policy)
+    answers = prompted.join(outcomes, "call_id", "left").selectExpr(
+        "call_id",
+        *behaviour.CASE,
+        "messages",
+        "max_tokens",
+        f"{strip('if(is_templated, lower(reply_text), reply_text)')} AS response",
+        f"if({has_prompt}, error, 'the call has no topic') AS error",
+    )
+    return judge_behaviour(save_table(answers, f"{folder}/answers"), folder, strict)
+
+
+def answer_conversations(
+    turns: DataFrame,
+    make_client: Callable[[], Client],
+    folder: str,
+    policy: CallPolicy = CallPolicy(),
+    strict: bool = False,
+) -> DataFrame:
+    """Complete every conversation once, and publish those that got no answer in ``folder/failures``.
+
+    With ``strict``, a failure then raises; the answers of the others are kept for a restart.
+    """
+    outcomes = complete_conversations(turns, make_client, f"{folder}/outcomes", policy=policy)
+    failures = save_table(outcomes.where("error IS NOT NULL").drop("reply_text"), f"{folder}/failures")
+    if strict:
+        require(failures, "error IS NULL")
+    return outcomes
+
+
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chat_calls")
 
@@ -63,36 +106,44 @@ def prompt_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.expand_prompts(_calls(spark, data_dir))
 
 
+def chat_prompt_verdict_job(
+    spark: SparkSession,
+    data_dir: str,
+    make_client: Callable[[], Client] = lambda: stand_ins.reverse_messages,
+    folder: str | None = None,
+) -> DataFrame:
+    """Each behaviour test's verdict on a model, with the model's responses in the order of the calls."""
+    folder = folder or scratch_folder(spark, "behaviour")
+    verdicts = run_behaviour_tests(_calls(spark, data_dir), make_client, folder)
+    in_order = "array_compact(sort_array(collect_list(struct(call_id, response))).response)"
+    responses = load_table(spark, f"{folder}/answers").groupBy(*behaviour.CASE).agg(*columns(responses=in_order))
+    return verdicts.join(responses, list(behaviour.CASE)).select(*behaviour.CASE, "n_calls", "responses", "passed")
+
+
 def prompt_batch_complete(
-    spark: SparkSession, data_dir: str, make_client: Callable[[], Client] = lambda: stand_ins.reverse_prompt
+    spark: SparkSession,
+    data_dir: str,
+    make_client: Callable[[], Client] = lambda: stand_ins.reverse_prompt,
+    folder: str | None = None,
 ) -> DataFrame:
-    """A stripped, lower-cased completion for every recorded call's prompt."""
-    outcomes = answer_calls(_calls(spark, data_dir), make_client, scratch_folder(spark, "completions"))
+    """A stripped, lower-cased completion for every recorded call's prompt. A run can resume in its ``folder``."""
+    outcomes = answer_calls(_calls(spark, data_dir), make_client, folder or scratch_folder(spark, "completions"))
     return outcomes.selectExpr("call_id", f"lower({strip('reply_text')}) AS completion", "error IS NOT NULL AS failed")
 
 
 def conversation_complete(
-    spark: SparkSession, data_dir: str, make_client: Callable[[], Client] = lambda: stand_ins.first_words
+    spark: SparkSession,
+    data_dir: str,
+    make_client: Callable[[], Client] = lambda: stand_ins.first_words,
+    folder: str | None = None,
 ) -> DataFrame:
-    """A stripped completion for every whole conversation."""
-    outcomes = complete_conversations(read_table(spark, data_dir, "conversations"), make_client)
-    return outcomes.selectExpr("conv_id", "n_messages", f"{strip('reply_text')} AS completion")
+    """A stripped completion for every whole conversation.
 
-
-def hosted_chat_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every recorded test prompt to the session's hosted model, ready for ``judge_behaviour``.
-
-    A session that names no hosted model gets a dry run with the stand-in; ``model`` says which.
+    It raises if one gets no answer; a run in the same ``folder`` then sends only those again.
     """
-    hosted, calls = HostedChat.configured(spark), _calls(spark, data_dir)
-    if hosted:
-        client, name, policy = hosted, hosted.model, HOSTED_POLICY
-    else:
-        client, name, policy = stand_ins.reverse_prompt, "stand-in", CallPolicy()
-    outcomes = answer_calls(calls, lambda: client, scratch_folder(spark, "completions"), policy)
-    return calls.join(outcomes, "call_id").selectExpr(
-        "call_id", *behaviour.CASE, "max_tokens", f"{literal(name)} AS model", "reply_text AS response", "error"
-    )
+    turns, folder = read_table(spark, data_dir, "conversations"), folder or scratch_folder(spark, "completions")
+    outcomes = answer_conversations(turns, make_client, folder, CallPolicy(retry_failed=True), strict=True)
+    return outcomes.selectExpr("conv_id", "n_messages", f"{strip('reply_text')} AS completion")
 
 
 def response_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,26 @@ SELECT case_id, check_kind, count(*) AS n_calls, count(response) AS n_answered,
         ELSE true END AS passed
 FROM chat_calls GROUP BY case_id, check_kind"""
 
+CHAT_PROMPT_VERDICTS = f"""
+WITH prompts AS (
+    SELECT *, coalesce(max_tokens, 50) AS word_limit, CASE check_kind
+        WHEN 'directional' THEN 'ML applied to ' || nullif(topic, '') || '.'
+        WHEN 'coverage' THEN nullif(topic, '') || ' is the next big wave in machine learning.'
+        ELSE array_to_string(list_transform(messages, lambda message: message.content), ' ') END AS prompt
+    FROM chat_calls),
+answers AS (
+    SELECT *, list_reverse({words("prompt")})[:if(word_limit < 1, 0, word_limit::BIGINT + 1)] AS answer,
+        if(len(answer) > 0, array_to_string(answer, ' '), NULL) AS spelled,
+        if(check_kind IN ('directional', 'coverage'), lower(spelled), spelled) AS reply
+    FROM prompts)
+SELECT case_id, check_kind, count(*) AS n_calls,
+    coalesce(list(reply ORDER BY call_id) FILTER (reply IS NOT NULL), []) AS responses,
+    CASE WHEN count(reply) < n_calls THEN false
+        WHEN check_kind IN ('directional', 'context', 'style') THEN n_calls > 1 AND count(DISTINCT reply) = n_calls
+        WHEN check_kind = 'length' THEN bool_and(len(answer) <= word_limit)
+        ELSE true END AS passed
+FROM answers GROUP BY case_id, check_kind"""
+
 PROMPT_EXPAND = """
 SELECT 'directional' AS template_name, topic, 'ML applied to ' || topic || '.' AS prompt
 FROM chat_calls WHERE topic != ''

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace import press
 from millrace.functions.sql import array, columns, literal, struct
 from millrace.models import stand_ins
-from millrace.models.hosted import HostedChat
 from millrace.operators.completion import CallPolicy, Client, complete
 from millrace.operators.labelling import rule_coverage
 from millrace.operators.replies import MAX_TRIES, first_usable, parse_status, typed_records
@@ -19,13 +18,14 @@ from millrace.sources.codecs import parse_json
 from millrace.sources.store import save_table
 from millrace.sources.tables import read_table
 
-READINGS_PER_REQUEST = 50
+N_REQUESTS = 10
+_NUMBER = "{number}"
 PROMPT = {
     "system": "You are an engineer who maintains tablet presses.",
     "user": (
-        f"Make up {READINGS_PER_REQUEST} successive sensor readings of one tablet press, {press.STEP_HOURS} hours"
-        " apart, as training data for predicting maintenance. Answer with a JSON array and nothing else."
-        ' Each element is an object with "timestamp", written as yyyy-MM-dd HH:mm:ss, and these numbers: '
+        f"Make up reading {_NUMBER} of a series of sensor readings of tablet presses, taken {press.STEP_HOURS} hours"
+        " apart, as training data for predicting maintenance. Answer with one JSON object and nothing else."
+        ' It has "timestamp", written as yyyy-MM-dd HH:mm:ss, and these numbers: '
         + ", ".join(
             f"{name} ({'integer' if kind == 'bigint' else 'decimal'})"
             for name, kind in press.VALUE_TYPES.items()
@@ -49,12 +49,35 @@ POLICY = CallPolicy(max_tries=MAX_TRIES, wait_seconds=1.0, accept=require_record
 def request_readings(
     requests: DataFrame, make_client: Callable[[], Client], folder: str, policy: CallPolicy = POLICY
 ) -> DataFrame:
-    """Ask for readings once per ``request_id`` until a reply is usable, keeping outcomes in ``folder``."""
-    messages = array(struct({"role": literal(role), "content": literal(text)}) for role, text in PROMPT.items())
-    prompted = requests.selectExpr("*", f"{messages} AS messages", "1D AS temperature")
+    """Ask for a reading once per ``request_id`` until a reply is usable, keeping outcomes in ``folder``."""
+    messages = array(
+        struct({"role": literal(role), "content": f"replace({literal(text)}, '{_NUMBER}', string(request_id))"})
+        for role, text in PROMPT.items()
+    )
+    only_json = struct({"type": literal("json_object")})
+    prompted = requests.select("*", *columns(messages=messages, temperature="1D", response_format=only_json))
     return complete(prompted, "request_id", make_client, folder, policy)
 
 
+def generate_readings(
+    spark: SparkSession,
+    make_client: Callable[[], Client],
+    folder: str,
+    count: int = N_REQUESTS,
+    policy: CallPolicy = POLICY,
+) -> DataFrame:
+    """Make ``count`` requests for a reading, publish the answers as CSV in ``folder/dataset`` and read it back.
+
+    Requests that fail every try are listed with their errors in ``folder/failures``. A restart, also
+    with a higher count, sends only what has no outcome yet.
+    """
+    outcomes = request_readings(spark.range(count).toDF("request_id"), make_client, f"{folder}/outcomes", policy)
+    outcomes = materialize(outcomes, "generated")
+    save_table(outcomes.where("error IS NOT NULL").drop("reply_text"), f"{folder}/failures")
+    readings = typed_records(spread(outcomes)).select(*press.VALUES).toDF(*press.EXTERNAL_NAMES.values())
+    return round_trip(readings, "csv", f"{folder}/dataset").toDF(*press.VALUES)
+
+
 def replay_requests(replies: DataFrame, folder: str) -> DataFrame:
     """Run the requests of a reply log again, at no cost: each try gets the reply that was logged first."""
     first_logged = (
@@ -106,16 +129,8 @@ def generation_request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.selectExpr("request_id", "n_tries", "error IS NULL AS succeeded", "reply_text")
 
 
-def hosted_record_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Have the session's hosted model make up new readings for every logged request.
-
-    A session that names no hosted model gets a replay of the logged replies; ``model`` says which.
-    """
-    hosted, folder = HostedChat.configured(spark), scratch_folder(spark, "outcomes")
-    replies = read_table(spark, data_dir, "model_replies")
-    if hosted:
-        requests = replies.select("request_id").distinct()
-        outcomes = request_readings(requests, lambda: hosted, folder, replace(POLICY, concurrency=8))
-    else:
-        outcomes = replay_requests(replies, folder)
-    return typed_records(outcomes).selectExpr("*", f"{literal(hosted.model if hosted else 'replay')} AS model")
+def press_generation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset that the stand-in model gives for as many requests as the reply log has."""
+    count = read_table(spark, data_dir, "model_replies").select("request_id").distinct().count()
+    folder, policy = scratch_folder(spark, "generation"), replace(POLICY, wait_seconds=0)
+    return generate_readings(spark, lambda: stand_ins.make_up_reading, folder, count, policy)

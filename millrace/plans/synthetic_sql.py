@@ -57,3 +57,12 @@ tries AS (
 SELECT request_id, coalesce(min(attempt_no) FILTER (usable), 3) AS n_tries, bool_or(usable) AS succeeded,
     arg_min(reply_text, attempt_no) FILTER (usable) AS reply_text
 FROM tries GROUP BY request_id"""
+
+_MADE_UP_MEASURES = ", ".join(
+    f"(i * {place} % 997){' / 8' if name in press.DOUBLE_MEASURES else ''} AS {name}"
+    for place, name in enumerate(press.MEASURES, start=1)
+)
+
+GENERATED_READINGS = f"""
+SELECT TIMESTAMP '2025-02-01' + to_hours(6 * (i % 50)) AS reading_ts, i // 50 AS press_id, {_MADE_UP_MEASURES}
+FROM (SELECT unnest(range(count(DISTINCT request_id))) AS i FROM model_replies) WHERE i % 60 != 0"""

@@ -9,13 +9,13 @@ from pathlib import Path
 
 import pytest
 
-from millrace.models import hosted
+from millrace.models import hosted, stand_ins
 from millrace.operators.completion import CallPolicy, complete, complete_conversations
 from millrace.operators.validation import CheckFailed
-from millrace.plans import chat, chat_sql, synthetic, synthetic_sql
+from millrace.plans import chat, synthetic
 from millrace.runtime import small_table
 from millrace.sources.store import load_table
-from tests.support import assert_matches_sql, assert_rows, table_of
+from tests.support import PRESS_HEADER, assert_rows, data_folder, table_of
 
 
 def test_requests_are_retried_after_a_wait_and_fail_alone(spark, tmp_path):
@@ -59,7 +59,7 @@ def test_each_call_keeps_its_own_settings(spark, tmp_path):
     assert_rows(outcomes.select("call_id", "reply_text"), [(1, "5 0.7"), (2, "50 None")])
 
 
-def test_a_conversation_longer_than_a_batch_arrives_whole_and_ordered(spark):
+def test_a_conversation_longer_than_a_batch_arrives_whole_and_ordered(spark, tmp_path):
     def client(request):
         return ",".join(message["content"] for message in request["messages"])
 
@@ -68,9 +68,9 @@ def test_a_conversation_longer_than_a_batch_arrives_whole_and_ordered(spark):
         (2, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "assistant", "z"), (2, None, "user", "x"), (3, 0, "user", None)
     ]
     outcomes = complete_conversations(
-        turns.union(small_table(spark, others, turns.schema.toNullable())), lambda: client
+        turns.union(small_table(spark, others, turns.schema.toNullable())), lambda: client, str(tmp_path)
     )
-    assert_rows(outcomes, [(1, 25_000, ",".join(map(str, range(25_000))), None), (2, 2, "z,b", None)])
+    assert_rows(outcomes, [(1, 25_000, 1, ",".join(map(str, range(25_000))), None), (2, 2, 1, "z,b", None)])
 
 
 def test_behaviour_verdicts(spark, tmp_path):
@@ -150,10 +150,80 @@ def test_the_hosted_client_speaks_the_chat_interface(spark, monkeypatch):
     assert sent[0].get_header("Authorization") == "Bearer made-up-key"
 
 
-def test_without_a_hosted_model_the_jobs_say_that_they_ran_dry(spark, data_dir):
-    answers = chat.hosted_chat_completion(spark, data_dir)
-    sql = f"SELECT call_id, completion, 'stand-in' AS model FROM ({chat_sql.PROMPT_BATCH_COMPLETE})"
-    assert_matches_sql(answers.selectExpr("call_id", "lower(response) AS completion", "model"), sql, data_dir)
-    records = synthetic.hosted_record_generation(spark, data_dir)
-    sql = f"SELECT request_id, 'replay' AS model FROM ({synthetic_sql.GENERATION_REQUEST_RETRIES}) WHERE succeeded"
-    assert_matches_sql(records.where("record_no = 0").select("request_id", "model"), sql, data_dir)
+def test_a_rerun_sends_changed_requests_and_returns_only_those_asked_for(spark, tmp_path):
+    def run(rows, prefix):
+        requests = small_table(spark, rows, "id int, prompt string")
+        outcomes = complete(requests, "id", lambda: (prefix + "{prompt}").format_map, str(tmp_path))
+        return outcomes.select("id", "reply_text")
+
+    assert_rows(run([(1, "a"), (2, "b"), (3, "c")], "old "), [(1, "old a"), (2, "old b"), (3, "old c")])
+    assert_rows(run([(1, "changed"), (2, "b")], "new "), [(1, "new changed"), (2, "old b")])
+
+
+def test_stored_failures_are_sent_again_only_on_request(spark, tmp_path):
+    def run(replies, **policy):
+        def client(request):
+            return replies[request["id"]]
+
+        outcomes = complete(spark.range(2), "id", lambda: client, str(tmp_path), CallPolicy(**policy))
+        return [row.reply_text for row in sorted(outcomes.collect())]
+
+    assert run(["a"]) == run(["b", "b"]) == run(["c"], retry_failed=True) == ["a", None]
+    assert run(["d", "d"], retry_failed=True) == run([]) == ["a", "d"]
+
+
+def test_conversations_report_their_failures_and_resume(spark, tmp_path):
+    def run(turns, replies):
+        def client(request):
+            return replies[request["conv_id"]]
+
+        rows = [{"conv_id": conv_id, "turn": turn, "role": "user", "text": "hi"} for conv_id, turn in turns]
+        tables = data_folder(tmp_path / f"tables-{len(turns)}", conversations=rows)
+        return chat.conversation_complete(spark, tables, lambda: client, f"{tmp_path}/run")
+
+    with pytest.raises(CheckFailed, match="KeyError"):
+        run([(1, 0), (2, 0), (3, 0)], {1: "old", 3: "old"})
+    assert_rows(load_table(spark, f"{tmp_path}/run/failures").select("conv_id"), [(2,)])
+    resumed = run([(1, 0), (2, 0), (3, 0), (3, 1)], dict.fromkeys([1, 2, 3], "new"))
+    assert_rows(resumed, [(1, 1, "old"), (2, 1, "new"), (3, 2, "new")])
+    assert load_table(spark, f"{tmp_path}/run/failures").isEmpty()
+
+
+def test_long_conversations_are_held_a_few_at_a_time(spark, tmp_path):
+    turns = spark.range(40).selectExpr("id AS conv_id", "0L AS turn", "'user' AS role", "repeat('x', 6000) AS text")
+    outcomes = complete_conversations(turns, lambda: repr, str(tmp_path), policy=CallPolicy(bytes_per_file=10_000))
+    per_file = spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_name").count()
+    assert outcomes.where("length(reply_text) > 6000").count() == 40
+    assert max(row["count"] for row in per_file.collect()) == 2
+
+
+def test_prompts_are_built_sent_and_judged(spark, tmp_path):
+    said = [{"role": "system", "content": "Be Brief"}, None, {"role": "user", "content": "Now"}]
+    rows = [
+        {"case_id": 1, "check_kind": "directional", "topic": "$1 {token}", "messages": said},
+        {"case_id": 1, "check_kind": "directional", "topic": "Art"},
+        {"case_id": 2, "check_kind": "coverage", "topic": "", "response": "recorded"},
+        {"case_id": 3, "check_kind": "length", "messages": said, "max_tokens": 2},
+        {"case_id": 4, "check_kind": "Directional", "messages": said},
+    ]
+    calls = table_of(spark, "chat_calls", [row | {"call_id": no} for no, row in enumerate(rows)])
+    verdicts = chat.run_behaviour_tests(calls, lambda: stand_ins.reverse_messages, str(tmp_path))
+    assert_rows(verdicts.select("case_id", "passed"), [(1, True), (2, False), (3, False), (4, True)])
+    with pytest.raises(CheckFailed):
+        chat.run_behaviour_tests(calls, lambda: repr, str(tmp_path), strict=True)
+    responses = ["{token}. $1 to applied ml", "art. to applied ml", None, "Now Brief Be", "Now Brief Be"]
+    assert_rows(load_table(spark, f"{tmp_path}/answers").select("call_id", "response"), enumerate(responses))
+    failures = load_table(spark, f"{tmp_path}/failures").selectExpr("call_id", "messages[2].content")
+    assert_rows(failures, [(2, None), (3, "Now")])
+
+
+def test_generation_resumes_with_a_higher_count_and_lists_its_failures(spark, tmp_path):
+    def only_new_requests(request):
+        assert request["request_id"] >= 10 and request["temperature"] == 1
+        return stand_ins.make_up_reading(request)
+
+    assert synthetic.generate_readings(spark, lambda: stand_ins.make_up_reading, str(tmp_path)).count() == 9
+    readings = synthetic.generate_readings(spark, lambda: only_new_requests, str(tmp_path), 12)
+    assert_rows(readings.select("temperature"), [(no / 8,) for no in range(1, 12)])
+    assert_rows(load_table(spark, f"{tmp_path}/failures").select("request_id", "n_tries"), [(0, 3)])
+    assert {path.read_text().partition("\n")[0] for path in tmp_path.glob("dataset/*/*.csv")} == {PRESS_HEADER}
