@@ -1,16 +1,20 @@
 """Converting tables between file formats, and showing that nothing was lost on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace import press
+from millrace import press, wine
 from millrace.functions.numeric import finite_or_null
-from millrace.functions.sql import literal, quoted, rows
+from millrace.functions.sql import array, columns, literal, quoted, rows
+from millrace.plans.ingest import FRAME_COLUMNS, MATRIX_WIDTH, stored_files
 from millrace.runtime import concurrently, scratch_folder, spread
-from millrace.sources.formats import read_format, write_format
+from millrace.sources.delimited import file_lines
+from millrace.sources.formats import known_format, read_format, write_format
+from millrace.sources.store import save_table
 from millrace.sources.tables import read_table
+from millrace.sources.untrusted import Source, json_frames, npy_matrices, numeric_csv, open_folder
 
 NUMERIC_FORMATS = ("csv", "parquet", "feather", "npy", "json")
 
@@ -20,6 +24,19 @@ def round_trip(table: DataFrame, format_name: str, folder: str) -> DataFrame:
     return read_format(table.sparkSession, format_name, write_format(table, format_name, folder), table.schema)
 
 
+def convert_folder(
+    spark: SparkSession, source: str, source_format: str, target: str, target_format: str, separator: str = ","
+) -> DataFrame:
+    """Publish the files of ``source`` in another format in ``target``, and return them as read back.
+
+    Files and lines that could not be read are listed in ``target/rejected``.
+    """
+    known_format(target_format)
+    table, rejected = open_folder(spark, source, source_format, separator)
+    save_table(rejected, f"{target}/rejected")
+    return round_trip(table, target_format, target)
+
+
 def numeric_profile(table: DataFrame) -> DataFrame:
     """Per column, the rows, the null or non-finite values, and the range and sum of the rest."""
     finite = table.selectExpr(
@@ -56,6 +73,41 @@ def format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_and_profile(measures, scratch_folder(spark, "formats"))
 
 
+def profile_by_position(table: DataFrame) -> DataFrame:
+    """Like ``numeric_profile`` with a ``column_no``, in a plan that does not grow with the table's width."""
+    cells = table.selectExpr(f"posexplode({array(map(quoted, table.columns))}) AS (column_no, cell)")
+    values = cells.selectExpr("column_no", "1 AS n", f"{finite_or_null('cell')} AS value")
+    every_column = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id)", "0", "double(NULL)")
+    figures = columns(
+        n_rows="sum(n)", n_missing="sum(n) - count(value)", min_value="min(value)", max_value="max(value)", total="sum(value)"
+    )
+    return values.union(every_column).groupBy("column_no").agg(*figures)
+
+
+def cross_format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the stored CSV, JSON and NPY files after conversion into each of the other formats."""
+    folder, files = scratch_folder(spark, "conversions"), partial(stored_files, spark, data_dir)
+    lab_lines = file_lines(files("wine", ".csv"), wine.SEPARATOR)
+    lab_types = dict(zip(wine.HEADER, wine.VALUE_TYPES.values(), strict=True))
+    readers = {
+        "csv": partial(numeric_csv, lab_lines, lab_types, wine.SEPARATOR),
+        "json": partial(json_frames, spread(files("frames", ".json")), FRAME_COLUMNS),
+        "npy": partial(npy_matrices, spread(files("matrix", ".npy")), MATRIX_WIDTH),
+    }
+
+    def convert(table: DataFrame, source: str, target: str) -> DataFrame:
+        profile = profile_by_position(round_trip(table, target, f"{folder}/{source}/{target}"))
+        return profile.select(*columns(source_format=literal(source), target_format=literal(target)), "*")
+
+    def convert_to_all(source: str, read: Callable[[], Source]) -> DataFrame:
+        table, rejected = read()
+        save_table(rejected, f"{folder}/{source}/rejected")
+        conversions = [partial(convert, table, source, target) for target in NUMERIC_FORMATS if target != source]
+        return reduce(DataFrame.union, concurrently(spark, conversions))
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(convert_to_all, *reader) for reader in readers.items()]))
+
+
 def annotated_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewed readings, free text included, as read back from CSV."""
     return round_trip(spread(read_table(spark, data_dir, "reviewed_readings")), "csv", scratch_folder(spark, "csv"))

@@ -49,8 +49,8 @@ def encode_npy(table: pa.Table) -> bytes:
     return sink.getvalue()
 
 
-def decode_npy(payload: bytes, width: int) -> np.ndarray:
-    """A matrix of 32- or 64-bit floats with ``width`` columns, widened to doubles.
+def decode_npy(payload: bytes, width: int | None = None) -> np.ndarray:
+    """A matrix of 32- or 64-bit floats with ``width`` columns, or with any number, widened to doubles.
 
     The header is checked before any data is touched, so a file cannot make the task unpickle
     objects or allocate more than the file holds.
@@ -64,9 +64,9 @@ def decode_npy(payload: bytes, width: int) -> np.ndarray:
         raise ValueError("the header is garbled") from problem
     if dtype.kind != "f" or dtype.itemsize not in (4, 8):
         raise ValueError(f"holds {dtype}, not 32- or 64-bit floats")
-    if len(shape) != 2 or shape[0] < 0 or shape[1] != width:
-        raise ValueError(f"has shape {shape}, not {width} columns")
-    n_values = shape[0] * width
+    if len(shape) != 2 or min(shape) < 0 or width not in (None, shape[1]):
+        raise ValueError(f"has shape {shape}, not {width or 'some'} columns")
+    n_values = shape[0] * shape[1]
     if len(payload) - stream.tell() < n_values * dtype.itemsize:
         raise ValueError("is cut off")
     values = np.frombuffer(payload, dtype, n_values, stream.tell())

@@ -149,3 +149,41 @@ def test_each_file_is_decoded_once(spark, tmp_path):
     assert_rows(rows, [("1", 1), ("2", 2)])
     assert_rows(load_table(spark, f"{tmp_path}/rejected").select("file_path"), [("x",)])
     assert sorted(log.read_text()) == list("12x")
+
+
+def test_every_stored_value_arrives_in_every_other_format(spark, odd_dir):
+    sources = {
+        "csv": [row[1:] for row in ingest.wine_csv_ingest(spark, odd_dir).collect()],
+        "json": [row[2:] for row in ingest.column_json_scan(spark, odd_dir).collect()],
+        "npy": [row.features for row in ingest.npy_matrix_scan(spark, odd_dir).collect()],
+    }
+    wanted = [
+        (source, target, no, len(column), len(column) - len(finite), finite.min(), finite.max(), finite.sum())
+        for source, rows in sources.items()
+        for no, column in enumerate(np.array(rows, float).T)
+        for finite in [column[np.isfinite(column)]]
+        for target in conversion.NUMERIC_FORMATS
+        if target != source
+    ]
+    assert len(wanted) == 488
+    assert_rows(conversion.cross_format_conversion_job(spark, odd_dir), wanted)
+
+
+def test_an_empty_table_still_has_a_profile(spark):
+    profile = conversion.profile_by_position(small_table(spark, [], "a double, b double"))
+    assert_rows(profile, [(no, 0, 0, None, None, None) for no in range(2)])
+
+
+def test_a_folder_passes_through_every_format_as_a_source(spark, tmp_path):
+    # One line and one file are damaged on purpose.
+    files = {"a.csv": "x;y z\n0.30000000000000004;\noops;1", "_b.csv": "x;y z\n-1e-300;7", "c.csv": "y;x\n1;2"}
+    source, chain = write_tree(tmp_path / "in", files), ["csv", "json", "feather", "parquet", "npy", "csv"]
+    for step, (source_format, target_format) in enumerate(zip(chain, chain[1:])):
+        table = conversion.convert_folder(spark, source, source_format, f"{tmp_path}/{step}", target_format, ";")
+        assert table.columns == (["col_0", "col_1"] if source_format == "npy" else ["x", "y z"])
+        assert_rows(table, [(0.1 + 0.2, None), (-1e-300, 7.0)], tolerance=0)
+        source = f"{tmp_path}/{step}"
+    assert_rows(load_table(spark, f"{tmp_path}/0/rejected").drop("problem"), [("a.csv", 2), ("c.csv", None)])
+    for pair in (("pickle", "csv"), ("csv", "pickle")):
+        with pytest.raises(ValueError, match="Unknown.*pickle"):
+            conversion.convert_folder(spark, source, pair[0], f"{tmp_path}/never", pair[1])
