@@ -31,6 +31,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def commit_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like ``write_bytes``, but the file appears complete or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
+    write_bytes(spark, draft, content)
+    filesystem, location = _hadoop(spark, path)
+    if not filesystem.rename(_hadoop(spark, draft)[1], location):
+        raise OSError(f"Cannot create {path}")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or ``None`` if there is none."""
+    filesystem, location = _hadoop(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if absent."""
     filesystem, location = _hadoop(spark, path)

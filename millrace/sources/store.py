@@ -7,6 +7,7 @@ retention rules. A folder takes one writing application at a time.
 """
 
 import hashlib
+import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.sql import quoted
 from millrace.runtime import arrow_table, concurrently, small_table
 from millrace.sources.codecs import encode_parquet
-from millrace.sources.filesystem import find_paths, write_bytes
+from millrace.sources.filesystem import commit_bytes, find_paths, read_bytes, write_bytes
 
 Writer = Callable[[str], object]
 
@@ -134,6 +135,9 @@ class MergedTable:
     sum, and must give the same result however they were combined before. Each batch is stored
     combined and readers combine the batches. Sixteen parts of one size are folded into one, so the
     parts to read and the rewrites of a row grow only with the logarithm of the number of batches.
+
+    Each change ends with a numbered entry in ``log`` that names the live parts. The newest entry is
+    found by probing numbers, so the parts that were folded away are never listed.
     """
 
     def __init__(
@@ -145,13 +149,29 @@ class MergedTable:
         combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         self._key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-        self._parts = Parts(spark, folder)
+        self._spark, self._folder = spark, folder.rstrip("/")
+        self._n_entries, self._names = 0, []
         self._read = partial(_read_paths, spark, schema=schema)
         self._combine = combine
 
+    def _entry_path(self, number: int) -> str:
+        return f"{self._folder}/log/{serial_name(number)}"
+
     def _live(self) -> dict[range, str]:
         """The parts that no fold has absorbed, oldest first, by the batches they hold."""
-        spans = {range(*map(int, name.split("-"))): path for name, path in self._parts.paths().items()}
+        stride = 1
+        while stride:
+            entry = read_bytes(self._spark, self._entry_path(self._n_entries + stride))
+            if entry is None:
+                stride //= 2
+            else:
+                self._n_entries, self._names, stride = self._n_entries + stride, json.loads(entry), 2 * stride
+        if self._n_entries:
+            paths = [f"{self._folder}/{name}" for name in self._names]
+        else:
+            # Tables from before there was a log have only their marked parts.
+            paths = Parts(self._spark, self._folder).paths().values()
+        spans = {range(*map(int, path.rpartition("/")[2].partition(".")[0].split("-"))): path for path in paths}
         live, covered = {}, 0
         for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
             if span.stop > covered:
@@ -159,14 +179,21 @@ class MergedTable:
         return live
 
     def _add(self, start: int, stop: int, combined: DataFrame) -> None:
-        self._parts.add(f"{serial_name(start)}-{serial_name(stop)}", combined.write.parquet)
+        name = f"{serial_name(start)}-{serial_name(stop)}.{uuid.uuid4().hex[:8]}"
+        combined.write.parquet(f"{self._folder}/{name}")
+        older = [path.rpartition("/")[2] for span, path in self._live().items() if span.stop <= start]
+        commit_bytes(self._spark, self._entry_path(self._n_entries + 1), json.dumps([*older, name]).encode())
+
+    def n_batches(self) -> int:
+        """The number of the next batch."""
+        return max((span.stop for span in self._live()), default=0)
 
     def merge(self, changes: DataFrame, batch_no: int | None = None, is_combined: bool = False) -> bool:
         """Merge a batch, creating the table if need be; false if ``batch_no`` was merged before.
 
         ``is_combined`` promises one row per key, which saves the shuffle.
         """
-        expected = max((span.stop for span in self._live()), default=0)
+        expected = self.n_batches()
         batch_no = expected if batch_no is None else batch_no
         if batch_no < expected:
             return False
@@ -185,15 +212,16 @@ class MergedTable:
             first, *_, last = due
             self._add(first.start, last.stop, self._combine(self._read(list(due.values()))))
 
-    def read(self) -> DataFrame:
-        """The table with all complete batches applied.
+    def read(self, keys_where: str = "TRUE") -> DataFrame:
+        """The table with all complete batches applied, or its rows whose keys meet an SQL condition.
 
-        While the changes since the oldest part are few, only the keys they touch are shuffled.
+        The condition reaches the scans. While the changes since the oldest part are few, only the keys
+        they touch are shuffled.
         """
         paths = list(self._live().values())
         if len(paths) <= 1:
-            return self._read(paths)
-        oldest, changes = self._read(paths[:1]), self._read(paths[1:])
+            return self._read(paths).where(keys_where)
+        oldest, changes = (self._read(some).where(keys_where) for some in (paths[:1], paths[1:]))
         if changes.count() > _MAX_BROADCAST_KEYS:
             return self._combine(oldest.union(changes))
         touched = F.broadcast(changes.selectExpr(f"{self._key_hash} AS _touched"))

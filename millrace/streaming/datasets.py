@@ -1,15 +1,21 @@
 """Keeping datasets current: shards, image samples and the vector collection."""
 
 import math
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from millrace.functions.sql import columns
 from millrace.operators.collection import DIMENSIONS, VectorCollection
 from millrace.operators.image_pairs import image_files, label_files
 from millrace.runtime import scratch_folder, spread
 from millrace.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
-from millrace.streaming.job import StreamJob, appending, per_batch, upserting
+from millrace.streaming.job import StreamJob, appending, per_batch
+
+# Times and classes travel as text, which pandas cannot shift into a zone or turn into floats.
+_HALF = "is_image boolean, content binary, arrived_at string"
+_PAIR = "stem string, label binary, label_at string, image binary, image_at string"
 
 
 def consume_shards(spark: SparkSession, shard_folder: str, schema: str, folder: str, files_per_batch: int) -> StreamJob:
@@ -17,18 +23,37 @@ def consume_shards(spark: SparkSession, shard_folder: str, schema: str, folder:
     return appending(stream_folder(spark, shard_folder, schema, files_per_batch), folder)
 
 
+def _pair_up(key: tuple, arrivals: Iterator[pd.DataFrame], waiting: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a stem's first file until the second comes; then give both out and forget the stem."""
+    halves = [waiting.get] if waiting.exists else []
+    halves += [(bool(row[0]), *row[1:]) for rows in arrivals for row in zip(rows.is_image, rows.content, rows.arrived_at)]
+    by_kind = {is_image: (bytes(content), arrived_at) for is_image, content, arrived_at in halves}
+    if len(by_kind) == 1:
+        waiting.update(halves[-1])
+    else:
+        waiting.remove()
+        names = ["stem", "label", "label_at", "image", "image_at"]
+        yield pd.DataFrame([(*key, *by_kind[False], *by_kind[True])], columns=names)
+
+
 def pair_arrivals(files: DataFrame, folder: str) -> StreamJob:
-    """Add a sample as soon as both its image and its label file have arrived, in either order.
+    """Append a sample, with its ``image`` bytes, as soon as both its files have arrived, in either order.
 
-    The state is one small row per stem, where a join of two streams would keep four stores.
+    The state holds only the files that wait for their partner. A path arrives once, so a stem leaves
+    the state with its second file, also if the label turns out to hold no class.
     """
-    images = image_files(files).selectExpr("stem", "modified_at", "md5(payload) AS image_md5")
-    labels = label_files(files).select("stem", "modified_at", "class_id")
-    halves = images.unionByName(labels, allowMissingColumns=True)
-    stems = halves.groupBy("stem").agg(
-        *columns(class_id="max(class_id)", image_md5="max(image_md5)", ready_at="max(modified_at)")
+    images = image_files(files).selectExpr("stem", "TRUE AS is_image", "payload AS content", "string(modified_at) AS arrived_at")
+    labels = label_files(files).selectExpr("stem", "FALSE", "binary(coalesce(string(class_id), ''))", "string(modified_at)")
+    halves = images.where("content IS NOT NULL").union(labels).groupBy("stem")
+    pairs = halves.applyInPandasWithState(_pair_up, _PAIR, _HALF, "append", GroupStateTimeout.NoTimeout)
+    samples = pairs.where("length(label) > 0").selectExpr(
+        "stem",
+        "int(string(label)) AS class_id",
+        "md5(image) AS image_md5",
+        "greatest(CAST(image_at AS timestamp_ntz), CAST(label_at AS timestamp_ntz)) AS ready_at",
+        "image",
     )
-    return upserting(stems.where("class_id IS NOT NULL AND image_md5 IS NOT NULL"), ["stem"], folder)
+    return appending(samples, folder)
 
 
 def follow_updates(updates: DataFrame, folder: str, dimensions: int = DIMENSIONS) -> StreamJob:
@@ -50,7 +75,8 @@ def stream_shard_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_image_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image samples and when each was complete, from the stored files as a stream."""
-    return pair_arrivals(stream_table(spark, data_dir, "stored_files"), scratch_folder(spark, "samples")).catch_up()
+    files = stream_table(spark, data_dir, "stored_files")
+    return pair_arrivals(files, scratch_folder(spark, "samples")).catch_up().drop("image")
 
 
 def stream_vector_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,19 @@ def test_merged_batches_count_once_through_replays_and_folds(spark, tmp_path, mo
     assert len({path.rpartition("/")[0] for path in table().read().inputFiles()}) == 3
 
 
+def test_live_parts_are_found_without_listing_the_folder(spark, tmp_path, monkeypatch):
+    def table():
+        return MergedTable(spark, str(tmp_path), "id bigint", ["id"], lambda rows: rows.distinct())
+
+    Parts(spark, str(tmp_path)).add("0000000000-0000000001", spark.range(1).write.parquet)
+    table().merge(spark.range(1, 2))
+    monkeypatch.setattr("millrace.sources.store.find_paths", None)
+    for value in range(2, 6):
+        table().merge(spark.range(value, value + 1, numPartitions=1), is_combined=True)
+    assert_rows(table().read(), zip(range(6)))
+    assert_rows(table().read("id > 3"), [(4,), (5,)])
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     loads = FileLoads(spark, str(tmp_path))
 

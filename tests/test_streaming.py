@@ -1,6 +1,7 @@
 """Streams must end up as the batch results do, whatever the arrival order, stops and replays."""
 
 import random
+import re
 
 import pytest
 
@@ -11,7 +12,7 @@ from millrace.sources.store import Parts
 from millrace.sources.tables import SCHEMAS, stream_folder
 from millrace.streaming import datasets, datasets_sql, monitoring, monitoring_sql, presses, presses_sql
 from millrace.streaming.job import appending
-from tests.support import assert_matches_sql, assert_rows, stored_rows, write_rows
+from tests.support import assert_matches_sql, assert_rows, file_rows, stored_rows, write_rows
 
 
 def forget_last_commit(folder):
@@ -46,7 +47,7 @@ def deliver_in_three_sittings(spark, tmp_path, data_dir, table, build):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_shuffled_arrivals_with_restarts(spark, tmp_path, data_dir, build, table, sql):
-    assert_matches_sql(deliver_in_three_sittings(spark, tmp_path, data_dir, table, build), sql, data_dir)
+    assert_matches_sql(deliver_in_three_sittings(spark, tmp_path, data_dir, table, build).drop("image"), sql, data_dir)
 
 
 def test_a_cluster_keeps_its_state_in_rocksdb(spark, tmp_path, data_dir, monkeypatch):
@@ -112,3 +113,35 @@ def test_shards_are_consumed_a_few_at_a_time_across_a_stop(spark, tmp_path):
 
     assert 0 < job().catch_up(stop_after_batches=1).count() < 240
     assert_rows(job().catch_up(), zip(range(240)))
+
+
+def test_samples_hold_their_bytes_and_finished_stems_leave_the_state(spark, tmp_path):
+    # Made-up files; image bytes pass unchecked.
+    first = {"images/a.png": b"\x00\xff", "labels/b.txt": "7", "images/bad.png": "x", "images/waits.png": "w"}
+    second = {"labels/a.txt": " 03", "images/b.png": "", "labels/bad.txt": "cat"}
+    for number, files in enumerate([first, second]):
+        write_rows(tmp_path / "in" / f"{number}.parquet", "stored_files", file_rows(files))
+        arrivals = stream_folder(spark, f"{tmp_path}/in", SCHEMAS["stored_files"])
+        samples = datasets.pair_arrivals(arrivals, f"{tmp_path}/out").catch_up()
+    assert_rows(samples.select("stem", "class_id", "image"), [("a", 3, b"\x00\xff"), ("b", 7, b"")])
+    assert_rows(spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").select("key.stem"), [("waits",)])
+
+
+@pytest.mark.parametrize(("max_listed", "pushed"), [(10, r"In\(run_id, \[2,3]"), (1, r"GreaterThanOrEqual\(run_id,2")])
+def test_a_batch_reads_only_the_history_of_its_own_runs(spark, tmp_path, monkeypatch, max_listed, pushed):
+    plans, early_stopping = [], monitoring.early_stopping
+
+    def judge(losses, patience):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(losses._jdf.queryExecution(), "formatted"))
+        return early_stopping(losses, patience)
+
+    monkeypatch.setattr(monitoring, "early_stopping", judge)
+    monkeypatch.setattr(monitoring, "_MAX_LISTED_RUNS", max_listed)
+    for batch_no, runs in enumerate([(1, 2), (2, 3)]):
+        rows = [{"log_id": batch_no, "run_id": run, "phase": "eval", "epoch_no": batch_no, "loss": 1.0} for run in runs]
+        write_rows(tmp_path / "in" / f"{batch_no}.parquet", "training_log", rows)
+        log = stream_folder(spark, f"{tmp_path}/in", SCHEMAS["training_log"])
+        status = monitoring.watch_runs(log, f"{tmp_path}/out").catch_up()
+    scans = re.findall(r"Location: .*/history/.*\n(.*)", plans[-1])
+    assert scans and all(re.search(pushed, filters) for filters in scans)
+    assert_rows(status.select("run_id", "best_epoch"), [(1, 0), (2, 0), (3, 1)])
