@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from millrace.functions.numeric import is_finite_vector
 from millrace.functions.sql import literal
 from millrace.operators.inference import Encoder, embed
 from millrace.operators.ordering import latest
+from millrace.operators.validation import CheckFailed
 from millrace.runtime import concurrently, materialize
 from millrace.sources.store import MergedTable
 
@@ -17,6 +19,9 @@ DIMENSIONS = 384
 
 _SCHEMA = "doc_key string, update_id bigint, doc_text string, embedding array<float>"
 _COLUMNS = ("doc_key", "update_id", "doc_text", "embedding")
+# An encoder is known by its vectors of a few stored texts. Other hardware changes them by far less than this share.
+_WITNESSES = 8
+_ENCODER_TOLERANCE = 1e-2
 
 
 def _is_valid(dimensions: int) -> str:
@@ -59,16 +64,30 @@ class VectorCollection:
             ],
         )
 
+    def require_encoder(self, make_encoder: Callable[[], Encoder]) -> None:
+        """Refuse an encoder that does not give the stored vectors for the stored texts.
+
+        Distances between the vectors of two encoders mean nothing. Comparing vectors rather than names
+        also catches a model file that was replaced under its old name.
+        """
+        witnesses = self.entries().selectExpr("doc_text", "embedding AS stored").dropna().limit(_WITNESSES)
+        for _, stored, fresh in embed(materialize(witnesses, "witnesses"), make_encoder, "doc_text").collect():
+            drift = np.linalg.norm(np.subtract(stored, fresh)) if len(stored) == len(fresh) else np.inf
+            if not drift <= _ENCODER_TOLERANCE * np.linalg.norm(stored):
+                raise CheckFailed("The collection was filled by another encoder; use that one or a new folder")
+
     def upsert_documents(self, documents: DataFrame, make_encoder: Callable[[], Encoder]) -> None:
         """Embed and upsert rows of ``doc_key`` and ``doc_text``, of which repeats must be copies.
 
         Only new and changed texts reach the encoder, and they are found before vectors exist, so
-        no vector is shuffled. If there are none, nothing is written.
+        no vector is shuffled. If there are none, nothing is written. The encoder must be the one
+        that filled the collection.
         """
         stored = self.entries()
         newest_id = stored.selectExpr("max(update_id)").first()[0]
         changed = documents.select("doc_key", "doc_text").distinct()
         if newest_id is not None:
+            self.require_encoder(make_encoder)
             changed = materialize(changed.subtract(stored.select(changed.columns)), "changed-documents")
             if changed.isEmpty():
                 return
@@ -86,6 +105,10 @@ class VectorCollection:
         """One row per key: ``doc_key``, ``update_id``, ``doc_text`` and ``embedding``."""
         return self._entries.read()
 
+    def version(self) -> int:
+        """A number that changes whenever the entries may have."""
+        return self._entries.n_batches()
+
     def quarantined(self) -> DataFrame:
         """The invalid updates, each once."""
         return self._quarantine.read()

@@ -7,6 +7,7 @@ only its best ``k`` entries per query, so pairs of rows are never formed or shuf
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from millrace.functions.arrays import to_matrix
 from millrace.functions.sql import columns, literal, quoted
-from millrace.runtime import materialize
+from millrace.operators.ordering import by_key
+from millrace.runtime import concurrently, materialize, scratch_folder
 
 # 25 MB at 384 floats each.
 MAX_BROADCAST_VECTORS = 16_384
@@ -26,6 +28,16 @@ _DISTANCES_AT_ONCE = 4_000_000
 _PAIRS_AT_ONCE = 4096
 
 
+def _without_surplus_copies(entries: np.ndarray, norms: np.ndarray, k: int, tie_order: np.ndarray) -> np.ndarray:
+    """The rows that can be among the ``k`` nearest to anything: of equal vectors, only the first ``k``."""
+    _, same_norm, counts = np.unique(norms.astype(np.float32), return_inverse=True, return_counts=True)
+    suspects = np.flatnonzero(counts[same_norm] > k)
+    _, vector_no = np.unique(entries[suspects].view(f"V{entries[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((tie_order[suspects], vector_no))
+    is_surplus = vector_no[order[k:]] == vector_no[order[:-k]]
+    return np.delete(np.arange(len(entries)), suspects[order[k:][is_surplus]])
+
+
 def closest_rows(
     queries: np.ndarray, entries: np.ndarray, k: int, tie_order: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +48,9 @@ def closest_rows(
     """
     k, entries = min(k, len(entries)), entries.astype(np.float64, copy=False)
     norms = np.einsum("ij,ij->i", entries, entries)
+    rows = _without_surplus_copies(entries, norms, k, tie_order)
+    if len(rows) < len(entries):
+        entries, norms, tie_order = entries[rows], norms[rows], tie_order[rows]
     found, distances = [], []
     n_blocks = math.ceil(len(queries) * len(entries) / _DISTANCES_AT_ONCE)
     for block in np.array_split(queries.astype(np.float64), n_blocks):
@@ -49,7 +64,7 @@ def closest_rows(
             exact[pairs] = np.square(block[query_no[pairs]] - entries[entry_no[pairs]]).sum(axis=1)
         order = np.lexsort((tie_order[entry_no], exact, query_no))
         best = order[np.searchsorted(query_no, np.arange(len(block)))[:, None] + np.arange(k)]
-        found.append(entry_no[best])
+        found.append(rows[entry_no[best]])
         distances.append(exact[best])
     return np.concatenate(found), np.concatenate(distances)
 
@@ -132,26 +147,35 @@ def nearest_in_cells(
 ) -> DataFrame:
     """Like ``nearest``, but a query meets only the entries whose ``cell`` is in its array ``cells``."""
     if max_broadcast and queries.count() <= max_broadcast:
-        matches = _matches_by_broadcast(entries, queries, k)
-    else:
-        matches = _matches_by_tiles(entries, queries, k, tile_rows)
+        return _ranked(_matches_by_broadcast(entries, queries, k), k)
+    return _ranked(_matches_by_tiles(entries, queries, k, tile_rows), k)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     query_key, entry_key, *carried, _ = map(quoted, matches.columns)
     rank = f"row_number() OVER (PARTITION BY {query_key} ORDER BY distance, {entry_key})"
     ranked = matches.selectExpr(query_key, f"{rank} AS rank_no", entry_key, "distance", *carried)
     return ranked.where(f"rank_no <= {k}")
 
 
-def nearest(
-    entries: DataFrame,
-    queries: DataFrame,
-    k: int,
-    max_broadcast: int = MAX_BROADCAST_VECTORS,
-    tile_rows: int = TILE_ROWS,
-) -> DataFrame:
+def nearest(entries: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_VECTORS) -> DataFrame:
     """Each query's ``k`` nearest entries, with ties going to the lower key.
 
     Gives the query's key, ``rank_no``, the entry's key, ``distance`` and the entry's other columns.
-    Up to ``max_broadcast`` queries are sent to the entries; more are shuffled with them into tiles.
+    Queries are sent to the entries in blocks of ``max_broadcast``, so the entries are read once per
+    block and never shuffled. For many blocks, a ``VectorIndex`` is far cheaper.
     """
-    everywhere = queries.selectExpr(quoted(queries.columns[0]), "embedding", "array(0) AS cells")
-    return nearest_in_cells(entries.selectExpr("*", "0 AS cell"), everywhere, k, max_broadcast, tile_rows)
+    spark, key = entries.sparkSession, queries.columns[0]
+    in_one_cell = entries.selectExpr("*", "0 AS cell")
+    asked, n_queries = queries.selectExpr(quoted(key), "embedding", "array(0) AS cells"), queries.count()
+    if n_queries <= max_broadcast:
+        return _ranked(_matches_by_broadcast(in_one_cell, asked, k), k)
+    in_one_cell, folder = materialize(in_one_cell, "entries"), scratch_folder(spark, "neighbours")
+    numbered = materialize(by_key(materialize(asked, "queries"), key, n_queries).numbered("_query_no"), "query-blocks")
+
+    def search_block(first: int) -> None:
+        block = numbered.where(f"_query_no BETWEEN {first} AND {first + max_broadcast - 1}").drop("_query_no")
+        _ranked(_matches_by_broadcast(in_one_cell, block, k), k).write.parquet(f"{folder}/{first}")
+
+    concurrently(spark, [partial(search_block, first) for first in range(0, n_queries, max_broadcast)], at_most=2)
+    return spark.read.parquet(f"{folder}/*")

@@ -97,6 +97,14 @@ class VectorIndex:
         router = _Router(spark.read.parquet(f"{path}/centres"), max_broadcast, 0)
         return cls(spark.read.parquet(f"{path}/entries"), router)
 
+    @classmethod
+    def kept(cls, entries: DataFrame, folder: str, version: object) -> "VectorIndex":
+        """The index that ``folder`` keeps for this ``version`` of the entries, built only if there is none yet."""
+        spark, own = entries.sparkSession, f"{folder}/version-{version}"
+        if current_version(spark, own) == own:
+            return cls.build(materialize(entries, "entries"), own)
+        return cls.load(spark, own)
+
     def search(self, queries: DataFrame, k: int, n_probes: int | None = None) -> DataFrame:
         """The ``k`` nearest entries within each query's ``n_probes`` nearest cells, as ``nearest`` gives them.
 

@@ -6,14 +6,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import press
+from millrace.functions.keyed_random import random_bits
 from millrace.functions.rendering import row_text
 from millrace.functions.sql import literal
-from millrace.models import pretrained, stand_ins
+from millrace.models import stand_ins
 from millrace.operators.collection import DIMENSIONS, VectorCollection, current_entries
 from millrace.operators.inference import Encoder, embed
 from millrace.operators.nearest import nearest
 from millrace.operators.vector_index import VectorIndex, all_neighbours
-from millrace.runtime import materialize, scratch_folder, spread
+from millrace.runtime import scratch_folder, spread
 from millrace.sources.tables import read_table
 
 N_RESULTS = 10
@@ -21,16 +22,11 @@ N_RESULTS = 10
 _TEXT_TYPES = {name: kind for name, kind in press.VALUE_TYPES.items() if name != "reading_ts"}
 
 
-def _token_counts() -> Encoder:
+def token_counts() -> Encoder:
+    """Make the stand-in encoder."""
     return stand_ins.count_tokens
 
 
-def configured_encoder(spark: SparkSession) -> tuple[str, Callable[[], Encoder]]:
-    """The name and maker of the pretrained encoder in the session's settings, or else of the stand-in."""
-    folder = spark.conf.get(pretrained.PATH_SETTING, None)
-    return (folder, pretrained.sentence_encoder(spark, folder)) if folder else ("stand-in", _token_counts)
-
-
 def reading_texts(readings: DataFrame) -> DataFrame:
     """Each reading's id and ``doc_text``: all its values but the time, joined by spaces."""
     return readings.selectExpr("reading_id", f"{row_text(_TEXT_TYPES, ' ')} AS doc_text")
@@ -43,13 +39,21 @@ def search_readings(
     folder: str,
     k: int = 1,
     dimensions: int = DIMENSIONS,
+    use_index: bool = False,
 ) -> DataFrame:
-    """Bring the collection in ``folder`` up to date with the readings and search it for each ``query_text``."""
+    """Bring the collection in ``folder`` up to date with the readings and search it for each ``query_text``.
+
+    The search is exact unless ``use_index`` is set. The index is kept with the collection and rebuilt
+    only after the collection has changed.
+    """
     collection = VectorCollection(readings.sparkSession, folder, dimensions)
     documents = reading_texts(readings).selectExpr("string(reading_id) AS doc_key", "doc_text")
     collection.upsert_documents(documents, make_encoder)
     entries = collection.entries().selectExpr("bigint(doc_key) AS reading_id", "doc_text", "embedding")
-    return nearest(entries, embed(queries.select("query_id", "query_text"), make_encoder, "query_text"), k)
+    asked = embed(queries.select("query_id", "query_text"), make_encoder, "query_text")
+    if use_index:
+        return VectorIndex.kept(entries, f"{folder}/index", collection.version()).search(asked, k)
+    return nearest(entries, asked, k)
 
 
 def upsert_backlog(collection: VectorCollection, updates: DataFrame, n_batches: int) -> None:
@@ -72,14 +76,14 @@ def press_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def press_text_embeddings(
-    spark: SparkSession, data_dir: str, make_encoder: Callable[[], Encoder] = _token_counts
+    spark: SparkSession, data_dir: str, make_encoder: Callable[[], Encoder] = token_counts
 ) -> DataFrame:
     """The vector of each reading's text."""
     return embed(press_row_text(spark, data_dir), make_encoder, "doc_text").drop("doc_text")
 
 
 def press_search_job(
-    spark: SparkSession, data_dir: str, make_encoder: Callable[[], Encoder] = _token_counts
+    spark: SparkSession, data_dir: str, make_encoder: Callable[[], Encoder] = token_counts
 ) -> DataFrame:
     """The reading nearest to each search query's text."""
     readings = spread(read_table(spark, data_dir, "press_readings"))
@@ -87,15 +91,6 @@ def press_search_job(
     return search_readings(readings, queries, make_encoder, scratch_folder(spark, "collection")).drop("rank_no")
 
 
-def press_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reading nearest to each search query under the session's pretrained sentence encoder.
-
-    A session that names no encoder gets a dry run with the stand-in; ``model`` says which.
-    """
-    name, make_encoder = configured_encoder(spark)
-    return press_search_job(spark, data_dir, make_encoder).selectExpr("*", f"{literal(name)} AS model")
-
-
 def vector_collection_upsert(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
     """The stored collection after all vector updates have been merged into it."""
     collection = VectorCollection(spark, scratch_folder(spark, "collection"))
@@ -108,9 +103,14 @@ def vector_nearest_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(_entries(spark, data_dir), read_table(spark, data_dir, "search_queries"), N_RESULTS)
 
 
-def vector_nearest_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten documents near each query vector, found through an index."""
-    index = VectorIndex.build(materialize(_entries(spark, data_dir), "entries"), scratch_folder(spark, "index"))
+def vector_nearest_approx(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Ten documents near each query vector, found through an index.
+
+    The index is kept in ``folder``, and serves later searches for as long as the updates stay the same.
+    """
+    updates = read_table(spark, data_dir, "vector_updates")
+    version = updates.selectExpr(f"sum(CAST({random_bits(0, '*')} AS decimal(20)))").first()[0]
+    index = VectorIndex.kept(_entries(spark, data_dir), folder or scratch_folder(spark, "index"), version)
     return index.search(read_table(spark, data_dir, "search_queries"), N_RESULTS)
 
 

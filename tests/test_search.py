@@ -1,5 +1,6 @@
 """Vector search against brute force, and the stored collection."""
 
+import time
 from datetime import datetime
 
 import numpy as np
@@ -7,7 +8,8 @@ import pytest
 
 from millrace.models import stand_ins
 from millrace.operators.collection import VectorCollection
-from millrace.operators.nearest import nearest
+from millrace.operators.nearest import closest_rows, nearest, nearest_in_cells
+from millrace.operators.validation import CheckFailed
 from millrace.operators.vector_index import VectorIndex, all_neighbours
 from millrace.plans import retrieval, retrieval_sql
 from millrace.runtime import small_table
@@ -43,7 +45,8 @@ def test_exact_search_is_the_same_by_every_route(spark, n_entries):
     wanted = brute_force(queries, entries, 5)
     assert_rows(nearest(stored, asked, 5), wanted)
     assert_rows(nearest(stored, asked, 5, max_broadcast=10), wanted)
-    assert_rows(nearest(stored, asked, 5, max_broadcast=10, tile_rows=10), wanted)
+    in_one_cell = stored.selectExpr("*", "0 AS cell"), asked.selectExpr("*", "array(0) AS cells")
+    assert_rows(nearest_in_cells(*in_one_cell, 5, max_broadcast=10, tile_rows=10), wanted)
     assert_rows(nearest(stored, asked.limit(0), 5), [])
 
 
@@ -140,3 +143,36 @@ def test_an_encoder_of_the_wrong_width_is_refused(spark, tmp_path):
     documents = small_table(spark, [("a", "text")], "doc_key string, doc_text string")
     with pytest.raises(Exception, match="384 finite values"):
         VectorCollection(spark, str(tmp_path)).upsert_documents(documents, lambda: lambda texts: [[1.0]] * len(texts))
+
+
+def test_copies_cost_no_more_than_distinct_vectors():
+    def search(entries):
+        began = time.thread_time()
+        return closest_rows(queries, entries, 3, np.arange(len(entries))[::-1])[0], time.thread_time() - began
+
+    queries, distinct = (np.random.default_rng(n).normal(size=(n, 384)) for n in (400, 10_000))
+    (_, usual), (found, taken) = search(distinct), search(np.tile(distinct[0], (10_000, 1)))
+    assert (found == [9999, 9998, 9997]).all() and taken < 5 * usual + 0.5
+
+
+def searcher(spark, folder):
+    readings = table_of(spark, "press_readings", [SOUND_READING | {"reading_id": no, "humidity": no} for no in range(900, 930)])
+    queries = small_table(spark, [(1, "917")], "query_id bigint, query_text string")
+    return lambda encode, **options: retrieval.search_readings(readings, queries, lambda: encode, str(folder), **options)
+
+
+def test_a_collection_refuses_a_second_encoder(spark, tmp_path):
+    search, count_tokens = searcher(spark, tmp_path), stand_ins.count_tokens
+    assert search(count_tokens).first().reading_id == 917
+    with pytest.raises(CheckFailed, match="another encoder"):
+        search(lambda texts: count_tokens(texts)[:, ::-1])
+
+
+def test_a_second_index_search_reuses_the_stored_index(spark, tmp_path, small_dir, data_dir):
+    def search_both():
+        assert searcher(spark, tmp_path / "a")(stand_ins.count_tokens, use_index=True).first().reading_id == 917
+        return sorted(retrieval.vector_nearest_approx(spark, small_dir, f"{tmp_path}/b").collect())
+
+    found, stored = search_both(), set(tmp_path.rglob("*"))
+    assert search_both() == found and set(tmp_path.rglob("*")) == stored
+    assert sorted(retrieval.vector_nearest_approx(spark, data_dir, f"{tmp_path}/b").collect()) != found
