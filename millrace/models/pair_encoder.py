@@ -10,10 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.functions.arrays import regroup, to_lists, to_matrix
 from millrace.functions.sql import array, columns
@@ -29,17 +26,6 @@ _HEAD_ID = -1
 _FIRST_HEAD = LinearModel(["similarity"], np.array([8.0, -4.0]))
 
 
-def pretrain_vectors(pairs: DataFrame, dimensions: int = 64, seed: int = 42) -> DataFrame:
-    """Learn token vectors from the sentences alone, without labels, with MLlib's word2vec."""
-    sentences = pairs.selectExpr("explode(cast(array(tokens1, tokens2) AS array<array<string>>)) AS words")
-    if sentences.where("size(words) > 0").isEmpty():
-        return sentences.limit(0).selectExpr("0 AS token_id", "array(0F) AS vector")
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    trainer = Word2Vec(vectorSize=dimensions, minCount=1, numPartitions=cores, seed=seed, inputCol="words")
-    vectors = trainer.fit(sentences).getVectors()
-    return vectors.select(F.expr("int(word) AS token_id"), vector_to_array("vector", "float32").alias("vector"))
-
-
 class _Forward:
     """One batch's way through the encoder. First sentences come first, then the second ones."""
 
@@ -124,7 +110,8 @@ def fine_tune_epoch(
     """One shuffled pass that trains every token vector and the head.
 
     Each worker descends through its own rows and reports how far it moved the weights that it
-    touched. Spark averages those moves token by token, so only one encoder's worth is collected.
+    touched. Spark averages a token's moves over the workers that made one, so a rare token learns as
+    much among many workers as among few, and only one encoder's worth is collected.
     """
     n_rows = pairs.count()
     if not n_rows:
@@ -140,14 +127,15 @@ def fine_tune_epoch(
             vectors[forward.tokens] -= learning_rate * forward.gradient(head[0] * errors)
             head -= learning_rate * np.array([errors @ forward.similarity, errors.sum()])
             n_seen += len(batch)
-        moved, weight = np.flatnonzero((vectors != start).any(axis=1)), np.float64(n_seen / n_rows)
-        yield pa.record_batch({"token_id": moved, "move": to_lists((vectors[moved] - start[moved]) * weight)})
-        yield pa.record_batch({"token_id": [_HEAD_ID], "move": to_lists((head - first_head)[None] * weight)})
+        moved = np.flatnonzero((vectors != start).any(axis=1))
+        for ids, steps in ((moved, vectors[moved] - start[moved]), (np.array([_HEAD_ID]), (head - first_head)[None])):
+            weighted = to_lists(steps.astype(np.float64) * n_seen)
+            yield pa.record_batch({"token_id": ids, "n_seen": np.full(len(ids), n_seen), "move": weighted})
 
     width = model.vectors.shape[1]
     shuffled = shuffled_for_workers(pairs, "pair_id", seed, n_rows)
-    moves = shuffled.mapInArrow(descend, "token_id bigint, move array<double>")
-    total = array(f"sum(get(move, {axis}))" for axis in range(max(width, 2)))
+    moves = shuffled.mapInArrow(descend, "token_id bigint, n_seen bigint, move array<double>")
+    total = array(f"sum(get(move, {axis})) / sum(n_seen)" for axis in range(max(width, 2)))
     totals = moves.groupBy("token_id").agg(*columns(move=total)).toArrow().sort_by("token_id")
     steps, vectors = to_matrix(totals["move"]), model.vectors.copy()
     vectors[totals["token_id"].to_numpy()[1:]] += steps[1:, :width]

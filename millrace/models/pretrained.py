@@ -1,4 +1,4 @@
-"""A pretrained sentence encoder, run on the executors with ONNX Runtime."""
+"""A pretrained sentence encoder, run on the executors with ONNX Runtime, and its tokenizer."""
 
 from collections.abc import Callable
 from functools import partial
@@ -15,6 +15,12 @@ PATH_SETTING = "spark.millrace.encoder.path"
 _WINDOWS_AT_ONCE = 64
 
 
+def _read(uri: str, name: str) -> bytes:
+    filesystem, folder = FileSystem.from_uri(uri)
+    with filesystem.open_input_stream(f"{folder}/{name}") as stream:
+        return stream.readall()
+
+
 class SentenceEncoder:
     """Encodes a text as the unit-length mean of a transformer's token states.
 
@@ -33,16 +39,10 @@ class SentenceEncoder:
         import onnxruntime
         from tokenizers import Tokenizer
 
-        filesystem, folder = FileSystem.from_uri(uri)
-
-        def read(name: str) -> bytes:
-            with filesystem.open_input_stream(f"{folder}/{name}") as stream:
-                return stream.readall()
-
         options, task = onnxruntime.SessionOptions(), TaskContext.get()
         options.intra_op_num_threads = task.cpus() if task else 1
-        session = onnxruntime.InferenceSession(read("model.onnx"), options)
-        return cls(Tokenizer.from_buffer(read("tokenizer.json")), session)
+        session = onnxruntime.InferenceSession(_read(uri, "model.onnx"), options)
+        return cls(Tokenizer.from_buffer(_read(uri, "tokenizer.json")), session)
 
     def _summed_states(self, windows: list[list[int]]) -> np.ndarray:
         lengths = np.array([len(ids) for ids in windows])
@@ -66,3 +66,18 @@ class SentenceEncoder:
 def sentence_encoder(spark: SparkSession, folder: str) -> Callable[[], SentenceEncoder]:
     """A function that loads the encoder in ``folder``; each task reads the files itself."""
     return partial(SentenceEncoder.load, task_uri(spark, folder))
+
+
+def sentence_tokenizer(spark: SparkSession, folder: str) -> Callable[[], Callable[[list[str]], list[list[int]]]]:
+    """A function that loads just the ``tokenizer.json`` in ``folder``, to give whole texts' ids without special ones."""
+    uri = task_uri(spark, folder)
+
+    def load() -> Callable[[list[str]], list[list[int]]]:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_buffer(_read(uri, "tokenizer.json"))
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return lambda texts: [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    return load

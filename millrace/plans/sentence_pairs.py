@@ -9,7 +9,7 @@ from millrace.functions.sql import columns
 from millrace.models import stand_ins
 from millrace.models.features import Scaler
 from millrace.models.linear import N_EPOCHS, LinearModel, evaluate, sgd_epochs
-from millrace.models.pair_encoder import PairEncoder, compare, fine_tune_epoch, pretrain_vectors
+from millrace.models.pair_encoder import PairEncoder, compare, fine_tune_epoch
 from millrace.operators.inference import Tokenizer, encoder_inputs, pair_tokens
 from millrace.operators.metrics import binary_metrics, class_from_logits
 from millrace.operators.sampling import SEED
@@ -97,13 +97,12 @@ def fine_tune_encoder(
     pairs: DataFrame,
     make_tokenizer: Callable[[], Tokenizer],
     folder: str,
-    pretrained: DataFrame | None = None,
+    pretrained: DataFrame,
     n_epochs: int = N_EPOCHS,
 ) -> DataFrame:
     """Like ``train_pair_classifier``, but training all weights of a static text encoder as well.
 
-    ``pretrained`` holds a ``vector`` for each ``token_id`` of the tokenizer. Without it, vectors are
-    first pretrained on the training sentences.
+    ``pretrained`` holds a ``vector`` for each ``token_id`` of the tokenizer.
     """
     train, validation = _sides(materialize(_labelled_tokens(pairs, make_tokenizer), "pair-tokens"))
 
@@ -113,7 +112,7 @@ def fine_tune_encoder(
             model.save(pairs.sparkSession, f"{folder}/models/{epoch_no}")
             yield compare(validation, model), model.head
 
-    start = PairEncoder.from_table(pretrain_vectors(train) if pretrained is None else pretrained)
+    start = PairEncoder.from_table(pretrained)
     return _predict_with_best(epochs(start.whitened()), folder)
 
 
@@ -133,9 +132,3 @@ def pair_classifier_job(
     """The pair classifier's scores and class for every labelled validation pair."""
     pairs = read_table(spark, data_dir, "sentence_pairs")
     return train_pair_classifier(pairs, make_tokenizer, scratch_folder(spark, "pairs"))
-
-
-def pair_encoder_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores and class that a pretrained, then fine-tuned encoder gives every labelled validation pair."""
-    pairs = read_table(spark, data_dir, "sentence_pairs")
-    return fine_tune_encoder(pairs, hashed_words, scratch_folder(spark, "encoder"))

@@ -56,16 +56,19 @@ def test_long_texts_are_encoded_whole(spark, encoder_folder):
     assert not encoded[3].any()
 
 
-def test_semantic_search_uses_the_configured_encoder(spark, encoder_folder, tmp_path):
+def test_a_search_uses_the_callers_pretrained_encoder(spark, encoder_folder, tmp_path):
     readings = [SOUND_READING | {"reading_id": 1}, SOUND_READING | {"reading_id": 2, "temperature": 120.0}]
     folder = data_folder(tmp_path, press_readings=readings, search_queries=[{"query_id": 5, "query_text": "120.0"}])
-    configured = spark.newSession()
-    configured.conf.set(pretrained.PATH_SETTING, encoder_folder)
-    for session, model, is_unit_length in ((configured, encoder_folder, True), (spark, "stand-in", False)):
-        found = retrieval.press_semantic_search(session, folder)
-        assert_rows(
-            found.selectExpr("query_id", "reading_id", "model", "distance <= 4"), [(5, 2, model, is_unit_length)]
-        )
+    encoders = ((pretrained.sentence_encoder(spark, encoder_folder), True), (retrieval.token_counts, False))
+    for make_encoder, is_unit_length in encoders:
+        found = retrieval.press_search_job(spark, folder, make_encoder)
+        assert_rows(found.selectExpr("query_id", "reading_id", "distance <= 4"), [(5, 2, is_unit_length)])
+
+
+def test_pairs_are_tokenized_with_the_encoders_vocabulary(spark, encoder_folder, tmp_path):
+    folder = data_folder(tmp_path, sentence_pairs=[{"pair_id": 1, "sentence1": "120.0 x", "sentence2": "80.0"}])
+    tokenized = sentence_pairs.pair_tokenize(spark, folder, pretrained.sentence_tokenizer(spark, encoder_folder))
+    assert tokenized.first().input_ids[:6] == [101, 2, 0, 102, 1, 102]
 
 
 def test_a_fine_tuning_step_follows_the_numerical_gradient(spark, tmp_path):
@@ -91,9 +94,24 @@ def test_a_fine_tuning_step_follows_the_numerical_gradient(spark, tmp_path):
     )
 
 
+def test_a_rare_token_learns_as_much_among_many_workers(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(64, 3)).astype(np.float32)
+    start = PairEncoder.from_table(small_table(spark, enumerate(vectors), "token_id int, vector array<float>"))
+    pairs = spark.range(32).selectExpr("id AS pair_id", "1 AS class_id", "array(id) AS tokens1", "array(id + 32) AS tokens2")
+
+    def moved(n_workers):
+        monkeypatch.setattr("millrace.models.pair_encoder.shuffled_for_workers", lambda rows, *_: rows.repartition(n_workers))
+        return np.linalg.norm(fine_tune_epoch(pairs, start, "seed", 0.001, batch_size=1).vectors - vectors)
+
+    assert moved(16) == pytest.approx(moved(2), rel=0.02)
+
+
 def test_the_fine_tuned_encoder_beats_the_baseline(spark, data_dir, tmp_path):
-    rows = sentence_pairs.pair_encoder_fine_tune(spark, data_dir).collect()
+    # Made-up vectors stand for pretrained ones.
+    vectors = enumerate(np.random.default_rng(0).normal(size=(30_000, 64)).astype(np.float32))
+    start = small_table(spark, vectors, "token_id int, vector array<float>")
+    pairs, tokenizer = read_table(spark, data_dir, "sentence_pairs"), sentence_pairs.hashed_words
+    rows = sentence_pairs.fine_tune_encoder(pairs, tokenizer, f"{tmp_path}/all", start).collect()
     labels = np.array([row.pair_label for row in rows])
     assert np.mean([row.prediction for row in rows] == labels) > max(labels.mean(), 1 - labels.mean())
-    no_pairs = read_table(spark, data_dir, "sentence_pairs").limit(0)
-    assert sentence_pairs.fine_tune_encoder(no_pairs, sentence_pairs.hashed_words, str(tmp_path)).isEmpty()
+    assert sentence_pairs.fine_tune_encoder(pairs.limit(0), tokenizer, f"{tmp_path}/none", start).isEmpty()
