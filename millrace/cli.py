@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import wine
 from millrace.functions.keyed_random import content_hash
+from millrace.models import hosted, pretrained, stand_ins
 from millrace.models.forest import score
 from millrace.models.forest_training import load_forest
 from millrace.models.tuning import Search
+from millrace.operators.completion import CallPolicy, Client
 from millrace.operators.inference import BATCH_SIZE
 from millrace.operators.sampling import SEED
 from millrace.operators.validation import CheckFailed
@@ -35,7 +37,7 @@ from millrace.plans import (
 from millrace.sources.delimited import read_lines
 from millrace.sources.files import folder_checksums, stream_files, unstreamed_files
 from millrace.sources.shards import ShardedDataset
-from millrace.sources.store import FileLoads, load_table, save_table
+from millrace.sources.store import FileLoads, Parts, load_table, save_table
 from millrace.streaming.presses import annotate_arrivals
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {}
@@ -55,6 +57,28 @@ def _wine_samples(spark: SparkSession, source: str, target: str, csv: bool) -> D
     return load_table(spark, source)
 
 
+def _required_setting(spark: SparkSession, name: str) -> str:
+    if not (value := spark.conf.get(name, None)):
+        raise CheckFailed(f"Set {name} to name a model, or pass --stand-in for a dry run without one")
+    return value
+
+
+def _client(spark: SparkSession, target: str, stand_in: Client | None) -> Callable[[], Client]:
+    """Makes the stand-in if one was asked for, and else the session's hosted model.
+
+    ``target`` is tied to that model, so that a rerun cannot pass another model's answers off as its own.
+    """
+    if stand_in is None:
+        _required_setting(spark, hosted.URL_SETTING)
+    client = stand_in or hosted.HostedChat.configured(spark)
+    Parts.for_work(spark, target, "stand-in" if stand_in else client.model)
+    return lambda: client
+
+
+def _policy(stand_in: bool, retry_failed: bool) -> CallPolicy:
+    return replace(CallPolicy() if stand_in else chat.HOSTED_POLICY, retry_failed=retry_failed)
+
+
 @command
 def annotate(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Label a folder of press CSV files by the fault rules."""
@@ -110,9 +134,11 @@ def check_wine(spark: SparkSession, source: str, target: str, strict: bool = Fal
 
 
 @command
-def convert(spark: SparkSession, source: str, format_name: str, target: str) -> DataFrame:
-    """Write a Parquet table as csv, parquet, jsonl, feather, npy or json, and read it back."""
-    return conversion.round_trip(load_table(spark, source), format_name, target)
+def convert(
+    spark: SparkSession, source: str, format_name: str, target: str, source_format: str = "parquet", separator: str = ","
+) -> DataFrame:
+    """Write a folder of parquet, csv, feather, npy or json files in one of those formats or as jsonl."""
+    return conversion.convert_folder(spark, source, source_format, target, format_name, separator)
 
 
 @command
@@ -154,11 +180,36 @@ def synthesize(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 @command
-def search(spark: SparkSession, readings: str, queries: str, target: str, k: int = 1) -> DataFrame:
-    """Upsert readings into a collection and find the nearest ones to each query text."""
-    _, make_encoder = retrieval.configured_encoder(spark)
+def generate(
+    spark: SparkSession,
+    target: str,
+    count: int = synthetic.N_REQUESTS,
+    stand_in: bool = False,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Have the chat model make up press readings and write them as CSV, resuming an earlier run."""
+    make_client = _client(spark, target, stand_ins.make_up_reading if stand_in else None)
+    policy = replace(synthetic.POLICY, concurrency=chat.HOSTED_POLICY.concurrency, retry_failed=retry_failed)
+    return synthetic.generate_readings(spark, make_client, target, count, policy)
+
+
+@command
+def search(
+    spark: SparkSession,
+    readings: str,
+    queries: str,
+    target: str,
+    k: int = 1,
+    index: bool = False,
+    stand_in: bool = False,
+) -> DataFrame:
+    """Upsert readings into a collection and find the nearest to each query text; with --index, approximately."""
+    make_encoder = retrieval.token_counts
+    if not stand_in:
+        make_encoder = pretrained.sentence_encoder(spark, _required_setting(spark, pretrained.PATH_SETTING))
     tables = load_table(spark, readings), load_table(spark, queries)
-    return save_table(retrieval.search_readings(*tables, make_encoder, f"{target}/collection", k), f"{target}/results")
+    found = retrieval.search_readings(*tables, make_encoder, f"{target}/collection", k, use_index=index)
+    return save_table(found, f"{target}/results")
 
 
 @command
@@ -221,9 +272,12 @@ def train_linear(spark: SparkSession, source: str, target: str, csv: bool = Fals
 
 
 @command
-def train_pairs(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Train and evaluate the sentence-pair classifier."""
-    sentence_pairs.train_pair_classifier(load_table(spark, source), sentence_pairs.hashed_words, target)
+def train_pairs(spark: SparkSession, source: str, target: str, stand_in: bool = False) -> DataFrame:
+    """Train and evaluate the sentence-pair classifier on the tokens of the sentence encoder."""
+    make_tokenizer = sentence_pairs.hashed_words
+    if not stand_in:
+        make_tokenizer = pretrained.sentence_tokenizer(spark, _required_setting(spark, pretrained.PATH_SETTING))
+    sentence_pairs.train_pair_classifier(load_table(spark, source), make_tokenizer, target)
     return load_table(spark, f"{target}/metrics")
 
 
@@ -234,6 +288,37 @@ def judge_chat(spark: SparkSession, source: str, target: str, strict: bool = Fal
     return load_table(spark, f"{target}/summary")
 
 
+@command
+def complete(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    turns: bool = False,
+    stand_in: bool = False,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Send a table of chat calls, or with --turns of conversation turns, to the chat model, resuming an earlier run."""
+    answer = chat.answer_conversations if turns else chat.answer_calls
+    make_client = _client(spark, target, stand_ins.reverse_prompt if stand_in else None)
+    outcomes = answer(load_table(spark, source), make_client, f"{target}/calls", _policy(stand_in, retry_failed))
+    return save_table(outcomes, f"{target}/completions")
+
+
+@command
+def test_chat(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    strict: bool = False,
+    stand_in: bool = False,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Build the behaviour tests' prompts, put them to the chat model and judge it, resuming an earlier run."""
+    make_client = _client(spark, target, stand_ins.reverse_messages if stand_in else None)
+    chat.run_behaviour_tests(load_table(spark, source), make_client, target, _policy(stand_in, retry_failed), strict)
+    return load_table(spark, f"{target}/summary")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -81,10 +81,12 @@ def test_a_forest_from_lab_files_to_explanations(spark, run, tmp_path):
         ("check-wine {bucket}/wine {out}", "columns_in_order"),
         ("convert {tables}/wine_samples.parquet feather {out}", "alcohol"),
         ("synthesize {tables}/model_replies.parquet {out}", "record_no"),
-        ("search {tables}/press_readings.parquet {tables}/search_queries.parquet {out} --k 2", "distance"),
+        ("search {tables}/press_readings.parquet {tables}/search_queries.parquet {out} --k 2 --stand-in", "distance"),
+        ("search {tables}/press_readings.parquet {tables}/search_queries.parquet {out} --index --stand-in", "distance"),
+        ("convert {bucket}/matrix parquet {out} --source-format npy", "col_99"),
         ("baseline {tables}/wine_samples.parquet {out} --batch-size 7", "prediction"),
         ("train-linear {tables}/wine_samples.parquet {out}", "mean_batch_seconds"),
-        ("train-pairs {tables}/sentence_pairs.parquet {out}", "f1"),
+        ("train-pairs {tables}/sentence_pairs.parquet {out} --stand-in", "f1"),
         ("judge-chat {tables}/chat_calls.parquet {out}", "all_passed"),
     ],
     ids=lambda text: text.split()[0],
@@ -93,6 +95,27 @@ def test_commands_show_their_result(run, line, shown):
     assert shown in run(line)
 
 
+MODEL_COMMANDS = [
+    "complete {tables}/chat_calls.parquet {out}",
+    "complete {tables}/conversations.parquet {out} --turns",
+    "test-chat {tables}/chat_calls.parquet {out}",
+    "generate {out} --count 3",
+]
+
+
+@pytest.mark.parametrize("line", MODEL_COMMANDS)
+def test_model_calls_resume_in_their_folder(run, tmp_path, line):
+    first, outcomes = run(f"{line} --stand-in"), set(tmp_path.rglob("[0-9]-*.parquet"))
+    assert run(f"{line} --stand-in").count("\n") == first.count("\n")
+    assert set(tmp_path.rglob("[0-9]-*.parquet")) == outcomes != set()
+
+
+@pytest.mark.parametrize("line", [*MODEL_COMMANDS, "search a b {out}", "train-pairs a {out}"])
+def test_no_command_uses_a_stand_in_unasked(run, tmp_path, line):
+    run(line, status=1)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_failed_gate_sets_the_exit_status(run):
     run("judge-chat {tables}/chat_calls.parquet {out} --strict", status=1)
 
