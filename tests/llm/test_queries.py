@@ -1,4 +1,4 @@
-"""The corpus queries on the sample tables, against brute-force versions."""
+"""The corpus queries on the sample tables, against SQL and brute-force versions."""
 
 import zlib
 from collections import defaultdict
@@ -7,9 +7,15 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from millrace.llm import queries
+from millrace.llm import queries, queries_sql
 from tests.llm import plain
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_matches_sql, assert_rows, stored_rows
+
+STATED = {
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.passage_deduplication: queries_sql.PASSAGE_DEDUPLICATION,
+    queries.web_archive_round_trip: queries_sql.ARCHIVE_RECORDS,
+}
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -47,42 +53,21 @@ def test_near_duplicate_groups(spark, folder):
     assert_rows(queries.near_duplicate_groups(spark, folder), plain.components(documents(folder)))
 
 
-def test_benchmark_overlap(spark, folder):
-    benchmark = [(row["item_id"], row["text"]) for row in stored_rows(folder, "benchmark")]
-    found = [(doc_id, *plain.overlap(text, benchmark)) for doc_id, text, _ in documents(folder)]
-    wanted = [
-        (doc_id, len(words), len(hit), len(items), plain.sha256(",".join(items)), bool(hit))
-        for doc_id, words, hit, items in found
-    ]
-    assert any(row[-1] for row in wanted)
-    assert_rows(queries.benchmark_overlap(spark, folder), wanted)
-
-
-def test_passage_deduplication(spark, folder):
-    rows, wanted = documents(folder), []
-    for (doc_id, text, _), removed in zip(rows, plain.copied_places(rows, 13)):
-        words = plain.spaced_words(text)
-        kept = " ".join(word for place, word in enumerate(words) if place not in removed)
-        wanted.append((doc_id, len(words), len(removed), plain.sha256(kept)))
-    assert_rows(queries.passage_deduplication(spark, folder), wanted)
-
-
-def test_web_archive_round_trip(spark, folder):
-    pages = [(row["page_id"], row["url"], row["html"]) for row in stored_rows(folder, "pages")]
-    assert_rows(queries.web_archive_round_trip(spark, folder), plain.archive_rows(pages))
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_against_sql(spark, folder, query):
+    assert_matches_sql(query(spark, folder), STATED[query], folder)
 
 
 def test_language_model_scores(spark, folder):
     scores = queries.language_model_scores(spark, folder)
     assert_rows(scores.drop("score"), plain.unigram_scores(documents(folder)))
-    totals = {row.held_out: row for row in scores.groupBy("held_out").sum("score", "base_score").collect()}
-    print(totals)
-    assert totals[False]["sum(score)"] > totals[False]["sum(base_score)"]
+    totals = scores.groupBy("held_out").sum("score", "base_score").collect()
+    assert len(totals) == 2 and all(score > base_score for _, score, base_score in totals)
     assert scores.where("NOT score < 0").isEmpty()
 
 
 def test_quality_verdicts(spark, folder):
     verdicts = queries.quality_verdicts(spark, folder)
-    assert_rows(verdicts.select(verdicts.columns[:7]), [(row[0], *plain.quality_counts(row[1])) for row in documents(folder)])
+    assert_matches_sql(verdicts.select(verdicts.columns[:7]), queries_sql.QUALITY_COUNTS, folder)
     good = {row["doc_id"] for row in stored_rows(folder, "labels") if row["quality"] == 1}
     assert all(row.kept != row.base_failed for row in verdicts.collect() if row.doc_id in good or row.base_failed)
