@@ -8,8 +8,9 @@
    to its cluster, where pairs are verified by sketch and confirmed on their full sets, unless they are
    connected already.
 4. A cluster too large for a task is cut into slices that all get its most central document. What a
-   slice connects to that one is the *core*. The others then meet every slice, tile by tile. So a huge
-   group of copies takes linear work, only its outliers take more, and no candidate is dropped.
+   slice connects to that one is the *core*. Outliers with too many shingles that no other document
+   has cannot be linked at all. The remaining ones meet every slice, tile by tile. So huge groups of
+   copies or of filled-in templates take linear work, and no candidate is dropped.
 
 Words are runs without ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one
 shingle. A text without words, and a row with a null doc_id, is linked with nothing and kept. Rows with the
@@ -17,7 +18,7 @@ same doc_id are one document, which has the links of all of them.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import count, pairwise
 
 import numpy as np
@@ -26,8 +27,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sql import columns
-from millrace.llm.arrays import list_rows, mix, pack_rows, row_sums, run_bounds, unpack_rows
+from millrace.functions.sql import columns, literal
+from millrace.llm.arrays import bounds_of, list_rows, mix, pack_rows, row_sums, run_bounds, unpack_rows
 from millrace.llm.components import connected_components, merge_labels, star_edges
 from millrace.llm.frames import (
     batch_of,
@@ -46,9 +47,10 @@ SLICE_SHINGLES = 400_000
 
 _SIGNATURE = "n_shingles bigint, node bigint, digest bigint, bands array<bigint>, sketch binary"
 _EDGES = "node bigint, parent bigint"
-_LABELLED = "cluster bigint, doc_id bigint, label bigint, in_core boolean, weight bigint, text string"
-# A short text weighs this many shingles, which also bounds the documents in a slice.
-_MIN_WEIGHT = 200
+_LABELLED = "cluster bigint, doc_id bigint, label bigint, in_core boolean, n_shingles bigint, text string"
+# Short texts are given some weight, which also bounds the documents in a slice.
+_WEIGHT = "greatest(n_shingles, 200)"
+_CROWDED_TILE = 32
 _ANY_SIDE = -1
 
 
@@ -95,22 +97,53 @@ def _clustered_sets(sets: DataFrame, scheme: MinHashScheme, max_screened: int) -
     )
     stars = connected_components(screened.union(members.where(f"size > {max_screened}").select("node", "parent").distinct()))
     clusters = stars.union(stars.selectExpr("parent AS node", "parent").distinct()).toDF("node", "cluster")
-    weighed = sets.selectExpr("node", "doc_id", "text_hash", f"greatest(n_shingles, {_MIN_WEIGHT}) AS weight")
-    return weighed.join(clusters, "node").join(members.groupBy("node").agg(*columns(central="sum(size)")), "node")
+    centrality = members.groupBy("node").agg(*columns(central="sum(size)"))
+    return sets.select("node", "doc_id", "text_hash", "n_shingles").join(clusters, "node").join(centrality, "node")
 
 
-def _link_tile(scheme: MinHashScheme, sets: list[np.ndarray], sketches: np.ndarray, sides: np.ndarray, labels: np.ndarray):
+class _OverlapBound:
+    """An upper bound on the intersections within a tile, which spares most failing pairs a full comparison.
+
+    Shingles that many of the sets have are intersected exactly, as bits. Of the others, a set can share at
+    most those that some other set has too.
+    """
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        sizes = list(map(len, sets))
+        _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_common = counts > len(sets) // 64 + 1
+        owners, common = np.repeat(np.arange(len(sets)), sizes), is_common[numbers]
+        has = np.zeros((len(sets), 64 * (is_common.sum() // 64 + 1)), bool)
+        has[owners[common], np.cumsum(is_common)[numbers[common]]] = True
+        self._bits = np.packbits(has, axis=1).view(np.uint64)
+        self._rare = row_sums((counts[numbers] > 1) & ~common, bounds_of(sizes))
+
+    def __call__(self, this: int, others: np.ndarray) -> np.ndarray:
+        exact_part = np.bitwise_count(self._bits[others] & self._bits[this]).sum(axis=1, dtype=np.int64)
+        return exact_part + np.minimum(self._rare[others], self._rare[this])
+
+
+def _link_tile(
+    scheme: MinHashScheme, sets: list[np.ndarray], sketches: np.ndarray, sides: np.ndarray, labels: np.ndarray
+) -> None:
     """Lower ``labels`` in place, so that similar documents from different sides share one."""
-    threshold, min_estimate = Fraction(str(scheme.threshold)), scheme.min_estimate
-    full = [frozenset(shingles.tolist()) for shingles in sets]
+    threshold, min_estimate = Fraction(scheme.threshold).limit_denominator(), scheme.min_estimate
+    sizes, bound = np.array(list(map(len, sets))), _OverlapBound(sets) if len(sets) >= _CROWDED_TILE else None
+
+    def is_enough(common, total_size):
+        return common * threshold.denominator >= (total_size - common) * threshold.numerator
+
     for this in range(1, len(sets)):
-        others = np.flatnonzero((labels[:this] != labels[this]) & ((sides[:this] != sides[this]) | (sides[this] == _ANY_SIDE)))
+        opposite = (sides[:this] != sides[this]) | (sides[this] == _ANY_SIDE)
+        others = np.flatnonzero(opposite & (labels[:this] != labels[this]))
         estimates = scheme.estimate(sketches[others], sketches[this])
-        others = others[np.argsort(-estimates)[: np.count_nonzero(estimates >= min_estimate)]]
+        plausible = np.flatnonzero(estimates >= min_estimate)
+        if bound:
+            plausible = plausible[is_enough(bound(this, others[plausible]), sizes[this] + sizes[others[plausible]])]
+        others = others[plausible[np.argsort(-estimates[plausible])]]
         while len(others):
             other, others = others[0], others[1:]
-            common = len(full[this] & full[other])
-            if common * threshold.denominator >= (len(full[this]) + len(full[other]) - common) * threshold.numerator:
+            if is_enough(len(np.intersect1d(sets[this], sets[other], assume_unique=True)), sizes[this] + sizes[other]):
                 lower, higher = sorted((labels[this], labels[other]))
                 labels[labels == higher] = lower
                 others = others[labels[others] != lower]
@@ -130,21 +163,21 @@ def _link_tiles(scheme: MinHashScheme, layout: pa.Schema, batches):
             _link_tile(scheme, sets[tile], sketches[tile], sides[tile], labels[tile])
             in_core[tile] = np.isin(labels[tile], labels[tile][is_centre[tile]])
         texts = pc.if_else(rows["sliced"], rows["text"], None)
-        yield batch_of([rows["cluster"], rows["doc_id"], labels, in_core, rows["weight"], texts], layout)
+        yield batch_of([rows["cluster"], rows["doc_id"], labels, in_core, rows["n_shingles"], texts], layout)
 
 
 def _linked(seated: DataFrame, scheme: MinHashScheme, **seat: str) -> DataFrame:
-    rows = seated.select("cluster", "doc_id", "weight", "text", *columns(**seat))
+    rows = seated.select("cluster", "doc_id", "n_shingles", "text", *columns(**seat))
     link = partial(_link_tiles, scheme, arrow_schema(_LABELLED))
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LABELLED)
 
 
 def _link_within_slices(texts: DataFrame, clustered: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> DataFrame:
     shapes = clustered.groupBy("cluster").agg(
-        *columns(n_slices=f"ceil(sum(weight) / {slice_shingles})", centre="max_by(node, struct(central, node))")
+        *columns(n_slices=f"ceil(sum({_WEIGHT}) / {slice_shingles})", centre="max_by(node, struct(central, node))")
     )
     seats = clustered.join(shapes, "cluster").selectExpr(
-        "doc_id", "text_hash", "cluster", "weight", "n_slices", "node = centre AS is_centre"
+        "doc_id", "text_hash", "cluster", "n_shingles", "n_slices", "node = centre AS is_centre"
     )
     hashed = texts.selectExpr("*", "xxhash64(text) AS text_hash")
     seated = hashed.join(broadcast_if_small(settle(seats, "cluster-seats"), "64"), ["doc_id", "text_hash"]).distinct()
@@ -160,11 +193,38 @@ def _link_within_slices(texts: DataFrame, clustered: DataFrame, scheme: MinHashS
     )
 
 
+def _shingle_lists(scheme: MinHashScheme, texts: pa.Array) -> list:
+    shingles, bounds = shingle_sets(texts, scheme.shingle_words)
+    return [list_rows(shingles.view(np.int64), bounds)]
+
+
+def _without_loners(sliced: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Leave out the texts that would miss the threshold even if one partner had all that any other has of them."""
+    members = sliced.selectExpr("*", "xxhash64(text) AS member")
+    shingles = per_text(partial(_shingle_lists, scheme), "shingles array<bigint>")(F.col("text"))["shingles"]
+    unshared = (
+        members.select("member", F.explode_outer(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(*columns(member="if(min(member) = max(member), min(member), NULL)"))
+        .groupBy("member")
+        .agg(*columns(n_unshared="count(*)"))
+    )
+    smallest = members.groupBy("cluster").agg(*columns(smallest="min(n_shingles)"))
+    best_case = "(n_shingles - n_unshared) / greatest(n_shingles, smallest + n_unshared)"
+    judged = members.drop("text").join(smallest, "cluster").join(unshared, "member")
+    loners = settle(judged.where(f"{best_case} < {literal(scheme.threshold)}").select("member"), "loners")
+    return members.join(broadcast_if_small(loners, "16"), "member", "left_anti")
+
+
 def _link_across_slices(sliced: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> DataFrame:
     """Slice outliers and core anew, outliers first, and pair each slice of outliers with every slice."""
-    n_slices = f"ceil(sum(if({{}}, weight, 0)) / {slice_shingles})"
-    shapes = sliced.groupBy("cluster").agg(*columns(n_outer=n_slices.format("NOT in_core"), n_core=n_slices.format("in_core")))
-    own_slice = "if(in_core, n_outer + pmod(xxhash64(text), n_core), pmod(xxhash64(text), n_outer))"
+    shapes = sliced.groupBy("cluster").agg(
+        *columns(
+            n_outer=f"ceil(sum(if(in_core, 0, {_WEIGHT})) / {slice_shingles})",
+            n_core=f"ceil(sum(if(in_core, {_WEIGHT}, 0)) / {slice_shingles})",
+        )
+    )
+    own_slice = "if(in_core, n_outer + pmod(member, n_core), pmod(member, n_outer))"
     seated = (
         sliced.join(shapes.where("n_outer > 0"), "cluster")
         .selectExpr("*", f"{own_slice} AS slice")
@@ -201,10 +261,13 @@ def near_duplicate_components(
     sets = settle(firsts.select("node", "digest", "first.*"), "distinct-sets")
     clustered = settle(_clustered_sets(sets, scheme, max_screened), "clustered-sets")
     within = settle(_link_within_slices(texts, clustered, scheme, slice_shingles), "linked-slices")
-    across = _link_across_slices(within.where("text IS NOT NULL"), scheme, slice_shingles)
     copies = linkable.join(sets.selectExpr("node", "digest", "doc_id AS label"), ["node", "digest"])
-    links = [labelled.select("doc_id", "label").where("doc_id != label") for labelled in (copies, within, across)]
-    components = connected_components(links[0].union(links[1]).union(links[2])).toDF("doc_id", "parent")
+    links, sliced = [copies, within], within.where("text IS NOT NULL")
+    if not sliced.where("NOT in_core").isEmpty():
+        across = _link_across_slices(_without_loners(sliced, scheme), scheme, slice_shingles)
+        links.append(across.select("doc_id", "label").distinct())
+    edges = reduce(DataFrame.union, (labelled.select("doc_id", "label") for labelled in links))
+    components = connected_components(edges.where("doc_id != label")).toDF("doc_id", "parent")
     return signed.join(broadcast_if_small(components), "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(parent, doc_id) AS component_id", "parent IS NULL AS kept"
     )

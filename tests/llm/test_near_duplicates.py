@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from millrace.llm import near_duplicates
 from millrace.llm.components import connected_components
 from millrace.llm.near_duplicates import near_duplicate_components
 from millrace.llm.sketches import MinHashScheme
@@ -59,6 +60,20 @@ def test_components_match_brute_force(spark, limits):
     assert_rows(near_duplicate_components(plain.with_clashes(plain.frame(spark, rows)), **limits), plain.components(rows))
 
 
+def test_filled_in_templates_are_not_paired_across_slices(spark, monkeypatch):
+    paired, link = [], near_duplicates._link_across_slices
+
+    def count_and_link(sliced, *settings):
+        paired.append(sliced.select("doc_id").distinct().count())
+        return link(sliced, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_link_across_slices", count_and_link)
+    rows = [(number, " ".join(plain.prose("template", 80) + plain.prose(number, 20)), "") for number in range(300)]
+    rows += [(1000 + number, f"{text} edited", "") for number, text, _ in rows[:5]]
+    assert_rows(near_duplicate_components(plain.frame(spark, rows), slice_shingles=8000), plain.components(rows))
+    assert paired == [10]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", None)]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, rows):
     assert_rows(near_duplicate_components(plain.frame(spark, rows)), [(row[0], 0, row[0], True) for row in rows])
