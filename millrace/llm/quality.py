@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
+from millrace.functions.sql import columns, literal
 from millrace.llm.arrays import GOLDEN, bounds_of, covered, ranges, row_sums
 from millrace.llm.frames import id_and_text, per_text
 from millrace.llm.words import AS_WRITTEN, Words, window_prints
@@ -36,7 +37,7 @@ PROSE_BANDS = (
 
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
-    " base_failed boolean, kept boolean, ratio double, odd_chunk_share double, reason string"
+    " base_failed boolean, kept boolean, n_bytes bigint, ratio double, odd_chunk_share double, reason string"
 )
 
 
@@ -118,6 +119,7 @@ def _judge(rules: QualityRules, texts: pa.Array) -> list:
         n_repeated,
         faults["too_short"] | faults["repeated_phrases"],
         kept,
+        n_bytes,
         pa.array(ratios, mask=n_bytes == 0),
         odd_shares,
         pa.array(np.select(list(faults.values()), list(faults), ""), mask=kept),
@@ -136,7 +138,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words in three-word windows that the text has more than once.
     - ``base_failed``: too few words, or too many of them repeated.
-    - ``ratio``, ``odd_chunk_share``: how the whole text and its chunks compress.
+    - ``n_bytes``, ``ratio``, ``odd_chunk_share``: the text's size, and how it and its chunks compress.
     - ``kept``, ``reason``: the verdict and the first rule that failed. A value equal to its limit passes.
 
     A null or empty text has zero counts and a null ratio, and is too short. Rows are judged
@@ -149,3 +151,17 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass all rules."""
     return docs.where(quality_verdict(docs["text"], rules)["kept"])
+
+
+def fit_bands(good_docs: DataFrame, tail: float = 0.005, margin: float = 0.03) -> list[tuple[int, float, float]]:
+    """Bands for a kind of text that is narrower than prose at large, from examples of it.
+
+    For each doubling of the length, the band holds all ratios but a ``tail`` at either end, widened by
+    ``margin``. Texts that fail the word rules are ignored, and it is an error if no others remain.
+    """
+    ends = f"approx_percentile(ratio, {literal([tail, 1 - tail])})"
+    sound = judge_quality(good_docs).where("NOT base_failed").groupBy(*columns(octave="floor(log2(n_bytes))"))
+    octaves = sorted(sound.agg(*columns(length="approx_percentile(n_bytes, 0.5)", ends=ends)).collect())
+    if not octaves:
+        raise ValueError("There are no examples to fit bands on")
+    return [(length, low - margin, high + margin) for _, length, (low, high) in octaves]

@@ -6,7 +6,7 @@ import random
 import pytest
 import zstandard
 
-from millrace.llm.quality import QualityRules, judge_quality, keep_quality
+from millrace.llm.quality import QualityRules, fit_bands, judge_quality, keep_quality
 from tests.llm import plain
 from tests.support import assert_rows
 
@@ -52,3 +52,16 @@ def test_odd_rows_are_measured_one_by_one(spark):
     assert_rows(verdicts.select(verdicts.columns[:7]), [(doc_id, *plain.quality_counts(text)) for doc_id, text, _ in rows])
     assert_rows(verdicts.where("ratio IS NULL").select("doc_id", "reason"), [(9001, "too_short"), (9002, "too_short")])
     assert_rows(judge_quality(plain.frame(spark, [])), [])
+
+
+def test_fitted_bands_keep_good_held_out_texts_and_reject_more_junk(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id")
+    fitted = QualityRules(bands=fit_bands(labelled.where("quality = 1 AND doc_id % 2 = 0")))
+    usual, strict = (
+        dict(keep_quality(labelled.where("quality = 0 OR doc_id % 2 = 1"), rules).groupBy("quality").count().collect())
+        for rules in (QualityRules(), fitted)
+    )
+    assert strict[1] >= 0.98 * usual[1] and strict.get(0, 0) < usual[0]
+    with pytest.raises(ValueError, match="no examples"):
+        fit_bands(docs.limit(0))
