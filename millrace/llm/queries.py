@@ -104,7 +104,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels. The places of the three stock phrases count even where they are suppressed."""
-    scanned = scan_licenses(spread(read_corpus_table(spark, data_dir)))
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
     return scanned.selectExpr("*", f"filter(matches, found -> found.rule_no < {len(STOCK_PHRASES)}) AS base").selectExpr(
         "doc_id",
         "n_words",
