@@ -52,7 +52,8 @@ def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndar
 
 def pack_rows(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """Each row's bytes as one Arrow value: binary, or ``pa.large_string()``."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    offsets = bounds.astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(kind or pa.large_binary(), len(bounds) - 1, buffers)
 
 

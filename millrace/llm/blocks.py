@@ -49,7 +49,8 @@ class Blocks:
         def apply(rows, own_answers):
             return pa.table(batch_of(function(rows.sort_by("row_no"), own_answers.sort_by("shard")), layout))
 
-        return self.rows.groupBy("block").cogroup(answers.toDF(*answers.columns).groupBy("block")).applyInArrow(apply, schema)
+        by_block = self.rows.groupBy("block").cogroup(answers.toDF(*answers.columns).groupBy("block"))
+        return by_block.applyInArrow(apply, schema)
 
 
 def per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str) -> DataFrame:

@@ -73,7 +73,7 @@ def each_row(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[
 
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:
-    """Index stored captures (``key``, ``timestamp``, ``url``, ``record_type``, ``digest``, location) in a new folder."""
+    """Index stored captures, which also have a ``key`` and a ``timestamp``, in a new folder."""
     block_lines, layout = max(block_lines, math.ceil(captures.count() / MAX_BLOCKS)), arrow_schema(_DIRECTORY)
     fields = ", ".join(arrow_schema(_CAPTURE).names)
     lines = captures.selectExpr(f"concat_ws(' ', key, timestamp, to_json(struct({fields}))) AS line").orderBy("line")

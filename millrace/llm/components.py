@@ -55,7 +55,8 @@ def _contracted(stored: DataFrame, edges_per_task: int) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and children."""
     roles = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (member, as_child, as_parent)")
-    return roles.groupBy("member").agg(*columns(n_roles="sum(as_child) + max(as_parent)")).where("n_roles > 1").isEmpty()
+    per_node = roles.groupBy("member").agg(*columns(n_roles="sum(as_child) + max(as_parent)"))
+    return per_node.where("n_roles > 1").isEmpty()
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
                 for length, firsts in words.shingles(window_words):
                     prints = window_prints(words.hashes, length)[firsts].view(np.int64)
                     owners = items["item_id"].take(np.searchsorted(words.bounds, firsts, "right") - 1)
-                    yield batch_of([prints, np.full(len(firsts), length), words.phrases(firsts, length), owners], layout)
+                    phrases = words.phrases(firsts, length)
+                    yield batch_of([prints, np.full(len(firsts), length), phrases, owners], layout)
 
     windows = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").mapInArrow(cut, _WINDOWS)
     return windows.groupBy("print", "length", "phrase").agg(F.collect_set("item_id").alias("items"))
@@ -84,7 +85,8 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, max_
     rows = docs.selectExpr("struct(*) AS doc", f"CAST(array() AS {SPANS}) AS spans", "array() AS items")
     for part in range(n_parts):
         rows = settle(rows, "partly-scanned") if part else rows
-        shared = docs.sparkSession.sparkContext.broadcast(_window_set(windows.where(f"pmod(print, {n_parts}) = {part}")))
+        window_set = _window_set(windows.where(f"pmod(print, {n_parts}) = {part}"))
+        shared = docs.sparkSession.sparkContext.broadcast(window_set)
         overlap = per_text(partial(_scan, shared), _OVERLAP)(F.expr("string(doc.text)"), F.col("spans"))
         rows = rows.select("doc", "items", overlap.alias("new")).selectExpr(
             "doc", "new.n_words", "new.n_hit", "new.spans", "sort_array(array_union(items, new.items)) AS items"
@@ -95,7 +97,7 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, max_
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_set_bytes: int = MAX_SET_BYTES
 ) -> DataFrame:
-    """Per document: ``n_words``, the ``n_hit`` words inside benchmark windows, their ``spans``, and the sorted ``items``.
+    """Per document: ``n_words``, the ``n_hit`` words in benchmark windows, their ``spans`` and sorted ``items``.
 
     A null or empty text has no words and no hits. Repeated rows are each reported.
     """

@@ -190,7 +190,8 @@ def _probe_in_place(corpus: Blocks, segments: DataFrame, settings: NgramSettings
         levels = settings.store.probe(bits, np.array([0, len(bits)]), np.zeros(len(prints), np.int64), prints)
         return pa.table(batch_of(answer(asked, levels, bounds), layout))
 
-    return corpus.each(ask_levels, _ASKED).groupBy("shard").cogroup(segments.groupBy("shard")).applyInArrow(probe, ANSWERS)
+    by_shard = corpus.each(ask_levels, _ASKED).groupBy("shard").cogroup(segments.groupBy("shard"))
+    return by_shard.applyInArrow(probe, ANSWERS)
 
 
 def _by_shard(corpus: Blocks, count: Callable, total: Callable, schema: str, name: str) -> DataFrame:

@@ -26,6 +26,7 @@ V = "(version |ver |v ?)?"
 GNU = f"general public {LICENSE}"
 FSF = "as published by the free software foundation"
 LATER = "or (at your option )?(any )?later( version)?"
+OFFERED = f"({LICENSE}d|released|distributed|available)"
 CC = "creative commons attribution"
 CC_URL = "creativecommons org licenses"
 NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative works)"
@@ -137,7 +138,11 @@ _NAMES = (
     ("public-domain", "government", "work of the (u s|us|united states) (federal )?government"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "agreement", f"end user {LICENSE} agreement"),
-    ("no-copying", "unauthorized", r"unauthorized (copying|reproduction|distribution)( \S+){0,8} (strictly )?prohibited"),
+    (
+        "no-copying",
+        "unauthorized",
+        r"unauthorized (copying|reproduction|distribution)( \S+){0,8} (strictly )?prohibited",
+    ),
     ("no-copying", "reproduced", r"no part of this \S+ may be reproduced"),
     ("no-copying", "redistributed", "may not be published broadcast rewritten or redistributed"),
     ("non-commercial", "only", f"for (personal (and )?)?{NC} (use|purposes) only"),
@@ -243,7 +248,8 @@ _TEXTS = (
     ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
     ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization obtaining"),
     ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted provided"),
-    ("hpnd", "fee", "software and its documentation for any purpose (and without fee is hereby granted|is hereby granted without fee)"),
+    ("hpnd", "fee", "its documentation for any purpose and without fee is hereby granted"),
+    ("hpnd", "fee", "its documentation for any purpose is hereby granted without fee"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "endorse", "be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
@@ -266,7 +272,7 @@ _TEXTS = (
 )
 
 _DENIALS = (
-    (None, "under", rf"(not|never|no longer) ({LICENSE}d|released|distributed|available) under (the terms of )?(the |an? )?(gnu )?\S+( \S+)?"),
+    (None, "under", rf"(not|never|no longer) {OFFERED} under (the terms of )?(the |an? )?(gnu )?\S+( \S+)?"),
     (None, "covered", r"(not|no longer) covered by (the |an? )?(gnu )?\S+( \S+)?"),
     (None, "domain", "not (yet )?in the public domain"),
     (None, "incompatible", r"incompatible with (the )?(gnu )?\S+"),

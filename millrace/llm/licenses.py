@@ -65,7 +65,8 @@ def _resolved(matches: str) -> str:
     overlaps = "_other.first_word <= _own.last_word AND _other.last_word >= _own.first_word"
     contains = "_other.first_word <= _own.first_word AND _other.last_word >= _own.last_word"
     ahead = "_other.last_word - _other.first_word > _own.last_word - _own.first_word OR _other.rule_no < _own.rule_no"
-    beats = f"_other.priority > _own.priority AND {overlaps} OR _other.priority = _own.priority AND {contains} AND ({ahead})"
+    beats = f"""_other.priority > _own.priority AND {overlaps}
+        OR _other.priority = _own.priority AND {contains} AND ({ahead})"""
     fields = {name: f"_own.{name}" for name in ("first_word", "last_word", "rule_no", "priority", "label")}
     suppressed = f"exists(slice(_all, greatest(_at + 1 - _reach, 1), 2 * _reach + 1), _other -> {beats})"
     longest = "int(array_max(transform(_all, _own -> _own.last_word - _own.first_word + 1)))"

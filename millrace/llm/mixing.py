@@ -98,10 +98,11 @@ def _targets(measured: DataFrame, weights: DataFrame, settings: MixSettings) ->
 
 def _ranked(measured: DataFrame, per_source: DataFrame) -> DataFrame:
     odds_ratio = "ln(chance / (1 - chance)) - ln(inclusion / (1 - inclusion))"
+    rank = f"CASE WHEN inclusion = 1 THEN {_CERTAIN_RANK} WHEN inclusion > 0 THEN {odds_ratio} END"
     return (
         measured.join(per_source, "source_key")
         .selectExpr("*", "least(coalesce(try_divide(rest * preference, liked_words), 0D), 1D) AS inclusion")
-        .selectExpr("*", f"CASE WHEN inclusion = 1 THEN {_CERTAIN_RANK} WHEN inclusion > 0 THEN {odds_ratio} END AS rank")
+        .selectExpr("*", f"{rank} AS rank")
         .selectExpr("*", f"{_RANK_RANGE} AS rank_range")
     )
 

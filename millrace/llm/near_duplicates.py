@@ -95,7 +95,8 @@ def _clustered_sets(sets: DataFrame, scheme: MinHashScheme, max_screened: int) -
         .sortWithinPartitions("band")
         .mapInArrow(partial(_screen_buckets, scheme), _EDGES)
     )
-    stars = connected_components(screened.union(members.where(f"size > {max_screened}").select("node", "parent").distinct()))
+    overfull = members.where(f"size > {max_screened}").select("node", "parent").distinct()
+    stars = connected_components(screened.union(overfull))
     clusters = stars.union(stars.selectExpr("parent AS node", "parent").distinct()).toDF("node", "cluster")
     centrality = members.groupBy("node").agg(*columns(central="sum(size)"))
     return sets.select("node", "doc_id", "text_hash", "n_shingles").join(clusters, "node").join(centrality, "node")
@@ -172,7 +173,9 @@ def _linked(seated: DataFrame, scheme: MinHashScheme, **seat: str) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, _LABELLED)
 
 
-def _link_within_slices(texts: DataFrame, clustered: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> DataFrame:
+def _link_within_slices(
+    texts: DataFrame, clustered: DataFrame, scheme: MinHashScheme, slice_shingles: int
+) -> DataFrame:
     shapes = clustered.groupBy("cluster").agg(
         *columns(n_slices=f"ceil(sum({_WEIGHT}) / {slice_shingles})", centre="max_by(node, struct(central, node))")
     )
@@ -257,7 +260,8 @@ def near_duplicate_components(
     signed = spread(texts).select("doc_id", F.xxhash64("text").alias("text_hash"), signature)
     signed = settle(signed.select("doc_id", "text_hash", "signature.*"), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("node", "digest").agg(*columns(first="min(struct(doc_id, text_hash, n_shingles, bands, sketch))"))
+    first = "min(struct(doc_id, text_hash, n_shingles, bands, sketch))"
+    firsts = linkable.groupBy("node", "digest").agg(*columns(first=first))
     sets = settle(firsts.select("node", "digest", "first.*"), "distinct-sets")
     clustered = settle(_clustered_sets(sets, scheme, max_screened), "clustered-sets")
     within = settle(_link_within_slices(texts, clustered, scheme, slice_shingles), "linked-slices")

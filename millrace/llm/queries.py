@@ -94,7 +94,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model learnt from six sevenths of the corpus."""
-    return score_documents(read_corpus_table(spark, data_dir), HELD_OUT).withColumnRenamed("unigram_score", "base_score")
+    scores = score_documents(read_corpus_table(spark, data_dir), HELD_OUT)
+    return scores.withColumnRenamed("unigram_score", "base_score")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels. The places of the three stock phrases count even where they are suppressed."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir))
-    return scanned.selectExpr("*", f"filter(matches, found -> found.rule_no < {len(STOCK_PHRASES)}) AS base").selectExpr(
+    base = f"filter(matches, found -> found.rule_no < {len(STOCK_PHRASES)})"
+    return scanned.selectExpr("*", f"{base} AS base").selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) AS n_base",

@@ -13,7 +13,8 @@ def _words(table: str, text: str, pattern: str) -> str:
 
 
 def _places(table: str, key: str = "doc_id") -> str:
-    return f"SELECT {key}, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM {table}"
+    numbered = "unnest(range(len(words))) AS place, unnest(words) AS word"
+    return f"SELECT {key}, len(words) AS n_words, {numbered} FROM {table}"
 
 
 def _window(length: int | str, key: str = "doc_id") -> str:
@@ -34,7 +35,8 @@ repeats AS (SELECT doc_id, count(*) AS n FROM (FROM counted QUALIFY {_covered("n
 lined AS (
     SELECT *, list_filter(string_split({_TEXT}, chr(10)), lambda line: regexp_matches(line, '{UNSPACED}')) AS lines
     FROM docs)
-SELECT doc_id, len(words) AS n_words, length({_TEXT}) - length(regexp_replace({_TEXT}, '{UNSPACED}', '', 'g')) AS word_chars,
+SELECT doc_id, len(words) AS n_words,
+    length({_TEXT}) - length(regexp_replace({_TEXT}, '{UNSPACED}', '', 'g')) AS word_chars,
     len(regexp_extract_all({_TEXT}, '[#*$%&|<>]')) AS n_symbols, len(lines) - list_unique(lines)::BIGINT AS n_dup_lines,
     coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM lined LEFT JOIN repeats USING (doc_id)"""
@@ -50,12 +52,14 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS ({_words("documents", _LOWERED, ALPHANUMERIC)}),
-items AS (SELECT *, least(len(words), 10) AS width FROM ({_words("benchmark", _LOWERED, ALPHANUMERIC)}) WHERE words != []),
+items AS (
+    SELECT *, least(len(words), 10) AS width FROM ({_words("benchmark", _LOWERED, ALPHANUMERIC)}) WHERE words != []),
 wanted AS (
     SELECT item_id::VARCHAR AS item, array_to_string(words[place + 1:place + width], ' ') AS phrase
     FROM (SELECT *, unnest(range(len(words) - width + 1)) AS place FROM items)),
 windows AS (
-    SELECT *, {_window("width", "doc_id, width")} AS phrase FROM ({_places("docs")}), (SELECT DISTINCT width FROM items)),
+    SELECT *, {_window("width", "doc_id, width")} AS phrase
+    FROM ({_places("docs")}), (SELECT DISTINCT width FROM items)),
 hits AS (SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM windows JOIN wanted USING (phrase))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
@@ -63,8 +67,10 @@ FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
 
 ARCHIVE_RECORDS = """
 WITH digests AS (
-    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages),
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages),
 referring AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    SELECT *,
+        if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
     FROM digests)
 SELECT * EXCLUDE (refers_to), if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to FROM referring"""

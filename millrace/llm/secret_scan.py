@@ -24,16 +24,15 @@ from millrace.runtime import materialize
 CONTEXT_CHARS = 48
 MAX_TRAINING_ROWS = 10_000
 
+_FINDING = ("path", "before", "value", "after")
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 _VALUE = r"[\p{Graph}&&[^\"'`,;]]"
-CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:" + "|".join(
-    [
-        rf"(?<=[\"'])(?<=[=:] ?.){_VALUE}{{8,}}+(?=[\"'])",
-        rf"(?<==){_VALUE}{{8,}}+",
-        r"(?<=:)[\p{Graph}&&[^@/:]]{6,}+(?=@)",
-        rf"(?={_TOKEN_CHAR}{{16}})(?=.[a-z+/_-]*+[A-Z0-9]){_TOKEN_CHAR}++={{0,2}}",
-    ]
-) + ")"
+_QUOTED_VALUE = rf"(?<=[\"'])(?<=[=:] ?.){_VALUE}{{8,}}+(?=[\"'])"
+_BARE_VALUE = rf"(?<==){_VALUE}{{8,}}+"
+_URL_PASSWORD = r"(?<=:)[\p{Graph}&&[^@/:]]{6,}+(?=@)"
+# Sixteen or more token characters, with a digit or a capital after the first.
+_OPAQUE_TOKEN = rf"(?={_TOKEN_CHAR}{{16}})(?=.[a-z+/_-]*+[A-Z0-9]){_TOKEN_CHAR}++={{0,2}}"
+CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_OPAQUE_TOKEN})"
 
 # Words of English and of program text, of which identifiers and placeholders are made and random keys are not.
 DICTIONARY = tuple(
@@ -67,6 +66,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         return f"regexp_like({column}, {literal(pattern)})"
 
     known_words = literal("|".join(map(re.escape, sorted(dictionary, key=len, reverse=True))))
+    unknown = f"regexp_replace(lower(value), {known_words}, '')"
     return {
         "length": "length(value)",
         "class_transitions": per_char("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"),
@@ -77,7 +77,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "digit_share": per_char("[0-9]"),
         "upper_share": per_char("[A-Z]"),
         "separator_share": per_char("[-_/.]"),
-        "dictionary_coverage": f"1 - length(regexp_replace(lower(value), {known_words}, '')) / greatest(length(value), 1)",
+        "dictionary_coverage": f"1 - length({unknown}) / greatest(length(value), 1)",
         "path_is_example": has("path", r"(?i)test|example|sample|fixture|mock|docs?/|\.md$"),
         "path_is_settings": has("path", r"(?i)\.env|conf|settings|secret|credential|deploy|\.(ya?ml|ini|properties)$"),
         "path_is_generated": has("path", r"(?i)lock|vendor|node_modules|dist/|\.sum$|\.min\."),
@@ -91,7 +91,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
 
 
 def _with_features(findings: DataFrame, dictionary: Sequence[str], *kept: str) -> DataFrame:
-    filled = findings.selectExpr(*kept, *(f"coalesce({name}, '') AS {name}" for name in ("path", "before", "value", "after")))
+    filled = findings.selectExpr(*kept, *(f"coalesce({name}, '') AS {name}" for name in _FINDING))
     return filled.selectExpr("*", f"{array(f'double({sql})' for sql in _features(dictionary).values())} AS features")
 
 
@@ -139,13 +139,14 @@ def fit_secret_forest(
     At most ``max_training_rows`` are used, drawn by a hash of their content. Findings of a single class give a
     forest that always answers that class, and none at all give one that lets every candidate through.
     """
-    findings = labelled.where("is_secret IS NOT NULL").select("path", "before", "value", "after", "is_secret")
+    findings = labelled.where("is_secret IS NOT NULL").select(*_FINDING, "is_secret")
     drawn = findings.selectExpr("*", f"xxhash64({seed}, *) AS draw").orderBy("draw").limit(max_training_rows)
-    sample = materialize(_with_features(drawn, dictionary, "is_secret").select("features", "is_secret"), "secret-features")
-    classes = [is_secret for (is_secret,) in sample.select("is_secret").distinct().collect()]
+    described = _with_features(drawn, dictionary, "is_secret")
+    sample = materialize(described.selectExpr("features", "double(is_secret) AS label"), "secret-features")
+    classes = [label for (label,) in sample.select("label").distinct().collect()]
     if len(classes) < 2:
         return SecretForest([], [-1 - all(classes)], 0, dictionary)
-    examples = sample.select(array_to_vector("features").alias("features"), sample["is_secret"].cast("double").alias("label"))
+    examples = sample.withColumn("features", array_to_vector("features"))
     model = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(examples)
     nodes, lines = [], iter(model.toDebugString.splitlines())
     roots = [_read_tree(lines, nodes) for line in lines if line.lstrip().startswith("Tree ")]
@@ -158,7 +159,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     The context ends at the neighbouring candidates. A null or empty text gives no row.
     """
     texts = docs.selectExpr("doc_id", f"string({path}) AS path", "string(text) AS text")
-    found = texts.selectExpr("doc_id", "path", f"inline({located_matches('text', literal(CANDIDATE), 'length({})'.format)})")
+    candidates = located_matches("text", literal(CANDIDATE), "length({})".format)
+    found = texts.selectExpr("doc_id", "path", f"inline({candidates})")
     context = f"right(before, {CONTEXT_CHARS}) AS before", f"left(after, {CONTEXT_CHARS}) AS after"
     return found.selectExpr("doc_id", "start", "path", "value", *context)
 

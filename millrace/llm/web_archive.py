@@ -94,7 +94,8 @@ def write_archive(
                 for rows in write_members(output.open(), map(capture, each_row(batches)), ".warc.gz", file_bytes):
                     yield pa.RecordBatch.from_pylist(rows, layout)
 
-            captures = settle(_with_originals(pages, min_revisit_bytes).mapInArrow(write_records, _CAPTURES), "captures")
+            written = _with_originals(pages, min_revisit_bytes).mapInArrow(write_records, _CAPTURES)
+            captures = settle(written, "captures")
         write_index(captures.selectExpr("*", f"'{moment:%Y%m%d%H%M%S}' AS timestamp"), f"{path}/index", block_lines)
 
     publish(spark, folder, write_version)

@@ -21,7 +21,7 @@ ODD_DOCS = [
     (9002, "", None),
     (9003, " \t\n\x0b\x0c\r ", "a"),
     (9004, "one", ""),
-    (9005, "ÉÀ İ K ß 日本語 テキスト kein Trenner 😀 \x00 \x1c x", "é"),
+    (9005, "ÉÀ İ K ß 日本語 テキスト\u00a0kein\u2003Trenner 😀 \x00 \x1c x", "é"),
     (9006, "w" * 5000 + " " + "w" * 4999 + "x", "b"),
     (None, "a row without an id but with words enough to fill a window of thirteen words or more", "b"),
     (9007, "A row without an id but with words enough to fill a window of thirteen words or more", "b"),
@@ -111,7 +111,9 @@ def components(rows) -> list[tuple]:
     """Per row: doc_id, shingles, the smallest id reachable, and whether it is kept."""
     sets = [(doc_id, shingles(text)) for doc_id, text, *_ in rows]
     label = {doc_id: doc_id for doc_id, _ in sets}
-    linkable = sorted(((doc_id, own) for doc_id, own in sets if own and doc_id is not None), key=lambda row: len(row[1]))
+    linkable = sorted(
+        ((doc_id, own) for doc_id, own in sets if own and doc_id is not None), key=lambda row: len(row[1])
+    )
     for place, (left, small) in enumerate(linkable):
         for right, large in linkable[place + 1 :]:
             if 4 * len(small) < 3 * len(large):
@@ -125,7 +127,9 @@ def components(rows) -> list[tuple]:
 
 def copied_places(rows, length: int) -> list[set[int]]:
     """Per row, the places of the words in windows that a smaller doc_id has too."""
-    ranked = [(math.inf if doc_id is None else doc_id, windows(spaced_words(text), length)) for doc_id, text, *_ in rows]
+    ranked = [
+        (math.inf if doc_id is None else doc_id, windows(spaced_words(text), length)) for doc_id, text, *_ in rows
+    ]
     first = {}
     for rank, own in ranked:
         for window in own:
@@ -162,7 +166,9 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 
 
 def token_ids(texts, name: str = "byte_bpe_50k.json") -> list[list[int]]:
-    encoded = Tokenizer.from_file(tokenizer_path(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encoded = Tokenizer.from_file(tokenizer_path(name)).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [encoding.ids for encoding in encoded]
 
 

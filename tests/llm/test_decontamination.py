@@ -8,7 +8,9 @@ from tests.llm import plain
 from tests.support import assert_rows
 
 QUESTION = "Which of the following twelve words is the odd one out here"
-ITEMS = [(10, QUESTION), (9, f"{QUESTION} too"), (2, "Short, item!"), (2, "again"), (None, "nameless"), (3, "?!"), (4, None)]
+ITEMS = [
+    (10, QUESTION), (9, f"{QUESTION} too"), (2, "Short, item!"), (2, "again"), (None, "nameless"), (3, "?!"), (4, None)
+]
 ROWS = [
     (1, f"Intro. {QUESTION.upper().replace(' ', ' -\n')}? Outro", "a"),
     (2, " ".join(QUESTION.split()[:9]), "a"),
@@ -31,13 +33,17 @@ def wanted_overlap(rows, items=ITEMS):
 
 @pytest.mark.parametrize("max_set_bytes", [MAX_SET_BYTES, 250], ids=["one broadcast", "in parts"])
 def test_hits_match_brute_force(spark, max_set_bytes):
-    found = find_contamination(plain.with_clashes(plain.frame(spark, ROWS)), benchmark(spark), max_set_bytes=max_set_bytes)
+    found = find_contamination(
+        plain.with_clashes(plain.frame(spark, ROWS)), benchmark(spark), max_set_bytes=max_set_bytes
+    )
     assert_rows(found.drop("spans"), wanted_overlap(ROWS))
 
 
 def test_equal_hashes_are_not_taken_for_equal_words(spark, monkeypatch):
     monkeypatch.setattr("millrace.llm.decontamination.window_prints", lambda hashes, length: np.zeros_like(hashes))
-    assert_rows(find_contamination(plain.frame(spark, ROWS[:3]), benchmark(spark)).drop("spans"), wanted_overlap(ROWS[:3]))
+    assert_rows(
+        find_contamination(plain.frame(spark, ROWS[:3]), benchmark(spark)).drop("spans"), wanted_overlap(ROWS[:3])
+    )
 
 
 def test_spans_or_whole_documents_are_removed(spark):
@@ -50,5 +56,7 @@ def test_spans_or_whole_documents_are_removed(spark):
 
 
 def test_empty_tables(spark):
-    assert_rows(find_contamination(plain.frame(spark, ROWS), benchmark(spark, [])).drop("spans"), wanted_overlap(ROWS, []))
+    assert_rows(
+        find_contamination(plain.frame(spark, ROWS), benchmark(spark, [])).drop("spans"), wanted_overlap(ROWS, [])
+    )
     assert_rows(find_contamination(plain.frame(spark, []), benchmark(spark)), [])

@@ -60,7 +60,9 @@ def test_scores_match_a_dictionary_of_quantised_counts(spark, max_broadcast_byte
     rows = [*plain.ODD_DOCS, *((number, " ".join(plain.prose(number % 40, 60)), "") for number in range(60))]
     rows.append((60, " ".join(plain.prose("long", 30_000)), ""))
     settings = NgramSettings(order=4, store=LogFrequencyFilter(bits_per_insertion=48))
-    scores = score_documents(plain.with_clashes(plain.frame(spark, rows)), HELD_OUT, settings, max_broadcast_bytes, 4000)
+    scores = score_documents(
+        plain.with_clashes(plain.frame(spark, rows)), HELD_OUT, settings, max_broadcast_bytes, 4000
+    )
     assert_rows(scores.drop("score"), plain.unigram_scores(rows))
     assert_rows(scores.select("doc_id", "score"), zip((row[0] for row in rows), plain_scores(rows, settings)), 1e-4)
 

@@ -87,11 +87,15 @@ def test_notices_get_their_most_specific_label(spark):
 
 def test_gated_scan_equals_running_every_rule(spark):
     chance = random.Random(2)
-    rows = [(number, " ".join(spelled(rule.pattern, chance) for rule in chance.choices(RULES, k=30)), "") for number in range(40)]
+    rows = [
+        (number, " ".join(spelled(rule.pattern, chance) for rule in chance.choices(RULES, k=30)), "")
+        for number in range(40)
+    ]
     rows += plain.ODD_DOCS
     scanned = scan_licenses(plain.with_clashes(plain.frame(spark, rows))).collect()
     wanted = [(doc_id, len(plain.normal_words(text)), plain_matches(text)) for doc_id, text, _ in rows]
-    assert sorted(repr((row.doc_id, row.n_words, list(map(tuple, row.matches)))) for row in scanned) == sorted(map(repr, wanted))
+    found = [(row.doc_id, row.n_words, list(map(tuple, row.matches))) for row in scanned]
+    assert sorted(map(repr, found)) == sorted(map(repr, wanted))
 
 
 def test_ties_go_to_the_earlier_rule_and_priority_beats_length(spark):

@@ -8,7 +8,7 @@ from millrace.llm.mixing import MixSettings, cycled_weights, plan_mix
 from tests.llm import plain
 from tests.support import assert_rows
 
-SOURCES = ["hot"] * 6 + ["Zed", "é", "😀", "￿", None]
+SOURCES = ["hot"] * 6 + ["Zed", "é", "😀", "\uffff", None]
 ROWS = [(number, "w " * (1 + number * 7 % 90), SOURCES[number % 11]) for number in range(900)]
 ROWS += [(900, "w " * 60_000, "hot"), (901, None, "wordless"), *plain.ODD_DOCS]
 
@@ -49,7 +49,8 @@ def test_each_source_gets_whole_copies_and_its_lowest_odds_ratios(mix):
     for rows in by_source.values():
         whole, rest = divmod(rows[0].target, rows[0].source_size or 1)
         drawn, words = set(), 0
-        for row, n_tied in sorted(Counter(row for row in rows if row.inclusion).items(), key=lambda tie: odds_ratio(tie[0])):
+        ties = Counter(row for row in rows if row.inclusion)
+        for row, n_tied in sorted(ties.items(), key=lambda tie: odds_ratio(tie[0])):
             drawn |= {row} if words + n_tied * row.size / 2 <= rest else set()
             words += n_tied * row.size
         assert all(row.copies == whole + (row in drawn) <= 3 and row.taken == row.copies * row.size for row in rows)
@@ -60,12 +61,16 @@ def test_the_documents_follow_the_allocation_on_any_partitioning(spark, mix):
     assert mix.documents().dtypes == mix.docs.dtypes
     assert Counter(row.doc_id for row in mix.documents().collect()) == copies
     docs = plain.frame(spark, ROWS[::-1], n_parts=7)
-    assert Counter(row.doc_id for row in plan_mix(docs, cycled_weights(docs, (5, 2, 1))).documents().collect()) == copies
+    again = plan_mix(docs, cycled_weights(docs, (5, 2, 1)))
+    assert Counter(row.doc_id for row in again.documents().collect()) == copies
 
 
 def test_documents_are_drawn_as_often_as_their_preference_says(spark):
     docs = spark.range(20_000).selectExpr(
-        "id AS doc_id", "'w' AS text", "if(id < 16000, 'a', 'unlisted') AS source", "array(1D, 4D, double('nan'), NULL)[int(id % 4)] AS size"
+        "id AS doc_id",
+        "'w' AS text",
+        "if(id < 16000, 'a', 'unlisted') AS source",
+        "array(1D, 4D, double('nan'), NULL)[int(id % 4)] AS size",
     )
     weights = plain.frame(spark, [("a", 1.0), ("a", None), ("absent", 9.0)], "source string, weight double")
     drawn = plan_mix(docs, weights, MixSettings(total_share=0.15, preference="size")).documents()

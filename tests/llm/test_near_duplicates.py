@@ -14,7 +14,10 @@ from tests.support import assert_rows
 
 
 def sketched_pairs(scheme, n_pairs: int, n_shared: int, n_own: int):
-    shared, *own = (np.random.default_rng(n).integers(2**64, size=(n_pairs, size), dtype=np.uint64) for n, size in enumerate([n_shared, n_own, n_own]))
+    shared, *own = (
+        np.random.default_rng(n).integers(2**64, size=(n_pairs, size), dtype=np.uint64)
+        for n, size in enumerate([n_shared, n_own, n_own])
+    )
     bounds = np.arange(n_pairs + 1) * (n_shared + n_own)
     return [scheme.samples(np.hstack([shared, side]).ravel(), bounds) for side in own]
 
@@ -23,7 +26,8 @@ def sketched_pairs(scheme, n_pairs: int, n_shared: int, n_own: int):
 def test_odd_sketches_estimate_high_similarities_closely(n_shared, n_own, deviation):
     scheme = MinHashScheme()
     estimates = scheme.estimate(*map(scheme.sketches, sketched_pairs(scheme, 2000, n_shared, n_own)))
-    assert estimates.mean() == pytest.approx(n_shared / (n_shared + 2 * n_own), abs=0.004) and estimates.std() < deviation
+    assert estimates.mean() == pytest.approx(n_shared / (n_shared + 2 * n_own), abs=0.004)
+    assert estimates.std() < deviation
 
 
 @pytest.mark.parametrize("n_own", [1, 10])
@@ -32,7 +36,8 @@ def test_no_pair_at_the_threshold_is_lost_and_distant_pairs_are(n_own):
     left, right = sketched_pairs(scheme, 20_000, 6 * n_own, n_own)
     assert (scheme.bands(left) == scheme.bands(right)).any(axis=1).all()
     assert scheme.estimate(scheme.sketches(left), scheme.sketches(right)).min() >= scheme.min_estimate
-    assert scheme.estimate(*map(scheme.sketches, sketched_pairs(scheme, 2000, n_own, n_own))).max() < scheme.min_estimate
+    distant = map(scheme.sketches, sketched_pairs(scheme, 2000, n_own, n_own))
+    assert scheme.estimate(*distant).max() < scheme.min_estimate
 
 
 def test_components_of_long_paths_and_hubs_span_many_tasks(spark):
@@ -46,10 +51,19 @@ def test_components_of_long_paths_and_hubs_span_many_tasks(spark):
 def made_up_copies() -> list[tuple]:
     """A large group of copies with outliers, a chain that drifts, and pairs at and just below the threshold."""
     chance, base, stream = random.Random(0), plain.prose("base", 120), plain.prose("chain", 400)
-    texts = [[f"x{chance.randrange(9)}" if chance.random() < rate else word for word in base] for rate in [0, 0.01, 0.03] * 50]
+    texts = [
+        [f"x{chance.randrange(9)}" if chance.random() < rate else word for word in base]
+        for rate in [0, 0.01, 0.03] * 50
+    ]
     texts += [stream[start : start + 100] for start in range(0, 300, 10)]
-    texts += [[f"{name}{number}" for number in range(n_shingles + 4)] for name, sizes in (("at", (75, 100)), ("below", (74, 99))) for n_shingles in sizes]
-    texts += [["Two", "Words"], ["two\n", "words"], ["words", "two"], *(plain.prose("long", n) for n in (30_000, 33_000))]
+    texts += [
+        [f"{name}{number}" for number in range(n_shingles + 4)]
+        for name, sizes in (("at", (75, 100)), ("below", (74, 99)))
+        for n_shingles in sizes
+    ]
+    texts += [
+        ["Two", "Words"], ["two\n", "words"], ["words", "two"], *(plain.prose("long", n) for n in (30_000, 33_000))
+    ]
     chance.shuffle(texts)
     return [(number, " ".join(words), "") for number, words in enumerate(texts)] + plain.ODD_DOCS
 
@@ -57,7 +71,9 @@ def made_up_copies() -> list[tuple]:
 @pytest.mark.parametrize("limits", [{}, {"max_screened": 4, "slice_shingles": 2000}], ids=["whole clusters", "tiles"])
 def test_components_match_brute_force(spark, limits):
     rows = made_up_copies()
-    assert_rows(near_duplicate_components(plain.with_clashes(plain.frame(spark, rows)), **limits), plain.components(rows))
+    assert_rows(
+        near_duplicate_components(plain.with_clashes(plain.frame(spark, rows)), **limits), plain.components(rows)
+    )
 
 
 def test_filled_in_templates_are_not_paired_across_slices(spark, monkeypatch):

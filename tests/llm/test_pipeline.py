@@ -20,7 +20,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     benchmark = [(row["item_id"], row["text"]) for row in stored_rows(small_dir, "benchmark")]
     assert len(texts) > len(sound) > len(distinct) > len(clean) > len(texts) / 2
     assert not any(plain.quality_counts(texts[doc_id])[-1] for doc_id in sound)
-    assert set(distinct) == {row[0] for row in plain.components([(doc_id, texts[doc_id]) for doc_id in sound]) if row[3]}
+    assert set(distinct) == {
+        row[0] for row in plain.components([(doc_id, texts[doc_id]) for doc_id in sound]) if row[3]
+    }
     assert set(clean) == {doc_id for doc_id in distinct if not plain.overlap(texts[doc_id], benchmark)[1]}
     assert set(mixed) < set(clean) and 1 < max(Counter(mixed).values()) <= 3
     assert Counter(encoded) == Counter(mixed)

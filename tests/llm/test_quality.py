@@ -49,7 +49,9 @@ def test_odd_rows_are_measured_one_by_one(spark):
     rows = [*plain.ODD_DOCS, (1, "a\n\na\n \n \na\r\n#<a>\na", ""), (2, "a a a a", ""), (3, at_the_limit, "")]
     verdicts = judge_quality(plain.with_clashes(plain.frame(spark, rows)))
     assert plain.quality_counts(at_the_limit)[-2:] == (40, False)
-    assert_rows(verdicts.select(verdicts.columns[:7]), [(doc_id, *plain.quality_counts(text)) for doc_id, text, _ in rows])
+    assert_rows(
+        verdicts.select(verdicts.columns[:7]), [(doc_id, *plain.quality_counts(text)) for doc_id, text, _ in rows]
+    )
     assert_rows(verdicts.where("ratio IS NULL").select("doc_id", "reason"), [(9001, "too_short"), (9002, "too_short")])
     assert_rows(judge_quality(plain.frame(spark, [])), [])
 

@@ -17,7 +17,9 @@ def made_up_passages() -> list[tuple]:
         start = chance.randrange(540)
         words = [*plain.prose(doc_id, 20), *source[start : start + chance.randrange(60)], *notice * (doc_id % 3 == 0)]
         rows.append((doc_id, chance.choice([" ", "\n", " \t"]).join(words + chance.choices("ab", k=20)), ""))
-    return [*rows, (1000, "again " * 40, ""), (1001, " ".join([*plain.prose("long", 50_000), *source]), ""), *plain.ODD_DOCS]
+    return [
+        *rows, (1000, "again " * 40, ""), (1001, " ".join([*plain.prose("long", 50_000), *source]), ""), *plain.ODD_DOCS
+    ]
 
 
 @pytest.mark.parametrize(("window", "block_bytes"), [(13, 1 << 20), (13, 3000), (32, 3000), (3, 20_000)])
@@ -39,7 +41,9 @@ def test_removed_words_match_brute_force(spark, window, block_bytes):
 def test_the_ladder_ends_when_no_candidates_survive(spark):
     rows, lengths = made_up_passages(), [13, 26, 52, 104]
     copied = zip(*(plain.copied_places(rows, length) for length in lengths))
-    wanted = [(row[0], max(length * bool(places) for length, places in zip(lengths, own))) for row, own in zip(rows, copied)]
+    wanted = [
+        (row[0], max(length * bool(places) for length, places in zip(lengths, own))) for row, own in zip(rows, copied)
+    ]
     assert {length for _, length in wanted} == {0, 13, 26, 52}
     assert_rows(longest_repeats(plain.frame(spark, rows), block_bytes=10_000), wanted)
 

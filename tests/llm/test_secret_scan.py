@@ -35,7 +35,9 @@ def made_up_findings(seed: int, count: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def forest(spark):
     unlabelled = [(None, None, None, None, None)]
-    return fit_secret_forest(plain.frame(spark, made_up_findings(1, 1500) + unlabelled, FINDINGS), max_training_rows=1000)
+    return fit_secret_forest(
+        plain.frame(spark, made_up_findings(1, 1500) + unlabelled, FINDINGS), max_training_rows=1000
+    )
 
 
 def test_the_forest_is_accurate_on_held_out_findings(spark, forest):
@@ -46,7 +48,8 @@ def test_the_forest_is_accurate_on_held_out_findings(spark, forest):
 
 
 def test_the_fit_does_not_depend_on_partitioning(spark, forest):
-    assert fit_secret_forest(plain.frame(spark, made_up_findings(1, 1500), FINDINGS, 7), max_training_rows=1000) == forest
+    findings = plain.frame(spark, made_up_findings(1, 1500), FINDINGS, 7)
+    assert fit_secret_forest(findings, max_training_rows=1000) == forest
 
 
 def test_candidates_are_located_in_characters(spark):
@@ -71,12 +74,14 @@ def test_false_positives_are_told_from_secrets_in_odd_rows(spark, forest):
 
 
 def test_a_scan_is_one_pass_in_the_jvm(spark, forest, small_dir):
-    plan = scan_secrets(spark.read.parquet(f"{small_dir}/documents.parquet"), forest)._jdf.queryExecution().executedPlan()
+    report = scan_secrets(spark.read.parquet(f"{small_dir}/documents.parquet"), forest)
+    plan = report._jdf.queryExecution().executedPlan()
     assert not re.search("Python|Arrow|Pandas|RDD|UDF|Exchange", plan.toString())
 
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], True), ([True], True), ([False, None], False)])
 def test_too_few_labels_give_a_constant_verdict(spark, labels, verdict):
     forest = fit_secret_forest(plain.frame(spark, [("", "", "x", "", label) for label in labels], FINDINGS))
-    assert [row.is_secret for row in scan_secrets(plain.frame(spark, [(1, "a=12345678", "")]), forest).collect()] == [verdict]
+    report = scan_secrets(plain.frame(spark, [(1, "a=12345678", "")]), forest)
+    assert [row.is_secret for row in report.collect()] == [verdict]
     assert scan_secrets(plain.frame(spark, []), forest).collect() == []

@@ -17,7 +17,9 @@ from millrace.llm.tokenizing import TextEncoder
 from tests.llm import plain
 from tests.support import assert_rows
 
-PIECES = [*"ab'sé1.😀日 \n\t\r\x0b\x1c\x00\x85\xa0   　", "  ", " ", "\n\n", "'re", "<|endoftext|>", " the"]
+PIECES = [
+    *"ab'sé1.😀日 \n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u2028\u3000", "  ", " ", "\n\n", "'re", "<|endoftext|>", " the"
+]
 
 
 @settings(deadline=None)
@@ -68,11 +70,15 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, end_id):
     assert [row.start for row in in_order[1:]] == list(accumulate(row.n_tokens for row in in_order[:-1]))
     files = b"".join(next(tmp_path.glob(f"*/{shard.name}.ids")).read_bytes() for shard in manifest)
     assert len(manifest) > 2
-    assert np.frombuffer(files, "<u2" if end_id == 2 else "<u4").tolist() == [id_ for row in in_order for id_ in row.ids]
+    assert np.frombuffer(files, "<u2" if end_id == 2 else "<u4").tolist() == [
+        id_ for row in in_order for id_ in row.ids
+    ]
 
 
 def test_one_shard_spans_all_ids_and_an_empty_table_replaces_it(spark, tmp_path):
     for doc_ids in ([-(2**63), *range(5000), 2**63 - 1], [None], []):
-        write_tokens(plain.frame(spark, [(doc_id, "", "") for doc_id in doc_ids]), str(tmp_path), plain.tokenizer_path(), 2)
+        write_tokens(
+            plain.frame(spark, [(doc_id, "", "") for doc_id in doc_ids]), str(tmp_path), plain.tokenizer_path(), 2
+        )
         wanted = [(doc_id, start, 1, b"\2\0\0\0") for start, doc_id in enumerate(doc_ids)]
         assert_rows(read_tokens(spark, str(tmp_path), packed=True), wanted)

@@ -15,7 +15,10 @@ PAGES = "page_id bigint, url string, html string"
 MOMENT = datetime(2025, 3, 1, 12, tzinfo=UTC)
 LONG = "http://long.example/" + "x" * 400
 ROWS = [
-    *((number, f"https://host{number % 7}.example.com/{number}", f"<p>{number % 20}</p>" * 20) for number in range(100)),
+    *(
+        (number, f"https://host{number % 7}.example.com/{number}", f"<p>{number % 20}</p>" * 20)
+        for number in range(100)
+    ),
     *((number, "http://hot.example.org/", f"{number}") for number in range(100, 160)),
     *((number, f"{LONG}/{number}", "é" * 50 if number % 2 else "s" * 99) for number in range(160, 180)),
     (200, None, None),
@@ -30,7 +33,9 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    pages = plain.with_clashes(plain.frame(spark, ROWS, PAGES)).selectExpr("*", "1 AS digest", "2 AS prefix", "3 AS payload")
+    pages = plain.with_clashes(plain.frame(spark, ROWS, PAGES)).selectExpr(
+        "*", "1 AS digest", "2 AS prefix", "3 AS payload"
+    )
     return write_archive(pages, str(tmp_path_factory.mktemp("archive")), MOMENT, file_bytes=3000, block_lines=7)
 
 
@@ -51,13 +56,19 @@ def test_url_keys(url, key):
 def test_every_page_comes_back_through_the_index(spark, archive):
     records = archive.read(archive.lookup(plain.frame(spark, ROWS, PAGES)))
     wanted = [
-        (*row, (page[2] or "").encode() if row[3] == "response" else None) for row, page in zip(plain.archive_rows(ROWS), ROWS)
+        (*row, (page[2] or "").encode() if row[3] == "response" else None) for row, page in zip(
+            plain.archive_rows(ROWS), ROWS
+        )
     ]
-    assert_rows(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"), wanted)
+    assert_rows(
+        records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"), wanted
+    )
 
 
 def test_lookups_find_a_key_or_a_domain_and_nothing_else(spark, archive):
-    urls = ["HTTP://hot.example.org", "http://host1.example.com/1/", f"{LONG}/170", "http://host1.example.com/", "zzz", "!"]
+    urls = [
+        "HTTP://hot.example.org", "http://host1.example.com/1/", f"{LONG}/170", "http://host1.example.com/", "zzz", "!"
+    ]
     found = archive.read(archive.lookup(plain.frame(spark, zip(urls), "url string")))
     assert_rows(found.select("page_id"), zip([1, 170, *range(100, 160)]))
     assert_rows(archive.read(archive.lookup_domain("example.com")).select("page_id"), zip([*range(100), 202, None]))
@@ -80,7 +91,9 @@ def test_the_files_are_plain_warc_and_sorted_cdxj(spark, archive):
 
 
 def test_a_damaged_payload_is_refused():
-    member, _ = encode_record({"page_id": 1, "url": "", "payload": b"sound", "original": None}, "2025-03-01T12:00:00Z", 1)
+    member, _ = encode_record(
+        {"page_id": 1, "url": "", "payload": b"sound", "original": None}, "2025-03-01T12:00:00Z", 1
+    )
     with pytest.raises(ValueError, match="damaged"):
         decode_record(gzip.compress(gzip.decompress(member).replace(b"sound", b"wrong")))
 
@@ -93,4 +106,7 @@ def test_without_any_broadcast_of_digests(spark, tmp_path, monkeypatch, rows):
     pages = plain.frame(session, rows, PAGES)
     archive = write_archive(pages, str(tmp_path), MOMENT)
     records = archive.read(archive.lookup(pages))
-    assert_rows(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), plain.archive_rows(rows))
+    assert_rows(
+        records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        plain.archive_rows(rows),
+    )
