@@ -135,7 +135,12 @@ def check_wine(spark: SparkSession, source: str, target: str, strict: bool = Fal
 
 @command
 def convert(
-    spark: SparkSession, source: str, format_name: str, target: str, source_format: str = "parquet", separator: str = ","
+    spark: SparkSession,
+    source: str,
+    format_name: str,
+    target: str,
+    source_format: str = "parquet",
+    separator: str = ",",
 ) -> DataFrame:
     """Write a folder of parquet, csv, feather, npy or json files in one of those formats or as jsonl."""
     return conversion.convert_folder(spark, source, source_format, target, format_name, separator)

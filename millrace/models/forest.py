@@ -66,7 +66,9 @@ class Tree:
         splitting = np.concatenate([np.zeros(0, int), *self.levels])
         kept = np.union1d([0], self.children[splitting])
         is_leaf, (left, right) = ~np.isin(kept, splitting), np.searchsorted(kept, self.children[kept]).T
-        split = {"feature_no": self.feature[kept], "threshold": self.threshold[kept], "left_no": left, "right_no": right}
+        split = {
+            "feature_no": self.feature[kept], "threshold": self.threshold[kept], "left_no": left, "right_no": right
+        }
         counts = to_lists(np.rint(self.shares[kept] * self.sizes[kept, None]).astype(np.int64))
         fields = [pa.array(values, mask=is_leaf) for values in split.values()]
         return pa.StructArray.from_arrays([*fields, counts], [*split, "class_counts"])
@@ -112,9 +114,11 @@ class Forest:
         nodes = [tree.to_nodes() for tree in self.trees]
         table = arrow_schema(FOREST_SCHEMA).empty_table()
         if nodes:
-            means, scales, classes = (to_lists(np.tile(row, (len(nodes), 1))) for row in (self.mean, self.scale, self.classes))
+            same_for_all = self.mean, self.scale, self.classes
+            means, scales, classes = (to_lists(np.tile(row, (len(nodes), 1))) for row in same_for_all)
             by_tree = pa.ListArray.from_arrays(np.cumsum([0, *map(len, nodes)]), pa.concat_arrays(nodes))
-            table = pa.table([np.arange(len(nodes)), means, scales, by_tree, classes], table.column_names).cast(table.schema)
+            values = [np.arange(len(nodes)), means, scales, by_tree, classes]
+            table = pa.table(values, table.column_names).cast(table.schema)
         publish(spark, folder, lambda path: write_bytes(spark, f"{path}/part-00000.parquet", encode_parquet(table)))
 
     def pruned(self, n_trees: int, max_depth: int | None) -> "Forest":

@@ -69,7 +69,7 @@ def sentence_encoder(spark: SparkSession, folder: str) -> Callable[[], SentenceE
 
 
 def sentence_tokenizer(spark: SparkSession, folder: str) -> Callable[[], Callable[[list[str]], list[list[int]]]]:
-    """A function that loads just the ``tokenizer.json`` in ``folder``, to give whole texts' ids without special ones."""
+    """A function that loads just the ``tokenizer.json`` in ``folder``, to give the plain ids of whole texts."""
     uri = task_uri(spark, folder)
 
     def load() -> Callable[[list[str]], list[list[int]]]:

@@ -65,7 +65,7 @@ def reverse_prompt(request: dict) -> str:
 
 def reverse_messages(request: dict) -> str:
     """Client: answers with the words of all messages, backwards, and overruns its limit by one word."""
-    words = [word for message in request["messages"] or () for word in _WORD.findall((message or {}).get("content") or "")]
+    words = _WORD.findall(" ".join(message["content"] or "" for message in request["messages"] or () if message))
     if not words or request["max_tokens"] < 1:
         raise ValueError("the messages have no words, or the token limit is below 1")
     return " ".join(words[::-1][: request["max_tokens"] + 1])

@@ -119,7 +119,8 @@ def _outcomes_of(
     make_folder(spark, folder)
     earlier = spark.read.schema(_STORED).parquet(folder)
     sitting = earlier.selectExpr("coalesce(max(_sitting), 0) + 1").first()[0]
-    settled = earlier.where("error IS NULL" if policy.retry_failed else "TRUE").selectExpr("_digest", "TRUE AS _settled")
+    final = earlier.where("error IS NULL") if policy.retry_failed else earlier
+    settled = final.selectExpr("_digest", "TRUE AS _settled")
     requests = materialize(requests.join(settled.distinct(), "_digest", "left"), "requests")
     pending = requests.where("_settled IS NULL").drop("_settled")
     n_files = f"greatest(count(*) / {policy.requests_per_file}, sum(_n_bytes) / {policy.bytes_per_file})"

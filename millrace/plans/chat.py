@@ -34,14 +34,15 @@ def judge_behaviour(calls: DataFrame, folder: str, strict: bool = False) -> Data
     that says whether all passed. With ``strict``, a failed case then raises.
     """
     verdicts = save_table(behaviour.judge_cases(calls), f"{folder}/verdicts")
-    failures = calls.join(verdicts.where("NOT passed"), list(behaviour.CASE), "left_semi")
+    evidence = calls.select(*behaviour.CASE, "call_id", "messages", "response")
+    failures = evidence.join(verdicts.where("NOT passed"), list(behaviour.CASE), "left_semi")
     summary = verdicts.selectExpr(
         "count(*) AS n_cases", "count_if(NOT passed) AS n_failed", "n_failed = 0 AS all_passed"
     )
     concurrently(
         calls.sparkSession,
         [
-            lambda: save_table(failures.select(*behaviour.CASE, "call_id", "messages", "response"), f"{folder}/failures"),
+            lambda: save_table(failures, f"{folder}/failures"),
             lambda: save_table(summary, f"{folder}/summary"),
         ],
     )

@@ -79,7 +79,11 @@ def profile_by_position(table: DataFrame) -> DataFrame:
     values = cells.selectExpr("column_no", "1 AS n", f"{finite_or_null('cell')} AS value")
     every_column = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id)", "0", "double(NULL)")
     figures = columns(
-        n_rows="sum(n)", n_missing="sum(n) - count(value)", min_value="min(value)", max_value="max(value)", total="sum(value)"
+        n_rows="sum(n)",
+        n_missing="sum(n) - count(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        total="sum(value)",
     )
     return values.union(every_column).groupBy("column_no").agg(*figures)
 
@@ -105,7 +109,8 @@ def cross_format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame
         conversions = [partial(convert, table, source, target) for target in NUMERIC_FORMATS if target != source]
         return reduce(DataFrame.union, concurrently(spark, conversions))
 
-    return reduce(DataFrame.union, concurrently(spark, [partial(convert_to_all, *reader) for reader in readers.items()]))
+    profiles = concurrently(spark, [partial(convert_to_all, *reader) for reader in readers.items()])
+    return reduce(DataFrame.union, profiles)
 
 
 def annotated_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

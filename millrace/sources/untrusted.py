@@ -61,7 +61,8 @@ def json_frames(files: DataFrame, names: Sequence[str]) -> Source:
 
 def npy_matrices(files: DataFrame, width: int) -> Source:
     """The NPY matrices of one width, as columns ``col_0``, ``col_1`` and so on."""
-    return _whole_files(scan_matrices(files, width), *(f"features[{number}] AS col_{number}" for number in range(width)))
+    values = (f"features[{number}] AS col_{number}" for number in range(width))
+    return _whole_files(scan_matrices(files, width), *values)
 
 
 def feather_tables(files: DataFrame, schema: StructType) -> Source:

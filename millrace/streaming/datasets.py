@@ -26,7 +26,8 @@ def consume_shards(spark: SparkSession, shard_folder: str, schema: str, folder:
 def _pair_up(key: tuple, arrivals: Iterator[pd.DataFrame], waiting: GroupState) -> Iterator[pd.DataFrame]:
     """Keep a stem's first file until the second comes; then give both out and forget the stem."""
     halves = [waiting.get] if waiting.exists else []
-    halves += [(bool(row[0]), *row[1:]) for rows in arrivals for row in zip(rows.is_image, rows.content, rows.arrived_at)]
+    for rows in arrivals:
+        halves += zip(rows.is_image.tolist(), rows.content, rows.arrived_at, strict=True)
     by_kind = {is_image: (bytes(content), arrived_at) for is_image, content, arrived_at in halves}
     if len(by_kind) == 1:
         waiting.update(halves[-1])
@@ -42,8 +43,12 @@ def pair_arrivals(files: DataFrame, folder: str) -> StreamJob:
     The state holds only the files that wait for their partner. A path arrives once, so a stem leaves
     the state with its second file, also if the label turns out to hold no class.
     """
-    images = image_files(files).selectExpr("stem", "TRUE AS is_image", "payload AS content", "string(modified_at) AS arrived_at")
-    labels = label_files(files).selectExpr("stem", "FALSE", "binary(coalesce(string(class_id), ''))", "string(modified_at)")
+    images = image_files(files).selectExpr(
+        "stem", "TRUE AS is_image", "payload AS content", "string(modified_at) AS arrived_at"
+    )
+    labels = label_files(files).selectExpr(
+        "stem", "FALSE", "binary(coalesce(string(class_id), ''))", "string(modified_at)"
+    )
     halves = images.where("content IS NOT NULL").union(labels).groupBy("stem")
     pairs = halves.applyInPandasWithState(_pair_up, _PAIR, _HALF, "append", GroupStateTimeout.NoTimeout)
     samples = pairs.where("length(label) > 0").selectExpr(

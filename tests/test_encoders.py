@@ -97,10 +97,14 @@ def test_a_fine_tuning_step_follows_the_numerical_gradient(spark, tmp_path):
 def test_a_rare_token_learns_as_much_among_many_workers(spark, monkeypatch):
     vectors = np.random.default_rng(1).normal(size=(64, 3)).astype(np.float32)
     start = PairEncoder.from_table(small_table(spark, enumerate(vectors), "token_id int, vector array<float>"))
-    pairs = spark.range(32).selectExpr("id AS pair_id", "1 AS class_id", "array(id) AS tokens1", "array(id + 32) AS tokens2")
+    pairs = spark.range(32).selectExpr(
+        "id AS pair_id", "1 AS class_id", "array(id) AS tokens1", "array(id + 32) AS tokens2"
+    )
 
     def moved(n_workers):
-        monkeypatch.setattr("millrace.models.pair_encoder.shuffled_for_workers", lambda rows, *_: rows.repartition(n_workers))
+        monkeypatch.setattr(
+            "millrace.models.pair_encoder.shuffled_for_workers", lambda rows, *_: rows.repartition(n_workers)
+        )
         return np.linalg.norm(fine_tune_epoch(pairs, start, "seed", 0.001, batch_size=1).vectors - vectors)
 
     assert moved(16) == pytest.approx(moved(2), rel=0.02)

@@ -171,7 +171,9 @@ def test_a_saved_forest_predicts_as_it_did_before_saving(spark, tmp_path):
 
 
 def test_a_tiny_class_is_learnt_among_ten_thousand_rows(spark, tmp_path):
-    train = spark.range(10_000).selectExpr("id", "double(id < 2) AS a", "double(id % 2) AS b", "if(id < 2, 9, id % 2) AS y")
+    train = spark.range(10_000).selectExpr(
+        "id", "double(id < 2) AS a", "double(id % 2) AS b", "if(id < 2, 9, id % 2) AS y"
+    )
     with training_set(train, "id", "y", Scaler.fit(train, "ab")) as data:
         forest = GrowingForest(data, str(tmp_path), 25).first(25)
     assert_rows(score(train.where("id < 4"), forest, "ab").select("id", "prediction"), enumerate([9, 9, 0, 1]))
@@ -181,8 +183,14 @@ def test_only_the_rows_learnt_from_are_bounded(spark, data_dir, tmp_path):
     assert 200 * 2 * 0.64 * MAX_TRAINING_ROWS < MAX_NODES
     samples = read_table(spark, data_dir, "wine_samples")
     bounded, again, whole = (
-        sorted(forests.train_and_predict(rows, f"{tmp_path}/{no}", QUICK, bound).select(wine.KEY, "split_name", "probability").collect())
-        for no, (rows, bound) in enumerate([(samples, 200), (samples.repartition(5), 200), (samples, MAX_TRAINING_ROWS)])
+        sorted(
+            forests.train_and_predict(rows, f"{tmp_path}/{no}", QUICK, bound)
+            .select(wine.KEY, "split_name", "probability")
+            .collect()
+        )
+        for no, (rows, bound) in enumerate(
+            [(samples, 200), (samples.repartition(5), 200), (samples, MAX_TRAINING_ROWS)]
+        )
     )
     assert bounded == again != whole and [row[:2] for row in bounded] == [row[:2] for row in whole]
     assert all(150 < tree.sizes[0] < 250 for tree in load_forest(spark, f"{tmp_path}/0/model").trees)
@@ -222,7 +230,9 @@ def test_a_search_fits_no_more_at_once_and_no_longer_than_it_may(spark, data_dir
         return grove_estimator(*arguments)
 
     monkeypatch.setattr(forest_training, "grove_estimator", estimator)
-    monkeypatch.setattr(forest_training, "time", SimpleNamespace(monotonic=lambda: math.inf if len(threads) >= 3 else 0))
+    monkeypatch.setattr(
+        forest_training, "time", SimpleNamespace(monotonic=lambda: math.inf if len(threads) >= 3 else 0)
+    )
     search = Search(n_trees=[200, 50], max_depth=[2], max_seconds=3600, concurrency=1)
     trials = forests.run_search(read_table(spark, data_dir, "wine_samples"), str(tmp_path), search)
     assert_rows(trials.select("n_trees", "is_best"), [(50, True)])
@@ -277,7 +287,9 @@ def test_the_published_winner_has_the_best_trials_accuracy(spark, data_dir, tmp_
     search = Search(n_trees=[4, 9], max_depth=[2, 8], max_trials=1)
     (best,) = forests.run_search(read_table(spark, data_dir, "wine_samples"), str(tmp_path), search).collect()
     winner = load_forest(spark, f"{tmp_path}/best", wine.CLASSES)
-    scored = score(spark.read.parquet(f"{tmp_path}/split.*/samples").where("split_name = 'test'"), winner, wine.FEATURES)
+    scored = score(
+        spark.read.parquet(f"{tmp_path}/split.*/samples").where("split_name = 'test'"), winner, wine.FEATURES
+    )
     assert len(winner.trees) == 4 and all(len(tree.sizes) <= 7 for tree in winner.trees)
     assert scored.selectExpr("avg(int(prediction = quality))").first()[0] == pytest.approx(best.accuracy)
 

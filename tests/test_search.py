@@ -156,9 +156,13 @@ def test_copies_cost_no_more_than_distinct_vectors():
 
 
 def searcher(spark, folder):
-    readings = table_of(spark, "press_readings", [SOUND_READING | {"reading_id": no, "humidity": no} for no in range(900, 930)])
+    readings = table_of(
+        spark, "press_readings", [SOUND_READING | {"reading_id": no, "humidity": no} for no in range(900, 930)]
+    )
     queries = small_table(spark, [(1, "917")], "query_id bigint, query_text string")
-    return lambda encode, **options: retrieval.search_readings(readings, queries, lambda: encode, str(folder), **options)
+    return lambda encode, **options: retrieval.search_readings(
+        readings, queries, lambda: encode, str(folder), **options
+    )
 
 
 def test_a_collection_refuses_a_second_encoder(spark, tmp_path):
