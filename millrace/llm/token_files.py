@@ -138,6 +138,7 @@ def write_tokens(
                     yield batch_of([[value] for value in row], layout)
 
             shards = settle(texts.mapInArrow(write_partition, _SHARDS), "token-shards")
+        # This window sees one short row per shard: about three million for 100 TB of text.
         shards.selectExpr(
             "*",
             "sum(n_docs) OVER (ORDER BY name) - n_docs AS first_doc",

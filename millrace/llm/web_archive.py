@@ -4,7 +4,8 @@ A payload is stored once. Of the pages with equal payloads, the one with the sma
 response and the others are revisits that refer to it. Only digests are shuffled to find them.
 
 Null html is an empty payload, and a null or empty URL is archived as ``about:blank``. Every row gets a
-record. Rows that tie for the smallest page_id are all responses, and a null page_id comes after all others.
+record, and equal rows get equal records. Rows that tie for the smallest page_id are all responses, and a
+null page_id comes after all others.
 """
 
 from datetime import UTC, datetime
