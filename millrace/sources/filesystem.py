@@ -24,6 +24,13 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below the paths that match ``path``."""
+    filesystem, location = _hadoop(spark, path)
+    found = filesystem.globStatus(location) or ()
+    return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, and its parent folders, without a Spark job."""
     filesystem, location = _hadoop(spark, path)

@@ -187,3 +187,14 @@ def test_a_folder_passes_through_every_format_as_a_source(spark, tmp_path):
     for pair in (("pickle", "csv"), ("csv", "pickle")):
         with pytest.raises(ValueError, match="Unknown.*pickle"):
             conversion.convert_folder(spark, source, pair[0], f"{tmp_path}/never", pair[1])
+
+
+@pytest.mark.parametrize(("text", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
+def test_a_large_csv_file_is_split_unless_its_text_spans_lines(spark, tmp_path, monkeypatch, text, is_split):
+    monkeypatch.setattr(formats, "_SPLIT_CSV_ABOVE_BYTES", 1000)
+    in_small_splits, rows = spark.newSession(), [(no, text) for no in range(500)]
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    table = small_table(in_small_splits, rows, "no int, text string").coalesce(1)
+    back = conversion.round_trip(table, "csv", str(tmp_path))
+    assert_rows(back, rows)
+    assert (back.rdd.getNumPartitions() > 1) == is_split
