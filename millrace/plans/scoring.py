@@ -57,7 +57,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline's prediction for every wine sample."""
-    return score_with_baseline(_samples(spark, data_dir), wine.FEATURES, wine.LABEL).select(wine.KEY, "prediction")
+    return score_with_baseline(_samples(spark, data_dir), wine.LABEL).select(wine.KEY, "prediction")
 
 
 def matrix_batch_inference(
