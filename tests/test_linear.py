@@ -99,7 +99,7 @@ def test_the_baseline_prefers_the_smallest_most_frequent_class(spark, qualities,
     samples = table_of(
         spark, "wine_samples", [{"sample_id": no, "quality": quality} for no, quality in enumerate(qualities)]
     )
-    scored = scoring.score_with_baseline(samples.repartition(16), wine.FEATURES, wine.LABEL)
+    scored = scoring.score_with_baseline(samples.repartition(16), wine.LABEL)
     assert_rows(scored.select("sample_id", "prediction"), [(no, majority) for no in range(len(qualities))])
 
 
