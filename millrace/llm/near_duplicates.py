@@ -278,7 +278,15 @@ def near_duplicate_components(
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme()) -> DataFrame:
-    """The documents with the smallest doc_id of each component, with all rows that carry it."""
-    dropped = near_duplicate_components(docs, scheme).where("NOT kept").select("doc_id").distinct()
-    dropped = broadcast_if_small(settle(dropped, "near-duplicates"), "16")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The document with the smallest doc_id of each component. Of its rows that have the same text, one stays."""
+    by_id = near_duplicate_components(docs, scheme).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+    affected = settle(by_id.where("NOT kept OR count > 1").drop("count"), "near-duplicates")
+
+    def rows_by(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids, "16")
+        return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+    untouched, repeated = rows_by(affected, "left_anti"), affected.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.union(rows_by(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

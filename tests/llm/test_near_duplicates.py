@@ -7,7 +7,7 @@ import pytest
 
 from millrace.llm import near_duplicates
 from millrace.llm.components import connected_components
-from millrace.llm.near_duplicates import near_duplicate_components
+from millrace.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from millrace.llm.sketches import MinHashScheme
 from tests.llm import plain
 from tests.support import assert_rows
@@ -76,6 +76,13 @@ def test_components_match_brute_force(spark, limits):
     )
 
 
+def test_one_row_of_each_group_stays_also_of_repeated_rows(spark):
+    docs = plain.with_clashes(plain.frame(spark, [*plain.ODD_DOCS, *[(7, "ONE", "a"), (8, "One", "a")] * 50]))
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text", "source"), {*plain.ODD_DOCS, (7, "ONE", "a")} - {(9004, "one", "")})
+
+
 def test_filled_in_templates_are_not_paired_across_slices(spark, monkeypatch):
     paired, link = [], near_duplicates._link_across_slices
 
