@@ -6,8 +6,9 @@ preference; those that reach 1 are certain, and the others are ranked by random
 inclusion odds. The sample's size is fixed in words: it is the lowest ranks whose words come nearest to
 the rest, so a source misses its target by at most half a document.
 
-Only counts per source and narrow range of ranks are shuffled, so a huge source needs no sort, and
-documents are chosen where they lie. Random numbers are hashes of the seed, id and text, so reruns agree.
+Each source's last rank is found by summing words over a few dozen ranges of ranks and zooming in on the
+one where the sample fills up. So a huge source needs no sort, and documents are chosen where they lie.
+Random numbers are hashes of the seed, id and text, so reruns agree.
 
 The null source is a source like any other. A document without words gets the whole copies only.
 Rows equal in id and text tie, and are drawn together as if they were one document.
@@ -27,9 +28,9 @@ from millrace.operators.ordering import by_key
 # Never null, and ordered as the sources are, with the null source last.
 _SOURCE_KEY = "coalesce('0' || string(source), '1')"
 _PER_SOURCE_BYTES = "96 + octet_length(source_key)"
-# Ranks are logarithms of odds ratios; no range of this width is expected to hold over 1/16384 of a source.
-_RANK_RANGE = "floor(rank * 4096)"
+# Ranks are logarithms of odds ratios.
 _CERTAIN_RANK = "-1000D"
+_ZOOM = 64
 
 
 @dataclass(frozen=True)
@@ -103,30 +104,28 @@ def _ranked(measured: DataFrame, per_source: DataFrame) -> DataFrame:
         measured.join(per_source, "source_key")
         .selectExpr("*", "least(coalesce(try_divide(rest * preference, liked_words), 0D), 1D) AS inclusion")
         .selectExpr("*", f"{rank} AS rank")
-        .selectExpr("*", f"{_RANK_RANGE} AS rank_range")
     )
 
 
+def _last_ranges(drawable: DataFrame, rank_range: str) -> DataFrame:
+    """Per source, the range in which the ``wanted`` words run out: its ends, its words and those still wanted."""
+    sums = drawable.groupBy("source_key", "wanted", *columns(rank_range=rank_range)).agg(
+        *columns(low="min(rank)", high="max(rank)", words="sum(size)")
+    )
+    before = "sum(words) OVER (PARTITION BY source_key ORDER BY rank_range) - words"
+    ranges = sums.selectExpr("source_key", "low", "high", "words", f"wanted - ({before}) AS wanted")
+    return settle(ranges.where("wanted >= 0 AND wanted < words"), "last-ranges")
+
+
 def _cutoffs(ranked: DataFrame) -> DataFrame:
-    """Per source, the range in which the sample fills up, and the last rank taken from that range."""
+    """The rank at which each source's sample fills up, if it does, and whether taking it comes nearer."""
     drawable = ranked.where("rank IS NOT NULL")
-    so_far = "sum(words) OVER (PARTITION BY source_key ORDER BY {})"
-    last_ranges = settle(
-        drawable.groupBy("source_key", "rest", "rank_range")
-        .agg(*columns(words="sum(size)"))
-        .selectExpr("*", f"rest - ({so_far.format('rank_range')} - words) AS wanted")
-        .where("wanted >= 0 AND wanted < words")
-        .select("source_key", "rank_range", "wanted"),
-        "last-ranges",
-    )
-    return (
-        drawable.join(broadcast_if_small(last_ranges, _PER_SOURCE_BYTES), ["source_key", "rank_range"])
-        .groupBy("source_key", "rank_range", "wanted", "rank")
-        .agg(*columns(words="sum(size)"))
-        .selectExpr("*", f"{so_far.format('rank')} - words / 2 <= wanted AS fits")
-        .groupBy("source_key")
-        .agg(*columns(last_range="max(rank_range)", last_rank="max(if(fits, rank, NULL))"))
-    )
+    ranges = _last_ranges(drawable.selectExpr("*", "rest AS wanted"), "floor(rank * 4)")
+    while not ranges.where("low < high").isEmpty():
+        inside = drawable.join(broadcast_if_small(ranges, _PER_SOURCE_BYTES), "source_key")
+        finer = f"floor({_ZOOM} * try_divide(rank - low, high - low))"
+        ranges = _last_ranges(inside.where("rank BETWEEN low AND high"), finer)
+    return ranges.selectExpr("source_key", "low AS last_rank", "words / 2 <= wanted AS takes_last")
 
 
 @dataclass(frozen=True)
@@ -139,7 +138,7 @@ class Mix:
     per_source: DataFrame
 
     def _with_copies(self, measured: DataFrame) -> DataFrame:
-        drawn = "rank IS NOT NULL AND (last_range IS NULL OR rank_range < last_range OR rank <= last_rank)"
+        drawn = "rank IS NOT NULL AND (last_rank IS NULL OR rank < last_rank OR rank = last_rank AND takes_last)"
         return _ranked(measured, self.per_source).selectExpr("*", f"whole_copies + if({drawn}, 1, 0) AS copies")
 
     def allocation(self) -> DataFrame:
