@@ -3,11 +3,13 @@
 Zstandard shrinks repeated phrases and templates far more than prose, and encoded or random data far
 less. Prose itself compresses better the longer it is, so the band of accepted ratios depends on the
 length. The band is applied to the whole document and to its fixed chunks, which catches a document
-whose repetitive and random parts cancel out. It is one pass without a shuffle.
+whose repetitive and random parts cancel out. Judging is one pass without a shuffle.
+
+The default bands are wide enough for prose in any script. ``fit_rules`` narrows them to one corpus.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -16,7 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 
-from millrace.functions.sql import columns, literal
+from millrace.functions.sql import columns
 from millrace.llm.arrays import GOLDEN, bounds_of, covered, ranges, row_sums
 from millrace.llm.frames import id_and_text, per_text
 from millrace.llm.words import AS_WRITTEN, Words, window_prints
@@ -35,6 +37,10 @@ PROSE_BANDS = (
     (131072, 0.10, 0.62),
 )
 
+# Lengths from 64 bytes to 2 GB are fitted, each doubling on this many narrow ranges.
+_OCTAVES = range(6, 31)
+_RANGES_PER_OCTAVE = 16
+
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
     " base_failed boolean, kept boolean, n_bytes bigint, ratio double, odd_chunk_share double, reason string"
@@ -153,15 +159,23 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     return docs.where(quality_verdict(docs["text"], rules)["kept"])
 
 
-def fit_bands(good_docs: DataFrame, tail: float = 0.005, margin: float = 0.03) -> list[tuple[int, float, float]]:
-    """Bands for a kind of text that is narrower than prose at large, from examples of it.
+def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.1) -> QualityRules:
+    """Raise the lower limits to a ``margin`` below the ratio that is usual for each length in this corpus.
 
-    For each doubling of the length, the band holds all ratios but a ``tail`` at either end, widened by
-    ``margin``. Texts that fail the word rules are ignored, and it is an error if no others remain.
+    That catches tables and symbol spam, which compress only somewhat better than the prose around them.
+    The usual ratio is a median of the medians of narrow ranges of lengths, over all documents that ``rules``
+    keep, so neither junk nor a huge group of copies can shift it. Short texts vary more and get more room,
+    and lengths that the corpus hardly has keep their limits. Scripts differ, so fit each on its own.
     """
-    ends = f"approx_percentile(ratio, {literal([tail, 1 - tail])})"
-    sound = judge_quality(good_docs).where("NOT base_failed").groupBy(*columns(octave="floor(log2(n_bytes))"))
-    octaves = sorted(sound.agg(*columns(length="approx_percentile(n_bytes, 0.5)", ends=ends)).collect())
-    if not octaves:
-        raise ValueError("There are no examples to fit bands on")
-    return [(length, low - margin, high + margin) for _, length, (low, high) in octaves]
+    ranges = (
+        judge_quality(docs, rules)
+        .selectExpr(f"if(kept, floor({_RANGES_PER_OCTAVE} * log2(n_bytes)), NULL) AS length_range", "ratio")
+        .groupBy("length_range")
+        .agg(*columns(ratio="median(round(ratio, 3))"))
+    )
+    octaves = ranges.groupBy(*columns(octave=f"length_range DIV {_RANGES_PER_OCTAVE}"))
+    usual = dict(octaves.agg(*columns(ratio=f"if(2 * count(*) >= {_RANGES_PER_OCTAVE}, median(ratio), 0)")).collect())
+    lengths, ratios = np.exp2(np.add(_OCTAVES, 0.5)), np.array([usual.get(octave, 0) for octave in _OCTAVES])
+    lows, highs = rules.band(lengths)
+    raised = np.maximum(lows, ratios - np.maximum(margin * ratios, 2.5 / np.sqrt(lengths)))
+    return replace(rules, bands=list(zip(lengths.astype(int).tolist(), raised.tolist(), highs.tolist(), strict=True)))

@@ -6,7 +6,7 @@ import random
 import pytest
 import zstandard
 
-from millrace.llm.quality import QualityRules, fit_bands, judge_quality, keep_quality
+from millrace.llm.quality import QualityRules, fit_rules, judge_quality, keep_quality
 from tests.llm import plain
 from tests.support import assert_rows
 
@@ -56,14 +56,22 @@ def test_odd_rows_are_measured_one_by_one(spark):
     assert_rows(judge_quality(plain.frame(spark, [])), [])
 
 
-def test_fitted_bands_keep_good_held_out_texts_and_reject_more_junk(spark, data_dir):
+def test_fitted_bands_keep_the_texts_labelled_good_and_reject_more_junk(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
-    labelled = docs.join(labels, "doc_id")
-    fitted = QualityRules(bands=fit_bands(labelled.where("quality = 1 AND doc_id % 2 = 0")))
-    usual, strict = (
-        dict(keep_quality(labelled.where("quality = 0 OR doc_id % 2 = 1"), rules).groupBy("quality").count().collect())
-        for rules in (QualityRules(), fitted)
+    wide, fitted = (
+        dict(keep_quality(docs, rules).join(labels, "doc_id").groupBy("quality").count().collect())
+        for rules in (QualityRules(), fit_rules(docs))
     )
-    assert strict[1] >= 0.98 * usual[1] and strict.get(0, 0) < usual[0]
-    with pytest.raises(ValueError, match="no examples"):
-        fit_bands(docs.limit(0))
+    assert fitted[1] == wide[1] and fitted.get(0, 0) < 0.8 * wide[0]
+
+
+def test_a_huge_group_of_copies_does_not_shift_the_fitted_bands(spark):
+    rows = [(n_words, " ".join(plain.prose(n_words, n_words)), "") for n_words in range(300, 900, 10)]
+    copies = [(1, " ".join(plain.prose("copy", 300)) + f" {noise(50)}", "")] * 500
+    wide, alone, crowded = (
+        fit_rules(plain.frame(spark, some)).band([2900, 10**7])[0] for some in (
+            [], rows, rows + copies + plain.ODD_DOCS
+        )
+    )
+    assert wide == pytest.approx(QualityRules().band([2900, 10**7])[0], abs=0.001)
+    assert crowded == pytest.approx(alone, abs=0.005) and alone[0] > wide[0] + 0.1 and alone[1] == wide[1]
