@@ -22,7 +22,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,8 +42,7 @@ _HEADER = "<8sIq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _SHARDS = "name string, n_docs bigint, n_tokens bigint, index_bytes bigint"
 _MANIFEST = f"{_SHARDS}, first_doc bigint, first_token bigint"
-# Larger slices repeat more words, each of which is encoded once.
-_ENCODE_BYTES = 8 << 20
+_ENCODE_BYTES = 4 << 20
 _READ_DOCS, _READ_TOKENS = 4096, 2_000_000
 
 
@@ -95,13 +94,20 @@ def _write_shard(files: FileWriter, stem: str, parts: list[tuple[pa.Array, np.nd
     return name, len(boundaries) - 1, int(boundaries[-1]), len(index)
 
 
+def _worker_encoder(tokenizer: Broadcast) -> TextEncoder:
+    """A worker keeps a broadcast value between tasks, and with it the encoder and the words that it knows."""
+    held = tokenizer.value
+    if "encoder" not in held:
+        held["encoder"] = TextEncoder(held["json"])
+    return held["encoder"]
+
+
 def _encoded_shards(
-    batches: Iterable[pa.RecordBatch], tokenizer_json: str, end_id: int, id_type: str, shard_tokens: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int, id_type: str, shard_tokens: int
 ) -> Iterator[list]:
     """Slices of doc_ids, token ids and lengths, gathered until they fill a shard."""
-    encoder, parts = None, []
+    encoder, parts = _worker_encoder(tokenizer), []
     for batch in batches:
-        encoder = encoder or TextEncoder(tokenizer_json)
         for rows in text_slices(batch["text"], min(_ENCODE_BYTES, shard_tokens)):
             ids, bounds = encoder.encode(batch["text"][rows])
             doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
@@ -124,7 +130,7 @@ def write_tokens(
     spark, tokenizer_json = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
-    shared, layout = spark.sparkContext.broadcast(tokenizer_json), arrow_schema(_SHARDS)
+    shared, layout = spark.sparkContext.broadcast({"json": tokenizer_json}), arrow_schema(_SHARDS)
     ordered = id_and_text(docs).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     texts = ordered.selectExpr("doc_id", "make_valid_utf8(text) AS text")
 
@@ -133,7 +139,7 @@ def write_tokens(
 
             def write_partition(batches):
                 files, partition = output.open(), TaskContext.get().partitionId()
-                for number, parts in enumerate(_encoded_shards(batches, shared.value, end_id, id_type, shard_tokens)):
+                for number, parts in enumerate(_encoded_shards(batches, shared, end_id, id_type, shard_tokens)):
                     row = _write_shard(files, f"{partition:08d}-{number:06d}", parts)
                     yield batch_of([[value] for value in row], layout)
 

@@ -4,10 +4,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from millrace.llm.arrays import bounds_of, pack_rows, ranges, unpack_rows
 
+MEMO_BYTES = 32 << 20
 _PIECES_PER_CALL = 256
 
 
@@ -46,14 +48,17 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
 
-    Most words of a batch are repeats, so for byte-level BPE each distinct word is encoded only once.
+    Most words are repeats, so for byte-level BPE each distinct word of a batch is encoded only once. The ids
+    of the first words met, among which the frequent ones are, are remembered up to ``memo_bytes``.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, memo_bytes: int = MEMO_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_sizes = _token_sizes(self._tokenizer)
+        self._memo_bytes = memo_bytes
+        self._memo = pa.array([], pa.large_binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encode_rows(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         content, encode = data.tobytes(), self._tokenizer.encode_batch_fast
@@ -69,6 +74,19 @@ class TextEncoder:
         ids, _ = self._encode_rows(data, calls)
         return ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)
 
+    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A table of ids with its bounds, and the row in it of each distinct piece."""
+        known, ids, bounds = self._memo
+        found, rows = pc.index_in(known, pieces), np.full(len(pieces), -1)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = pieces.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
+        new_ids, new_bounds = self._encode_pieces(*unpack_rows(new))
+        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + new_bounds[1:]])
+        if known.nbytes + new.nbytes + ids.nbytes + bounds.nbytes <= self._memo_bytes:
+            self._memo = pa.concat_arrays([known, new]), ids, bounds
+        return ids, bounds, rows
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and each text's bounds among them."""
         data, offsets = unpack_rows(texts)
@@ -78,7 +96,7 @@ class TextEncoder:
         is_cut[offsets] = is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pack_rows(data, cuts).dictionary_encode()
-        ids, bounds = self._encode_pieces(*unpack_rows(pieces.dictionary))
-        which = pieces.indices.to_numpy()
+        ids, bounds, rows = self._look_up(pieces.dictionary)
+        which = rows[pieces.indices.to_numpy()]
         lengths = np.diff(bounds)[which]
         return ids[ranges(bounds[which], lengths)], bounds_of(lengths)[np.searchsorted(cuts, offsets)]

@@ -44,7 +44,7 @@ def test_boundaries_take_little_more_than_the_least_possible_space():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     content = Path(plain.tokenizer_path(name)).read_text()
-    encoder, tokenizer = TextEncoder(content), Tokenizer.from_str(content)
+    encoder, tokenizer = TextEncoder(content, memo_bytes=5000), Tokenizer.from_str(content)
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join) | st.text(), max_size=6))
