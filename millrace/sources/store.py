@@ -150,25 +150,29 @@ class MergedTable:
     ) -> None:
         self._key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
         self._spark, self._folder = spark, folder.rstrip("/")
-        self._n_entries, self._names = 0, []
+        self._last_seen: tuple[int, list[str]] = 0, []
         self._read = partial(_read_paths, spark, schema=schema)
         self._combine = combine
 
     def _entry_path(self, number: int) -> str:
         return f"{self._folder}/log/{serial_name(number)}"
 
-    def _live(self) -> dict[range, str]:
-        """The parts that no fold has absorbed, oldest first, by the batches they hold."""
-        stride = 1
+    def _newest_entry(self) -> tuple[int, list[str]]:
+        """The last number in the log, or 0, and the parts that it names."""
+        (number, names), stride = self._last_seen, 1
         while stride:
-            entry = read_bytes(self._spark, self._entry_path(self._n_entries + stride))
+            entry = read_bytes(self._spark, self._entry_path(number + stride))
             if entry is None:
                 stride //= 2
             else:
-                self._n_entries, self._names, stride = self._n_entries + stride, json.loads(entry), 2 * stride
-        if self._n_entries:
-            paths = [f"{self._folder}/{name}" for name in self._names]
-        else:
+                number, names, stride = number + stride, json.loads(entry), 2 * stride
+        self._last_seen = number, names
+        return number, names
+
+    def _live(self) -> dict[range, str]:
+        """The parts that no fold has absorbed, oldest first, by the batches they hold."""
+        paths = [f"{self._folder}/{name}" for name in self._newest_entry()[1]]
+        if not paths:
             # Tables from before there was a log have only their marked parts.
             paths = Parts(self._spark, self._folder).paths().values()
         spans = {range(*map(int, path.rpartition("/")[2].partition(".")[0].split("-"))): path for path in paths}
@@ -182,7 +186,7 @@ class MergedTable:
         name = f"{serial_name(start)}-{serial_name(stop)}.{uuid.uuid4().hex[:8]}"
         combined.write.parquet(f"{self._folder}/{name}")
         older = [path.rpartition("/")[2] for span, path in self._live().items() if span.stop <= start]
-        commit_bytes(self._spark, self._entry_path(self._n_entries + 1), json.dumps([*older, name]).encode())
+        commit_bytes(self._spark, self._entry_path(self._newest_entry()[0] + 1), json.dumps([*older, name]).encode())
 
     def n_batches(self) -> int:
         """The number of the next batch."""
