@@ -40,7 +40,7 @@ class Blocks:
 
     def each(self, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
         """The columns that ``function`` makes of each block."""
-        return per_group(self.rows, "block", lambda rows: function(rows.sort_by("row_no")), schema)
+        return _per_group(self.rows, "block", lambda rows: function(rows.sort_by("row_no")), schema)
 
     def each_with(self, answers: DataFrame, function: Callable[[pa.Table, pa.Table], list], schema: str) -> DataFrame:
         """The columns that ``function`` makes of each block and its answers, which are sorted by shard."""
@@ -53,8 +53,13 @@ class Blocks:
         return by_block.applyInArrow(apply, schema)
 
 
-def per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
-    """The columns that ``function`` makes of each group, which must be of bounded size."""
+def per_shard(asked: DataFrame, n_shards: int, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
+    """The columns that ``function`` makes of each shard. Shards are few and equal, so they are dealt in turn."""
+    n_tasks = min(n_shards, int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return _per_group(asked.repartitionById(n_tasks, "shard"), "shard", function, schema)
+
+
+def _per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
     layout = arrow_schema(schema)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(batch_of(function(group), layout)), schema)
 

@@ -34,7 +34,7 @@ from millrace.llm.blocks import (
     Groups,
     answer,
     ask,
-    per_group,
+    per_shard,
     shard_count,
     shard_of,
     store_blocks,
@@ -194,8 +194,10 @@ def _probe_in_place(corpus: Blocks, segments: DataFrame, settings: NgramSettings
     return by_shard.applyInArrow(probe, ANSWERS)
 
 
-def _by_shard(corpus: Blocks, count: Callable, total: Callable, schema: str, name: str) -> DataFrame:
-    return settle(per_group(corpus.each(count, _COUNTED), "shard", total, schema), name)
+def _totalled(corpus: Blocks, n_shards: int, count: Callable, total: Callable, schema: str) -> DataFrame:
+    """Count within each block, and store what ``total`` makes of each shard's counts."""
+    counted = corpus.each(partial(count, n_shards), _COUNTED)
+    return settle(per_shard(counted, n_shards, total, schema), "totals")
 
 
 def score_documents(
@@ -217,10 +219,9 @@ def score_documents(
     corpus = store_blocks(marked, block_bytes)
     n_words = corpus.n_bytes // _BYTES_PER_WORD
     n_shards = shard_count(n_words * (settings.order - 1) + n_words // 4)
-    count_ngrams, build = partial(_count_ngrams, settings.order, n_shards), partial(_build_segment, settings.store)
-    segments = _by_shard(corpus, count_ngrams, build, "shard int, bits binary", "ngram-filter")
-    count_tokens = partial(_count_tokens, shard_count(n_words // 2))
-    totals = _by_shard(corpus, count_tokens, _total_tokens, _TOKEN_COUNTS, "token-counts")
+    count_ngrams, build = partial(_count_ngrams, settings.order), partial(_build_segment, settings.store)
+    segments = _totalled(corpus, n_shards, count_ngrams, build, "shard int, bits binary")
+    totals = _totalled(corpus, shard_count(n_words // 2), _count_tokens, _total_tokens, _TOKEN_COUNTS)
     n_tokens, n_distinct = totals.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_distinct), 0)").first()
     shared = _broadcast_filter(segments, n_shards, max_broadcast_bytes)
     answers = totals.selectExpr("block", "shard", "answer", "FALSE AS is_probe")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.sql import columns
 from millrace.llm.arrays import covered, row_sums, unpack_rows
-from millrace.llm.blocks import ANSWERS, BLOCK_BYTES, Blocks, Groups, answer, ask, per_group, shard_count, store_blocks
+from millrace.llm.blocks import ANSWERS, BLOCK_BYTES, Blocks, Groups, answer, ask, per_shard, shard_count, store_blocks
 from millrace.llm.frames import id_and_text, settle
 from millrace.llm.words import AS_WRITTEN, SPANS, Words, window_prints
 from millrace.runtime import small_table
@@ -126,9 +126,9 @@ class _Ladder:
 
     def climb(self, level: _Level) -> None:
         """Compare the candidates of ``level`` across the corpus, in one shuffle."""
-        extend = partial(_ask_level, self.level, level, shard_count(self.n_surviving))
-        asked = self.corpus.each_with(self.answers, extend, _ASKED)
-        answers = per_group(asked, "shard", partial(_answer_level, level), _ANSWERED)
+        n_shards = shard_count(self.n_surviving)
+        asked = self.corpus.each_with(self.answers, partial(_ask_level, self.level, level, n_shards), _ASKED)
+        answers = per_shard(asked, n_shards, partial(_answer_level, level), _ANSWERED)
         self.level, self.answers = level, settle(answers, f"repeats-{level.length}")
         self.n_surviving = self.answers.selectExpr("coalesce(sum(n_repeated), 0)").first()[0]
 
