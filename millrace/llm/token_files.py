@@ -42,7 +42,7 @@ _HEADER = "<8sIq"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _SHARDS = "name string, n_docs bigint, n_tokens bigint, index_bytes bigint"
 _MANIFEST = f"{_SHARDS}, first_doc bigint, first_token bigint"
-_ENCODE_BYTES = 4 << 20
+_ENCODE_BYTES = 2 << 20
 _READ_DOCS, _READ_TOKENS = 4096, 2_000_000
 
 

@@ -76,16 +76,21 @@ class TextEncoder:
 
     def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A table of ids with its bounds, and the row in it of each distinct piece."""
-        known, ids, bounds = self._memo
-        found, rows = pc.index_in(known, pieces), np.full(len(pieces), -1)
-        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        known, known_ids, known_bounds = self._memo
+        places = pc.index_in(known, pieces)
+        found, rows = np.flatnonzero(places.is_valid()), np.full(len(pieces), -1)
+        rows[places.drop_null().to_numpy()] = np.arange(len(found))
         new = pieces.filter(rows < 0)
-        rows[rows < 0] = len(known) + np.arange(len(new))
+        rows[rows < 0] = len(found) + np.arange(len(new))
         new_ids, new_bounds = self._encode_pieces(*unpack_rows(new))
-        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + new_bounds[1:]])
-        if known.nbytes + new.nbytes + ids.nbytes + bounds.nbytes <= self._memo_bytes:
-            self._memo = pa.concat_arrays([known, new]), ids, bounds
-        return ids, bounds, rows
+
+        def with_new(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + new_bounds[1:]])
+
+        if sum(part.nbytes for part in (*self._memo, new, new_ids, new_bounds)) <= self._memo_bytes:
+            self._memo = pa.concat_arrays([known, new]), *with_new(known_ids, known_bounds)
+        lengths = known_bounds[found + 1] - known_bounds[found]
+        return *with_new(known_ids[ranges(known_bounds[found], lengths)], bounds_of(lengths)), rows
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts end to end, and each text's bounds among them."""
