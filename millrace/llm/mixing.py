@@ -2,9 +2,9 @@
 
 A source's target, in words, is first met with as many whole copies of the source as fit. The rest is
 one sample without replacement. Each document gets an inclusion probability in proportion to its
-preference; those that reach 1 are certain, and the others are ranked by random odds divided by their
-inclusion odds. The sample's size is fixed in words: it is the lowest ranks whose words come nearest to
-the rest, so a source misses its target by at most half a document.
+preference. Those that reach 1 are certain; the others share the words that these leave, and are ranked
+by random odds divided by their inclusion odds. The sample's size is fixed in words: it is the lowest
+ranks whose words come nearest to the rest, so a source misses its target by at most half a document.
 
 Each source's last rank is found by summing words over a few dozen ranges of ranks and zooming in on the
 one where the sample fills up. So a huge source needs no sort, and documents are chosen where they lie.
@@ -31,6 +31,7 @@ _PER_SOURCE_BYTES = "96 + octet_length(source_key)"
 # Ranks are logarithms of odds ratios.
 _CERTAIN_RANK = "-1000D"
 _ZOOM = 64
+_RANGES_PER_OCTAVE = 64
 
 
 @dataclass(frozen=True)
@@ -84,25 +85,46 @@ def _words_per_weight(sources: DataFrame, settings: MixSettings) -> float:
 
 def _targets(measured: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Per source: its size and target, the whole copies, and the words left for the draw."""
-    totals = measured.groupBy("source_key").agg(*columns(source_size="sum(size)", liked_words="sum(preference * size)"))
+    totals = measured.groupBy("source_key").agg(*columns(source_size="sum(size)"))
     keyed = weights.selectExpr(f"{_SOURCE_KEY} AS source_key", "nanvl(double(weight), 0D) AS weight")
     weighed = totals.join(keyed.groupBy("source_key").agg(*columns(given="max(weight)")), "source_key", "left")
     capped = weighed.selectExpr("*", "greatest(given, 0D) AS weight", f"source_size * {settings.max_copies} AS cap")
     sources = settle(capped, "source-sizes")
     target = f"least(double(cap), weight * {literal(_words_per_weight(sources, settings))})"
     return (
-        sources.selectExpr("source_key", "source_size", "liked_words", f"{target} AS target")
+        sources.selectExpr("source_key", "source_size", f"{target} AS target")
         .selectExpr("*", "coalesce(floor(try_divide(target, source_size)), 0) AS whole_copies")
         .selectExpr("*", "target - whole_copies * source_size AS rest")
     )
 
 
+def _with_rates(targets: DataFrame, measured: DataFrame) -> DataFrame:
+    """Add the inclusion probability per unit of preference at which a source's expected words are its rest.
+
+    Taking too few or too many of the most preferred documents for certain understates that ``rate``, so it is
+    the highest over all such cuts. They are tried between ranges of preferences that are about 1% wide.
+    """
+    ranges = (
+        measured.where("preference > 0")
+        .groupBy("source_key", *columns(liking=f"floor({_RANGES_PER_OCTAVE} * log2(preference))"))
+        .agg(*columns(words="sum(size)", liked_words="sum(preference * size)"))
+    )
+    cuts = ranges.selectExpr(
+        "source_key",
+        "sum(words) OVER (PARTITION BY source_key ORDER BY liking DESC) - words AS certain_words",
+        "sum(liked_words) OVER (PARTITION BY source_key ORDER BY liking) AS liked_words",
+    )
+    rate = "max((rest - certain_words) / liked_words)"
+    rates = cuts.join(targets, "source_key").groupBy("source_key").agg(*columns(rate=rate))
+    return settle(targets.join(rates, "source_key", "left"), "inclusion-rates")
+
+
 def _ranked(measured: DataFrame, per_source: DataFrame) -> DataFrame:
     odds_ratio = "ln(chance / (1 - chance)) - ln(inclusion / (1 - inclusion))"
     rank = f"CASE WHEN inclusion = 1 THEN {_CERTAIN_RANK} WHEN inclusion > 0 THEN {odds_ratio} END"
     return (
         measured.join(per_source, "source_key")
-        .selectExpr("*", "least(coalesce(try_divide(rest * preference, liked_words), 0D), 1D) AS inclusion")
+        .selectExpr("*", "least(coalesce(rate * preference, 0D), 1D) AS inclusion")
         .selectExpr("*", f"{rank} AS rank")
     )
 
@@ -161,7 +183,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     without a positive weight is left out.
     """
     measured = settle(_measured(docs, settings, "doc_id"), "document-sizes")
-    targets = _targets(measured, weights, settings)
+    targets = _with_rates(_targets(measured, weights, settings), measured)
     cutoffs = _cutoffs(_ranked(measured, broadcast_if_small(targets, _PER_SOURCE_BYTES)))
     per_source = settle(targets.join(cutoffs, "source_key", "left"), "mix-plan")
     return Mix(docs, settings, measured, broadcast_if_small(per_source, _PER_SOURCE_BYTES))

@@ -78,6 +78,17 @@ def test_documents_are_drawn_as_often_as_their_preference_says(spark):
     assert counts.total() == 3000 and counts == pytest.approx({("a", 1.0): 600, ("a", 4.0): 2400}, abs=70)
 
 
+def test_certain_documents_leave_their_surplus_to_the_others(spark):
+    docs = spark.range(8000).selectExpr(
+        "id AS doc_id", "'w' AS text", "'a' AS source", "array(1D, 3D, 40D, 1000D)[int(id % 4)] AS liking"
+    )
+    mix = plan_mix(docs, cycled_weights(docs, (1,)), MixSettings(total_share=0.75, preference="liking"))
+    rows = mix.allocation().collect()
+    assert {row.doc_id % 4: row.inclusion for row in rows} == pytest.approx({0: 0.25, 1: 0.75, 2: 1, 3: 1})
+    drawn = Counter(row.doc_id % 4 for row in rows if row.copies)
+    assert drawn[0] + drawn[1] == drawn[2] == drawn[3] == 2000 and drawn[0] == pytest.approx(500, abs=50)
+
+
 def test_a_budget_beyond_all_caps_and_an_empty_table(spark):
     for rows in (ROWS[:20], []):
         docs = plain.frame(spark, rows)
