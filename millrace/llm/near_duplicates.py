@@ -8,16 +8,16 @@
    to its cluster, where pairs are verified by sketch and confirmed on their full sets, unless they are
    connected already.
 4. A cluster too large for a task is cut into slices that all get its most central document. What a
-   slice connects to that one is the *core*. Outliers with too many shingles that no other document
-   has cannot be linked at all. The remaining ones meet every slice, tile by tile. So huge groups of
-   copies or of filled-in templates take linear work, and no candidate is dropped.
+   slice connects to that one is the *core*, so a huge group of copies takes linear work.
+5. The other members of such a cluster are sorted out by their rarest shingles (see ``outliers``). Those
+   that cannot have a link leave, and families that cannot reach the core go through steps 3 and 4 as
+   clusters of their own. Outliers that remain meet every slice, tile by tile, so no candidate is dropped.
 
 Words are runs without ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one
 shingle. A text without words, and a row with a null doc_id, is linked with nothing and kept. Rows with the
 same doc_id are one document, which has the links of all of them.
 """
 
-from fractions import Fraction
 from functools import partial, reduce
 from itertools import count, pairwise
 
@@ -39,6 +39,7 @@ from millrace.llm.frames import (
     text_slices,
     whole_groups,
 )
+from millrace.llm.outliers import outlier_families
 from millrace.llm.sketches import MinHashScheme, shingle_sets
 from millrace.runtime import arrow_schema, spread
 
@@ -128,7 +129,7 @@ def _link_tile(
     scheme: MinHashScheme, sets: list[np.ndarray], sketches: np.ndarray, sides: np.ndarray, labels: np.ndarray
 ) -> None:
     """Lower ``labels`` in place, so that similar documents from different sides share one."""
-    threshold, min_estimate = Fraction(scheme.threshold).limit_denominator(), scheme.min_estimate
+    threshold, min_estimate = scheme.exact_threshold, scheme.min_estimate
     sizes, bound = np.array(list(map(len, sets))), _OverlapBound(sets) if len(sets) >= _CROWDED_TILE else None
 
     def is_enough(common, total_size):
@@ -185,38 +186,20 @@ def _link_within_slices(
     hashed = texts.selectExpr("*", "xxhash64(text) AS text_hash")
     seated = hashed.join(broadcast_if_small(settle(seats, "cluster-seats"), "64"), ["doc_id", "text_hash"]).distinct()
     slices = "if(is_centre, sequence(0L, n_slices - 1), array(pmod(text_hash, n_slices)))"
-    return _linked(
+    linked = _linked(
         seated.selectExpr("*", f"explode({slices}) AS slice"),
         scheme,
         tile="xxhash64(cluster, slice)",
         side=f"{_ANY_SIDE}L",
         label="doc_id",
         is_centre="is_centre",
-        sliced="n_slices > 1",
+        sliced="n_slices > 1 AND (slice = 0 OR NOT is_centre)",
     )
+    return settle(linked, "linked-slices")
 
 
-def _shingle_lists(scheme: MinHashScheme, texts: pa.Array) -> list:
-    shingles, bounds = shingle_sets(texts, scheme.shingle_words)
-    return [list_rows(shingles.view(np.int64), bounds)]
-
-
-def _without_loners(sliced: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Leave out the texts that would miss the threshold even if one partner had all that any other has of them."""
-    members = sliced.selectExpr("*", "xxhash64(text) AS member")
-    shingles = per_text(partial(_shingle_lists, scheme), "shingles array<bigint>")(F.col("text"))["shingles"]
-    unshared = (
-        members.select("member", F.explode_outer(shingles).alias("shingle"))
-        .groupBy("shingle")
-        .agg(*columns(member="if(min(member) = max(member), min(member), NULL)"))
-        .groupBy("member")
-        .agg(*columns(n_unshared="count(*)"))
-    )
-    smallest = members.groupBy("cluster").agg(*columns(smallest="min(n_shingles)"))
-    best_case = "(n_shingles - n_unshared) / greatest(n_shingles, smallest + n_unshared)"
-    judged = members.drop("text").join(smallest, "cluster").join(unshared, "member")
-    loners = settle(judged.where(f"{best_case} < {literal(scheme.threshold)}").select("member"), "loners")
-    return members.join(broadcast_if_small(loners, "16"), "member", "left_anti")
+def _sliced_members(linked: DataFrame) -> DataFrame:
+    return linked.where("text IS NOT NULL").selectExpr("*", "xxhash64(text) AS member")
 
 
 def _link_across_slices(sliced: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> DataFrame:
@@ -244,6 +227,22 @@ def _link_across_slices(sliced: DataFrame, scheme: MinHashScheme, slice_shingles
     )
 
 
+def _link_outliers(members: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> list[DataFrame]:
+    """Tables of ``doc_id`` and ``label`` with the links that the slices of large clusters could not see."""
+    if members.where("NOT in_core").isEmpty() or (families := outlier_families(members, scheme)) is None:
+        return []
+    outliers = members.join(broadcast_if_small(settle(families, "families")), "member")
+    unsettled = members.where("in_core").union(outliers.where("family IS NULL").select(members.columns))
+    detached, links = outliers.where("family IS NOT NULL"), []
+    if not detached.isEmpty():
+        regrouped = detached.selectExpr(
+            "member AS node", "doc_id", "member AS text_hash", "n_shingles", "family AS cluster", "central"
+        )
+        links.append(_link_within_slices(members.select("doc_id", "text"), regrouped, scheme, slice_shingles))
+        unsettled = unsettled.union(_sliced_members(links[0]))
+    return [*links, _link_across_slices(unsettled, scheme, slice_shingles).select("doc_id", "label").distinct()]
+
+
 def near_duplicate_components(
     docs: DataFrame,
     scheme: MinHashScheme = MinHashScheme(),
@@ -264,12 +263,9 @@ def near_duplicate_components(
     firsts = linkable.groupBy("node", "digest").agg(*columns(first=first))
     sets = settle(firsts.select("node", "digest", "first.*"), "distinct-sets")
     clustered = settle(_clustered_sets(sets, scheme, max_screened), "clustered-sets")
-    within = settle(_link_within_slices(texts, clustered, scheme, slice_shingles), "linked-slices")
+    within = _link_within_slices(texts, clustered, scheme, slice_shingles)
     copies = linkable.join(sets.selectExpr("node", "digest", "doc_id AS label"), ["node", "digest"])
-    links, sliced = [copies, within], within.where("text IS NOT NULL")
-    if not sliced.where("NOT in_core").isEmpty():
-        across = _link_across_slices(_without_loners(sliced, scheme), scheme, slice_shingles)
-        links.append(across.select("doc_id", "label").distinct())
+    links = [copies, within, *_link_outliers(_sliced_members(within), scheme, slice_shingles)]
     edges = reduce(DataFrame.union, (labelled.select("doc_id", "label") for labelled in links))
     components = connected_components(edges.where("doc_id != label")).toDF("doc_id", "parent")
     return signed.join(broadcast_if_small(components), "doc_id", "left").selectExpr(

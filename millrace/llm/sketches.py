@@ -7,6 +7,7 @@ differ. Those are few between similar sets, which is why a small bitmap is preci
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -59,6 +60,11 @@ class MinHashScheme:
         """The probability that a pair at the threshold shares no band of this width."""
         return (1 - self.threshold**band_width) ** (self.n_samples // band_width)
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, for comparisons without rounding."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def band_width(self) -> int:
         """The samples in a band."""

@@ -1,6 +1,7 @@
 """Odd sketches, connected components and near duplicates, against exact similarities."""
 
 import random
+from itertools import batched, combinations
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from millrace.llm import near_duplicates
 from millrace.llm.components import connected_components
 from millrace.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from millrace.llm.outliers import outlier_families
 from millrace.llm.sketches import MinHashScheme
 from tests.llm import plain
 from tests.support import assert_rows
@@ -83,18 +85,50 @@ def test_one_row_of_each_group_stays_also_of_repeated_rows(spark):
     assert_rows(kept.select("doc_id", "text", "source"), {*plain.ODD_DOCS, (7, "ONE", "a")} - {(9004, "one", "")})
 
 
-def test_filled_in_templates_are_not_paired_across_slices(spark, monkeypatch):
-    paired, link = [], near_duplicates._link_across_slices
+@pytest.fixture
+def met_every_slice(monkeypatch) -> list[int]:
+    """Is filled with the doc_ids of the outliers that are compared with their whole cluster."""
+    doc_ids, link = [], near_duplicates._link_across_slices
 
-    def count_and_link(sliced, *settings):
-        paired.append(sliced.select("doc_id").distinct().count())
+    def note_and_link(sliced, *settings):
+        doc_ids.extend(row.doc_id for row in sliced.where("NOT in_core").select("doc_id").collect())
         return link(sliced, *settings)
 
-    monkeypatch.setattr(near_duplicates, "_link_across_slices", count_and_link)
+    monkeypatch.setattr(near_duplicates, "_link_across_slices", note_and_link)
+    return doc_ids
+
+
+def test_filled_in_templates_are_not_paired_across_slices(spark, met_every_slice):
     rows = [(number, " ".join(plain.prose("template", 80) + plain.prose(number, 20)), "") for number in range(300)]
     rows += [(1000 + number, f"{text} edited", "") for number, text, _ in rows[:5]]
     assert_rows(near_duplicate_components(plain.frame(spark, rows), slice_shingles=8000), plain.components(rows))
-    assert paired == [10]
+    assert len(met_every_slice) <= 1
+
+
+def test_groups_of_copies_that_share_boilerplate_are_taken_apart(spark, met_every_slice):
+    groups = [*["first", "second", "third"] * 150, *range(100), *range(100)]
+    rows = [
+        (number, " ".join([*plain.prose("boilerplate", 80), *plain.prose(group, 25), f"edit{number}"]), "")
+        for number, group in enumerate(groups)
+    ]
+    assert_rows(near_duplicate_components(plain.frame(spark, rows), slice_shingles=8000), plain.components(rows))
+    assert len(met_every_slice) <= 1
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.75, 0.9])
+def test_no_link_leaves_a_family(spark, threshold):
+    chance, scheme, rows = random.Random(threshold), MinHashScheme(shingle_words=1, threshold=threshold), []
+    for number in range(6000):
+        words = chance.sample("abcdefghijklmn", chance.randint(3 + number // 10 % 6, 10))
+        rows.append((number // 10, number, number % 10 == 0, len(words), " ".join(words)))
+    members = plain.frame(spark, rows, "cluster bigint, member bigint, in_core boolean, n_shingles bigint, text string")
+    families = {row.member: row.family for row in outlier_families(members, scheme).collect()}
+    assert len(set(families.values())) > 1
+    families |= {member: None for _, member, in_core, *_ in rows if in_core}
+    for cluster in batched(rows, 10):
+        for (left, one), (right, other) in combinations([(row[1], set(row[4].split())) for row in cluster], 2):
+            if len(one & other) >= scheme.exact_threshold * len(one | other):
+                assert families[left] == families[right]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", None)]], ids=["no rows", "no words"])
