@@ -5,6 +5,9 @@ tables. All but the last return the columns that they were given. Odd rows are t
 in ``millrace.llm`` describe: null and empty texts go in the first stage, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
@@ -13,6 +16,7 @@ from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.quality import fit_rules, keep_quality
 from millrace.llm.queries import read_corpus_table, standard_mix, token_checksums
 from millrace.runtime import scratch_folder, spread
+from millrace.sources.store import save_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +54,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage."""
+def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def publish_corpus(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Like ``run``, but keep the token files in ``output/tokens`` and the list of documents in ``output/contents``.
+
+    A rerun publishes a new version of both.
+    """
+    mixed = _after(STAGES[:-1], spark, tables)
+    return save_table(token_checksums(mixed, f"{output}/tokens"), f"{output}/contents")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish a corpus from the command line, and print its size."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the token files and their table of contents")
+    options = vars(parser.parse_args(arguments))
+    spark = SparkSession.builder.appName("millrace corpus").config("spark.ui.enabled", "false").getOrCreate()
+    publish_corpus(spark, **options).selectExpr("count(*) AS n_docs", "coalesce(sum(n_tokens), 0) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from millrace.llm.token_files import read_tokens
+from millrace.sources.store import load_table
 from tests.llm import plain
 from tests.support import stored_rows
 
@@ -28,6 +30,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     assert Counter(encoded) == Counter(mixed)
     assert sorted(corpus_pipeline.run(spark, small_dir).collect()) == sorted(kept["token_files"])
 
+    corpus_pipeline.publish_corpus(spark, small_dir, f"{tmp_path}/corpus")
+    assert sorted(load_table(spark, f"{tmp_path}/corpus/contents").collect()) == sorted(kept["token_files"])
+    stored = read_tokens(spark, f"{tmp_path}/corpus/tokens").selectExpr("doc_id", "start", "size(ids)")
+    assert sorted(stored.collect()) == sorted(row[:3] for row in kept["token_files"])
+
 
 def test_stages_take_odd_rows_and_keep_clashing_columns(spark, small_dir):
     rows = [*plain.ODD_DOCS, *((number, " ".join(plain.prose(number, 80)), "a") for number in range(5))]
