@@ -25,11 +25,12 @@ CONTEXT_CHARS = 48
 MAX_TRAINING_ROWS = 10_000
 
 _FINDING = ("path", "before", "value", "after")
+_SHORTEST_CANDIDATE = 6
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 _VALUE = r"[\p{Graph}&&[^\"'`,;]]"
 _QUOTED_VALUE = rf"(?<=[\"'])(?<=[=:] ?.){_VALUE}{{8,}}+(?=[\"'])"
 _BARE_VALUE = rf"(?<==){_VALUE}{{8,}}+"
-_URL_PASSWORD = r"(?<=:)[\p{Graph}&&[^@/:]]{6,}+(?=@)"
+_URL_PASSWORD = rf"(?<=:)[\p{{Graph}}&&[^@/:]]{{{_SHORTEST_CANDIDATE},}}+(?=@)"
 # Sixteen or more token characters, with a digit or a capital after the first.
 _OPAQUE_TOKEN = rf"(?={_TOKEN_CHAR}{{16}})(?=.[a-z+/_-]*+[A-Z0-9]){_TOKEN_CHAR}++={{0,2}}"
 CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_OPAQUE_TOKEN})"
@@ -153,16 +154,40 @@ def fit_secret_forest(
     return SecretForest(nodes, roots, max_depth, dictionary)
 
 
+def _with_context(matches: str) -> str:
+    """Located matches whose ``before`` and ``after`` are the ``CONTEXT_CHARS`` characters on each side.
+
+    They are joined from the nearest matches and gaps, since ``substr`` would walk the text anew for each match.
+    """
+    reach = -(-CONTEXT_CHARS // _SHORTEST_CANDIDATE)
+    earlier = f"array_join(slice(_tails, greatest(_place - {reach}, 0) + 1, least(_place, {reach})), '')"
+    later = f"array_join(slice(_heads, _place + 2, {reach}), '')"
+    finding = struct(
+        {
+            "start": "_match.start",
+            "value": "_match.value",
+            "before": f"right({earlier} || _match.before, {CONTEXT_CHARS})",
+            "after": f"left(_match.after || {later}, {CONTEXT_CHARS})",
+        }
+    )
+    return let(
+        f"transform(_matches, (_match, _place) -> {finding})",
+        _matches=matches,
+        _tails=f"transform(_matches, _match -> right(_match.before || _match.value, {CONTEXT_CHARS}))",
+        _heads=f"transform(_matches, _match -> left(_match.value || _match.after, {CONTEXT_CHARS}))",
+    )
+
+
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """One finding per candidate, with ``doc_id`` and ``start`` in characters from 0. ``path`` is an SQL expression.
 
-    The context ends at the neighbouring candidates. A null or empty text gives no row.
+    The context is ``CONTEXT_CHARS`` characters on each side, other candidates included, because a long
+    variable name is a candidate itself. A null or empty text gives no row.
     """
     texts = docs.selectExpr("doc_id", f"string({path}) AS path", "string(text) AS text")
     candidates = located_matches("text", literal(CANDIDATE), "length({})".format)
-    found = texts.selectExpr("doc_id", "path", f"inline({candidates})")
-    context = f"right(before, {CONTEXT_CHARS}) AS before", f"left(after, {CONTEXT_CHARS}) AS after"
-    return found.selectExpr("doc_id", "start", "path", "value", *context)
+    found = texts.selectExpr("doc_id", "path", f"inline({_with_context(candidates)})")
+    return found.select("doc_id", "start", "path", "value", "before", "after")
 
 
 def judge_findings(findings: DataFrame, forest: SecretForest, *kept: str) -> DataFrame:

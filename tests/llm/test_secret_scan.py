@@ -59,6 +59,16 @@ def test_candidates_are_located_in_characters(spark):
     assert_rows(found.select("start", "value"), [(text.index(value), value) for value in values])
 
 
+def test_the_context_reaches_across_other_candidates(spark):
+    key = "9f2c41d07be35a68c1904e7fd23ab85c60e1f974"
+    texts = [f'GITHUB_ACCESS_TOKEN={key}\n😀 é TWILIO_AUTH_TOKEN = "{key[:32]}"', ":s3cr3t@" * 30, f"{key * 3} " * 3]
+    found = find_candidates(plain.frame(spark, [(number, text, "") for number, text in enumerate(texts)])).collect()
+    assert len(found) == 4 + 30 + 3
+    for row in found:
+        text, end = texts[row.doc_id], row.start + len(row.value)
+        assert (row.before, row.after) == (text[: row.start][-48:], text[end:][:48])
+
+
 def test_false_positives_are_told_from_secrets_in_odd_rows(spark, forest):
     key = "9f2c41d07be35a68c1904e7fd23ab85c60e1f974"
     rows = [
