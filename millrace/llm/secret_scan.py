@@ -6,6 +6,9 @@ tells them from credentials by their length, character transitions, dictionary c
 neighbouring words. Candidates, features and the forest's votes are all SQL functions, so a scan
 is one pass in the JVM without a shuffle.
 
+An assigned value is quoted or follows ``=`` directly. After a name with a word like "password" or "token"
+in it, it may also stand unquoted after ``=`` or ``:`` with blanks around them, as in YAML and INI files.
+
 A *finding* is a row of ``path``, ``before``, ``value`` and ``after``; a null in them counts as empty.
 """
 
@@ -26,14 +29,21 @@ MAX_TRAINING_ROWS = 10_000
 
 _FINDING = ("path", "before", "value", "after")
 _SHORTEST_CANDIDATE = 6
+_SECRET_WORDS = "(?i)secret|token|passw|pwd|credential|auth|bearer|private|key"
+_BLANKS = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 _VALUE = r"[\p{Graph}&&[^\"'`,;]]"
-_QUOTED_VALUE = rf"(?<=[\"'])(?<=[=:] ?.){_VALUE}{{8,}}+(?=[\"'])"
+_QUOTED_VALUE = rf"(?<=[\"'])(?<=[=:]{_BLANKS}.){_VALUE}{{8,}}+(?=[\"'])"
 _BARE_VALUE = rf"(?<==){_VALUE}{{8,}}+"
 _URL_PASSWORD = rf"(?<=:)[\p{{Graph}}&&[^@/:]]{{{_SHORTEST_CANDIDATE},}}+(?=@)"
+_SECRET_NAME = rf"(?:{_SECRET_WORDS})[\w.-]{{0,{CONTEXT_CHARS}}}[\"']?"
+# A URL or a further assignment is not taken whole, so that the credential within it is found.
+_NESTED = rf"(?:[\w+.-]++:){{0,2}}//|[\w.(-]++={_VALUE}{{8}}"
+# An unquoted YAML or INI value. The first look back is cheap, and spares ordinary words the long one.
+_SETTING = rf"(?<=:|[=: \t][ \t])(?={_VALUE}{{8}})(?<={_SECRET_NAME}{_BLANKS}[=:]{_BLANKS})(?!{_NESTED}){_VALUE}++"
 # Sixteen or more token characters, with a digit or a capital after the first.
 _OPAQUE_TOKEN = rf"(?={_TOKEN_CHAR}{{16}})(?=.[a-z+/_-]*+[A-Z0-9]){_TOKEN_CHAR}++={{0,2}}"
-CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_OPAQUE_TOKEN})"
+CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_SETTING}|{_OPAQUE_TOKEN})"
 
 # Words of English and of program text, of which identifiers and placeholders are made and random keys are not.
 DICTIONARY = tuple(
@@ -52,7 +62,6 @@ DICTIONARY = tuple(
     """.split()
 )
 
-_SECRET_WORDS = "(?i)secret|token|passw|pwd|credential|auth|bearer|private|key"
 _HARMLESS_WORDS = r"(?i)sha\d|md5|hash|sum\b|digest|commit|revision|etag|integrity|uuid|version|card|order|trace"
 _PLACEHOLDER_WORDS = "(?i)example|sample|dummy|fake|placeholder|your|change|xxxx"
 
@@ -82,11 +91,11 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "path_is_example": has("path", r"(?i)test|example|sample|fixture|mock|docs?/|\.md$"),
         "path_is_settings": has("path", r"(?i)\.env|conf|settings|secret|credential|deploy|\.(ya?ml|ini|properties)$"),
         "path_is_generated": has("path", r"(?i)lock|vendor|node_modules|dist/|\.sum$|\.min\."),
-        "secret_word_adjacent": has("before", rf"({_SECRET_WORDS})\w*\W{{1,6}}$"),
+        "secret_word_adjacent": has("before", rf"({_SECRET_WORDS})\w*[ \t]*\W{{1,6}}[ \t]*[\"']?$"),
         "secret_word_near": has("before", _SECRET_WORDS),
         "harmless_word_near": has("before", _HARMLESS_WORDS),
         "placeholder_word_near": has("concat(before, value, after)", _PLACEHOLDER_WORDS),
-        "assigned": has("before", "[=:] ?[\"']?$"),
+        "assigned": has("before", r"[=:][ \t]*[\"']?$"),
         "before_host": has("after", "^@"),
     }
 

@@ -69,6 +69,21 @@ def test_the_context_reaches_across_other_candidates(spark):
         assert (row.before, row.after) == (text[: row.start][-48:], text[end:][:48])
 
 
+def test_unquoted_settings_are_candidates(spark):
+    leads = ["password: ", "password = ", "pwd:", "db.Password\t=\t", '"api_key": ', f"secret-id{' ' * 12}=   "]
+    cases = [(f"{lead}{value}\n", value) for lead in leads for value in ("Tr0ub4dor&3", "Zk39dLq0Vb7xPw21mA!pass")]
+    cases += [
+        ('password:    "S3cr3t!pass"', "S3cr3t!pass"),
+        ("auth_url: db://me:s3cr3t#pw@host", "s3cr3t#pw"),
+        ("secrets: admin=S3cr3t!pass", "S3cr3t!pass"),
+        ("Note: something", None),
+        ("password:\nsomething", None),
+    ]
+    found = find_candidates(plain.frame(spark, [(number, text, "") for number, (text, _) in enumerate(cases)]))
+    wanted = [(number, text.index(value), value) for number, (text, value) in enumerate(cases) if value]
+    assert_rows(found.select("doc_id", "start", "value"), wanted)
+
+
 def test_false_positives_are_told_from_secrets_in_odd_rows(spark, forest):
     key = "9f2c41d07be35a68c1904e7fd23ab85c60e1f974"
     rows = [
