@@ -160,9 +160,10 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
 
 
 def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.1) -> QualityRules:
-    """Raise the lower limits to a ``margin`` below the ratio that is usual for each length in this corpus.
+    """Narrow the bands to a ``margin`` on each side of the ratio that is usual for each length in this corpus.
 
-    That catches tables and symbol spam, which compress only somewhat better than the prose around them.
+    That catches tables and symbol spam, which compress only somewhat better than the prose around them,
+    and random letters or digits, which compress only somewhat worse.
     The usual ratio is a median of the medians of narrow ranges of lengths, over all documents that ``rules``
     keep, so neither junk nor a huge group of copies can shift it. Short texts vary more and get more room,
     and lengths that the corpus hardly has keep their limits. Scripts differ, so fit each on its own.
@@ -177,5 +178,6 @@ def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), margin: flo
     usual = dict(octaves.agg(*columns(ratio=f"if(2 * count(*) >= {_RANGES_PER_OCTAVE}, median(ratio), 0)")).collect())
     lengths, ratios = np.exp2(np.add(_OCTAVES, 0.5)), np.array([usual.get(octave, 0) for octave in _OCTAVES])
     lows, highs = rules.band(lengths)
-    raised = np.maximum(lows, ratios - np.maximum(margin * ratios, 2.5 / np.sqrt(lengths)))
-    return replace(rules, bands=list(zip(lengths.astype(int).tolist(), raised.tolist(), highs.tolist(), strict=True)))
+    room = np.maximum(margin * ratios, 2.5 / np.sqrt(lengths))
+    lows, highs = np.maximum(lows, ratios - room), np.where(ratios > 0, np.minimum(highs, ratios + room), highs)
+    return replace(rules, bands=list(zip(lengths.astype(int).tolist(), lows.tolist(), highs.tolist(), strict=True)))

@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import pytest
 import zstandard
@@ -16,6 +17,11 @@ def noise(n_words: int) -> str:
     return " ".join(base64.b85encode(chance.randbytes(16)).decode() for _ in range(n_words))
 
 
+def random_words(alphabet: str, n_words: int) -> str:
+    chance = random.Random(n_words)
+    return " ".join("".join(chance.choices(alphabet, k=chance.randint(3, 9))) for _ in range(n_words))
+
+
 def template(n_rows: int) -> str:
     return "\n".join(f"{'=' * 60}{number} item{number}" for number in range(n_rows))
 
@@ -65,6 +71,14 @@ def test_fitted_bands_keep_the_texts_labelled_good_and_reject_more_junk(spark, d
     assert fitted[1] == wide[1] and fitted.get(0, 0) < 0.8 * wide[0]
 
 
+def test_fitted_bands_reject_random_letters_and_hex_words(spark, data_dir):
+    texts = [random_words(string.ascii_lowercase, n_words) for n_words in (300, 600, 1500)]
+    texts += [random_words(string.hexdigits[:16], n_words) for n_words in (600, 1500)]
+    junk = plain.frame(spark, [(number, text, "") for number, text in enumerate(texts)])
+    rules = fit_rules(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    assert [row.reason for row in judge_quality(junk, rules).collect()] == ["incompressible"] * len(texts)
+
+
 def test_a_huge_group_of_copies_does_not_shift_the_fitted_bands(spark):
     rows = [(n_words, " ".join(plain.prose(n_words, n_words)), "") for n_words in range(300, 900, 10)]
     copies = [(1, " ".join(plain.prose("copy", 300)) + f" {noise(50)}", "")] * 500
