@@ -40,6 +40,8 @@ PROSE_BANDS = (
 # Lengths from 64 bytes to 2 GB are fitted, each doubling on this many narrow ranges.
 _OCTAVES = range(6, 31)
 _RANGES_PER_OCTAVE = 16
+# An estimated ratio gets this much more room for each doubling between it and the nearest measured one.
+_DOUBT_PER_OCTAVE = 0.2
 
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
@@ -165,8 +167,11 @@ def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), margin: flo
     That catches tables and symbol spam, which compress only somewhat better than the prose around them,
     and random letters or digits, which compress only somewhat worse.
     The usual ratio is a median of the medians of narrow ranges of lengths, over all documents that ``rules``
-    keep, so neither junk nor a huge group of copies can shift it. Short texts vary more and get more room,
-    and lengths that the corpus hardly has keep their limits. Scripts differ, so fit each on its own.
+    keep, so neither junk nor a huge group of copies can shift it. Short texts vary more and get more room.
+    Scripts differ, so fit each on its own.
+
+    For lengths that the corpus hardly has, the usual ratio is carried on from the nearest common lengths along
+    the middle of the given bands, with more room the farther it goes. If no length is common, ``rules`` stay.
     """
     ranges = (
         judge_quality(docs, rules)
@@ -177,7 +182,12 @@ def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), margin: flo
     octaves = ranges.groupBy(*columns(octave=f"length_range DIV {_RANGES_PER_OCTAVE}"))
     usual = dict(octaves.agg(*columns(ratio=f"if(2 * count(*) >= {_RANGES_PER_OCTAVE}, median(ratio), 0)")).collect())
     lengths, ratios = np.exp2(np.add(_OCTAVES, 0.5)), np.array([usual.get(octave, 0) for octave in _OCTAVES])
+    if not ratios.any():
+        return rules
     lows, highs = rules.band(lengths)
-    room = np.maximum(margin * ratios, 2.5 / np.sqrt(lengths))
-    lows, highs = np.maximum(lows, ratios - room), np.where(ratios > 0, np.minimum(highs, ratios + room), highs)
+    places, measured, middles = np.arange(len(ratios)), np.flatnonzero(ratios), (lows + highs) / 2
+    ratios = middles * np.interp(places, measured, (ratios / middles)[measured])
+    doubt = _DOUBT_PER_OCTAVE * np.abs(places[:, None] - measured).min(axis=1)
+    room = (1 + doubt) * np.maximum(margin * ratios, 2.5 / np.sqrt(lengths))
+    lows, highs = np.maximum(lows, ratios - room), np.minimum(highs, ratios + room)
     return replace(rules, bands=list(zip(lengths.astype(int).tolist(), lows.tolist(), highs.tolist(), strict=True)))

@@ -88,4 +88,15 @@ def test_a_huge_group_of_copies_does_not_shift_the_fitted_bands(spark):
         )
     )
     assert wide == pytest.approx(QualityRules().band([2900, 10**7])[0], abs=0.001)
-    assert crowded == pytest.approx(alone, abs=0.005) and alone[0] > wide[0] + 0.1 and alone[1] == wide[1]
+    assert crowded == pytest.approx(alone, abs=0.005) and alone[0] > wide[0] + 0.1 and alone[1] > wide[1] + 0.1
+
+
+def test_rare_lengths_get_their_limits_from_the_common_ones(spark):
+    rows = [(n_words, " ".join(plain.prose(n_words, n_words)), "") for n_words in range(1500, 5000, 100)]
+    cases = [(" ".join(plain.prose(n_words, n_words)), None) for n_words in (50, 300, 10_000, 200_000)] + [
+        (f"{' '.join(plain.prose(0, 8000))} {template(220)}", "repetitive"),
+        (random_words(string.ascii_lowercase, 20_000), "incompressible"),
+    ]
+    docs = plain.frame(spark, [(number, text, "") for number, (text, _) in enumerate(cases)])
+    verdicts = judge_quality(docs, fit_rules(plain.frame(spark, rows)))
+    assert_rows(verdicts.select("doc_id", "reason"), [(number, reason) for number, (_, reason) in enumerate(cases)])
