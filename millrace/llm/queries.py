@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql import literal
 from millrace.llm.decontamination import find_contamination
-from millrace.llm.language_model import score_documents
+from millrace.llm.language_model import NgramSettings, score_documents
 from millrace.llm.license_rules import STOCK_PHRASES
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.mixing import Mix, cycled_weights, plan_mix
@@ -93,8 +93,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a model learnt from six sevenths of the corpus."""
-    scores = score_documents(read_corpus_table(spark, data_dir), HELD_OUT)
+    """Each document's log10 probability under a trigram model learnt from six sevenths of the corpus."""
+    scores = score_documents(read_corpus_table(spark, data_dir), HELD_OUT, NgramSettings(order=3))
     return scores.withColumnRenamed("unigram_score", "base_score")
 
 

@@ -66,6 +66,15 @@ def test_language_model_scores(spark, folder):
     assert scores.where("NOT score < 0").isEmpty()
 
 
+def test_language_model_scores_see_beyond_adjacent_words(spark, tmp_path):
+    seen, crossed = [doc_id for doc_id in range(200) if plain.is_held_out(doc_id)][:2]
+    rows = [(doc_id, ("a x b", "c x d")[doc_id % 2], "") for doc_id in range(200) if not plain.is_held_out(doc_id)]
+    rows += [(seen, "a x b", ""), (crossed, "a x d", "")]
+    plain.frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = dict(queries.language_model_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert scores[seen] > scores[crossed] + 0.1
+
+
 def test_quality_verdicts(spark, folder):
     verdicts = queries.quality_verdicts(spark, folder)
     assert_matches_sql(verdicts.select(verdicts.columns[:7]), queries_sql.QUALITY_COUNTS, folder)
