@@ -8,7 +8,6 @@ join the bucketed table without moving it, and the block matches them to its fin
 """
 
 import math
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,16 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from millrace.llm.arrays import pack_rows, run_bounds, unpack_rows
-from millrace.llm.frames import batch_of, text_slices
-from millrace.runtime import arrow_schema, scratch_folder, spread
+from millrace.llm.frames import batch_of, shuffle_partitions, store_bucketed, text_slices
+from millrace.runtime import arrow_schema, spread
 
 BLOCK_BYTES = 6 << 20
 ANSWERS = "block bigint, shard int, answer binary"
 
 _ENTRIES_PER_SHARD = 2_000_000
 _MIN_SHARDS = 8
-# Spark's default limit on the buckets of a table.
-_MAX_BUCKETS = 100_000
+_SHARDS_PER_TASK = 16
 _ROW_BYTES = 32
 
 
@@ -53,10 +51,15 @@ class Blocks:
         return by_block.applyInArrow(apply, schema)
 
 
+def shard_tasks(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Deal rows to tasks by ``shard``. Shards are equal in size, so they are dealt in turn, a few to a task."""
+    n_tasks = max(min(n_shards, shuffle_partitions(rows)), n_shards // _SHARDS_PER_TASK)
+    return rows.repartitionById(n_tasks, "shard")
+
+
 def per_shard(asked: DataFrame, n_shards: int, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
-    """The columns that ``function`` makes of each shard. Shards are few and equal, so they are dealt in turn."""
-    n_tasks = min(n_shards, int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return _per_group(asked.repartitionById(n_tasks, "shard"), "shard", function, schema)
+    """The columns that ``function`` makes of each shard."""
+    return _per_group(shard_tasks(asked, n_shards), "shard", function, schema)
 
 
 def _per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], list], schema: str) -> DataFrame:
@@ -65,8 +68,10 @@ def _per_group(rows: DataFrame, key: str, function: Callable[[pa.Table], list],
 
 
 def store_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Store rows that have a non-null ``text`` in shared scratch space, in blocks of about ``block_bytes``."""
-    spark = rows.sparkSession
+    """Store rows that have a non-null ``text`` in shared scratch space, in blocks of about ``block_bytes``.
+
+    There are at least as many buckets as the input has splits, so a task's share does not grow with the corpus.
+    """
 
     def number(batches):
         first_block, n_bytes, n_rows = TaskContext.get().partitionId() << 32, 0, 0
@@ -77,13 +82,9 @@ def store_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
             yield pa.record_batch([*part.columns, *added.values()], [*part.column_names, *added])
             n_bytes, n_rows = n_bytes + sizes.sum(), n_rows + len(part)
 
-    numbered = spread(rows).mapInArrow(number, f"{rows.schema.toDDL()}, block bigint, row_no bigint, n_bytes bigint")
-    n_buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
-    name, path = f"blocks_{uuid.uuid4().hex}", scratch_folder(spark, "blocks")
-    numbered.write.bucketBy(n_buckets, "block").saveAsTable(name, "parquet", path=path, compression="zstd")
-    stored = spark.table(name)
-    # The table is external, so this only takes its name out of the catalog.
-    spark.sql(f"DROP TABLE {name}")
+    rows = spread(rows)
+    numbered = rows.mapInArrow(number, f"{rows.schema.toDDL()}, block bigint, row_no bigint, n_bytes bigint")
+    stored = store_bucketed(numbered, "block", max(shuffle_partitions(rows), rows.rdd.getNumPartitions()))
     return Blocks(stored.drop("n_bytes"), stored.selectExpr("coalesce(sum(n_bytes), 0)").first()[0])
 
 

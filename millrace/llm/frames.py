@@ -1,19 +1,33 @@
 """DataFrame steps that the corpus operators share."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.runtime import arrow_schema, materialize
+from millrace.runtime import arrow_schema, materialize, scratch_folder
 
 # NumPy is fastest while the arrays made from a slice of text stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 32 << 20
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's default limit on the buckets of a table.
+_MAX_BUCKETS = 100_000
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def settle(frame: DataFrame, name: str) -> DataFrame:
@@ -21,13 +35,25 @@ def settle(frame: DataFrame, name: str) -> DataFrame:
 
     Otherwise the shuffles of all steps of an operator would lie on the executors' disks together.
     """
-    conf = frame.sparkSession.conf
-    before = conf.get(_DROP_SHUFFLE_FILES)
-    conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return materialize(frame, name)
-    finally:
-        conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def store_bucketed(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``settle``, but the stored rows need no shuffle to be grouped or joined by ``key``."""
+    spark, name = frame.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    writer = frame.write.bucketBy(min(n_buckets, _MAX_BUCKETS), key)
+    with _freeing_shuffles(spark):
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "blocks"), compression="zstd")
+    stored = spark.table(name)
+    # The table is external, so this only takes its name out of the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: str = "48") -> DataFrame:

@@ -1,8 +1,9 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
 The n-grams of all training documents are counted by shard, and each shard turns its counts into one
-segment of the filter. The filter is broadcast, and workers score their documents by probing it. A
-filter over the broadcast bound stays where it is and the probes travel to it, with the same scores.
+segment of the filter. The filter is broadcast in parts, and workers score their documents by probing
+one part after the other, so a worker's memory does not grow with the filter. A filter over the
+broadcast bound stays where it is and the probes travel to it, with the same scores.
 
 Each order is interpolated with the one below, with a weight that grows with its context's count:
 
@@ -14,9 +15,10 @@ which removes most false positives.
 Tokens are the words of a text, with A to Z lower-cased, and then an end token, which is also the
 context of the first word. A null or empty text is the end token alone. Repeated rows each count and
 are each scored. Without any training document every token is unknown and has probability 1.
+A text longer than a block is a block of its own, and its task needs about twenty times its size.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,23 +39,26 @@ from millrace.llm.blocks import (
     per_shard,
     shard_count,
     shard_of,
+    shard_tasks,
     store_blocks,
 )
 from millrace.llm.bloom import LogFrequencyFilter
-from millrace.llm.frames import batch_of, settle
+from millrace.llm.frames import batch_of, settle, text_slices
 from millrace.llm.words import LOWERED, Words, window_prints
 from millrace.runtime import arrow_schema
 
 MAX_BROADCAST_FILTER_BYTES = 192 << 20
+FILTER_PART_BYTES = 12 << 20
 
-_ASKED = "block bigint, shard int, prints binary"
-_COUNTED = f"{_ASKED}, counts binary"
-_TOKEN_COUNTS = f"{ANSWERS}, n_tokens bigint, n_distinct bigint"
+# ``n`` is the length of a row's n-grams. Answers with exact token counts have 0 there.
+_ASKED = "block bigint, shard int, prints binary, n int"
+_COUNTED = "block bigint, shard int, prints binary, counts binary, n int"
+_LEVELS = f"{ANSWERS}, n int"
+_TOTALS = f"{ANSWERS}, n_tokens bigint, n_distinct bigint, bits binary"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint"
 _SCORES += ", unigram_score double, score double"
 _END = 0
 _BYTES_PER_WORD = 6
-_PROBES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -70,134 +75,171 @@ class _Tokens:
     """A block's tokens, with an end token after each text and, as context only, one before it."""
 
     def __init__(self, rows: pa.Table) -> None:
-        words = Words(rows["text"], LOWERED)
-        self.hashes = np.insert(words.hashes, np.concatenate([words.bounds[:-1], words.bounds[1:]]), _END)
-        self.bounds = bounds_of(words.counts + 2)
-        self.depth = np.arange(len(self.hashes)) - np.repeat(self.bounds[:-1], words.counts + 2)
-        self.trains = np.repeat(~rows["held_out"].to_numpy(), words.counts + 2) & (self.depth > 0)
-
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For n from 1 to ``order``: the fingerprint of the n-gram that ends at each token, and whether one does."""
-        for n in range(1, order + 1):
-            yield np.roll(window_prints(self.hashes, n), n - 1), self.depth >= n - 1
-
-    def all_ngrams(self, order: int) -> Groups:
-        """The n-grams of all orders, shortest first."""
-        return Groups(np.concatenate([prints[exists] for prints, exists in self.ngrams(order)]))
+        hashes, lengths = [], []
+        for some in text_slices(rows["text"]):
+            words = Words(rows["text"][some], LOWERED)
+            hashes.append(np.insert(words.hashes, np.concatenate([words.bounds[:-1], words.bounds[1:]]), _END))
+            lengths.append(words.counts + 2)
+        self.hashes, self.bounds = np.concatenate(hashes), bounds_of(np.concatenate(lengths))
+        self.is_scored = self.reach(2)
+        self.trains = np.repeat(~rows["held_out"].to_numpy(), np.diff(self.bounds)) & self.is_scored
+
+    def reach(self, n: int) -> np.ndarray:
+        """Whether each token ends an n-gram."""
+        reaches = np.ones(len(self.hashes), bool)
+        for depth in range(n - 1):
+            reaches[np.minimum(self.bounds[:-1] + depth, self.bounds[1:] - 1)] = False
+        return reaches
+
+    def ngrams(self, n: int, ends: np.ndarray) -> np.ndarray:
+        """The fingerprints of the n-grams that end at the marked tokens."""
+        return window_prints(self.hashes, n)[np.roll(ends, 1 - n)]
+
+    def distinct(self, n: int) -> Groups:
+        """All n-grams, grouped."""
+        return Groups(self.ngrams(n, self.reach(n)))
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum over each text's tokens."""
-        return np.add.reduceat(np.where(self.depth > 0, values, 0), self.bounds[:-1])
+        return np.add.reduceat(np.where(self.is_scored, values, 0), self.bounds[:-1])
 
 
-def _count_ngrams(order: int, n_shards: int, rows: pa.Table) -> list:
-    tokens = _Tokens(rows)
-    seen = np.concatenate([prints[exists & tokens.trains] for prints, exists in tokens.ngrams(order)])
-    prints, counts = np.unique(seen, return_counts=True)
-    return ask(rows, prints, n_shards, prints.astype(np.uint32), counts.astype(np.uint32))
+def _by_order(orders: Iterator[list]) -> list:
+    """The columns of all orders, from 1 up, one below the other and with their ``n``."""
+    parts = [[*columns, np.full(len(columns[0]), n)] for n, columns in enumerate(orders, 1)]
+    return [pa.concat_arrays(list(map(pa.array, pieces))) for pieces in zip(*parts, strict=True)]
 
 
-def _build_segment(store: LogFrequencyFilter, counted: pa.Table) -> list:
-    groups = Groups(unpack_rows(counted["prints"], np.uint32)[0])
-    counts = groups.reduce(np.add, unpack_rows(counted["counts"], np.uint32)[0].astype(np.int64))
-    return [[counted["shard"][0].as_py()], [store.build(groups.keys, counts)]]
+def _in_bytes(prints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Repeat the few frequent fingerprints, so that each entry's share of their count fits in a byte."""
+    repeats = -(-counts // 255)
+    shares = np.full(repeats.sum(), 255, np.uint8)
+    shares[np.cumsum(repeats) - 1] = counts - 255 * (repeats - 1)
+    return np.repeat(prints, repeats), shares
 
 
-def _count_tokens(n_shards: int, rows: pa.Table) -> list:
+def _count_block(order: int, n_shards: int, rows: pa.Table) -> list:
+    """Every token goes with its whole fingerprint, to be counted exactly. Longer n-grams go only if they train."""
     tokens = _Tokens(rows)
-    groups = tokens.all_ngrams(1)
-    return ask(rows, groups.keys, n_shards, groups.keys, groups.reduce(np.add, tokens.trains).astype(np.uint32))
 
+    def counted() -> Iterator[list]:
+        groups = tokens.distinct(1)
+        yield ask(rows, groups.keys, n_shards, groups.keys, groups.reduce(np.add, tokens.trains).astype(np.uint32))
+        for n in range(2, order + 1):
+            seen = tokens.ngrams(n, tokens.reach(n) & tokens.trains)
+            prints, counts = _in_bytes(*np.unique(seen, return_counts=True))
+            yield ask(rows, prints, n_shards, prints.astype(np.uint32), counts)
+
+    return _by_order(counted())
 
-def _total_tokens(counted: pa.Table) -> list:
-    """Answer with exact counts. The shard's distinct training tokens are credited to its first row."""
-    (prints, bounds), (counts, _) = unpack_rows(counted["prints"], np.uint64), unpack_rows(counted["counts"], np.uint32)
-    groups, counts = Groups(prints), counts.astype(np.int64)
-    totals = groups.reduce(np.add, counts)
-    n_distinct = np.count_nonzero(totals) * (np.arange(len(counted)) == 0)
-    return [*answer(counted, groups.expand(totals), bounds), row_sums(counts, bounds), n_distinct]
+
+def _total_shard(store: LogFrequencyFilter, counted: pa.Table) -> list:
+    """Answer with exact token counts. The shard's distinct tokens and its segment are put in its first row."""
+    tokens, longer = (counted.filter(compare(counted["n"], 1)) for compare in (pc.equal, pc.greater))
+    (prints, bounds), (counts, _) = unpack_rows(tokens["prints"], np.uint64), unpack_rows(tokens["counts"], np.uint32)
+    exact, counts = Groups(prints), counts.astype(np.int64)
+    totals = exact.reduce(np.add, counts)
+    ngrams = Groups(np.concatenate([exact.keys.astype(np.uint32), unpack_rows(longer["prints"], np.uint32)[0]]))
+    bits = store.build(ngrams.keys, ngrams.reduce(np.add, np.concatenate([totals, unpack_rows(longer["counts"])[0]])))
+    asking = pa.concat_tables([counted.slice(0, 1), tokens])
+    return [
+        *answer(asking, exact.expand(totals), np.append(0, bounds)),
+        np.append(0, row_sums(counts, bounds)),
+        [np.count_nonzero(totals), *[0] * len(tokens)],
+        [bits, *[None] * len(tokens)],
+    ]
+
+
+def _load_part(part: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Read the executor's file of a part. Its ``value`` would stay in the memory of every worker."""
+    path = getattr(part, "_path", None)
+    return part.load_from_path(path) if path else part.value
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """All that a worker needs besides a block's answers. ``shared`` is the filter, if it was broadcast."""
+    """All that a worker needs besides a block's answers. ``parts`` are the filter, if it was broadcast."""
 
     settings: NgramSettings
     n_shards: int
     n_tokens: int
     n_distinct: int
-    shared: Broadcast | None
+    parts: list[Broadcast] | None
 
     def _add_one(self, counts: np.ndarray) -> np.ndarray:
         return (np.minimum(counts, self.n_tokens) + 1) / (self.n_tokens + self.n_distinct + 1)
 
     def _probe(self, prints: np.ndarray) -> np.ndarray:
-        probe = partial(self.settings.store.probe, *self.shared.value)
-        parts = np.array_split(prints, len(prints) // _PROBES_AT_ONCE + 1)
-        return np.concatenate([probe(shard_of(part, self.n_shards), part.astype(np.uint32)) for part in parts])
+        """A part has nothing for the fingerprints of the other parts' segments, so the levels add up."""
+        keys = shard_of(prints, self.n_shards), prints.astype(np.uint32)
+        return sum(self.settings.store.probe(*_load_part(part), *keys) for part in self.parts)
 
-    def _probabilities(self, tokens: _Tokens, levels: np.ndarray) -> np.ndarray:
-        settings, done = self.settings, len(tokens.depth)
-        counts = settings.store.expected_counts(levels[:done])
+    def __call__(self, rows: pa.Table, answers: pa.Table) -> list:
+        def answered(n: int, dtype: type) -> np.ndarray:
+            return unpack_rows(answers.filter(pc.equal(answers["n"], n))["answer"], dtype)[0]
+
+        def stored_counts(n: int, ngrams: Groups) -> np.ndarray:
+            levels = self._probe(ngrams.keys) if self.parts else answered(n, np.uint8)
+            return settings.store.expected_counts(ngrams.expand(levels))
+
+        settings, tokens = self.settings, _Tokens(rows)
+        unigrams = tokens.distinct(1)
+        exact, counts = unigrams.expand(answered(0, np.int64)), stored_counts(1, unigrams)
+        n_known, unigram_scores = tokens.per_text(exact > 0), tokens.per_text(np.log10(self._add_one(exact)))
+        del unigrams, exact
         probabilities = self._add_one(counts)
         for n in range(2, settings.order + 1):
-            ends = np.flatnonzero(tokens.depth >= n - 1)
-            contexts, found = counts[ends - 1], settings.store.expected_counts(levels[done : done + len(ends)])
-            counts[ends] = np.minimum(found, np.minimum(contexts, counts[ends]))
-            weight_per_count = settings.trust / (contexts + settings.half_trust_count)
-            probabilities[ends] += weight_per_count * (counts[ends] - contexts * probabilities[ends])
-            done += len(ends)
-        return probabilities
-
-    def __call__(self, rows: pa.Table, answers: pa.Table) -> list:
-        tokens = _Tokens(rows)
-        totals, probed = (answers.filter(pc.equal(answers["is_probe"], kind))["answer"] for kind in (False, True))
-        exact = tokens.all_ngrams(1).expand(unpack_rows(totals, np.int64)[0])
-        ngrams = tokens.all_ngrams(self.settings.order)
-        levels = ngrams.expand(self._probe(ngrams.keys) if self.shared else unpack_rows(probed)[0])
+            found, ends = stored_counts(n, tokens.distinct(n)), tokens.reach(n)
+            contexts = counts[np.roll(ends, -1)]
+            counts[ends] = np.minimum(found, np.minimum(contexts, counts[ends]), out=found)
+            found -= contexts * probabilities[ends]
+            probabilities[ends] += settings.trust * found / (contexts + settings.half_trust_count)
+            del found, contexts
         return [
             *(rows[name].combine_chunks() for name in ("doc_id", "held_out")),
             np.diff(tokens.bounds) - 1,
-            tokens.per_text(exact > 0),
+            n_known,
             np.full(len(rows), self.n_tokens),
-            tokens.per_text(np.log10(self._add_one(exact))),
-            tokens.per_text(np.log10(self._probabilities(tokens, levels))),
+            unigram_scores,
+            tokens.per_text(np.log10(probabilities)),
         ]
 
 
-def _broadcast_filter(segments: DataFrame, n_shards: int, max_bytes: int) -> Broadcast | None:
-    """The segments end to end and their bounds, if they fit ``max_bytes``."""
+def _broadcast_filter(segments: DataFrame, n_shards: int, max_bytes: int, part_bytes: int) -> list[Broadcast] | None:
+    """If the filter fits ``max_bytes``, its parts: some segments end to end, and bounds that leave the rest empty."""
     if 8 * n_shards + segments.selectExpr("coalesce(sum(length(bits)), 0)").first()[0] > max_bytes:
         return None
-    sizes = dict(segments.selectExpr("shard", "length(bits)").collect())
-    bounds = bounds_of([sizes.get(shard, 0) for shard in range(n_shards)])
-    data = np.empty(bounds[-1], np.uint8)
+
+    def broadcast(held: dict[int, bytes]) -> Broadcast:
+        ordered = [held.get(shard, b"") for shard in range(n_shards)]
+        part = np.frombuffer(b"".join(ordered), np.uint8), bounds_of(list(map(len, ordered)))
+        return segments.sparkSession.sparkContext.broadcast(part)
+
+    parts, held = [], {}
     for shard, bits in segments.toLocalIterator():
-        data[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint8)
-    return segments.sparkSession.sparkContext.broadcast((data, bounds))
+        held[shard] = bits
+        if sum(map(len, held.values())) >= part_bytes:
+            parts.append(broadcast(held))
+            held = {}
+    return [*parts, broadcast(held)]
 
 
 def _probe_in_place(corpus: Blocks, segments: DataFrame, settings: NgramSettings, n_shards: int) -> DataFrame:
     """The level of each block's n-grams, found by sending them to their segments."""
-    layout = arrow_schema(ANSWERS)
+    layout = arrow_schema(_LEVELS)
 
     def ask_levels(rows):
-        prints = _Tokens(rows).all_ngrams(settings.order).keys
-        return ask(rows, prints, n_shards, prints.astype(np.uint32))
+        tokens = _Tokens(rows)
+        prints = (tokens.distinct(n).keys for n in range(1, settings.order + 1))
+        return _by_order(ask(rows, keys, n_shards, keys.astype(np.uint32)) for keys in prints)
 
     def probe(asked, segment):
         (prints, bounds), (bits, _) = unpack_rows(asked["prints"], np.uint32), unpack_rows(segment["bits"])
-        levels = settings.store.probe(bits, np.array([0, len(bits)]), np.zeros(len(prints), np.int64), prints)
-        return pa.table(batch_of(answer(asked, levels, bounds), layout))
-
-    by_shard = corpus.each(ask_levels, _ASKED).groupBy("shard").cogroup(segments.groupBy("shard"))
-    return by_shard.applyInArrow(probe, ANSWERS)
-
+        levels = settings.store.probe(bits, np.array([0, len(bits)]), np.zeros(len(prints), np.uint8), prints)
+        return pa.table(batch_of([*answer(asked, levels, bounds), asked["n"].to_numpy()], layout))
 
-def _totalled(corpus: Blocks, n_shards: int, count: Callable, total: Callable, schema: str) -> DataFrame:
-    """Count within each block, and store what ``total`` makes of each shard's counts."""
-    counted = corpus.each(partial(count, n_shards), _COUNTED)
-    return settle(per_shard(counted, n_shards, total, schema), "totals")
+    asked, own = (shard_tasks(rows, n_shards).groupBy("shard") for rows in (corpus.each(ask_levels, _ASKED), segments))
+    return settle(asked.cogroup(own).applyInArrow(probe, _LEVELS), "levels")
 
 
 def score_documents(
@@ -206,12 +248,13 @@ def score_documents(
     settings: NgramSettings = NgramSettings(),
     max_broadcast_bytes: int = MAX_BROADCAST_FILTER_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    part_bytes: int = FILTER_PART_BYTES,
 ) -> DataFrame:
     """Learn from the documents for which the SQL condition ``held_out`` is not true, and score them all.
 
     ``score`` is the model's log10 probability of the whole text. ``unigram_score`` is that of an add-one
     unigram model on exact counts, so their difference tells what word order contributes. ``n_known``
-    of the text's ``n_tokens`` occur among the ``train_tokens``.
+    of the text's ``n_tokens`` occur among the ``train_tokens``. The three sizes do not change the result.
     """
     marked = docs.selectExpr(
         "bigint(doc_id) AS doc_id", f"coalesce({held_out}, FALSE) AS held_out", "coalesce(string(text), '') AS text"
@@ -219,12 +262,16 @@ def score_documents(
     corpus = store_blocks(marked, block_bytes)
     n_words = corpus.n_bytes // _BYTES_PER_WORD
     n_shards = shard_count(n_words * (settings.order - 1) + n_words // 4)
-    count_ngrams, build = partial(_count_ngrams, settings.order), partial(_build_segment, settings.store)
-    segments = _totalled(corpus, n_shards, count_ngrams, build, "shard int, bits binary")
-    totals = _totalled(corpus, shard_count(n_words // 2), _count_tokens, _total_tokens, _TOKEN_COUNTS)
+    counted = corpus.each(partial(_count_block, settings.order, n_shards), _COUNTED)
+    totals = settle(per_shard(counted, n_shards, partial(_total_shard, settings.store), _TOTALS), "totals")
     n_tokens, n_distinct = totals.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_distinct), 0)").first()
-    shared = _broadcast_filter(segments, n_shards, max_broadcast_bytes)
-    answers = totals.selectExpr("block", "shard", "answer", "FALSE AS is_probe")
-    if shared is None:
-        answers = answers.union(_probe_in_place(corpus, segments, settings, n_shards).selectExpr("*", "TRUE"))
-    return corpus.each_with(answers, _Scorer(settings, n_shards, n_tokens, n_distinct, shared), _SCORES)
+    segments = totals.where("bits IS NOT NULL").select("shard", "bits")
+    parts = _broadcast_filter(segments, n_shards, max_broadcast_bytes, part_bytes)
+    answers = totals.selectExpr("block", "shard", "answer", "0 AS n")
+    if parts is None:
+        answers = answers.union(_probe_in_place(corpus, segments, settings, n_shards))
+    scorer = _Scorer(settings, n_shards, n_tokens, n_distinct, parts)
+    scores = settle(corpus.each_with(answers, scorer, _SCORES), "scores")
+    for part in parts or ():
+        part.destroy()
+    return scores

@@ -55,13 +55,15 @@ def plain_scores(rows, settings) -> list[float]:
     ]
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [1 << 26, 0], ids=["broadcast", "in place"])
-def test_scores_match_a_dictionary_of_quantised_counts(spark, max_broadcast_bytes):
+@pytest.mark.parametrize(
+    ("max_broadcast_bytes", "part_bytes"), [(1 << 26, 1 << 26), (1 << 26, 1), (0, 1)], ids=["whole", "parts", "in place"]
+)
+def test_scores_match_a_dictionary_of_quantised_counts(spark, max_broadcast_bytes, part_bytes):
     rows = [*plain.ODD_DOCS, *((number, " ".join(plain.prose(number % 40, 60)), "") for number in range(60))]
-    rows.append((60, " ".join(plain.prose("long", 30_000)), ""))
+    rows += [(60, " ".join(plain.prose("long", 30_000)), ""), (61, "again and " * 600, ""), (62, "so " * 256, "")]
     settings = NgramSettings(order=4, store=LogFrequencyFilter(bits_per_insertion=48))
     scores = score_documents(
-        plain.with_clashes(plain.frame(spark, rows)), HELD_OUT, settings, max_broadcast_bytes, 4000
+        plain.with_clashes(plain.frame(spark, rows)), HELD_OUT, settings, max_broadcast_bytes, 4000, part_bytes
     )
     assert_rows(scores.drop("score"), plain.unigram_scores(rows))
     assert_rows(scores.select("doc_id", "score"), zip((row[0] for row in rows), plain_scores(rows, settings)), 1e-4)
