@@ -183,3 +183,81 @@ def archive_rows(pages) -> list[tuple]:
         + (("response", None) if first.get(html, page_id) == page_id else ("revisit", first[html]))
         for page_id, _, html in pages
     ]
+
+
+def merkle_leaf(row) -> str:
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row))
+
+
+def _merkle_tree(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top, and for each node what stands to its left and right on every level."""
+    paths, level = [[] for _ in nodes], 0
+    while len(nodes) > 1:
+        for number, path in enumerate(paths):
+            own = number >> level
+            path.append((nodes[own - 1], "") if own % 2 else ("", "".join(nodes[own + 1 : own + 2])))
+        nodes, level = [sha256("".join(nodes[start : start + 2])) for start in range(0, len(nodes), 2)], level + 1
+    return nodes[0], paths
+
+
+def merkle_fold(node: str, path) -> str:
+    for left, right in path:
+        node = sha256(left + node + right)
+    return node
+
+
+def merkle_proofs(rows) -> list[tuple]:
+    """From doc_id, source, lang, n_chars and text: doc_id, leaf, subroot, root, the siblings' digest, and the path."""
+    groups = {}
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, merkle_leaf(row))):
+        groups.setdefault(b"" if row[2] is None else b"." + row[2].encode(), []).append(row)
+    trees = [(groups[lang], *_merkle_tree(list(map(merkle_leaf, groups[lang])))) for lang in sorted(groups)]
+    root, upper_paths = _merkle_tree([subroot for _, subroot, _ in trees]) if rows else (None, [])
+    return [
+        (row[0], merkle_leaf(row), subroot, root, sha256("".join(map("".join, lower + upper))), lower + upper)
+        for (members, subroot, lower_paths), upper in zip(trees, upper_paths)
+        for row, lower in zip(members, lower_paths)
+    ]
+
+
+def repaired(rows, costs) -> tuple[tuple, list[tuple]]:
+    """From one conversation's turn, role and text: its report, and role, text, edit and turn of its repaired rows."""
+    rows = [(turn, role or "", text or "") for turn, role, text in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1].encode(), row[2].encode()))
+    seen, faults, best = set(), Counter(), {"": (0, "", [])}
+
+    def extended(scripts: dict, edits: list[tuple], found: dict) -> dict:
+        """The best script for each last role initial, after one more edit."""
+        for last, (cost, audit, made) in scripts.items():
+            for price, letter, row in edits:
+                initial = last if row is None else row[0][:1]
+                if row is None or (initial and last + initial in ("s", "u", "su", "ua", "au")):
+                    script = (cost + price, audit + letter, made + [row] * (row is not None))
+                    found[initial] = min(found.get(initial, script), script, key=lambda own: own[:2])
+        return found
+
+    def with_insertions(scripts: dict) -> dict:
+        insertions = [(costs.insert, "I", (role, "", "I", None)) for role in ("user", "assistant")]
+        for _ in range(3):
+            scripts = extended(scripts, insertions, dict(scripts))
+        return scripts
+
+    for turn, role, text in rows:
+        words, edits = spaced_words(text), [(costs.delete, "D", None)]
+        fault = "blank" if not words else "duplicate" if (role, text) in seen else words[-1][-1] not in ".!?"
+        if fault in (True, False):
+            edits.append((fault * costs.truncated, "K", (role, text, "K", turn)))
+            for other in ("user", "assistant"):
+                edits.append((fault * costs.truncated + costs.rerole, "R", (other, text, "R", turn)))
+        best = extended(with_insertions(best), edits, {})
+        faults[fault] += 1
+        seen.add((role, text))
+    cost, audit, made = min(script for last, script in with_insertions(best).items() if last in ("", "a"))
+    turns = {turn for turn, _, _ in rows if turn is not None}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(one[1][:1] + other[1][:1] not in ("su", "ua", "au") for one, other in zip(rows, rows[1:]))
+    return (gaps, faults["blank"], faults["duplicate"], faults[True], illegal, cost, audit), made
+
+
+def transcript_digest(rows) -> str:
+    return sha256("\n".join(f"{role}:{text}" for role, text, *_ in rows))
