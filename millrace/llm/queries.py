@@ -14,8 +14,10 @@ from millrace.llm.decontamination import find_contamination
 from millrace.llm.language_model import NgramSettings, score_documents
 from millrace.llm.license_rules import STOCK_PHRASES
 from millrace.llm.licenses import scan_licenses
+from millrace.llm.main_text import extract_main_text, fit_block_tree
 from millrace.llm.mixing import Mix, cycled_weights, plan_mix
 from millrace.llm.near_duplicates import near_duplicate_components
+from millrace.llm.page_examples import labelled_pages
 from millrace.llm.quality import fit_rules, judge_quality
 from millrace.llm.repeated_passages import remove_repeats
 from millrace.llm.token_files import read_tokens, write_tokens
@@ -118,3 +120,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(sort_array(array_union(base.label, labels)), ',') AS labels",
         "score",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, as told from its surroundings by a tree that is trained on the example pages."""
+    return extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")), fit_block_tree(labelled_pages(spark)))
