@@ -5,23 +5,30 @@ less. Prose itself compresses better the longer it is, so the band of accepted r
 length. The band is applied to the whole document and to its fixed chunks, which catches a document
 whose repetitive and random parts cancel out. Judging is one pass without a shuffle.
 
-The default bands are wide enough for prose in any script. ``fit_rules`` narrows them to one corpus.
+A verdict depends on the text alone. All texts must stay in bands that are wide enough for technical prose
+and for any script. Narrower ones hold for two kinds of text: plain ASCII must compress better than random
+letters do, and a text strewn with symbols must not owe a better ratio than that of prose to them.
+``fit_rules`` is an optional step of its own, which narrows the bands further to a corpus or to each of its
+languages or sources, and whose result can be saved.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.functions.sql import columns
 from millrace.llm.arrays import GOLDEN, bounds_of, covered, ranges, row_sums
-from millrace.llm.frames import id_and_text, per_text
+from millrace.llm.frames import per_text
 from millrace.llm.words import AS_WRITTEN, Words, window_prints
+from millrace.sources.store import load_table, save_rows
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -37,6 +44,16 @@ PROSE_BANDS = (
     (131072, 0.10, 0.62),
 )
 
+# Random letters give about 0.6 from 2 KB on, and news full of names about 0.56 at 2 KB.
+ASCII_BANDS = ((256, 0, 0.95), (1024, 0, 0.68), (2048, 0, 0.595), (4096, 0, 0.565), (16384, 0, 0.53), (131072, 0, 0.5))
+# Varied prose stays above these. The separators of tables and the padding of spam pull a text below.
+SYMBOL_BANDS = ((256, 0.62, 2), (1024, 0.52, 2), (2048, 0.475, 2), (4096, 0.44, 2), (16384, 0.4, 2), (131072, 0.36, 2))
+# A text is plain ASCII with at most this share of other bytes, and strewn if this share of its words has a symbol.
+_MAX_FOREIGN_SHARE = 0.001
+_MIN_STREWN_SHARE = 1 / 3
+
+MAX_FITTED_GROUPS = 10_000
+
 # Lengths from 64 bytes to 2 GB are fitted, each doubling on this many narrow ranges.
 _OCTAVES = range(6, 31)
 _RANGES_PER_OCTAVE = 16
@@ -48,32 +65,51 @@ _FIELDS = (
     " base_failed boolean, kept boolean, n_bytes bigint, ratio double, odd_chunk_share double, reason string"
 )
 
+Bands = Sequence[Sequence[float]]
+
+
+def _limits(bands: Bands, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths, lows, highs = np.array(bands).T
+    places, knots = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
+    return np.interp(places, knots, lows), np.interp(places, knots, highs)
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of a kept document.
 
-    ``bands`` are interpolated on the logarithm of the length, and stay level beyond their ends.
+    Bands are interpolated on the logarithm of the length, and stay level beyond their ends. A document must meet
+    ``bands``, those for its kind of text, and any in ``group_bands`` for its value of the SQL expression ``group``.
     ``max_odd_chunk_share`` is the share of a document's bytes that may lie in chunks outside their band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    bands: Sequence[tuple[int, float, float]] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
+    ascii_bands: Bands = ASCII_BANDS
+    symbol_bands: Bands = SYMBOL_BANDS
+    group: str = "NULL"
+    group_bands: Mapping[str, Bands] = field(default_factory=dict)
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 0.3
     level: int = 3
 
     def band(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest accepted ratio for each length."""
-        lengths, lows, highs = np.array(self.bands).T
-        places, knots = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
-        return np.interp(places, knots, lows), np.interp(places, knots, highs)
+        """The lowest and highest ratio that ``bands`` accept for each length."""
+        return _limits(self.bands, n_bytes)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the rules, replacing earlier ones in ``folder``."""
+        save_rows(spark, [(json.dumps(asdict(self)),)], "rules string", folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityRules":
+        """The rules that were last saved in ``folder``."""
+        return cls(**json.loads(load_table(spark, folder).first().rules))
 
 
-def _count_bytes(words: Words, wanted: bytes) -> np.ndarray:
-    found = np.frombuffer(words.data.translate(bytes(byte in wanted for byte in range(256))), bool)
-    return np.diff(np.searchsorted(np.flatnonzero(found), words.offsets))
+def _places_of(words: Words, wanted: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(words.data.translate(bytes(byte in wanted for byte in range(256))), bool))
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -96,33 +132,54 @@ def _ratios(data: bytes, starts: np.ndarray, sizes: np.ndarray, level: int) -> n
     return np.array(packed) / np.maximum(sizes, 1)
 
 
-def _odd_chunk_shares(words: Words, rules: QualityRules) -> np.ndarray:
-    n_bytes = np.diff(words.offsets)
-    n_chunks = -(-n_bytes // rules.chunk_bytes)
-    starts = np.repeat(words.offsets[:-1], n_chunks) + ranges(np.zeros_like(n_chunks), n_chunks) * rules.chunk_bytes
-    sizes = np.minimum(np.repeat(words.offsets[1:], n_chunks) - starts, rules.chunk_bytes)
-    ratios, (low, high) = _ratios(words.data, starts, sizes, rules.level), rules.band(sizes)
-    return row_sums(sizes * ((ratios < low) | (ratios > high)), bounds_of(n_chunks)) / np.maximum(n_bytes, 1)
+def _strays(
+    ratios: np.ndarray, sizes: np.ndarray, owners: np.ndarray, kinds: list[tuple[Bands, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which ratios are below, and which above, some bands that apply to the text that owns them."""
+    below, above = np.zeros((2, len(ratios)), bool)
+    for bands, applies in kinds:
+        low, high = _limits(bands, sizes)
+        below |= applies[owners] & (ratios < low)
+        above |= applies[owners] & (ratios > high)
+    return below, above
 
 
-def _judge(rules: QualityRules, texts: pa.Array) -> list:
-    words = Words(texts, AS_WRITTEN)
-    n_bytes, n_repeated = np.diff(words.offsets), _repeated_words(words)
-    ratios, (low, high) = _ratios(words.data, words.offsets[:-1], n_bytes, rules.level), rules.band(n_bytes)
-    odd_shares = _odd_chunk_shares(words, rules)
+def _odd_chunk_shares(words: Words, rules: QualityRules, kinds: list[tuple[Bands, np.ndarray]]) -> np.ndarray:
+    n_bytes = np.diff(words.offsets)
+    n_chunks = -(-n_bytes // rules.chunk_bytes)
+    owners = np.repeat(np.arange(len(n_bytes)), n_chunks)
+    starts = words.offsets[owners] + ranges(np.zeros_like(n_chunks), n_chunks) * rules.chunk_bytes
+    sizes = np.minimum(words.offsets[owners + 1] - starts, rules.chunk_bytes)
+    below, above = _strays(_ratios(words.data, starts, sizes, rules.level), sizes, owners, kinds)
+    return row_sums(sizes * (below | above), bounds_of(n_chunks)) / np.maximum(n_bytes, 1)
+
+
+def _judge(rules: QualityRules, texts: pa.Array, groups: pa.Array) -> list:
+    words, names = Words(texts, AS_WRITTEN), groups.to_numpy(zero_copy_only=False)
+    n_bytes, n_repeated, symbols = np.diff(words.offsets), _repeated_words(words), _places_of(words, SYMBOLS)
+    continuation_bytes = np.diff(np.searchsorted(_places_of(words, bytes(range(0x80, 0xC0))), words.offsets))
+    n_strewn = np.diff(np.searchsorted(np.unique(np.searchsorted(words.ends, symbols, "right")), words.bounds))
+    kinds = [
+        (rules.bands, np.ones(len(texts), bool)),
+        (rules.ascii_bands, continuation_bytes <= _MAX_FOREIGN_SHARE * n_bytes),
+        (rules.symbol_bands, n_strewn >= _MIN_STREWN_SHARE * np.maximum(words.counts, 1)),
+        *((rules.group_bands[name], names == name) for name in rules.group_bands.keys() & set(names)),
+    ]
+    ratios = _ratios(words.data, words.offsets[:-1], n_bytes, rules.level)
+    below, above = _strays(ratios, n_bytes, np.arange(len(texts)), kinds)
+    odd_shares = _odd_chunk_shares(words, rules, kinds)
     faults = {
         "too_short": words.counts < rules.min_words,
         "repeated_phrases": 100 * n_repeated > rules.max_repeat_percent * words.counts,
-        "repetitive": ratios < low,
-        "incompressible": ratios > high,
+        "repetitive": below,
+        "incompressible": above,
         "odd_chunks": odd_shares > rules.max_odd_chunk_share,
     }
     kept = ~np.any(list(faults.values()), axis=0)
-    continuation_bytes = _count_bytes(words, bytes(range(0x80, 0xC0)))
     return [
         words.counts,
         words.per_text(words.ends - words.starts) - continuation_bytes,
-        _count_bytes(words, SYMBOLS),
+        np.diff(np.searchsorted(symbols, words.offsets)),
         [_duplicate_lines(words.data[start:stop]) for start, stop in pairwise(words.offsets.tolist())],
         n_repeated,
         faults["too_short"] | faults["repeated_phrases"],
@@ -136,7 +193,7 @@ def _judge(rules: QualityRules, texts: pa.Array) -> list:
 
 def quality_verdict(text: Column, rules: QualityRules = QualityRules()) -> Column:
     """A struct of the measures and the verdict that ``judge_quality`` describes. It also works on streams."""
-    return per_text(partial(_judge, rules), _FIELDS)(text.cast("string"))
+    return per_text(partial(_judge, rules), _FIELDS)(text.cast("string"), F.expr(f"string({rules.group})"))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -152,8 +209,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null or empty text has zero counts and a null ratio, and is too short. Rows are judged
     one by one, so repeated rows get the same verdict.
     """
-    texts = id_and_text(docs)
-    return texts.select("doc_id", quality_verdict(texts["text"], rules).alias("verdict")).select("doc_id", "verdict.*")
+    verdict = quality_verdict(docs["text"], rules).alias("verdict")
+    return docs.select(*columns(doc_id="bigint(doc_id)"), verdict).select("doc_id", "verdict.*")
 
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -161,33 +218,39 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     return docs.where(quality_verdict(docs["text"], rules)["kept"])
 
 
-def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.1) -> QualityRules:
+def _narrowed(rules: QualityRules, usual: Mapping[int, float], margin: float) -> Bands:
+    lengths, ratios = np.exp2(np.add(_OCTAVES, 0.5)), np.array([usual.get(octave, 0) for octave in _OCTAVES])
+    lows, highs = rules.band(lengths)
+    places, measured, middles = np.arange(len(ratios)), np.flatnonzero(ratios), (lows + highs) / 2
+    ratios = middles * np.interp(places, measured, (ratios / middles)[measured])
+    doubt = _DOUBT_PER_OCTAVE * np.abs(places[:, None] - measured).min(axis=1)
+    room = (1 + doubt) * np.maximum(margin * ratios, 2.5 / np.sqrt(lengths))
+    return np.column_stack([lengths, np.maximum(lows, ratios - room), np.minimum(highs, ratios + room)]).tolist()
+
+
+def fit_rules(
+    docs: DataFrame, rules: QualityRules = QualityRules(), margin: float = 0.1, by: str | None = None
+) -> QualityRules:
     """Narrow the bands to a ``margin`` on each side of the ratio that is usual for each length in this corpus.
 
-    That catches tables and symbol spam, which compress only somewhat better than the prose around them,
-    and random letters or digits, which compress only somewhat worse.
+    With ``by``, an SQL expression such as the language, each of its values other than null gets bands of its own.
     The usual ratio is a median of the medians of narrow ranges of lengths, over all documents that ``rules``
     keep, so neither junk nor a huge group of copies can shift it. Short texts vary more and get more room.
-    Scripts differ, so fit each on its own.
 
     For lengths that the corpus hardly has, the usual ratio is carried on from the nearest common lengths along
-    the middle of the given bands, with more room the farther it goes. If no length is common, ``rules`` stay.
+    the middle of the given bands, with more room the farther it goes. Where no length is common, ``rules`` stay.
     """
-    ranges = (
-        judge_quality(docs, rules)
-        .selectExpr(f"if(kept, floor({_RANGES_PER_OCTAVE} * log2(n_bytes)), NULL) AS length_range", "ratio")
-        .groupBy("length_range")
-        .agg(*columns(ratio="median(round(ratio, 3))"))
+    measured = docs.select(*columns(name=f"string({by or 0})"), quality_verdict(docs["text"], rules).alias("own"))
+    length_range = f"if(own.kept, floor({_RANGES_PER_OCTAVE} * log2(own.n_bytes)), NULL)"
+    octaves = (
+        measured.groupBy("name", *columns(length_range=length_range))
+        .agg(*columns(ratio="median(round(own.ratio, 3))"))
+        .groupBy("name", *columns(octave=f"length_range DIV {_RANGES_PER_OCTAVE}"))
+        .agg(*columns(ratio="median(ratio)", n_ranges=f"count_if(length_range >= {_RANGES_PER_OCTAVE * _OCTAVES[0]})"))
+        .where(f"2 * n_ranges >= {_RANGES_PER_OCTAVE} AND name IS NOT NULL")
     )
-    octaves = ranges.groupBy(*columns(octave=f"length_range DIV {_RANGES_PER_OCTAVE}"))
-    usual = dict(octaves.agg(*columns(ratio=f"if(2 * count(*) >= {_RANGES_PER_OCTAVE}, median(ratio), 0)")).collect())
-    lengths, ratios = np.exp2(np.add(_OCTAVES, 0.5)), np.array([usual.get(octave, 0) for octave in _OCTAVES])
-    if not ratios.any():
-        return rules
-    lows, highs = rules.band(lengths)
-    places, measured, middles = np.arange(len(ratios)), np.flatnonzero(ratios), (lows + highs) / 2
-    ratios = middles * np.interp(places, measured, (ratios / middles)[measured])
-    doubt = _DOUBT_PER_OCTAVE * np.abs(places[:, None] - measured).min(axis=1)
-    room = (1 + doubt) * np.maximum(margin * ratios, 2.5 / np.sqrt(lengths))
-    lows, highs = np.maximum(lows, ratios - room), np.minimum(highs, ratios + room)
-    return replace(rules, bands=list(zip(lengths.astype(int).tolist(), lows.tolist(), highs.tolist(), strict=True)))
+    groups = octaves.groupBy("name").agg(F.expr("collect_list(struct(octave, ratio))")).take(MAX_FITTED_GROUPS + 1)
+    if len(groups) > MAX_FITTED_GROUPS:
+        raise ValueError(f"Rules hold bands for at most {MAX_FITTED_GROUPS:,} groups; fit by a coarser expression")
+    fitted = {name: _narrowed(rules, dict(usual), margin) for name, usual in groups}
+    return replace(rules, group=by, group_bands=fitted) if by else replace(rules, bands=fitted.get("0", rules.bands))

@@ -18,7 +18,7 @@ from millrace.llm.main_text import extract_main_text, fit_block_tree
 from millrace.llm.mixing import Mix, cycled_weights, plan_mix
 from millrace.llm.near_duplicates import near_duplicate_components
 from millrace.llm.page_examples import labelled_pages
-from millrace.llm.quality import fit_rules, judge_quality
+from millrace.llm.quality import judge_quality
 from millrace.llm.repeated_passages import remove_repeats
 from millrace.llm.token_files import read_tokens, write_tokens
 from millrace.llm.web_archive import write_archive
@@ -101,9 +101,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word, repetition and compression measures, and whether bands fitted to the corpus keep it."""
-    docs = spread(read_corpus_table(spark, data_dir))
-    return judge_quality(docs, fit_rules(docs))
+    """Each document's word, repetition and compression measures, and whether the bands for its length keep it."""
+    return judge_quality(spread(read_corpus_table(spark, data_dir)))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

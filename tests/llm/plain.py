@@ -8,7 +8,9 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import zstandard
 from tokenizers import Tokenizer
 
 from millrace.runtime import arrow_schema, struct_type
@@ -86,6 +88,26 @@ def quality_counts(text) -> tuple:
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def quality_verdict(text, rules) -> tuple[bool, float]:
+    """Whether a text is kept, and the share of its bytes in chunks outside their band."""
+    data, words, tables = (text or "").encode(), spaced_words(text), [rules.bands]
+    if len(data) - len(text or "") <= len(data) / 1000:
+        tables.append(rules.ascii_bands)
+    if 3 * sum(bool(re.search("[#*$%&|<>]", word)) for word in words) >= len(words) > 0:
+        tables.append(rules.symbol_bands)
+
+    def strays(piece: bytes) -> bool:
+        ratio, place = len(zstandard.compress(piece, rules.level)) / len(piece), math.log(len(piece))
+        return any(
+            not np.interp(place, np.log(lengths), lows) <= ratio <= np.interp(place, np.log(lengths), highs)
+            for lengths, lows, highs in (zip(*bands) for bands in tables)
+        )
+
+    chunks = [data[start : start + rules.chunk_bytes] for start in range(0, len(data), rules.chunk_bytes)]
+    odd_share = sum(len(chunk) for chunk in chunks if strays(chunk)) / max(len(data), 1)
+    return not (quality_counts(text)[-1] or strays(data) or odd_share > rules.max_odd_chunk_share), odd_share
+
+
 def overlap(text, benchmark, length: int = 10) -> tuple[list[str], set[int], list[str]]:
     """A text's words, the places of those that are hit, and the items."""
     words, hit, items = normal_words(text), set(), set()

@@ -3,13 +3,16 @@
 import base64
 import random
 import string
+from pydoc_data.topics import topics
 
 import pytest
 import zstandard
 
-from millrace.llm.quality import QualityRules, fit_rules, judge_quality, keep_quality
+from millrace.llm.quality import PROSE_BANDS, QualityRules, fit_rules, judge_quality, keep_quality
 from tests.llm import plain
-from tests.support import assert_rows
+from tests.support import assert_rows, stored_rows
+
+WIDE = QualityRules(ascii_bands=PROSE_BANDS, symbol_bands=PROSE_BANDS)
 
 
 def noise(n_words: int) -> str:
@@ -62,11 +65,45 @@ def test_odd_rows_are_measured_one_by_one(spark):
     assert_rows(judge_quality(plain.frame(spark, [])), [])
 
 
+def test_verdicts_match_brute_force_in_tables_of_any_size(spark, data_dir):
+    texts = [row["text"] for row in stored_rows(data_dir, "documents")]
+    texts += [template(300), noise(300), f"{template(120)} {noise(400)}", random_words(string.ascii_lowercase, 600)]
+    rows = [(number, text, "") for number, text in enumerate(texts)] + plain.ODD_DOCS
+    wanted = [(doc_id, *plain.quality_verdict(text, QualityRules())) for doc_id, text, _ in rows]
+    banned = [no for no, (_, kept, _) in enumerate(wanted) if not kept and not plain.quality_counts(rows[no][1])[-1]]
+    assert len(banned) > 20
+    for some in (range(len(rows)), [*banned[:10], *range(10)], banned[:1]):
+        verdicts = judge_quality(plain.frame(spark, [rows[number] for number in some]))
+        assert_rows(verdicts.select("doc_id", "kept", "odd_chunk_share"), [wanted[number] for number in some])
+
+
+def test_the_default_bands_keep_real_prose_and_reject_most_labelled_junk(spark, data_dir):
+    manual = judge_quality(plain.frame(spark, [(0, page, "") for page in topics.values()])).where("NOT base_failed")
+    assert manual.count() > 70 and manual.where("NOT kept").count() <= 1
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id")
+    shares_kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    assert shares_kept[1] == 1 and shares_kept[0] < 0.25
+
+
+def test_bands_are_fitted_per_group_and_saved(spark, tmp_path):
+    prose = [" ".join(plain.prose(n_words, n_words)) for n_words in range(300, 900, 10)]
+    forms = [" ".join(f"{word} {'_' * 12}" for word in text.split()[:len(text) // 20]) for text in prose]
+    rows = [(0, text, source) for source, texts in {"prose": prose, "forms": forms}.items() for text in texts]
+    fit_rules(plain.frame(spark, rows + plain.ODD_DOCS), WIDE, by="source").save(spark, str(tmp_path))
+    rules = QualityRules.load(spark, str(tmp_path))
+    assert set(rules.group_bands) == {"prose", "forms"}
+    cases = [(prose[9], "prose", True), (prose[9], "forms", False), (forms[9], "forms", True)]
+    cases += [(forms[9], "prose", False), (forms[9], "other", True), (forms[9], None, True)]
+    docs = plain.frame(spark, [(number, text, source) for number, (text, source, _) in enumerate(cases)])
+    assert_rows(judge_quality(docs, rules).select("doc_id", "kept"), [(no, case[2]) for no, case in enumerate(cases)])
+
+
 def test_fitted_bands_keep_the_texts_labelled_good_and_reject_more_junk(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     wide, fitted = (
         dict(keep_quality(docs, rules).join(labels, "doc_id").groupBy("quality").count().collect())
-        for rules in (QualityRules(), fit_rules(docs))
+        for rules in (WIDE, fit_rules(docs, WIDE))
     )
     assert fitted[1] == wide[1] and fitted.get(0, 0) < 0.8 * wide[0]
 
