@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.frames import settle
 from millrace.llm.near_duplicates import drop_near_duplicates
-from millrace.llm.quality import fit_rules, keep_quality
+from millrace.llm.quality import keep_quality
 from millrace.llm.queries import read_corpus_table, standard_mix, token_checksums
 from millrace.runtime import scratch_folder, spread
 from millrace.sources.store import save_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, incompressible, or more repetitive than is usual in this corpus."""
-    docs = spread(docs)
-    return keep_quality(docs, fit_rules(docs))
+    """Drop documents that are too short, repetitive or incompressible. Each row is judged by its own whole text."""
+    return keep_quality(spread(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
