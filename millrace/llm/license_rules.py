@@ -1,7 +1,8 @@
 """The signatures of licences, rights notices and terms of use, in the order in which ties are settled.
 
 A pattern is a Java regular expression over a text's lower-case words joined by single spaces, so
-"GPL-2.0+" reads "gpl 2 0". It matches whole words only, and every match must contain the rule's keyword.
+"GPL-2.0+" reads "gpl 2 0". It matches whole words only, and every match must contain the rule's keyword
+or follow it. Patterns and contexts are for running text in any language, where "mit" is a German word.
 """
 
 from typing import NamedTuple
@@ -13,12 +14,16 @@ CONFIDENCE = {PHRASE: 0.5, NAME: 0.7, VERSION: 0.9, TEXT: 1.0, DENIAL: 0.0}
 
 
 class Rule(NamedTuple):
-    """A signature. A rule without a label only suppresses the matches that it overlaps."""
+    """A signature. A rule without a label only suppresses the matches that it overlaps.
+
+    ``context`` is a pattern of bounded length that must end right before the match, without being part of it.
+    """
 
     priority: int
     label: str | None
     keyword: str
     pattern: str
+    context: str = ""
 
 
 LICENSE = "licen[sc]e"
@@ -27,6 +32,8 @@ GNU = f"general public {LICENSE}"
 FSF = "as published by the free software foundation"
 LATER = "or (at your option )?(any )?later( version)?"
 OFFERED = f"({LICENSE}d|released|distributed|available)"
+# An SPDX tag, and any operands that precede this one in its expression.
+SPDX = "spdx license identifier |spdx license identifier [a-z0-9 ]{1,120} (or|and) "
 CC = "creative commons attribution"
 CC_URL = "creativecommons org licenses"
 NC, SA, ND = "non ?commercial", "share ?alike", "no ?deriv(s|atives|ative works)"
@@ -40,7 +47,7 @@ STOCK_PHRASES = (
 _PHRASES = (
     *STOCK_PHRASES,
     ("copyright", "copyright", r"copyright (c |© )?(19|20)\d\d"),
-    ("copyright", "©", r"© (19|20)\d\d"),
+    ("copyright", "©", r"© (copyright )?(19|20)\d\d"),
     ("cc", "commons", "creative commons"),
     ("cc", "reserved", "some rights reserved"),
     ("public-domain", "domain", "(in|into|to) the public domain"),
@@ -56,7 +63,7 @@ _PHRASES = (
 
 _NAMES = (
     ("mit", "mit", f"mit (x11 |style )?{LICENSE}d?"),
-    ("mit", "mit", f"({LICENSE}d?|released|distributed) (under )?(the terms of )?(the )?mit"),
+    ("mit", "mit", f"({LICENSE}d?|{OFFERED} under)( the terms of)?( the)? mit"),
     ("mit", "expat", f"expat {LICENSE}"),
     ("x11", "x11", f"x11 {LICENSE}"),
     ("apache", "apache", f"apache (software )?{LICENSE}d?"),
@@ -156,12 +163,16 @@ _VERSIONS = (
     ("apache-2.0", "apache", f"apache (software )?({LICENSE} {V}2|{V}2 {LICENSE})"),
     ("apache-2.0", "apache", "apache org licenses license 2 0"),
     ("apache-1.1", "apache", f"apache (software )?{LICENSE} {V}1 1"),
-    ("mit", "spdx", "spdx license identifier mit"),
+    ("mit", "spdx", "mit", SPDX),
     ("mit", "opensource", "opensource org licenses? mit"),
-    ("mit-0", "mit", f"(spdx license identifier |under (the )?)?mit (no attribution|0)( {LICENSE})?"),
-    ("isc", "spdx", "spdx license identifier isc"),
-    ("zlib", "spdx", "spdx license identifier zlib"),
-    ("unlicense", "spdx", "spdx license identifier unlicense"),
+    ("mit-0", "spdx", "mit 0", SPDX),
+    ("mit-0", "mit", f"mit no attribution|mit 0 {LICENSE}|({LICENSE}|{OFFERED} under( the)?) mit 0"),
+    ("isc", "spdx", "isc", SPDX),
+    ("zlib", "spdx", "zlib", SPDX),
+    ("x11", "spdx", "x11", SPDX),
+    ("postgresql", "spdx", "postgresql", SPDX),
+    ("openssl", "spdx", "openssl", SPDX),
+    ("unlicense", "spdx", "unlicense", SPDX),
     ("0bsd", "0bsd", "0bsd"),
     ("0bsd", "bsd", "zero clause bsd|bsd zero clause"),
     ("bsd-2-clause", "bsd", "bsd (2|two) clause|((2|two) clause|simplified) bsd"),
@@ -271,9 +282,10 @@ _TEXTS = (
     ("public-domain", "disclaims", "the author disclaims copyright to this source code"),
 )
 
+# A denial ends with the first word of the licence's name. That is enough to overlap it, and leaves the next alone.
 _DENIALS = (
-    (None, "under", rf"(not|never|no longer) {OFFERED} under (the terms of )?(the |an? )?(gnu )?\S+( \S+)?"),
-    (None, "covered", r"(not|no longer) covered by (the |an? )?(gnu )?\S+( \S+)?"),
+    (None, "under", rf"(not|never|no longer) {OFFERED} under (the terms of )?(the |an? )?(gnu )?\S+"),
+    (None, "covered", r"(not|no longer) covered by (the |an? )?(gnu )?\S+"),
     (None, "domain", "not (yet )?in the public domain"),
     (None, "incompatible", r"incompatible with (the )?(gnu )?\S+"),
 )

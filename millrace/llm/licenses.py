@@ -5,7 +5,8 @@ present are run, so most documents meet few patterns or none. Overlapping matche
 match is suppressed by one of higher priority that overlaps it, and by one of equal priority that
 contains it. Of two matches on the very same words, the earlier rule wins.
 
-Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased.
+*Plain words* are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. The rules see those
+cut further at Unicode's punctuation and spaces, such as curly quotes, and with the copyright sign set apart.
 """
 
 from collections.abc import Sequence
@@ -13,14 +14,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.functions.sql import array, literal, struct
-from millrace.llm.license_rules import CONFIDENCE, RULES, Rule
+from millrace.llm.license_rules import CONFIDENCE, PHRASE, RULES, STOCK_PHRASES, Rule
 from millrace.llm.text_sql import ALPHANUMERIC, ascii_lower, let, located_matches
 
+_SEPARATOR = r"[[^\x00-\x7F]&&[\p{P}\p{Z}\p{Cf}®™]]"
+
+
+def _rule_words(text: str, plain_words: str) -> str:
+    """Most texts have no separator beyond ASCII, and are not cut a second time."""
+    spaced = f"replace(regexp_replace({text}, {literal(_SEPARATOR)}, ' '), '©', ' © ')"
+    recut = f"regexp_extract_all({spaced}, {literal(ALPHANUMERIC)}, 0)"
+    return f"if({text} RLIKE {literal(f'[©{_SEPARATOR}]')}, {recut}, {plain_words})"
+
 
 def _spaces(text: str) -> str:
     return f"(octet_length({text}) - octet_length(replace({text}, ' ')))"
 
 
+def _whole_words(rule: Rule) -> str:
+    """The costly look back is tried only where the pattern itself matches."""
+    context = f"(?={rule.pattern})(?<={rule.context})" if rule.context else ""
+    return f"(?<![^ ]){context}(?:{rule.pattern})(?![^ ])"
+
+
 def _rule_table(rules: Sequence[Rule]) -> str:
     return array(
         struct(
@@ -29,7 +45,7 @@ def _rule_table(rules: Sequence[Rule]) -> str:
                 "priority": str(rule.priority),
                 "label": f"string({literal(rule.label)})",
                 "keyword": literal(rule.keyword),
-                "pattern": literal(f"(?<![^ ])(?:{rule.pattern})(?![^ ])"),
+                "pattern": literal(_whole_words(rule)),
             }
         )
         for number, rule in enumerate(rules)
@@ -78,23 +94,27 @@ def _resolved(matches: str) -> str:
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per document: ``n_words``, all ``matches``, the sorted ``labels`` of those that stand, and a ``score``.
+    """Per document: all ``matches``, the sorted ``labels`` of those that stand, and a ``score``.
 
     A match has its first and last word, counted from 0, its rule's number, priority and label, and whether
-    it is ``suppressed``. The score is the confidence of the strongest label, or 0 without one. A null or
-    empty text has no words and no matches. Rows are scanned one by one, so streams work too.
+    it is ``suppressed``. The score is the confidence of the strongest label, or 0 without one.
+    ``n_words`` and ``stock_phrases`` are on plain words: their number, and the matches of the three stock phrases.
+    A null or empty text has no words and no matches. Rows are scanned one by one, so streams work too.
     """
     confidence = f"map({', '.join(f'{priority}, {literal(value)}' for priority, value in CONFIDENCE.items())})"
     report = {
         "n_words": "bigint(size(_words))",
+        "stock_phrases": _matches("_words", [Rule(PHRASE, *phrase) for phrase in STOCK_PHRASES]),
         "matches": "_found",
         "labels": "sort_array(array_distinct(_standing.label))",
         "score": f"coalesce({confidence}[array_max(_standing.priority)], 0D)",
     }
     scanned = let(
         array([struct(report)]),
-        _words=f"regexp_extract_all({ascii_lower("coalesce(text, '')")}, {literal(ALPHANUMERIC)}, 0)",
-        _found=_resolved(_matches("_words", rules)),
+        _text=ascii_lower("coalesce(text, '')"),
+        _words=f"regexp_extract_all(_text, {literal(ALPHANUMERIC)}, 0)",
+        _terms=_rule_words("_text", "_words"),
+        _found=_resolved(_matches("_terms", rules)),
         _standing="filter(_found, _own -> NOT _own.suppressed AND _own.label IS NOT NULL)",
     )
     return docs.selectExpr("doc_id", "string(text) AS text").selectExpr("doc_id", f"inline({scanned})")

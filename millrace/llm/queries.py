@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.functions.sql import literal
 from millrace.llm.decontamination import find_contamination
 from millrace.llm.language_model import NgramSettings, score_documents
-from millrace.llm.license_rules import STOCK_PHRASES
 from millrace.llm.licenses import scan_licenses
 from millrace.llm.main_text import extract_main_text, fit_block_tree
 from millrace.llm.mixing import Mix, cycled_weights, plan_mix
@@ -106,10 +105,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels. The places of the three stock phrases count even where they are suppressed."""
+    """Each document's licence labels. The three stock phrases count even where their rules are suppressed."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir))
-    base = f"filter(matches, found -> found.rule_no < {len(STOCK_PHRASES)})"
-    return scanned.selectExpr("*", f"{base} AS base").selectExpr(
+    return scanned.withColumnRenamed("stock_phrases", "base").selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) AS n_base",

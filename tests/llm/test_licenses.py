@@ -3,6 +3,7 @@
 import random
 import re
 import re._parser as regex_syntax
+import unicodedata
 
 from millrace.llm import queries
 from millrace.llm.license_rules import NAME, RULES, STOCK_PHRASES, VERSION, Rule
@@ -25,6 +26,41 @@ NOTICES = {
     "This file is not licensed under the GNU General Public License.": [],
     "Er kam mit dem Hund, and Tom accby the occ by chance": [],
     "all rights reservedé": [],
+    # Denials and expressions.
+    "Not released under MIT; Apache License 2.0 applies.": ["apache-2.0"],
+    "No longer distributed under the GNU Lesser General Public License; BSD 3-Clause now.": ["bsd-3-clause"],
+    "Not covered by GPLv3. ISC License.": ["isc"],
+    "This song is not yet in the public domain.": [],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+    "// SPDX-License-Identifier: (MIT-0 AND Zlib) OR BSD-2-Clause OR ISC": ["bsd-2-clause", "isc", "mit-0", "zlib"],
+    "SPDX-License-Identifier: GPL-2.0 WITH Classpath-exception-2.0": ["classpath-exception", "gpl-2.0"],
+    # Punctuation beyond ASCII.
+    "See the “MIT License”.": ["mit"],
+    "©2021 Acme Corp": ["copyright"],
+    "Apache\u00a0License\u00a02.0 — «CC\u202fBY\u2011SA»": ["apache-2.0", "cc-by-sa"],
+    # One notice of each further family.
+    "Alle Rechte vorbehalten.": ["reserved"],
+    "Tous droits réservés.": ["reserved"],
+    "Todos los derechos reservados.": ["reserved"],
+    "Available under the MIT-0 license.": ["mit-0"],
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+    "Made available under the Eclipse Public License v2.0.": ["epl-2.0"],
+    "The typeface comes with the SIL Open Font License, Version 1.1.": ["ofl-1.1"],
+    "Map data is offered under the Open Database License (ODbL).": ["odbl"],
+    "Quelle: Datenlizenz Deutschland – Namensnennung": ["dl-de"],
+    "Marked with CC0 1.0 Universal.": ["cc0"],
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": ["cc-by-nc-nd"],
+    "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+    "Use is governed by the Business Source License.": ["busl"],
+    "No part of this book may be reproduced. For educational use only.": ["no-copying", "research-only"],
+    "This page may not be used to train AI.": ["no-ai-training"],
+    # Everyday sentences that hold keywords.
+    "She studied at MIT and flew an Apache; the general public saw her artistic license as a fault.": [],
+    "The study released MIT figures on the eclipse, and all tables are reserved under the oak.": [],
+    "Finanzierung mit 0 % Zinsen": [],
+    "Der General kam mit 2,0 Promille, alle Rechte der Gäste blieben gewahrt.": [],
+    "La porte est ouverte, l'art est libre et les droits de l'homme sont pour tous.": [],
+    "El general habló de los derechos de todos y de los asientos reservados.": [],
 }
 
 
@@ -55,11 +91,14 @@ def spelled(pattern: str, chance: random.Random) -> str:
 
 def plain_matches(text, rules=RULES) -> list[tuple]:
     """Every rule on every text, and every match against every other."""
-    line = " ".join(plain.normal_words(text))
+    kinds = ((char, unicodedata.category(char)) for char in text or "")
+    spaced = "".join(" " if kind.startswith(("P", "Z", "Cf")) or char in "®™" else char for char, kind in kinds)
+    line = " ".join(plain.normal_words(spaced.replace("©", " © ")))
     found = [
         (line[: match.start()].count(" "), line[: match.end()].count(" "), number, rule.priority, rule.label)
         for number, rule in enumerate(rules)
         for match in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", line)
+        if not rule.context or re.search(f"(?:{rule.context})$", line[: match.start()])
     ]
 
     def beats(other, own) -> bool:
@@ -75,13 +114,14 @@ def test_every_match_of_a_rule_has_its_keyword_and_survives_normalising():
     assert len(RULES) >= 200
     for rule in RULES:
         for text in {spelled(rule.pattern, chance) for _ in range(40)}:
-            assert plain.normal_words(text) == text.split(" ") and rule.keyword in text.split(" "), (rule, text)
+            assert plain.normal_words(text) == text.split(" "), (rule, text)
+            assert rule.keyword in (spelled(rule.context, chance) + text).split(" "), (rule, text)
 
 
 def test_notices_get_their_most_specific_label(spark):
     docs = plain.frame(spark, [(number, text, None) for number, text in enumerate(NOTICES)])
     scanned = scan_licenses(docs)
-    assert_rows(scanned.select("doc_id", "labels"), enumerate(NOTICES.values()))
+    assert dict(zip(NOTICES, (row.labels for row in sorted(scanned.collect())))) == NOTICES
     assert all((row.score > 0) == bool(row.labels) and row.score <= 1 for row in scanned.collect())
 
 
@@ -91,7 +131,7 @@ def test_gated_scan_equals_running_every_rule(spark):
         (number, " ".join(spelled(rule.pattern, chance) for rule in chance.choices(RULES, k=30)), "")
         for number in range(40)
     ]
-    rows += plain.ODD_DOCS
+    rows += [*plain.ODD_DOCS, *((number, text, "") for number, text in enumerate(NOTICES, 100))]
     scanned = scan_licenses(plain.with_clashes(plain.frame(spark, rows))).collect()
     wanted = [(doc_id, len(plain.normal_words(text)), plain_matches(text)) for doc_id, text, _ in rows]
     found = [(row.doc_id, row.n_words, list(map(tuple, row.matches))) for row in scanned]
@@ -110,6 +150,12 @@ def test_a_long_text_full_of_notices_and_an_empty_table(spark):
     assert scan_licenses(plain.frame(spark, [])).collect() == []
 
 
+def test_stock_phrases_are_counted_on_plain_words(spark):
+    (row,) = scan_licenses(plain.frame(spark, [(1, "a—b “CC BY” or CC BY", "")])).collect()
+    assert (row.n_words, [found.first_word for found in row.stock_phrases]) == (6, [4])
+    assert [found.first_word for found in row.matches] == [2, 5]
+
+
 def test_the_query_counts_stock_phrases_in_the_jvm(spark, odd_dir):
     wanted = []
     for row in stored_rows(odd_dir, "documents"):
