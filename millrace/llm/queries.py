@@ -19,6 +19,8 @@ from millrace.llm.near_duplicates import near_duplicate_components
 from millrace.llm.page_examples import labelled_pages
 from millrace.llm.quality import judge_quality
 from millrace.llm.repeated_passages import remove_repeats
+from millrace.llm.secret_examples import labelled_findings
+from millrace.llm.secret_scan import fit_secret_forest, scan_secrets
 from millrace.llm.token_files import read_tokens, write_tokens
 from millrace.llm.web_archive import write_archive
 from millrace.runtime import scratch_folder, spread
@@ -77,6 +79,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a secret, judged by a forest that has learnt from the example findings alone."""
+    return scan_secrets(read_corpus_table(spark, data_dir), fit_secret_forest(labelled_findings(spark)))
+
+
 def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 13 words of an earlier one, and a digest of the words that stay."""
     kept_words = f"trim(regexp_replace(text, {literal(r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]')}, ' '))"

@@ -7,7 +7,8 @@ neighbouring words. Candidates, features and the forest's votes are all SQL func
 is one pass in the JVM without a shuffle.
 
 An assigned value is quoted or follows ``=`` directly. After a name with a word like "password" or "token"
-in it, it may also stand unquoted after ``=`` or ``:`` with blanks around them, as in YAML and INI files.
+in it, it may also stand unquoted after ``=`` or ``:`` with blanks around them, as in YAML and INI files, be
+as short as six characters, or be a quoted phrase. In a URL, the password and each parameter stand alone.
 
 A *finding* is a row of ``path``, ``before``, ``value`` and ``after``; a null in them counts as empty.
 """
@@ -16,7 +17,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -29,21 +30,28 @@ MAX_TRAINING_ROWS = 10_000
 
 _FINDING = ("path", "before", "value", "after")
 _SHORTEST_CANDIDATE = 6
-_SECRET_WORDS = "(?i)secret|token|passw|pwd|credential|auth|bearer|private|key"
+_SECRET_WORDS = "(?i)secret|token|passw|passphrase|pwd|credential|auth|bearer|private|key"
 _BLANKS = rf"[ \t]{{0,{CONTEXT_CHARS}}}"
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 _VALUE = r"[\p{Graph}&&[^\"'`,;]]"
-_QUOTED_VALUE = rf"(?<=[\"'])(?<=[=:]{_BLANKS}.){_VALUE}{{8,}}+(?=[\"'])"
-_BARE_VALUE = rf"(?<==){_VALUE}{{8,}}+"
+_URL = r"(?:[\w+.-]++:){0,2}//"
+_AFTER_PARAMETER = rf"[?&][\w.-]{{1,{CONTEXT_CHARS}}}="
+_OPENING_QUOTE = rf"(?<=[\"'])(?<=[=:]{_BLANKS}.)(?!{_URL})"
+_QUOTED_VALUE = rf"{_OPENING_QUOTE}{_VALUE}{{8,}}+(?=[\"'])"
+_BARE_VALUE = rf"(?<==)(?<!{_AFTER_PARAMETER})(?!{_URL}){_VALUE}{{8,}}+"
+_PARAMETER = rf"(?<==)(?<={_AFTER_PARAMETER})[{_VALUE}&&[^&#<>)]]{{8,}}+"
 _URL_PASSWORD = rf"(?<=:)[\p{{Graph}}&&[^@/:]]{{{_SHORTEST_CANDIDATE},}}+(?=@)"
 _SECRET_NAME = rf"(?:{_SECRET_WORDS})[\w.-]{{0,{CONTEXT_CHARS}}}[\"']?"
 # A URL or a further assignment is not taken whole, so that the credential within it is found.
-_NESTED = rf"(?:[\w+.-]++:){{0,2}}//|[\w.(-]++={_VALUE}{{8}}"
+_NESTED = rf"{_URL}|[\w.(-]++={_VALUE}{{8}}"
+_SETS_SECRET = rf"{_SECRET_NAME}{_BLANKS}[=:]{_BLANKS}"
 # An unquoted YAML or INI value. The first look back is cheap, and spares ordinary words the long one.
-_SETTING = rf"(?<=:|[=: \t][ \t])(?={_VALUE}{{8}})(?<={_SECRET_NAME}{_BLANKS}[=:]{_BLANKS})(?!{_NESTED}){_VALUE}++"
+_SETTING = rf"(?<=[=:]|[=: \t][ \t])(?={_VALUE}{{{_SHORTEST_CANDIDATE}}})(?<={_SETS_SECRET})(?!{_NESTED}){_VALUE}++"
+_PHRASE = rf"{_OPENING_QUOTE}(?<={_SETS_SECRET}.)[^\"'\r\n]{{{_SHORTEST_CANDIDATE},}}+(?=[\"'])"
 # Sixteen or more token characters, with a digit or a capital after the first.
 _OPAQUE_TOKEN = rf"(?={_TOKEN_CHAR}{{16}})(?=.[a-z+/_-]*+[A-Z0-9]){_TOKEN_CHAR}++={{0,2}}"
-CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{_QUOTED_VALUE}|{_BARE_VALUE}|{_URL_PASSWORD}|{_SETTING}|{_OPAQUE_TOKEN})"
+_FORMS = _QUOTED_VALUE, _PHRASE, _PARAMETER, _BARE_VALUE, _URL_PASSWORD, _SETTING, _OPAQUE_TOKEN
+CANDIDATE = f"(?<!{_TOKEN_CHAR})(?:{'|'.join(_FORMS)})"
 
 # Words of English and of program text, of which identifiers and placeholders are made and random keys are not.
 DICTIONARY = tuple(
@@ -63,6 +71,8 @@ DICTIONARY = tuple(
 )
 
 _HARMLESS_WORDS = r"(?i)sha\d|md5|hash|sum\b|digest|commit|revision|etag|integrity|uuid|version|card|order|trace"
+# What leads up to keys that are no secrets, and to embedded files.
+_OPEN_DATA = r"(?i)((pub|public|cache|primary|foreign|sort|partition)[_ -]?key|ssh-\w+|base64|image|thumbnail)\W{1,8}$"
 _PLACEHOLDER_WORDS = "(?i)example|sample|dummy|fake|placeholder|your|change|xxxx"
 
 
@@ -87,11 +97,14 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "digit_share": per_char("[0-9]"),
         "upper_share": per_char("[A-Z]"),
         "separator_share": per_char("[-_/.]"),
-        "dictionary_coverage": f"1 - length({unknown}) / greatest(length(value), 1)",
+        "blank_share": per_char(" "),
+        "dictionary_coverage": f"(length(value) - length({unknown})) / greatest(length(value), 1)",
         "path_is_example": has("path", r"(?i)test|example|sample|fixture|mock|docs?/|\.md$"),
         "path_is_settings": has("path", r"(?i)\.env|conf|settings|secret|credential|deploy|\.(ya?ml|ini|properties)$"),
         "path_is_generated": has("path", r"(?i)lock|vendor|node_modules|dist/|\.sum$|\.min\."),
         "secret_word_adjacent": has("before", rf"({_SECRET_WORDS})\w*[ \t]*\W{{1,6}}[ \t]*[\"']?$"),
+        "password_word_adjacent": has("before", r"(?i)(pass|pwd)\w*\W+$"),
+        "open_data_adjacent": has("before", _OPEN_DATA),
         "secret_word_near": has("before", _SECRET_WORDS),
         "harmless_word_near": has("before", _HARMLESS_WORDS),
         "placeholder_word_near": has("concat(before, value, after)", _PLACEHOLDER_WORDS),
@@ -100,7 +113,8 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _with_features(findings: DataFrame, dictionary: Sequence[str], *kept: str) -> DataFrame:
+def with_features(findings: DataFrame, dictionary: Sequence[str], *kept: str) -> DataFrame:
+    """Findings, and their ``kept`` columns, with the array of ``features`` that the forest sees."""
     filled = findings.selectExpr(*kept, *(f"coalesce({name}, '') AS {name}" for name in _FINDING))
     return filled.selectExpr("*", f"{array(f'double({sql})' for sql in _features(dictionary).values())} AS features")
 
@@ -114,6 +128,13 @@ class SecretForest:
     depth: int
     dictionary: Sequence[str]
 
+    @classmethod
+    def of(cls, model: RandomForestClassificationModel, dictionary: Sequence[str] = DICTIONARY) -> "SecretForest":
+        """The trees of a model that MLlib has fitted on ``with_features``."""
+        nodes, lines = [], iter(model.toDebugString.splitlines())
+        roots = [_read_tree(lines, nodes) for line in lines if line.lstrip().startswith("Tree ")]
+        return cls(nodes, roots, model.getMaxDepth(), dictionary)
+
     def vote_share(self, features: str) -> str:
         """SQL for the share of trees that take a feature array for a secret's."""
         table = array(
@@ -146,21 +167,18 @@ def fit_secret_forest(
 ) -> SecretForest:
     """Train on findings with a boolean ``is_secret``; rows where it is null are left out.
 
-    At most ``max_training_rows`` are used, drawn by a hash of their content. Findings of a single class give a
-    forest that always answers that class, and none at all give one that lets every candidate through.
+    At most ``max_training_rows`` are used, drawn by a hash of their content. Findings without both secrets and
+    false positives are refused, since the forest would give every candidate the same verdict.
     """
     findings = labelled.where("is_secret IS NOT NULL").select(*_FINDING, "is_secret")
     drawn = findings.selectExpr("*", f"xxhash64({seed}, *) AS draw").orderBy("draw").limit(max_training_rows)
-    described = _with_features(drawn, dictionary, "is_secret")
+    described = with_features(drawn, dictionary, "is_secret")
     sample = materialize(described.selectExpr("features", "double(is_secret) AS label"), "secret-features")
-    classes = [label for (label,) in sample.select("label").distinct().collect()]
-    if len(classes) < 2:
-        return SecretForest([], [-1 - all(classes)], 0, dictionary)
+    if sample.select("label").distinct().count() < 2:
+        raise ValueError("The labelled findings need both secrets and false positives")
     examples = sample.withColumn("features", array_to_vector("features"))
-    model = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(examples)
-    nodes, lines = [], iter(model.toDebugString.splitlines())
-    roots = [_read_tree(lines, nodes) for line in lines if line.lstrip().startswith("Tree ")]
-    return SecretForest(nodes, roots, max_depth, dictionary)
+    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+    return SecretForest.of(learner.fit(examples), dictionary)
 
 
 def _with_context(matches: str) -> str:
@@ -201,7 +219,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
 def judge_findings(findings: DataFrame, forest: SecretForest, *kept: str) -> DataFrame:
     """Findings, and their ``kept`` columns, with the forest's ``probability`` that each is a secret."""
-    described = _with_features(findings, forest.dictionary, *kept)
+    described = with_features(findings, forest.dictionary, *kept)
     return described.selectExpr("* EXCEPT (features)", f"{forest.vote_share('features')} AS probability")
 
 

@@ -3,14 +3,29 @@
 import random
 import re
 import string
+from itertools import groupby, pairwise
 
 import pytest
-
-from millrace.llm.secret_scan import DICTIONARY, find_candidates, fit_secret_forest, judge_findings, scan_secrets
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+
+from millrace.llm.queries import secret_findings
+from millrace.llm.secret_examples import labelled_findings
+from millrace.llm.secret_scan import (
+    DICTIONARY,
+    SecretForest,
+    find_candidates,
+    fit_secret_forest,
+    judge_findings,
+    scan_secrets,
+    with_features,
+)
 from tests.llm import plain
-from tests.support import assert_rows
+from tests.support import assert_rows, stored_rows
 
 FINDINGS = "path string, before string, value string, after string, is_secret boolean"
+OPEN_NAMES = ("pubkey", "publickey", "cachekey", "partitionkey", "ssh-rsa", "base64", "image", "thumbnail")
 
 
 def made_up_findings(seed: int, count: int) -> list[tuple]:
@@ -104,9 +119,115 @@ def test_a_scan_is_one_pass_in_the_jvm(spark, forest, small_dir):
     assert not re.search("Python|Arrow|Pandas|RDD|UDF|Exchange", plan.toString())
 
 
-@pytest.mark.parametrize(("labels", "verdict"), [([], True), ([True], True), ([False, None], False)])
-def test_too_few_labels_give_a_constant_verdict(spark, labels, verdict):
-    forest = fit_secret_forest(plain.frame(spark, [("", "", "x", "", label) for label in labels], FINDINGS))
-    report = scan_secrets(plain.frame(spark, [(1, "a=12345678", "")]), forest)
-    assert [row.is_secret for row in report.collect()] == [verdict]
+@pytest.mark.parametrize("labels", [[], [True], [False, None]])
+def test_findings_of_one_class_are_refused(spark, labels):
+    with pytest.raises(ValueError, match="both secrets and false positives"):
+        fit_secret_forest(plain.frame(spark, [("", "", "x", "", label) for label in labels], FINDINGS))
+
+
+def test_an_empty_table(spark, forest):
     assert scan_secrets(plain.frame(spark, []), forest).collect() == []
+
+
+def plain_features(path, before, value, after) -> list[float]:
+    """The features, character by character."""
+    path, before, after = ((text or "").lower() for text in (path, before, after))
+    classes = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    kinds = "".join(next(("aA0"[no] for no, members in enumerate(classes) if char in members), "?") for char in value)
+    sounds = ["v" if char.lower() in "aeiou" else "c" if kind in "aA" else "?" for char, kind in zip(value, kinds)]
+    steps, covered, place = ["".join(pair) for pair in pairwise(kinds)], 0, 0
+    while place < len(value):
+        longest = max((len(word) for word in DICTIONARY if value.lower().startswith(word, place)), default=0)
+        covered, place = covered + longest, place + max(longest, 1)
+    counts = [
+        len(list(groupby(kinds))),
+        sum(step in ("0a", "0A", "a0", "A0") for step in steps),
+        steps.count("aA"),
+        sum(set(pair) == {"v", "c"} for pair in pairwise(sounds)),
+        sum(one == other for one, other in pairwise(value)),
+        *(kinds.count(kind) for kind in "0A"),
+        *(sum(char in marks for char in value) for marks in ("-_/.", " ")),
+        covered,
+    ]
+
+    def has(text: str, words: str) -> bool:
+        return any(word in text for word in words.split())
+
+    secret_words = "secret token passw passphrase pwd credential auth bearer private key"
+    name = before.rstrip(" =:\"',")
+    last_word = re.split(r"\W", name)[-1] * (name != before)
+    flags = [
+        has(path, "test example sample fixture mock doc/ docs/") or path.endswith(".md"),
+        has(path, ".env conf settings secret credential deploy") or path.endswith((".yml", ".yaml", ".ini")),
+        has(path, "lock vendor node_modules dist/ .min.") or path.endswith(".sum"),
+        has(last_word, secret_words),
+        has(last_word, "pass pwd"),
+        name.replace("_", "").endswith(OPEN_NAMES),
+        has(before, secret_words),
+        has(before, "sha2 sha5 md5 hash checksum digest commit revision etag integrity uuid version card order trace"),
+        has(before + value.lower() + after, "example sample dummy fake placeholder your change xxxx"),
+        before.removesuffix('"').removesuffix("'").rstrip().endswith(("=", ":")),
+        after.startswith("@"),
+    ]
+    return [len(value), *(count / max(len(value), 1) for count in counts), *map(float, flags)]
+
+
+def test_features_and_votes_match_plain_python_and_the_fitted_trees(spark):
+    rows = [*map(tuple, labelled_findings(spark, 300).collect()), (None, None, "", None, False)]
+    findings = plain.frame(spark, [(number, *row) for number, row in enumerate(rows)], f"number bigint, {FINDINGS}")
+    features = [plain_features(*row[:4]) for row in rows]
+    described = with_features(findings, DICTIONARY, "number", "double(is_secret) AS label")
+    assert_rows(described.select("number", "features"), enumerate(features))
+    examples = described.where("number < 150").withColumn("features", array_to_vector("features"))
+    model = RandomForestClassifier(numTrees=3, seed=1).fit(examples)
+    trees = model.trees
+    shares = [sum(tree.predict(Vectors.dense(own)) for tree in trees) / 3 for own in features[150:]]
+    judged = judge_findings(findings.where("number >= 150"), SecretForest.of(model), "number")
+    assert len(set(shares)) == 4
+    assert_rows(judged.select("number", "probability"), enumerate(shares, 150))
+
+
+@pytest.fixture(scope="module")
+def example_forest(spark):
+    return fit_secret_forest(labelled_findings(spark))
+
+
+def test_the_example_forest_flags_exactly_the_tokens_in_the_sample_documents(spark, example_forest, data_dir):
+    planted = {
+        (row["doc_id"], match.start(1))
+        for row in stored_rows(data_dir, "documents")
+        for match in re.finditer(r'(?i)token = "([0-9a-f]{40})"', row["text"])
+    }
+    report = scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"), example_forest).collect()
+    assert {(row.doc_id, row.start) for row in report if row.is_secret} == planted
+    assert len(report) > 2 * len(planted) > 0
+
+
+def test_the_example_forest_on_hand_written_lines(spark, example_forest):
+    key, encoded = "9f2c41d07be35a68c1904e7fd23ab85c60e1f974", "Zk39dLq0Vb7xPw21mA+Qe8RtY5uHs4JcN6oG/1fWzXb2KpD7aMv0"
+    named = [("GITHUB_ACCESS_TOKEN", key), ("TWILIO_AUTH_TOKEN", key[:32]), ("token", key), ("private_key", encoded)]
+    cases = {form.format(name, value): [value] for name, value in named for form in ("{}={}", '{} = "{}"')}
+    leads = "password: ", "password = ", "password        =  "
+    cases |= {lead + value: [value] for lead in leads for value in ("Tr0ub4dor&3", "S3cr3t!pass", "hunter2")}
+    cases |= {lead + value: [] for lead in leads for value in ("changeme", "<insert-password>", "required")}
+    cases |= {
+        'passphrase = "correct horse battery staple"': ["correct horse battery staple"],
+        f'url = "https://maps.invalid/v2/find?city=Lisbon&key={key}&format=geojson"': [key],
+        f"RELEASE_COMMIT_HASH={key}": [],
+        f"fixed in commit {key}": [],
+        f'public_key = "{encoded}"': [],
+        f"ssh-ed25519 AAAAC3NzaC1lZDI1NTE5{encoded} me@host": [],
+        f'cache_key = "{key}"': [],
+        f'<img src="data:image/png;base64,iVBORw0KGgoAAAANSUhEUg{encoded}==">': [],
+    }
+    texts = plain.frame(spark, [(number, text, "src/app.py") for number, text in enumerate(cases)])
+    found = scan_secrets(texts, example_forest).where("is_secret").collect()
+    flagged = [[text[row.start :][: row.length] for row in found if row.doc_id == no] for no, text in enumerate(cases)]
+    assert dict(zip(cases, flagged)) == cases
+
+
+def test_a_text_gets_the_same_verdict_alone_and_among_many(spark, example_forest, tmp_path):
+    own = (0, 'token = "9f2c41d07be35a68c1904e7fd23ab85c60e1f974" and 7be35a68c1904e7fd23ab85c60e1f9749f2c41d0', "web")
+    plain.frame(spark, [own]).write.parquet(f"{tmp_path}/documents.parquet")
+    crowd = plain.frame(spark, [own, *((number, "other words", "web") for number in range(1, 10_000))])
+    assert_rows(secret_findings(spark, str(tmp_path)), scan_secrets(crowd, example_forest).collect())
