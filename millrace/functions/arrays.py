@@ -1,5 +1,6 @@
 """Arrow batches and NumPy matrices, for use inside tasks."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,15 +24,15 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(n_rows + 1) * width, pa.int32()), matrix.ravel())
 
 
-def regroup(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    """The same rows in tables of exactly ``n_rows``, but for the last, however Spark had cut them."""
+def regroup(batches: Iterable[pa.RecordBatch], n_rows: int, n_bytes: float = math.inf) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``, however Spark had cut them. A table ends early once it has ``n_bytes``."""
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
         n_held += len(batch)
-        while n_held >= n_rows:
+        while n_held >= n_rows or (n_held and n_bytes < math.inf and sum(own.nbytes for own in held) >= n_bytes):
             table = pa.Table.from_batches(held)
             yield table.slice(0, n_rows)
-            held, n_held = table.slice(n_rows).to_batches(), n_held - n_rows
+            held, n_held = table.slice(n_rows).to_batches(), max(n_held - n_rows, 0)
     if n_held:
         yield pa.Table.from_batches(held)

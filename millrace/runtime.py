@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,10 +13,12 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_scratch_lock = threading.Lock()
+_scratch_lock, _source_lock = threading.Lock(), threading.Lock()
+_sources_known: weakref.WeakKeyDictionary[SparkSession, set[str]] = weakref.WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -97,6 +100,16 @@ def broadcast_model[T](spark: SparkSession, model: T) -> Callable[[], T]:
     return lambda: cloudpickle.loads(shared.value)
 
 
+def registered(spark: SparkSession, source: type[DataSource]) -> str:
+    """The format name of a Python data source, which Spark looks up in both the given and the active session."""
+    with _source_lock:
+        for session in {spark, SparkSession.active()}:
+            if source.name() not in (known := _sources_known.setdefault(session, set())):
+                session.dataSource.register(source)
+                known.add(source.name())
+    return source.name()
+
+
 def struct_type(schema: StructType | str) -> StructType:
     """A schema object from either a schema object or its DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,7 +1,7 @@
 """Access to shared storage: through Hadoop while planning, through Arrow inside tasks."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Buffer, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -31,6 +31,25 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in found)
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A name that changes when a file at or below ``path`` is added, removed or written again. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0])
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is no folder."""
+    filesystem, location = _hadoop(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
+def move_to_new_name(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its name, which nothing may have yet."""
+    filesystem, location = _hadoop(spark, path)
+    if filesystem.exists(location) or not filesystem.rename(_hadoop(spark, draft)[1], location):
+        raise FileExistsError(f"Cannot create {path}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, and its parent folders, without a Spark job."""
     filesystem, location = _hadoop(spark, path)
@@ -38,15 +57,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def commit_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Like ``write_bytes``, but the file appears complete or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex[:8]}.draft"
-    write_bytes(spark, draft, content)
-    filesystem, location = _hadoop(spark, path)
-    if not filesystem.rename(_hadoop(spark, draft)[1], location):
-        raise OSError(f"Cannot create {path}")
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or ``None`` if there is none."""
     filesystem, location = _hadoop(spark, path)
@@ -80,12 +90,13 @@ class FileWriter:
         """Whether an earlier attempt has finished this file."""
         return self._filesystem.get_file_info(f"{self._root}/{name}").type == FileType.File
 
-    def write(self, name: str, content: bytes) -> None:
-        """Put ``content`` under a relative name whose folder exists."""
+    def write(self, name: str, *content: Buffer) -> None:
+        """Put the pieces of ``content``, end to end, under a relative name whose folder exists."""
         if ".." in name.split("/"):
             raise ValueError(f"The file name {name!r} leads out of its folder")
         with self._filesystem.open_output_stream(self._draft, compression=None) as stream:
-            stream.write(content)
+            for piece in content:
+                stream.write(piece)
         self._filesystem.move(self._draft, f"{self._root}/{name}")
 
 

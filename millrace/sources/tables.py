@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import press, wine
+from millrace.sources.filesystem import files_version
 
 # A backlog is worked off in micro-batches of this many files, each of which is kept once done.
 FILES_PER_BATCH = 10_000
@@ -52,6 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the table's present content, made without reading it."""
+    return files_version(spark, f"{data_dir}/{name}.parquet")
+
+
 def stream_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
