@@ -12,8 +12,9 @@ from millrace.functions.sql import literal
 from millrace.operators.inference import Encoder, embed
 from millrace.operators.ordering import latest
 from millrace.operators.validation import CheckFailed
+from millrace.operators.vector_index import VectorIndex
 from millrace.runtime import concurrently, materialize
-from millrace.sources.store import MergedTable
+from millrace.sources.snapshots import Snapshot
 
 DIMENSIONS = 384
 
@@ -40,27 +41,27 @@ def current_entries(updates: DataFrame, dimensions: int = DIMENSIONS) -> DataFra
 class VectorCollection:
     """The collection in ``folder``, which the first upsert creates.
 
-    The highest ``update_id`` of a key wins, so batches may come in any order and more than once.
+    The highest ``update_id`` of a key wins, so batches may come in any order and more than once. A batch
+    rewrites only the buckets of the keys that it changes; see ``Snapshot`` for ``n_buckets``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dimensions: int = DIMENSIONS) -> None:
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, folder: str, dimensions: int = DIMENSIONS, n_buckets: int | None = None
+    ) -> None:
+        self._spark, self._folder = spark, folder
         self._dimensions = dimensions
         self._is_valid = _is_valid(dimensions)
-        self._entries = MergedTable(spark, f"{folder}/entries", _SCHEMA, ["doc_key"], _newest)
-        self._quarantine = MergedTable(spark, f"{folder}/quarantine", _SCHEMA, ["update_id"], DataFrame.distinct)
+        self._entries = Snapshot(spark, f"{folder}/entries", _SCHEMA, ["doc_key"], "update_id", n_buckets)
+        self._quarantine = Snapshot(spark, f"{folder}/quarantine", _SCHEMA, ["update_id"], "update_id")
 
-    def upsert(self, updates: DataFrame, batch_no: int | None = None) -> None:
-        """Merge the valid updates; quarantine those without a key or a whole, finite vector.
-
-        A stream passes its ``batch_no``, so that a replayed batch is not even written again.
-        """
-        updates = updates.select(*_COLUMNS)
+    def upsert(self, updates: DataFrame) -> None:
+        """Merge the valid updates; quarantine those without a key or a whole, finite vector."""
+        invalid = updates.select(*_COLUMNS).where(f"NOT ({self._is_valid})").dropDuplicates(["update_id"])
         concurrently(
             self._spark,
             [
-                partial(self._entries.merge, updates.where(self._is_valid), batch_no),
-                partial(self._quarantine.merge, updates.where(f"NOT ({self._is_valid})"), batch_no),
+                partial(self._entries.upsert, current_entries(updates, self._dimensions)),
+                partial(self._quarantine.upsert, invalid),
             ],
         )
 
@@ -79,9 +80,8 @@ class VectorCollection:
     def upsert_documents(self, documents: DataFrame, make_encoder: Callable[[], Encoder]) -> None:
         """Embed and upsert rows of ``doc_key`` and ``doc_text``, of which repeats must be copies.
 
-        Only new and changed texts reach the encoder, and they are found before vectors exist, so
-        no vector is shuffled. If there are none, nothing is written. The encoder must be the one
-        that filled the collection.
+        Only new and changed texts reach the encoder. If there are none, nothing is written. The encoder
+        must be the one that filled the collection.
         """
         stored = self.entries()
         newest_id = stored.selectExpr("max(update_id)").first()[0]
@@ -95,19 +95,16 @@ class VectorCollection:
         refusal = literal(f"Every document needs a key and an embedding of {self._dimensions} finite values")
         checked = f"if({self._is_valid}, embedding, raise_error({refusal}))"
         embedded = embed(updates, make_encoder, "doc_text").withColumn("embedding", F.expr(checked))
-        self._entries.merge(embedded, is_combined=True)
-
-    def compact(self) -> None:
-        """Rewrite the collection in one piece, which makes searching it a plain scan."""
-        self._entries.compact()
+        self._entries.upsert(embedded)
 
     def entries(self) -> DataFrame:
         """One row per key: ``doc_key``, ``update_id``, ``doc_text`` and ``embedding``."""
         return self._entries.read()
 
-    def version(self) -> int:
-        """A number that changes whenever the entries may have."""
-        return self._entries.n_batches()
+    def index(self, view: Callable[[DataFrame], DataFrame] = lambda entries: entries.drop("update_id")) -> VectorIndex:
+        """An index of a ``view`` of the entries. It is kept with them, and built again only after they have changed."""
+        viewed = view(self.entries())
+        return VectorIndex.kept(viewed, f"{self._folder}/index", f"{self._entries.name()}-{'-'.join(viewed.columns)}")
 
     def quarantined(self) -> DataFrame:
         """The invalid updates, each once."""

@@ -20,11 +20,12 @@ from millrace.functions.keyed_random import random_bits, uniform
 from millrace.functions.sql import columns, literal, quoted
 from millrace.operators.nearest import MAX_BROADCAST_VECTORS, closest_rows, nearest_in_cells
 from millrace.runtime import materialize, scratch_folder
-from millrace.sources.store import current_version, publish, table_writer
+from millrace.sources.store import current_version, publish
 
 _MAX_MEAN_CELL_SIZE = 4096
 # Enough for vectors that lie among the entries. Arbitrary queries may lie far from all of them.
 _PROBES_FROM_INSIDE = 12
+_MIN_ROW_GROUP = 64
 
 
 class _Router:
@@ -86,8 +87,15 @@ class VectorIndex:
         centres = materialize(_draw_centres(entries, level), "centres")
         router = _Router(centres, max_broadcast, level)
         filed = router.route(entries, 1).selectExpr("* EXCEPT (cells)", "cells[0] AS cell")
-        tables = {"centres": centres, "entries": filed.hint("rebalance", "cell").sortWithinPartitions("cell")}
-        path = publish(spark, folder, table_writer(tables))
+
+        def write(path: str) -> None:
+            ordered = filed.hint("rebalance", "cell").sortWithinPartitions("cell")
+            # Parquet skips the row groups without a probed cell, so they are made about as long as a cell.
+            group_rows = min(max(router.n_cells // 4, _MIN_ROW_GROUP), _MAX_MEAN_CELL_SIZE)
+            ordered.write.option("parquet.block.row.count.limit", group_rows).parquet(f"{path}/entries")
+            centres.write.parquet(f"{path}/centres")
+
+        path = publish(spark, folder, write)
         return cls(spark.read.schema(filed.schema).parquet(f"{path}/entries"), router)
 
     @classmethod

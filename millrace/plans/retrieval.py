@@ -6,7 +6,6 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import press
-from millrace.functions.keyed_random import random_bits
 from millrace.functions.rendering import row_text
 from millrace.functions.sql import literal
 from millrace.models import stand_ins
@@ -15,7 +14,7 @@ from millrace.operators.inference import Encoder, embed
 from millrace.operators.nearest import nearest
 from millrace.operators.vector_index import VectorIndex, all_neighbours
 from millrace.runtime import scratch_folder, spread
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, table_version
 
 N_RESULTS = 10
 
@@ -32,6 +31,10 @@ def reading_texts(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("reading_id", f"{row_text(_TEXT_TYPES, ' ')} AS doc_text")
 
 
+def _as_readings(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("bigint(doc_key) AS reading_id", "doc_text", "embedding")
+
+
 def search_readings(
     readings: DataFrame,
     queries: DataFrame,
@@ -49,11 +52,10 @@ def search_readings(
     collection = VectorCollection(readings.sparkSession, folder, dimensions)
     documents = reading_texts(readings).selectExpr("string(reading_id) AS doc_key", "doc_text")
     collection.upsert_documents(documents, make_encoder)
-    entries = collection.entries().selectExpr("bigint(doc_key) AS reading_id", "doc_text", "embedding")
     asked = embed(queries.select("query_id", "query_text"), make_encoder, "query_text")
     if use_index:
-        return VectorIndex.kept(entries, f"{folder}/index", collection.version()).search(asked, k)
-    return nearest(entries, asked, k)
+        return collection.index(_as_readings).search(asked, k)
+    return nearest(_as_readings(collection.entries()), asked, k)
 
 
 def upsert_backlog(collection: VectorCollection, updates: DataFrame, n_batches: int) -> None:
@@ -106,10 +108,10 @@ def vector_nearest_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_nearest_approx(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ten documents near each query vector, found through an index.
 
-    The index is kept in ``folder``, and serves later searches for as long as the updates stay the same.
+    The index is kept in ``folder``, and serves later searches for as long as the files of the updates stay
+    the same. Those searches read only the cells that they probe, and none of the updates.
     """
-    updates = read_table(spark, data_dir, "vector_updates")
-    version = updates.selectExpr(f"sum(CAST({random_bits(0, '*')} AS decimal(20)))").first()[0]
+    version = table_version(spark, data_dir, "vector_updates") if folder else 0
     index = VectorIndex.kept(_entries(spark, data_dir), folder or scratch_folder(spark, "index"), version)
     return index.search(read_table(spark, data_dir, "search_queries"), N_RESULTS)
 

@@ -7,26 +7,20 @@ retention rules. A folder takes one writing application at a time.
 """
 
 import hashlib
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql import quoted
 from millrace.runtime import arrow_table, concurrently, small_table
 from millrace.sources.codecs import encode_parquet
-from millrace.sources.filesystem import commit_bytes, find_paths, read_bytes, write_bytes
+from millrace.sources.filesystem import find_paths, write_bytes
 
 Writer = Callable[[str], object]
 
 _MARKER = "_COMPLETE"
-_FOLD_WIDTH = 16
-# Keys are broadcast as 8-byte hashes.
-_MAX_BROADCAST_KEYS = 2_000_000
 
 
 def serial_name(number: int) -> str:
@@ -80,10 +74,11 @@ class Parts:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The Parquet rows of all complete parts."""
-        return _read_paths(self.spark, list(self.paths().values()), schema)
+        return read_paths(self.spark, list(self.paths().values()), schema)
 
 
-def _read_paths(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+def read_paths(spark: SparkSession, paths: list[str], schema: StructType | str) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
     return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
@@ -128,112 +123,6 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, folder))
 
 
-class MergedTable:
-    """A keyed table that takes batches of changes at a cost that follows the batch, not the table.
-
-    ``combine`` reduces the rows that are equal in ``keys`` to one, for instance the newest or their
-    sum, and must give the same result however they were combined before. Each batch is stored
-    combined and readers combine the batches. Sixteen parts of one size are folded into one, so the
-    parts to read and the rewrites of a row grow only with the logarithm of the number of batches.
-
-    Each change ends with a numbered entry in ``log`` that names the live parts. The newest entry is
-    found by probing numbers, so the parts that were folded away are never listed.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        self._key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-        self._spark, self._folder = spark, folder.rstrip("/")
-        self._last_seen: tuple[int, list[str]] = 0, []
-        self._read = partial(_read_paths, spark, schema=schema)
-        self._combine = combine
-
-    def _entry_path(self, number: int) -> str:
-        return f"{self._folder}/log/{serial_name(number)}"
-
-    def _newest_entry(self) -> tuple[int, list[str]]:
-        """The last number in the log, or 0, and the parts that it names."""
-        (number, names), stride = self._last_seen, 1
-        while stride:
-            entry = read_bytes(self._spark, self._entry_path(number + stride))
-            if entry is None:
-                stride //= 2
-            else:
-                number, names, stride = number + stride, json.loads(entry), 2 * stride
-        self._last_seen = number, names
-        return number, names
-
-    def _live(self) -> dict[range, str]:
-        """The parts that no fold has absorbed, oldest first, by the batches they hold."""
-        paths = [f"{self._folder}/{name}" for name in self._newest_entry()[1]]
-        if not paths:
-            # Tables from before there was a log have only their marked parts.
-            paths = Parts(self._spark, self._folder).paths().values()
-        spans = {range(*map(int, path.rpartition("/")[2].partition(".")[0].split("-"))): path for path in paths}
-        live, covered = {}, 0
-        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
-            if span.stop > covered:
-                live[span], covered = spans[span], span.stop
-        return live
-
-    def _add(self, start: int, stop: int, combined: DataFrame) -> None:
-        name = f"{serial_name(start)}-{serial_name(stop)}.{uuid.uuid4().hex[:8]}"
-        combined.write.parquet(f"{self._folder}/{name}")
-        older = [path.rpartition("/")[2] for span, path in self._live().items() if span.stop <= start]
-        commit_bytes(self._spark, self._entry_path(self._newest_entry()[0] + 1), json.dumps([*older, name]).encode())
-
-    def n_batches(self) -> int:
-        """The number of the next batch."""
-        return max((span.stop for span in self._live()), default=0)
-
-    def merge(self, changes: DataFrame, batch_no: int | None = None, is_combined: bool = False) -> bool:
-        """Merge a batch, creating the table if need be; false if ``batch_no`` was merged before.
-
-        ``is_combined`` promises one row per key, which saves the shuffle.
-        """
-        expected = self.n_batches()
-        batch_no = expected if batch_no is None else batch_no
-        if batch_no < expected:
-            return False
-        self._add(batch_no, batch_no + 1, changes if is_combined else self._combine(changes))
-        width = 1
-        while (batch_no + 1) % (width * _FOLD_WIDTH) == 0:
-            width *= _FOLD_WIDTH
-        if width > 1:
-            self.compact(batch_no + 1 - width)
-        return True
-
-    def compact(self, from_batch_no: int = 0) -> None:
-        """Fold parts into one. Reading a table of a single part needs no shuffle."""
-        due = {span: path for span, path in self._live().items() if span.start >= from_batch_no}
-        if len(due) > 1:
-            first, *_, last = due
-            self._add(first.start, last.stop, self._combine(self._read(list(due.values()))))
-
-    def read(self, keys_where: str = "TRUE") -> DataFrame:
-        """The table with all complete batches applied, or its rows whose keys meet an SQL condition.
-
-        The condition reaches the scans. While the changes since the oldest part are few, only the keys
-        they touch are shuffled.
-        """
-        paths = list(self._live().values())
-        if len(paths) <= 1:
-            return self._read(paths).where(keys_where)
-        oldest, changes = (self._read(some).where(keys_where) for some in (paths[:1], paths[1:]))
-        if changes.count() > _MAX_BROADCAST_KEYS:
-            return self._combine(oldest.union(changes))
-        touched = F.broadcast(changes.selectExpr(f"{self._key_hash} AS _touched"))
-        is_touched = F.expr(f"{self._key_hash} = _touched")
-        revised = self._combine(oldest.join(touched, is_touched, "left_semi").union(changes))
-        return oldest.join(touched, is_touched, "left_anti").unionByName(revised)
-
-
 class FileLoads:
     """Tables fed from source files, where loading a file again replaces all rows that came from it.
 

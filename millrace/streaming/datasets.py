@@ -64,7 +64,7 @@ def pair_arrivals(files: DataFrame, folder: str) -> StreamJob:
 def follow_updates(updates: DataFrame, folder: str, dimensions: int = DIMENSIONS) -> StreamJob:
     """Merge arriving vector updates into the collection in ``folder``; it is the only state."""
     collection = VectorCollection(updates.sparkSession, folder, dimensions)
-    return per_batch(updates, folder, collection.upsert, collection.entries)
+    return per_batch(updates, folder, lambda arrived, _: collection.upsert(arrived), collection.entries)
 
 
 def stream_shard_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.functions.sql import literal
 from millrace.operators.ordering import latest
 from millrace.runtime import is_local
-from millrace.sources.store import MergedTable
+from millrace.sources.store import Parts, serial_name
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,12 +26,20 @@ class StreamJob:
     folder: str
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    needs_rocksdb: bool = False
 
     def _start(self, **trigger: object) -> StreamingQuery:
+        """The query takes a copy of the session's settings, so the choice of a state store need not outlast this."""
+        conf, chosen = self.spark.conf, self.spark.conf.get(_STATE_STORE, None)
         # State that never expires belongs on the executors' disks, not on their heaps.
-        if not is_local(self.spark) and self.spark.conf.get(_STATE_STORE, None) is None:
-            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        if self.needs_rocksdb or not (is_local(self.spark) or chosen):
+            conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        finally:
+            conf.unset(_STATE_STORE)
+            if chosen:
+                conf.set(_STATE_STORE, chosen)
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing new input until the returned query is stopped."""
@@ -59,26 +66,32 @@ def appending(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     return StreamJob(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
-def upserting(aggregate: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    """Keep the table ``folder/rows`` equal to a streaming aggregate, writing only keys that change."""
+def updating(changes: DataFrame, keys: Sequence[str], folder: str, needs_rocksdb: bool = False) -> StreamJob:
+    """Write the rows that a stateful stream changes to ``folder/rows``, as one Parquet part per micro-batch.
 
-    def stamped(changes: DataFrame, batch_no: int) -> DataFrame:
-        return changes.selectExpr("*", f"{literal(batch_no)} AS _batch_no")
+    The current values are in Spark's state, so a batch never reads this table. Readers take each key's last row.
+    """
 
-    def merge(changes: DataFrame, batch_no: int) -> None:
-        if not table.merge(stamped(changes, batch_no), batch_no, is_combined=True):
+    def stamped(rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.selectExpr("*", f"{literal(batch_no)} AS _batch_no")
+
+    def store(rows: DataFrame, batch_no: int) -> None:
+        if parts.paths(serial_name(batch_no)):
             # A replayed batch is already stored, but Spark saves its state only if it is computed.
-            changes.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
+        else:
+            parts.add(serial_name(batch_no), stamped(rows, batch_no).write.parquet)
+
+    def current() -> DataFrame:
+        return latest(parts.read(stamped(changes, 0).schema), keys, "_batch_no").drop("_batch_no")
 
-    spark = aggregate.sparkSession
-    newest = partial(latest, keys=keys, version="_batch_no")
-    table = MergedTable(spark, f"{folder}/rows", stamped(aggregate, 0).schema, keys, newest)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge)
-    return StreamJob(spark, folder, writer, lambda: table.read().drop("_batch_no"))
+    parts = Parts(changes.sparkSession, f"{folder}/rows")
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
+    return StreamJob(changes.sparkSession, folder, writer, current, needs_rocksdb)
 
 
 def per_batch(
     rows: DataFrame, folder: str, store: Callable[[DataFrame, int], None], result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """Hand each micro-batch and its number to ``store``, which must ignore a number it has seen."""
+    """Hand each micro-batch and its number to ``store``, which must add nothing if a batch comes again."""
     return StreamJob(rows.sparkSession, folder, rows.writeStream.foreachBatch(store), result)

@@ -1,24 +1,19 @@
 """Scoring with models and watching them live."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import wine
-from millrace.functions.sql import columns, literal
+from millrace.functions.sql import columns
 from millrace.models.forest import Forest, score
 from millrace.operators.behaviour import CASE, MUST_DIFFER, RESPONSE_DIGEST
-from millrace.operators.ordering import latest
-from millrace.operators.training_runs import PATIENCE, current_evaluations, early_stopping, evaluations
+from millrace.operators.training_runs import PATIENCE, evaluations
 from millrace.plans.scoring import saved_wine_forest
 from millrace.runtime import scratch_folder
-from millrace.sources.store import MergedTable
 from millrace.sources.tables import stream_table
-from millrace.streaming.job import StreamJob, appending, per_batch, upserting
-
-_STATUS_SCHEMA = "run_id bigint, stop_epoch int, best_epoch int, best_loss double, batch_no bigint"
-_MAX_LISTED_RUNS = 10_000
+from millrace.streaming.early_stopping import run_statuses
+from millrace.streaming.job import StreamJob, appending, updating
 
 
 def score_arrivals(samples: DataFrame, forest: Forest, features: Sequence[str], folder: str) -> StreamJob:
@@ -28,37 +23,9 @@ def score_arrivals(samples: DataFrame, forest: Forest, features: Sequence[str],
     return appending(scored, folder, ["status"])
 
 
-def _runs_of(entries: DataFrame) -> str:
-    """A condition that a scan can prune by, and that holds for these entries' runs: their list, or their range."""
-    runs = [run_id for (run_id,) in entries.select("run_id").distinct().take(_MAX_LISTED_RUNS + 1)]
-    if len(runs) <= _MAX_LISTED_RUNS:
-        return f"run_id IN ({', '.join(map(literal, runs)) or 'NULL'})"
-    return "run_id BETWEEN {} AND {}".format(*map(literal, entries.selectExpr("min(run_id)", "max(run_id)").first()))
-
-
-def _sorted_by_run(entries: DataFrame) -> DataFrame:
-    return current_evaluations(entries).sortWithinPartitions("run_id")
-
-
 def watch_runs(log: DataFrame, folder: str, patience: int = PATIENCE) -> StreamJob:
-    """Keep each run's best epoch and stop signal current.
-
-    A late epoch can move or lift a stop, so all validation losses are kept, in the table
-    ``folder/history``, whose files are sorted by run. Each batch then reads and judges again just the
-    runs that it brought news of; Parquet's statistics let the scan skip the pages of the others.
-    """
-
-    def store(arrived: DataFrame, batch_no: int) -> None:
-        history.merge(arrived, batch_no)
-        touched = history.read(_runs_of(arrived)).join(arrived.select("run_id").distinct(), "run_id", "left_semi")
-        judged = early_stopping(touched, patience).selectExpr("*", f"{literal(batch_no)} AS batch_no")
-        status.merge(judged, batch_no, is_combined=True)
-
-    spark, entries = log.sparkSession, evaluations(log)
-    history = MergedTable(spark, f"{folder}/history", entries.schema, ["run_id", "epoch_no"], _sorted_by_run)
-    newest = partial(latest, keys=["run_id"], version="batch_no")
-    status = MergedTable(spark, f"{folder}/status", _STATUS_SCHEMA, ["run_id"], newest)
-    return per_batch(entries, folder, store, lambda: status.read().drop("batch_no"))
+    """Keep each run's best epoch and stop signal current, however late an epoch is logged."""
+    return updating(run_statuses(evaluations(log), patience), ["run_id"], folder, needs_rocksdb=True)
 
 
 def watch_responses(calls: DataFrame, folder: str) -> StreamJob:
@@ -70,7 +37,7 @@ def watch_responses(calls: DataFrame, folder: str) -> StreamJob:
     unseen = compared.where("response IS NOT NULL").selectExpr(*CASE, f"{RESPONSE_DIGEST} AS digest").dropDuplicates()
     events = compared.selectExpr(*CASE, "TRUE AS is_call").union(unseen.selectExpr(*CASE, "FALSE"))
     cases = events.groupBy(*CASE).agg(*columns(n_calls="count_if(is_call)", n_distinct="count_if(NOT is_call)"))
-    return upserting(cases.selectExpr("*", "n_calls >= 2 AND n_calls = n_distinct AS success"), CASE, folder)
+    return updating(cases.selectExpr("*", "n_calls >= 2 AND n_calls = n_distinct AS success"), CASE, folder)
 
 
 def stream_wine_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Vector search against brute force, and the stored collection."""
 
+import os
+import shutil
 import time
 from datetime import datetime
 
@@ -119,8 +121,7 @@ def test_upserts_may_come_in_any_order_and_twice(spark, tmp_path):
         collection.upsert(updates)
     wanted = [("a", 5, None, [5, 5]), ("b", 2, "kept", [2, 2]), ("A", 3, "other", [3, 3])]
     assert_rows(collection.entries(), wanted)
-    collection.compact()
-    assert_rows(collection.entries(), wanted)
+    assert "Exchange" not in collection.entries()._jdf.queryExecution().executedPlan().toString()
     assert_rows(collection.quarantined().select("update_id"), [(6,), (7,)])
 
 
@@ -180,3 +181,25 @@ def test_a_second_index_search_reuses_the_stored_index(spark, tmp_path, small_di
     found, stored = search_both(), set(tmp_path.rglob("*"))
     assert search_both() == found and set(tmp_path.rglob("*")) == stored
     assert sorted(retrieval.vector_nearest_approx(spark, data_dir, f"{tmp_path}/b").collect()) != found
+
+
+def test_a_second_index_search_does_not_read_the_updates(spark, tmp_path, small_dir):
+    for name in ("vector_updates", "search_queries"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    found = sorted(retrieval.vector_nearest_approx(spark, str(tmp_path), f"{tmp_path}/index").collect())
+    # The updates are wiped on purpose, with their size and time kept.
+    updates = tmp_path / "vector_updates.parquet"
+    status = updates.stat()
+    updates.write_bytes(bytes(status.st_size))
+    os.utime(updates, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert sorted(retrieval.vector_nearest_approx(spark, str(tmp_path), f"{tmp_path}/index").collect()) == found
+
+
+def test_a_search_reads_only_the_pages_of_its_cells(spark, tmp_path):
+    fixed_plans = spark.newSession()
+    fixed_plans.conf.set("spark.sql.adaptive.enabled", "false")
+    VectorIndex.build(vectors(spark, clustered(20_000, 1)), str(tmp_path))
+    found = VectorIndex.load(fixed_plans, str(tmp_path)).search(vectors(fixed_plans, clustered(1, 2), "query"), 1, 15)
+    assert len(found.collect()) == 1
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 4000

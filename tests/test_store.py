@@ -2,12 +2,16 @@
 
 import threading
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import pytest
 
 from millrace.runtime import concurrently, scratch_folder, small_table
-from millrace.sources.store import FileLoads, MergedTable, Parts, load_table, publish, save_table
+from millrace.sources.snapshots import Snapshot
+from millrace.sources.store import FileLoads, Parts, load_table, publish, save_table
 from tests.support import assert_rows
 
 
@@ -55,39 +59,45 @@ def test_a_part_is_written_once(spark, tmp_path):
     assert_rows(parts.read("id bigint"), [(1,), (2,)])
 
 
-def test_merged_batches_count_once_through_replays_and_folds(spark, tmp_path, monkeypatch):
-    def add_up(rows):
-        return rows.groupBy("k").sum("n").toDF("k", "n")
-
-    def table():
-        return MergedTable(spark, str(tmp_path), "k int, n bigint", ["k"], add_up)
-
-    for batch_no in range(18):
-        rows = [(None, 1), (1 + batch_no % 2, 10)] + [(9, 9)] * (batch_no == 0)
-        batch = small_table(spark, rows, "k int, n bigint").coalesce(1)
-        assert table().merge(batch, batch_no, is_combined=True)
-        assert not table().merge(batch, batch_no)
-        if batch_no == 4:
-            table().compact()
-    assert not table().merge(batch, 3)
-    wanted = [(None, 18), (1, 90), (2, 90), (9, 9)]
-    assert_rows(table().read(), wanted)
-    monkeypatch.setattr("millrace.sources.store._MAX_BROADCAST_KEYS", 1)
-    assert_rows(table().read(), wanted)
-    assert len({path.rpartition("/")[0] for path in table().read().inputFiles()}) == 3
-
-
-def test_live_parts_are_found_without_listing_the_folder(spark, tmp_path, monkeypatch):
-    def table():
-        return MergedTable(spark, str(tmp_path), "id bigint", ["id"], lambda rows: rows.distinct())
-
-    Parts(spark, str(tmp_path)).add("0000000000-0000000001", spark.range(1).write.parquet)
-    table().merge(spark.range(1, 2))
-    monkeypatch.setattr("millrace.sources.store.find_paths", None)
-    for value in range(2, 6):
-        table().merge(spark.range(value, value + 1, numPartitions=1), is_combined=True)
-    assert_rows(table().read(), zip(range(6)))
-    assert_rows(table().read("id > 3"), [(4,), (5,)])
+KEYED = "k int, version int, value string"
+
+
+def upsert(spark, folder, rows, n_buckets=None) -> Snapshot:
+    snapshot = Snapshot(spark, str(folder), KEYED, ["k"], "version", n_buckets)
+    snapshot.upsert(small_table(spark, rows, KEYED))
+    return snapshot
+
+
+def test_an_upsert_reads_and_writes_only_the_buckets_that_change(spark, tmp_path):
+    rows = {k: (k, 5, "first") for k in (None, *range(200))}
+    before = set(upsert(spark, tmp_path, rows.values(), n_buckets=8).read().inputFiles())
+    snapshot = upsert(spark, tmp_path, [(None, 6, None), *((k, 4 + k % 2, "stale") for k in range(50))])
+    assert_rows(snapshot.read(), (rows | {None: (None, 6, None)}).values())
+    inherited = before & set(snapshot.read().inputFiles())
+    assert len(before) == len(snapshot.read().inputFiles()) == len(inherited) + 1 == 8
+    for uri in inherited:
+        Path(url2pathname(urlparse(uri).path)).write_bytes(b"damaged on purpose")
+    assert upsert(spark, tmp_path, [(None, 7, "again")]).name() > "0000000002"
+
+
+def test_a_replayed_or_empty_batch_writes_nothing(spark, tmp_path):
+    assert_rows(upsert(spark, tmp_path, []).read(), [])
+    upsert(spark, tmp_path, [(1, 1, "a")])
+    stored = set(tmp_path.rglob("*"))
+    for rows in ([(1, 1, "a")], []):
+        assert_rows(upsert(spark, tmp_path, rows).read(), [(1, 1, "a")])
+    assert set(tmp_path.rglob("*")) == stored
+
+
+def test_a_stopped_upsert_leaves_the_old_rows_and_can_be_redone_with_more_buckets(spark, tmp_path, monkeypatch):
+    old, new = ([(k, version, "") for k in keys] for version, keys in ((1, range(40)), (2, range(35, 45))))
+    snapshot = upsert(spark, tmp_path, old, n_buckets=2)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr("millrace.sources.store.write_bytes", None)
+        upsert(spark, tmp_path, new)
+    assert_rows(snapshot.read(), old)
+    assert_rows(upsert(spark, tmp_path, new, n_buckets=5).read(), old[:35] + new)
+    assert len(snapshot.read().inputFiles()) == 5
 
 
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):

@@ -1,18 +1,19 @@
 """Streams must end up as the batch results do, whatever the arrival order, stops and replays."""
 
 import random
-import re
 
 import pytest
 
 from millrace import wine
+from millrace.operators.training_runs import current_evaluations, early_stopping, evaluations
 from millrace.plans.scoring import saved_wine_forest
 from millrace.sources.files import files_in
 from millrace.sources.store import Parts
 from millrace.sources.tables import SCHEMAS, stream_folder
 from millrace.streaming import datasets, datasets_sql, monitoring, monitoring_sql, presses, presses_sql
-from millrace.streaming.job import appending
-from tests.support import assert_matches_sql, assert_rows, file_rows, stored_rows, write_rows
+from millrace.streaming.early_stopping import run_statuses
+from millrace.streaming.job import appending, updating
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, file_rows, stored_rows, write_rows
 
 
 def forget_last_commit(folder):
@@ -127,21 +128,33 @@ def test_samples_hold_their_bytes_and_finished_stems_leave_the_state(spark, tmp_
     assert_rows(spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").select("key.stem"), [("waits",)])
 
 
-@pytest.mark.parametrize(("max_listed", "pushed"), [(10, r"In\(run_id, \[2,3]"), (1, r"GreaterThanOrEqual\(run_id,2")])
-def test_a_batch_reads_only_the_history_of_its_own_runs(spark, tmp_path, monkeypatch, max_listed, pushed):
-    plans, early_stopping = [], monitoring.early_stopping
-
-    def judge(losses, patience):
-        plans.append(spark._jvm.PythonSQLUtils.explainString(losses._jdf.queryExecution(), "formatted"))
-        return early_stopping(losses, patience)
-
-    monkeypatch.setattr(monitoring, "early_stopping", judge)
-    monkeypatch.setattr(monitoring, "_MAX_LISTED_RUNS", max_listed)
-    for batch_no, runs in enumerate([(1, 2), (2, 3)]):
-        rows = [{"log_id": batch_no, "run_id": run, "phase": "eval", "epoch_no": batch_no, "loss": 1.0} for run in runs]
-        write_rows(tmp_path / "in" / f"{batch_no}.parquet", "training_log", rows)
+def test_a_late_epoch_lifts_a_stop_after_a_restart_from_the_state_alone(spark, tmp_path):
+    sittings = [
+        ({0: 5.0, 1: 6.0, 3: 6.0, 4: 6.0, 5: 0.5}, (4, 0, 5.0)),
+        ({6: 0.1}, (4, 0, 5.0)),
+        ({2: 1.0}, (None, 6, 0.1)),
+    ]
+    for number, (losses, wanted) in enumerate(sittings):
+        rows = [{"log_id": 1, "run_id": 1, "phase": "eval", "epoch_no": no, "loss": own} for no, own in losses.items()]
+        write_rows(tmp_path / "in" / f"{number}.parquet", "training_log", rows)
         log = stream_folder(spark, f"{tmp_path}/in", SCHEMAS["training_log"])
-        status = monitoring.watch_runs(log, f"{tmp_path}/out").catch_up()
-    scans = re.findall(r"Location: .*/history/.*\n(.*)", plans[-1])
-    assert scans and all(re.search(pushed, filters) for filters in scans)
-    assert_rows(status.select("run_id", "best_epoch"), [(1, 0), (2, 0), (3, 1)])
+        assert_rows(monitoring.watch_runs(log, f"{tmp_path}/out").catch_up(), [(1, *wanted)])
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"checkpoint", "rows"}
+    assert Parts(spark, f"{tmp_path}/out/rows").read("run_id bigint").count() == 2
+
+
+def test_runs_that_span_many_blocks_of_state_match_the_batch_result(spark, tmp_path):
+    chance, runs = random.Random(0), [2**63 - 1, *range(30)]
+    rows = [
+        {"log_id": 2**62 + no, "run_id": chance.choice(runs), "phase": "eval", "epoch_no": epoch_no, "loss": loss}
+        for no in range(2500)
+        for epoch_no in [chance.randrange(-5, 35)]
+        for loss in [chance.choice([None, NAN, INF, -INF, 50.0, *[-epoch_no // 2] * 20])]
+    ]
+    rows.sort(key=lambda row: row["epoch_no"] + 30 * (row["run_id"] % 2) * chance.random())
+    for number in range(4):
+        write_rows(tmp_path / "in" / f"{number}.parquet", "training_log", rows[600 * number :][:700])
+    log = stream_folder(spark, f"{tmp_path}/in", SCHEMAS["training_log"], files_per_batch=1)
+    job = updating(run_statuses(evaluations(log), 4, epochs_per_block=4), ["run_id"], f"{tmp_path}/out", True)
+    losses = current_evaluations(evaluations(spark.read.parquet(f"{tmp_path}/in")))
+    assert_rows(job.catch_up(), early_stopping(losses, 4).collect())
