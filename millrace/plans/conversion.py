@@ -10,10 +10,12 @@ from millrace.functions.numeric import finite_or_null
 from millrace.functions.sql import array, columns, literal, quoted, rows
 from millrace.plans.ingest import FRAME_COLUMNS, MATRIX_WIDTH, stored_files
 from millrace.runtime import concurrently, scratch_folder, spread
-from millrace.sources.delimited import file_lines
+from millrace.sources.delimited import file_lines, read_lines
 from millrace.sources.formats import known_format, read_format, write_format
+from millrace.sources.large_files import FILE_KINDS, load_file, save_file
 from millrace.sources.store import save_table
 from millrace.sources.tables import read_table
+from millrace.sources.typed_csv import TYPED_FORMATS, TypedFiles, known_typed_format, read_typed_columns
 from millrace.sources.untrusted import Source, json_frames, npy_matrices, numeric_csv, open_folder
 
 NUMERIC_FORMATS = ("csv", "parquet", "feather", "npy", "json")
@@ -25,18 +27,66 @@ def round_trip(table: DataFrame, format_name: str, folder: str) -> DataFrame:
 
 
 def convert_folder(
-    spark: SparkSession, source: str, source_format: str, target: str, target_format: str, separator: str = ","
+    spark: SparkSession,
+    source: str,
+    source_format: str,
+    target: str,
+    target_format: str,
+    separator: str = ",",
+    layout: str | None = None,
 ) -> DataFrame:
-    """Publish the files of ``source`` in another format in ``target``, and return them as read back.
+    """Publish the files of ``source`` as one table of another format in ``target``, and return it as read back.
 
-    Files and lines that could not be read are listed in ``target/rejected``.
+    The table has every column that any file has, or those of the ``layout``; see ``open_folder``. Files and
+    lines that could not be read are listed in ``target/rejected``.
     """
     known_format(target_format)
-    table, rejected = open_folder(spark, source, source_format, separator)
+    table, rejected = open_folder(spark, source, source_format, separator, layout)
     save_table(rejected, f"{target}/rejected")
     return round_trip(table, target_format, target)
 
 
+def unite_parquet_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """``convert_folder`` from Parquet files with differing columns, types and names to a table with one schema."""
+    return convert_folder(spark, source, "parquet", target, "parquet")
+
+
+def convert_csv_files(
+    spark: SparkSession, source: str, target: str, separator: str = ",", target_format: str = "parquet"
+) -> DataFrame:
+    """Convert each CSV file of ``source`` on its own, with inferred types, and profile what was written.
+
+    Files and lines that were left out are listed in ``target/rejected``.
+    """
+    known_typed_format(target_format)
+    files = TypedFiles.infer(read_lines(spark, source, separator), separator)
+    save_table(files.rejected, f"{target}/rejected")
+    return _write_and_profile(files, target_format, target)
+
+
+def _write_and_profile(files: TypedFiles, format_name: str, folder: str) -> DataFrame:
+    """Per source file and column as read back: its type, rows and nulls, and its sum or its extreme texts."""
+    files.write(format_name, folder)
+    parts = read_typed_columns(files.parts.sparkSession, folder, format_name).selectExpr(
+        "*", "coalesce(doubles, CAST(integers AS array<double>)) AS numbers"
+    )
+    n_rows, n_filled = (
+        f"coalesce(array_size({form.format('numbers')}), array_size({form.format('strings')}))"
+        for form in ("{}", "array_compact({})")
+    )
+    return parts.groupBy("file_path", "column_no", "column_name").agg(
+        *columns(
+            # A JSON part shows a column's type only by its values.
+            column_type=f"max_by(column_type, struct({n_filled}, {n_rows}))",
+            n_rows=f"sum({n_rows})",
+            n_missing=f"sum({n_rows} - {n_filled})",
+            total="sum(aggregate(array_compact(numbers), double(NULL), (total, value) -> coalesce(total, 0) + value))",
+            min_text="min(array_min(strings))",
+            max_text="max(array_max(strings))",
+        )
+    )
+
+
 def numeric_profile(table: DataFrame) -> DataFrame:
     """Per column, the rows, the null or non-finite values, and the range and sum of the rest."""
     finite = table.selectExpr(
@@ -113,6 +163,35 @@ def cross_format_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reduce(DataFrame.union, profiles)
 
 
+def typed_csv_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of every stored press and lab file after its conversion into each format that keeps types."""
+
+    def infer(name: str, separator: str) -> TypedFiles:
+        return TypedFiles.infer(file_lines(stored_files(spark, data_dir, name, ".csv"), separator), separator)
+
+    def convert(format_name: str) -> DataFrame:
+        profile = _write_and_profile(files, format_name, f"{folder}/{format_name}")
+        return profile.selectExpr(f"{literal(format_name)} AS target_format", "*")
+
+    readings, samples = concurrently(spark, [partial(infer, "press", ","), partial(infer, "wine", wine.SEPARATOR)])
+    files, folder = readings.union(samples), scratch_folder(spark, "typed-files")
+    save_table(files.rejected, f"{folder}/rejected")
+    return reduce(DataFrame.union, concurrently(spark, [partial(convert, name) for name in TYPED_FORMATS]))
+
+
+def single_file_exchange_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings' decimal measures, by ascending id, as loaded from a single file of each kind."""
+    readings, folder = read_table(spark, data_dir, "press_readings"), scratch_folder(spark, "single-files")
+    measures = readings.orderBy("reading_id").select(*press.DOUBLE_MEASURES)
+
+    def exchange(kind: str) -> DataFrame:
+        path = f"{folder}/{kind}.{kind.partition('_')[0]}"
+        save_file(measures, path, kind)
+        return load_file(spark, path, press.DOUBLE_MEASURES).selectExpr(f"{literal(kind)} AS file_kind", "*")
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(exchange, kind) for kind in FILE_KINDS]))
+
+
 def annotated_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewed readings, free text included, as read back from CSV."""
     return round_trip(spread(read_table(spark, data_dir, "reviewed_readings")), "csv", scratch_folder(spark, "csv"))

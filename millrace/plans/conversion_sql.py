@@ -1,6 +1,7 @@
 """The results of ``conversion`` in DuckDB SQL: what the source tables say without any round trip."""
 
 from millrace import press
+from millrace.plans.ingest_sql import NUMBER, csv_lines
 
 
 def _only(condition: str) -> str:
@@ -23,3 +24,32 @@ SELECT * REPLACE ({_only("NOT isnan")}, nullif(context, '') AS context) FROM rev
 JSON_LINES_ROUND_TRIP = f"SELECT * REPLACE ({_only('isfinite')}) FROM press_readings"
 
 FEATHER_ROUND_TRIP = "SELECT * FROM press_readings"
+
+TYPED_CSV_CONVERSION = rf"""
+WITH {csv_lines("press", ",")}, {csv_lines("wine", ";")},
+names AS (
+    SELECT file_path, unnest(range(len(header)))::INT AS column_no, unnest(header) AS column_name
+    FROM (FROM press_files UNION ALL FROM wine_files)
+    WHERE len(list_distinct(header)) = len(header) AND NOT list_contains(header, '')),
+cells AS (
+    SELECT file_path, unnest(range(len(fields)))::INT AS column_no, unnest(fields) AS field
+    FROM (FROM press_lines UNION ALL FROM wine_lines) WHERE len(fields) = len(header)),
+profiles AS (
+    SELECT file_path, column_no, column_name,
+        CASE WHEN count(field) = 0 OR bool_or(field != '' AND NOT regexp_full_match(field, '{NUMBER}')) THEN 'string'
+            WHEN bool_and(regexp_full_match(field, '[+-]?\d+') AND try_cast(field AS BIGINT) IS NOT NULL) THEN 'integer'
+            ELSE 'double' END AS column_type,
+        count(field) AS n_rows, count(*) FILTER (field = '') AS n_missing,
+        if(column_type = 'string', NULL, fsum(try_cast(field AS DOUBLE))) AS total,
+        if(column_type = 'string', min(nullif(field, '')), NULL) AS min_text,
+        if(column_type = 'string', max(nullif(field, '')), NULL) AS max_text
+    FROM names LEFT JOIN cells USING (file_path, column_no) GROUP BY file_path, column_no, column_name)
+SELECT unnest(['parquet', 'feather', 'json']) AS target_format, * FROM profiles"""
+
+SINGLE_FILE_EXCHANGE = f"""
+WITH matrix AS (
+    SELECT row_number() OVER (ORDER BY reading_id) - 1 AS row_no, {", ".join(press.DOUBLE_MEASURES)}
+    FROM press_readings)
+SELECT 'feather' AS file_kind, * FROM matrix
+UNION ALL SELECT unnest(['npy_by_row', 'npy_by_column']), row_no,
+    {", ".join(f"coalesce({name}, 'NaN')" for name in press.DOUBLE_MEASURES)} FROM matrix"""

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import press, wine
 from millrace.functions.sql import columns, literal
-from millrace.runtime import cached, scratch_folder, spread
+from millrace.operators.validation import require
+from millrace.runtime import cached, materialize, scratch_folder, spread
 from millrace.sources.delimited import bad_lines, file_lines, infer_types, parse_lines
-from millrace.sources.files import Decoded, checksums, files_in
+from millrace.sources.files import Decoded, checksums, compare_checksums, files_in, folder_checksums
 from millrace.sources.formats import scan_column_json, scan_matrices
-from millrace.sources.store import FileLoads, save_table
+from millrace.sources.store import FileLoads, load_table, save_table
 from millrace.sources.tables import read_table
 
 MATRIX_WIDTH = 100
@@ -68,6 +69,26 @@ def write_manifest(file_checksums: DataFrame, folder: str) -> DataFrame:
     return save_table(file_checksums.selectExpr("file_path", "size_bytes", "'md5' AS hash_name", "content_md5"), folder)
 
 
+def check_against_manifest(current: DataFrame, manifest: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """Compare the checksums of a dataset's files with its pinned manifest, and give every path's status.
+
+    The files that differ are published in ``folder/differences``, and their counts in ``folder/summary`` with
+    whether the dataset ``matches``. With ``strict``, one that does not is an error once both are written.
+    """
+    compared = materialize(compare_checksums(manifest, current), "compared-files")
+    save_table(compared.where("status != 'unchanged'"), f"{folder}/differences")
+    counts = (f"count_if(status = '{name}') AS n_{name}" for name in ("added", "removed", "modified", "unchanged"))
+    summary = save_table(compared.selectExpr(*counts, "count(*) = n_unchanged AS matches"), f"{folder}/summary")
+    if strict:
+        require(summary, "matches")
+    return compared
+
+
+def verify_dataset(spark: SparkSession, dataset: str, manifest: str, folder: str, strict: bool = False) -> DataFrame:
+    """``check_against_manifest`` for all files below ``dataset`` and a stored manifest. Both are only read."""
+    return check_against_manifest(folder_checksums(spark, dataset), load_table(spark, manifest), folder, strict)
+
+
 def list_rejected(decoded: Decoded, folder: str) -> DataFrame:
     """Publish the list of unreadable files in ``folder`` and return the rows of the others."""
     stored = decoded.stored()

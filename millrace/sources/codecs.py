@@ -8,6 +8,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from tokenize import TokenError
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,15 @@ def encode_npy(table: pa.Table) -> bytes:
     return sink.getvalue()
 
 
+def read_npy_header(stream: BinaryIO) -> tuple[tuple[int, ...], bool, np.dtype]:
+    """The shape, whether it is stored by column, and the type. The stream is left at the first value."""
+    major, _ = npy_format.read_magic(stream)
+    try:
+        return (npy_format.read_array_header_1_0 if major == 1 else npy_format.read_array_header_2_0)(stream)
+    except (SyntaxError, TokenError, TypeError) as problem:
+        raise ValueError("the header is garbled") from problem
+
+
 def decode_npy(payload: bytes, width: int | None = None) -> np.ndarray:
     """A matrix of 32- or 64-bit floats with ``width`` columns, or with any number, widened to doubles.
 
@@ -56,12 +66,7 @@ def decode_npy(payload: bytes, width: int | None = None) -> np.ndarray:
     objects or allocate more than the file holds.
     """
     stream = io.BytesIO(payload)
-    major, _ = npy_format.read_magic(stream)
-    read_header = npy_format.read_array_header_1_0 if major == 1 else npy_format.read_array_header_2_0
-    try:
-        shape, by_column, dtype = read_header(stream)
-    except (SyntaxError, TokenError, TypeError) as problem:
-        raise ValueError("the header is garbled") from problem
+    shape, by_column, dtype = read_npy_header(stream)
     if dtype.kind != "f" or dtype.itemsize not in (4, 8):
         raise ValueError(f"holds {dtype}, not 32- or 64-bit floats")
     if len(shape) != 2 or min(shape) < 0 or width not in (None, shape[1]):
@@ -127,3 +132,26 @@ def decode_column_json(payload: bytes, names: Sequence[str]) -> pa.Table:
         values[np.searchsorted(row_index, indexes)] = numbers
         aligned.append(pa.array(values, mask=np.isnan(values)))
     return pa.table([row_index, *aligned], names=["row_index", *names])
+
+
+def encode_typed_json(table: pa.Table, first_index: int = 0) -> bytes:
+    """Integer, double and text columns as ``{column: {row index: value}}``.
+
+    A double always has a fraction or an exponent, so the types can be told from the file. Infinity is 1e999.
+    """
+    members = []
+    for name, column in zip(table.column_names, table.columns, strict=True):
+        cells = json.dumps(dict(enumerate(column.to_pylist(), first_index)), ensure_ascii=False, separators=(",", ":"))
+        cells = cells.replace("Infinity", "1e999") if pa.types.is_floating(column.type) else cells
+        members.append(f"{json.dumps(name)}:{cells}")
+    return f"{{{','.join(members)}}}".encode()
+
+
+def decode_typed_json(payload: bytes) -> pa.Table:
+    """The inverse of ``encode_typed_json``. A column without rows is text, and one of nulls alone holds doubles."""
+
+    def column(cells: dict) -> pa.Array:
+        values = pa.array([cells[index] for index in sorted(cells, key=int)])
+        return values.cast(pa.float64() if cells else pa.string()) if pa.types.is_null(values.type) else values
+
+    return pa.table({name: column(cells) for name, cells in parse_json(payload).items()})

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.sql import columns, literal
 from millrace.runtime import arrow_schema, materialize, small_table, struct_type
-from millrace.sources.filesystem import make_folder, task_output, task_uri
+from millrace.sources.filesystem import folder_bytes, is_file, make_folder, task_output, task_uri
 from millrace.sources.tables import FILES_PER_BATCH, SCHEMAS
 
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
@@ -77,6 +77,15 @@ def list_files(
     return reduce(DataFrame.union, levels).repartition(n_tasks, "file_path")
 
 
+def list_tree(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
+    """A folder with the listing of all files below it, or a file's folder with a listing of that file alone."""
+    if not is_file(spark, path):
+        return path, list_files(spark, path)
+    folder, _, name = path.rpartition("/")
+    entry = name, None, folder_bytes(spark, path), False
+    return folder or ".", small_table(spark, [entry], _ENTRY_SCHEMA).drop("is_folder")
+
+
 def read_files(
     spark: SparkSession, folder: str, suffix: str = "", subfolders: Sequence[str] = ("",)
 ) -> DataFrame:
@@ -199,6 +208,19 @@ def folder_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return named_checksums(list_files(spark, folder), folder)
 
 
+def compare_checksums(pinned: DataFrame, current: DataFrame) -> DataFrame:
+    """Per path in either table of checksums: its ``status``, and its size and MD5 in each, or nulls."""
+    before, now = (
+        side.selectExpr("file_path", f"size_bytes AS {name}_size", f"content_md5 AS {name}_md5")
+        for name, side in (("pinned", pinned), ("current", current))
+    )
+    status = """CASE WHEN pinned_md5 IS NULL THEN 'added' WHEN current_md5 IS NULL THEN 'removed'
+        WHEN pinned_size = current_size AND pinned_md5 = current_md5 THEN 'unchanged' ELSE 'modified' END"""
+    return before.join(now, "file_path", "full").selectExpr(
+        "file_path", f"{status} AS status", "pinned_size", "current_size", "pinned_md5", "current_md5"
+    )
+
+
 class Decoded(NamedTuple):
     """The rows of the readable files, and one row with a ``problem`` for each of the others."""
 

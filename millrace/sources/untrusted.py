@@ -1,30 +1,32 @@
 """Folders that other tools filled, as a table and a list of the files and lines that do not fit it.
 
-CSV, column-wise JSON and NPY files are read as numbers. Feather and Parquet files carry their own types.
+Every file in the folder and below it either gives its rows or is listed, and every column of a file that
+gives rows is in the table. Only the markers and checksums that Spark and this library write are passed over.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.functions.sql import literal, quoted
-from millrace.runtime import arrow_schema, materialize, small_table
-from millrace.sources.codecs import decode_feather, decode_npy, parse_json
-from millrace.sources.delimited import parse_lines, read_lines
-from millrace.sources.files import Decoded, decode_files, read_files
+from millrace.functions.sql import any_of, columns, literal, quoted
+from millrace.functions.text import TYPE_PATTERNS, matches
+from millrace.runtime import materialize, struct_type
+from millrace.sources.codecs import decode_npy, parse_json
+from millrace.sources.delimited import LINE_PROBLEM, fields, header_problem, parse_lines, read_lines
+from millrace.sources.files import Decoded, decode_files, fetch_files, list_tree
 from millrace.sources.formats import scan_column_json, scan_matrices
+from millrace.sources.self_describing import OPENERS, unite_files
 from millrace.sources.store import current_version
 
 SOURCE_FORMATS = ("csv", "parquet", "feather", "npy", "json")
 MAX_COLUMNS = 10_000
 
-_REJECTED = "file_path string, line_no bigint, problem string"
+_BOOKKEEPING = r"(.*/)?(_SUCCESS|_COMPLETE|_common_metadata|\.[^/]*\.crc)"
+_UNCOMMITTED = "(.*/)?_temporary/.*"
 
 
 class Source(NamedTuple):
@@ -41,17 +43,90 @@ def numeric_csv(lines: DataFrame, types: Mapping[str, str], separator: str) -> S
         WHEN line_no > 0 AND NOT is_good THEN 'does not fit the columns: ' || line END"""
     wanted = lines.where(f"(line_no = 0) != (header = {literal(list(types))})")
     parsed = parse_lines(wanted, positional, separator).selectExpr(
-        "file_path", "nullif(line_no, 0) AS line_no", f"{problem} AS problem", *positional
+        "file_path",
+        "nullif(line_no, 0) AS line_no",
+        f"{problem} AS problem",
+        *(f"double({place}) AS {place}" for place in positional),
     )
-    parsed = materialize(parsed, "parsed-lines")
-    table = parsed.where("problem IS NULL").selectExpr(*(f"double({name})" for name in positional)).toDF(*types)
-    return Source(table, parsed.where("problem IS NOT NULL").drop(*positional))
+    return _sorted_out(parsed, list(types))
+
+
+def _csv_types(records: DataFrame) -> dict[str, str]:
+    """Every column of the files, in its usual place, with the type that most of its fields have."""
+    cells = records.selectExpr("header", "line_no", "posexplode(if(line_no = 0, header, fields)) AS (position, field)")
+    spelled = {kind: f"count_if(line_no > 0 AND {_typed('field', kind)} IS NOT NULL)" for kind in TYPE_PATTERNS}
+    kind = """CASE WHEN 2 * timestamp_ntz > n_filled THEN 'timestamp_ntz' WHEN 2 * `double` < n_filled THEN 'string'
+        WHEN `bigint` = `double` AND `bigint` > 0 THEN 'bigint' ELSE 'double' END"""
+    found = (
+        cells.groupBy(*columns(key="lower(header[position])"))
+        .agg(
+            *columns(name="mode(header[position], TRUE)", place="avg(position)"),
+            *columns(n_filled="count_if(line_no > 0 AND field != '')", **spelled),
+        )
+        .orderBy("place", "key")
+    )
+    return dict(_some_columns(found.selectExpr("name", kind)))
+
+
+def _typed(field: str, kind: str) -> str:
+    """The value that a field spells, or null."""
+    value = f"try_cast({field} AS {kind})"
+    return f"if({matches(field, TYPE_PATTERNS[kind])}, {value}, NULL)" if kind in TYPE_PATTERNS else value
+
+
+def _some_columns(found: DataFrame) -> list:
+    rows = found.take(MAX_COLUMNS + 1)
+    if not 0 < len(rows) <= MAX_COLUMNS:
+        raise ValueError(f"The files have no columns, or more than {MAX_COLUMNS:,}")
+    return rows
+
+
+def united_csv(lines: DataFrame, separator: str, types: Mapping[str, str] | None = None) -> Source:
+    """The lines of files with any headers, matched by column name. What a file lacks is null.
+
+    Without ``types``, all columns are taken. One is a number or a time if most of its fields are, and else text.
+    A line with a field that does not fit its type is listed, and so is a file with a column outside ``types``.
+    """
+    split = lines.selectExpr("*", f"{fields('line', separator)} AS fields", "transform(header, x -> lower(x)) AS names")
+    records = split.selectExpr("*", f"{header_problem('names')} AS header_problem", f"{LINE_PROBLEM} AS line_problem")
+    types = types or _csv_types(records.where("header_problem IS NULL AND line_problem IS NULL"))
+    keys = literal([name.lower() for name in types])
+    placed = records.selectExpr(
+        "file_path",
+        "line_no",
+        "line",
+        "line_problem",
+        f"coalesce(header_problem, 'has the further column ' || get(array_except(names, {keys}), 0)) AS file_problem",
+        f"transform({keys}, key -> nullif(get(fields, int(array_position(names, key)) - 1), '')) AS cells",
+    )
+    values = [f"{_typed(f'cells[{at}]', kind)} AS _{at}" for at, kind in enumerate(types.values())]
+    misfit = any_of(f"_{at} IS NULL AND cells[{at}] IS NOT NULL" for at in range(len(types)))
+    problem = f"coalesce(file_problem, line_problem, if({misfit}, 'does not fit the columns: ' || line, NULL))"
+    parsed = (
+        placed.where("(line_no = 0) = (file_problem IS NOT NULL)")
+        .selectExpr("*", *values)
+        .selectExpr("file_path", "nullif(line_no, 0) AS line_no", f"{problem} AS problem", *_places(types))
+    )
+    return _sorted_out(parsed, list(types))
+
+
+def _places(names: Sequence[str]) -> list[str]:
+    return [f"_{position}" for position in range(len(names))]
+
+
+def _sorted_out(parsed: DataFrame, names: Sequence[str]) -> Source:
+    stored, places = materialize(parsed, "parsed-lines"), _places(names)
+    table = stored.where("problem IS NULL").select(*places).toDF(*names)
+    return Source(table, stored.where("problem IS NOT NULL").drop(*places))
+
+
+def _as_rejections(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_path", "bigint(NULL) AS line_no", "problem")
 
 
 def _whole_files(decoded: Decoded, *values: str) -> Source:
     stored = decoded.stored()
-    rejected = stored.rejected.selectExpr("file_path", "bigint(NULL) AS line_no", "problem")
-    return Source(stored.rows.selectExpr(*values), rejected)
+    return Source(stored.rows.selectExpr(*values), _as_rejections(stored.rejected))
 
 
 def json_frames(files: DataFrame, names: Sequence[str]) -> Source:
@@ -65,74 +140,74 @@ def npy_matrices(files: DataFrame, width: int) -> Source:
     return _whole_files(scan_matrices(files, width), *values)
 
 
-def feather_tables(files: DataFrame, schema: StructType) -> Source:
-    """The Feather files that have the columns of ``schema``, in types that convert without loss."""
-    layout, positional = arrow_schema(schema), StructType()
-    for position, field in enumerate(schema):
-        positional.add(f"_{position}", field.dataType)
-
-    def decode(payload: bytes) -> pa.Table:
-        try:
-            return decode_feather(payload, layout.names).cast(layout)
-        except NotImplementedError as problem:
-            raise ValueError(str(problem)) from problem
-
-    named = (f"{place} AS {quoted(name)}" for place, name in zip(positional.names, schema.names, strict=True))
-    return _whole_files(decode_files(files, decode, positional), *named)
-
-
-def _layouts(files: DataFrame, describe: Callable[[bytes], list[str]]) -> DataFrame:
-    """What ``describe`` finds in each readable file, as rows of ``layout`` and its ``position`` in that list."""
+def _described(files: DataFrame, describe: Callable[[bytes], dict]) -> DataFrame:
+    """What ``describe`` finds in each readable file, as rows of a ``feature`` and a ``figure``."""
 
     def decode(payload: bytes) -> pa.Table:
         found = describe(payload)
-        return pa.table([pa.array(found, pa.string()), pa.arange(0, len(found))], ["layout", "position"])
-
-    return decode_files(files, decode, "layout string, position bigint").rows
-
+        return pa.table({"feature": pa.array([*found], pa.string()), "figure": pa.array([*found.values()], pa.int64())})
 
-def _most_common(layouts: DataFrame):
-    found = layouts.groupBy("layout").count().orderBy(F.desc("count"), "layout").first()
-    if found is None:
-        raise FileNotFoundError("The source folder has no readable file of its format")
-    return found.layout
+    return decode_files(files, decode, "feature string, figure bigint").rows
 
 
 def _json_names(files: DataFrame) -> list[str]:
     """Every column that some file has, in their usual order."""
 
-    def names_in(payload: bytes) -> list[str]:
+    def places_in(payload: bytes) -> dict:
         document = parse_json(payload)
-        return list(document) if isinstance(document, dict) else []
+        return {name: place for place, name in enumerate(document)} if isinstance(document, dict) else {}
 
-    places = _layouts(files, names_in).groupBy("layout").avg("position").orderBy("avg(position)", "layout")
-    names = [row.layout for row in places.take(MAX_COLUMNS + 1)]
-    if not 0 < len(names) <= MAX_COLUMNS:
-        raise ValueError(f"The JSON files have no columns, or more than {MAX_COLUMNS:,}")
-    return names
+    places = _described(files, places_in).groupBy("feature").avg("figure").orderBy("avg(figure)", "feature")
+    return [row.feature for row in _some_columns(places)]
 
 
-def _feather_schema(payload: bytes) -> list[str]:
-    return [from_arrow_schema(pa.ipc.open_file(payload).schema, prefer_timestamp_ntz=True).toNullable().json()]
+def _npy_width(files: DataFrame) -> int:
+    """The width that the most rows have."""
 
+    def shape_of(payload: bytes) -> dict:
+        n_rows, width = decode_npy(payload).shape
+        return {str(width): n_rows}
 
-def open_folder(spark: SparkSession, folder: str, format_name: str, separator: str = ",") -> Source:
-    """Read a folder whose columns are not known beforehand.
+    widths = _described(files, shape_of).groupBy("feature").sum("figure").orderBy(F.desc("sum(figure)"), "feature")
+    return int(_some_columns(widths.limit(1))[0].feature)
 
-    They are those of its most common header, width or schema; of JSON files, all that occur.
+
+def _open_numbers(files: DataFrame, format_name: str, declared: StructType | None) -> Source:
+    if format_name == "json":
+        found = _json_names(files)
+        return json_frames(files, list(dict.fromkeys([*declared.names, *found])) if declared else found)
+    table, rejected = npy_matrices(files, len(declared) if declared else _npy_width(files))
+    return Source(table.toDF(*declared.names) if declared else table, rejected)
+
+
+def open_folder(
+    spark: SparkSession, folder: str, format_name: str, separator: str = ",", layout: StructType | str | None = None
+) -> Source:
+    """Read a folder whose columns need not be known beforehand. A Parquet or Feather source may be a single file.
+
+    Parquet and Feather files carry their types, have any names and may lie in subfolders; see ``unite_files``.
+    Files of the other formats lie in the folder itself and end in the format's name. A ``layout`` declares
+    the columns and types of CSV files (see ``united_csv``), the first columns of JSON files, and the width and
+    names of NPY matrices, which otherwise have the width that most rows have.
     """
     if format_name not in SOURCE_FORMATS:
         raise ValueError(f"Unknown source format {format_name!r}; choose from {', '.join(SOURCE_FORMATS)}")
-    path = current_version(spark, folder)
-    if format_name == "parquet":
-        return Source(spark.read.parquet(path), small_table(spark, [], _REJECTED))
-    if format_name == "csv":
-        lines = read_lines(spark, path, separator)
-        header = _most_common(lines.where("line_no = 0 AND size(header) > 0").selectExpr("header AS layout"))
-        return numeric_csv(lines, dict.fromkeys(header, "double"), separator)
-    files = read_files(spark, path, f".{format_name}")
-    if format_name == "json":
-        return json_frames(files, _json_names(files))
-    if format_name == "npy":
-        return npy_matrices(files, int(_most_common(_layouts(files, lambda data: [str(decode_npy(data).shape[1])]))))
-    return feather_tables(files, StructType.fromJson(json.loads(_most_common(_layouts(files, _feather_schema)))))
+    if layout and format_name in OPENERS:
+        raise ValueError(f"{format_name} files declare their own layout")
+    path, listing = list_tree(spark, current_version(spark, folder))
+    misnamed = "FALSE" if format_name in OPENERS else f"NOT {matches('file_path', f'[^/]*[.]{format_name}')}"
+    listing = listing.where(f"NOT {matches('file_path', _BOOKKEEPING)}").selectExpr(
+        "*",
+        f"""CASE WHEN {matches("file_path", _UNCOMMITTED)} THEN 'belongs to a write that was never committed'
+            WHEN {misnamed} THEN 'is not a .{format_name} file of the folder itself' END AS problem""",
+    )
+    wanted, declared = listing.where("problem IS NULL").drop("problem"), layout and struct_type(layout)
+    if format_name in OPENERS:
+        table, unread = unite_files(wanted, path, format_name)
+        rejected = _as_rejections(unread)
+    elif format_name == "csv":
+        types = declared and {field.name: field.dataType.simpleString() for field in declared}
+        table, rejected = united_csv(read_lines(spark, current_version(spark, folder), separator), separator, types)
+    else:
+        table, rejected = _open_numbers(fetch_files(wanted, path), format_name, declared)
+    return Source(table, rejected.union(_as_rejections(listing.where("problem IS NOT NULL"))))

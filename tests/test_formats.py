@@ -10,10 +10,13 @@ import numpy as np
 import pandas as pd
 import pyarrow.feather
 import pytest
+from pyspark import TaskContext
 
+from millrace.operators.validation import CheckFailed
 from millrace.plans import conversion, ingest, scoring
 from millrace.runtime import small_table
 from millrace.sources import formats
+from millrace.sources.encoded_sink import EncodedWriter
 from millrace.sources.files import decode_files, folder_checksums, read_files, write_files
 from millrace.sources.store import load_table
 from tests.support import INF, NAN, assert_rows, file_rows, stored_rows, table_of, write_tree
@@ -179,10 +182,11 @@ def test_a_folder_passes_through_every_format_as_a_source(spark, tmp_path):
     files = {"a.csv": "x;y z\n0.30000000000000004;\noops;1", "_b.csv": "x;y z\n-1e-300;7", "c.csv": "y;x\n1;2"}
     source, chain = write_tree(tmp_path / "in", files), ["csv", "json", "feather", "parquet", "npy", "csv"]
     for step, (source_format, target_format) in enumerate(zip(chain, chain[1:])):
-        table = conversion.convert_folder(spark, source, source_format, f"{tmp_path}/{step}", target_format, ";")
+        target, layout = f"{tmp_path}/{step}", "x double, `y z` double" if source_format == "csv" else None
+        table = conversion.convert_folder(spark, source, source_format, target, target_format, ";", layout)
         assert table.columns == (["col_0", "col_1"] if source_format == "npy" else ["x", "y z"])
         assert_rows(table, [(0.1 + 0.2, None), (-1e-300, 7.0)], tolerance=0)
-        source = f"{tmp_path}/{step}"
+        source = target
     assert_rows(load_table(spark, f"{tmp_path}/0/rejected").drop("problem"), [("a.csv", 2), ("c.csv", None)])
     for pair in (("pickle", "csv"), ("csv", "pickle")):
         with pytest.raises(ValueError, match="Unknown.*pickle"):
@@ -198,3 +202,47 @@ def test_a_large_csv_file_is_split_unless_its_text_spans_lines(spark, tmp_path,
     back = conversion.round_trip(table, "csv", str(tmp_path))
     assert_rows(back, rows)
     assert (back.rdd.getNumPartitions() > 1) == is_split
+
+
+def test_of_two_attempts_at_one_task_only_the_accepted_one_is_published(tmp_path):
+    writer, rows = EncodedWriter(tmp_path.as_uri(), "feather", rows_per_file=2), pyarrow.table({"n": range(5)})
+    accepted = writer.write(iter(rows.to_batches()))
+    writer.write(iter(rows.take([4, 0, 3, 1, 2]).to_batches()))
+    assert not list(tmp_path.glob("*.feather"))
+    writer.commit([accepted])
+    published = [pyarrow.feather.read_table(path)["n"].to_pylist() for path in sorted(tmp_path.iterdir())]
+    assert published == [[0, 1], [2, 3], [4]]
+
+
+@pytest.mark.parametrize("n_failures", [1, 9], ids=["retried", "aborted"])
+def test_a_task_that_fails_after_some_files_leaves_none_of_them(spark, tmp_path, monkeypatch, n_failures):
+    def reorder_and_break_off(batches):
+        is_doomed = TaskContext.get().attemptNumber() < n_failures
+        for batch in batches:
+            yield pyarrow.record_batch({"id": batch["id"].to_numpy() * (-1 if is_doomed else 1)})
+        if is_doomed:
+            raise RuntimeError("broken off on purpose")
+
+    monkeypatch.setattr(formats, "CELLS_PER_FILE", 5000)
+    table = spark.range(100_000, numPartitions=1).mapInArrow(reorder_and_break_off, "id bigint")
+    if n_failures == 1:
+        assert_rows(conversion.round_trip(table, "feather", str(tmp_path)), zip(range(100_000)))
+    else:
+        with pytest.raises(Exception, match="on purpose"):
+            formats.write_format(table, "feather", str(tmp_path))
+        assert not [*tmp_path.rglob("*.feather"), *tmp_path.rglob("_COMPLETE")]
+
+
+def test_a_dataset_is_verified_against_its_manifest(spark, tmp_path):
+    dataset = write_tree(tmp_path / "data", {"same": "1", "a/_edited": "ab", "moved": "m", "empty": ""})
+    ingest.write_manifest(folder_checksums(spark, dataset), f"{tmp_path}/manifest")
+    ingest.verify_dataset(spark, dataset, f"{tmp_path}/manifest", f"{tmp_path}/out", strict=True)
+    assert_rows(load_table(spark, f"{tmp_path}/out/summary"), [(0, 0, 0, 4, True)])
+    later = write_tree(tmp_path / "later", {"same": "1", "a/_edited": "ba", ".moved": "m", "empty": ""})
+    before = {path: path.stat().st_mtime_ns for name in ("later", "manifest") for path in (tmp_path / name).rglob("*")}
+    with pytest.raises(CheckFailed):
+        ingest.verify_dataset(spark, later, f"{tmp_path}/manifest", f"{tmp_path}/out", strict=True)
+    differences = load_table(spark, f"{tmp_path}/out/differences").select("file_path", "status")
+    assert_rows(differences, [("a/_edited", "modified"), ("moved", "removed"), (".moved", "added")])
+    assert_rows(load_table(spark, f"{tmp_path}/out/summary"), [(1, 1, 1, 2, False)])
+    assert before == {path: path.stat().st_mtime_ns for path in before}
