@@ -151,3 +151,11 @@ def shard_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     n_samples = len(dataset)
     found = dataset.lookup([42, n_samples - 1, n_samples])
     return found.selectExpr("sample_no", "is_found", "stem", "class_id", "md5(image) AS image_md5")
+
+
+def shard_bulk_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged prediction, the sharded sample that its ``example_no`` names."""
+    log = read_table(spark, data_dir, "prediction_log")
+    requests = log.selectExpr("prediction_id", "example_no AS sample_no").distinct()
+    found = _stored_shards(spark, data_dir, scratch_folder(spark, "shards")).fetch(requests)
+    return found.selectExpr("prediction_id", "sample_no", "is_found", "stem", "class_id", "md5(image) AS image_md5")

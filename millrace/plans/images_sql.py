@@ -35,3 +35,8 @@ SHARD_LOOKUP = f"""
 WITH {SAMPLES}, wanted AS (SELECT DISTINCT unnest([42, n - 1, n]) AS sample_no FROM (SELECT count(*) AS n FROM samples))
 SELECT sample_no, stem IS NOT NULL AS is_found, stem, class_id, md5(image) AS image_md5
 FROM wanted LEFT JOIN samples USING (sample_no)"""
+
+SHARD_BULK_FETCH = f"""
+WITH {SAMPLES}, requests AS (SELECT DISTINCT prediction_id, example_no AS sample_no FROM prediction_log)
+SELECT prediction_id, sample_no, stem IS NOT NULL AS is_found, stem, class_id, md5(image) AS image_md5
+FROM requests LEFT JOIN samples USING (sample_no)"""

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keyed_random import random_bits
-from millrace.functions.sql import columns, literal
-from millrace.runtime import small_table
+from millrace.functions.sql import columns, literal, quoted
+from millrace.runtime import materialize, small_table
 from millrace.sources.store import current_version, publish, write_rows
 
 SHARD_BYTES = 128 << 20
 _MIN_SHARDS = 8
+# Four bytes each; this many shards hold half a petabyte.
+_MAX_BROADCAST_SHARDS = 4_000_000
 _INDEX_SCHEMA = "shard_no int, first_sample_no bigint, last_sample_no bigint, n_samples bigint"
 
 
@@ -64,7 +66,7 @@ class ShardedDataset:
         return reader.parquet(*paths) if paths else small_table(self.spark, [], self.schema)
 
     def lookup(self, sample_numbers: Iterable[int]) -> DataFrame:
-        """One row per distinct number, with ``is_found`` and the sample's columns or nulls."""
+        """Like ``fetch`` for each of a few distinct numbers, without even listing the other shards."""
         numbers = sorted(set(sample_numbers))
         wanted = f"cast({literal(numbers)} AS array<bigint>)"
         holding = self.index.where(f"exists({wanted}, number -> number BETWEEN first_sample_no AND last_sample_no)")
@@ -76,6 +78,27 @@ class ShardedDataset:
         requested = small_table(self.spark, [(number,) for number in numbers], "sample_no bigint")
         return requested.join(found, "sample_no", "left").fillna({"is_found": False})
 
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """Each row of a table with a ``sample_no``, of any size, with ``is_found`` and the sample's columns or nulls.
+
+        The shards that hold a requested sample are found by a semi join, from which Spark prunes the scan while
+        it runs. A sample travels once for each partition of the requests that asks for it, so the requests
+        for a popular one never meet in one task.
+        """
+        sample_columns = [name for name in self.schema.names if name != "sample_no"]
+        if clashes := {"is_found", *sample_columns} & set(requests.columns):
+            raise ValueError(f"The requests have columns that the samples have too: {', '.join(sorted(clashes))}")
+        totals = "count(*)", "coalesce(max(n_samples), 1)", "coalesce(sum(n_samples), 0)"
+        n_shards, per_shard, n_samples = self.index.selectExpr(*totals).first()
+        asked = materialize(requests.selectExpr("*", "spark_partition_id() AS _asker"), "requests")
+        wanted = asked.where(f"sample_no BETWEEN 0 AND {n_samples - 1}").select("sample_no", "_asker").distinct()
+        shards = wanted.selectExpr(f"int(sample_no DIV {per_shard}) AS shard_no").distinct()
+        holding = F.broadcast(shards) if n_shards <= _MAX_BROADCAST_SHARDS else shards
+        found = self.read().join(holding, "shard_no", "left_semi").join(wanted, "sample_no")
+        return asked.join(found, ["sample_no", "_asker"], "left").selectExpr(
+            *map(quoted, requests.columns), "shard_no IS NOT NULL AS is_found", *map(quoted, sample_columns)
+        )
+
     def shuffled_groups(self, seed: int, shards_per_group: int) -> Iterator[tuple[list[int], range]]:
         """Deal the shards out at random; gives each group's shards and its samples' places in the pass."""
         order = self.index.orderBy(F.expr(random_bits(seed, "shard_no")), "shard_no")

@@ -11,6 +11,7 @@ from millrace.operators.validation import CheckFailed
 from millrace.plans import images, images_sql
 from millrace.runtime import small_table
 from millrace.sources.images import decode_images
+from millrace.sources.shards import ShardedDataset
 from millrace.sources.store import load_table
 from tests.support import assert_matches_sql, assert_rows, file_rows, png, png_guess, stored_rows, table_of
 
@@ -142,3 +143,34 @@ def test_stored_samples_are_served_in_random_order(spark, data_dir):
     assert_matches_sql(served.drop("read_no"), sql, data_dir)
     order = [row.read_no for row in served.orderBy("stem").collect()]
     assert sorted(order) == list(range(len(order))) and abs(np.corrcoef(order, sorted(order))[0, 1]) < 0.25
+
+
+def numbered_dataset(spark, folder) -> ShardedDataset:
+    return ShardedDataset.write(spark.range(95).selectExpr("id AS sample_no", "-id AS value"), str(folder), 10)
+
+
+def test_a_table_of_requests_reads_only_the_shards_that_it_needs(spark, tmp_path):
+    dataset, numbers = numbered_dataset(spark, tmp_path), [*[12] * 500, 19, 90, 94, 95, -1, None, 2**63 - 1]
+    for path in tmp_path.glob("*/shards/shard_no=[!19]/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    requests = small_table(spark, enumerate(numbers), "request bigint, sample_no bigint").repartition(4)
+    wanted = [
+        (request, number, True, -number, number // 10) if number in range(95) else (request, number, False, None, None)
+        for request, number in enumerate(numbers)
+    ]
+    assert_rows(dataset.fetch(requests), wanted)
+    assert_rows(dataset.fetch(requests.limit(0)), [])
+
+
+def test_requests_too_many_to_broadcast_still_prune_and_spread_a_popular_sample(spark, tmp_path):
+    no_broadcasts = spark.newSession()
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    no_broadcasts.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    dataset = numbered_dataset(no_broadcasts, tmp_path)
+    for path in tmp_path.glob("*/shards/shard_no=[!4]/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    fetched = dataset.fetch(no_broadcasts.range(0, 4000, 1, 16).selectExpr("42L AS sample_no"))
+    by_task = fetched.where("value = -42").selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(row["count"] for row in by_task) == 4000 and len(by_task) > 3
+    with pytest.raises(ValueError, match="value"):
+        dataset.fetch(fetched)
