@@ -26,7 +26,7 @@ FOREST_SCHEMA = f"{SCHEMAS['forest_trees']}, classes array<bigint>"
 # About 100 bytes per node are broadcast.
 MAX_NODES = 5_000_000
 # Probabilities this close are a tie, so that the order of summation cannot pick the class.
-_TIE = 1e-12
+TIE = 1e-12
 _ROWS_AT_ONCE = 10_000
 
 
@@ -139,7 +139,7 @@ class Forest:
             return dict.fromkeys(("prediction", "probability"), np.full(len(features), None))
         probabilities = self.probabilities(features)
         highest = probabilities.max(axis=1)
-        winners = np.take(self.classes, (probabilities >= highest[:, None] - _TIE).argmax(axis=1))
+        winners = np.take(self.classes, (probabilities >= highest[:, None] - TIE).argmax(axis=1))
         incomplete = ~np.isfinite(features).all(axis=1)
         return {
             "prediction": np.ma.array(winners, mask=incomplete),

@@ -10,6 +10,7 @@ from millrace.models import stand_ins
 from millrace.models.baseline import MajorityModel
 from millrace.models.features import has_all_features, is_usable
 from millrace.models.forest import Forest, score
+from millrace.models.forest_pipeline import load_pipeline, save_pipeline
 from millrace.models.shapley import attributions, rank_features
 from millrace.operators.inference import BATCH_SIZE, Model, predict
 from millrace.operators.metrics import classification_report
@@ -73,6 +74,14 @@ def saved_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(wine.KEY, "prediction", "probability")
 
 
+def saved_pipeline_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``saved_forest_score``, after the forest has been saved and loaded as an MLlib pipeline. No Python runs."""
+    folder = scratch_folder(spark, "pipeline-model")
+    save_pipeline(spark, saved_wine_forest(spark, data_dir), wine.FEATURES, folder)
+    scored = load_pipeline(spark, folder).transform(spread(_samples(spark, data_dir)))
+    return scored.select(wine.KEY, "prediction", "probability")
+
+
 def saved_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the saved forest does on the labelled wine samples, class by class."""
     samples = _samples(spark, data_dir)
