@@ -14,6 +14,7 @@ from millrace import wine
 from millrace.functions.keyed_random import content_hash
 from millrace.models import hosted, pretrained, stand_ins
 from millrace.models.forest import score
+from millrace.models.forest_pipeline import save_pipeline
 from millrace.models.forest_training import load_forest
 from millrace.models.tuning import Search
 from millrace.operators.completion import CallPolicy, Client
@@ -34,8 +35,11 @@ from millrace.plans import (
     sentence_pairs,
     synthetic,
 )
+from millrace.runtime import small_table
+from millrace.sources import large_files
 from millrace.sources.delimited import read_lines
 from millrace.sources.files import folder_checksums, stream_files, unstreamed_files
+from millrace.sources.image_folders import read_image_tree
 from millrace.sources.shards import ShardedDataset
 from millrace.sources.store import FileLoads, Parts, load_table, save_table
 from millrace.streaming.presses import annotate_arrivals
@@ -79,6 +83,12 @@ def _policy(stand_in: bool, retry_failed: bool) -> CallPolicy:
     return replace(CallPolicy() if stand_in else chat.HOSTED_POLICY, retry_failed=retry_failed)
 
 
+def _report_rejected(spark: SparkSession, target: str) -> None:
+    rejected = load_table(spark, f"{target}/rejected")
+    n_files, n_lines = rejected.selectExpr("count_if(line_no IS NULL)", "count(line_no)").first()
+    print(f"Rejected: {n_files} files and {n_lines} lines; see {target}/rejected", file=sys.stderr)
+
+
 @command
 def annotate(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Label a folder of press CSV files by the fault rules."""
@@ -141,9 +151,37 @@ def convert(
     target: str,
     source_format: str = "parquet",
     separator: str = ",",
+    layout: str | None = None,
 ) -> DataFrame:
-    """Write a folder of parquet, csv, feather, npy or json files in one of those formats or as jsonl."""
-    return conversion.convert_folder(spark, source, source_format, target, format_name, separator)
+    """Unite a folder of parquet, csv, feather, npy or json files as one table in one of those formats or as jsonl.
+
+    What could not be read is listed in TARGET/rejected. --layout 'a bigint, b string' declares the columns.
+    """
+    table = conversion.convert_folder(spark, source, source_format, target, format_name, separator, layout)
+    _report_rejected(spark, target)
+    return table
+
+
+@command
+def convert_each(spark: SparkSession, source: str, format_name: str, target: str, separator: str = ",") -> DataFrame:
+    """Convert each CSV file of a folder on its own, with inferred types, to parquet, feather or json."""
+    profile = conversion.convert_csv_files(spark, source, target, separator, format_name)
+    _report_rejected(spark, target)
+    return profile
+
+
+@command
+def save_file(spark: SparkSession, source: str, kind: str, target: str, order_by: str | None = None) -> DataFrame:
+    """Save a Parquet table as one file of the kind feather, npy_by_row or npy_by_column."""
+    table = load_table(spark, source)
+    large_files.save_file(table.orderBy(order_by.split(",")) if order_by else table, target, kind)
+    return large_files.load_file(spark, target)
+
+
+@command
+def load_file(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load one NPY or Feather file of any size into a Parquet table with row numbers."""
+    return save_table(large_files.load_file(spark, source), target)
 
 
 @command
@@ -152,6 +190,19 @@ def manifest(spark: SparkSession, source: str, target: str) -> DataFrame:
     return ingest.write_manifest(folder_checksums(spark, source), target)
 
 
+@command
+def verify(spark: SparkSession, source: str, manifest: str, target: str, strict: bool = False) -> DataFrame:
+    """Check the files below a folder against a manifest, and list those that differ in TARGET/differences."""
+    ingest.verify_dataset(spark, source, manifest, target, strict)
+    return load_table(spark, f"{target}/summary")
+
+
+@command
+def decode_images(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Decode the JPEG, PNG, GIF and BMP files below a folder into a table of channel-first pixels."""
+    return save_table(read_image_tree(spark, source), target).drop("pixels")
+
+
 @command
 def export_images(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Copy the labelled images of a folder with images/ and labels/ under consecutive numbers."""
@@ -178,6 +229,12 @@ def fetch_sample(spark: SparkSession, source: str, sample_no: int) -> DataFrame:
     return ShardedDataset(spark, source).lookup([sample_no])
 
 
+@command
+def fetch_samples(spark: SparkSession, source: str, requests: str, target: str) -> DataFrame:
+    """Fetch from a shard folder the sample that each row of a table names in its column sample_no."""
+    return save_table(ShardedDataset(spark, source).fetch(load_table(spark, requests)), target)
+
+
 @command
 def synthesize(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Turn a table of model replies into a CSV dataset of press readings."""
@@ -262,6 +319,13 @@ def predict(spark: SparkSession, model: str, source: str, target: str, csv: bool
     return save_table(score(_wine_samples(spark, source, target, csv), forest, wine.FEATURES), target)
 
 
+@command
+def export_model(spark: SparkSession, model: str, target: str) -> DataFrame:
+    """Save a wine forest with its scaler as an MLlib pipeline, which any Spark application can load."""
+    path = save_pipeline(spark, load_forest(spark, model, wine.CLASSES), wine.FEATURES, target)
+    return small_table(spark, [(path.rpartition("/")[2],)], "subfolder string")
+
+
 @command
 def explain(spark: SparkSession, model: str, source: str, target: str, csv: bool = False, n: int = 100) -> DataFrame:
     """Explain a saved forest's predictions on random wine samples."""

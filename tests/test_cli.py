@@ -55,13 +55,24 @@ def test_a_manifest_covers_the_whole_tree(spark, run, tmp_path, small_dir):
     run("manifest {bucket} {out}/manifest")
     wanted = [(file["file_path"], len(file["payload"])) for file in stored_rows(small_dir, "stored_files")]
     assert_rows(load_table(spark, f"{tmp_path}/manifest").select("file_path", "size_bytes"), wanted)
+    assert "true" in run("verify {bucket} {out}/manifest {out}/check --strict")
+    run("verify {bucket}/press {out}/manifest {out}/check --strict", status=1)
 
 
-def test_images_from_folders_to_a_training_pass(run):
+def test_images_from_folders_to_a_training_pass(spark, run, tmp_path):
     run("export-images {bucket} {out}/export")
     run("pack-images {out}/export {out}/shards --samples-per-shard 20 --strict")
     assert "true" in run("fetch-sample {out}/shards 42")
     assert "read_no" in run("serve-shards {out}/shards {out}/served")
+    spark.range(3).toDF("sample_no").write.parquet(f"{tmp_path}/requests")
+    assert run("fetch-samples {out}/shards {out}/requests {out}/fetched").count("true") == 3
+
+
+def test_a_table_goes_into_one_file_and_back(spark, run, tmp_path, small_dir):
+    run("save-file {tables}/wine_samples.parquet feather {out}/wine.feather --order-by sample_id")
+    run("load-file {out}/wine.feather {out}/loaded")
+    ids = sorted(row["sample_id"] for row in stored_rows(small_dir, "wine_samples"))
+    assert_rows(load_table(spark, f"{tmp_path}/loaded").select("row_no", "sample_id"), enumerate(ids))
 
 
 def test_a_forest_from_lab_files_to_explanations(spark, run, tmp_path):
@@ -84,6 +95,10 @@ def test_a_forest_from_lab_files_to_explanations(spark, run, tmp_path):
         ("search {tables}/press_readings.parquet {tables}/search_queries.parquet {out} --k 2 --stand-in", "distance"),
         ("search {tables}/press_readings.parquet {tables}/search_queries.parquet {out} --index --stand-in", "distance"),
         ("convert {bucket}/matrix parquet {out} --source-format npy", "col_99"),
+        ("convert {bucket}/press jsonl {out} --source-format csv", "timestamp"),
+        ("convert-each {bucket}/wine json {out} --separator ;", "column_type"),
+        ("decode-images {bucket}/images {out}", "n_channels"),
+        ("export-model {tables}/forest_trees.parquet {out}", "subfolder"),
         ("baseline {tables}/wine_samples.parquet {out} --batch-size 7", "prediction"),
         ("train-linear {tables}/wine_samples.parquet {out}", "mean_batch_seconds"),
         ("train-pairs {tables}/sentence_pairs.parquet {out} --stand-in", "f1"),
