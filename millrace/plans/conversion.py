@@ -16,7 +16,7 @@ from millrace.sources.large_files import FILE_KINDS, load_file, save_file
 from millrace.sources.store import save_table
 from millrace.sources.tables import read_table
 from millrace.sources.typed_csv import TYPED_FORMATS, TypedFiles, known_typed_format, read_typed_columns
-from millrace.sources.untrusted import Source, json_frames, npy_matrices, numeric_csv, open_folder
+from millrace.sources.untrusted import Source, json_frames, npy_matrices, numeric_csv, open_folder, source_files
 
 NUMERIC_FORMATS = ("csv", "parquet", "feather", "npy", "json")
 
@@ -60,7 +60,8 @@ def convert_csv_files(
     """
     known_typed_format(target_format)
     files = TypedFiles.infer(read_lines(spark, source, separator), separator)
-    save_table(files.rejected, f"{target}/rejected")
+    *_, strays = source_files(spark, source, ".csv")
+    save_table(files.rejected.union(strays), f"{target}/rejected")
     return _write_and_profile(files, target_format, target)
 
 

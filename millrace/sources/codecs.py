@@ -50,7 +50,7 @@ def encode_npy(table: pa.Table) -> bytes:
     return sink.getvalue()
 
 
-def read_npy_header(stream: BinaryIO) -> tuple[tuple[int, ...], bool, np.dtype]:
+def _npy_header(stream: BinaryIO) -> tuple[tuple[int, ...], bool, np.dtype]:
     """The shape, whether it is stored by column, and the type. The stream is left at the first value."""
     major, _ = npy_format.read_magic(stream)
     try:
@@ -66,7 +66,7 @@ def decode_npy(payload: bytes, width: int | None = None) -> np.ndarray:
     objects or allocate more than the file holds.
     """
     stream = io.BytesIO(payload)
-    shape, by_column, dtype = read_npy_header(stream)
+    shape, by_column, dtype = _npy_header(stream)
     if dtype.kind != "f" or dtype.itemsize not in (4, 8):
         raise ValueError(f"holds {dtype}, not 32- or 64-bit floats")
     if len(shape) != 2 or min(shape) < 0 or width not in (None, shape[1]):
@@ -78,6 +78,36 @@ def decode_npy(payload: bytes, width: int | None = None) -> np.ndarray:
     return values.reshape(shape, order="F" if by_column else "C").astype(np.float64, order="C")
 
 
+class NpyFile:
+    """An NPY matrix of any plain numbers and any size, read by ranges of rows. A vector is one column."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        shape, self._by_column, self._stored = _npy_header(file)
+        self._file, self._start, self.dtype = file, file.tell(), self._stored.newbyteorder("=")
+        if self.dtype.kind not in "biuf" or self.dtype.itemsize > 8:
+            raise ValueError(f"holds {self.dtype}, not plain numbers")
+        if len(shape) not in (1, 2) or min(shape) < 0 or 0 in shape[1:]:
+            raise ValueError(f"has the shape {shape}, not that of a table")
+        self.n_rows, self.width = (*shape, 1)[:2]
+        self.row_bytes = self.width * self.dtype.itemsize
+        if surplus := file.size() - self._start - self.n_rows * self.row_bytes:
+            raise ValueError("is cut off" if surplus < 0 else "goes on after its matrix")
+
+    def _cells(self, first: int, count: int) -> np.ndarray:
+        size = self.dtype.itemsize
+        return np.frombuffer(self._file.read_at(count * size, self._start + first * size), self._stored, count)
+
+    def read(self, rows: range, at_once: int) -> Iterator[tuple[range, np.ndarray]]:
+        """These rows, some at a time. That takes one range read, or one per column if they are stored by column."""
+        for some in (rows[done : done + at_once] for done in range(0, len(rows), at_once)):
+            if self._by_column:
+                starts = range(some.start, self.width * self.n_rows, self.n_rows)
+                matrix = np.column_stack([self._cells(start, len(some)) for start in starts])
+            else:
+                matrix = self._cells(some.start * self.width, len(some) * self.width).reshape(-1, self.width)
+            yield some, matrix.astype(self.dtype, copy=False)
+
+
 def encode_column_json(table: pa.Table) -> bytes:
     """Numeric columns as ``{column: {row index: value}}``; non-finite values become null."""
     indexes = pa.array(np.arange(len(table))).cast(pa.string())

@@ -32,7 +32,7 @@ from pyspark.sql.types import LongType, NumericType, StructField, StructType
 from millrace.functions.arrays import regroup, to_lists
 from millrace.functions.sql import quoted
 from millrace.runtime import arrow_schema, registered, small_table
-from millrace.sources.codecs import read_npy_header
+from millrace.sources.codecs import NpyFile
 from millrace.sources.files import for_each_partition
 from millrace.sources.filesystem import TaskOutput, is_file, move_to_new_name, task_output, task_uri
 from millrace.sources.self_describing import spark_type
@@ -55,47 +55,31 @@ _END_OF_STREAM = b"\xff\xff\xff\xff\0\0\0\0"
 def _opened(uri: str) -> Iterator[pa.NativeFile]:
     filesystem, path = FileSystem.from_uri(uri)
     with filesystem.open_input_file(path) as file:
-        yield file
+        try:
+            yield file
+        except ValueError as problem:
+            raise ValueError(f"Cannot read {path}: {problem}") from problem
 
 
 class _NpyReader(DataSourceReader):
-    """Rows of ``row_no`` and ``features``. A vector is read as a matrix of one column."""
+    """Rows of ``row_no`` and ``features``. A split is a range of rows."""
 
     def __init__(self, uri: str, split_bytes: int) -> None:
-        self._uri, self._split_bytes = uri, split_bytes
         with _opened(uri) as file:
-            shape, self._by_column, self._dtype = read_npy_header(file)
-            self._start, size = file.tell(), file.size()
-        if self._dtype.kind not in "biuf" or self._dtype.itemsize > 8:
-            raise ValueError(f"{uri} holds {self._dtype}, not plain numbers")
-        if len(shape) not in (1, 2) or min(shape) < 0 or 0 in shape[1:]:
-            raise ValueError(f"{uri} has the shape {shape}, not that of a table")
-        self._n_rows, self.width = (*shape, 1)[:2]
-        self._row_bytes = self.width * self._dtype.itemsize
-        if surplus := size - self._start - self._n_rows * self._row_bytes:
-            raise ValueError(f"{uri} is cut off" if surplus < 0 else f"{uri} goes on after its matrix")
-        features = spark_type(pa.list_(pa.from_numpy_dtype(self._dtype.newbyteorder("="))))
+            matrix = NpyFile(file)
+        self._uri, self.width = uri, matrix.width
+        self._rows, self._step = range(matrix.n_rows), max(split_bytes // matrix.row_bytes, 1)
+        features = spark_type(pa.list_(pa.from_numpy_dtype(matrix.dtype)))
         self.schema = StructType([StructField("row_no", LongType()), StructField("features", features)])
 
     def partitions(self) -> list[InputPartition]:
-        rows, step = range(self._n_rows), max(self._split_bytes // self._row_bytes, 1)
-        return [InputPartition(rows[start : start + step]) for start in rows[::step] or [0]]
+        return [InputPartition(self._rows[start:][: self._step]) for start in self._rows[:: self._step] or [0]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        layout, step, cell = arrow_schema(self.schema), max(_BUFFER_BYTES // self._row_bytes, 1), self._dtype.itemsize
-
-        def cells(first: int, count: int) -> np.ndarray:
-            return np.frombuffer(file.read_at(count * cell, self._start + first * cell), self._dtype, count)
-
         with _opened(self._uri) as file:
-            for rows in (partition.value[done : done + step] for done in range(0, len(partition.value), step)):
-                if self._by_column:
-                    starts = range(rows.start, self.width * self._n_rows, self._n_rows)
-                    matrix = np.column_stack([cells(start, len(rows)) for start in starts])
-                else:
-                    matrix = cells(rows.start * self.width, len(rows) * self.width).reshape(-1, self.width)
-                features = to_lists(matrix.astype(self._dtype.newbyteorder("="), copy=False))
-                yield pa.record_batch([pa.arange(rows.start, rows.stop), features], schema=layout)
+            matrix, layout = NpyFile(file), arrow_schema(self.schema)
+            for rows, values in matrix.read(partition.value, max(_BUFFER_BYTES // matrix.row_bytes, 1)):
+                yield pa.record_batch([pa.arange(rows.start, rows.stop), to_lists(values)], schema=layout)
 
 
 class _FeatherReader(DataSourceReader):

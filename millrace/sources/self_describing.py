@@ -1,9 +1,10 @@
-"""A tree of Parquet or Feather files from other tools as one table, with no column or file lost unnoticed.
+"""A tree of Parquet, Feather or NPY files from other tools as one table, with no column or file lost unnoticed.
 
 Spark's own reader takes the schema of one file, passes over names that start with ``_`` and fails on a
 damaged file or on types that differ. Here tasks read every file's footer, and the columns are united by name,
 whatever its case. Types are widened where that is exact. Of types that cannot be united, those with the
 most rows win and the files with the others are listed. Folders named ``column=value`` give text columns.
+Matrices have no names to match, so only those of one width are united, as doubles.
 
 Files are read in pieces of whole row groups, so a large one occupies many tasks. Every piece is tried
 before any is used, so a file gives either all its rows or none.
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
-from millrace.functions.sql import columns
+from millrace.functions.sql import columns, literal
 from millrace.runtime import arrow_schema, materialize
+from millrace.sources.codecs import NpyFile
 from millrace.sources.filesystem import task_uri
 
 PIECE_BYTES = 128 << 20
@@ -34,13 +36,14 @@ PIECE_BYTES = 128 << 20
 MAX_COLUMN_TYPES = 50_000
 
 _FOOTER = (
-    "file_path string, size_bytes bigint, n_groups int, n_rows bigint,"
+    "file_path string, size_bytes bigint, n_groups int, n_rows bigint, width int,"
     " fields array<struct<name: string, kind: string>>, problem string"
 )
 _PROBLEM = "file_path string, problem string"
 _UNFIT = (pa.ArrowNotImplementedError, pa.ArrowTypeError, OSError, PySparkTypeError, ValueError)
 _PARQUET_OPTIONS = {"coerce_int96_timestamp_unit": "us", "page_checksum_verification": True, "buffer_size": 1 << 20}
 _CELLS_PER_BATCH = 250_000
+_NPY_GROUP_BYTES = 1 << 20
 _PIECES_PER_TASK = 1000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Arrow's types that Spark lacks, and the nearest that hold all their values.
@@ -94,7 +97,21 @@ def _open_feather(file: pa.NativeFile) -> _Opened:
     return _Opened(stored.schema, stored.num_record_batches, estimate_rows, read)
 
 
-OPENERS = {"parquet": _open_parquet, "feather": _open_feather}
+def _open_npy(file: pa.NativeFile) -> _Opened:
+    matrix = NpyFile(file)
+    if matrix.width > MAX_COLUMN_TYPES:
+        raise ValueError(f"has more than {MAX_COLUMN_TYPES:,} columns")
+    names, step = [f"col_{number}" for number in range(matrix.width)], max(_NPY_GROUP_BYTES // matrix.row_bytes, 1)
+
+    def read(groups: range, n_rows: int) -> Iterator[pa.RecordBatch]:
+        rows = range(matrix.n_rows)[groups.start * step : groups.stop * step]
+        return (pa.record_batch(list(values.T), names) for _, values in matrix.read(rows, n_rows))
+
+    schema = pa.schema(dict.fromkeys(names, pa.float64()))
+    return _Opened(schema, -(-matrix.n_rows // step), lambda: matrix.n_rows, read)
+
+
+OPENERS = {"parquet": _open_parquet, "feather": _open_feather, "npy": _open_npy}
 
 
 def _plain(kind: pa.DataType) -> pa.DataType:
@@ -130,15 +147,28 @@ def _problem_of(error: Exception) -> str:
     return str(error).strip()
 
 
+def _type_code(kind: pa.DataType) -> str:
+    """A type as text that Spark can group by. One that Spark has no type for raises."""
+    spark_type(kind)
+    return base64.b64encode(pa.schema([("", kind)]).serialize()).decode()
+
+
 def _footer(path: str, opened: _Opened) -> dict:
     kinds = {field.name: _plain(field.type) for field in opened.schema}
     if len(known := set(map(str.lower, kinds))) < len(opened.schema):
         raise ValueError("repeats a column name")
     kinds |= {name: pa.string() for name in _folder_values(path) if name.lower() not in known}
-    for kind in kinds.values():
-        spark_type(kind)
-    fields = [(name, base64.b64encode(pa.schema([("", kind)]).serialize()).decode()) for name, kind in kinds.items()]
-    return {"n_groups": opened.n_groups, "n_rows": opened.count_rows(), "fields": fields}
+    codes = {kind: _type_code(kind) for kind in set(kinds.values())}
+    fields = [(name, codes[kind]) for name, kind in kinds.items()]
+    return {"n_groups": opened.n_groups, "n_rows": opened.count_rows(), "width": len(known), "fields": fields}
+
+
+def _of_one_width(footers: DataFrame, width: int | None) -> DataFrame:
+    """Give a problem to the files that lack this width, or without one the width that the most rows have."""
+    if width is None:
+        width = footers.groupBy("width").sum("n_rows").selectExpr("max(struct(`sum(n_rows)`, width)).width").first()[0]
+    misfit = f"if(width = {literal(width)}, NULL, 'has the wrong shape: ' || width || ' columns, not {width}')"
+    return footers.selectExpr("* EXCEPT (problem)", f"coalesce(problem, {misfit}) AS problem")
 
 
 def _widest(kinds: Sequence[pa.DataType]) -> tuple[pa.DataType, list[pa.DataType]]:
@@ -214,9 +244,12 @@ def _pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
 
 
 def unite_files(
-    listing: DataFrame, folder: str, format_name: str, piece_bytes: int = PIECE_BYTES
+    listing: DataFrame, folder: str, format_name: str, width: int | None = None, piece_bytes: int = PIECE_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows of the listed files of ``folder``, and ``file_path`` and ``problem`` of those that give none."""
+    """The rows of the listed files of ``folder``, and ``file_path`` and ``problem`` of those that give none.
+
+    ``width`` declares that of NPY matrices.
+    """
     uri, open_file = task_uri(listing.sparkSession, folder), OPENERS[format_name]
 
     def visited(rows: DataFrame, visit: Callable[[dict, _Opened], dict], schema: str) -> DataFrame:
@@ -237,6 +270,7 @@ def unite_files(
         return materialize(rows.mapInArrow(visit_all, schema), "visited-files")
 
     footers = visited(listing, lambda row, opened: _footer(row["file_path"], opened), _FOOTER)
+    footers = _of_one_width(footers, width) if format_name == "npy" else footers
     schema, refused = _united_schema(footers)
     if not schema.fields:
         raise FileNotFoundError(f"{folder} has no readable {format_name} file")

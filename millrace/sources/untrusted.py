@@ -4,18 +4,17 @@ Every file in the folder and below it either gives its rows or is listed, and ev
 gives rows is in the table. Only the markers and checksums that Spark and this library write are passed over.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql import any_of, columns, literal, quoted
 from millrace.functions.text import TYPE_PATTERNS, matches
 from millrace.runtime import materialize, struct_type
-from millrace.sources.codecs import decode_npy, parse_json
+from millrace.sources.codecs import parse_json
 from millrace.sources.delimited import LINE_PROBLEM, fields, header_problem, parse_lines, read_lines
 from millrace.sources.files import Decoded, decode_files, fetch_files, list_tree
 from millrace.sources.formats import scan_column_json, scan_matrices
@@ -140,74 +139,54 @@ def npy_matrices(files: DataFrame, width: int) -> Source:
     return _whole_files(scan_matrices(files, width), *values)
 
 
-def _described(files: DataFrame, describe: Callable[[bytes], dict]) -> DataFrame:
-    """What ``describe`` finds in each readable file, as rows of a ``feature`` and a ``figure``."""
-
-    def decode(payload: bytes) -> pa.Table:
-        found = describe(payload)
-        return pa.table({"feature": pa.array([*found], pa.string()), "figure": pa.array([*found.values()], pa.int64())})
-
-    return decode_files(files, decode, "feature string, figure bigint").rows
-
-
 def _json_names(files: DataFrame) -> list[str]:
     """Every column that some file has, in their usual order."""
 
-    def places_in(payload: bytes) -> dict:
+    def names_in(payload: bytes) -> pa.Table:
         document = parse_json(payload)
-        return {name: place for place, name in enumerate(document)} if isinstance(document, dict) else {}
-
-    places = _described(files, places_in).groupBy("feature").avg("figure").orderBy("avg(figure)", "feature")
-    return [row.feature for row in _some_columns(places)]
+        names = list(document) if isinstance(document, dict) else []
+        return pa.table({"name": pa.array(names, pa.string()), "place": pa.arange(0, len(names))})
 
+    places = decode_files(files, names_in, "name string, place bigint").rows.groupBy("name").avg("place")
+    return [row.name for row in _some_columns(places.orderBy("avg(place)", "name"))]
 
-def _npy_width(files: DataFrame) -> int:
-    """The width that the most rows have."""
 
-    def shape_of(payload: bytes) -> dict:
-        n_rows, width = decode_npy(payload).shape
-        return {str(width): n_rows}
+def source_files(spark: SparkSession, source: str, suffix: str | None = None) -> tuple[str, DataFrame, DataFrame]:
+    """The folder of a source, the listing of the files to be read, and the rejections of all others.
 
-    widths = _described(files, shape_of).groupBy("feature").sum("figure").orderBy(F.desc("sum(figure)"), "feature")
-    return int(_some_columns(widths.limit(1))[0].feature)
-
-
-def _open_numbers(files: DataFrame, format_name: str, declared: StructType | None) -> Source:
-    if format_name == "json":
-        found = _json_names(files)
-        return json_frames(files, list(dict.fromkeys([*declared.names, *found])) if declared else found)
-    table, rejected = npy_matrices(files, len(declared) if declared else _npy_width(files))
-    return Source(table.toDF(*declared.names) if declared else table, rejected)
+    With a ``suffix``, only the files that have it and lie in the folder itself are to be read.
+    """
+    folder, listing = list_tree(spark, source)
+    misplaced = f"NOT endswith(file_path, {literal(suffix)}) OR contains(file_path, '/')" if suffix else "FALSE"
+    problem = f"""CASE WHEN {matches("file_path", _UNCOMMITTED)} THEN 'belongs to a write that was never committed'
+        WHEN {misplaced} THEN {literal(f"is not a {suffix} file of the folder itself")} END"""
+    judged = listing.where(f"NOT {matches('file_path', _BOOKKEEPING)}").selectExpr("*", f"{problem} AS problem")
+    return folder, judged.where("problem IS NULL").drop("problem"), _as_rejections(judged.where("problem IS NOT NULL"))
 
 
 def open_folder(
     spark: SparkSession, folder: str, format_name: str, separator: str = ",", layout: StructType | str | None = None
 ) -> Source:
-    """Read a folder whose columns need not be known beforehand. A Parquet or Feather source may be a single file.
+    """Read a folder whose columns need not be known beforehand. Except for CSV, it may also be a single file.
 
-    Parquet and Feather files carry their types, have any names and may lie in subfolders; see ``unite_files``.
-    Files of the other formats lie in the folder itself and end in the format's name. A ``layout`` declares
+    Parquet, Feather and NPY files describe themselves, and may have any name, size and subfolder; see
+    ``unite_files``. CSV and JSON files lie in the folder itself and end in the format's name. A ``layout`` declares
     the columns and types of CSV files (see ``united_csv``), the first columns of JSON files, and the width and
     names of NPY matrices, which otherwise have the width that most rows have.
     """
     if format_name not in SOURCE_FORMATS:
         raise ValueError(f"Unknown source format {format_name!r}; choose from {', '.join(SOURCE_FORMATS)}")
-    if layout and format_name in OPENERS:
+    if layout and format_name in ("parquet", "feather"):
         raise ValueError(f"{format_name} files declare their own layout")
-    path, listing = list_tree(spark, current_version(spark, folder))
-    misnamed = "FALSE" if format_name in OPENERS else f"NOT {matches('file_path', f'[^/]*[.]{format_name}')}"
-    listing = listing.where(f"NOT {matches('file_path', _BOOKKEEPING)}").selectExpr(
-        "*",
-        f"""CASE WHEN {matches("file_path", _UNCOMMITTED)} THEN 'belongs to a write that was never committed'
-            WHEN {misnamed} THEN 'is not a .{format_name} file of the folder itself' END AS problem""",
-    )
-    wanted, declared = listing.where("problem IS NULL").drop("problem"), layout and struct_type(layout)
-    if format_name in OPENERS:
-        table, unread = unite_files(wanted, path, format_name)
-        rejected = _as_rejections(unread)
-    elif format_name == "csv":
-        types = declared and {field.name: field.dataType.simpleString() for field in declared}
-        table, rejected = united_csv(read_lines(spark, current_version(spark, folder), separator), separator, types)
+    types = {field.name: field.dataType.simpleString() for field in struct_type(layout or StructType())}
+    source = current_version(spark, folder)
+    path, wanted, strays = source_files(spark, source, None if format_name in OPENERS else f".{format_name}")
+    if format_name == "csv":
+        table, rejected = united_csv(read_lines(spark, source, separator), separator, types)
+    elif format_name == "json":
+        files = fetch_files(wanted, path)
+        table, rejected = json_frames(files, list(dict.fromkeys([*types, *_json_names(files)])))
     else:
-        table, rejected = _open_numbers(fetch_files(wanted, path), format_name, declared)
-    return Source(table, rejected.union(_as_rejections(listing.where("problem IS NOT NULL"))))
+        table, unread = unite_files(wanted, path, format_name, len(types) or None)
+        table, rejected = table.toDF(*types, *table.columns[len(types) :]), _as_rejections(unread)
+    return Source(table, rejected.union(strays))

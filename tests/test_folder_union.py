@@ -138,3 +138,10 @@ def test_matrices_have_the_declared_width_or_that_of_most_rows(spark, tmp_path):
     table, rejected = open_folder(spark, str(tmp_path), "npy", layout="x double, y double")
     assert_rows(table.select("x", "y"), [(1.0, 1.0)])
     assert_rejected(rejected, {"long.npy": "shape"})
+
+
+def test_a_large_matrix_in_a_folder_is_read_by_ranges(spark, tmp_path):
+    np.save(tmp_path / "by column", np.arange(1_200_000, dtype=np.float32).reshape(2, -1).T)
+    table, _ = unite_files(list_files(spark, str(tmp_path)), str(tmp_path), "npy", piece_bytes=1 << 20)
+    figures = "count(DISTINCT col_0)", "every(col_1 = col_0 + 600000)", "count(DISTINCT task) > 1"
+    assert_rows(table.selectExpr("*", "spark_partition_id() AS task").selectExpr(*figures), [(600_000, True, True)])
