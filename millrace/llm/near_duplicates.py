@@ -11,7 +11,12 @@
    slice connects to that one is the *core*, so a huge group of copies takes linear work.
 5. The other members of such a cluster are sorted out by their rarest shingles (see ``outliers``). Those
    that cannot have a link leave, and families that cannot reach the core go through steps 3 and 4 as
-   clusters of their own. Outliers that remain meet every slice, tile by tile, so no candidate is dropped.
+   clusters of their own.
+6. A cluster that still has many outliers *drifts*, as the revisions of a page do. Its members are compared
+   within their buckets, a few bands at a time, and only in buckets that still hold unconnected members.
+   The first bands connect most of a chain, so each text travels a few times however long the chain is.
+7. The few outliers of any other cluster meet all its slices, tile by tile. So do those of the overfull buckets
+   that step 6 left unconnected. No candidate is dropped.
 
 Words are runs without ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one
 shingle. A text without words, and a row with a null doc_id, is linked with nothing and kept. Rows with the
@@ -27,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sql import columns, literal
+from millrace.functions.sql import columns
 from millrace.llm.arrays import bounds_of, list_rows, mix, pack_rows, row_sums, run_bounds, unpack_rows
 from millrace.llm.components import connected_components, merge_labels, star_edges
 from millrace.llm.frames import (
@@ -49,12 +54,20 @@ SLICE_SHINGLES = 400_000
 _SIGNATURE = "n_shingles bigint, node bigint, digest bigint, bands array<bigint>, sketch binary"
 _EDGES = "node bigint, parent bigint"
 _LABELLED = "cluster bigint, doc_id bigint, label bigint, in_core boolean, n_shingles bigint, text string"
-# Short texts are given some weight, which also bounds the documents in a slice.
-_WEIGHT = "greatest(n_shingles, 200)"
+_MAX_SLICE_DOCS = 256
+# A cluster drifts if its outliers would fill more slices than this.
+_MAX_OUTER_SLICES = 3
+# The bands at which the passes over a drifting cluster begin.
+_FIRST_BANDS = (0, 3, 12)
 _CROWDED_TILE = 32
 _ANY_SIDE = -1
 
 
+def _weight(slice_shingles: int) -> str:
+    """Short texts are given some weight, which also bounds the documents in a slice."""
+    return f"greatest(n_shingles, {max(slice_shingles // _MAX_SLICE_DOCS, 200)})"
+
+
 def _sign(scheme: MinHashScheme, texts: pa.Array) -> list:
     """``node`` and ``digest`` are two independent hashes of the whole set."""
     shingles, bounds = shingle_sets(texts, scheme.shingle_words)
@@ -177,9 +190,8 @@ def _linked(seated: DataFrame, scheme: MinHashScheme, **seat: str) -> DataFrame:
 def _link_within_slices(
     texts: DataFrame, clustered: DataFrame, scheme: MinHashScheme, slice_shingles: int
 ) -> DataFrame:
-    shapes = clustered.groupBy("cluster").agg(
-        *columns(n_slices=f"ceil(sum({_WEIGHT}) / {slice_shingles})", centre="max_by(node, struct(central, node))")
-    )
+    n_slices = f"ceil(sum({_weight(slice_shingles)}) / {slice_shingles})"
+    shapes = clustered.groupBy("cluster").agg(*columns(n_slices=n_slices, centre="max_by(node, struct(central, node))"))
     seats = clustered.join(shapes, "cluster").selectExpr(
         "doc_id", "text_hash", "cluster", "n_shingles", "n_slices", "node = centre AS is_centre"
     )
@@ -202,17 +214,23 @@ def _sliced_members(linked: DataFrame) -> DataFrame:
     return linked.where("text IS NOT NULL").selectExpr("*", "xxhash64(text) AS member")
 
 
-def _link_across_slices(sliced: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> DataFrame:
-    """Slice outliers and core anew, outliers first, and pair each slice of outliers with every slice."""
+def _slice_counts(sliced: DataFrame, slice_shingles: int) -> DataFrame:
+    """For each cluster with outliers, how many slices they fill and how many its core does."""
+    weight = _weight(slice_shingles)
     shapes = sliced.groupBy("cluster").agg(
         *columns(
-            n_outer=f"ceil(sum(if(in_core, 0, {_WEIGHT})) / {slice_shingles})",
-            n_core=f"ceil(sum(if(in_core, {_WEIGHT}, 0)) / {slice_shingles})",
+            n_outer=f"ceil(sum(if(in_core, 0, {weight})) / {slice_shingles})",
+            n_core=f"ceil(sum(if(in_core, {weight}, 0)) / {slice_shingles})",
         )
     )
+    return settle(shapes.where("n_outer > 0"), "slice-counts")
+
+
+def _link_across_slices(sliced: DataFrame, shapes: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Slice outliers and core anew, outliers first, and pair each slice of outliers with every slice."""
     own_slice = "if(in_core, n_outer + pmod(member, n_core), pmod(member, n_outer))"
     seated = (
-        sliced.join(shapes.where("n_outer > 0"), "cluster")
+        sliced.join(broadcast_if_small(shapes), "cluster")
         .selectExpr("*", f"{own_slice} AS slice")
         .selectExpr("*", "explode(sequence(0L, n_outer - 1 + if(in_core, 0, n_core))) AS partner")
     )
@@ -227,6 +245,61 @@ def _link_across_slices(sliced: DataFrame, scheme: MinHashScheme, slice_shingles
     )
 
 
+def _open_buckets(seats: DataFrame, slice_shingles: int) -> DataFrame:
+    """The seats of the buckets whose members are not all connected, with the ``n_slices`` that each fills.
+
+    Of the buckets that have the same members and fit in one slice, one is enough.
+    """
+    shapes = seats.groupBy("band").agg(
+        *columns(
+            is_open="min(label) != max(label)",
+            n_slices=f"ceil(sum({_weight(slice_shingles)}) / {slice_shingles})",
+            roster="bit_xor(xxhash64(doc_id, member))",
+        )
+    )
+    alike = shapes.where("is_open").groupBy("n_slices", *columns(same="if(n_slices = 1, roster, band)"))
+    return settle(seats.join(alike.agg(*columns(band="min(band)")).drop("same"), "band"), "open-buckets")
+
+
+def _follow_drift(members: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Link members within their buckets. Gives those links, and new clusters of the members that may have more.
+
+    A bucket that fits in a slice is settled for good. A larger one is compared in slices, which connects it
+    if it is dense, and is passed on if it is still open in the end.
+    """
+    bands = per_text(partial(_sign, scheme), _SIGNATURE)(F.col("text"))["bands"].alias("bands")
+    keys = ["doc_id", "member"]
+    banded, texts = settle(members.select(*keys, "n_shingles", bands), "drifting"), members.select(*keys, "text")
+    labels = connected_components(members.select("doc_id", "label")).toDF("doc_id", "label")
+
+    def open_seats(some_bands: str) -> DataFrame:
+        seats = banded.join(labels, "doc_id", "left").selectExpr(
+            *keys, "n_shingles", "coalesce(label, doc_id) AS label", f"explode({some_bands}) AS band"
+        )
+        return _open_buckets(seats, slice_shingles)
+
+    for first, stop in pairwise([*_FIRST_BANDS, _FIRST_BANDS[-1] + scheme.n_samples]):
+        seats = open_seats(f"slice(bands, {first + 1}, {stop - first})")
+        seats = seats.where("n_slices = 1") if first == _FIRST_BANDS[-1] else seats
+        found = _linked(
+            seats.join(texts, keys).selectExpr("*", "band AS cluster"),
+            scheme,
+            tile="xxhash64(band, pmod(xxhash64(band, member), n_slices))",
+            side=f"{_ANY_SIDE}L",
+            label="label",
+            is_centre="FALSE",
+            sliced="FALSE",
+        )
+        labels = connected_components(labels.union(found.select(labels.columns))).toDF(*labels.columns)
+    overfull = open_seats("bands").where("n_slices > 1")
+    buckets = connected_components(overfull.select("member", "band")).toDF("member", "parent")
+    left = overfull.select(*keys, "n_shingles", "label").distinct().join(buckets, "member", "left")
+    left = settle(left.selectExpr("* EXCEPT (parent)", "coalesce(parent, member) AS cluster"), "open-members")
+    cores = left.groupBy("cluster", "label").count().groupBy("cluster").agg(*columns(core="max(struct(count, label))"))
+    regrouped = left.join(cores, "cluster").selectExpr("*", "label = core.label AS in_core").join(texts, keys)
+    return labels, regrouped.select(members.columns)
+
+
 def _link_outliers(members: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> list[DataFrame]:
     """Tables of ``doc_id`` and ``label`` with the links that the slices of large clusters could not see."""
     if members.where("NOT in_core").isEmpty() or (families := outlier_families(members, scheme)) is None:
@@ -240,7 +313,14 @@ def _link_outliers(members: DataFrame, scheme: MinHashScheme, slice_shingles: in
         )
         links.append(_link_within_slices(members.select("doc_id", "text"), regrouped, scheme, slice_shingles))
         unsettled = unsettled.union(_sliced_members(links[0]))
-    return [*links, _link_across_slices(unsettled, scheme, slice_shingles).select("doc_id", "label").distinct()]
+    shapes = _slice_counts(unsettled, slice_shingles)
+    if not (drifting := shapes.where(f"n_outer > {_MAX_OUTER_SLICES}")).isEmpty():
+        drifting = broadcast_if_small(drifting)
+        in_drift, others = (unsettled.join(drifting, "cluster", how) for how in ("left_semi", "left_anti"))
+        followed, still_open = _follow_drift(in_drift, scheme, slice_shingles)
+        links, unsettled = [*links, followed], others.unionByName(still_open)
+        shapes = _slice_counts(unsettled, slice_shingles)
+    return [*links, _link_across_slices(unsettled, shapes, scheme).select("doc_id", "label").distinct()]
 
 
 def near_duplicate_components(

@@ -1,7 +1,7 @@
 """Odd sketches, connected components and near duplicates, against exact similarities."""
 
 import random
-from itertools import batched, combinations
+from itertools import accumulate, batched, combinations
 
 import numpy as np
 import pytest
@@ -115,6 +115,42 @@ def test_groups_of_copies_that_share_boilerplate_are_taken_apart(spark, met_ever
     assert len(met_every_slice) <= 1
 
 
+def drifting_texts(n_docs: int, shift: int, breaks=()) -> list[tuple]:
+    """Texts of 200 words, each ``shift`` words on from the last. At a break it is 30, just too far for a link."""
+    starts = accumulate((30 if number in breaks else shift for number in range(1, n_docs)), initial=0)
+    return [(no, " ".join(f"w{word}" for word in range(start, start + 200)), "") for no, start in enumerate(starts)]
+
+
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """Is filled with the number of texts that each step sends into tiles."""
+    counts, link = [], near_duplicates._linked
+
+    def count_and_link(seated, scheme, **seat):
+        counts.append(seated.count())
+        return link(seated, scheme, **seat)
+
+    monkeypatch.setattr(near_duplicates, "_linked", count_and_link)
+    return counts
+
+
+def test_the_work_on_a_drifting_chain_grows_with_its_length(spark, texts_sent):
+    per_text = []
+    for n_docs in (2000, 4000):
+        texts_sent.clear()
+        rows = drifting_texts(n_docs, 10, breaks=range(0, n_docs, 700))
+        found = near_duplicate_components(plain.frame(spark, rows), slice_shingles=20_000)
+        assert_rows(found, [(number, 196, number - number % 700, number % 700 == 0) for number in range(n_docs)])
+        per_text.append(sum(texts_sent) / n_docs)
+    assert per_text[1] < 1.15 * per_text[0] < 9
+
+
+@pytest.mark.parametrize("shift", [1, 28], ids=["overfull buckets", "links at the threshold"])
+def test_drifting_chains_keep_every_link(spark, shift):
+    rows = drifting_texts(900, shift, breaks=(200, 201, 650))
+    assert_rows(near_duplicate_components(plain.frame(spark, rows), slice_shingles=2400), plain.components(rows))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.75, 0.9])
 def test_no_link_leaves_a_family(spark, threshold):
     chance, scheme, rows = random.Random(threshold), MinHashScheme(shingle_words=1, threshold=threshold), []
