@@ -21,7 +21,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.runtime import arrow_schema
 from millrace.sources.filesystem import FileWriter, task_output, task_uri
@@ -34,6 +34,7 @@ LOCATION = "file string, offset bigint, length bigint"
 _DIRECTORY = f"first_line string, {LOCATION}"
 _CAPTURE = f"url string, record_type string, digest string, {LOCATION}"
 _DIRECTORY_KEY_CHARS = 160
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 128 << 10, 32 << 20
 _GZIP = 31
 # Sorts after every character of a line.
 _BEYOND = "\x7f"
@@ -72,6 +73,15 @@ def each_row(batches: Iterable[pa.RecordBatch], at_once: int = 256) -> Iterator[
             yield from batch[start : start + at_once].to_pylist()
 
 
+def reading_tasks(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should read this many compressed bytes by range.
+
+    Adaptive execution would size them by the pointers to those bytes, and give all to one.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, n_bytes // _MIN_TASK_BYTES), math.ceil(n_bytes / _MAX_TASK_BYTES), 1)
+
+
 def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> None:
     """Index stored captures, which also have a ``key`` and a ``timestamp``, in a new folder."""
     block_lines, layout = max(block_lines, math.ceil(captures.count() / MAX_BLOCKS)), arrow_schema(_DIRECTORY)
@@ -95,8 +105,8 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES
 def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
     """The captures whose lines start with a ``prefix``, once for each distinct prefix that they match."""
     spark, uri = prefixes.sparkSession, task_uri(prefixes.sparkSession, folder)
-    stored = spark.read.schema(_DIRECTORY).parquet(f"{folder}/directory")
-    directory = spark.sparkContext.broadcast(stored.toArrow().sort_by("first_line"))
+    stored = spark.read.schema(_DIRECTORY).parquet(f"{folder}/directory").toArrow()
+    directory = spark.sparkContext.broadcast(stored.sort_by("first_line"))
     probes, found = arrow_schema("block int, prefix string"), arrow_schema("line string")
 
     def blocks_of(firsts: list[str], prefix: str) -> range:
@@ -119,5 +129,6 @@ def search_index(prefixes: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch([[line for start, stop in spans for line in lines[start:stop]]], found)
 
     located = prefixes.select("prefix").distinct().mapInArrow(find_blocks, "block int, prefix string")
-    lines = located.orderBy("block", "prefix").mapInArrow(find_lines, "line string")
+    dealt = located.repartitionByRange(reading_tasks(spark, sum(stored["length"].to_pylist())), "block", "prefix")
+    lines = dealt.sortWithinPartitions("block", "prefix").mapInArrow(find_lines, "line string")
     return lines.selectExpr(f"from_json(split_part(line, ' ', 3), '{_CAPTURE}') AS capture").select("capture.*")

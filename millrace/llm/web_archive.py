@@ -23,6 +23,7 @@ from millrace.llm.capture_index import (
     FILE_BYTES,
     LOCATION,
     each_row,
+    reading_tasks,
     search_index,
     write_index,
     write_members,
@@ -41,8 +42,7 @@ _RECORDS = (
     "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string,"
     " refers_to bigint, refers_to_url string, payload binary"
 )
-# One task reads all wanted records in a stretch of this size, and hands them on in batches of this size.
-_STRETCH_BYTES = 4 << 20
+_BATCH_BYTES = 4 << 20
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -139,10 +139,12 @@ class WebArchive:
                     for place in places:
                         records.append(decode_record(file.read_at(place["length"], place["offset"])))
                         n_bytes += place["length"] + records[-1]["payload_bytes"]
-                        if n_bytes >= _STRETCH_BYTES:
+                        if n_bytes >= _BATCH_BYTES:
                             yield pa.RecordBatch.from_pylist(records, layout)
                             records, n_bytes = [], 0
             yield pa.RecordBatch.from_pylist(records, layout)
 
-        places = captures.select("file", "offset", "length").repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
-        return places.sortWithinPartitions("file", "offset").mapInArrow(read_records, _RECORDS)
+        places = settle(captures.select("file", "offset", "length"), "wanted-records")
+        n_tasks = reading_tasks(self._spark, places.selectExpr("coalesce(sum(length), 0)").first()[0])
+        dealt = places.repartitionByRange(n_tasks, "file", "offset").sortWithinPartitions("file", "offset")
+        return dealt.mapInArrow(read_records, _RECORDS)

@@ -1,11 +1,13 @@
 """WARC files and their index. The pages are made up for the test."""
 
 import gzip
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
+from millrace.llm.capture_index import reading_tasks
 from millrace.llm.warc_records import decode_record, encode_record, url_key
 from millrace.llm.web_archive import write_archive
 from tests.llm import plain
@@ -110,3 +112,12 @@ def test_without_any_broadcast_of_digests(spark, tmp_path, monkeypatch, rows):
         records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
         plain.archive_rows(rows),
     )
+
+
+def test_the_reading_tasks_grow_with_the_bytes_to_read(spark, tmp_path):
+    rows = [(no, f"http://a.example/{no}", random.Random(no).randbytes(9000).hex()) for no in range(90)]
+    pages = plain.frame(spark, rows, PAGES)
+    archive = write_archive(pages, str(tmp_path), MOMENT)
+    reads = [archive.read(archive.lookup(pages.where(f"page_id < {n_pages}"))) for n_pages in (1, 40, 80)]
+    assert [records.rdd.getNumPartitions() for records in reads] == [1, 3, 6]
+    assert reading_tasks(spark, 1 << 40) == 1 << 15
