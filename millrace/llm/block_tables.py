@@ -138,15 +138,25 @@ class BlockTables:
             exits = np.concatenate([paired, exits[:, n_maps - n_maps % 2 :]], axis=1)
         return np.column_stack([vectors, exits[:, 0]]).astype(self._earlier.dtype).tobytes()
 
-    def connect(self, summaries: list[bytes]) -> tuple[list[int], list[int]]:
-        """For all stretches of a conversation in order: the state that each is entered in, and the vector behind it."""
-        maps = [np.frombuffer(summary, self._earlier.dtype).reshape(len(self._vectors), -1) for summary in summaries]
-        behind, states = [self.FINAL], [START]
-        for later in reversed(maps[1:]):
+    def _maps(self, summaries: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(summaries), self._earlier.dtype).reshape(len(summaries), len(self._vectors), -1)
+
+    def combine(self, summaries: list[bytes]) -> bytes:
+        """The summary of consecutive stretches taken as one."""
+        *earlier, whole = self._maps(summaries)
+        for before in reversed(earlier):
+            before = before[whole[:, 0]]
+            whole = np.column_stack([before[:, 0], np.take_along_axis(whole[:, 1:], before[:, 1:], axis=1)])
+        return whole.tobytes()
+
+    def connect(self, summaries: list[bytes], state: int, vector: int) -> tuple[list[int], list[int]]:
+        """From the state before consecutive stretches and the vector behind them, the same for each one."""
+        maps, states, behind = self._maps(summaries), [state], [vector]
+        for later in maps[:0:-1]:
             behind.append(later.item(behind[-1], 0))
         behind.reverse()
-        for earlier, vector in zip(maps[:-1], behind):
-            states.append(earlier.item(vector, 1 + states[-1]))
+        for earlier, own in zip(maps[:-1], behind):
+            states.append(earlier.item(own, 1 + states[-1]))
         return states, behind
 
     def trace(

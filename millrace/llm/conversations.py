@@ -7,8 +7,8 @@ deletes all blank rows and duplicates. ``block_tables`` says which orders are le
 
 No conversation has to fit in a task. The rows are sorted once and stored in *chunks* of a few thousand, and
 the rows of one conversation in one chunk are a *stretch*. The stretches at the edges of chunks are
-summarised, the summaries of a conversation are connected, and then every stretch is traced on its own.
-Only symbols of one byte a row reach Python, and the stored texts do not move again.
+summarised, the summaries of a conversation are connected, in several tiers if they are many, and then every
+stretch is traced on its own. Only symbols of one byte a row reach Python, and the stored texts do not move again.
 
 Rows are ordered by turn, with null first, then by role and text. A role counts by its first character.
 A null role or text is empty, and the rows with a null conv_id are one conversation. A repeated row is a
@@ -33,9 +33,10 @@ from millrace.runtime import arrow_schema, broadcast_model
 ROWS_PER_CHUNK = 4096
 FAULTS = ("blank", "duplicate", "truncated")
 
+_MIN_FAN_IN = 10
 _FINISHED = r"[.!?][\x20\x09-\x0D]*+\z"
 _LEGAL_PAIRS = "('su', 'ua', 'au')"
-_ENTRIES = "first_row bigint, state int, vector int, is_last boolean"
+_ENTRY = "first_row bigint, state int, vector int, is_last boolean"
 _TRACE = "cost bigint, edits string, roles string"
 _IN_CONVERSATION = "OVER (PARTITION BY conv_id ORDER BY first_row)"
 
@@ -95,28 +96,43 @@ def _stretches(rows: DataFrame) -> DataFrame:
     )
 
 
-def _entries(stretches: DataFrame, tables: Callable[[], BlockTables]) -> DataFrame:
-    """How the stretches that may have neighbours are entered. All others are whole conversations."""
-    layout = arrow_schema(_ENTRIES)
+def _entries(summaries: DataFrame, tables: Callable[[], BlockTables], span: int, fan_in: int) -> DataFrame:
+    """How each of some summarised stretches is entered, none of which crosses a multiple of ``span`` rows.
 
-    def summarise(symbols: pa.Array) -> pa.Array:
-        return pa.array(map(tables().summarise, (own.values.to_numpy() for own in symbols)), pa.binary())
-
-    def connect(edges):
-        edges = edges.sort_by("first_row")
-        states, vectors = tables().connect(edges["summary"].to_pylist())
-        is_last = [False] * (len(edges) - 1) + [True]
-        return pa.table(batch_of([edges["first_row"].to_numpy(), states, vectors, is_last], layout))
-
-    summary = F.arrow_udf(summarise, "binary")("symbols").alias("summary")
-    summaries = stretches.where("at_edge").select("conv_id", "first_row", summary)
-    return summaries.groupBy("conv_id").applyInArrow(connect, _ENTRIES)
+    A task connects at most ``fan_in`` of them. If a conversation has more, runs of them are first connected as wholes.
+    """
+    layout = arrow_schema(_ENTRY)
+
+    def combine(runs: pa.Array) -> pa.Array:
+        return pa.array(map(tables().combine, (run.as_py() for run in runs)), pa.binary())
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_tables = tables()
+        for (run,) in (batch.slice(number, 1).to_pylist() for batch in batches for number in range(len(batch))):
+            entered = own_tables.connect(run["summaries"], run["state"], run["vector"])
+            is_last = [False] * (len(run["first_rows"]) - 1) + [run["is_last"]]
+            yield batch_of([run["first_rows"], *entered, is_last], layout)
+
+    is_top = summaries.groupBy("conv_id").count().where(f"count > {fan_in}").isEmpty()
+    members, span = "sort_array(collect_list(struct(first_row, summary)))", min(span * fan_in, 2**63 - 1)
+    runs = summaries.groupBy("conv_id", *columns(run="TRUE" if is_top else f"first_row DIV {span}")).agg(
+        *columns(first_row="min(first_row)", first_rows=f"{members}.first_row", summaries=f"{members}.summary")
+    )
+    if is_top:
+        runs = runs.selectExpr("*", f"{START} AS state", f"{BlockTables.FINAL} AS vector", "TRUE AS is_last")
+    else:
+        wholes = runs.select("conv_id", "first_row", F.arrow_udf(combine, "binary")("summaries").alias("summary"))
+        runs = runs.join(_entries(settle(wholes, "run-summaries"), tables, span, fan_in), "first_row")
+    return runs.mapInArrow(connect, _ENTRY)
 
 
-def _traced(stretches: DataFrame, tables: Callable[[], BlockTables]) -> DataFrame:
-    """The stretches with their edits, their place in the repaired conversation, and counts that add up."""
+def _traced(stretches: DataFrame, tables: Callable[[], BlockTables], rows_per_chunk: int) -> DataFrame:
+    """The stretches with their edits. One that is not at the edge of its chunk is a whole conversation."""
     layout = arrow_schema(_TRACE)
 
+    def summarise(symbols: pa.Array) -> pa.Array:
+        return pa.array(map(tables().summarise, (own.values.to_numpy() for own in symbols)), pa.binary())
+
     def trace(symbols: pa.Array, states: pa.Array, vectors: pa.Array, is_last: pa.Array) -> pa.Array:
         traced = tables().trace(
             symbols.flatten().to_numpy(),
@@ -127,30 +143,21 @@ def _traced(stretches: DataFrame, tables: Callable[[], BlockTables]) -> DataFram
         )
         return pa.array(traced, pa.struct(layout))
 
-    entered = stretches.join(_entries(stretches, tables), "first_row", "left")
-    traced = entered.withColumn("trace", F.arrow_udf(trace, _TRACE)("symbols", "state", "vector", "is_last"))
-    n_repaired = "length(replace(trace.edits, 'D'))"
-    seam = f"lag(last_initial) {_IN_CONVERSATION} || first_initial"
-    return traced.selectExpr(
-        "shelf",
-        "conv_id",
-        "first_row",
-        "first_turn",
-        "last_turn",
-        *FAULTS,
-        "trace.*",
-        f"n_turns - if(lag(last_turn) {_IN_CONVERSATION} = first_turn, 1, 0) AS n_turns",
-        f"illegal + if({seam} NOT IN {_LEGAL_PAIRS}, 1, 0) AS illegal",
-        f"sum({n_repaired}) {_IN_CONVERSATION} - {n_repaired} AS first_position",
-    )
+    summary = F.arrow_udf(summarise, "binary")("symbols").alias("summary")
+    summaries = stretches.where("at_edge").select("conv_id", "first_row", summary)
+    entries = _entries(summaries, tables, rows_per_chunk, max(rows_per_chunk, _MIN_FAN_IN))
+    traced = F.arrow_udf(trace, _TRACE)("symbols", "state", "vector", "is_last").alias("trace")
+    kept = stretches.drop("symbols").columns
+    return stretches.join(entries, "first_row", "left").select(*kept, traced).select(*kept, "trace.*")
 
 
-def _steps(stretches: DataFrame) -> DataFrame:
+def _steps(stretches: DataFrame, starts: DataFrame) -> DataFrame:
     """One row per edit, with the ``serial`` of the row that it applies to and the ``position`` of the one it gives."""
     so_far = "OVER (PARTITION BY shelf, first_row ORDER BY number)"
     letters = "posexplode(zip_with(split(edits, ''), split(roles, ''), (edit, initial) -> struct(edit, initial)))"
     return (
-        stretches.repartition("shelf")
+        stretches.join(starts, "first_row")
+        .repartition("shelf")
         .selectExpr("shelf", "conv_id", "first_row", "first_position", f"{letters} AS (number, step)")
         .selectExpr(
             "shelf",
@@ -182,7 +189,13 @@ class Repair:
         - ``cost``, ``audit``: the cost of its repair, and the letters of the edits in order.
         """
         span = "CAST(max(last_turn) AS decimal(20)) - min(first_turn) + 1"
-        return self._stretches.groupBy("conv_id").agg(
+        seam = f"lag(last_initial) {_IN_CONVERSATION} || first_initial"
+        joined_up = self._stretches.selectExpr(
+            "* EXCEPT (n_turns, illegal)",
+            f"n_turns - if(lag(last_turn) {_IN_CONVERSATION} = first_turn, 1, 0) AS n_turns",
+            f"illegal + if({seam} NOT IN {_LEGAL_PAIRS}, 1, 0) AS illegal",
+        )
+        return joined_up.groupBy("conv_id").agg(
             *columns(
                 gaps=f"try_cast(coalesce({span} - sum(n_turns), 0) AS bigint)",
                 **{name: f"sum({name})" for name in (*FAULTS, "illegal", "cost")},
@@ -192,8 +205,10 @@ class Repair:
 
     def turns(self) -> DataFrame:
         """The repaired rows: ``conv_id``, ``position`` from 0, ``role``, ``text``, the ``edit`` and former ``turn``."""
+        sizes = self._stretches.selectExpr("conv_id", "first_row", "length(replace(edits, 'D')) AS size")
+        starts = sizes.selectExpr("first_row", f"sum(size) {_IN_CONVERSATION} - size AS first_position")
         plans = (
-            _steps(self._stretches)
+            _steps(self._stretches, starts)
             .where("edit != 'I'")
             .groupBy("shelf")
             .agg(*columns(steps="sort_array(collect_list(struct(serial, position, edit, initial)))"))
@@ -211,7 +226,7 @@ class Repair:
                 "turn",
             )
         )
-        inserted = _steps(self._stretches.where("contains(edits, 'I')")).where("edit = 'I'")
+        inserted = _steps(self._stretches.where("contains(edits, 'I')"), starts).where("edit = 'I'")
         return edited.union(inserted.selectExpr("conv_id", "position", _role_named("initial"), "''", "edit", "NULL"))
 
 
@@ -225,7 +240,7 @@ def repair_conversations(
     tables = broadcast_model(turns.sparkSession, BlockTables(costs, block_length))
     rows = _store_in_order(turns, rows_per_chunk)
     stretches = settle(_stretches(rows), "stretches")
-    return Repair(rows, settle(_traced(stretches, tables), "traced-stretches"))
+    return Repair(rows, settle(_traced(stretches, tables, rows_per_chunk), "traced-stretches"))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
