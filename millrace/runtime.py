@@ -101,12 +101,13 @@ def broadcast_model[T](spark: SparkSession, model: T) -> Callable[[], T]:
 
 
 def registered(spark: SparkSession, source: type[DataSource]) -> str:
-    """The format name of a Python data source, which Spark looks up in both the given and the active session."""
+    """The format name of a Python data source, ready for use on this thread."""
     with _source_lock:
-        for session in {spark, SparkSession.active()}:
-            if source.name() not in (known := _sources_known.setdefault(session, set())):
-                session.dataSource.register(source)
-                known.add(source.name())
+        if source.name() not in (known := _sources_known.setdefault(spark, set())):
+            spark.dataSource.register(source)
+            known.add(source.name())
+    # Spark looks the name up in the thread's active session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     return source.name()
 
 
