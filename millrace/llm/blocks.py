@@ -130,3 +130,7 @@ class Groups:
         expanded = np.empty(len(self._order), values.dtype)
         expanded[self._order] = np.repeat(values, self.sizes)
         return expanded
+
+    def numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and each element's place among them, which take less memory than the groups do."""
+        return self.keys, self.expand(np.arange(len(self.keys), dtype=np.int32))

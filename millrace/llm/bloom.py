@@ -12,12 +12,14 @@ number and a 32-bit fingerprint.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
 from millrace.llm.arrays import mix
 
+# The arrays made from this many keys stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 13
+
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
@@ -39,47 +41,44 @@ class LogFrequencyFilter:
         lowest = self._lowest_counts().astype(float)
         return np.append(0, np.sqrt(lowest[:-1] * (lowest[1:] - 1)))[levels]
 
-    def _hash_numbers(self) -> range:
-        return range(max(round(self.bits_per_insertion * math.log(2)), 1))
-
-    def _insertions(self, prints: np.ndarray, levels: np.ndarray) -> Iterator[np.ndarray]:
-        for level in count(1):
-            prints, levels = prints[levels >= level], levels[levels >= level]
-            if not len(prints):
-                return
-            yield _event(prints, level)
+    def _bits_of(self, prints: np.ndarray, level: int, n_bits: np.ndarray) -> Iterator[np.ndarray]:
+        """The bit that each hash function in turn picks, by double hashing on the halves of one scrambled key."""
+        events = mix(prints.astype(np.uint64) | np.uint64(level << 32))
+        hashes, strides = events.astype(np.uint32), (events >> 32).astype(np.uint32)
+        for _ in range(max(round(self.bits_per_insertion * math.log(2)), 1)):
+            yield ((hashes * n_bits) >> 32).view(np.int64)
+            hashes += strides
 
     def build(self, prints: np.ndarray, counts: np.ndarray) -> bytes:
         """The segment that holds these distinct fingerprints with their counts."""
         levels = self.levels(counts)
         bits = np.zeros(8 * (int(levels.sum()) * self.bits_per_insertion // 8 + 8), bool)
-        for events in self._insertions(prints, levels):
-            for number in self._hash_numbers():
-                bits[_bit_of(events, number, np.uint64(len(bits)))] = True
+        for level in range(1, levels.max(initial=0) + 1):
+            prints, levels = prints[levels >= level], levels[levels >= level]
+            for some in _pieces(prints):
+                for places in self._bits_of(some, level, np.uint64(len(bits))):
+                    bits[places] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
     def probe(self, data: np.ndarray, bounds: np.ndarray, segments: np.ndarray, prints: np.ndarray) -> np.ndarray:
         """Each key's level in segments that lie end to end in ``data``. An empty segment holds nothing."""
         first_bits, n_bits = 8 * bounds[:-1], 8 * np.diff(bounds).astype(np.uint64)
-        levels, present = np.zeros(len(prints), np.uint8), np.flatnonzero(n_bits[segments])
+
+        def members(keys: np.ndarray, level: int) -> np.ndarray:
+            starts, is_held = first_bits[own := segments[keys]], np.ones(len(keys), np.uint8)
+            for places in self._bits_of(prints[keys], level, n_bits[own]):
+                places += starts
+                is_held &= data.take(places >> 3) >> (places.astype(np.uint8) & 7)
+            return keys[is_held.view(bool)]
+
+        levels, present = np.zeros(len(prints), np.uint8), np.flatnonzero((n_bits > 0)[segments])
         for level in range(1, min(len(self._lowest_counts()), 256)):
             if not len(present):
                 break
-            events = _event(prints[present], level)
-            for number in self._hash_numbers():
-                own = segments[present]
-                places = first_bits[own] + _bit_of(events, number, n_bits[own])
-                is_set = np.flatnonzero((data[places >> 3] >> (places & 7).astype(np.uint8)) & 1)
-                present, events = present[is_set], events[is_set]
+            present = np.concatenate([members(some, level) for some in _pieces(present)])
             levels[present] = level
         return levels
 
 
-def _event(prints: np.ndarray, level: int) -> np.ndarray:
-    return mix(prints.astype(np.uint64) | np.uint64(level << 32))
-
-
-def _bit_of(events: np.ndarray, number: int, n_bits: np.ndarray) -> np.ndarray:
-    """The bit that hash function ``number`` picks, by double hashing on the halves of each event."""
-    hashes = (events + np.uint64(number) * (events >> 32)) & 0xFFFFFFFF
-    return ((hashes * n_bits) >> 32).view(np.int64)
+def _pieces(keys: np.ndarray) -> Iterator[np.ndarray]:
+    return (keys[start : start + _KEYS_AT_ONCE] for start in range(0, len(keys), _KEYS_AT_ONCE))

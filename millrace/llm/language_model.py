@@ -169,38 +169,37 @@ class _Scorer:
     def _add_one(self, counts: np.ndarray) -> np.ndarray:
         return (np.minimum(counts, self.n_tokens) + 1) / (self.n_tokens + self.n_distinct + 1)
 
-    def _probe(self, prints: np.ndarray) -> np.ndarray:
-        """A part has nothing for the fingerprints of the other parts' segments, so the levels add up."""
-        keys = shard_of(prints, self.n_shards), prints.astype(np.uint32)
-        return sum(self.settings.store.probe(*_load_part(part), *keys) for part in self.parts)
+    def _probe(self, orders: list[np.ndarray]) -> list[np.ndarray]:
+        """The levels of each order's fingerprints. A part has nothing for the other parts' segments, so they add up."""
+        shards = np.concatenate([shard_of(prints, self.n_shards).astype(np.int32) for prints in orders])
+        halves = np.concatenate([prints.astype(np.uint32) for prints in orders])
+        levels = sum(self.settings.store.probe(*_load_part(part), shards, halves) for part in self.parts)
+        return np.split(levels, np.cumsum(list(map(len, orders)))[:-1])
 
     def __call__(self, rows: pa.Table, answers: pa.Table) -> list:
         def answered(n: int, dtype: type) -> np.ndarray:
             return unpack_rows(answers.filter(pc.equal(answers["n"], n))["answer"], dtype)[0]
 
-        def stored_counts(n: int, ngrams: Groups) -> np.ndarray:
-            levels = self._probe(ngrams.keys) if self.parts else answered(n, np.uint8)
-            return settings.store.expected_counts(ngrams.expand(levels))
+        def stored_counts(n: int) -> np.ndarray:
+            return settings.store.expected_counts(levels[n - 1][places[n - 1]])
 
-        settings, tokens = self.settings, _Tokens(rows)
-        unigrams = tokens.distinct(1)
-        exact, counts = unigrams.expand(answered(0, np.int64)), stored_counts(1, unigrams)
-        n_known, unigram_scores = tokens.per_text(exact > 0), tokens.per_text(np.log10(self._add_one(exact)))
-        del unigrams, exact
+        settings, tokens, orders = self.settings, _Tokens(rows), range(1, self.settings.order + 1)
+        prints, places = zip(*(tokens.distinct(n).numbered() for n in orders), strict=True)
+        levels = self._probe(prints) if self.parts else [answered(n, np.uint8) for n in orders]
+        exact, counts = answered(0, np.int64), stored_counts(1)
         probabilities = self._add_one(counts)
-        for n in range(2, settings.order + 1):
-            found, ends = stored_counts(n, tokens.distinct(n)), tokens.reach(n)
+        for n in orders[1:]:
+            found, ends = stored_counts(n), tokens.reach(n)
             contexts = counts[np.roll(ends, -1)]
             counts[ends] = np.minimum(found, np.minimum(contexts, counts[ends]), out=found)
             found -= contexts * probabilities[ends]
             probabilities[ends] += settings.trust * found / (contexts + settings.half_trust_count)
-            del found, contexts
         return [
             *(rows[name].combine_chunks() for name in ("doc_id", "held_out")),
             np.diff(tokens.bounds) - 1,
-            n_known,
+            tokens.per_text((exact > 0)[places[0]]),
             np.full(len(rows), self.n_tokens),
-            unigram_scores,
+            tokens.per_text(np.log10(self._add_one(exact))[places[0]]),
             tokens.per_text(np.log10(probabilities)),
         ]
 

@@ -56,7 +56,9 @@ def plain_scores(rows, settings) -> list[float]:
 
 
 @pytest.mark.parametrize(
-    ("max_broadcast_bytes", "part_bytes"), [(1 << 26, 1 << 26), (1 << 26, 1), (0, 1)], ids=["whole", "parts", "in place"]
+    ("max_broadcast_bytes", "part_bytes"),
+    [(1 << 26, 1 << 26), (1 << 26, 1), (0, 1)],
+    ids=["whole", "parts", "in place"],
 )
 def test_scores_match_a_dictionary_of_quantised_counts(spark, max_broadcast_bytes, part_bytes):
     rows = [*plain.ODD_DOCS, *((number, " ".join(plain.prose(number % 40, 60)), "") for number in range(60))]
