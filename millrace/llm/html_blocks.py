@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
@@ -33,6 +34,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class like "has-sidebar" or "tag-social" says something about an element, but not what it is.
+_REMARK = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_][\w-]*+")
 # More digits than these are beyond Unicode anyway, and thousands would be refused by int().
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -47,14 +50,19 @@ _ASIDE_NAMES = _COMMENT_NAMES | frozenset(
     toolbar topbar trending widget
     """.split()
 )
+# Headings that open readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+(readers?'? |leave a )?(comments?|replies|reply|kommentare?|commentaires?|comentarios?)[\d\W]*+", re.I
+)
 _CONTENT_MARKS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
+_SENTENCE_WORDS = 15
 
 
 @dataclass(slots=True, eq=False)
 class _Box:
     """An element that groups the blocks from ``start`` up to ``stop``.
 
-    A form, or an element with a name like "with-sidebar", ``may_wrap`` the whole page rather than be an aside.
+    A form, or an element with a name like "sidebar-layout", ``may_wrap`` the whole page rather than be an aside.
     """
 
     parent: "_Box | None"
@@ -80,7 +88,8 @@ class _Open:
 def _describe(attributes: str) -> tuple[frozenset[str], bool, bool]:
     """The words in an element's names, whether it is hidden, and whether it has a link target."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = _NAME_WORD.findall(_REMARK.sub("", labels))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return frozenset(map(str.lower, names)), is_hidden, "href" in values
 
@@ -193,7 +202,9 @@ def _group_of(box: _Box) -> _Box:
 def _asides(holders: list[_Open], totals: list[float]) -> list[bool]:
     """Whether each block lies in an element that is named as an aside, unless that wraps the article itself."""
     headlines = list(accumulate((holder.block_tag == "h1" for holder in holders), initial=0))
-    is_headed = any(holder.block_tag == "h1" and not holder.aside for holder in holders)
+    unmarked = [number for number, holder in enumerate(holders) if not holder.aside]
+    has_prose = any(totals[number + 1] - totals[number] >= _SENTENCE_WORDS for number in unmarked)
+    is_headed = any(holders[at].block_tag == "h1" and (has_prose or holders[at].content_mark) for at in unmarked)
 
     def wraps_article(box: _Box) -> bool:
         has_bulk = 2 * (totals[box.stop] - totals[box.start]) > totals[-1]
@@ -203,25 +214,39 @@ def _asides(holders: list[_Open], totals: list[float]) -> list[bool]:
     return [holder.aside is not None and not wraps_article(holder.aside) for holder in holders]
 
 
-def _headed_blocks(tags: list[str], title_shares: list[float], groups: list[_Box], totals: list[float]) -> range:
+def _under_comments_heading(texts: list[str], tags: list[str], groups: list[_Box]) -> Iterator[bool]:
+    """Such a heading holds to the end of its box, or up to the next heading of at least its rank."""
+    stop, rank = 0, ""
+    for number, tag in enumerate(tags):
+        if tag in _HEADINGS and (number >= stop or tag <= rank):
+            opens = tag != "h1" and _COMMENTS_HEADING.fullmatch(texts[number])
+            stop, rank = groups[number].stop if opens else 0, tag
+        yield number < stop
+
+
+def _headed_blocks(
+    tags: list[str], title_shares: list[float], asides: list[bool], groups: list[_Box], totals: list[float]
+) -> range:
     """From the likeliest headline to the end of the smallest box in which text follows it.
 
     A headline is an h1 or spells the title. Unlike a site's name, it has text right below it, in the same
     box or in one that shares a parent other than the whole page.
     """
+    enough = min(totals[-1] / 16, _SENTENCE_WORDS)
 
     def scope(number: int) -> _Box:
         own = groups[number]
-        is_bare = totals[own.stop] - totals[number + 1] < min(totals[-1] / 16, 15)
+        is_bare = totals[own.stop] - totals[number + 1] < enough
         return own.parent if is_bare and own.parent and own.parent.stop - own.parent.start < len(tags) else own
 
     def words_below(number: int) -> float:
-        return totals[min(number + 4, scope(number).stop)] - totals[number + 1]
+        below = [later for later in range(number + 1, scope(number).stop)[:30] if not asides[later]]
+        return sum(totals[later + 1] - totals[later] for later in below[:3])
 
     claims = {
         number: title_shares[number] + (tag == "h1") + min(words_below(number) / 30, 1)
         for number, tag in enumerate(tags)
-        if (tag == "h1" or title_shares[number]) and words_below(number) > min(totals[-1] / 16, 15)
+        if (tag == "h1" or title_shares[number]) and not asides[number] and words_below(number) > enough
     }
     headline = max(reversed(claims), key=claims.get, default=None)
     return range(0) if headline is None else range(headline, scope(headline).stop)
@@ -243,7 +268,7 @@ def text_blocks(source: str) -> list[tuple]:
     - ``text``: with references decoded and white space made single spaces. Scripts, styles, controls and
       hidden elements give none. ``n_words`` counts at least one word per twelve characters, for unspaced scripts.
     - ``link_density``, ``tag``: the share of its characters in links, and its block element.
-    - ``is_aside``, ``content_mark``: whether the markup calls it surroundings, and main content (1) or an article (2).
+    - ``is_aside``, ``content_mark``: whether the page calls it surroundings, and main content (1) or an article (2).
     - ``title_share``: how much of the page's title it spells, if it is a heading.
     - ``in_densest``, ``under_headline``: whether it lies in the element with the most unlinked words,
       and in the part of the page that its headline opens. Words in that part count four times.
@@ -257,12 +282,13 @@ def text_blocks(source: str) -> list[tuple]:
     texts, densities, holders = zip(*page.blocks, strict=True)
     sizes = [max(text.count(" ") + 1, len(text) // 12) for text in texts]
     unlinked = [size * (1 - density) for size, density in zip(sizes, densities, strict=True)]
-    asides = _asides(holders, list(accumulate(unlinked, initial=0)))
+    tags, groups = [holder.block_tag for holder in holders], [_group_of(holder.box) for holder in holders]
+    named = _asides(holders, list(accumulate(unlinked, initial=0)))
+    asides = list(map(max, named, _under_comments_heading(texts, tags, groups)))
     unlinked = [0 if is_aside else size for size, is_aside in zip(unlinked, asides, strict=True)]
-    totals, groups = list(accumulate(unlinked, initial=0)), [_group_of(holder.box) for holder in holders]
-    weights, tags = _summed(groups, unlinked), [holder.block_tag for holder in holders]
+    totals, weights = list(accumulate(unlinked, initial=0)), _summed(groups, unlinked)
     title_shares = [_title_share(page.title, text) if tag in _HEADINGS else 0.0 for text, tag in zip(texts, tags)]
-    headed = _headed_blocks(tags, title_shares, groups, totals)
+    headed = _headed_blocks(tags, title_shares, asides, groups, totals)
     densest = _densest(weights, headed, len(tags))
     kinds = [(group, density > 0.75) for group, density in zip(groups, densities, strict=True)]
     runs = list(accumulate((kind != following for kind, following in pairwise(kinds)), initial=0))

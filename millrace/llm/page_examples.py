@@ -118,7 +118,8 @@ class _PageMaker:
         middle += self._part("related", f"<h3>{self._words(1, 3)}</h3>{self._links(9)}", 0.4)
         comments = f"<h3>{self._words(1, 3)}</h3>{self._several(1, 4, self._comment)}"
         middle += self._part("comments", comments, 0.5 * grouped)
-        middle += f"<form><p>{self._words(3, 25)}</p><label>{self._words(1, 2)}<input></label></form>" * self._maybe(0.3)
+        form = f"<form><p>{self._words(3, 25)}</p><label>{self._words(1, 2)}<input></label></form>"
+        middle += form * self._maybe(0.3)
         side = self._chance.choice([self._links(6), self._several(1, 3, self._teaser), self._prose(10, 60)])
         side = self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{side}", 0.6 * grouped)
         notice, site = self._part("notice", self._prose(8, 45), 0.5), self._words(1, 3)

@@ -31,9 +31,13 @@ LAYOUTS = {
         <aside><p>{REMARK}</p></aside><div class="cookieBanner">We use cookies to improve your visit.</div>""",
     "wrapped in a form": f"""<form><div class="page with-sidebar"><div id="nav">{MENU}</div>
         <div class="entry">{BODY}</div><div class="sidebar"><p>{REMARK}</p></div></div></form>""",
+    "misleading names": f"""<div class="logo"><h1>Coast Herald</h1></div><div class="content-sidebar-wrap">
+        <article class="post tag-social has-comments">{BODY}</article><div role="complementary">{REMARK}</div></div>""",
     "anonymous": f"""<div><div>Coast Herald</div>{MENU}</div><div><div>{BODY}</div>
         <div><h3>2 remarks</h3>{f'<div><div><a href="/u">A reader</a></div><p>{REMARK}</p></div>' * 2}</div></div>
         <div><p>Copyright 2031 Coast Herald. All rights reserved, and no part may be reproduced.</p></div>""",
+    "comments in the article": f"""<div><h1>Harbour wall to be rebuilt</h1><div class="share">{MENU}</div>
+        {BODY.partition("</h1>")[2]}<h2>Kommentare (2)</h2>{f"<h4>A reader</h4><p>{REMARK}" * 2}</div>""",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{BODY}<TR><TD>Last changed in March. Write to the webmaster.</TABLE>",
     "flat": f"{MENU}{BODY}<hr>{MENU}",
     "bare": BODY,
@@ -57,7 +61,7 @@ def extracted(spark, tree, sources) -> list[str]:
         ("&amp;lt; &lt;p&gt; &#233;&#xE9; &copy &nosuch; &#150; 1 < 2 <3", ["&lt; <p> éé © &nosuch; – 1 < 2 <3"]),
         ('<script>x="</p><p>no"</SCRIPT ><style>p{}</style>a<!-- <p>no -->b<!-->c<?php no ?>', ["abc"]),
         ("""<p title="a>b" data-x='"'>c</p><img alt=it's>d""", ["c", "d"]),
-        ('a<span hidden>no</span><button>no</button><svg><text>no</text></svg><svg/>b<p style="display: none">no', ["ab"]),
+        ('a<span hidden>no</span><button>no</button><svg><text>no</svg><svg/>b<p style="display: none">no', ["ab"]),
         ("<title>no</title><select><option>no</select><ul><li>a<li>b</ul></div></p>c<script>no", ["a", "b", "c"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};<p", ["A�"]),
     ],
@@ -67,10 +71,10 @@ def test_markup_becomes_blocks(source, texts):
     assert [block[0] for block in text_blocks(source)] == texts
 
 
-PIECES = "<p> </p> <div> </div> <a\thref=x> </a> <li> <td> <h1> </h2> <nav> <br> <!-- --> <script> < > & \" x".split(" ")
+PIECES = '<p> </p> <div> </div> </a> <li> <td> <h1> </h2> <nav> <br> <!-- --> <script> < > & " x'.split()
 
 
-@given(st.lists(st.sampled_from([*PIECES, " "]) | st.text(max_size=3)).map("".join))
+@given(st.lists(st.sampled_from([*PIECES, "<a href=x>", " "]) | st.text(max_size=3)).map("".join))
 def test_any_markup_gives_trimmed_blocks(source):
     for text, n_words, link_density, *_ in text_blocks(source):
         assert text == " ".join(text.split()) != "" and n_words > 0 and 0 <= link_density <= 1
