@@ -92,7 +92,8 @@ _KINDS = (
 
 def labelled_findings(spark: SparkSession, n_findings: int = 6000) -> DataFrame:
     """Findings with ``is_secret``. Secrets lie in settings files more often than the rest do."""
-    seeds = spark.range(n_findings).selectExpr("id", "sha2(string(id), 512) AS digest", "base64(unhex(digest)) AS noise")
+    numbers = spark.range(n_findings)
+    seeds = numbers.selectExpr("id", "sha2(string(id), 512) AS digest", "base64(unhex(digest)) AS noise")
     kinds = array(
         struct({"is_secret": literal(is_secret), "lead": lead, "value": value, "tail": tail})
         for is_secret, lead, value, tail in _KINDS

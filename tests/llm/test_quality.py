@@ -1,9 +1,12 @@
 """Compression bands. The junk texts are made up for the test."""
 
 import base64
+import math
 import random
 import string
+from collections import defaultdict
 from pydoc_data.topics import topics
+from statistics import median
 
 import pytest
 import zstandard
@@ -99,6 +102,17 @@ def test_bands_are_fitted_per_group_and_saved(spark, tmp_path):
     assert_rows(judge_quality(docs, rules).select("doc_id", "kept"), [(no, case[2]) for no, case in enumerate(cases)])
 
 
+def test_fitted_limits_lie_a_margin_around_the_median_of_medians(spark):
+    texts = [" ".join(plain.prose(n_words, n_words)) for n_words in range(500, 1500, 5)]
+    by_range = defaultdict(list)
+    for text in texts:
+        ratio = len(zstandard.compress(text.encode())) / len(text)
+        by_range[math.floor(16 * math.log2(len(text)))].append(round(ratio, 3))
+    usual = median(median(ratios) for number, ratios in by_range.items() if number // 16 == 12)
+    rules = fit_rules(plain.frame(spark, [(0, text, "") for text in texts]), margin=0.2)
+    assert rules.band(2**12.5) == pytest.approx((0.8 * usual, 1.2 * usual))
+
+
 def test_fitted_bands_keep_the_texts_labelled_good_and_reject_more_junk(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     wide, fitted = (
