@@ -1,12 +1,13 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input
-tables. All but the last return the columns that they were given. Odd rows are treated as the operators
-in ``millrace.llm`` describe: null and empty texts go in the first stage, and an empty table stays empty.
+tables. All but the last return the columns that they were given, whatever their names. Every stage reads
+texts whole, however long they are, and leaves an empty table empty.
 """
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,31 +17,44 @@ from millrace.llm.near_duplicates import drop_near_duplicates
 from millrace.llm.quality import keep_quality
 from millrace.llm.queries import read_corpus_table, standard_mix, token_checksums
 from millrace.runtime import scratch_folder, spread
-from millrace.sources.store import save_table
+from millrace.sources.store import Parts, save_table
+from millrace.sources.tables import table_version
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible. Each row is judged by its own whole text."""
+    """Drop documents that are too short, repetitive or incompressible, null and empty texts among them.
+
+    Each row is judged by its own text, so repeated rows all stay or all go. A value equal to its limit passes.
+    """
     return keep_quality(spread(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the smallest doc_id of each group of exact and near copies, and one of its repeated rows.
+
+    Texts without words and rows without a doc_id are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop every row that holds a passage of the benchmark. Null texts and clean repeated rows stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Copies keep their doc_id."""
+    """Leave out or repeat documents until each source, null being one, has its share. Copies keep their doc_id.
+
+    Documents of equal size are chosen between by a hash of their doc_id, so reruns agree and repeated rows fare alike.
+    """
     return standard_mix(docs).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list each stored document with its place and checksum."""
+    """Write the token files, and list each stored document with its place and checksum.
+
+    Repeated rows are stored one after the other, rows without a doc_id last, and a null text as the end id alone.
+    """
     return token_checksums(docs, scratch_folder(spark, "tokens"))
 
 
@@ -53,25 +67,30 @@ STAGES = [
 ]
 
 
-def _after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage."""
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in stages:
+    for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage."""
-    return _after(STAGES, spark, sf_dir)
-
-
 def publish_corpus(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Like ``run``, but keep the token files in ``output/tokens`` and the list of documents in ``output/contents``.
 
-    A rerun publishes a new version of both.
+    The results of the other stages are kept in ``output/stages``. A rerun on unchanged tables goes on after the
+    last stage that was finished, and publishes a new version of the token files and the list.
     """
-    mixed = _after(STAGES[:-1], spark, tables)
-    return save_table(token_checksums(mixed, f"{output}/tokens"), f"{output}/contents")
+
+    def write_stage(stage: Callable, docs: DataFrame, path: str) -> None:
+        stage(spark, docs, tables).write.parquet(path)
+
+    docs = read_corpus_table(spark, tables)
+    inputs = "-".join(table_version(spark, tables, name) for name in ("documents", "benchmark"))
+    finished = Parts(spark, f"{output}/stages/{inputs}")
+    for name, stage in STAGES[:-1]:
+        docs = spark.read.schema(docs.schema).parquet(finished.add(name, partial(write_stage, stage, docs)))
+    return save_table(token_checksums(docs, f"{output}/tokens"), f"{output}/contents")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
