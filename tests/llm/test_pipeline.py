@@ -1,15 +1,20 @@
 """The corpus pipeline, stage by stage."""
 
+import zlib
 from collections import Counter
+from itertools import accumulate
+
+import numpy as np
+import pytest
 
 import corpus_pipeline
 from millrace.llm.token_files import read_tokens
 from millrace.sources.store import load_table
 from tests.llm import plain
-from tests.support import stored_rows
+from tests.support import assert_rows, stored_rows
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path, monkeypatch):
     docs, kept = spark.read.parquet(f"{small_dir}/documents.parquet"), {}
     types = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -35,15 +40,65 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_dir, tmp_path):
     stored = read_tokens(spark, f"{tmp_path}/corpus/tokens").selectExpr("doc_id", "start", "size(ids)")
     assert sorted(stored.collect()) == sorted(row[:3] for row in kept["token_files"])
 
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert_rows(corpus_pipeline.publish_corpus(spark, small_dir, f"{tmp_path}/corpus"), kept["token_files"])
+
+
+def text(seed, n_words: int) -> str:
+    return " ".join(plain.prose(seed, n_words))
+
+
+LONG = text("long", 300_000)
 
-def test_stages_take_odd_rows_and_keep_clashing_columns(spark, small_dir):
-    rows = [*plain.ODD_DOCS, *((number, " ".join(plain.prose(number, 80)), "a") for number in range(5))]
-    docs = plain.with_clashes(plain.frame(spark, rows))
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+
+@pytest.fixture
+def assert_stage_gives(spark, small_dir):
+    """Run a stage on rows with many clashing columns, which it must hand on unchanged."""
+
+    def check(stage, rows, wanted):
+        docs = plain.with_clashes(plain.frame(spark, rows))
         result = stage(spark, docs, small_dir)
         assert result.columns == docs.columns
-        assert set() < set(result.collect()) <= set(docs.collect())
-    assert corpus_pipeline.encode_tokens(spark, docs, small_dir).count() == len(rows)
+        assert_rows(result, [(*plain.CLASHING, 1, *row) for row in wanted])
+
+    return check
+
+
+def test_the_quality_stage_on_odd_rows(assert_stage_gives):
+    sound = [(1, LONG, "a"), (2, text(2, 50), None), *[(None, text(3, 80), "a")] * 2]
+    unsound = [(4, text(2, 49), "a"), (5, f"{LONG} {'over and over ' * 110_000}", "a"), *plain.ODD_DOCS]
+    assert_stage_gives(corpus_pipeline.filter_quality, sound + unsound, sound)
+
+
+def test_the_near_duplicate_stage_on_odd_rows(assert_stage_gives):
+    firsts = [(1, f"{LONG} and more", "a"), (3, text(3, 80), None), *set(plain.ODD_DOCS)]
+    later = [(2, LONG, "a"), (4, text(3, 80), "b"), (5, text(3, 80).upper(), "a"), firsts[1]]
+    assert_stage_gives(corpus_pipeline.deduplicate, later + firsts, firsts)
+
+
+def test_the_decontamination_stage_on_odd_rows(assert_stage_gives, small_dir):
+    passage = stored_rows(small_dir, "benchmark")[0]["text"]
+    clean, leaking = [(1, LONG, "a"), *plain.ODD_DOCS], [(2, f"{LONG} {passage}", "a"), *[(None, passage, None)] * 2]
+    assert_stage_gives(corpus_pipeline.decontaminate, clean + leaking, clean)
+
+
+def test_the_mixing_stage_on_odd_rows(spark, small_dir, assert_stage_gives):
+    # Two sources reach their caps of three copies, which leaves the third exactly one of its two equal texts.
+    tripled = [*[(1, text(1, 25_000), "a")] * 2, (2, text(2, 25_000), "a"), (3, None, "a")]
+    tripled.append((None, text(3, 75_000), "b"))
+    rows = [*tripled, (4, LONG, None), (5, LONG, None), (6, "", None)]
+    in_one_part = corpus_pipeline.mix_sources(spark, plain.frame(spark, rows[::-1], n_parts=1), small_dir)
+    (drawn,) = in_one_part.where("source IS NULL").collect()
+    assert_stage_gives(corpus_pipeline.mix_sources, rows, [*tripled * 3, (drawn.doc_id, LONG, None)])
+
+
+def test_the_token_stage_on_odd_rows(spark, small_dir):
+    rows = [(-1, None, "a"), (1, LONG, "a"), *[(2, text(2, 80), None)] * 2, (3, "", "a"), (None, "no id", "a")]
+    ids = [np.array([*own, 2], "<u4") for own in plain.token_ids(row[1] for row in rows)]
+    starts = accumulate(map(len, ids), initial=0)
+    wanted = [(row[0], start, len(own), zlib.crc32(own)) for row, start, own in zip(rows, starts, ids)]
+    docs = plain.with_clashes(plain.frame(spark, rows[::-1]))
+    assert_rows(corpus_pipeline.encode_tokens(spark, docs, small_dir), wanted)
 
 
 def test_stages_take_an_empty_table(spark, small_dir):
