@@ -25,7 +25,7 @@ SOURCE_FORMATS = ("csv", "parquet", "feather", "npy", "json")
 MAX_COLUMNS = 10_000
 
 _BOOKKEEPING = r"(.*/)?(_SUCCESS|_COMPLETE|_common_metadata|\.[^/]*\.crc)"
-_UNCOMMITTED = "(.*/)?_temporary/.*"
+_UNCOMMITTED = "(.*/)?(_temporary|_drafts-[0-9a-f]{32})/.*"
 
 
 class Source(NamedTuple):

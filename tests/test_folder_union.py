@@ -36,12 +36,13 @@ def test_no_column_and_no_file_vanishes(spark, tmp_path, format_name, encode):
     tables = {"a": {"a": [1, 2]}, "b": {"b": ["x", ""], "A": [3, None]}, "_c": {"a": [4]}, "deep/.d": {"c": [NAN]}}
     files = {f"{name}.{format_name}": encode(pa.table(columns)) for name, columns in tables.items()}
     files |= {"no suffix": files[f"a.{format_name}"], "cut": files[f"b.{format_name}"][:200], "empty": b""}
-    files |= {"_SUCCESS": b"", ".a.crc": b"crc", "_temporary/0/attempt": files[f"a.{format_name}"]}
+    attempts = "_temporary/0/attempt", f"_drafts-{'0' * 32}/attempt"
+    files |= {"_SUCCESS": b"", ".a.crc": b"crc"} | dict.fromkeys(attempts, files[f"a.{format_name}"])
     table = convert_folder(spark, write_tree(tmp_path / "in", files), format_name, f"{tmp_path}/out", "parquet")
     wanted = [*((a, None, None) for a in (1, 2, 1, 2, 4)), (3, "x", None), (None, "", None), (None, None, NAN)]
     assert table.columns[0] == "a"
     assert_rows(table.select("a", "b", "c"), wanted)
-    reasons = {"cut": "", "empty": "", "_temporary/0/attempt": "never committed"}
+    reasons = {"cut": "", "empty": ""} | dict.fromkeys(attempts, "never committed")
     assert_rejected(load_table(spark, f"{tmp_path}/out/rejected"), reasons)
 
 
