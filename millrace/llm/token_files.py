@@ -89,7 +89,7 @@ def _write_shard(files: FileWriter, stem: str, parts: list[tuple[pa.Array, np.nd
         + elias_fano.encode((known - smallest).view(np.uint64))
     )
     name = f"{stem}-{hashlib.sha256(index).hexdigest()[:12]}"
-    files.write(f"{name}.ids", b"".join(ids))
+    files.write(f"{name}.ids", *ids)
     files.write(f"{name}.idx", index)
     return name, len(boundaries) - 1, int(boundaries[-1]), len(index)
 
@@ -114,9 +114,11 @@ def _encoded_shards(
             parts.append((doc_ids, np.insert(ids.astype(id_type), bounds[1:], end_id), np.diff(bounds) + 1))
             if sum(len(ids) for _, ids, _ in parts) >= shard_tokens:
                 yield parts
-                parts = []
+                parts.clear()
     if parts:
         yield parts
+    # Arrow would keep what it has freed for this worker, also while the worker is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def write_tokens(
@@ -144,6 +146,7 @@ def write_tokens(
                     yield batch_of([[value] for value in row], layout)
 
             shards = settle(texts.mapInArrow(write_partition, _SHARDS), "token-shards")
+        shared.destroy()
         # This window sees one short row per shard: about three million for 100 TB of text.
         shards.selectExpr(
             "*",
