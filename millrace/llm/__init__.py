@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
-The operators take *documents*: a DataFrame with an integer ``doc_id`` and a ``text``. They share
-these rules, and each module adds its own:
+Most operators take *documents*: a DataFrame with an integer ``doc_id`` and a ``text``. The others take web
+pages or chat turns. They share these rules, and each module adds its own and its exceptions:
 
 - A null text is an empty text, and texts of any length are processed whole.
 - Reports have one row per input row, repeated rows and null ids included, and ignore other columns.
