@@ -192,8 +192,9 @@ def _link_within_slices(
 ) -> DataFrame:
     n_slices = f"ceil(sum({_weight(slice_shingles)}) / {slice_shingles})"
     shapes = clustered.groupBy("cluster").agg(*columns(n_slices=n_slices, centre="max_by(node, struct(central, node))"))
-    seats = clustered.join(shapes, "cluster").selectExpr(
-        "doc_id", "text_hash", "cluster", "n_shingles", "n_slices", "node = centre AS is_centre"
+    large = broadcast_if_small(settle(shapes.where("n_slices > 1"), "large-clusters"))
+    seats = clustered.join(large, "cluster", "left").selectExpr(
+        "doc_id", "text_hash", "cluster", "n_shingles", "nvl(n_slices, 1) AS n_slices", "node <=> centre AS is_centre"
     )
     hashed = texts.selectExpr("*", "xxhash64(text) AS text_hash")
     seated = hashed.join(broadcast_if_small(settle(seats, "cluster-seats"), "64"), ["doc_id", "text_hash"]).distinct()
@@ -296,8 +297,8 @@ def _follow_drift(members: DataFrame, scheme: MinHashScheme, slice_shingles: int
     left = overfull.select(*keys, "n_shingles", "label").distinct().join(buckets, "member", "left")
     left = settle(left.selectExpr("* EXCEPT (parent)", "coalesce(parent, member) AS cluster"), "open-members")
     cores = left.groupBy("cluster", "label").count().groupBy("cluster").agg(*columns(core="max(struct(count, label))"))
-    regrouped = left.join(cores, "cluster").selectExpr("*", "label = core.label AS in_core").join(texts, keys)
-    return labels, regrouped.select(members.columns)
+    regrouped = left.join(broadcast_if_small(settle(cores, "cores")), "cluster").join(texts, keys)
+    return labels, regrouped.selectExpr("*", "label = core.label AS in_core").select(members.columns)
 
 
 def _link_outliers(members: DataFrame, scheme: MinHashScheme, slice_shingles: int) -> list[DataFrame]:

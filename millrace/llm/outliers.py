@@ -49,11 +49,11 @@ def _linkable(members: DataFrame, outer_shingles: DataFrame, scheme: MinHashSche
     above, below = scheme.exact_threshold.as_integer_ratio()
     for_any_partner = f"({above} * n_shingles + {below - 1}) DIV {below}"
     for_smallest_partner = f"({above} * (n_shingles + smallest) + {above + below - 1}) DIV {above + below}"
-    smallest = members.groupBy("cluster").agg(*columns(smallest="min(n_shingles)"))
+    smallest = settle(members.groupBy("cluster").agg(*columns(smallest="min(n_shingles)")), "smallest-members")
     unshared = outer_shingles.where("n_holders = 1").groupBy("holder").count().toDF("member", "n_unshared")
     return (
         members.where("NOT in_core")
-        .join(smallest, "cluster")
+        .join(broadcast_if_small(smallest), "cluster")
         .selectExpr("member", f"n_shingles - greatest({for_any_partner}, {for_smallest_partner}) AS spare")
         .join(unshared, "member", "left")
         .where("coalesce(n_unshared, 0) <= spare")
