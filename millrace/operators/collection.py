@@ -83,12 +83,12 @@ class VectorCollection:
         Only new and changed texts reach the encoder. If there are none, nothing is written. The encoder
         must be the one that filled the collection.
         """
-        stored = self.entries()
-        newest_id = stored.selectExpr("max(update_id)").first()[0]
+        newest_id = self.entries().selectExpr("max(update_id)").first()[0]
         changed = documents.select("doc_key", "doc_text").distinct()
         if newest_id is not None:
             self.require_encoder(make_encoder)
-            changed = materialize(changed.subtract(stored.select(changed.columns)), "changed-documents")
+            known = self.lookup(documents).select(changed.columns)
+            changed = materialize(changed.subtract(known), "changed-documents")
             if changed.isEmpty():
                 return
         updates = changed.selectExpr("doc_key", f"{literal((newest_id or 0) + 1)} AS update_id", "doc_text")
@@ -101,6 +101,10 @@ class VectorCollection:
         """One row per key: ``doc_key``, ``update_id``, ``doc_text`` and ``embedding``."""
         return self._entries.read()
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The entries whose ``doc_key`` occurs in ``keys``, read from only the buckets that can hold them."""
+        return self._entries.lookup(keys)
+
     def index(self, view: Callable[[DataFrame], DataFrame] = lambda entries: entries.drop("update_id")) -> VectorIndex:
         """An index of a ``view`` of the entries. It is kept with them, and built again only after they have changed."""
         viewed = view(self.entries())

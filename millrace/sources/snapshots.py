@@ -3,9 +3,13 @@
 An upsert is an anti join and a union, written as a new version like any other output. Only the buckets
 whose rows change are read and written; for the rest, the version names the folder that it inherits.
 Readers scan those folders and have nothing to merge.
+
+Buckets multiply as the table grows, so that changing one key costs about the same at any size. That
+rewrites the table, but at most once each time it doubles.
 """
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.sql import all_of, quoted
-from millrace.runtime import materialize
-from millrace.sources.filesystem import find_paths, read_bytes, write_bytes
+from millrace.runtime import materialize, struct_type
+from millrace.sources.filesystem import find_paths, folder_bytes, read_bytes, write_bytes
 from millrace.sources.store import current_version, publish, read_paths
 
+BUCKET_BYTES = 256 << 20
+# One short name per bucket reaches the driver. Beyond this many, the buckets grow instead and have several files each.
+MAX_BUCKETS = 1 << 19
+
 _BUCKET_LIST = "_BUCKETS"
+# A hash fills buckets evenly, so a few tell the size of all.
+_BUCKETS_MEASURED = 4
 
 
 class Snapshot:
     """The table in ``folder``, which holds per value of ``keys`` the row with the highest ``version``.
 
-    More buckets make a small upsert cheaper. A new table gets two per core unless ``n_buckets`` is given,
-    and giving another number later has the next upsert that changes anything rewrite the whole table.
+    A new table gets two buckets per core. Once they hold over ``bucket_bytes`` each, the next upsert that changes
+    anything doubles their number as often as needed. ``n_buckets`` fixes the number instead, and giving another one
+    later takes effect in the same way.
     """
 
     def __init__(
@@ -35,9 +46,11 @@ class Snapshot:
         keys: Sequence[str],
         version: str,
         n_buckets: int | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ) -> None:
-        self._spark, self._folder, self._schema = spark, folder.rstrip("/"), schema
-        self._keys, self._version, self._n_buckets = list(map(quoted, keys)), quoted(version), n_buckets
+        self._spark, self._folder, self._schema = spark, folder.rstrip("/"), struct_type(schema)
+        self._keys, self._version = list(map(quoted, keys)), quoted(version)
+        self._n_buckets, self._bucket_bytes = n_buckets, bucket_bytes
 
     def name(self) -> str | None:
         """The name of the current version, which changes only if the rows do; ``None`` before the first upsert."""
@@ -49,24 +62,49 @@ class Snapshot:
         name = self.name()
         return json.loads(read_bytes(self._spark, f"{self._folder}/{name}/{_BUCKET_LIST}")) if name else []
 
+    def _paths(self, homes: Sequence[str | None], buckets: Iterable[int]) -> list[str]:
+        return [f"{self._folder}/{homes[bucket]}/_bucket={bucket}" for bucket in buckets if homes[bucket]]
+
     def _rows(self, homes: Sequence[str | None], buckets: Iterable[int]) -> DataFrame:
-        paths = [f"{self._folder}/{homes[bucket]}/_bucket={bucket}" for bucket in buckets if homes[bucket]]
-        return read_paths(self._spark, paths, self._schema)
+        return read_paths(self._spark, self._paths(homes, buckets), self._schema)
 
     def read(self) -> DataFrame:
         """The current rows, as a plain scan."""
         homes = self._homes()
         return self._rows(homes, range(len(homes)))
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``keys``, a table of any size. Only their buckets are read."""
+        homes, wanted = self._homes(), materialize(self._typed(keys, self._keys).distinct(), "keys")
+        rows = self._rows(homes, self._buckets_of(wanted, len(homes)) if homes else ())
+        return self._matched(rows, wanted, "left_semi")
+
+    def folders_in_use(self) -> list[str]:
+        """The versions that the current one needs, itself included. Only the others may be expired."""
+        return [f"{self._folder}/{name}" for name in sorted({self.name(), *self._homes()} - {None})]
+
+    def _typed(self, rows: DataFrame, names: Iterable[str]) -> DataFrame:
+        """Some columns in the table's types. A key's hash depends on its type, so an int would miss a bigint."""
+        types = {quoted(field.name): field.dataType for field in self._schema.toNullable()}
+        return rows.select(*(F.col(name).cast(types[name]) for name in names))
+
+    def _buckets_needed(self, homes: Sequence[str | None]) -> int:
+        measured = self._paths(homes, range(len(homes)))[:_BUCKETS_MEASURED]
+        smallest = min((folder_bytes(self._spark, path) for path in measured), default=0)
+        # More buckets cannot divide one outsized row, so empty ones count too.
+        usual = smallest * sum(map(bool, homes)) / len(homes)
+        n_doublings = math.ceil(math.log2(max(usual / self._bucket_bytes, 1)))
+        return max(min(len(homes) << n_doublings, MAX_BUCKETS), len(homes))
+
     def _bucket(self, n_buckets: int) -> Column:
         return F.expr(f"int(pmod(xxhash64({', '.join(self._keys)}), {n_buckets})) AS _bucket")
 
     def _buckets_of(self, rows: DataFrame, n_buckets: int) -> list[int]:
         return [bucket for (bucket,) in rows.select(self._bucket(n_buckets)).distinct().collect()]
 
-    def _without(self, rows: DataFrame, others: DataFrame, *conditions: str) -> DataFrame:
+    def _matched(self, rows: DataFrame, others: DataFrame, how: str, *conditions: str) -> DataFrame:
         matches = all_of([*(f"own.{key} <=> other.{key}" for key in self._keys), *conditions])
-        return rows.alias("own").join(others.alias("other"), F.expr(matches), "left_anti")
+        return rows.alias("own").join(others.alias("other"), F.expr(matches), how)
 
     def _publish(self, rows: DataFrame, inherited: Sequence[str | None]) -> None:
         def write(path: str) -> None:
@@ -83,15 +121,16 @@ class Snapshot:
 
         A row that is not newer than the stored one is ignored, so applying a batch again writes nothing.
         """
-        homes = self._homes()
+        homes, changes = self._homes(), self._typed(changes, map(quoted, self._schema.names))
         if not homes:
             self._publish(changes, [None] * (self._n_buckets or 2 * self._spark.sparkContext.defaultParallelism))
             return
         changes = materialize(changes, "changes")
         rivals = self._rows(homes, self._buckets_of(changes, len(homes)))
-        winners = self._without(changes, rivals, f"own.{self._version} <= other.{self._version}")
+        winners = self._matched(changes, rivals, "left_anti", f"own.{self._version} <= other.{self._version}")
         if touched := self._buckets_of(winners, len(homes)):
-            is_resized = self._n_buckets not in (None, len(homes))
+            n_buckets = self._n_buckets or self._buckets_needed(homes)
+            is_resized = n_buckets != len(homes)
             old = self._rows(homes, range(len(homes)) if is_resized else touched)
-            inherited = [None] * self._n_buckets if is_resized else homes
-            self._publish(self._without(old, winners).unionByName(winners), inherited)
+            inherited = [None] * n_buckets if is_resized else homes
+            self._publish(self._matched(old, winners, "left_anti").unionByName(winners), inherited)

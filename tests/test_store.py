@@ -2,6 +2,7 @@
 
 import threading
 from functools import partial
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -62,8 +63,12 @@ def test_a_part_is_written_once(spark, tmp_path):
 KEYED = "k int, version int, value string"
 
 
-def upsert(spark, folder, rows, n_buckets=None) -> Snapshot:
-    snapshot = Snapshot(spark, str(folder), KEYED, ["k"], "version", n_buckets)
+def local(uri: str) -> Path:
+    return Path(url2pathname(urlparse(uri).path))
+
+
+def upsert(spark, folder, rows, **sizes) -> Snapshot:
+    snapshot = Snapshot(spark, str(folder), KEYED, ["k"], "version", **sizes)
     snapshot.upsert(small_table(spark, rows, KEYED))
     return snapshot
 
@@ -76,7 +81,7 @@ def test_an_upsert_reads_and_writes_only_the_buckets_that_change(spark, tmp_path
     inherited = before & set(snapshot.read().inputFiles())
     assert len(before) == len(snapshot.read().inputFiles()) == len(inherited) + 1 == 8
     for uri in inherited:
-        Path(url2pathname(urlparse(uri).path)).write_bytes(b"damaged on purpose")
+        local(uri).write_bytes(b"damaged on purpose")
     assert upsert(spark, tmp_path, [(None, 7, "again")]).name() > "0000000002"
 
 
@@ -100,6 +105,30 @@ def test_a_stopped_upsert_leaves_the_old_rows_and_can_be_redone_with_more_bucket
     assert len(snapshot.read().inputFiles()) == 5
 
 
+def test_buckets_multiply_as_the_table_grows_and_are_then_inherited_again(spark, tmp_path):
+    rows = [(k, 1, sha256(b"%d" % k).hexdigest()) for k in range(3000)]
+    upsert(spark, tmp_path, rows, n_buckets=2)
+    before = set(upsert(spark, tmp_path, [(-1, 1, "")], bucket_bytes=40_000).read().inputFiles())
+    assert 2 < len(before) <= 16 and all(local(uri).stat().st_size < 44_000 for uri in before)
+    snapshot = upsert(spark, tmp_path, [(-1, 2, "")], bucket_bytes=40_000)
+    assert len(before - set(snapshot.read().inputFiles())) == 1
+    (superseded,) = set(tmp_path.iterdir()) - set(map(Path, snapshot.folders_in_use()))
+    for path in superseded.rglob("*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    assert_rows(snapshot.read(), [*rows, (-1, 2, "")])
+
+
+def test_keys_of_another_width_find_their_rows_and_a_lookup_reads_only_their_buckets(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path), KEYED, ["k"], "version")
+    keys = small_table(spark, [(7, "a"), (7, "b"), (None, "c"), (-5, "d")], "k bigint, value string")
+    assert_rows(snapshot.lookup(keys), [])
+    snapshot.upsert(small_table(spark, [(k, 1, "old") for k in (None, *range(200))], KEYED))
+    snapshot.upsert(small_table(spark, [("new", 7, 2)], "value string, k bigint, version bigint"))
+    found = snapshot.lookup(keys)
+    assert_rows(found, [(7, 2, "new"), (None, 1, "old")])
+    assert sum("_bucket=" in uri for uri in found.inputFiles()) <= 3 and snapshot.read().count() == 201
+
+
 def test_loading_a_file_again_replaces_its_rows(spark, tmp_path):
     loads = FileLoads(spark, str(tmp_path))
 
