@@ -5,11 +5,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, takewhile
+from typing import NamedTuple
 
 BLOCKS = """array<struct<text: string, n_words: int, link_density: double, tag: string, is_aside: boolean,
     content_mark: int, title_share: double, in_densest: boolean, under_headline: boolean, box_share: double,
-    run_share: double, breaks_since_headline: int>>"""
+    run_share: double, breaks_since_headline: int, is_headline: boolean>>"""
 
 # Elements of the HTML standard, by what they mean for the flow of text.
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
@@ -39,21 +40,32 @@ _REMARK = re.compile(r"(?<![\w-])(?:has|no|with|without|tag|category)[-_][\w-]*+
 # More digits than these are beyond Unicode anyway, and thousands would be refused by int().
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
-# Words by which page authors name readers' comments, other surroundings and the article in class, id and role.
-_COMMENT_NAMES = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
-_ASIDE_NAMES = _COMMENT_NAMES | frozenset(
+# Words by which page authors name readers' comments, adverts, other surroundings and the article in class, id and role.
+_COMMENT_NAMES = frozenset(
+    "comment comments commentlist discussion disqus feedback replies reply respond responses".split()
+)
+_ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
+_ASIDE_NAMES = frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form gdpr header legal
-    login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popular popup promo
-    recommended related search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser
-    toolbar topbar trending widget
+    alert aside banner breadcrumb breadcrumbs byline complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer foot footer form gdpr header legal login masthead menu meta modal nav navbar navigation newsletter
+    notice pager pagination popular popup promo recommended related search share sharing side sidebar signup skip
+    social sponsor subscribe tags teaser toolbar topbar trending widget
     """.split()
-)
+).union(_COMMENT_NAMES, _ADVERT_NAMES)
 # Headings that open readers' comments, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"[\d\W]*+(readers?'? |leave a )?(comments?|replies|reply|kommentare?|commentaires?|comentarios?)[\d\W]*+", re.I
 )
+# What sites write above an advert or a list of other articles, and before a single link, in the same languages.
+_CAPTION = re.compile(
+    r"""\W*+(advert(isement)?|sponsored(\ content)?|anzeige|werbung|publicité|publicidad
+    |(related|more|recommended)\ (articles|posts|stories)|you\ (may|might)\ also\ like|mehr\ zum\ thema
+    |ähnliche\ (artikel|beiträge)|sur\ le\ même\ sujet|(artículos|noticias)\ relacionad[ao]s)\W*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_POINTER = re.compile(r"(read (also|more)|related|lesen sie auch|(à )?lire aussi|lee también) ?:", re.IGNORECASE)
+_PERMALINK_SIGNS = frozenset("#§¶🔗")
 _CONTENT_MARKS = {"content": 1, "main": 1, "article": 2, "entry": 2, "post": 2, "story": 2}
 _SENTENCE_WORDS = 15
 
@@ -63,6 +75,7 @@ class _Box:
     """An element that groups the blocks from ``start`` up to ``stop``.
 
     A form, or an element with a name like "sidebar-layout", ``may_wrap`` the whole page rather than be an aside.
+    If only its id makes it an aside, ``anchor`` has the words of that, since they may merely spell its heading.
     """
 
     parent: "_Box | None"
@@ -70,6 +83,8 @@ class _Box:
     stop: int = 0
     may_wrap: bool = False
     holds_content: bool = False
+    anchor: tuple[str, ...] = ()
+    outer_aside: "_Box | None" = None
 
 
 @dataclass(slots=True)
@@ -80,18 +95,36 @@ class _Open:
     block_tag: str
     box: _Box
     aside: _Box | None = None
+    article: _Box | None = None
     content_mark: int = 0
     is_link: bool = False
+    is_advert: bool = False
     is_unread: bool = False
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool, bool]:
-    """The words in an element's names, whether it is hidden, and whether it has a link target."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    names = _NAME_WORD.findall(_REMARK.sub("", labels))
+class _Traits(NamedTuple):
+    """What an element's attributes say: the words in its ``names`` and in its id, and where it links to."""
+
+    names: frozenset[str] = frozenset()
+    anchor: tuple[str, ...] = ()
+    is_hidden: bool = False
+    target: str | None = None
+
+
+def _name_words(label: str) -> tuple[str, ...]:
+    return tuple(map(str.lower, _NAME_WORD.findall(_REMARK.sub("", label)))) if label else ()
+
+
+def _describe(attributes: str) -> _Traits:
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = {word for name in ("class", "role", "itemprop") if name in values for word in _name_words(values[name])}
+    if "data-ad-slot" in values or values.get("aria-label", "").lower() in _ADVERT_NAMES:
+        names.add("advert")
+    # Not the same as hidden: a page with an open dialog says this of its whole content.
+    if values.get("aria-hidden") == "true":
+        names.add("aside")
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return frozenset(map(str.lower, names)), is_hidden, "href" in values
+    return _Traits(frozenset(names), _name_words(values.get("id", "")), is_hidden, values.get("href"))
 
 
 class _Page:
@@ -115,16 +148,29 @@ class _Page:
             element.box.stop = len(self.blocks)
 
     def _add_text(self, text: str) -> None:
-        if text and not (element := self._stack[-1]).is_unread:
-            self._pieces.append(text := _decoded(text))
-            if text.strip():
-                self._holder, self._after_break = self._holder or element, False
-                self._n_linked += element.is_link and sum(map(len, text.split()))
+        if not text or (element := self._stack[-1]).is_unread or element.is_advert:
+            return
+        visible = (text := _decoded(text)).strip()
+        if visible in _PERMALINK_SIGNS and element.tag == "a" and element.block_tag in _HEADINGS:
+            return
+        self._pieces.append(text)
+        if visible:
+            self._holder, self._after_break = self._holder or element, False
+            self._n_linked += element.is_link and sum(map(len, text.split()))
+
+    def _admit_chapter(self, heading: str) -> None:
+        """A section with the id "legal-questions" is no aside if that is just what its heading says."""
+        box = self._holder.aside
+        if box and box.start == len(self.blocks) and box.anchor and box.anchor == _name_words(heading):
+            for element in (*takewhile(lambda inner: inner.aside is box, reversed(self._stack)), self._holder):
+                element.aside = box.outer_aside
 
     def _end_block(self) -> None:
         if self._holder:
             words = "".join(self._pieces).split()
             text = " ".join(words)
+            if self._holder.block_tag in _HEADINGS:
+                self._admit_chapter(text)
             self.blocks.append((text, self._n_linked / (len(text) - len(words) + 1), self._holder))
         self._pieces, self._n_linked, self._holder = [], 0, None
 
@@ -158,24 +204,43 @@ class _Page:
             self._open[tag] += 1
 
     def _opened(self, tag: str, attributes: str) -> _Open:
-        outer = self._stack[-1]
-        names, is_hidden, has_target = _describe(attributes) if attributes else (frozenset(), False, False)
-        is_link, is_unread = outer.is_link or has_target, outer.is_unread or is_hidden or tag in _UNREAD
-        element = _Open(tag, outer.block_tag, outer.box, outer.aside, outer.content_mark, is_link, is_unread)
+        """A heading's link to itself is none. A link or an inline advert that was left open ends at an article."""
+        outer, traits = self._stack[-1], _describe(attributes) if attributes else _Traits()
+        element = _Open(tag, outer.block_tag, outer.box, outer.aside, outer.article, outer.content_mark)
+        leads_away = traits.target is not None and not (outer.block_tag in _HEADINGS and traits.target[:1] == "#")
+        inherits = tag not in ("article", "main")
+        element.is_link, element.is_advert = leads_away or (inherits and outer.is_link), inherits and outer.is_advert
+        element.is_unread = outer.is_unread or traits.is_hidden or tag in _UNREAD
         if tag in _BREAKING:
-            element.block_tag, names = tag, frozenset() if tag == "body" else names | {tag}
-            # The header of an article holds its headline, unlike that of a site.
-            hints = names & _ASIDE_NAMES - ({"header"} if outer.content_mark == 2 or self._open["main"] else set())
-            if tag in _BOXES or hints:
-                mark = max((_CONTENT_MARKS.get(name, 0) for name in names), default=0)
-                may_wrap = (tag == "form" or tag not in _ASIDES) and not hints & _COMMENT_NAMES
-                element.box = _Box(outer.box, len(self.blocks), may_wrap=may_wrap)
-                element.aside = element.box if hints else outer.aside
-                element.content_mark = max(mark, outer.content_mark)
-                if mark and outer.aside:
-                    outer.aside.holds_content = True
+            element.block_tag = tag
+            self._place(element, _Traits() if tag == "body" else traits)
+        elif not traits.names.isdisjoint(_ADVERT_NAMES):
+            element.is_advert = True
         return element
 
+    def _place(self, element: _Open, traits: _Traits) -> None:
+        """Give a block element that groups others, or is named as an aside, a box of its own."""
+        tag, outer = element.tag, self._stack[-1]
+        names = traits.names.union([tag], () if tag in _HEADINGS else traits.anchor)
+        mark, hints = max(_CONTENT_MARKS.get(name, 0) for name in names), names & _ASIDE_NAMES
+        in_article = outer.content_mark == 2 or self._open["main"]
+        # The header of an article holds its headline, unlike that of a site, and page builders call its parts widgets.
+        if in_article:
+            hints -= {"header", "widget"}
+        elif mark == 2 or (outer.content_mark and "page" in names):
+            hints -= {"header"}
+        if tag not in _BOXES and not hints:
+            return
+        may_wrap = (tag == "form" or tag not in _ASIDES) and not hints & _COMMENT_NAMES
+        element.box = box = _Box(outer.box, len(self.blocks), may_wrap=may_wrap, outer_aside=outer.aside)
+        if may_wrap and in_article and hints.isdisjoint(traits.names) and not hints.issuperset(traits.anchor):
+            box.anchor = traits.anchor
+        element.aside = box if hints else outer.aside
+        element.article = box if tag == "article" else outer.article
+        element.content_mark = max(mark, outer.content_mark)
+        if mark and outer.aside:
+            outer.aside.holds_content = True
+
 
 def _decoded(text: str) -> str:
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
@@ -192,6 +257,10 @@ def _summed(keys: list, sizes: list[float]) -> Counter:
     return totals
 
 
+def _outside(asides: list[bool], sizes: list[float]) -> list[float]:
+    return [0 if is_aside else size for is_aside, size in zip(asides, sizes, strict=True)]
+
+
 def _group_of(box: _Box) -> _Box:
     """The innermost box that holds more than one block."""
     while box.parent and box.stop - box.start < 2:
@@ -224,6 +293,23 @@ def _under_comments_heading(texts: list[str], tags: list[str], groups: list[_Box
         yield number < stop
 
 
+def _captioned(texts: list[str], densities: list[float], groups: list[_Box], totals: list[float]) -> Iterator[bool]:
+    """Pointers to other pages, and captions like "Advertisement" together with a minor box that they open."""
+    stop = 0
+    for number, (text, density, group) in enumerate(zip(texts, densities, groups, strict=True)):
+        if _CAPTION.fullmatch(text):
+            opens = group.start == number and 3 * (totals[group.stop] - totals[number]) < totals[-1]
+            stop = max(stop, group.stop if opens else number + 1)
+        yield number < stop or (density > 0.5 and bool(_POINTER.match(text)))
+
+
+def _in_other_articles(holders: list[_Open], unlinked: list[float], headed: range) -> list[bool]:
+    """If the headline's article element has prose, all others are comments on it or teasers beside it."""
+    own = holders[headed.start].article if headed else None
+    has_prose = own and any(holders[at].article is own and unlinked[at] >= _SENTENCE_WORDS for at in headed[1:])
+    return [bool(has_prose) and holder.article not in (None, own) for holder in holders]
+
+
 def _headed_blocks(
     tags: list[str], title_shares: list[float], asides: list[bool], groups: list[_Box], totals: list[float]
 ) -> range:
@@ -274,7 +360,8 @@ def text_blocks(source: str) -> list[tuple]:
       and in the part of the page that its headline opens. Words in that part count four times.
     - ``box_share``, ``run_share``: the share of the unlinked words outside asides that its own group of blocks
       has, and its run. A run breaks between text and blocks of links, and where the group changes.
-    - ``breaks_since_headline``: how many runs it lies after the headline's, or before it if negative.
+    - ``breaks_since_headline``, ``is_headline``: how many runs it lies after the headline's, or before it if
+      negative, and whether it is that block.
     """
     page = _Page(source)
     if not page.blocks:
@@ -283,12 +370,15 @@ def text_blocks(source: str) -> list[tuple]:
     sizes = [max(text.count(" ") + 1, len(text) // 12) for text in texts]
     unlinked = [size * (1 - density) for size, density in zip(sizes, densities, strict=True)]
     tags, groups = [holder.block_tag for holder in holders], [_group_of(holder.box) for holder in holders]
-    named = _asides(holders, list(accumulate(unlinked, initial=0)))
-    asides = list(map(max, named, _under_comments_heading(texts, tags, groups)))
-    unlinked = [0 if is_aside else size for size, is_aside in zip(unlinked, asides, strict=True)]
-    totals, weights = list(accumulate(unlinked, initial=0)), _summed(groups, unlinked)
+    totals = list(accumulate(unlinked, initial=0))
+    captioned, commented = _captioned(texts, densities, groups, totals), _under_comments_heading(texts, tags, groups)
+    asides = list(map(max, _asides(holders, totals), captioned, commented))
+    unlinked = _outside(asides, unlinked)
     title_shares = [_title_share(page.title, text) if tag in _HEADINGS else 0.0 for text, tag in zip(texts, tags)]
-    headed = _headed_blocks(tags, title_shares, asides, groups, totals)
+    headed = _headed_blocks(tags, title_shares, asides, groups, list(accumulate(unlinked, initial=0)))
+    asides = list(map(max, asides, _in_other_articles(holders, unlinked, headed)))
+    unlinked = _outside(asides, unlinked)
+    total, weights = sum(unlinked) or 1, _summed(groups, unlinked)
     densest = _densest(weights, headed, len(tags))
     kinds = [(group, density > 0.75) for group, density in zip(groups, densities, strict=True)]
     runs = list(accumulate((kind != following for kind, following in pairwise(kinds)), initial=0))
@@ -300,9 +390,10 @@ def text_blocks(source: str) -> list[tuple]:
             title_shares[number],
             densest.start <= number < densest.stop,
             number in headed,
-            weights[groups[number]] / (totals[-1] or 1),
-            run_weights[runs[number]] / (totals[-1] or 1),
+            weights[groups[number]] / total,
+            run_weights[runs[number]] / total,
             runs[number] - runs[headed.start if headed else densest.start],
+            number in headed[:1],
         )
         for number, block in enumerate(zip(texts, sizes, densities, tags, asides, strict=True))
     ]

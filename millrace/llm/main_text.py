@@ -32,7 +32,7 @@ _MIN_GAIN = 0.002
 _BEST_MARK = "array_max(transform(blocks, _other -> if(_other.is_aside, 0, _other.content_mark)))"
 # The signs of an article that a block's place gives. A tree needs far more examples to learn a sum by itself.
 _SUPPORT = """int(_block.in_densest) + int(_block.under_headline) + int(_block.content_mark = 2)
-    - int(_block.content_mark < _best_mark)"""
+    + int(_block.is_headline) - int(_block.content_mark < _best_mark)"""
 
 
 def _neighbour(step: int, field: str) -> str:
@@ -56,6 +56,7 @@ FEATURES = {
     "title_share": "_block.title_share",
     "in_densest": "_block.in_densest",
     "under_headline": "_block.under_headline",
+    "is_headline": "_block.is_headline",
     "has_headline": "_has_headline",
     "box_share": "_block.box_share",
     "run_share": "_block.run_share",
@@ -112,7 +113,7 @@ def _read_node(lines: Iterator[str]) -> bool | tuple:
 
 
 def fit_block_tree(
-    labelled: DataFrame, max_training_blocks: int = MAX_TRAINING_BLOCKS, max_depth: int = 12, min_leaf_blocks: int = 4
+    labelled: DataFrame, max_training_blocks: int = MAX_TRAINING_BLOCKS, max_depth: int = 12, min_leaf_blocks: int = 12
 ) -> BlockTree:
     """Train on pages of ``html`` and their main ``text``: a block belongs to that if it is one of its lines.
 

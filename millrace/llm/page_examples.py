@@ -14,6 +14,8 @@ from millrace.runtime import small_table
 STYLES = ("semantic", "semantic", "named", "named", "anonymous", "anonymous", "table", "flat")
 
 _FILLER = "the of and a river market long said people under between morning report city open with from new".split()
+# The kinds of passage in an article, and how often each occurs.
+_PASSAGES = {"text": 14, "heading": 2, "list": 1, "quote": 1, "cells": 0.5, "citation": 0.5, "inset": 1.5}
 # For each part of a page, its semantic element and a usual class name.
 _MARKS = {
     "top": ("header", "site-header"),
@@ -84,7 +86,9 @@ class _PageMaker:
         return f"{' '.join(words)}<br><br>" if tag == "br" else f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _passage(self, tag: str) -> str:
-        kind = self._chance.choices(["text", "heading", "list", "quote", "cells", "inset"], [14, 2, 1, 1, 0.5, 1.5])[0]
+        kind = self._chance.choices(list(_PASSAGES), _PASSAGES.values())[0]
+        if kind == "citation":
+            return f'<p><a href="/">{self._kept(12, 40)}</a></p>{self._paragraph(tag)}'
         if kind == "heading":
             return f"<h2>{self._kept(1, 8)}</h2>{self._paragraph(tag)}"
         if kind == "list":
@@ -93,15 +97,17 @@ class _PageMaker:
             return f"<table><tr>{self._several(2, 4, lambda: f'<td>{self._kept(1, 4)}</td>')}</tr></table>"
         if kind == "inset":
             marked = f'<div class="{_MARKS["advert"][1]}">{self._words(2, 40)}</div>'
-            return marked if self._maybe(0.5) else self._part("related", self._links(8))
+            links = self._links(self._chance.choice([2, 8]))
+            return self._chance.choice([marked, links, self._part("related", links)])
         return self._paragraph("blockquote" if kind == "quote" else tag)
 
     def _article(self) -> str:
         heading, tag = self._chance.choice(["h1"] * 5 + ["h2", ""]), self._chance.choice(["p"] * 5 + ["div", "br"])
-        content = f"<{heading}>{self._kept(1, 12)}</{heading}>" if heading else ""
+        link = '<a href="/">' * self._maybe(0.15)
+        content = f"<{heading}>{link}{self._kept(1, 12)}</{heading}>" if heading else ""
         body = self._paragraph(tag) + self._several(0, self._chance.choice([1, 5, 12]), lambda: self._passage(tag))
         if self._style != "flat" and self._maybe(0.3):
-            body = f"<div>{body}</div>"
+            content, body = f"<div>{content}</div>" if self._maybe(0.4) else content, f"<div>{body}</div>"
             body += self._several(0, 2, lambda: f"<div>{self._several(2, 4, lambda: self._passage(tag))}</div>")
         return self._part("article", content + body)
 
@@ -140,6 +146,6 @@ def example_page(seed: int) -> tuple[str, str]:
     return maker.page(), "\n".join(maker.lines)
 
 
-def labelled_pages(spark: SparkSession, n_pages: int = 800) -> DataFrame:
+def labelled_pages(spark: SparkSession, n_pages: int = 1600) -> DataFrame:
     """The first example pages, as rows of ``html`` and ``text``."""
     return small_table(spark, map(example_page, range(n_pages)), "html string, text string")

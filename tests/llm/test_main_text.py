@@ -43,6 +43,40 @@ LAYOUTS = {
     "bare": BODY,
 }
 
+HEADLINE, PARAGRAPHS = ARTICLE.partition("\n")[0], BODY.partition("</h1>")[2]
+TEASER = f'<article><h3><a href="/ferries">Ferry fares rise</a></h3><p>{REMARK}</p></article>'
+# Whole articles in markup that could be taken for their surroundings.
+DISGUISES = {
+    "linked headline": f'<article><h1><a href="/wall">{HEADLINE}</a></h1>{PARAGRAPHS}</article>',
+    "permalink": f'<main><h1>{HEADLINE}<a href="#wall">¶</a></h1>{PARAGRAPHS}</main>',
+    "page header": f'<div class="content"><div class="page-header"><h1>{HEADLINE}</h1></div>{PARAGRAPHS}</div>',
+    "post header": f'<div class="post-header"><h1>{HEADLINE}</h1></div><div class="post-body">{PARAGRAPHS}</div>',
+    "widgets": f'<main><div class="widget"><h1>{HEADLINE}</h1></div><div class="widget">{PARAGRAPHS}</div></main>',
+    "unclosed link": f'<a href="/">Home<article>{BODY}</article>',
+    "unclosed advert": f'<div class="ad">Buy boats now.<article>{BODY}</article>',
+    "unclosed inline advert": f'<span class="ad">Buy boats now.<article>{BODY}</article>',
+    "behind a dialog": f'<div aria-hidden="true"><article>{BODY}</article></div>',
+    "body in an inner article": f"<article><h1>{HEADLINE}</h1><article>{PARAGRAPHS}</article></article>",
+    "caption first": f"<article><div>Advertisement</div>{BODY}</article>",
+    "teasers": f"<main><article>{BODY}</article><section><h2>More stories</h2>{TEASER * 3}</section></main>",
+}
+# Markup in the middle of an article, and the lines that it adds.
+INSETS = {
+    "linked paragraph": (f'<p><a href="/minutes">{REMARK}</a></p>', [REMARK]),
+    "heading linked to itself": ('<h2><a href="#costs">The costs</a></h2>', ["The costs"]),
+    "id of a heading": ('<h2 id="legal-questions">Legal questions</h2>', ["Legal questions"]),
+    "id of a chapter": (f'<section id="social-life"><h2>Social life</h2>{REMARK}</section>', ["Social life", REMARK]),
+    "id of an aside": (f'<section id="newsletter"><h2>Newsletter</h2>{REMARK}</section>', []),
+    "table": ("<table><tr><th>Year<th>Cost<tr><td>2031<td>4</table>", ["Year", "Cost", "2031", "4"]),
+    "inline advert": ('<span class="ad">Buy boats now</span><ins class="adsbygoogle">Sale</ins>', []),
+    "advert by its attributes": (f'<div data-ad-slot="1">{REMARK}</div><p aria-label="Advertisement">Sale</p>', []),
+    "captioned advert": ("<div><div>– Anzeige –</div><p>Buy boats now</p></div>", []),
+    "decoration": (f'<div aria-hidden="true">{REMARK}</div>', []),
+    "pointer": (f'<p>Read also: <a href="/storms">{REMARK}</a></p>', []),
+    "related links": (f"<h3>Related stories</h3>{MENU}", []),
+    "comments as articles": (f"<section>{f'<article><p>A reader<p>{REMARK}</article>' * 3}</section>", []),
+}
+
 
 @pytest.fixture(scope="module")
 def tree(spark):
@@ -90,6 +124,21 @@ def test_hand_written_layouts_give_exactly_the_article(spark, tree):
     assert dict(zip(LAYOUTS, extracted(spark, tree, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def framed(middle: str) -> str:
+    return f"<title>{HEADLINE} | Coast Herald</title><nav>{MENU}</nav>{middle}<footer>All rights reserved.</footer>"
+
+
+def test_an_article_is_found_whole_in_markup_that_disguises_it(spark, tree):
+    found = extracted(spark, tree, map(framed, DISGUISES.values()))
+    assert dict(zip(DISGUISES, found)) == dict.fromkeys(DISGUISES, ARTICLE)
+
+
+def test_insets_are_told_from_the_parts_of_an_article(spark, tree):
+    sources = (framed(f"<article>{BODY}{markup}<p>{FIRST}</article>") for markup, _ in INSETS.values())
+    wanted = {name: "\n".join([ARTICLE, *lines, FIRST]) for name, (_, lines) in INSETS.items()}
+    assert dict(zip(INSETS, extracted(spark, tree, sources))) == wanted
+
+
 def test_held_out_pages_of_every_style(spark, tree):
     sources, articles = zip(*map(example_page, range(8000, 8400)))
     found = [set(text.split("\n")) for text in extracted(spark, tree, sources)]
