@@ -1,8 +1,9 @@
 """Trees of loose JPEG, PNG, GIF and BMP files as pixel arrays, decoded in the JVM by Spark's image source.
 
-That source passes over empty files and names that start with ``_`` or ``.``, pads a cut-off JPEG with grey and
-keeps only the low bytes of 16-bit grey. So tasks look at every file first. They set aside what would come
-out wrong, and copy the files that would be passed over to scratch space under plain names.
+That source passes over empty files and names that start with ``_`` or ``.``, pads a cut-off JPEG with grey,
+keeps only the low bytes of 16-bit grey and takes grey of under 8 bits for colour. So tasks look at both ends
+of every file first. They note what would come out wrong, and copy the files that would be passed over to
+scratch space under plain names.
 """
 
 import struct
@@ -15,14 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sql import literal
-from millrace.runtime import materialize, scratch_folder
+from millrace.runtime import arrow_schema, materialize, scratch_folder
 from millrace.sources.files import fetch_files, list_files, write_files
 from millrace.sources.filesystem import task_uri
 
 _IS_HIDDEN = f"file_path RLIKE {literal(r'(^|/)[_.]|[.]_COPYING_(/|$)')}"
-# JPEG's markers for the start and end of an image and the start of its scan, and a PNG's depth and colour type.
+# JPEG's markers for the start and end of an image and the start of its scan.
 _JPEG_START, _JPEG_END, _JPEG_SCAN = b"\xff\xd8", b"\xff\xd9", b"\xff\xda"
-_PNG_START, _PNG_END, _DEEP_GREY = b"\x89PNG", b"IEND", (b"\x10\x00", b"\x10\x04")
+_PNG_START, _PNG_END = b"\x89PNG", b"IEND\xae\x42\x60\x82"
+# Where a PNG's header has its bit depth and colour type, and their values for grey of more and fewer than 8 bits.
+_PNG_KIND = slice(24, 26)
+_DEEP_GREY, _SHALLOW_GREY = (b"\x10\x00", b"\x10\x04"), (b"\x01\x00", b"\x02\x00", b"\x04\x00")
+_FINDING = "problem string, is_shallow_grey boolean"
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -34,32 +39,43 @@ def _jpeg_is_whole(content: bytes) -> bool:
     return content.find(_JPEG_END, at) >= 0
 
 
-def _problem(content: bytes) -> str | None:
-    is_png = content.startswith(_PNG_START)
-    if not content:
-        return "is empty"
-    if (is_png and _PNG_END not in content) or (content.startswith(_JPEG_START) and not _jpeg_is_whole(content)):
-        return "is cut off"
-    return "has 16-bit grey values" if is_png and content[24:26] in _DEEP_GREY else None
+def _is_whole(file: pa.NativeFile, is_png: bool) -> bool:
+    """A sound file nearly always stops at its end marker, so only the others have to be read through."""
+    end = _PNG_END if is_png else _JPEG_END
+    if file.read_at(len(end), max(file.size() - len(end), 0)) == end:
+        return True
+    content = file.read_at(file.size(), 0)
+    return end[:4] in content if is_png else _jpeg_is_whole(content)
+
+
+def inspect_image(file: pa.NativeFile) -> tuple[str | None, bool]:
+    """Why a file must not be decoded, if so, and whether it is grey with fewer than 8 bits."""
+    head = file.read_at(_PNG_KIND.stop, 0) if file.size() else b""
+    is_png = head.startswith(_PNG_START)
+    if not head:
+        return "is empty", False
+    if (is_png or head.startswith(_JPEG_START)) and not _is_whole(file, is_png):
+        return "is cut off", False
+    kind = head[_PNG_KIND] if is_png else None
+    return "has 16-bit grey values" if kind in _DEEP_GREY else None, kind in _SHALLOW_GREY
 
 
 def _inspected(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` of every file, and the ``problem`` of those that must not be decoded."""
-    uri = task_uri(spark, folder)
+    """``file_path`` of every file, with the ``problem`` and ``is_shallow_grey`` of ``inspect_image``."""
+    uri, layout = task_uri(spark, folder), pa.struct(arrow_schema(_FINDING))
 
     def inspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         filesystem, root = FileSystem.from_uri(uri)
 
-        def problem_of(name: str) -> str | None:
+        def finding_of(name: str) -> tuple[str | None, bool]:
             with filesystem.open_input_file(f"{root}/{name}") as file:
-                head = file.read(len(_PNG_START))
-                return _problem(head + file.read() if head.startswith((_PNG_START, _JPEG_START)) else head)
+                return inspect_image(file)
 
         for names in batches:
-            yield pa.array(map(problem_of, names.to_pylist()), pa.string())
+            yield pa.array(map(finding_of, names.to_pylist()), layout)
 
-    problem = F.arrow_udf(inspect, "string")("file_path").alias("problem")
-    return materialize(list_files(spark, folder).select("file_path", problem), "image-files")
+    files = list_files(spark, folder).withColumn("finding", F.arrow_udf(inspect, _FINDING)("file_path"))
+    return materialize(files.select("file_path", "finding.*"), "image-files")
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +90,10 @@ def _channel_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Replace ``data``, which is grey or blue, green, red and perhaps alpha for each pixel, by ``pixels``."""
     for batch in batches:
         start, planes, n_bytes = 0, [], 0
-        for stop, (data, depth) in enumerate(zip(batch["data"], batch["depth"].to_pylist(), strict=True), 1):
-            stored = np.frombuffer(data.as_buffer() if depth else b"", np.uint8).reshape(-1, depth or 1)
-            planes.append(stored[:, 2::-1].T.ravel())
+        depths, channels = (batch[name].fill_null(1).to_pylist() for name in ("depth", "n_channels"))
+        for stop, (data, depth, n_channels) in enumerate(zip(batch["data"], depths, channels, strict=True), 1):
+            stored = np.frombuffer(data.as_buffer() if data.is_valid else b"", np.uint8).reshape(-1, depth)
+            planes.append(stored[:, n_channels - 1 :: -1].T.ravel())
             if (n_bytes := n_bytes + stored.size) >= _BYTES_PER_BATCH or stop == len(batch):
                 rows, bounds = batch[start:stop], pa.array(np.cumsum([0, *map(len, planes)]), pa.int32())
                 values = np.concatenate(planes) / np.float32(255)
@@ -90,12 +107,13 @@ def read_image_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     The format is told from a file's bytes, not from its name. Pixels run from 0 to 1, by rows: grey, or all red,
     then green, then blue. Alpha is dropped, and palettes become colours. A file that cannot be decoded has a
-    problem and nulls. No pixel is shuffled.
+    problem and nulls. No pixel is shuffled, unless the cut-off and unusual grey files are too many to broadcast.
     """
     files = _inspected(spark, folder)
     refused, hidden = files.where("problem IS NOT NULL"), files.where(f"problem IS NULL AND {_IS_HIDDEN}")
     images = _decoded(spark, folder).where(f"NOT {_IS_HIDDEN}")
-    images = images.join(materialize(refused.where("problem != 'is empty'"), "refused"), "file_path", "left_anti")
+    unusual = materialize(files.where("problem != 'is empty' OR is_shallow_grey"), "unusual-images")
+    images = images.join(unusual, "file_path", "left").where("problem IS NULL")
     if not hidden.isEmpty():
         copies, alias = scratch_folder(spark, "hidden-images"), "sha2(file_path, 256)"
         fetched = fetch_files(list_files(spark, folder).join(hidden, "file_path", "left_semi"), folder)
@@ -106,12 +124,13 @@ def read_image_tree(spark: SparkSession, folder: str) -> DataFrame:
         "file_path",
         "if(image.height > 0, NULL, 'is not a readable image') AS problem",
         "if(image.height > 0, image, NULL) AS image",
+        "is_shallow_grey AND image.height > 0 AS is_shallow_grey",
     )
     described = found.unionByName(refused, allowMissingColumns=True).selectExpr(
         "file_path",
         "problem IS NULL AS decoded",
         "problem",
-        "if(image.nChannels > 3, 3, image.nChannels) AS n_channels",
+        "CASE WHEN is_shallow_grey THEN 1 WHEN image.nChannels > 3 THEN 3 ELSE image.nChannels END AS n_channels",
         "image.height",
         "image.width",
         "image.nChannels AS depth",

@@ -162,13 +162,15 @@ def _filtered(image: np.ndarray) -> bytes:
     return bytes(out)
 
 
-def png(image: np.ndarray, interlaced: bool = False, colour_type: int = 2, rows: bytes | None = None) -> bytes:
+def png(
+    image: np.ndarray, interlaced: bool = False, colour_type: int = 2, rows: bytes | None = None, bits: int = 8
+) -> bytes:
     """Encode ``[row, column, colour]`` bytes pixel by pixel, using every filter and two data chunks."""
     passes = [image]
     if interlaced:
         passes = [image[::8, ::8], image[::8, 4::8], image[4::8, ::4], image[::4, 2::4], image[2::4, ::2]]
         passes += [image[::2, 1::2], image[1::2]]
     data = zlib.compress(b"".join(map(_filtered, passes)) if rows is None else rows)
-    header = struct.pack(">IIBBBBB", image.shape[1], image.shape[0], 8, colour_type, 0, 0, interlaced)
+    header = struct.pack(">IIBBBBB", image.shape[1], image.shape[0], bits, colour_type, 0, 0, interlaced)
     chunks = [(b"IHDR", header), (b"tEXt", b"Title\0test"), (b"IDAT", data[:5]), (b"IDAT", data[5:]), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(_png_chunk(kind, body) for kind, body in chunks)

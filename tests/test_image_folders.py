@@ -1,8 +1,11 @@
 """Trees of loose images through Spark's image source. The images are made up, and some are damaged on purpose."""
 
+import io
+
 import numpy as np
+import pyarrow as pa
 
-from millrace.sources.image_folders import read_image_tree
+from millrace.sources.image_folders import inspect_image, read_image_tree
 from tests.support import png, write_tree
 
 GRADIENT = np.fromfunction(lambda y, x, colour: 40 * colour + 5 * y + 3 * x, (9, 20, 3)).astype(np.uint8)
@@ -20,7 +23,12 @@ def test_colour_and_grey_files_of_any_name_give_channel_first_pixels(spark, tmp_
     grey, with_alpha = GRADIENT[:, :, 1:2], np.dstack([GRADIENT, GRADIENT[:, :, 0]])
     colour_png, grey_png = png(GRADIENT), png(grey, colour_type=0)
     colour_jpeg = recoded(spark, colour_png, "jpg")
+    bitmap = (grey > 80).astype(np.uint8)
+    bitmap_png = png(bitmap, colour_type=0, rows=b"".join(b"\0" + np.packbits(row).tobytes() for row in bitmap), bits=1)
     exact = {
+        "one bit.png": (bitmap_png, 255 * bitmap),
+        "_one bit.png": (bitmap_png, 255 * bitmap),
+        "trailer.png": (colour_png + b"signed by an editor", GRADIENT),
         "a b+%20ü.png": (colour_png, GRADIENT),
         "class=cat/no suffix": (grey_png, grey),
         "_hidden/a.png": (grey_png, grey),
@@ -28,7 +36,9 @@ def test_colour_and_grey_files_of_any_name_give_channel_first_pixels(spark, tmp_
         ".bitmap.jpg": (recoded(spark, colour_png, "bmp"), GRADIENT),
     }
     lossy = {"dogs/1.jpg": (colour_jpeg, GRADIENT), "dogs/_2.jpg": (recoded(spark, grey_png, "jpg"), grey)}
+    lossy["trailer.jpg"] = colour_jpeg + bytes(9), GRADIENT
     unreadable = {
+        "start only.png": (grey_png[:4], "is cut off"),
         "empty.jpg": (b"", "is empty"),
         "_empty.jpg": (b"", "is empty"),
         "cut.jpg": (colour_jpeg[:-10], "is cut off"),
@@ -49,5 +59,18 @@ def test_colour_and_grey_files_of_any_name_give_channel_first_pixels(spark, tmp_
             assert np.abs(row.pixels - wanted.ravel() / 255).mean() < (0.02 if row.file_path in lossy else 1e-7)
 
 
+def test_only_the_ends_of_a_sound_file_are_inspected():
+    class Metered(io.BytesIO):
+        n_read = 0
+
+        def read(self, size=-1):
+            self.n_read += len(content := super().read(size))
+            return content
+
+    source = Metered(png(GRADIENT))
+    assert inspect_image(pa.PythonFile(source, "r")) == (None, False)
+    assert source.n_read < 40
+
+
 def test_an_empty_folder(spark, tmp_path):
     assert read_image_tree(spark, str(tmp_path)).collect() == []
