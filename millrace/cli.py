@@ -17,6 +17,7 @@ from millrace.models.forest import score
 from millrace.models.forest_pipeline import save_pipeline
 from millrace.models.forest_training import load_forest
 from millrace.models.tuning import Search
+from millrace.operators.collection import DIMENSIONS, VectorCollection
 from millrace.operators.completion import CallPolicy, Client
 from millrace.operators.inference import BATCH_SIZE
 from millrace.operators.sampling import SEED
@@ -255,6 +256,22 @@ def generate(
     return synthetic.generate_readings(spark, make_client, target, count, policy)
 
 
+@command
+def upsert_vectors(
+    spark: SparkSession, source: str, collection: str, batches: int = 1, dimensions: int = DIMENSIONS
+) -> DataFrame:
+    """Merge a table of vector updates into a collection, and count them by what became of them."""
+    stored, updates = VectorCollection(spark, collection, dimensions), load_table(spark, source)
+    retrieval.upsert_backlog(stored, updates, batches)
+    return stored.reconcile(updates).groupBy("status").count()
+
+
+@command
+def fetch_vectors(spark: SparkSession, collection: str, requests: str, target: str) -> DataFrame:
+    """Fetch from a collection the entries that a table names in its column doc_key."""
+    return save_table(VectorCollection(spark, collection).lookup(load_table(spark, requests)), target)
+
+
 @command
 def search(
     spark: SparkSession,

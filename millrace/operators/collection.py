@@ -23,6 +23,7 @@ _COLUMNS = ("doc_key", "update_id", "doc_text", "embedding")
 # An encoder is known by its vectors of a few stored texts. Other hardware changes them by far less than this share.
 _WITNESSES = 8
 _ENCODER_TOLERANCE = 1e-2
+_SALTS = 4096
 
 
 def _is_valid(dimensions: int) -> str:
@@ -105,6 +106,27 @@ class VectorCollection:
         """The entries whose ``doc_key`` occurs in ``keys``, read from only the buckets that can hold them."""
         return self._entries.lookup(keys)
 
+    def reconcile(self, updates: DataFrame) -> DataFrame:
+        """What became of each update that was sent: ``update_id``, ``doc_key``, ``status`` and ``stored_update_id``.
+
+        The status is 'current' if the collection holds the update, 'superseded' if it holds a newer one of the key,
+        'quarantined' if it was set aside, and 'missing' if it must be sent again. Repeated rows count once.
+        Only keys and ids are read, and no vector.
+        """
+        sent = updates.select("update_id", "doc_key").distinct()
+        stored = self.lookup(sent).selectExpr("doc_key", "update_id AS stored_update_id")
+        set_aside = self._quarantine.lookup(sent).selectExpr("update_id", "TRUE AS is_quarantined")
+        status = """CASE WHEN is_quarantined THEN 'quarantined' WHEN stored_update_id = update_id THEN 'current'
+            WHEN stored_update_id > update_id THEN 'superseded' ELSE 'missing' END"""
+        # A key is answered once for each salt that it has, so the updates of a busy one never meet in one task.
+        salted = sent.selectExpr("*", f"pmod(xxhash64(update_id), {_SALTS}) AS salt")
+        answers = salted.select("doc_key", "salt").distinct().join(stored, "doc_key")
+        return (
+            salted.join(set_aside, "update_id", "left")
+            .join(answers, ["doc_key", "salt"], "left")
+            .selectExpr("update_id", "doc_key", f"{status} AS status", "stored_update_id")
+        )
+
     def index(self, view: Callable[[DataFrame], DataFrame] = lambda entries: entries.drop("update_id")) -> VectorIndex:
         """An index of a ``view`` of the entries. It is kept with them, and built again only after they have changed."""
         viewed = view(self.entries())

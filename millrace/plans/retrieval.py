@@ -100,6 +100,14 @@ def vector_collection_upsert(spark: SparkSession, data_dir: str, n_batches: int
     return collection.entries()
 
 
+def vector_update_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each vector update is current, superseded or quarantined in the collection that it was sent to."""
+    collection = VectorCollection(spark, scratch_folder(spark, "collection"))
+    updates = read_table(spark, data_dir, "vector_updates")
+    collection.upsert(updates)
+    return collection.reconcile(updates)
+
+
 def vector_nearest_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents nearest to each query vector."""
     return nearest(_entries(spark, data_dir), read_table(spark, data_dir, "search_queries"), N_RESULTS)

@@ -28,11 +28,21 @@ closest AS (
     FROM queries)
 SELECT query_id, best.reading_id, best.distance, best.doc_text FROM closest WHERE best IS NOT NULL"""
 
-VECTOR_COLLECTION_UPSERT = """
+_IS_VALID = "doc_key IS NOT NULL AND len(embedding) = 384 AND len(list_filter(embedding, lambda x: isfinite(x))) = 384"
+
+VECTOR_COLLECTION_UPSERT = f"""
 SELECT doc_key, update_id, doc_text, embedding FROM vector_updates
-WHERE doc_key IS NOT NULL AND len(embedding) = 384 AND len(list_filter(embedding, lambda x: isfinite(x))) = 384
+WHERE {_IS_VALID}
 QUALIFY row_number() OVER (PARTITION BY doc_key ORDER BY update_id DESC) = 1"""
 
+VECTOR_UPDATE_STATUS = f"""
+SELECT DISTINCT update_id, doc_key,
+    CASE WHEN ({_IS_VALID}) IS NOT TRUE THEN 'quarantined'
+        WHEN update_id = stored_update_id THEN 'current' ELSE 'superseded' END AS status,
+    stored_update_id
+FROM vector_updates
+LEFT JOIN (SELECT doc_key, update_id AS stored_update_id FROM ({VECTOR_COLLECTION_UPSERT})) USING (doc_key)"""
+
 VECTOR_NEAREST_EXACT = f"""
 WITH entries AS ({VECTOR_COLLECTION_UPSERT}),
 closest AS (

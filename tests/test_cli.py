@@ -4,8 +4,9 @@ import pytest
 
 from millrace import wine
 from millrace.cli import main
+from millrace.plans.retrieval_sql import VECTOR_COLLECTION_UPSERT
 from millrace.sources.store import FileLoads, load_table
-from tests.support import PRESS_HEADER, assert_rows, press_line, stored_rows, write_tree
+from tests.support import PRESS_HEADER, assert_rows, press_line, run_sql, stored_rows, write_tree
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,14 @@ def test_a_table_goes_into_one_file_and_back(spark, run, tmp_path, small_dir):
     assert_rows(load_table(spark, f"{tmp_path}/loaded").select("row_no", "sample_id"), enumerate(ids))
 
 
+def test_upserted_vectors_are_fetched_by_key(spark, run, tmp_path, small_dir):
+    counts = run("upsert-vectors {tables}/vector_updates.parquet {out}/collection")
+    assert "current" in counts and "missing" not in counts
+    run("fetch-vectors {out}/collection {tables}/vector_updates.parquet {out}/fetched")
+    wanted = run_sql(VECTOR_COLLECTION_UPSERT, small_dir).to_pydict()
+    assert_rows(load_table(spark, f"{tmp_path}/fetched"), zip(*wanted.values()))
+
+
 def test_a_forest_from_lab_files_to_explanations(spark, run, tmp_path):
     (tmp_path / "search.json").write_text('{"n_trees": [2, 4], "max_depth": [3], "max_seconds": 3600}')
     run("tune {bucket}/wine {out}/study --csv --config {out}/search.json")

@@ -203,3 +203,14 @@ def test_a_search_reads_only_the_pages_of_its_cells(spark, tmp_path):
     assert len(found.collect()) == 1
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() < 4000
+
+
+def test_reconciling_finds_the_updates_that_never_arrived(spark, tmp_path):
+    schema = "update_id bigint, doc_key string, doc_text string, embedding array<float>"
+    applied = [(1, "a", "", [1.0]), (2, "a", "", [2.0]), (3, "a", "", [NAN]), (4, None, "", [1.0])]
+    lost = [(5, "a", "", [1.0]), (6, "b", "", [1.0])]
+    collection = VectorCollection(spark, str(tmp_path), dimensions=1)
+    collection.upsert(small_table(spark, applied, schema))
+    wanted = [(1, "a", "superseded", 2), (2, "a", "current", 2), (3, "a", "quarantined", 2)]
+    wanted += [(4, None, "quarantined", None), (5, "a", "missing", 2), (6, "b", "missing", None)]
+    assert_rows(collection.reconcile(small_table(spark, (applied + lost) * 2, schema)), wanted)
