@@ -21,8 +21,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.functions.sql import columns, quoted, struct
+from millrace.functions.sql import columns, literal, quoted, struct
 from millrace.llm.frames import broadcast_if_small, settle
 from millrace.runtime import small_table, spread
 from millrace.sources.store import current_version, publish, table_writer
@@ -225,19 +226,25 @@ class Manifest:
         """``doc_id`` and ``leaf`` of the distinct rows that were added or changed since the manifest was built."""
         return self._differing(docs).where("is_new").select("doc_id", "leaf")
 
-    def verify(self, docs: DataFrame) -> DataFrame:
+    def verify(self, docs: DataFrame, trusted_root: str | None = None) -> DataFrame:
         """The proofs, with the ``folded_root`` of each document as it is in ``docs`` and whether it is ``verified``.
 
-        A listed row is looked for by its leaf. If it is gone, an unlisted row with its doc_id stands for it,
-        the one with the smallest leaf if there are several. Without any, ``folded_root`` is null.
+        A listed row is looked for by its doc_id and leaf. If it is gone, an unlisted row with its doc_id stands for
+        it, the one with the smallest leaf if there are several. Without any, ``folded_root`` is null.
+
+        Whoever can alter the documents may have rebuilt the manifest too. A ``trusted_root`` that was kept
+        elsewhere shows that, since the documents must then fold to it instead of the manifest's own.
         """
         differing = settle(self._differing(docs), "differing-leaves")
         substitutes = differing.where("is_new").groupBy("doc_id").agg(*columns(substitute="min(leaf)"))
-        gone = differing.where("is_gone").join(substitutes, "doc_id", "left").select("leaf", "is_gone", "substitute")
+        gone = differing.where("is_gone").join(substitutes, "doc_id", "left")
+        gone = gone.selectExpr("doc_id AS gone_id", "leaf AS gone_leaf", "is_gone", "substitute")
+        is_own = F.expr("leaf = gone_leaf AND doc_id <=> gone_id")
+        wanted_root = "root" if trusted_root is None else literal(trusted_root)
         return (
-            self.proofs.join(broadcast_if_small(settle(gone, "changed-leaves"), "192"), "leaf", "left")
+            self.proofs.join(broadcast_if_small(settle(gone, "changed-leaves"), "192"), is_own, "left")
             .selectExpr(*map(quoted, self.proofs.columns), f"{fold('if(is_gone, substitute, leaf)')} AS folded_root")
-            .selectExpr("*", "folded_root <=> root AS verified")
+            .selectExpr("*", f"folded_root <=> {wanted_root} AS verified")
         )
 
 
