@@ -9,6 +9,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 
 from millrace import wine
@@ -65,6 +66,16 @@ def tiny_table(spark):
     )
 
 
+def random_samples(spark, n_samples):
+    """Made-up wine samples whose quality follows from their first three features."""
+    points = np.random.default_rng(0).random((n_samples, len(wine.FEATURES))).tolist()
+    rows = [
+        dict(zip(wine.FEATURES, point, strict=True), sample_id=no, quality=3 + int(2 * sum(point[:3])))
+        for no, point in enumerate(points)
+    ]
+    return table_of(spark, "wine_samples", rows)
+
+
 def shapley_by_definition(trees, scaled):
     """``[class, feature]`` values from the worth of every single coalition."""
     n = len(scaled)
@@ -204,6 +215,26 @@ def test_the_experiment_records_five_equal_runs(spark, data_dir):
     assert len({run.accuracy for run in runs}) == 1 and runs[0].accuracy > 0.6
 
 
+def test_runs_side_by_side_hold_four_groves_at_most_and_save_them_in_turn(spark, tmp_path, monkeypatch):
+    held, saving, save = [], [], RandomForestClassificationModel.save
+
+    def estimator(*arguments):
+        held.append(1)
+        return grove_estimator(*arguments)
+
+    def counted_save(model, path):
+        saving.append(1)
+        save(model, path)
+        saving.append(-1)
+        held.append(-1)
+
+    monkeypatch.setattr(forest_training, "grove_estimator", estimator)
+    monkeypatch.setattr(RandomForestClassificationModel, "save", counted_save)
+    runs = forests.run_experiment(random_samples(spark, 200), str(tmp_path), 2, Setting(75, 2)).collect()
+    assert len(runs) == 2 and runs[0].accuracy == runs[1].accuracy and held.count(1) == 6
+    assert np.cumsum(held).max() <= 4 and np.cumsum(saving).max() == 1
+
+
 def test_the_grid_has_twelve_accurate_trials(spark, data_dir):
     trials = sorted(forests.wine_grid_search_job(spark, data_dir).collect())
     assert [trial[1:3] for trial in trials] == list(product([50, 100, 200], [None, 10, 20, 30]))
