@@ -1,9 +1,7 @@
-"""Trees of loose JPEG, PNG, GIF and BMP files as pixel arrays, decoded in the JVM by Spark's image source.
+"""Trees of loose JPEG, PNG, GIF and BMP files as pixel arrays. Tasks list and read them, and the JVM decodes them.
 
-That source passes over empty files and names that start with ``_`` or ``.``, pads a cut-off JPEG with grey,
-keeps only the low bytes of 16-bit grey and takes grey of under 8 bits for colour. So tasks look at both ends
-of every file first. They note what would come out wrong, and copy the files that would be passed over to
-scratch space under plain names.
+The decoder pads a cut-off JPEG with grey, keeps only the low bytes of 16-bit grey and takes grey of under
+8 bits for colour. So tasks look at both ends of every file first, and note what would come out wrong.
 """
 
 import struct
@@ -13,21 +11,19 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.functions.sql import literal
-from millrace.runtime import arrow_schema, materialize, scratch_folder
-from millrace.sources.files import fetch_files, list_files, write_files
+from millrace.runtime import arrow_schema
+from millrace.sources.files import list_files
 from millrace.sources.filesystem import task_uri
+from millrace.sources.image_decoder import decoded_image
 
-_IS_HIDDEN = f"file_path RLIKE {literal(r'(^|/)[_.]|[.]_COPYING_(/|$)')}"
 # JPEG's markers for the start and end of an image and the start of its scan.
 _JPEG_START, _JPEG_END, _JPEG_SCAN = b"\xff\xd8", b"\xff\xd9", b"\xff\xda"
 _PNG_START, _PNG_END = b"\x89PNG", b"IEND\xae\x42\x60\x82"
 # Where a PNG's header has its bit depth and colour type, and their values for grey of more and fewer than 8 bits.
 _PNG_KIND = slice(24, 26)
 _DEEP_GREY, _SHALLOW_GREY = (b"\x10\x00", b"\x10\x04"), (b"\x01\x00", b"\x02\x00", b"\x04\x00")
-_FINDING = "problem string, is_shallow_grey boolean"
+_INSPECTED = "file_path string, problem string, is_shallow_grey boolean, payload binary"
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -61,33 +57,27 @@ def inspect_image(file: pa.NativeFile) -> tuple[str | None, bool]:
 
 
 def _inspected(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` of every file, with the ``problem`` and ``is_shallow_grey`` of ``inspect_image``."""
-    uri, layout = task_uri(spark, folder), pa.struct(arrow_schema(_FINDING))
+    """``file_path`` of every file, what ``inspect_image`` says of it, and its ``payload`` unless it has a problem."""
+    uri, layout = task_uri(spark, folder), pa.struct(arrow_schema(_INSPECTED))
 
-    def inspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            held, n_bytes = [], 0
+            for n_done, name in enumerate(batch["file_path"].to_pylist(), 1):
+                with filesystem.open_input_file(f"{root}/{name}") as file:
+                    problem, is_shallow_grey = inspect_image(file)
+                    held.append((name, problem, is_shallow_grey, None if problem else file.read_at(file.size(), 0)))
+                    n_bytes += file.size()
+                if n_bytes >= _BYTES_PER_BATCH or n_done == len(batch):
+                    yield pa.RecordBatch.from_struct_array(pa.array(held, layout))
+                    held, n_bytes = [], 0
 
-        def finding_of(name: str) -> tuple[str | None, bool]:
-            with filesystem.open_input_file(f"{root}/{name}") as file:
-                return inspect_image(file)
-
-        for names in batches:
-            yield pa.array(map(finding_of, names.to_pylist()), layout)
-
-    files = list_files(spark, folder).withColumn("finding", F.arrow_udf(inspect, _FINDING)("file_path"))
-    return materialize(files.select("file_path", "finding.*"), "image-files")
-
-
-def _decoded(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path`` and the ``image`` struct of the files that the source sees."""
-    depth = task_uri(spark, folder).rstrip("/").replace("///", "/").count("/") + 1
-    steps = "split(url_decode(replace(replace(_metadata.file_path, '+', '%2B'), '///', '/')), '/')"
-    images = spark.read.format("image").option("recursiveFileLookup", True).load(folder)
-    return images.selectExpr(f"array_join(slice({steps}, {depth + 1}, 4096), '/') AS file_path", "image")
+    return list_files(spark, folder).select("file_path").mapInArrow(inspect, _INSPECTED)
 
 
 def _channel_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``data``, which is grey or blue, green, red and perhaps alpha for each pixel, by ``pixels``."""
+    """Replace ``data``, which is grey or blue, green and red for each pixel, by ``pixels``."""
     for batch in batches:
         start, planes, n_bytes = 0, [], 0
         depths, channels = (batch[name].fill_null(1).to_pylist() for name in ("depth", "n_channels"))
@@ -107,34 +97,15 @@ def read_image_tree(spark: SparkSession, folder: str) -> DataFrame:
 
     The format is told from a file's bytes, not from its name. Pixels run from 0 to 1, by rows: grey, or all red,
     then green, then blue. Alpha is dropped, and palettes become colours. A file that cannot be decoded has a
-    problem and nulls. No pixel is shuffled, unless the cut-off and unusual grey files are too many to broadcast.
+    problem and nulls. No pixel is shuffled.
     """
-    files = _inspected(spark, folder)
-    refused, hidden = files.where("problem IS NOT NULL"), files.where(f"problem IS NULL AND {_IS_HIDDEN}")
-    images = _decoded(spark, folder).where(f"NOT {_IS_HIDDEN}")
-    unusual = materialize(files.where("problem != 'is empty' OR is_shallow_grey"), "unusual-images")
-    images = images.join(unusual, "file_path", "left").where("problem IS NULL")
-    if not hidden.isEmpty():
-        copies, alias = scratch_folder(spark, "hidden-images"), "sha2(file_path, 256)"
-        fetched = fetch_files(list_files(spark, folder).join(hidden, "file_path", "left_semi"), folder)
-        write_files(fetched.selectExpr(f"{alias} AS file_path", "payload"), copies)
-        named = _decoded(spark, copies).toDF("alias", "image").join(hidden, F.expr(f"alias = {alias}"))
-        images = images.union(named.select(images.columns))
-    found = images.selectExpr(
-        "file_path",
-        "if(image.height > 0, NULL, 'is not a readable image') AS problem",
-        "if(image.height > 0, image, NULL) AS image",
-        "is_shallow_grey AND image.height > 0 AS is_shallow_grey",
-    )
-    described = found.unionByName(refused, allowMissingColumns=True).selectExpr(
+    images = _inspected(spark, folder).selectExpr("* EXCEPT (payload)", f"{decoded_image(spark, 'payload')} AS image")
+    described = images.selectExpr(
         "file_path",
-        "problem IS NULL AS decoded",
-        "problem",
-        "CASE WHEN is_shallow_grey THEN 1 WHEN image.nChannels > 3 THEN 3 ELSE image.nChannels END AS n_channels",
-        "image.height",
-        "image.width",
-        "image.nChannels AS depth",
-        "image.data",
+        "image IS NOT NULL AS decoded",
+        "if(image IS NULL, coalesce(problem, 'is not a readable image'), NULL) AS problem",
+        "if(is_shallow_grey AND image IS NOT NULL, 1, image.depth) AS n_channels",
+        "image.*",
     )
     schema = f"{described.drop('depth', 'data').schema.toDDL()}, pixels array<float>"
     return described.mapInArrow(_channel_first, schema)

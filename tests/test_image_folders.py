@@ -1,4 +1,4 @@
-"""Trees of loose images through Spark's image source. The images are made up, and some are damaged on purpose."""
+"""Trees of loose images as pixel arrays. The images are made up, and some are damaged on purpose."""
 
 import io
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from millrace.sources.image_folders import inspect_image, read_image_tree
-from tests.support import png, write_tree
+from tests.support import assert_rows, png, write_tree
 
 GRADIENT = np.fromfunction(lambda y, x, colour: 40 * colour + 5 * y + 3 * x, (9, 20, 3)).astype(np.uint8)
 
@@ -59,6 +59,17 @@ def test_colour_and_grey_files_of_any_name_give_channel_first_pixels(spark, tmp_
             assert np.abs(row.pixels - wanted.ravel() / 255).mean() < (0.02 if row.file_path in lossy else 1e-7)
 
 
+def test_many_small_files_share_a_task_and_are_each_decoded_once(spark, tmp_path, capsys):
+    names = ["*", "[1]", "{1,2}", "12:30.png", "back\\slash", "a{b/c}d", "two\nlines", *map(str, range(1500))]
+    folder = write_tree(tmp_path / "set [a]", dict.fromkeys(names, png(GRADIENT[:1, :2])))
+    (tmp_path / "set [a]" / "broken link").symlink_to("nowhere")
+    found = read_image_tree(spark.newSession(), folder)
+    found.explain()
+    assert capsys.readouterr().out.count("decode_image(") == 1
+    assert not found.inputFiles() and found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert_rows(found.select("file_path", "width"), [(name, 2) for name in names])
+
+
 def test_only_the_ends_of_a_sound_file_are_inspected():
     class Metered(io.BytesIO):
         n_read = 0
