@@ -3,6 +3,7 @@
 import hashlib
 import io
 import json
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 
@@ -154,6 +155,29 @@ def test_each_file_is_decoded_once(spark, tmp_path):
     assert sorted(log.read_text()) == list("12x")
 
 
+def test_a_decoding_task_holds_only_a_few_of_its_files(spark):
+    def bytes_held(payload):
+        if payload.startswith(b"0"):
+            tracemalloc.start()
+        peak = tracemalloc.get_traced_memory()[1]
+        if payload.startswith(b"119"):
+            tracemalloc.stop()
+        return pyarrow.table({"peak": [peak]})
+
+    files = spark.range(120, numPartitions=1).selectExpr(
+        "string(id) AS file_path", "binary(id || repeat(' ', 1 << 20)) AS payload"
+    )
+    peaks = [row.peak for row in decode_files(files, bytes_held, "peak bigint").stored().rows.collect()]
+    assert len(peaks) == 120 and max(peaks) < 20 << 20
+
+
+def test_a_long_table_becomes_json_files_of_a_few_megabytes(spark, tmp_path):
+    table = spark.range(300_000, numPartitions=1).selectExpr("double(id) AS a", "sqrt(id) AS b")
+    returned = conversion.round_trip(table, "json", str(tmp_path))
+    assert max(path.stat().st_size for path in tmp_path.rglob("*.json")) < 8 << 20
+    assert_rows(returned.selectExpr("count(*)", "count(DISTINCT a)", "count_if(b = sqrt(a))"), [(300_000,) * 3])
+
+
 def test_every_stored_value_arrives_in_every_other_format(spark, odd_dir):
     sources = {
         "csv": [row[1:] for row in ingest.wine_csv_ingest(spark, odd_dir).collect()],
