@@ -18,7 +18,7 @@ from millrace.functions.sql import columns, literal
 from millrace.runtime import arrow_schema, materialize, spread
 from millrace.sources.codecs import decode_typed_json, encode_feather, encode_parquet, encode_typed_json
 from millrace.sources.delimited import LINE_PROBLEM, fields, header_problem, infer_types
-from millrace.sources.files import decode_files, for_each_partition, read_files
+from millrace.sources.files import decode_files, few_files_at_once, for_each_partition, list_by_suffix
 from millrace.sources.filesystem import task_output
 from millrace.sources.store import current_version, publish
 
@@ -100,7 +100,7 @@ class TypedFiles(NamedTuple):
         encode, spark = known_typed_format(format_name).encode, self.parts.sparkSession
 
         def write_version(path: str) -> None:
-            with task_output(spark, path) as output:
+            with task_output(spark, path) as output, few_files_at_once(spark):
 
                 def store(batches: Iterator[pa.RecordBatch]) -> None:
                     files = output.open()
@@ -134,9 +134,10 @@ def read_typed_columns(spark: SparkSession, folder: str, format_name: str) -> Da
             lists.append(pa.ListArray.from_arrays(bounds, values, mask=pa.array([kind != wanted for kind in kinds])))
         return pa.table([range(len(kinds)), table.column_names, kinds, *lists], schema=layout)
 
-    files = read_files(spark, current_version(spark, folder), f".{format_name}")
+    path = current_version(spark, folder)
+    files = list_by_suffix(spark, path, f".{format_name}")
     stem = f"regexp_replace(file_path, {literal(r'[.][0-9]+[.][a-z]+\z')}, '')"
-    return decode_files(files, columns_of, _COLUMN, strict=True).rows.selectExpr(
+    return decode_files(files, columns_of, _COLUMN, strict=True, folder=path).rows.selectExpr(
         f"replace(replace({stem}, '%2F', '/'), '%25', '%') AS file_path",
         "bigint(split_part(file_path, '.', -2)) AS part_no",
         *layout.names,

@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 
 from millrace.plans.conversion import convert_csv_files
+from millrace.sources import typed_csv
 from millrace.sources.delimited import file_lines
 from millrace.sources.store import load_table
-from millrace.sources.typed_csv import TYPED_FORMATS, TypedFiles
+from millrace.sources.typed_csv import TYPED_FORMATS, TypedFiles, read_typed_columns
 from tests.support import INF, assert_rows, file_rows, table_of, write_tree
 
 TRICKY = "\n".join(
@@ -64,3 +65,25 @@ def test_a_long_file_is_cut_into_ordered_parts_with_the_types_of_all_its_lines(s
 def test_a_format_without_text_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown format 'npy'"):
         convert_csv_files(spark, str(tmp_path), str(tmp_path), ",", "npy")
+
+
+def test_parts_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def measure(parts, _):
+        measured = parts.mapInArrow(lambda batches: (pa.record_batch({"n": [own.nbytes]}) for own in batches), "n long")
+        sizes.extend(row.n for row in measured.collect())
+
+    monkeypatch.setattr(typed_csv, "for_each_partition", measure)
+    parts = spark.range(96, numPartitions=8).selectExpr("array(array(id || repeat(' ', 1 << 20))) AS records")
+    TypedFiles(parts, parts.limit(0)).write("json", str(tmp_path))
+    assert sum(sizes) > 96 << 20 and max(sizes) < 6 << 20
+
+
+def test_parts_are_read_back_by_one_python_worker_per_task(spark, tmp_path, capsys):
+    lines = file_lines(table_of(spark, "stored_files", file_rows({"a/b c.csv": "n\n1\n2"})), ",")
+    TypedFiles.infer(lines, ",").write("feather", str(tmp_path))
+    found = read_typed_columns(spark, str(tmp_path), "feather")
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert_rows(found.select("file_path", "column_name", "integers"), [("a/b c.csv", "n", [1, 2])])
