@@ -178,6 +178,17 @@ def test_a_long_table_becomes_json_files_of_a_few_megabytes(spark, tmp_path):
     assert_rows(returned.selectExpr("count(*)", "count(DISTINCT a)", "count_if(b = sqrt(a))"), [(300_000,) * 3])
 
 
+@pytest.mark.parametrize("format_name", ["feather", "npy", "json"])
+def test_only_the_names_of_a_folders_files_are_sent_to_their_decoder(spark, tmp_path, capsys, format_name):
+    table, wanted = spark.range(9).selectExpr("double(id) AS a"), [(float(no),) for no in range(9)]
+    path = formats.write_format(table, format_name, f"{tmp_path}/a+b %20")
+    returned = formats.read_format(spark, format_name, path, table.schema)
+    returned.explain("formatted")
+    assert "content" not in capsys.readouterr().out
+    assert_rows(returned, wanted)
+    assert_rows(formats.read_format(spark, format_name, f"{path}/part-*", table.schema), wanted)
+
+
 def test_every_stored_value_arrives_in_every_other_format(spark, odd_dir):
     sources = {
         "csv": [row[1:] for row in ingest.wine_csv_ingest(spark, odd_dir).collect()],
