@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 
 from millrace import wine
-from millrace.models import forest_training
+from millrace.models import forest_training, tuning
 from millrace.models.features import Scaler
 from millrace.models.forest import FOREST_SCHEMA, MAX_NODES, Forest, score
 from millrace.models.forest_training import (
@@ -248,6 +248,24 @@ def test_the_budget_admits_sixteen_settings_and_one_is_best(spark, data_dir):
     assert best.setting_no == np.argmax([trial.accuracy for trial in trials]) and best.accuracy > 0.6
 
 
+def test_a_search_walks_each_size_once_and_scores_as_the_cut_forests_do(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counted_score(samples, forest, *arguments):
+        sizes.append(len(forest.trees))
+        return score(samples, forest, *arguments)
+
+    monkeypatch.setattr(tuning, "score", counted_score)
+    search = Search(n_trees=[2, 5], max_depth=[None, 0, 2, 6, 30], concurrency=2)
+    trials = forests.run_search(random_samples(spark, 400), str(tmp_path), search).collect()
+    assert sorted(sizes) == [2, 5] and len(trials) == 10
+    test = spark.read.parquet(f"{tmp_path}/split.*/samples").where("split_name = 'test'")
+    rows, forest = np.array(test.select(wine.LABEL, *wine.FEATURES).collect()), load_forest(spark, f"{tmp_path}/forest")
+    for trial in trials:
+        predicted = forest.pruned(trial.n_trees, trial.max_depth)(rows[:, 1:])["prediction"]
+        assert trial.accuracy == (predicted == rows[:, 0]).sum() / len(rows)
+
+
 def test_the_full_forest_passes_its_release_gates(spark, data_dir):
     (verdict,) = forests.wine_model_checks_job(spark, data_dir).collect()
     assert verdict.splits_ok and verdict.n_predictions == verdict.n_test and verdict.above_50 and verdict.above_60
