@@ -66,7 +66,8 @@ def test_many_small_files_share_a_task_and_are_each_decoded_once(spark, tmp_path
     found = read_image_tree(spark.newSession(), folder)
     found.explain()
     assert capsys.readouterr().out.count("decode_image(") == 1
-    assert not found.inputFiles() and found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert all("/listing-" in path for path in found.inputFiles())
+    assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert_rows(found.select("file_path", "width"), [(name, 2) for name in names])
 
 
